@@ -1,0 +1,37 @@
+"""File operations on any file system that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it is missing."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Fails if one is there already."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application exits."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,51 @@
+"""Intermediate tables in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from panelsmith.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_roots: dict[tuple[str, str], str] = {}
+_lock = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a one-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in this application's own part of the shared folder.
+
+    That part is created on first use and removed when the application exits.
+    """
+    key = shared, application = shared_folder(spark), spark.sparkContext.applicationId
+    with _lock:
+        if key not in _roots:
+            root = f"{shared}/panelsmith-{application}-{uuid.uuid4().hex[:12]}"
+            files.create_temporary_folder(spark, root)
+            _roots[key] = root
+    return f"{_roots[key]}/{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and continue from the stored copy.
+
+    Unlike a cache, the copy survives the loss of an executor. As Parquet it also lets later steps
+    read only their columns, and tells the planner its real size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
