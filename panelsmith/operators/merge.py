@@ -65,9 +65,14 @@ def align_runs(stored_cells: DataFrame, universe: Universe, fresh: DataFrame) ->
     return _align(stored_cells, grid, offered_rows(tenure, fresh))
 
 
+def merged_value() -> Column:
+    """An aligned cell's ``cell_value``: the stored one, zero included, else the fresh one."""
+    return F.coalesce("stored_value", "fresh_value").alias("cell_value")
+
+
 def merged_cells(aligned: DataFrame) -> DataFrame:
     """The merged panels, empty cells included."""
-    return aligned.where("is_member").select(*CELL, _merged_value().alias("cell_value"))
+    return aligned.where("is_member").select(*CELL, merged_value())
 
 
 def merge_outcomes(aligned: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def merge_outcomes(aligned: DataFrame) -> DataFrame:
     counts = {
         "n_kept": is_member & has_stored_value,
         "n_filled": is_member & ~has_stored_value & F.col("fresh_value").isNotNull(),
-        "n_empty": is_member & _merged_value().isNull(),
+        "n_empty": is_member & merged_value().isNull(),
         "n_dropped": ~is_member & has_stored_value,
     }
     rows_and_columns = aligned.groupingSets([[*SHEET, "ticker"], COLUMN], *CELL).agg(
@@ -132,18 +137,23 @@ def departed_cells(cells: DataFrame, universe: Universe) -> DataFrame:
     return outside.join(runs, INDEX).select(*CELL, "run_date", "cell_value")
 
 
-def seeded_cells(cells: DataFrame, grid: DataFrame, company_cells: DataFrame) -> DataFrame:
-    """Fill a grid from the index's own cells, then from what other indexes hold."""
-    own = filled(cells).withColumnRenamed("cell_value", "own")
+def reindexed_cells(cells: DataFrame, current: Universe) -> DataFrame:
+    """Each sheet's own labels for exactly the members of the one given run of its index."""
+    labels = cells.select(*COLUMN).distinct()
+    grid = member_grid(current.runs, current.members("n_members"), labels)
+    return grid.select(*CELL).join(filled(cells), CELL, "left")
+
+
+def seeded_cells(cells: DataFrame, company_cells: DataFrame) -> DataFrame:
+    """Fill the empty cells from what other indexes hold, and say where each value comes from."""
     shared = company_cells.select(*COMPANY_CELL, F.col("cell_value").alias("shared"))
     origin = (
-        F.when(F.col("own").isNotNull(), "stored")
+        F.when(F.col("cell_value").isNotNull(), "stored")
         .when(F.col("shared").isNotNull(), "other_index")
         .otherwise("missing")
     )
-    joined = grid.join(own, CELL, "left").join(shared, COMPANY_CELL, "left")
-    value = F.coalesce("own", "shared")
-    return joined.select(*CELL, value.alias("cell_value"), origin.alias("origin"))
+    value = F.coalesce("cell_value", "shared").alias("cell_value")
+    return cells.join(shared, COMPANY_CELL, "left").select(*CELL, value, origin.alias("origin"))
 
 
 def _align(stored_cells: DataFrame, grid: DataFrame, offered: DataFrame) -> DataFrame:
@@ -162,7 +172,3 @@ def _align(stored_cells: DataFrame, grid: DataFrame, offered: DataFrame) -> Data
         stored_value.alias("stored_value"),
         F.min_by("cell_value", "run_date").alias("fresh_value"),
     )
-
-
-def _merged_value() -> Column:
-    return F.coalesce("stored_value", "fresh_value")

@@ -21,20 +21,20 @@ MEASURES = {
 _ITEMS = [item for _, items in MEASURES.values() for item in items]
 
 
+def statement_cells(lines: DataFrame) -> DataFrame:
+    """One row per line and cell, with ``period_end`` and ``amount`` null where unreadable."""
+    cells = lines.select("*", F.posexplode("cells").alias("cell_no", "cell")).select("*", "cell.*")
+    return cells.withColumns(
+        {"period_end": heading_day("heading"), "amount": plain_number("raw_value")}
+    )
+
+
 def statement_entries(lines: DataFrame) -> DataFrame:
     """One typed row per line and dated column. Unreadable amounts stay, as null."""
-    cells = lines.select("*", F.posexplode("cells").alias("cell_no", "cell"))
-    entries = cells.select(
-        "line_id",
-        "cell_no",
-        *DOWNLOAD,
-        "freq",
-        "stmt",
-        "item",
-        heading_day("cell.heading").alias("period_end"),
-        plain_number("cell.raw_value").alias("amount"),
+    dated = statement_cells(lines).where(F.col("period_end").isNotNull())
+    return dated.select(
+        "line_id", "cell_no", *DOWNLOAD, "freq", "stmt", "item", "period_end", "amount"
     )
-    return entries.where(F.col("period_end").isNotNull())
 
 
 def measure_lines(lines: DataFrame) -> DataFrame:
@@ -104,13 +104,11 @@ def failed_downloads(accounts: DataFrame, vendor_errors: DataFrame) -> DataFrame
     )
 
 
-def after_cutoffs(periods: DataFrame, settings: Settings) -> DataFrame:
-    """The periods that end on or after the start for their frequency."""
+def is_after_cutoff(settings: Settings) -> Column:
+    """Whether a period ends on or after the start for its frequency."""
     freq, end = F.col("freq"), F.col("period_end")
-    return periods.where(
-        ((freq == ANNUAL) & (end >= settings.annual_start))
-        | ((freq == QUARTERLY) & (end >= settings.quarterly_start))
-    )
+    annual = (freq == ANNUAL) & (end >= settings.annual_start)
+    return annual | ((freq == QUARTERLY) & (end >= settings.quarterly_start))
 
 
 def with_trailing_income(accounts: DataFrame) -> DataFrame:

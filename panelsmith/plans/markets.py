@@ -40,7 +40,7 @@ class UsMarket:
 
     def periods(self) -> DataFrame:
         """The periods that get a ratio record."""
-        return statements.after_cutoffs(self.accounts(), self.settings)
+        return self.accounts().where(statements.is_after_cutoff(self.settings))
 
     def bars(self) -> DataFrame:
         """The price bars in use, before corrections."""

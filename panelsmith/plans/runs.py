@@ -15,6 +15,17 @@ from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import DOWNLOAD, RUN
 
 
+def run_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The distinct member tickers of every run of both markets."""
+    return Markets(Landing(spark, data_dir), settings).universe().members()
+
+
+def run_failures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The members of every run of both markets whose download failed, and why."""
+    markets = Markets(Landing(spark, data_dir), settings)
+    return markets.failures(markets.universe().members()).select(*RUN, "ticker", "reason")
+
+
 def run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many members, annual records, quarterly records and failures each run had."""
     markets = Markets(Landing(spark, data_dir), settings)

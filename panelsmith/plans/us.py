@@ -8,7 +8,7 @@ from panelsmith.operators.cells import clean_cells, consensus_cells
 from panelsmith.operators.feeds import local_bars
 from panelsmith.operators.statements import (
     MEASURES,
-    after_cutoffs,
+    is_after_cutoff,
     statement_entries,
     with_trailing_income,
 )
@@ -76,7 +76,7 @@ def us_trailing_ratios(
     """Quarterly ratios on the last four quarters' earnings, which seasons do not distort."""
     market = UsMarket(Landing(spark, data_dir), settings)
     quarters = with_trailing_income(market.accounts().where(F.col("freq") == QUARTERLY))
-    return valuation.trailing_ratios(market.quoted(after_cutoffs(quarters, settings)))
+    return valuation.trailing_ratios(market.quoted(quarters.where(is_after_cutoff(settings))))
 
 
 def us_index_valuation(

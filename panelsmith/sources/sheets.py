@@ -10,8 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.functions.labels import label_order
-from panelsmith.vocabulary import CELL, COLUMN, SHEET
+from panelsmith.vocabulary import SHEET
 
 KEY_HEADING = "Ticker"
 
@@ -20,19 +19,6 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^,]*+'
 _FILE_SCHEMA = "value string, market string, index_id bigint, metric string, freq string"
 
 
-def sheet_rows(cells: DataFrame) -> DataFrame:
-    """One row per sheet and ticker: the sheet's ordered ``period_labels``, and ``cell_values``."""
-    labels = cells.select(*COLUMN).distinct().groupBy(*SHEET)
-    ordered = F.sort_array(F.collect_list(label_order(F.col("period_label"))))
-    headers = labels.agg(ordered["label"].alias("period_labels"))
-    by_label = F.map_from_entries(F.collect_list(F.struct("period_label", "cell_value")))
-    rows = cells.groupBy(*SHEET, "ticker").agg(by_label.alias("by_label"))
-    values = F.transform("period_labels", lambda label: F.col("by_label")[label])
-    return rows.join(headers, SHEET).select(
-        *SHEET, "ticker", "period_labels", values.alias("cell_values")
-    )
-
-
 def write_sheets(rows: DataFrame, path: str) -> None:
     """Write one file per sheet under ``market=/index_id=/metric=/freq=``, in ticker order.
 
@@ -49,7 +35,7 @@ def write_sheets(rows: DataFrame, path: str) -> None:
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files back into the form of ``sheet_rows``. Keys and labels stay text."""
+    """Read the files back as one row per sheet and ticker. Keys and labels stay text."""
     lines = spark.read.schema(_FILE_SCHEMA).text(path).fillna("", ["market", "metric", "freq"])
     is_header = F.col("value").startswith(f"{KEY_HEADING},")
     headings = F.regexp_extract_all("value", F.lit(f",({_FIELD})"), 1)
@@ -68,12 +54,6 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def sheet_cells(rows: DataFrame) -> DataFrame:
-    """Turn sheet rows back into one row per cell."""
-    cells = F.inline(F.arrays_zip("period_labels", "cell_values"))
-    return rows.select(*SHEET, "ticker", cells).toDF(*CELL, "cell_value")
-
-
 def _quoted(text: Column) -> Column:
     """A CSV field. A key that reads like the header's first field is quoted to tell them apart."""
     escaped = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), _ESCAPES, text)
