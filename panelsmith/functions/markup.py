@@ -7,16 +7,23 @@ text; what the text means is decided in Spark. No input makes a reader fail.
 
 import html
 import re
+from collections import defaultdict
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from panelsmith.functions.text import WHITE_SPACE
 
 _TAG_REST = r"""(?![^\s/>])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+){_TAG_REST}")
-_TABLE_TAG = re.compile(rf"<(/?t(?:[dhr]|able|head|body|foot)){_TAG_REST}", re.I)
+_TABLE_TAG = r"/?t(?:[dhr]|able|head|body|foot)"
+# A tag of a table's structure, with the content up to the next one.
+_TABLE_PART = re.compile(
+    rf"<({_TABLE_TAG}){_TAG_REST}((?:[^<]++|<(?!{_TABLE_TAG}[\s/>]))*+)(?:</t[dh]>)?", re.I | re.A
+)
 _TITLE = re.compile(rf"<title{_TAG_REST}(.*?)(?:</title|</head|\Z)", re.I | re.S)
 _NOT_CONTENT = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>].*?(?:</\1\s*>|\Z))", re.I | re.S
+    r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>](?:[^<]++|<(?!/\1[\s>]))*+[^>]*+>?)",
+    re.I | re.S | re.A,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _STYLED_TAG = re.compile(rf"<([a-z][^\s/>]*+)(?=\s[^<]*?style){_TAG_REST}", re.I)
@@ -70,26 +77,32 @@ def cell_links(page: str, cell_class: str) -> list[tuple[str, str]]:
 def page_tables(page: str) -> list[tuple[list, list]]:
     """Each visible table with text, as the header texts of its columns and its body rows."""
     tables, open_tables = [], []
-    parts = iter(_TABLE_TAG.split(_visible(page))[1:])
-    for name, attributes, content in zip(parts, parts, parts):
+    for name, attributes, content in _TABLE_PART.findall(_visible(page)):
         tag = name.lower()
         if tag == "table":
             tables.append(_Table())
             open_tables.append(tables[-1])
         elif tag == "/table":
             del open_tables[-1:]
-        if open_tables and (content or tag not in ("/td", "/th")):
-            open_tables[-1].add(tag, attributes, _text(content))
+        if open_tables:
+            open_tables[-1].add(tag, attributes, content and _text(content))
     return [table.laid_out() for table in tables if table.has_text]
 
 
 @dataclass
-class _Table:
-    """The rows of a table as written; a cell is its tag, attributes and text."""
+class _Row:
+    """A row as written; ``spans`` has the width and height of its larger cells, by position."""
+
+    texts: list[str] = field(default_factory=list)
+    spans: dict[int, tuple[int, int]] = field(default_factory=dict)
+    n_header_cells: int = 0
+
 
-    head: list = field(default_factory=list)
-    body: list = field(default_factory=list)
-    open_row: list | None = None
+@dataclass
+class _Table:
+    head: list[_Row] = field(default_factory=list)
+    body: list[_Row] = field(default_factory=list)
+    open_row: _Row | None = None
     in_head: bool = False
     has_text: bool = False
 
@@ -97,49 +110,50 @@ class _Table:
         if text:
             self.has_text = True
         if tag in ("td", "th"):
-            if self.open_row is None:
-                self.add("tr", "", "")
-            self.open_row.append((tag, attributes, text))
+            row = self.open_row or self._start_row()
+            if attributes and "span" in attributes.lower():
+                row.spans[len(row.texts)] = _span(attributes, "colspan"), _span(attributes, "rowspan")
+            row.texts.append(text)
+            row.n_header_cells += tag == "th"
         elif tag == "tr":
-            self.open_row = []
-            (self.head if self.in_head else self.body).append(self.open_row)
+            self._start_row()
         elif tag == "/tr":
             self.open_row = None
         elif tag in ("thead", "/thead", "tbody", "tfoot"):
             self.open_row, self.in_head = None, tag == "thead"
 
     def laid_out(self) -> tuple[list, list]:
-        n_head = len(self.head)
-        if not self.head:
-            for row in self.body:
-                if {tag for tag, _, _ in row} != {"th"}:
-                    break
-                n_head += 1
+        leading = takewhile(lambda row: 0 < len(row.texts) == row.n_header_cells, self.body)
+        n_head = len(self.head or list(leading))
         grid = _expand_spans(self.head) + _expand_spans(self.body)
         width = max(map(len, grid), default=0)
-        for row in grid:
-            row.extend([""] * (width - len(row)))
-        return [[row[col] for row in grid[:n_head]] for col in range(width)], grid[n_head:]
+        for line in grid:
+            line.extend([""] * (width - len(line)))
+        return list(zip(*grid[:n_head])) or [()] * width, grid[n_head:]
 
+    def _start_row(self) -> _Row:
+        self.open_row = _Row()
+        (self.head if self.in_head else self.body).append(self.open_row)
+        return self.open_row
 
-def _expand_spans(rows: list) -> list[list[str]]:
+
+def _expand_spans(rows: list[_Row]) -> list[list[str]]:
     """Copy each cell's text to every position that it covers."""
-    grid, from_above = [], [{} for _ in rows]
-    for row_no, cells in enumerate(rows):
-        line, taken = [], from_above[row_no]
-        for _, attributes, text in cells:
-            while len(line) in taken:
-                line.append(taken[len(line)])
-            if "span" not in attributes.lower():
-                line.append(text)
-                continue
-            columns = range(len(line), len(line) + _span(attributes, "colspan"))
-            for below in from_above[row_no + 1 : row_no + _span(attributes, "rowspan")]:
-                below.update(dict.fromkeys(columns, text))
-            line.extend([text] * len(columns))
-        if taken:
-            line.extend(taken.get(col, "") for col in range(len(line), max(taken) + 1))
-        grid.append(line)
+    grid, covered = [], defaultdict(dict)
+    for row_no, row in enumerate(rows):
+        if not row.spans and row_no not in covered:
+            grid.append(row.texts)
+            continue
+        line, column = covered[row_no], 0
+        for position, text in enumerate(row.texts):
+            while column in line:
+                column += 1
+            line[column] = text
+            if position in row.spans:
+                width, height = row.spans[position]
+                for below in range(row_no, min(row_no + height, len(rows))):
+                    covered[below].update(dict.fromkeys(range(column, column + width), text))
+        grid.append([line.get(column, "") for column in range(max(line) + 1)])
     return grid
 
 

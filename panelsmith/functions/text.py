@@ -15,7 +15,7 @@ WHITE_SPACE = (
 )
 
 # Decimal or exponent notation. A bare cast would also take "1d", "0x1p3" and "NaN".
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
 
 
 def strip(text: Column | str) -> Column:
@@ -23,15 +23,21 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_text(text: Column) -> Column:
+    """Whether there is more than white space. Usually the first character settles it."""
+    return text.isNotNull() & (text.between("!", "~") | (strip(text) != ""))
+
+
 def finite(value: Column) -> Column:
     """Turn NaN and the infinities into null, so that "missing" has one spelling."""
-    return F.when(F.abs(value) < math.inf, value)
+    # The remainder leaves a finite value as it is and makes an infinite one NaN. A test and a
+    # branch would compute the value twice.
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def plain_number(text: Column | str) -> Column:
     """Read a finite number in decimal or exponent notation; anything else is null."""
-    number = F.regexp_substr(strip(text), F.lit(_NUMBER)).cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    return finite(F.when(F.rlike(text, F.lit(_NUMBER)), strip(text).try_cast("double")))
 
 
 def printed_number(text: Column | str) -> Column:

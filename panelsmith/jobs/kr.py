@@ -16,7 +16,7 @@ from panelsmith.vocabulary import DOWNLOAD, RATIOS
 
 def kr_listing_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the ``members`` that each run's listing names, and the ``aborted`` runs by page."""
-    listings = materialize(kr_listings(Landing(spark, data_dir).pages("listing_pages")))
+    listings = materialize(kr_listings(Landing(spark, data_dir).spread("listing_pages")))
     aborted = listings.where(F.col("abort_cause").isNotNull()).drop("pages_read", "links")
     return Output(spark, out_dir).publish(members=listed_members(listings), aborted=aborted)
 
@@ -33,20 +33,19 @@ def kr_universe(
 
 def html_table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the ``cells`` of every table on every summary page, with headers and row labels."""
-    pages = Landing(spark, data_dir).pages("summary_pages")
+    pages = Landing(spark, data_dir).spread("summary_pages")
     return Output(spark, out_dir).publish(cells=table_cells(pages))
 
 
 def kr_daily_closes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``closes``: one valid close per KR download and trading day."""
-    pages = Landing(spark, data_dir).pages("chart_pages")
+    pages = Landing(spark, data_dir).spread("chart_pages")
     return Output(spark, out_dir).publish(closes=daily_closes(pages))
 
 
 def kr_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the five ``ratios`` of every KR download and period, and the ``failed_downloads``."""
-    market = KrMarket(Landing(spark, data_dir))
-    market.downloads = materialize(market.downloads)
+    market = KrMarket(Landing(spark, data_dir)).stage()
     ratios = market.records().select(*DOWNLOAD, "col_no", "freq", "period_end", *RATIOS)
     return Output(spark, out_dir).publish(ratios=ratios, failed_downloads=market.failed_downloads())
 

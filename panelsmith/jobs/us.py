@@ -9,7 +9,6 @@ from panelsmith.plans.markets import Markets, UsMarket
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
-from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import PERIOD, RATIOS, US
 
 
@@ -46,8 +45,7 @@ def us_ratios(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the five ``ratios`` of every US download and period, and the ``failed_downloads``."""
-    market = UsMarket(Landing(spark, data_dir), settings)
-    market.downloads = materialize(market.downloads)
+    market = UsMarket(Landing(spark, data_dir), settings).stage()
     ratios = market.records().select(*PERIOD, *RATIOS)
     return Output(spark, out_dir).publish(ratios=ratios, failed_downloads=market.failed_downloads())
 

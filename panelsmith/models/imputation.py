@@ -35,17 +35,17 @@ def completed_panels(panels: DataFrame) -> DataFrame:
     ``method`` is ``observed``, one of the methods above, or null where nothing is known; a cell
     under a label that is no year or quarter can only be filled from another index.
     """
-    gaps = panels.where(F.col("cell_value").isNull())
-    known = consensus_cells(panels).select(*COMPANY_CELL, "cell_value")
-    company_cells = materialize(known.join(gaps.select(*COMPANY_CELL).distinct(), COMPANY_CELL, "full"))
-
+    company_cells = materialize(
+        consensus_cells(panels, keep_empty=True).select(*COMPANY_CELL, "cell_value")
+    )
     borrowed = filled(company_cells).withColumn("method", F.lit("other_index"))
     candidates = candidate_estimates(company_cells)
     method = F.coalesce(*[F.when(F.col(name).isNotNull(), name) for name in METHODS])
     inferred = candidates.select(
         *COMPANY_CELL, F.coalesce(*METHODS).alias("cell_value"), method.alias("method")
     )
-    estimated = gaps.drop("cell_value").join(borrowed.unionByName(inferred), COMPANY_CELL, "left")
+    gaps = panels.where(F.col("cell_value").isNull()).drop("cell_value")
+    estimated = gaps.join(borrowed.unionByName(inferred), COMPANY_CELL, "left")
     completed = filled(panels).withColumn("method", F.lit("observed")).unionByName(estimated)
     is_estimate = F.col("method").isNotNull() & (F.col("method") != "observed")
     return completed.select(*CELL, "cell_value", is_estimate.alias("is_estimate"), "method")

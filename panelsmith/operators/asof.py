@@ -6,12 +6,31 @@ in among the rows. However many quotes a busy ticker has, its sort holds one per
 """
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def with_next_lookup(observations: DataFrame, day: Column, lookups: DataFrame, since: date) -> DataFrame:
+    """Add ``next_lookup``: the first of the lookup days, none before ``since``, that sees the row.
+
+    Period ends fall on few distinct days, and between two of them only a key's last observation
+    matters, so a series by next lookup is many times shorter than one by day. Observations that no
+    lookup sees are left out.
+    """
+    (lookup,) = lookups.columns
+    in_range = lookups.where(F.col(lookup).between(since, date.max))
+    ordered = in_range.agg(F.sort_array(F.collect_set(lookup)).alias("lookups"))
+    spans = ordered.select("*", F.posexplode("lookups").alias("position", "next_lookup"))
+    start = F.coalesce(F.date_add(F.get("lookups", F.col("position") - 1), 1), F.lit(since))
+    calendar = spans.select("next_lookup", F.explode(F.sequence(start, "next_lookup")).alias("day"))
+    # Bounded by the calendar: at most one row of two dates for each day up to the year 9999.
+    dated = observations.withColumn("day", F.greatest(day, F.lit(since)))
+    return dated.join(F.broadcast(calendar), "day").drop("day")
+
+
 def daily_series(
     observations: DataFrame, keys: Sequence[str], day: Column, fields: Sequence[str]
 ) -> DataFrame:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.labels import is_year, period_label
 from panelsmith.functions.ratios import as_percentage
-from panelsmith.functions.text import finite, panel_key, strip
+from panelsmith.functions.text import finite, has_text, panel_key
+from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import ANNUAL, CELL, COMPANY_CELL, DOWNLOAD, METRICS, RATIOS, RUN
 
 FRESH_ROW = ["market", *DOWNLOAD, "freq", "period_label"]
@@ -66,28 +67,33 @@ def latest_annual_records(records: DataFrame) -> DataFrame:
 
 def keyed_cells(stored_cells: DataFrame) -> DataFrame:
     """The stored cells that have a ticker and a label, cleaned. A key may still repeat."""
-    return stored_cells.where(_has_ticker() & F.col("period_label").isNotNull()).withColumns(
+    keyed = stored_cells.where(has_text(F.col("ticker")) & F.col("period_label").isNotNull())
+    return keyed.withColumns(
         {"ticker": panel_key(F.col("market"), "ticker"), "cell_value": finite(F.col("cell_value"))}
     )
 
 
-def clean_cells(stored_cells: DataFrame) -> DataFrame:
-    """One stored cell per key: the first in file order, even if it is empty."""
-    first = F.min_by("cell_value", "cell_id").alias("cell_value")
-    return keyed_cells(stored_cells).groupBy(*CELL).agg(first)
+def first_cells(stored_cells: DataFrame) -> DataFrame:
+    """Each key's first cell in file order, even if it is empty, and the key's ``n_cells``."""
+    return keyed_cells(stored_cells).groupBy(*CELL).agg(
+        F.min_by("cell_value", "cell_id").alias("cell_value"),
+        F.min("cell_id").alias("kept_cell_id"),
+        F.count("*").alias("n_cells"),
+    )
 
 
-def repeated_keys(stored_cells: DataFrame) -> DataFrame:
-    """The keys that several stored cells share, with the ``kept_cell_id``."""
-    keys = keyed_cells(stored_cells).groupBy(*CELL)
-    counted = keys.agg(F.min("cell_id").alias("kept_cell_id"), F.count("*").alias("n_cells"))
-    return counted.where(F.col("n_cells") > 1).drop("n_cells")
+def clean_cells(stored_cells: DataFrame) -> DataFrame:
+    """One stored cell per clean key."""
+    return first_cells(stored_cells).select(*CELL, "cell_value")
 
 
-def rejected_cells(stored_cells: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The stored cells that ``clean_cells`` leaves out, each with its ``reason``."""
-    flaw = F.when(~_has_ticker(), "no_ticker").when(F.col("period_label").isNull(), "no_label")
+def rejected_cells(stored_cells: DataFrame, kept: DataFrame) -> DataFrame:
+    """The stored cells that are not among the ``first_cells``, each with its ``reason``."""
+    flaw = F.when(~has_text(F.col("ticker")), "no_ticker")
+    flaw = flaw.when(F.col("period_label").isNull(), "no_label")
     keyless = stored_cells.withColumn("reason", flaw).where(F.col("reason").isNotNull())
+    # Repeats are rare. Once their size is known, finding them needs no shuffle of all cells.
+    repeated = materialize(kept.where(F.col("n_cells") > 1).select(*CELL, "kept_cell_id"))
     contested = keyed_cells(stored_cells).join(repeated, CELL)
     losers = contested.where(F.col("cell_id") != F.col("kept_cell_id"))
     losers = losers.withColumn("reason", F.lit("repeated_key"))
@@ -99,13 +105,14 @@ def filled(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("cell_value").isNotNull())
 
 
-def consensus_cells(cells: DataFrame) -> DataFrame:
+def consensus_cells(cells: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One cell per company: the value that the most indexes hold, the smallest on a tie."""
-    versions = filled(cells).groupBy(*COMPANY_CELL, "cell_value").count()
-    return versions.groupBy(*COMPANY_CELL).agg(
-        F.min(F.struct(-F.col("count"), "cell_value"))["cell_value"].alias("cell_value"),
-        F.sum("count").alias("n_indexes"),
-        F.count("*").alias("n_versions"),
+    versions = (cells if keep_empty else filled(cells)).groupBy(*COMPANY_CELL, "cell_value")
+    votes = versions.agg(F.count("cell_value").alias("n_votes"))
+    return votes.groupBy(*COMPANY_CELL).agg(
+        F.min(F.struct(-F.col("n_votes"), "cell_value"))["cell_value"].alias("cell_value"),
+        F.sum("n_votes").alias("n_indexes"),
+        F.count("cell_value").alias("n_versions"),
     )
 
 
@@ -115,7 +122,3 @@ def annual_ratios(cells: DataFrame, keys: Sequence[str], ratios: Sequence[str])
     wanted = filled(cells).where(is_year() & metric.isin([ratio.upper() for ratio in ratios]))
     columns = [F.max(F.when(metric == r.upper(), F.col("cell_value"))).alias(r) for r in ratios]
     return wanted.groupBy(*keys).agg(*columns)
-
-
-def _has_ticker() -> Column:
-    return F.col("ticker").isNotNull() & (strip("ticker") != "")

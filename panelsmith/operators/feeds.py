@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.dates import exchange_time, known_from, midnight, wall_clock
 from panelsmith.functions.ratios import earnings_per_share, price_to_book, price_to_earnings
 from panelsmith.functions.text import finite
-from panelsmith.operators.asof import asof_join, daily_series
+from panelsmith.operators.asof import asof_join, daily_series, with_next_lookup
 from panelsmith.vocabulary import QUARTERLY
 
 CLOSE_HISTORY_YEARS = 10
@@ -58,15 +58,16 @@ def corrected(observations: DataFrame, fields: list[str]) -> DataFrame:
 def with_quotes(periods: DataFrame, bars: DataFrame, counts: DataFrame, since: date) -> DataFrame:
     """Add the last close and share count known at 00:00 on each period end, and their times.
 
-    No period ends before ``since``, so all older observations of a ticker compete for one place.
+    No period ends before ``since``. The periods are read twice, so they should be a stored table.
     """
-    day = F.greatest(known_from(F.col("local_ts")), F.lit(since))
+
+    def series(observations: DataFrame, fields: list[str]) -> DataFrame:
+        day = known_from(F.col("local_ts"))
+        seen = with_next_lookup(observations, day, periods.select("period_end"), since)
+        return daily_series(seen, ["ticker"], F.col("next_lookup"), fields)
+
     matched = asof_join(
-        periods,
-        ["ticker"],
-        "period_end",
-        bar=daily_series(bars, ["ticker"], day, BAR),
-        count=daily_series(counts, ["ticker"], day, COUNT),
+        periods, ["ticker"], "period_end", bar=series(bars, BAR), count=series(counts, COUNT)
     )
     return matched.select(
         *periods.columns,

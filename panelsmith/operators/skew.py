@@ -183,8 +183,11 @@ def fan_out(
     repeated = partners.withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     shard_keys = [*keys, "_shard"]
     # A stated partition count keeps Spark from merging partitions by their size before the join.
-    spread = dealt.repartition(spark.sparkContext.defaultParallelism, *shard_keys)
-    return spread.join(repeated.drop(size), shard_keys).drop("_shard")
+    left, right = (
+        side.repartition(spark.sparkContext.defaultParallelism, *shard_keys)
+        for side in (dealt, repeated.drop(size))
+    )
+    return left.join(right, shard_keys).drop("_shard")
 
 
 def _sampling_step(rows_per_slice: int) -> int:

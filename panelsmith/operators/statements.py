@@ -1,5 +1,8 @@
 """US financial statements: from raw lines to aligned amounts per period, and failed downloads."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +21,6 @@ MEASURES = {
     "assets": ("balance", ["Total Assets"]),
     "reported_eps": ("income", ["Diluted EPS", "Basic EPS"]),
 }
-_ITEMS = [item for _, items in MEASURES.values() for item in items]
 
 
 def statement_cells(lines: DataFrame) -> DataFrame:
@@ -39,51 +41,51 @@ def statement_entries(lines: DataFrame) -> DataFrame:
 
 def measure_lines(lines: DataFrame) -> DataFrame:
     """The lines that can feed a measure."""
-    return lines.where(F.col("item").isin(_ITEMS) & _measure().isNotNull())
+    wanted = [(F.col("stmt") == stmt) & F.col("item").isin(items) for stmt, items in MEASURES.values()]
+    return lines.where(reduce(or_, wanted))
 
 
 def chosen_items(lines: DataFrame) -> DataFrame:
-    """The amounts of the preferred item of each measure, per download and frequency.
+    """Per download, frequency and period end, each measure's chosen ``item`` and its ``figure``.
 
-    An item is chosen as a whole: a less preferred one never fills its gaps. ``repeated`` marks a
-    period that the item has twice; a redelivered line is not a second one.
+    A measure takes the most preferred item that the download has at that frequency. The choice is
+    of a whole item: a less preferred one never fills its gaps.
     """
-    entries = statement_entries(measure_lines(lines))
-    repeated = (F.min("line_id") != F.max("line_id")) | (F.min("cell_no") != F.max("cell_no"))
-    figures = entries.groupBy(*PERIOD, "stmt", "item").agg(
-        F.max("amount").alias("amount"), repeated.alias("repeated")
-    )
-    # A download now has at most one row per item and day, and all later steps stay within it.
-    figures = figures.repartition(*DOWNLOAD).withColumn("measure", _measure())
-    preference = F.array_position(F.lit(_ITEMS), F.col("item"))
-    best = F.min(preference).over(Window.partitionBy(*DOWNLOAD, "freq", "measure"))
-    chosen = figures.withColumn("is_chosen", preference == best).where("is_chosen")
-    return chosen.select(*PERIOD, "measure", "item", "amount", "repeated")
 
+    def choice(items: list[str]) -> Column:
+        same_statements = Window.partitionBy(*DOWNLOAD, "freq")
+        options = [
+            F.when(
+                F.count(item).over(same_statements) > 0,
+                F.struct(F.lit(item).alias("item"), F.col(item).alias("figure")),
+            )
+            for item in items
+        ]
+        return F.coalesce(*options)
 
-def aligned_accounts(lines: DataFrame) -> DataFrame:
-    """One row per download, frequency and period end that any chosen item has.
+    # However many lines a download had, it now has one row per frequency and day.
+    periods = _figures_by_item(lines).repartition(*DOWNLOAD)
+    return periods.select(*PERIOD, *[choice(items).alias(m) for m, (_, items) in MEASURES.items()])
 
-    Beside the four amounts it has the chosen ``eps_item`` and ``equity_item``, and ``repeated``,
-    which is true on all rows of a download in which any chosen item is ambiguous.
-    """
 
-    def of(measure: str, column: str) -> Column:
-        return F.max(F.when(F.col("measure") == measure, F.col(column)))
+def aligned_accounts(lines: DataFrame) -> DataFrame:
+    """The four amounts for every download, frequency and period end that a chosen item has.
 
-    accounts = chosen_items(lines).groupBy(*PERIOD).agg(
-        *[of(measure, "amount").alias(measure) for measure in MEASURES],
-        of("reported_eps", "item").alias("eps_item"),
-        of("equity", "item").alias("equity_item"),
-        F.max("repeated").alias("repeated"),
-    )
-    statement = Window.partitionBy(*DOWNLOAD, "freq")
-    return accounts.withColumns(
-        {
-            "eps_item": F.max("eps_item").over(statement),
-            "equity_item": F.max("equity_item").over(statement),
-            "repeated": F.max("repeated").over(Window.partitionBy(*DOWNLOAD)),
-        }
+    ``eps_item`` and ``equity_item`` name the choices. ``repeated`` is true on all rows of a
+    download in which any chosen item has a period twice.
+    """
+    # Null where no chosen item has the period.
+    repeated_here = F.greatest(*[f"{measure}.figure.repeated" for measure in MEASURES])
+    return (
+        chosen_items(lines)
+        .where(repeated_here.isNotNull())
+        .select(
+            *PERIOD,
+            *[F.col(f"{measure}.figure.amount").alias(measure) for measure in MEASURES],
+            F.col("reported_eps.item").alias("eps_item"),
+            F.col("equity.item").alias("equity_item"),
+            F.bool_or(repeated_here).over(Window.partitionBy(*DOWNLOAD)).alias("repeated"),
+        )
     )
 
 
@@ -125,10 +127,18 @@ def with_trailing_income(accounts: DataFrame) -> DataFrame:
     return summed.withColumn("ttm_income", F.when(F.col("n_quarters") == 4, F.col("ttm_income")))
 
 
-def _measure() -> Column:
-    """The measure that a line's statement and item can feed, if any."""
-    matches = [
-        F.when((F.col("stmt") == stmt) & F.col("item").isin(items), measure)
-        for measure, (stmt, items) in MEASURES.items()
-    ]
-    return F.coalesce(*matches)
+def _figures_by_item(lines: DataFrame) -> DataFrame:
+    """A column per item with the period's ``amount``, and whether several entries give one.
+
+    The copies of a redelivered line have the same entries, so they are not ``repeated``.
+    """
+
+    def figure(item: str) -> Column:
+        entry, amount = (F.when(F.col("item") == item, F.col(name)) for name in ("entry", "amount"))
+        repeated = F.min(entry) != F.max(entry)
+        fields = F.struct(F.max(amount).alias("amount"), repeated.alias("repeated"))
+        return F.when(F.min(entry).isNotNull(), fields).alias(item)
+
+    entries = statement_entries(measure_lines(lines))
+    periods = entries.withColumn("entry", F.xxhash64("line_id", "cell_no")).groupBy(*PERIOD)
+    return periods.agg(*[figure(item) for _, items in MEASURES.values() for item in items])

@@ -29,18 +29,18 @@ def kr_cache_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def kr_summary_table_pick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which table of each summary page is the financial summary; a null shows a layout change."""
-    pages = KrMarket(Landing(spark, data_dir)).downloads
+    pages = KrMarket(Landing(spark, data_dir)).downloads()
     return pages.where(answered()).select(*DOWNLOAD, "table_no", "n_matches")
 
 
 def kr_reported_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratios, net income and assets printed for each reported period, without estimates."""
-    return summaries.reported_figures(KrMarket(Landing(spark, data_dir)).downloads)
+    return summaries.reported_figures(KrMarket(Landing(spark, data_dir)).downloads())
 
 
 def kr_per_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported PER against the fallback formula, to see whether one panel can mix the two."""
-    chart_pages = Landing(spark, data_dir).pages("chart_pages")
+    chart_pages = Landing(spark, data_dir).spread("chart_pages")
     return kr_audits.per_crosscheck(kr_reported_figures(spark, data_dir), chart_pages)
 
 
@@ -51,5 +51,5 @@ def kr_chart_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kr_estimate_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the EPS estimates, which a refresh skips, were from the figures reported later."""
-    pages = KrMarket(Landing(spark, data_dir)).downloads
+    pages = KrMarket(Landing(spark, data_dir)).downloads()
     return kr_audits.estimate_surprises(summaries.dated_columns(pages))

@@ -1,7 +1,9 @@
 """How each market gets from landed tables to members, ratio records and failures."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,30 +18,65 @@ from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, PERIOD, RATIOS, US
 
 
-class UsMarket:
-    """US ratios are computed from statements, closes and share counts."""
+class Market(ABC):
+    """What a refresh needs from a market."""
 
-    name = US
-    member_pages = "symbol_pages"
+    name: str
+    member_pages: str
 
     def __init__(self, landing: Landing, settings: Settings = DEFAULTS):
         self.landing, self.settings = landing, settings
+        self._stored_downloads: DataFrame | None = None
+
+    def stage(self) -> Self:
+        """Parse the downloads now and store them, for a job that reads them more than once."""
+        if self._stored_downloads is None:
+            self._stored_downloads = materialize(self._parse_downloads())
+        return self
+
+    def downloads(self) -> DataFrame:
+        """The parsed downloads, failed ones included."""
+        return self._parse_downloads() if self._stored_downloads is None else self._stored_downloads
 
+    @abstractmethod
     def runs(self) -> DataFrame:
         """One row per run, with its listed tickers."""
-        return universe.us_runs(self.landing.pages(self.member_pages))
 
-    @cached_property
-    def downloads(self) -> DataFrame:
-        """The aligned accounts of all downloads, failed ones included."""
-        return statements.aligned_accounts(self.landing.read("statement_lines"))
+    @abstractmethod
+    def periods(self) -> DataFrame:
+        """The periods that get a ratio record."""
+
+    @abstractmethod
+    def records(self) -> DataFrame:
+        """The ratio records."""
+
+    @abstractmethod
+    def failed_downloads(self) -> DataFrame:
+        """Every download that is known to have failed, with the reason."""
+
+    @abstractmethod
+    def failures(self, wanted: DataFrame) -> DataFrame:
+        """The given rows whose download failed, with the reason."""
+
+    @abstractmethod
+    def _parse_downloads(self) -> DataFrame:
+        """Read the part of the downloads that decides their periods and whether they failed."""
+
+
+class UsMarket(Market):
+    """US ratios are computed from statements, closes and share counts."""
+
+    name = US
+    member_pages = "symbol_pages"
+
+    def runs(self) -> DataFrame:
+        return universe.us_runs(self.landing.spread(self.member_pages))
 
     def accounts(self) -> DataFrame:
-        """The accounts of the downloads that did not fail."""
-        return statements.sound_accounts(self.downloads, self.landing.read("vendor_errors"))
+        """The aligned accounts of the downloads that did not fail."""
+        return statements.sound_accounts(self.downloads(), self.landing.read("vendor_errors"))
 
     def periods(self) -> DataFrame:
-        """The periods that get a ratio record."""
         return self.accounts().where(statements.is_after_cutoff(self.settings))
 
     def bars(self) -> DataFrame:
@@ -60,39 +97,35 @@ class UsMarket:
 
     def quoted(self, periods: DataFrame | None = None) -> DataFrame:
         """The periods, or the given ones, with the close and share count at their ends."""
-        periods = self.periods() if periods is None else periods
+        periods = self.stage().periods() if periods is None else periods
         return feeds.with_quotes(periods, self.bars(), self.counts(), self.settings.first_start)
 
     def records(self) -> DataFrame:
-        """The ratio records."""
         return feeds.with_computed_ratios(self.quoted())
 
     def failed_downloads(self) -> DataFrame:
-        """Every failed download with its reason."""
-        return statements.failed_downloads(self.downloads, self.landing.read("vendor_errors"))
+        return statements.failed_downloads(self.downloads(), self.landing.read("vendor_errors"))
 
     def failures(self, wanted: DataFrame) -> DataFrame:
-        """The given rows whose download failed, with the reason."""
         return wanted.join(self.failed_downloads(), DOWNLOAD)
 
+    def _parse_downloads(self) -> DataFrame:
+        return statements.aligned_accounts(self.landing.spread("statement_lines"))
+
 
-class KrMarket:
+class KrMarket(Market):
     """KR ratios are read from summary pages and completed from chart payloads."""
 
     name = KR
     member_pages = "listing_pages"
 
-    def __init__(self, landing: Landing, settings: Settings = DEFAULTS):
-        self.landing, self.settings = landing, settings
-
     @cached_property
     def cache(self) -> DataFrame:
         """The fallback member lists."""
         return universe.clean_code_cache(self.landing.cached_codes())
 
     def runs(self) -> DataFrame:
-        """One row per run, with its listed tickers."""
-        pages = self.landing.pages(self.member_pages)
+        pages = self.landing.spread(self.member_pages)
         return universe.kr_runs(pages, self.cache, self.settings.min_listed)
 
     def universe(self) -> Universe:
@@ -103,30 +136,21 @@ class KrMarket:
         """Company names from the profile pages."""
         return universe.company_names(self.landing.read("profile_pages"))
 
-    @cached_property
-    def downloads(self) -> DataFrame:
-        """The summary table of each download, failed ones included."""
-        return summaries.summary_tables(self.landing.pages("summary_pages"))
-
     def periods(self) -> DataFrame:
-        """The periods that get a ratio record."""
-        return summaries.sound_figures(self.downloads, self.landing.read("chart_pages"))
+        return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
 
     def records(self) -> DataFrame:
-        """The ratio records."""
-        return summaries.with_completed_ratios(self.periods(), self.landing.pages("chart_pages"))
+        return summaries.with_completed_ratios(self.periods(), self.landing.spread("chart_pages"))
 
     def failed_downloads(self) -> DataFrame:
-        """Every failed download that has a page, with its reason."""
         pages = [self.landing.read(t).select(*DOWNLOAD) for t in ("summary_pages", "chart_pages")]
         return self.failures(reduce(DataFrame.union, pages).distinct())
 
     def failures(self, wanted: DataFrame) -> DataFrame:
-        """The given rows whose download failed, with the reason."""
-        return summaries.failures_among(wanted, self.downloads, self.landing.read("chart_pages"))
-
+        return summaries.failures_among(wanted, self.downloads(), self.landing.read("chart_pages"))
 
-Market = UsMarket | KrMarket
+    def _parse_downloads(self) -> DataFrame:
+        return summaries.summary_tables(self.landing.spread("summary_pages"))
 
 
 class Markets:
@@ -156,16 +180,8 @@ class Markets:
 
     def stage(self) -> Universe:
         """Return the universe, and also store the parsed downloads for a job that reuses them."""
-
-        def keep(market: Market) -> Callable[[], DataFrame]:
-            return lambda: materialize(market.downloads)
-
-        found, *downloads = run_together(
-            self.landing.spark, self.universe, *map(keep, self.each.values())
-        )
-        for market, stored in zip(self.each.values(), downloads):
-            market.downloads = stored
-        return found
+        stages = [market.stage for market in self.each.values()]
+        return run_together(self.landing.spark, self.universe, *stages)[0]
 
     def periods(self) -> DataFrame:
         """One row per ratio record, without the ratios and so without reading any price."""

@@ -44,7 +44,7 @@ def us_stale_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def us_statement_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement amounts that the vendor changed between downloads."""
-    lines = Landing(spark, data_dir).read("statement_lines")
+    lines = Landing(spark, data_dir).spread("statement_lines")
     return us_audits.statement_revisions(statement_entries(lines))
 
 
@@ -74,7 +74,7 @@ def us_trailing_ratios(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Quarterly ratios on the last four quarters' earnings, which seasons do not distort."""
-    market = UsMarket(Landing(spark, data_dir), settings)
+    market = UsMarket(Landing(spark, data_dir), settings).stage()
     quarters = with_trailing_income(market.accounts().where(F.col("freq") == QUARTERLY))
     return valuation.trailing_ratios(market.quoted(quarters.where(is_after_cutoff(settings))))
 
@@ -92,7 +92,7 @@ def us_sector_medians(
 ) -> DataFrame:
     """Median ratios by the sectors printed on the member pages, each company counted once."""
     landing = Landing(spark, data_dir)
-    sectors = us_sectors(landing.pages("symbol_pages"))
+    sectors = us_sectors(landing.spread("symbol_pages"))
     return statistics.sector_medians(sectors, Markets(landing, settings, [US]).fresh())
 
 

@@ -19,14 +19,14 @@ from panelsmith.vocabulary import CELL, DOWNLOAD, PERIOD, RATIOS, SHEET
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with a code on every answered KR listing page, in page order."""
     page = ["index_id", "run_date", "page_no"]
-    pages = universe.listing_links(Landing(spark, data_dir).pages("listing_pages"))
+    pages = universe.listing_links(Landing(spark, data_dir).spread("listing_pages"))
     links = pages.dropDuplicates(page).select(*page, F.posexplode("links").alias("position", "link"))
     return links.select(*page, "position", "link.ticker", "link.company_name")
 
 
 def listing_pages_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing pages that count for each KR run: those before its first page without links."""
-    listings = universe.kr_listings(Landing(spark, data_dir).pages("listing_pages"))
+    listings = universe.kr_listings(Landing(spark, data_dir).spread("listing_pages"))
     return listings.select("index_id", "run_date", F.explode("pages_read").alias("page_no"))
 
 
@@ -38,13 +38,13 @@ def valid_chart_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_headings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each summary column's heading was read: frequency, period end, estimate or not."""
-    columns = summaries.summary_columns(KrMarket(Landing(spark, data_dir)).downloads)
+    columns = summaries.summary_columns(KrMarket(Landing(spark, data_dir)).downloads())
     return columns.drop(*summaries.FIGURE_LABELS)
 
 
 def summary_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary row picked for each figure, and how each of its texts was read as a number."""
-    tables = KrMarket(Landing(spark, data_dir)).downloads
+    tables = KrMarket(Landing(spark, data_dir)).downloads()
     rows = tables.unpivot(DOWNLOAD, list(summaries.FIGURE_LABELS), "figure", "row")
     texts = rows.select("*", F.posexplode("row").alias("col_no", "cell_text"))
     return texts.where(F.col("col_no") > 0).select(
@@ -66,7 +66,10 @@ def statement_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def statement_items_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statement item that feeds each measure, with its amounts and any repeated period."""
-    return statements.chosen_items(Landing(spark, data_dir).read("statement_lines"))
+    chosen = statements.chosen_items(Landing(spark, data_dir).spread("statement_lines"))
+    choices = chosen.unpivot(PERIOD, list(statements.MEASURES), "measure", "choice")
+    present = choices.where(F.col("choice.figure").isNotNull())
+    return present.select(*PERIOD, "measure", "choice.item", "choice.figure.*")
 
 
 def share_count_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +105,7 @@ def kr_ratio_workings(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     reported = {"reported_roa": F.col("roa"), "reported_per": F.col("per")}
     figures = KrMarket(landing).periods().withColumns(reported)
-    records = summaries.with_completed_ratios(figures, landing.pages("chart_pages"))
+    records = summaries.with_completed_ratios(figures, landing.spread("chart_pages"))
     roa = ["reported_roa", "net_income", "assets", "roa"]
     per = ["reported_per", "trade_date", "close_px", "eps", "per"]
     return records.select(*DOWNLOAD, "col_no", "section", "period_end", *roa, *per)

@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Results depend on none of these. They let a join split a hot key even when that costs a further
-# shuffle, and let a task keep a sketch for every month or period column in memory.
+# Results depend on none of these.
 RECOMMENDED_CONF = {
+    # Split a join's hot key, even when that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep a sketch for every month or period column in memory instead of sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A refresh has more stages than the default cache has room for, and streams repeat theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

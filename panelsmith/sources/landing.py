@@ -74,8 +74,8 @@ class Landing:
             return rows.where(F.col("run_date").isin(list(self.run_dates)))
         return rows
 
-    def pages(self, table: str) -> DataFrame:
-        """A table of web responses, in enough partitions to parse it on every core."""
+    def spread(self, table: str) -> DataFrame:
+        """A table that takes far longer to parse than to read, in a partition for every core."""
         return use_all_cores(self.read(table))
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import SHEET
 
 KEY_HEADING = "Ticker"
@@ -24,19 +25,23 @@ def write_sheets(rows: DataFrame, path: str) -> None:
 
     One file means one writer, but its lines stream through a sort that can spill.
     """
+    rows = materialize(rows)
     numbers = F.array_join(F.col("cell_values").cast("array<string>"), ",", "")
     body = rows.select(*SHEET, "ticker", F.concat_ws(",", _quoted(F.col("ticker")), numbers))
     headings = F.concat_ws(",", F.lit(KEY_HEADING), F.transform("period_labels", _quoted))
     headers = rows.select(*SHEET, "period_labels").distinct().select(*SHEET, F.lit(None), headings)
     lines = body.union(headers).toDF(*SHEET, "ticker", "value")
-    n_writers = 2 * rows.sparkSession.sparkContext.defaultParallelism
-    ordered = lines.repartition(n_writers, *SHEET).sortWithinPartitions(*SHEET, "ticker")
+    # Ranges balance the writers by rows, and give each of them few folders to create.
+    n_writers = rows.sparkSession.sparkContext.defaultParallelism
+    ordered = lines.repartitionByRange(n_writers, *SHEET).sortWithinPartitions(*SHEET, "ticker")
     ordered.drop("ticker").write.option("maxRecordsPerFile", 0).partitionBy(*SHEET).text(path)
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read the files back as one row per sheet and ticker. Keys and labels stay text."""
     lines = spark.read.schema(_FILE_SCHEMA).text(path).fillna("", ["market", "metric", "freq"])
+    # Headers and rows are read apart, and the many small files should be opened only once.
+    lines = materialize(lines.hint("rebalance"))
     is_header = F.col("value").startswith(f"{KEY_HEADING},")
     headings = F.regexp_extract_all("value", F.lit(f",({_FIELD})"), 1)
     headers = lines.where(is_header).select(

@@ -69,7 +69,7 @@ def keep_us_panel(
         touched = lines.upsert(batch).select("ticker").distinct()
         accounts = statements.aligned_accounts(lines.read(matching=touched))
         accounts = statements.sound_accounts(accounts, vendor_errors)
-        periods = accounts.where(statements.is_after_cutoff(settings))
+        periods = materialize(accounts.where(statements.is_after_cutoff(settings)))
         observations = [feed.join(touched, "ticker", "left_semi") for feed in (bars, counts)]
         quoted = feeds.with_quotes(periods, *observations, settings.first_start)
         cells = _earliest_values(_dated_cells(feeds.with_computed_ratios(quoted), US))
