@@ -88,10 +88,7 @@ class Output:
 
     def history(self, name: str, schema: str) -> DataFrame:
         """The rows that all releases together added to a table."""
-        paths = [release.path(name) for release in self.releases()]
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(*paths)
+        return read_parts(self.spark, [release.path(name) for release in self.releases()], schema)
 
     @contextmanager
     def new_release(self) -> Iterator[Release]:
@@ -110,3 +107,10 @@ class Output:
         folders = map(_FOLDER.fullmatch, files.children(self.spark, self.root))
         numbers = sorted(int(folder[1]) for folder in folders if folder)
         return [Release(self.spark, self.root, number) for number in numbers]
+
+
+def read_parts(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The rows of any number of tables with the same schema."""
+    if not paths:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(*paths)

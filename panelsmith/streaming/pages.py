@@ -6,15 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.operators.pages import answered
-from panelsmith.operators.universe import us_runs
+from panelsmith.operators.universe import Universe, us_runs
 from panelsmith.sources.landing import use_all_cores
-from panelsmith.streaming.upserts import UpsertTable, drain
+from panelsmith.streaming.upserts import UpsertTable, drain, keep_table
 
-_MEMBER_LISTS = "index_id bigint, run_date date, tickers array<string>"
-_REQUESTS = "page_kind string, run_date date, target string, http_status int, is_empty boolean"
-_HEALTH_COUNTS = ["n_requests", "n_no_answer", "n_client_errors", "n_server_errors", "n_empty"]
-_HEALTH = "page_kind string, run_date date, " + ", ".join(f"{n} bigint" for n in _HEALTH_COUNTS)
 _FETCH = ["page_kind", "run_date"]
+_COUNTS = ["n_requests", "n_no_answer", "n_client_errors", "n_server_errors", "n_empty"]
+
+
+def _list_of_latest_run(lists: DataFrame) -> DataFrame:
+    return lists.groupBy("index_id").agg(
+        F.max("run_date").alias("run_date"), F.max_by("tickers", "run_date").alias("tickers")
+    )
+
+
+def _greatest_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_FETCH).agg(*[F.max(name).alias(name) for name in _COUNTS])
+
+
+US_MEMBER_LISTS = UpsertTable(
+    "member_lists", "index_id bigint, run_date date, tickers array<string>", _list_of_latest_run
+)
+REQUESTS = UpsertTable(
+    "requests",
+    "page_kind string, run_date date, target string, http_status int, is_empty boolean",
+    DataFrame.distinct,
+)
+FETCH_HEALTH = UpsertTable(
+    "fetch_health",
+    "page_kind string, run_date date, " + ", ".join(f"{name} bigint" for name in _COUNTS),
+    _greatest_counts,
+)
 
 
 def keep_us_members(symbol_pages: DataFrame, out_dir: str) -> DataFrame:
@@ -23,17 +45,11 @@ def keep_us_members(symbol_pages: DataFrame, out_dir: str) -> DataFrame:
     A list is one row of the table, so a newer page replaces it as a whole.
     """
 
-    def merge(lists: DataFrame) -> DataFrame:
-        return lists.groupBy("index_id").agg(
-            F.max("run_date").alias("run_date"), F.max_by("tickers", "run_date").alias("tickers")
-        )
+    def usable_runs(pages: DataFrame) -> DataFrame:
+        return Universe(us_runs(use_all_cores(pages))).usable().runs
 
-    def apply_batch(pages: DataFrame, _: int) -> None:
-        table.upsert(us_runs(use_all_cores(pages)).where(F.col("n_members") > 0))
-
-    table = UpsertTable(symbol_pages.sparkSession, f"{out_dir}/members", _MEMBER_LISTS, merge)
-    drain(symbol_pages, out_dir, apply_batch)
-    return table.read().select("index_id", F.explode("tickers").alias("ticker"), "run_date")
+    lists = keep_table(US_MEMBER_LISTS, symbol_pages, out_dir, prepare=usable_runs)
+    return lists.select("index_id", F.explode("tickers").alias("ticker"), "run_date")
 
 
 def keep_fetch_health(
@@ -50,16 +66,11 @@ def keep_fetch_health(
     kinds and dates from the ledger; counts only grow, so the greatest is the current one.
     """
 
-    def greatest_counts(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*_FETCH).agg(*[F.max(name).alias(name) for name in _HEALTH_COUNTS])
-
     def apply_batch(requests: DataFrame, _: int) -> None:
-        touched = ledger.upsert(requests).select(*_FETCH)
-        health.upsert(_count_outcomes(ledger.read(matching=touched)))
+        touched = REQUESTS.upsert(requests, out_dir).select(*_FETCH).distinct()
+        seen = REQUESTS.read(requests.sparkSession, out_dir, keys=touched)
+        FETCH_HEALTH.upsert(_count_outcomes(seen), out_dir)
 
-    spark = symbol_pages.sparkSession
-    ledger = UpsertTable(spark, f"{out_dir}/requests", _REQUESTS, DataFrame.distinct)
-    health = UpsertTable(spark, f"{out_dir}/health", _HEALTH, greatest_counts)
     streams = [
         _requests("symbol", symbol_pages, "index_id"),
         _requests("listing", listing_pages, "index_id", "page_no"),
@@ -68,7 +79,7 @@ def keep_fetch_health(
         _requests("chart", chart_pages, "ticker"),
     ]
     drain(reduce(DataFrame.union, streams), out_dir, apply_batch)
-    return health.read()
+    return FETCH_HEALTH.read(symbol_pages.sparkSession, out_dir)
 
 
 def _requests(kind: str, pages: DataFrame, *target: str) -> DataFrame:

@@ -16,9 +16,31 @@ _CELL = ["ticker", "metric", "freq", "period_label"]
 _CELL_FIELDS = (
     "metric string, freq string, period_label string, cell_value double, filled_run_date date"
 )
-_KR_PANEL = f"ticker string, {_CELL_FIELDS}"
-_US_PANEL = f"ticker string, batch_id bigint, cells array<struct<{_CELL_FIELDS}>>"
-_KR_FAILURES = "ticker string, run_date date, reason string, http_status int"
+
+
+def _earliest_values(cells: DataFrame) -> DataFrame:
+    return cells.groupBy(*_CELL).agg(
+        F.min_by("cell_value", "filled_run_date").alias("cell_value"),
+        F.min("filled_run_date").alias("filled_run_date"),
+    )
+
+
+def _cells_of_latest_batch(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("ticker").agg(
+        F.max("batch_id").alias("batch_id"), F.max_by("cells", "batch_id").alias("cells")
+    )
+
+
+KR_PANEL = UpsertTable("kr_panel", f"ticker string, {_CELL_FIELDS}", _earliest_values)
+KR_FAILURES = UpsertTable(
+    "kr_failures", "ticker string, run_date date, reason string, http_status int", DataFrame.distinct
+)
+US_LINES = UpsertTable("us_lines", SCHEMAS["statement_lines"], DataFrame.distinct)
+US_PANEL = UpsertTable(
+    "us_panel",
+    f"ticker string, batch_id bigint, cells array<struct<{_CELL_FIELDS}>>",
+    _cells_of_latest_batch,
+)
 
 
 def keep_kr_panel(summary_pages: DataFrame, chart_pages: DataFrame, out_dir: str) -> DataFrame:
@@ -32,17 +54,15 @@ def keep_kr_panel(summary_pages: DataFrame, chart_pages: DataFrame, out_dir: str
         arrived = tables.select(*DOWNLOAD)
         charts = use_all_cores(chart_pages).join(arrived, DOWNLOAD, "left_semi")
         ratios = summaries.with_completed_ratios(summaries.sound_figures(tables, chart_pages), charts)
+        failures = summaries.failures_among(arrived, tables, chart_pages)
         run_together(
-            spark,
-            lambda: panel.upsert(_dated_cells(ratios, KR)),
-            lambda: failures.upsert(summaries.failures_among(arrived, tables, chart_pages)),
+            pages.sparkSession,
+            lambda: KR_PANEL.upsert(_dated_cells(ratios, KR), out_dir),
+            lambda: KR_FAILURES.upsert(failures, out_dir),
         )
 
-    spark = summary_pages.sparkSession
-    panel = UpsertTable(spark, f"{out_dir}/panel", _KR_PANEL, _earliest_values)
-    failures = UpsertTable(spark, f"{out_dir}/failures", _KR_FAILURES, DataFrame.distinct)
     drain(summary_pages, out_dir, apply_batch)
-    return panel.read()
+    return KR_PANEL.read(summary_pages.sparkSession, out_dir)
 
 
 def keep_us_panel(
@@ -60,14 +80,9 @@ def keep_us_panel(
     and replaces their rows of the panel.
     """
 
-    def newest_rows(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("ticker").agg(
-            F.max("batch_id").alias("batch_id"), F.max_by("cells", "batch_id").alias("cells")
-        )
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = lines.upsert(batch).select("ticker").distinct()
-        accounts = statements.aligned_accounts(lines.read(matching=touched))
+    def apply_batch(lines: DataFrame, batch_id: int) -> None:
+        touched = US_LINES.upsert(lines, out_dir).select("ticker").distinct()
+        accounts = statements.aligned_accounts(US_LINES.read(lines.sparkSession, out_dir, touched))
         accounts = statements.sound_accounts(accounts, vendor_errors)
         periods = materialize(accounts.where(statements.is_after_cutoff(settings)))
         observations = [feed.join(touched, "ticker", "left_semi") for feed in (bars, counts)]
@@ -75,26 +90,16 @@ def keep_us_panel(
         cells = _earliest_values(_dated_cells(feeds.with_computed_ratios(quoted), US))
         cell = F.struct(*[name for name in cells.columns if name != "ticker"])
         rows = cells.groupBy("ticker").agg(F.collect_list(cell).alias("cells"))
-        version = F.lit(batch_id).cast("bigint")
-        panel.upsert(touched.join(rows, "ticker", "left").withColumn("batch_id", version))
+        replaced = touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        US_PANEL.upsert(replaced.join(rows, "ticker", "left"), out_dir)
 
-    spark = statement_lines.sparkSession
     bars = feeds.recent_bars(price_bars, settings.as_of)
     counts = feeds.local_counts(share_counts, settings.shares_start)
-    lines = UpsertTable(spark, f"{out_dir}/lines", SCHEMAS["statement_lines"], DataFrame.distinct)
-    panel = UpsertTable(spark, f"{out_dir}/panel", _US_PANEL, newest_rows)
     drain(statements.measure_lines(statement_lines), out_dir, apply_batch)
-    return panel.read().select("ticker", F.inline("cells"))
+    return US_PANEL.read(statement_lines.sparkSession, out_dir).select("ticker", F.inline("cells"))
 
 
 def _dated_cells(records: DataFrame, market: str) -> DataFrame:
     cells = by_metric(fresh_rows(records.withColumn("market", F.lit(market))))
     filled_on = F.when(F.col("cell_value").isNotNull(), F.col("run_date"))
     return cells.select(*_CELL, "cell_value", filled_on.alias("filled_run_date"))
-
-
-def _earliest_values(cells: DataFrame) -> DataFrame:
-    return cells.groupBy(*_CELL).agg(
-        F.min_by("cell_value", "filled_run_date").alias("cell_value"),
-        F.min("filled_run_date").alias("filled_run_date"),
-    )

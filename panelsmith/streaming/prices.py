@@ -1,6 +1,6 @@
 """Closes and market values from the price, share-count and chart streams."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.dates import known_from
@@ -9,66 +9,71 @@ from panelsmith.operators.charts import daily_closes
 from panelsmith.operators.feeds import BAR, local_bars, local_counts, recent_bars
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import use_all_cores
-from panelsmith.streaming.upserts import UpsertTable, drain, upsert_all
+from panelsmith.streaming.upserts import UpsertTable, keep_table
 
-_MONTH_END_CLOSES = (
-    "ticker string, month_end date, local_ts timestamp_ntz, bar_id bigint, close_px double"
+
+def _last_bar_of_month(bars: DataFrame) -> DataFrame:
+    last = bars.groupBy("ticker", "month_end").agg(F.max(F.struct(*BAR)).alias("bar"))
+    return last.select("ticker", "month_end", "bar.*")
+
+
+def _latest_close_and_count(observations: DataFrame) -> DataFrame:
+    latest = observations.groupBy("ticker").agg(
+        F.max(F.struct("close_ts", "bar_id", "close_px")).alias("bar"),
+        F.max(F.struct("shares_ts", "count_id", "shares")).alias("count"),
+    )
+    return latest.select("ticker", "bar.*", "count.*").withColumn("market_cap", market_cap())
+
+
+def _close_of_latest_run(closes: DataFrame) -> DataFrame:
+    return closes.groupBy("ticker", "trade_date").agg(
+        F.max_by("close_px", "run_date").alias("close_px"),
+        F.max("run_date").alias("run_date"),
+        F.min("first_run_date").alias("first_run_date"),
+    )
+
+
+MONTH_END_CLOSES = UpsertTable(
+    "month_end_closes",
+    "ticker string, month_end date, local_ts timestamp_ntz, bar_id bigint, close_px double",
+    _last_bar_of_month,
 )
-_MARKET_CAPS = (
+MARKET_CAPS = UpsertTable(
+    "market_caps",
     "ticker string, close_ts timestamp_ntz, bar_id bigint, close_px double, "
-    "shares_ts timestamp_ntz, count_id bigint, shares double, market_cap double"
+    "shares_ts timestamp_ntz, count_id bigint, shares double, market_cap double",
+    _latest_close_and_count,
+)
+KR_CLOSES = UpsertTable(
+    "kr_closes",
+    "ticker string, trade_date date, close_px double, run_date date, first_run_date date",
+    _close_of_latest_run,
 )
-_KR_CLOSES = "ticker string, trade_date date, close_px double, run_date date, first_run_date date"
 
 
 def keep_month_end_closes(price_bars: DataFrame, out_dir: str) -> DataFrame:
     """Keep the bar that a lookup at each month's end would find among that month's bars."""
-
-    def merge(bars: DataFrame) -> DataFrame:
-        last = bars.groupBy("ticker", "month_end").agg(F.max(F.struct(*BAR)).alias("bar"))
-        return last.select("ticker", "month_end", "bar.*")
-
-    bars = local_bars(price_bars).withColumn("month_end", F.last_day(known_from(F.col("local_ts"))))
-    table = UpsertTable(bars.sparkSession, f"{out_dir}/closes", _MONTH_END_CLOSES, merge)
-    return upsert_all(bars, out_dir, table)
+    month_end = F.last_day(known_from(F.col("local_ts")))
+    bars = local_bars(price_bars).withColumn("month_end", month_end)
+    return keep_table(MONTH_END_CLOSES, bars, out_dir)
 
 
 def keep_market_caps(
     price_bars: DataFrame, share_counts: DataFrame, out_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each US company's latest close, share count and market value."""
-
-    def latest(*fields: str) -> Column:
-        return F.max(F.struct(*fields))
-
-    def merge(observations: DataFrame) -> DataFrame:
-        tickers = observations.groupBy("ticker").agg(
-            latest("close_ts", "bar_id", "close_px").alias("bar"),
-            latest("shares_ts", "count_id", "shares").alias("count"),
-        )
-        return tickers.select("ticker", "bar.*", "count.*").withColumn("market_cap", market_cap())
-
-    bars = recent_bars(price_bars, settings.as_of).withColumnRenamed("local_ts", "close_ts")
+    bars = recent_bars(price_bars, settings.as_of)
     counts = local_counts(share_counts, settings.shares_start)
-    both = bars.unionByName(counts.withColumnRenamed("local_ts", "shares_ts"), allowMissingColumns=True)
-    table = UpsertTable(both.sparkSession, f"{out_dir}/market_caps", _MARKET_CAPS, merge)
-    return upsert_all(both, out_dir, table).drop("bar_id", "count_id")
+    observations = bars.withColumnRenamed("local_ts", "close_ts").unionByName(
+        counts.withColumnRenamed("local_ts", "shares_ts"), allowMissingColumns=True
+    )
+    return keep_table(MARKET_CAPS, observations, out_dir).drop("bar_id", "count_id")
 
 
 def keep_kr_closes(chart_pages: DataFrame, out_dir: str) -> DataFrame:
     """Keep one KR close history, in which a later run's payload corrects an earlier one's."""
 
-    def merge(closes: DataFrame) -> DataFrame:
-        return closes.groupBy("ticker", "trade_date").agg(
-            F.max_by("close_px", "run_date").alias("close_px"),
-            F.max("run_date").alias("run_date"),
-            F.min("first_run_date").alias("first_run_date"),
-        )
-
-    def apply_batch(pages: DataFrame, _: int) -> None:
-        closes = daily_closes(use_all_cores(pages))
-        table.upsert(closes.withColumn("first_run_date", F.col("run_date")))
+    def closes(pages: DataFrame) -> DataFrame:
+        return daily_closes(use_all_cores(pages)).withColumn("first_run_date", F.col("run_date"))
 
-    table = UpsertTable(chart_pages.sparkSession, f"{out_dir}/closes", _KR_CLOSES, merge)
-    drain(chart_pages, out_dir, apply_batch)
-    return table.read()
+    return keep_table(KR_CLOSES, chart_pages, out_dir, prepare=closes)

@@ -1,62 +1,45 @@
 """Running a stream into a lasting table."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelsmith.sources.landing import empty_table
-from panelsmith.sources.releases import Output
+from panelsmith.sources.releases import Output, read_parts
 
 
+@dataclass(frozen=True)
 class UpsertTable:
-    """A table whose rows are combined by an order-free, repeat-free ``merge``.
+    """A table in a job's output folder, with a ``merge`` that ignores order and repetition.
 
     Rewriting the table for every batch would cost as much as the table is large. A batch therefore
     publishes only its own merged ``changes``, and readers merge those into the last ``snapshot``.
-    When ``max_parts`` have piled up, the next batch publishes a new snapshot instead.
+    When ``max_parts`` have piled up, the next batch also publishes a new snapshot.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame],
-        max_parts: int = 8,
-    ):
-        self.output, self.schema, self.merge = Output(spark, root), schema, merge
-        self.max_parts = max_parts
+    name: str
+    schema: str
+    merge: Callable[[DataFrame], DataFrame]
+    max_parts: int = 8
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
+    def upsert(self, rows: DataFrame, out_dir: str) -> DataFrame:
         """Merge rows into the table, and return them as they were stored."""
-        parts = self._parts()
-        with self.output.new_release() as release:
+        output = Output(rows.sparkSession, f"{out_dir}/{self.name}")
+        parts = _live_parts(output)
+        with output.new_release() as release:
             changes = release.write("changes", self.merge(rows))
             if len(parts) >= self.max_parts:
-                release.write("snapshot", self.merge(self._scan(parts).unionByName(changes)))
+                earlier = read_parts(output.spark, parts, self.schema)
+                release.write("snapshot", self.merge(earlier.unionByName(changes)))
         return changes
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or its rows that agree with a row of ``matching`` on those key columns."""
-        rows = self._scan(self._parts())
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+    def read(self, spark: SparkSession, out_dir: str, keys: DataFrame | None = None) -> DataFrame:
+        """The table, or its rows with the given values in some key columns."""
+        rows = read_parts(spark, _live_parts(Output(spark, f"{out_dir}/{self.name}")), self.schema)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
         return self.merge(rows)
 
-    def _parts(self) -> list[str]:
-        paths = []
-        for release in self.output.newest_first():
-            if release.has("snapshot"):
-                return [*paths, release.path("snapshot")]
-            paths.append(release.path("changes"))
-        return paths
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        spark = self.output.spark
-        if not paths:
-            return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*paths)
-
 
 def drain(stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], object]) -> None:
     """Apply all batches that have arrived since the checkpoint in the output folder, then stop."""
@@ -64,7 +47,21 @@ def drain(stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int
     writer.foreachBatch(apply_batch).trigger(availableNow=True).start().awaitTermination()
 
 
-def upsert_all(stream: DataFrame, out_dir: str, table: UpsertTable) -> DataFrame:
-    """Upsert everything that has arrived, and return the table."""
-    drain(stream, out_dir, lambda batch, _: table.upsert(batch))
-    return table.read()
+def keep_table(
+    table: UpsertTable,
+    stream: DataFrame,
+    out_dir: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Upsert everything that has arrived, batch by batch, and return the table."""
+    drain(stream, out_dir, lambda batch, _: table.upsert(prepare(batch), out_dir))
+    return table.read(stream.sparkSession, out_dir)
+
+
+def _live_parts(output: Output) -> list[str]:
+    paths = []
+    for release in output.newest_first():
+        if release.has("snapshot"):
+            return [*paths, release.path("snapshot")]
+        paths.append(release.path("changes"))
+    return paths
