@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from panelsmith.vocabulary import KR, US
 
+KR_CODE_LENGTH = 6
+
 # The characters with the Unicode White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680"
@@ -24,20 +26,18 @@ def strip(text: Column | str) -> Column:
 
 
 def has_text(text: Column) -> Column:
-    """Whether there is more than white space. Usually the first character settles it."""
-    return text.isNotNull() & (text.between("!", "~") | (strip(text) != ""))
+    """Whether there is more than white space."""
+    return text.isNotNull() & (_starts_plainly(text) | (strip(text) != ""))
 
 
 def finite(value: Column) -> Column:
     """Turn NaN and the infinities into null, so that "missing" has one spelling."""
-    # The remainder leaves a finite value as it is and makes an infinite one NaN. A test and a
-    # branch would compute the value twice.
-    return F.nanvl(value % math.inf, F.lit(None))
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def plain_number(text: Column | str) -> Column:
     """Read a finite number in decimal or exponent notation; anything else is null."""
-    return finite(F.when(F.rlike(text, F.lit(_NUMBER)), strip(text).try_cast("double")))
+    return F.when(F.rlike(text, F.lit(_NUMBER)), finite(strip(text).try_cast("double")))
 
 
 def printed_number(text: Column | str) -> Column:
@@ -45,24 +45,35 @@ def printed_number(text: Column | str) -> Column:
     return plain_number(F.replace(F.replace(text, F.lit(",")), F.lit("%")))
 
 
-def us_key(text: Column | str) -> Column:
+def us_key(text: Column) -> Column:
     """A US panel key: stripped and in upper case."""
-    return F.upper(strip(text))
+    return F.upper(_stripped_key(text))
 
 
-def us_symbol(text: Column | str) -> Column:
+def us_symbol(text: Column) -> Column:
     """A symbol from a member page in the vendor's spelling, where ``AB.C`` is ``AB-C``."""
     return F.replace(us_key(text), F.lit("."), F.lit("-"))
 
 
-def kr_key(text: Column | str) -> Column:
+def kr_key(text: Column) -> Column:
     """A KR code with the leading zeros that spreadsheets drop put back; other keys stay."""
-    code = strip(text)
-    return F.when(code.rlike(r"\A[0-9]{1,5}\z"), F.lpad(code, 6, "0")).otherwise(code)
+    code = _stripped_key(text)
+    lost_zeros = (F.octet_length(code) < KR_CODE_LENGTH) & code.rlike(r"\A[0-9]+\z")
+    return F.when(lost_zeros, F.lpad(code, KR_CODE_LENGTH, "0")).otherwise(code)
 
 
-def panel_key(market: Column, text: Column | str) -> Column:
+def panel_key(market: Column, text: Column) -> Column:
     """Clean a stored row key by the rule of its market."""
-    return (
-        F.when(market == US, us_key(text)).when(market == KR, kr_key(text)).otherwise(strip(text))
-    )
+    by_market = F.when(market == US, us_key(text)).when(market == KR, kr_key(text))
+    return by_market.otherwise(strip(text))
+
+
+def _stripped_key(text: Column) -> Column:
+    """Few keys are padded, and a look at both ends costs a fraction of stripping."""
+    is_bare = _starts_plainly(text) & _starts_plainly(text.substr(-1, 1))
+    return F.when(is_bare, text).otherwise(strip(text))
+
+
+def _starts_plainly(text: Column) -> Column:
+    """True only if the first character is visible ASCII."""
+    return text.between("!", "~")

@@ -67,10 +67,10 @@ def latest_annual_records(records: DataFrame) -> DataFrame:
 
 def keyed_cells(stored_cells: DataFrame) -> DataFrame:
     """The stored cells that have a ticker and a label, cleaned. A key may still repeat."""
-    keyed = stored_cells.where(has_text(F.col("ticker")) & F.col("period_label").isNotNull())
-    return keyed.withColumns(
-        {"ticker": panel_key(F.col("market"), "ticker"), "cell_value": finite(F.col("cell_value"))}
-    )
+    typed_key, value = F.col("ticker"), F.col("cell_value")
+    keyed = stored_cells.where(has_text(typed_key) & F.col("period_label").isNotNull())
+    key = panel_key(F.col("market"), typed_key)
+    return keyed.withColumns({"ticker": key, "cell_value": finite(value)})
 
 
 def first_cells(stored_cells: DataFrame) -> DataFrame:

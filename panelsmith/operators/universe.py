@@ -155,7 +155,7 @@ def listed_members(listings: DataFrame) -> DataFrame:
 
 def clean_code_cache(cached_codes: DataFrame) -> DataFrame:
     """The distinct tickers of each index's fallback list."""
-    codes = cached_codes.select("index_id", kr_key("code").alias("ticker"))
+    codes = cached_codes.select("index_id", kr_key(F.col("code")).alias("ticker"))
     return codes.where(F.col("ticker") != "").distinct()
 
 

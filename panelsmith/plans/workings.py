@@ -127,7 +127,7 @@ def stored_key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way a row key is typed in the stored panels, and the ticker that it stands for."""
     stored = Landing(spark, data_dir).read("stored_cells").withColumnRenamed("ticker", "typed_key")
     spellings = stored.groupBy("market", "typed_key").agg(F.count("*").alias("n_cells"))
-    return spellings.withColumn("ticker", panel_key(F.col("market"), "typed_key"))
+    return spellings.withColumn("ticker", panel_key(F.col("market"), F.col("typed_key")))
 
 
 def stored_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

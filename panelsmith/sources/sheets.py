@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.sources import files
+from panelsmith.sources.landing import empty_table
 from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import SHEET
 
@@ -39,9 +41,8 @@ def write_sheets(rows: DataFrame, path: str) -> None:
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """Read the files back as one row per sheet and ticker. Keys and labels stay text."""
-    lines = spark.read.schema(_FILE_SCHEMA).text(path).fillna("", ["market", "metric", "freq"])
     # Headers and rows are read apart, and the many small files should be opened only once.
-    lines = materialize(lines.hint("rebalance"))
+    lines = materialize(_read_lines(spark, path).hint("rebalance"))
     is_header = F.col("value").startswith(f"{KEY_HEADING},")
     headings = F.regexp_extract_all("value", F.lit(f",({_FIELD})"), 1)
     headers = lines.where(is_header).select(
@@ -59,6 +60,13 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_lines(spark: SparkSession, path: str) -> DataFrame:
+    if not any(name.startswith("market=") for name in files.children(spark, path)):
+        return empty_table(spark, _FILE_SCHEMA)
+    # A folder name cannot hold the empty string, so Spark reads that value back as null.
+    return spark.read.schema(_FILE_SCHEMA).text(path).fillna("", ["market", "metric", "freq"])
+
+
 def _quoted(text: Column) -> Column:
     """A CSV field. A key that reads like the header's first field is quoted to tell them apart."""
     escaped = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), _ESCAPES, text)
