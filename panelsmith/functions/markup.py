@@ -112,7 +112,8 @@ class _Table:
         if tag in ("td", "th"):
             row = self.open_row or self._start_row()
             if attributes and "span" in attributes.lower():
-                row.spans[len(row.texts)] = _span(attributes, "colspan"), _span(attributes, "rowspan")
+                size = _span(attributes, "colspan"), _span(attributes, "rowspan")
+                row.spans[len(row.texts)] = size
             row.texts.append(text)
             row.n_header_cells += tag == "th"
         elif tag == "tr":

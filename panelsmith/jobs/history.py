@@ -61,7 +61,7 @@ def departed_history_archive(
 def refetch_worklist(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the downloader's ``worklist``: who still fails, since when, and for how many indexes."""
+    """Publish a ``worklist`` of tickers that still fail, since when and for how many indexes."""
     markets = Markets(Landing(spark, data_dir), settings)
     attempted = materialize(attempts(markets.stage().members()))
     worklist = still_failing(attempted, markets.failures(attempted))

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators.charts import daily_closes
 from panelsmith.operators.pages import table_cells
-from panelsmith.operators.universe import kr_listings, listed_members, named_members
-from panelsmith.plans.markets import KrMarket
+from panelsmith.operators.universe import kr_listings, listed_members
+from panelsmith.plans.markets import KrMarket, Markets
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
 from panelsmith.sources.scratch import materialize
-from panelsmith.vocabulary import DOWNLOAD, RATIOS
+from panelsmith.vocabulary import DOWNLOAD, KR, RATIOS
+
+_NAMED_MEMBER = ["index_id", "run_date", "ticker", "company_name"]
 
 
 def kr_listing_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -24,10 +26,12 @@ def kr_listing_members(spark: SparkSession, data_dir: str, out_dir: str | None =
 def kr_universe(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the named ``members`` of every KR run, after both fallbacks, and the ``aborted`` runs."""
-    market = KrMarket(Landing(spark, data_dir), settings)
-    universe = market.universe()
-    members = named_members(universe, market.names())
+    """Publish the named ``members`` of every KR run, after fallbacks, and the ``aborted`` runs."""
+    markets = Markets(Landing(spark, data_dir), settings, [KR])
+    universe = markets.universe()
+    named = markets.each[KR].with_names(universe.members("uses_cache"), universe.runs)
+    origin = F.when(F.col("uses_cache"), "cache").otherwise("listing")
+    members = named.select(*_NAMED_MEMBER, origin.alias("origin"))
     return Output(spark, out_dir).publish(members=members, aborted=universe.aborted())
 
 
@@ -54,6 +58,7 @@ def kr_failures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish ``failures``: the KR members whose download failed, with name and first reason."""
-    market = KrMarket(Landing(spark, data_dir), settings)
-    members = named_members(market.universe(), market.names()).drop("origin")
-    return Output(spark, out_dir).publish(failures=market.failures(members))
+    markets = Markets(Landing(spark, data_dir), settings, [KR])
+    failed = markets.named_failures(markets.universe())
+    failures = failed.select(*_NAMED_MEMBER, "reason", "http_status")
+    return Output(spark, out_dir).publish(failures=failures)

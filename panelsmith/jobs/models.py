@@ -22,7 +22,7 @@ def peer_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def loss_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish a ``model`` of next year's losses, its ``scores`` for recent years and its ``accuracy``."""
+    """Publish a ``model`` of next year's losses, its recent ``scores`` and their ``accuracy``."""
     examples = materialize(loss_risk.loss_examples(company_cells(spark, data_dir)))
     with Output(spark, out_dir).new_release() as release:
         saved_model = release.write("model", loss_risk.train(examples))

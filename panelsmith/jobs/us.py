@@ -62,7 +62,7 @@ def us_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def us_daily_valuation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the ``valuation`` of every US company on every trading day: market value, PBR, PER."""
+    """Publish each US company's ``valuation`` on every trading day: market value, PBR and PER."""
     market = UsMarket(Landing(spark, data_dir), settings)
     valuation = daily_valuation(market.close_history(), market.counts(), market.accounts())
     return Output(spark, out_dir).publish(valuation=valuation)

@@ -26,5 +26,6 @@ def fitted_pbr(company_cells: DataFrame) -> DataFrame:
         F.regr_intercept(F.ln("pbr"), "roe").alias("intercept"),
         ((F.count("*") >= MIN_COMPANIES) & (F.min("roe") < F.max("roe"))).alias("is_determined"),
     )
-    fitted = companies.join(lines.where("is_determined").drop("is_determined"), MARKET_YEAR)
-    return fitted.withColumn("fitted_pbr", F.exp(F.col("intercept") + F.col("slope") * F.col("roe")))
+    determined = materialize(lines.where("is_determined").drop("is_determined"))
+    on_line = F.exp(F.col("intercept") + F.col("slope") * F.col("roe"))
+    return companies.join(determined, MARKET_YEAR).withColumn("fitted_pbr", on_line)

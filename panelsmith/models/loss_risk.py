@@ -71,11 +71,12 @@ def score(examples: DataFrame, model: DataFrame) -> DataFrame:
     (weights,) = model.collect()
     log_odds = weights["intercept"] + sum(weights[name] * F.col(name) for name in FEATURES)
     p_loss = (1 / (1 + F.exp(-log_odds))).alias("p_loss")
-    return examples.where("is_held_out").select("market", "ticker", "period_label", "next_loss", p_loss)
+    held_out = examples.where("is_held_out")
+    return held_out.select("market", "ticker", "period_label", "next_loss", p_loss)
 
 
 def held_out_accuracy(scores: DataFrame) -> DataFrame:
-    """Per year with known outcomes: accuracy at even odds, Brier score and area under the ROC curve.
+    """Per year with known outcomes: accuracy at even odds, Brier score and the ROC curve's area.
 
     The area is taken over a fixed number of score bins, so no year has to be sorted whole.
     """

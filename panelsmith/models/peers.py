@@ -17,6 +17,7 @@ from panelsmith.operators.skew import in_order
 from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import COMPANY_YEAR, MARKET_YEAR
 
+_PAIRS = "market string, period_label string, ticker string, peer_ticker string, distance double"
 _SHIFTS = [0.0, 0.2, 0.4]
 _AXIS_BITS = 15
 
@@ -76,5 +77,4 @@ def _search_blocks(points: DataFrame, block: list[str], n_peers: int) -> DataFra
         pairs = pairs.append_column("peer_ticker", members["ticker"].take(peer))
         return pairs.append_column("distance", pa.array(distance))
 
-    result = "market string, period_label string, ticker string, peer_ticker string, distance double"
-    return points.groupBy(*block).applyInArrow(search, result)
+    return points.groupBy(*block).applyInArrow(search, _PAIRS)

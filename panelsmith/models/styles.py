@@ -33,8 +33,9 @@ def learn_styles(points: DataFrame) -> DataFrame:
     for _ in range(_MAX_STEPS):
         if _is_settled(points, model):
             break
-        centres = F.when(_lacks_cluster(), F.array_append("means", F.col("farthest.place")))
-        model = _step(points, model.select("market", centres.otherwise(F.col("means")).alias("centres")))
+        with_one_more = F.array_append("means", F.col("farthest.place"))
+        centres = F.when(_lacks_cluster(), with_one_more).otherwise(F.col("means"))
+        model = _step(points, model.select("market", centres.alias("centres")))
     return model
 
 

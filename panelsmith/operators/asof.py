@@ -7,28 +7,35 @@ in among the rows. However many quotes a busy ticker has, its sort holds one per
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelsmith.operators.frames import stack
 
-def with_next_lookup(observations: DataFrame, day: Column, lookups: DataFrame, since: date) -> DataFrame:
+# The most days that the broadcast calendar of ``with_next_lookup`` covers, one row each.
+_CALENDAR_DAYS = 20_000
+
+
+def with_next_lookup(
+    observations: DataFrame, day: Column, lookups: DataFrame, since: date
+) -> DataFrame:
     """Add ``next_lookup``: the first of the lookup days, none before ``since``, that sees the row.
 
     Period ends fall on few distinct days, and between two of them only a key's last observation
-    matters, so a series by next lookup is many times shorter than one by day. Observations that no
-    lookup sees are left out.
+    matters, so a series by next lookup is many times shorter than one by day. Observations beyond
+    the calendar keep their own day, which gives the same matches.
     """
-    (lookup,) = lookups.columns
-    in_range = lookups.where(F.col(lookup).between(since, date.max))
-    ordered = in_range.agg(F.sort_array(F.collect_set(lookup)).alias("lookups"))
+    (lookup,), first_day = lookups.columns, F.lit(since)
+    covered = lookups.where(F.col(lookup).between(first_day, F.date_add(first_day, _CALENDAR_DAYS)))
+    ordered = covered.agg(F.sort_array(F.collect_set(lookup)).alias("lookups"))
     spans = ordered.select("*", F.posexplode("lookups").alias("position", "next_lookup"))
-    start = F.coalesce(F.date_add(F.get("lookups", F.col("position") - 1), 1), F.lit(since))
+    start = F.coalesce(F.date_add(F.get("lookups", F.col("position") - 1), 1), first_day)
     calendar = spans.select("next_lookup", F.explode(F.sequence(start, "next_lookup")).alias("day"))
-    # Bounded by the calendar: at most one row of two dates for each day up to the year 9999.
-    dated = observations.withColumn("day", F.greatest(day, F.lit(since)))
-    return dated.join(F.broadcast(calendar), "day").drop("day")
+
+    dated = observations.withColumn("day", F.greatest(day, first_day))
+    placed = dated.join(F.broadcast(calendar), "day", "left")
+    return placed.withColumn("next_lookup", F.coalesce("next_lookup", "day")).drop("day")
 
 
 def daily_series(
@@ -48,7 +55,7 @@ def asof_join(rows: DataFrame, keys: Sequence[str], day: str, **series: DataFram
     payload = [name for name in rows.columns if name not in keys]
     events = [rows.select(*keys, F.col(day).alias("day"), F.struct(*payload).alias("row"))]
     events += [days.withColumnRenamed("observation", name) for name, days in series.items()]
-    timeline = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), events)
+    timeline = stack(events)
 
     is_row = F.col("row").isNotNull()
     so_far = (

@@ -55,19 +55,26 @@ def corrected(observations: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def midnight_series(
+    observations: DataFrame, fields: list[str], days: DataFrame, since: date
+) -> DataFrame:
+    """Each ticker's observations, reduced to those that lookups at 00:00 on the days can find."""
+    seen = with_next_lookup(observations, known_from(F.col("local_ts")), days, since)
+    return daily_series(seen, ["ticker"], F.col("next_lookup"), fields)
+
+
 def with_quotes(periods: DataFrame, bars: DataFrame, counts: DataFrame, since: date) -> DataFrame:
     """Add the last close and share count known at 00:00 on each period end, and their times.
 
     No period ends before ``since``. The periods are read twice, so they should be a stored table.
     """
-
-    def series(observations: DataFrame, fields: list[str]) -> DataFrame:
-        day = known_from(F.col("local_ts"))
-        seen = with_next_lookup(observations, day, periods.select("period_end"), since)
-        return daily_series(seen, ["ticker"], F.col("next_lookup"), fields)
-
+    ends = periods.select("period_end")
     matched = asof_join(
-        periods, ["ticker"], "period_end", bar=series(bars, BAR), count=series(counts, COUNT)
+        periods,
+        ["ticker"],
+        "period_end",
+        bar=midnight_series(bars, BAR, ends, since),
+        count=midnight_series(counts, COUNT, ends, since),
     )
     return matched.select(
         *periods.columns,

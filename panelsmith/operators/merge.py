@@ -5,13 +5,12 @@ and that grid meet in one aggregation on the full cell key, which also settles r
 keys. No index, ticker or label is a shuffle key by itself, so none can be a hot one.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.cells import by_metric, filled, keyed_cells
+from panelsmith.operators.frames import stack
 from panelsmith.operators.membership import unbroken_tenure
 from panelsmith.operators.skew import fan_out
 from panelsmith.operators.universe import Universe
@@ -163,7 +162,7 @@ def _align(stored_cells: DataFrame, grid: DataFrame, offered: DataFrame) -> Data
         filled(by_metric(offered)).select(*CELL, "cell_value", "run_date"),
         grid.select(*CELL, "keeps_history"),
     ]
-    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sides)
+    cells = stack(sides)
     keeps_history = F.max("keeps_history")
     stored_value = F.when(F.coalesce(keeps_history, F.lit(True)), F.min_by("cell_value", "cell_id"))
     return cells.groupBy(*CELL).agg(

@@ -41,7 +41,9 @@ def statement_entries(lines: DataFrame) -> DataFrame:
 
 def measure_lines(lines: DataFrame) -> DataFrame:
     """The lines that can feed a measure."""
-    wanted = [(F.col("stmt") == stmt) & F.col("item").isin(items) for stmt, items in MEASURES.values()]
+    wanted = [
+        (F.col("stmt") == stmt) & F.col("item").isin(items) for stmt, items in MEASURES.values()
+    ]
     return lines.where(reduce(or_, wanted))
 
 

@@ -93,7 +93,12 @@ def column_ranks(cells: DataFrame) -> DataFrame:
     """Where each value stands among those of the same sheet and label."""
     percentile = (F.col("value_rank") - 1) / F.greatest(F.col("n_values") - 1, F.lit(1))
     return with_rank_and_median(cells, COLUMN).select(
-        *CELL, "cell_value", "n_values", "value_rank", percentile.alias("percentile"), "group_median"
+        *CELL,
+        "cell_value",
+        "n_values",
+        "value_rank",
+        percentile.alias("percentile"),
+        "group_median",
     )
 
 

@@ -18,16 +18,14 @@ LAST_LISTING_PAGE = 20
 
 UNKNOWN_SECTOR = "Unknown"
 
-# What the runs of both markets have in common. ``abort_cause`` is null unless the run is aborted.
-RUN_COLUMNS = [*RUN, "abort_cause", "http_status", "page_no", "n_members", "uses_cache", "tickers"]
-
 
 @dataclass(frozen=True)
 class Universe:
-    """Runs, one row each with the ``tickers`` that its pages list, and the cache some fall back on.
+    """Runs, and the code cache that some of them fall back on.
 
-    Runs are chosen and ordered while they are single rows, and expanded to members last, so that a
-    very large index costs no skewed join or window.
+    A run is one row with the ``tickers`` that its pages list, ``uses_cache``, ``n_members``, and an
+    ``abort_cause`` that is null unless it is aborted. Runs are chosen and ordered while they are
+    single rows and expanded to members last, so a very large index costs no skewed join or window.
     """
 
     runs: DataFrame
@@ -183,16 +181,12 @@ def company_names(profile_pages: DataFrame) -> DataFrame:
     return titled.select(*DOWNLOAD, name.alias("company_name")).distinct()
 
 
-def named_members(universe: Universe, names: DataFrame) -> DataFrame:
-    """KR members with their ``origin`` and listed name; a blank name takes the profile page's."""
-    member = ["index_id", "run_date", "ticker"]
-    listed = listed_members(universe.runs).withColumnRenamed("company_name", "listed_name")
-    named = universe.members("uses_cache").join(listed, member, "left")
+def with_company_names(members: DataFrame, listings: DataFrame, names: DataFrame) -> DataFrame:
+    """Add each KR member's listed ``company_name``; a blank one takes the profile page's."""
+    listed = listed_members(listings).withColumnRenamed("company_name", "listed_name")
+    named = members.join(listed, ["index_id", *DOWNLOAD], "left").join(names, DOWNLOAD, "left")
     name = F.coalesce(F.nullif("listed_name", F.lit("")), "company_name", "listed_name")
-    origin = F.when(F.col("uses_cache"), "cache").otherwise("listing")
-    return named.join(names, DOWNLOAD, "left").select(
-        *member, name.alias("company_name"), origin.alias("origin")
-    )
+    return named.select(*members.columns, name.alias("company_name"))
 
 
 def _member_tables(symbol_pages: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def statement_revisions(entries: DataFrame) -> DataFrame:
     """The amounts that differ from the same figure in the nearest earlier download that has it."""
     figure = ["ticker", "freq", "stmt", "item", "period_end"]
     first_entry = F.min_by("amount", F.struct("line_id", "cell_no")).alias("amount")
-    amounts = entries.dropna(subset=["item", "amount"]).groupBy(*figure, "run_date").agg(first_entry)
+    known = entries.dropna(subset=["item", "amount"])
+    amounts = known.groupBy(*figure, "run_date").agg(first_entry)
     by_run = Window.partitionBy(*figure).orderBy("run_date")
     compared = amounts.select(
         *figure,

@@ -1,9 +1,10 @@
 """Valuation of US companies and indexes beyond the five period-end ratios."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelsmith.functions.dates import known_from
 from panelsmith.functions.labels import is_year, period_label, period_number
 from panelsmith.functions.ratios import (
     earnings_per_share,
@@ -12,6 +13,7 @@ from panelsmith.functions.ratios import (
     price_to_earnings,
 )
 from panelsmith.operators.asof import asof_join, daily_series
+from panelsmith.operators.feeds import COUNT, midnight_series
 from panelsmith.operators.skew import in_order, total
 from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY, US
@@ -47,7 +49,7 @@ def daily_valuation(closes: DataFrame, counts: DataFrame, accounts: DataFrame) -
         days.drop("close_ts"),
         ["ticker"],
         "trade_date",
-        count=daily_series(timed, ["ticker"], takes_effect, ["local_ts", "count_id", "shares"]),
+        count=daily_series(timed, ["ticker"], takes_effect, COUNT),
         year=years,
     )
     return matched.select("ticker", "trade_date", "close_px", "count.shares", "year.*").select(
@@ -97,10 +99,12 @@ def index_valuation(members: DataFrame, quoted: DataFrame) -> DataFrame:
 
 def member_values(members: DataFrame, closes: DataFrame, share_history: DataFrame) -> DataFrame:
     """Each member's ``market_cap`` from its last positive close and count before the run."""
+    run_dates = members.select("run_date").distinct()
+    first_run = run_dates.agg(F.min("run_date")).collect()[0][0] or date.max
 
     def positive(history: DataFrame, value: str) -> DataFrame:
-        day = known_from(F.col("local_ts"))
-        return daily_series(history.where(F.col(value) > 0), ["ticker"], day, ["local_ts", value])
+        usable = history.where(F.col(value) > 0)
+        return midnight_series(usable, ["local_ts", value], run_dates, first_run)
 
     matched = asof_join(
         members.select(*DOWNLOAD).distinct(),
@@ -151,7 +155,10 @@ def quintile_returns(company_cells: DataFrame, closes: DataFrame) -> DataFrame:
 
     is_us_pbr = (F.col("market") == US) & (F.col("metric") == "PBR") & is_year()
     pbrs = company_cells.where(is_us_pbr & (F.col("cell_value") > 0)).select(
-        "ticker", "period_label", period_number().alias("pbr_year"), F.col("cell_value").alias("pbr")
+        "ticker",
+        "period_label",
+        period_number().alias("pbr_year"),
+        F.col("cell_value").alias("pbr"),
     )
     held = materialize(pbrs.join(returns, ["ticker", "pbr_year"]))
     ranked = (

@@ -6,10 +6,10 @@ from panelsmith.operators import kr_audits, summaries
 from panelsmith.operators.charts import record_outcomes
 from panelsmith.operators.membership import cache_differences
 from panelsmith.operators.pages import answered
-from panelsmith.plans.markets import KrMarket
+from panelsmith.plans.markets import KrMarket, Markets
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
-from panelsmith.vocabulary import DOWNLOAD
+from panelsmith.vocabulary import DOWNLOAD, KR
 
 
 def kr_code_cache_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def kr_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kr_cache_drift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where an index's fallback list, which nothing updates, disagrees with its listing."""
-    return cache_differences(KrMarket(Landing(spark, data_dir), settings).universe())
+    return cache_differences(Markets(Landing(spark, data_dir), settings, [KR]).universe())
 
 
 def kr_summary_table_pick(spark: SparkSession, data_dir: str) -> DataFrame:

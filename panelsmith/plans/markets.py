@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators import feeds, statements, summaries, universe
 from panelsmith.operators.cells import fresh_rows
-from panelsmith.operators.universe import RUN_COLUMNS, Universe
+from panelsmith.operators.frames import stack
+from panelsmith.operators.universe import Universe
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
@@ -38,6 +39,10 @@ class Market(ABC):
         """The parsed downloads, failed ones included."""
         return self._parse_downloads() if self._stored_downloads is None else self._stored_downloads
 
+    def with_names(self, members: DataFrame, runs: DataFrame) -> DataFrame:
+        """Members of the given runs with their ``company_name``, if the market has names."""
+        return members
+
     @abstractmethod
     def runs(self) -> DataFrame:
         """One row per run, with its listed tickers."""
@@ -128,14 +133,13 @@ class KrMarket(Market):
         pages = self.landing.spread(self.member_pages)
         return universe.kr_runs(pages, self.cache, self.settings.min_listed)
 
-    def universe(self) -> Universe:
-        """The runs, parsed once, with the links that give members their names."""
-        return Universe(materialize(self.runs()), self.cache)
-
     def names(self) -> DataFrame:
         """Company names from the profile pages."""
         return universe.company_names(self.landing.read("profile_pages"))
 
+    def with_names(self, members: DataFrame, runs: DataFrame) -> DataFrame:
+        return universe.with_company_names(members, runs, self.names())
+
     def periods(self) -> DataFrame:
         return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
 
@@ -144,7 +148,7 @@ class KrMarket(Market):
 
     def failed_downloads(self) -> DataFrame:
         pages = [self.landing.read(t).select(*DOWNLOAD) for t in ("summary_pages", "chart_pages")]
-        return self.failures(reduce(DataFrame.union, pages).distinct())
+        return self.failures(stack(pages).distinct())
 
     def failures(self, wanted: DataFrame) -> DataFrame:
         return summaries.failures_among(wanted, self.downloads(), self.landing.read("chart_pages"))
@@ -175,7 +179,7 @@ class Markets:
 
     def universe(self) -> Universe:
         """All runs and their members. The member pages are parsed once, now."""
-        runs = materialize(self._union(lambda market: market.runs().select(*RUN_COLUMNS)))
+        runs = materialize(self._union(lambda market: market.runs()))
         return Universe(runs, self.each[KR].cache if KR in self.each else None)
 
     def stage(self) -> Universe:
@@ -197,8 +201,20 @@ class Markets:
 
     def failures(self, wanted: DataFrame) -> DataFrame:
         """The given rows whose download failed, with the reason."""
-        return self._union(lambda m: m.failures(wanted.where(F.col("market") == m.name)))
+        return self._union(lambda market: market.failures(_rows_of(market, wanted)))
+
+    def named_failures(self, found: Universe) -> DataFrame:
+        """The members whose download failed, with the reason and, in KR, the company's name."""
+
+        def failures(market: Market) -> DataFrame:
+            return market.with_names(market.failures(_rows_of(market, found.members())), found.runs)
+
+        return self._union(failures)
 
     def _union(self, table: Callable[[Market], DataFrame]) -> DataFrame:
-        parts = [table(market).withColumn("market", F.lit(name)) for name, market in self.each.items()]
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        parts = [table(each).withColumn("market", F.lit(name)) for name, each in self.each.items()]
+        return stack(parts)
+
+
+def _rows_of(market: Market, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("market") == market.name)

@@ -71,5 +71,5 @@ def pbr_roe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close each way of estimating an empty cell comes to stored values that it was not shown."""
+    """How close each way of estimating an empty cell comes to stored values hidden from it."""
     return held_out_errors(company_cells(spark, data_dir))

@@ -12,7 +12,8 @@ WITH records AS (
     FROM records
 )
 SELECT ticker, run_date, place::INT AS position, len(fields) < 5 AS is_short,
-    CASE WHEN fields[1][:4] <> '0000' THEN try_strptime(fields[1], '%Y%m%d')::DATE END AS trade_date,
+    CASE WHEN fields[1][:4] <> '0000'
+        THEN try_strptime(fields[1], '%Y%m%d')::DATE END AS trade_date,
     CASE WHEN regexp_full_match(t, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
         AND isfinite(try_cast(t AS DOUBLE)) THEN try_cast(t AS DOUBLE) END AS close_px
 FROM stripped

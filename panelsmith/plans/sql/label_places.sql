@@ -6,6 +6,7 @@ WITH labels AS (
     FROM labels
 )
 SELECT period_label, row_number() OVER (
-    ORDER BY try_cast(parts.y AS INT) NULLS LAST, try_cast(parts.q AS INT) NULLS FIRST, t, period_label
+    ORDER BY try_cast(parts.y AS INT) NULLS LAST, try_cast(parts.q AS INT) NULLS FIRST,
+        t, period_label
 ) AS place
 FROM stripped

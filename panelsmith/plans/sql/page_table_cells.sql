@@ -41,7 +41,8 @@ WITH RECURSIVE answered AS (
                 'text': trim(regexp_replace(
                     replace(regexp_replace(cell, '<[^>]*>', '', 'g'), '&amp;', '&'),
                     '(&nbsp;|[\pZ\t-\r\x85])+', ' ', 'g')),
-                'rows': coalesce(try_cast(regexp_extract(cell, '(?i)rowspan=\D?(\d+)', 1) AS INT), 1)
+                'rows': coalesce(
+                    try_cast(regexp_extract(cell, '(?i)rowspan=\D?(\d+)', 1) AS INT), 1)
             }], coalesce(try_cast(regexp_extract(cell, '(?i)colspan=\D?(\d+)', 1) AS INT), 1))
             FOR cell IN cells]) AS slots
     FROM table_rows

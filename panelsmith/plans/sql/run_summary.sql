@@ -4,7 +4,8 @@ WITH members AS (
     SELECT market, index_id, run_date, count(*) AS n FROM run_failures GROUP BY ALL
 ), records AS (
     SELECT market, index_id, run_date,
-        count(*) FILTER (freq = 'Annual') AS annual, count(*) FILTER (freq = 'Quarterly') AS quarterly
+        count(*) FILTER (freq = 'Annual') AS annual,
+        count(*) FILTER (freq = 'Quarterly') AS quarterly
     FROM run_members JOIN ratio_records USING (market, ticker, run_date)
     GROUP BY ALL
 )

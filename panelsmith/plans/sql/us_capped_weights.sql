@@ -9,7 +9,8 @@ WITH RECURSIVE valued AS (
     ASOF JOIN (FROM us_share_history WHERE shares > 0) s
         ON u.ticker = s.ticker AND run_date::TIMESTAMP >= s.local_ts
 ), steps AS (
-    SELECT *, market_cap / sum(market_cap) OVER (PARTITION BY index_id, run_date) AS weight, 0 AS step
+    SELECT *, market_cap / sum(market_cap) OVER (PARTITION BY index_id, run_date) AS weight,
+        0 AS step
     FROM valued
     UNION ALL
     SELECT index_id, run_date, ticker, market_cap, cap,

@@ -1,5 +1,6 @@
 WITH companies AS (
-    SELECT * FROM us_ratio_workings JOIN us_period_calendar USING (ticker, run_date, freq, period_end)
+    SELECT * FROM us_ratio_workings
+    JOIN us_period_calendar USING (ticker, run_date, freq, period_end)
     WHERE close_px > 0 AND shares > 0 AND net_income IS NOT NULL AND equity IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY ticker, run_date, freq, period_label ORDER BY period_end) = 1
 )

@@ -9,8 +9,9 @@ WITH candidates AS (
     WINDOW peers AS (PARTITION BY market, index_id, period_label)
 )
 SELECT market, index_id, period_label,
-    rank() OVER (PARTITION BY market, index_id, period_label ORDER BY per_rank + roe_rank, ticker)::INT
-        AS pick_no,
+    rank() OVER (
+        PARTITION BY market, index_id, period_label ORDER BY per_rank + roe_rank, ticker
+    )::INT AS pick_no,
     ticker, per, roe, per_rank, roe_rank
 FROM candidates
 QUALIFY pick_no <= 10

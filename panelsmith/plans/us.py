@@ -24,7 +24,9 @@ def us_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     return UsMarket(Landing(spark, data_dir)).accounts().select(*PERIOD, *MEASURES)
 
 
-def us_period_quotes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def us_period_quotes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The last close and share count known at the end of each reporting period."""
     quoted = UsMarket(Landing(spark, data_dir), settings).quoted()
     return quoted.select(*PERIOD, "close_ts", "close_px", "shares_ts", "shares")

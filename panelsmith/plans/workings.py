@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.dates import wall_clock
 from panelsmith.functions.labels import label_order, period_label
 from panelsmith.functions.text import panel_key, printed_number
-from panelsmith.operators import cells, charts, merge, statements, summaries, universe
+from panelsmith.operators import charts, merge, statements, summaries, universe
 from panelsmith.operators.matrices import sheet_rows, with_row_positions
 from panelsmith.plans.markets import KrMarket, Markets, UsMarket
 from panelsmith.plans.panels import index_cells
@@ -20,7 +20,7 @@ def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link with a code on every answered KR listing page, in page order."""
     page = ["index_id", "run_date", "page_no"]
     pages = universe.listing_links(Landing(spark, data_dir).spread("listing_pages"))
-    links = pages.dropDuplicates(page).select(*page, F.posexplode("links").alias("position", "link"))
+    links = pages.dropDuplicates(page).select("*", F.posexplode("links").alias("position", "link"))
     return links.select(*page, "position", "link.ticker", "link.company_name")
 
 
@@ -135,7 +135,9 @@ def stored_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_row_positions(sheet_rows(index_cells(spark, data_dir)))
 
 
-def reindexed_panels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def reindexed_panels(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The stored panels cut and padded to each index's current members, before any filling."""
     current = Markets(Landing(spark, data_dir), settings).universe().current()
     return merge.reindexed_cells(index_cells(spark, data_dir), current)

@@ -1,11 +1,10 @@
 """The published panels, and the stored panels that a refresh starts from."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelsmith.operators.frames import stack
 from panelsmith.operators.matrices import sheet_cells
 from panelsmith.sources import files
 from panelsmith.sources.landing import SCHEMAS, empty_table
@@ -30,7 +29,7 @@ class PanelStore(Output):
     """
 
     def ledger(self) -> DataFrame:
-        """Each index's ``release`` and last applied ``run_date``, null if it was only carried over."""
+        """Each index's ``release`` and last applied ``run_date``, null if only carried over."""
         entries = self.history("indexes", _LEDGER).groupBy(*INDEX)
         return entries.agg(
             F.max_by("run_date", "release").alias("run_date"), F.max("release").alias("release")
@@ -47,7 +46,7 @@ class PanelStore(Output):
             _cells_of(Release(self.spark, self.root, number)).withColumn("release", F.lit(number))
             for number in sorted(in_use or [releases[-1].number])
         ]
-        versions = reduce(DataFrame.unionByName, parts)
+        versions = stack(parts)
         return versions.join(ledger, [*INDEX, "release"], "left_semi").drop("release")
 
     def unpublished(self, stored_cells: DataFrame) -> DataFrame:

@@ -1,10 +1,9 @@
 """Member lists and download health from the streams of web responses."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.operators.frames import stack
 from panelsmith.operators.pages import answered
 from panelsmith.operators.universe import Universe, us_runs
 from panelsmith.sources.landing import use_all_cores
@@ -78,7 +77,7 @@ def keep_fetch_health(
         _requests("summary", summary_pages, "ticker"),
         _requests("chart", chart_pages, "ticker"),
     ]
-    drain(reduce(DataFrame.union, streams), out_dir, apply_batch)
+    drain(stack(streams), out_dir, apply_batch)
     return FETCH_HEALTH.read(symbol_pages.sparkSession, out_dir)
 
 

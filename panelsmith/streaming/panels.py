@@ -33,7 +33,9 @@ def _cells_of_latest_batch(rows: DataFrame) -> DataFrame:
 
 KR_PANEL = UpsertTable("kr_panel", f"ticker string, {_CELL_FIELDS}", _earliest_values)
 KR_FAILURES = UpsertTable(
-    "kr_failures", "ticker string, run_date date, reason string, http_status int", DataFrame.distinct
+    "kr_failures",
+    "ticker string, run_date date, reason string, http_status int",
+    DataFrame.distinct,
 )
 US_LINES = UpsertTable("us_lines", SCHEMAS["statement_lines"], DataFrame.distinct)
 US_PANEL = UpsertTable(
@@ -53,7 +55,8 @@ def keep_kr_panel(summary_pages: DataFrame, chart_pages: DataFrame, out_dir: str
         tables = materialize(summaries.summary_tables(use_all_cores(pages)))
         arrived = tables.select(*DOWNLOAD)
         charts = use_all_cores(chart_pages).join(arrived, DOWNLOAD, "left_semi")
-        ratios = summaries.with_completed_ratios(summaries.sound_figures(tables, chart_pages), charts)
+        figures = summaries.sound_figures(tables, chart_pages)
+        ratios = summaries.with_completed_ratios(figures, charts)
         failures = summaries.failures_among(arrived, tables, chart_pages)
         run_together(
             pages.sparkSession,

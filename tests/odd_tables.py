@@ -77,7 +77,9 @@ def _listing_pages(chance: random.Random) -> list[tuple]:
         for page_no in chance.sample([-1, 1, 2, 3, 20, 21], 3):
             codes = chance.choices([*KR_CODES, "12"], k=chance.randint(0, 6))
             links = [(code, chance.choice(["", "A B", "C"])) for code in codes]
-            pages.append(landed.listing_page(index_id, run, page_no, links, chance.choice(STATUSES)))
+            pages.append(
+                landed.listing_page(index_id, run, page_no, links, chance.choice(STATUSES))
+            )
     return pages
 
 

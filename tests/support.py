@@ -39,7 +39,9 @@ class SqlModel:
 
     def query(self, sql: str) -> pa.Table:
         for name in definitions.dependencies(sql):
-            self.database.sql(f"CREATE TABLE IF NOT EXISTS {name} AS {definitions.statements()[name]}")
+            self.database.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} AS {definitions.statements()[name]}"
+            )
         return self.database.sql(sql).to_arrow_table()
 
     def table(self, name: str) -> pa.Table:
@@ -62,9 +64,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
-    actual = result.toArrow()
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_rows(actual, rows_of(expected))
@@ -77,7 +79,6 @@ def _same(a, b) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    return tuple(
-        f"{value + 0.0:.6e}" if isinstance(value, float) or type(value) is int else repr(value)
-        for value in row
-    ), repr(row)
+    """Numbers sort by their leading digits first, so float error cannot change the order."""
+    coarse = [f"{value + 0.0:.6e}" if type(value) in (int, float) else repr(value) for value in row]
+    return coarse, repr(row)

@@ -35,7 +35,8 @@ def related_ratios(count: int) -> np.ndarray:
 
 
 def coordinates(ratios: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.searchsorted(np.sort(axis), axis) for axis in ratios.T]) / len(ratios)
+    n_smaller = [np.searchsorted(np.sort(axis), axis) for axis in ratios.T]
+    return np.column_stack(n_smaller) / len(ratios)
 
 
 @pytest.mark.parametrize("shape", ["related", "independent", "a third identical"])
@@ -45,8 +46,12 @@ def test_peers_are_nearly_all_true_nearest_neighbours(spark, tmp_path, shape):
         ratios = np.random.default_rng(6).random(ratios.shape)
     if shape == "a third identical":
         ratios[:1000] = ratios[0]
-    points = ranked_points(panels.company_cells(spark, land(tmp_path, stored_cells=stored_points(ratios))))
-    peers = rows_of(nearest_peers(points, block_size=256), "ticker", "peer_no", "peer_ticker", "distance")
+    points = ranked_points(
+        panels.company_cells(spark, land(tmp_path, stored_cells=stored_points(ratios)))
+    )
+    peers = rows_of(
+        nearest_peers(points, block_size=256), "ticker", "peer_no", "peer_ticker", "distance"
+    )
 
     places = coordinates(ratios)
     distances = np.linalg.norm(places[:, None] - places[None], axis=2)
@@ -61,7 +66,9 @@ def test_peers_are_nearly_all_true_nearest_neighbours(spark, tmp_path, shape):
 def test_small_groups_get_all_others_as_peers(spark, tmp_path):
     ratios = related_ratios(4)
     ratios[3, 0] = math.nan
-    stored = stored_points(ratios) + stored_points(ratios[:1], "KR") + stored_points(ratios, label="TTM")
+    stored = stored_points(ratios) + stored_points(ratios[:1], "KR") + stored_points(
+        ratios, label="TTM"
+    )
     peers = panels.approx_nearest_peers(spark, land(tmp_path, stored_cells=stored))
     expected = [(f"T{a}", f"T{b}") for a in range(3) for b in range(3) if a != b]
     assert rows_of(peers, "ticker", "peer_ticker") == expected
@@ -79,7 +86,9 @@ def test_styles_are_tight_and_stable(spark, tmp_path):
 
     for market in ("US", "KR"):
         places = coordinates(ratios[market])
-        cluster, distance = map(np.array, zip(*(assigned[market, f"T{n}"] for n in range(len(places)))))
+        cluster, distance = map(
+            np.array, zip(*(assigned[market, f"T{n}"] for n in range(len(places))))
+        )
         assert set(cluster) == set(range(8))
         means = np.array([places[cluster == number].mean(axis=0) for number in range(8)])
         to_means = np.linalg.norm(places[:, None] - means[None], axis=2)
@@ -99,9 +108,10 @@ def roc_area(scored: list[tuple[float, bool]]) -> float:
 def test_loss_forecast_ranks_as_well_as_roe_on_held_out_years(spark, data_root, tmp_path):
     folder, out = data_root / "sf0.1", str(tmp_path / "out")
     known = rows_of(models.loss_forecast(spark, str(folder), out).where("next_loss IS NOT NULL"))
+    cells = rows_of(SqlModel(folder).table("company_panel"))
     roe = {
         (market, ticker, label): value / (100 if market == "KR" else 1)
-        for market, metric, _, ticker, label, value, *_ in rows_of(SqlModel(folder).table("company_panel"))
+        for market, metric, _, ticker, label, value, *_ in cells
         if metric == "ROE"
     }
     area = roc_area([(p_loss, loss) for *_, loss, p_loss in known])
@@ -112,11 +122,15 @@ def test_loss_forecast_ranks_as_well_as_roe_on_held_out_years(spark, data_root,
 
 def test_later_values_never_change_a_forecast(spark, tmp_path):
     chance = random.Random(4)
-    history = {f"T{n}": {str(y): chance.gauss(n % 3 - 1, 1) for y in range(2020, 2024)} for n in range(60)}
+    history = {
+        f"T{n}": {str(y): chance.gauss(n % 3 - 1, 1) for y in range(2020, 2024)} for n in range(60)
+    }
 
     def forecast(later_value: float) -> list[tuple]:
         rows = {ticker: values | {"2024": later_value} for ticker, values in history.items()}
-        data = land(tmp_path / str(later_value), stored_cells=sheet(1, rows) + sheet(1, rows, "ROE"))
+        data = land(
+            tmp_path / str(later_value), stored_cells=sheet(1, rows) + sheet(1, rows, "ROE")
+        )
         scores = models.loss_forecast(spark, data).where("period_label = '2023'")
         assert set(rows_of(scores, "next_loss")) == {(later_value < 0,)}
         return scores.select("ticker", "p_loss")
@@ -133,7 +147,9 @@ def test_forecast_without_training_examples_still_gives_probabilities(spark, tmp
 
 def test_gaps_are_estimated_by_the_best_method_at_hand(spark):
     stored = [
-        *sheet(1, {"A": {"2021": 1, "2022": None, "2023": None, "2024": 7, "2025": None, "TTM": None}}),
+        *sheet(
+            1, {"A": {"2021": 1, "2022": None, "2023": None, "2024": 7, "2025": None, "TTM": None}}
+        ),
         *sheet(1, {"A": {"2023": 10, "2024": 20}}, "ROE"),
         *sheet(2, {"A": {"2025": 9}, "NEW": {"2025": None}}),
     ]
@@ -161,16 +177,21 @@ def test_gaps_are_estimated_by_the_best_method_at_hand(spark):
 def test_imputation_keeps_every_refreshed_cell_and_fills_most_gaps(spark, data_root):
     folder = data_root / "sf0.01"
     completed = models.panel_gap_imputation(spark, str(folder))
-    refreshed = SqlModel(folder).query("SELECT * EXCLUDE (stored_value, fresh_value) FROM merge_workings")
+    refreshed = SqlModel(folder).query(
+        "SELECT * EXCLUDE (stored_value, fresh_value) FROM merge_workings"
+    )
     unestimated = completed.selectExpr(*completed.columns[:6], "if(is_estimate, NULL, cell_value)")
     assert_rows(unestimated, rows_of(refreshed))
-    assert completed.where("cell_value IS NULL").count() < completed.where("is_estimate").count() / 5
+    n_unfilled = completed.where("cell_value IS NULL").count()
+    assert n_unfilled < completed.where("is_estimate").count() / 5
 
 
 def test_methods_are_tried_in_the_order_of_their_held_out_accuracy(spark, data_root):
     backtest = panels.imputation_backtest(spark, str(data_root / "sf0.1"))
     errors = defaultdict(dict)
-    for market, metric, method, error in rows_of(backtest, "market", "metric", "method", "median_error"):
+    for market, metric, method, error in rows_of(
+        backtest, "market", "metric", "method", "median_error"
+    ):
         errors[market, metric][method] = error
     assert len(errors) == 10
     for error in errors.values():

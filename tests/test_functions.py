@@ -30,7 +30,9 @@ CASES = {
     dates.heading_day: {
         " 2024-02-29 ": day("2024-02-29"),
         "2024-12-31 00:00:00": day("2024-12-31"),
-        **dict.fromkeys(["2023-02-29", "2024-1-5", "2024-12-31 09:30:00", "0000-01-01", "TTM", None]),
+        **dict.fromkeys(
+            ["2023-02-29", "2024-1-5", "2024-12-31 09:30:00", "0000-01-01", "TTM", None]
+        ),
     },
     dates.compact_day: {
         "20241231|1": day("2024-12-31"),
@@ -39,7 +41,9 @@ CASES = {
     dates.month_end: {
         "2024/02": day("2024-02-29"),
         "2024.3": day("2024-03-31"),
-        **dict.fromkeys(["2024/13", "2024/0", "2024/12(P)", "2024/12/31", "2024-12", "24/12", None]),
+        **dict.fromkeys(
+            ["2024/13", "2024/0", "2024/12(P)", "2024/12/31", "2024-12", "24/12", None]
+        ),
     },
     dates.wall_clock: {
         " 2024-12-31 23:00:00-05:00 ": time("2024-12-31 23:00"),

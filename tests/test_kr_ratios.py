@@ -81,7 +81,9 @@ def test_every_chart_record_is_kept_or_accounted_for(spark, tmp_path):
 
 
 def test_section_with_both_words_is_annual_with_a_quarters_earnings(spark, tmp_path):
-    table = html_table(["", "Annual Net Quarter"], ["", "2024/12"], ["ROE"], ["EPS", 5], header_rows=2)
+    table = html_table(
+        ["", "Annual Net Quarter"], ["", "2024/12"], ["ROE"], ["EPS", 5], header_rows=2
+    )
     data = land(
         tmp_path,
         summary_pages=[("A", RUN_1, 200, table)],
@@ -93,7 +95,9 @@ def test_section_with_both_words_is_annual_with_a_quarters_earnings(spark, tmp_p
 def test_each_metric_takes_its_leftmost_value_under_a_label(spark, tmp_path):
     rows = {"ROE": ["-", 5, 6], "EPS": [0, 8, 9]}
     table = summary_table(["2024/12", "2024/06", "2024/03"], ["none"], rows)
-    data = land(tmp_path, summary_pages=[("A", RUN_1, 200, table)], chart_pages=[chart_page("A", RUN_1)])
+    data = land(
+        tmp_path, summary_pages=[("A", RUN_1, 200, table)], chart_pages=[chart_page("A", RUN_1)]
+    )
     cells = dict(rows_of(runs.fresh_panel_cells(spark, data), "metric", "cell_value"))
     assert cells == {"ROE": 5, "EPS": 0, "PBR": None, "PER": None, "ROA": None}
 

@@ -25,10 +25,13 @@ def plan_of(capsys):
 
 
 @pytest.mark.parametrize(
-    "report", [workings.us_ratio_workings, workings.merge_workings, panels.ratio_ranks, us.price_feed_audit]
+    "report",
+    [workings.us_ratio_workings, workings.merge_workings, panels.ratio_ranks, us.price_feed_audit],
 )
 def test_core_work_has_only_equality_joins_and_no_python(spark, folder, plan_of, report):
-    assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan_of(report(spark, folder)))
+    assert not re.search(
+        "Cartesian|NestedLoop|Python|InArrow|InPandas", plan_of(report(spark, folder))
+    )
 
 
 def test_pages_are_parsed_once_per_report(spark, folder, plan_of):

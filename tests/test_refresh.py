@@ -122,7 +122,8 @@ def test_missing_panels_are_empty_but_unreadable_ones_stop_the_job(spark, data,
     first = refresh.kr_refresh(spark, data, stored_path=str(tmp_path / "nothing"))
     assert matrix(first) == {"000123": {"2010": 8, "2024": 9}}
 
-    damaged, foreign, out = tmp_path / "damaged.parquet", tmp_path / "foreign.parquet", tmp_path / "out"
+    damaged, foreign = tmp_path / "damaged.parquet", tmp_path / "foreign.parquet"
+    out = tmp_path / "out"
     damaged.write_text("Made up for the test: this is no Parquet file.")
     pq.write_table(pa.table({"other": [1]}), foreign)
     with pytest.raises((Py4JJavaError, PySparkException), match="damaged.parquet"):
@@ -164,7 +165,9 @@ def test_restart_ignores_half_written_output_and_skips_published_work(
     first_wave = rows_of(store.ledger())
     assert 0 < len(first_wave) < 4
 
-    shapes = [("KR", 1, "EPS", "Annual", 1, 2, 2, 2, 1, 8), ("US", 1, "EPS", "Annual", 3, 5, 15, 5, 0, 5)]
+    shapes = [
+        ("KR", 1, "EPS", "Annual", 1, 2, 2, 2, 1, 8), ("US", 1, "EPS", "Annual", 3, 5, 15, 5, 0, 5)
+    ]
     assert_rows(refresh.refresh_markets(spark, data, out, waves_per_market=2), shapes)
     ledger, releases = rows_of(store.ledger()), store.releases()
     assert len(ledger) == 4 and set(first_wave) < set(ledger)

@@ -34,7 +34,9 @@ def test_ties_share_a_rank(lopsided, descending):
     expected = []
     for group, key, value in rows:
         values = [other for g, _, other in rows if g == group]
-        expected.append((key, 1 + sum(sign * other < sign * value for other in values), len(values)))
+        expected.append(
+            (key, 1 + sum(sign * other < sign * value for other in values), len(values))
+        )
     ordered = in_order(lopsided, ["g"], ["value"], row_key=["key"], descending=descending)
     result = ordered.rank("rank").overall(size=F.count("*")).rows()
     assert_rows(result.drop("g", "value"), expected)
@@ -78,7 +80,12 @@ def test_fan_out_equals_a_plain_join(spark, tiny_slices):
 def test_asof_join_finds_the_last_observation_even_if_it_is_null(spark, by_next_lookup):
     chance, since = random.Random(2), date(2024, 1, 1)
     observed = [
-        (chance.choice("AAAB"), since + timedelta(chance.randint(-20, 60)), n, chance.choice([None, n]))
+        (
+            chance.choice("AAAB"),
+            since + timedelta(chance.randint(-20, 60)),
+            n,
+            chance.choice([None, n]),
+        )
         for n in range(200)
     ]
     asked = [(key, since + timedelta(days)) for key in "ABC" for days in (0, 0, 1, 17, 40)]

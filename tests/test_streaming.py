@@ -66,15 +66,23 @@ def test_kr_panel_fills_gaps_and_records_each_failure_once(spark, inbox):
     def eps_after(*arrived):
         stream = inbox.deliver(summary_pages=arrived)
         panel = panels.keep_kr_panel(*stream, inbox.landing.read("chart_pages"), inbox.out)
-        return rows_of(panel.where("metric = 'EPS'"), "period_label", "cell_value", "filled_run_date")
+        return rows_of(
+            panel.where("metric = 'EPS'"), "period_label", "cell_value", "filled_run_date"
+        )
 
     inbox.deliver(chart_pages=[chart_page("A", RUN_2), chart_page("A", RUN_3)])
     uncharted = summary_page("A", RUN_1, {"2023/12": 9})
     later = summary_page("A", RUN_3, {"2023/12": 3, "2024/12": 3, "2025/12": "-"})
-    assert eps_after(later, uncharted) == [("2023", 3, RUN_3), ("2024", 3, RUN_3), ("2025", None, None)]
+    assert eps_after(later, uncharted) == [
+        ("2023", 3, RUN_3), ("2024", 3, RUN_3), ("2025", None, None)
+    ]
     earlier = summary_page("A", RUN_2, {"2023/12": 0, "2024/12": "-"})
-    assert eps_after(earlier, uncharted) == [("2023", 0, RUN_2), ("2024", 3, RUN_3), ("2025", None, None)]
-    assert rows_of(panels.KR_FAILURES.read(spark, inbox.out)) == [("A", RUN_1, "chart_request", None)]
+    assert eps_after(earlier, uncharted) == [
+        ("2023", 0, RUN_2), ("2024", 3, RUN_3), ("2025", None, None)
+    ]
+    assert rows_of(panels.KR_FAILURES.read(spark, inbox.out)) == [
+        ("A", RUN_1, "chart_request", None)
+    ]
 
 
 def test_member_list_is_replaced_only_by_a_newer_usable_page(inbox):
@@ -103,7 +111,9 @@ def test_month_end_close_follows_corrections_and_ignores_older_bars(inbox):
     prices.keep_month_end_closes(*inbox.deliver(price_bars=[correction]), inbox.out)
     late = [original, bar("A", "2025-01-15", 2.0), bar("A", "2025-01-31 09:30", 3.0)]
     closes = prices.keep_month_end_closes(*inbox.deliver(price_bars=late), inbox.out)
-    assert rows_of(closes, "month_end", "close_px") == [(day("2025-01-31"), None), (day("2025-02-28"), 3)]
+    assert rows_of(closes, "month_end", "close_px") == [
+        (day("2025-01-31"), None), (day("2025-02-28"), 3)
+    ]
 
 
 def test_market_cap_joins_the_latest_of_both_streams(inbox):
@@ -123,7 +133,11 @@ def test_market_cap_joins_the_latest_of_both_streams(inbox):
 def test_fetch_health_counts_once_across_batches_and_a_crash(inbox, monkeypatch):
     def health_after(listings, charts):
         streams = inbox.deliver(
-            symbol_pages=[], listing_pages=listings, profile_pages=[], summary_pages=[], chart_pages=charts
+            symbol_pages=[],
+            listing_pages=listings,
+            profile_pages=[],
+            summary_pages=[],
+            chart_pages=charts,
         )
         return rows_of(pages.keep_fetch_health(*streams, inbox.out))
 
@@ -134,11 +148,18 @@ def test_fetch_health_counts_once_across_batches_and_a_crash(inbox, monkeypatch)
         return stored
 
     upsert = UpsertTable.upsert
-    listings = [listing_page(1, RUN_1, 11, [], status=404), listing_page(11, RUN_1, 1, [], status=None)]
+    listings = [
+        listing_page(1, RUN_1, 11, [], status=404), listing_page(11, RUN_1, 1, [], status=None)
+    ]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(UpsertTable, "upsert", crash_before_the_checkpoint)
         health_after(listings, [("A", RUN_1, 200, None)])
-    charts = [("A", RUN_1, 200, None), ("B", RUN_1, 200, ""), ("C", RUN_1, 500, ""), ("D", RUN_1, 200, " ")]
+    charts = [
+        ("A", RUN_1, 200, None),
+        ("B", RUN_1, 200, ""),
+        ("C", RUN_1, 500, ""),
+        ("D", RUN_1, 200, " "),
+    ]
     assert health_after(listings, charts) == [
         ("chart", RUN_1, 4, 0, 0, 1, 2),
         ("listing", RUN_1, 2, 1, 1, 0, 0),
@@ -149,7 +170,8 @@ def test_table_reads_few_parts_however_many_batches_it_had(spark, tmp_path):
     def greatest(rows):
         return rows.groupBy("key").agg(F.max("value").alias("value")).coalesce(1)
 
-    table, out = UpsertTable("table", "key bigint, value bigint", greatest, max_parts=3), str(tmp_path)
+    table = UpsertTable("table", "key bigint, value bigint", greatest, max_parts=3)
+    out = str(tmp_path)
     assert table.read(spark, out).isEmpty()
     for value in range(8):
         table.upsert(spark.range(value, value + 1).selectExpr("id % 5 AS key", "id AS value"), out)

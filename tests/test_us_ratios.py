@@ -176,7 +176,10 @@ def test_daily_valuation_takes_the_count_at_the_time_of_the_close(spark, tmp_pat
     )
     assert_rows(
         jobs.us_daily_valuation(spark, data).drop("ticker"),
-        [(day("2024-12-30"), 2, 10, None, 20, None, None), (day(Y24), 4, 30, day(Y24), 120, 1.2, 2)],
+        [
+            (day("2024-12-30"), 2, 10, None, 20, None, None),
+            (day(Y24), 4, 30, day(Y24), 120, 1.2, 2),
+        ],
     )
 
 
