@@ -1,6 +1,6 @@
 """Jobs that publish tables.
 
 Each takes a session, the folder of landed tables and an output folder, publishes a release there
-and returns its main table as stored. Without an output folder the release goes to the
-application's scratch space.
+and returns its main table as stored. Without an output folder the release goes to a new folder
+under ``spark.checkpoint.dir``.
 """

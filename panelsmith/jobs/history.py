@@ -8,11 +8,11 @@ from panelsmith.operators.merge import departed_cells
 from panelsmith.operators.run_health import attempts, still_failing
 from panelsmith.operators.universe import Universe
 from panelsmith.plans.markets import Markets
+from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import read_stored_cells
 from panelsmith.sources.releases import Output
-from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import CELL, RUN
 
 _MEMBERS = "market string, index_id bigint, run_date date, ticker string"

@@ -7,10 +7,10 @@ from panelsmith.operators.charts import daily_closes
 from panelsmith.operators.pages import table_cells
 from panelsmith.operators.universe import kr_listings, listed_members
 from panelsmith.plans.markets import KrMarket, Markets
+from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
-from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import DOWNLOAD, KR, RATIOS
 
 _NAMED_MEMBER = ["index_id", "run_date", "ticker", "company_name"]

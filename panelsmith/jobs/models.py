@@ -8,9 +8,9 @@ from panelsmith.models.points import ranked_points
 from panelsmith.operators.merge import merged_cells
 from panelsmith.plans.panels import company_cells
 from panelsmith.plans.runs import aligned_cells
+from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.releases import Output
-from panelsmith.sources.scratch import materialize
 
 
 def peer_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.ratios import as_fraction
 from panelsmith.operators.cells import annual_ratios
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import COMPANY_YEAR, MARKET_YEAR
 
 MIN_COMPANIES = 3

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.labels import period_number
 from panelsmith.operators.cells import consensus_cells, filled
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import CELL, COMPANY_CELL, MARKET_COLUMN
 
 METHODS = ["related_ratios", "own_history", "peer_median"]

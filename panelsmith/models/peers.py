@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.models.points import AXES
 from panelsmith.operators.skew import in_order
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import COMPANY_YEAR, MARKET_YEAR
 
 _PAIRS = "market string, period_label string, ticker string, peer_ticker string, distance double"

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.models.points import AXES
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import COMPANY_YEAR
 
 N_STYLES = 8

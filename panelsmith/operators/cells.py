@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.labels import is_year, period_label
 from panelsmith.functions.ratios import as_percentage
 from panelsmith.functions.text import finite, has_text, panel_key
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import ANNUAL, CELL, COMPANY_CELL, DOWNLOAD, METRICS, RATIOS, RUN
 
 FRESH_ROW = ["market", *DOWNLOAD, "freq", "period_label"]
@@ -116,9 +116,14 @@ def consensus_cells(cells: DataFrame, keep_empty: bool = False) -> DataFrame:
     )
 
 
-def annual_ratios(cells: DataFrame, keys: Sequence[str], ratios: Sequence[str]) -> DataFrame:
-    """The cells under a plain year label, as one row per key with a column for each ratio."""
+def ratio_columns(cells: DataFrame, keys: Sequence[str], ratios: Sequence[str]) -> DataFrame:
+    """The filled cells of some ratios as one row per key, with a column for each ratio."""
     metric = F.col("metric")
-    wanted = filled(cells).where(is_year() & metric.isin([ratio.upper() for ratio in ratios]))
+    wanted = filled(cells).where(metric.isin([ratio.upper() for ratio in ratios]))
     columns = [F.max(F.when(metric == r.upper(), F.col("cell_value"))).alias(r) for r in ratios]
     return wanted.groupBy(*keys).agg(*columns)
+
+
+def annual_ratios(cells: DataFrame, keys: Sequence[str], ratios: Sequence[str]) -> DataFrame:
+    """The ``ratio_columns`` of the cells under a plain year label."""
+    return ratio_columns(cells.where(is_year()), keys, ratios)

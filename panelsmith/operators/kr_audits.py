@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.charts import with_month_end_close
-from panelsmith.operators.summaries import computed_per
+from panelsmith.operators.revisions import revised_amounts
+from panelsmith.operators.summaries import FIGURE_LABELS, computed_per
 from panelsmith.vocabulary import DOWNLOAD
 
 
@@ -27,6 +28,13 @@ def per_crosscheck(figures: DataFrame, chart_pages: DataFrame) -> DataFrame:
     )
 
 
+def figure_revisions(figures: DataFrame) -> DataFrame:
+    """The reported figures that changed between downloads; a page's leftmost value counts."""
+    column = [*DOWNLOAD, "col_no", "freq", "period_end"]
+    amounts = figures.unpivot(column, list(FIGURE_LABELS), "figure", "amount")
+    return revised_amounts(amounts, ["ticker", "freq", "figure", "period_end"], ["col_no"])
+
+
 def estimate_surprises(columns: DataFrame) -> DataFrame:
     """Each period's first reported EPS beside the last estimate from an earlier download."""
     period = ["ticker", "freq", "period_end"]

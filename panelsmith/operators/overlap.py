@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.operators.skew import fan_out, in_order
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import INDEX
 
 _LIST = ["list_id", "size", "n_copies"]

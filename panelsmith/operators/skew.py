@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.panelsmith.sliceRows"
 _DEFAULT_SLICE_ROWS = 200_000

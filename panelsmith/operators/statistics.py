@@ -10,7 +10,7 @@ from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.cells import annual_ratios, by_metric, filled
 from panelsmith.operators.skew import in_order
 from panelsmith.operators.universe import Universe
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import CELL, COLUMN, DOWNLOAD, INDEX, MARKET_COLUMN, SHEET
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}

@@ -122,7 +122,9 @@ def kr_listings(listing_pages: DataFrame) -> DataFrame:
     """
     page = F.struct("page_no", "http_status", "n_links", "links")
     in_range = F.col("page_no").between(1, LAST_LISTING_PAGE)
-    runs = listing_links(listing_pages).groupBy("index_id", "run_date").agg(
+    # Pages out of range are not parsed, but their runs still count as runs.
+    pages = listing_links(listing_pages.withColumn("body", F.when(in_range, F.col("body"))))
+    runs = pages.groupBy("index_id", "run_date").agg(
         F.sort_array(F.collect_set(F.when(in_range, page))).alias("pages")
     )
     stop = F.get(F.filter("pages", lambda page: page["n_links"] == 0), 0)

@@ -1,29 +1,19 @@
 """Checks on the US vendor's statements and feeds, and on the ratios made from them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.ratios import earnings_per_share
+from panelsmith.operators.revisions import revised_amounts
 from panelsmith.operators.skew import highest, in_order, lowest
 from panelsmith.operators.statements import with_trailing_income
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, PERIOD
 
 
 def statement_revisions(entries: DataFrame) -> DataFrame:
-    """The amounts that differ from the same figure in the nearest earlier download that has it."""
+    """The amounts of named items that changed between downloads; the first line counts."""
     figure = ["ticker", "freq", "stmt", "item", "period_end"]
-    first_entry = F.min_by("amount", F.struct("line_id", "cell_no")).alias("amount")
-    known = entries.dropna(subset=["item", "amount"])
-    amounts = known.groupBy(*figure, "run_date").agg(first_entry)
-    by_run = Window.partitionBy(*figure).orderBy("run_date")
-    compared = amounts.select(
-        *figure,
-        "run_date",
-        F.lag("run_date").over(by_run).alias("previous_run_date"),
-        F.lag("amount").over(by_run).alias("previous_amount"),
-        "amount",
-    )
-    return compared.where(F.col("amount") != F.col("previous_amount"))
+    return revised_amounts(entries.where(F.col("item").isNotNull()), figure, ["line_id", "cell_no"])
 
 
 def income_reconciliation(accounts: DataFrame, tolerance: float = 0.001) -> DataFrame:

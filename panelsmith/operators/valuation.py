@@ -15,7 +15,7 @@ from panelsmith.functions.ratios import (
 from panelsmith.operators.asof import asof_join, daily_series
 from panelsmith.operators.feeds import COUNT, midnight_series
 from panelsmith.operators.skew import in_order, total
-from panelsmith.sources.scratch import materialize
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY, US
 
 _RUN = ["index_id", "run_date"]

@@ -44,6 +44,11 @@ def kr_per_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     return kr_audits.per_crosscheck(kr_reported_figures(spark, data_dir), chart_pages)
 
 
+def kr_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported ratios and accounts that the summary pages changed between downloads."""
+    return kr_audits.figure_revisions(kr_reported_figures(spark, data_dir))
+
+
 def kr_chart_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many chart records of each download parsing drops, and why."""
     return record_outcomes(Landing(spark, data_dir).read("chart_pages"))

@@ -12,10 +12,10 @@ from panelsmith.operators import feeds, statements, summaries, universe
 from panelsmith.operators.cells import fresh_rows
 from panelsmith.operators.frames import stack
 from panelsmith.operators.universe import Universe
+from panelsmith.scratch import materialize
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
-from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, PERIOD, RATIOS, US
 
 

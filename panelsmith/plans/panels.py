@@ -1,17 +1,20 @@
 """Reports on the stored panels."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelsmith.models.fair_pbr import fitted_pbr
 from panelsmith.models.imputation import held_out_errors
 from panelsmith.models.peers import nearest_peers
 from panelsmith.models.points import ranked_points
-from panelsmith.operators import statistics
+from panelsmith.operators import panel_audits, statistics
 from panelsmith.operators.cells import clean_cells, consensus_cells
+from panelsmith.operators.merge import departed_cells
 from panelsmith.operators.outliers import trimmed_ranges
 from panelsmith.plans.markets import Markets
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
+from panelsmith.vocabulary import US
 
 
 def index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,18 @@ def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.history_gaps(index_cells(spark, data_dir))
 
 
+def panel_identity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored ROE, PER and PBR that contradict each other. No refresh will ever correct them."""
+    return panel_audits.identity_breaks(index_cells(spark, data_dir))
+
+
+def us_misspelt_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members whose history a refresh would drop because it is stored as ``AB.C``, not ``AB-C``."""
+    latest = Markets(Landing(spark, data_dir), names=[US]).universe().latest()
+    dotted = index_cells(spark, data_dir).where(F.col("ticker").contains("."))
+    return panel_audits.misspelt_members(departed_cells(dotted, latest), latest.members())
+
+
 def eps_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's year-over-year EPS growth, annual and quarterly."""
     return statistics.yearly_eps_growth(company_cells(spark, data_dir))

@@ -8,10 +8,10 @@ from panelsmith.operators.membership import movements
 from panelsmith.operators.overlap import overlapping_indexes
 from panelsmith.operators.run_health import run_counts
 from panelsmith.plans.markets import Markets
+from panelsmith.scratch import materialize
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
-from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import DOWNLOAD, RUN
 
 

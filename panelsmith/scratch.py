@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelsmith.sources import files
+from panelsmith import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -25,6 +25,11 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
+def new_output_path(spark: SparkSession) -> str:
+    """An unused, lasting path in the shared folder, for a job that was given no output folder."""
+    return f"{shared_folder(spark)}/panelsmith-output-{uuid.uuid4().hex}"
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in this application's own part of the shared folder.
 

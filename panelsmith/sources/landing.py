@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelsmith.sources import files
+from panelsmith import files
 
 _RESPONSE = "http_status int, body string"
 

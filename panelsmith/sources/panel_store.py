@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelsmith import files
 from panelsmith.operators.frames import stack
 from panelsmith.operators.matrices import sheet_cells
-from panelsmith.sources import files
 from panelsmith.sources.landing import SCHEMAS, empty_table
 from panelsmith.sources.releases import Output, Release
 from panelsmith.sources.sheets import read_sheets

@@ -6,6 +6,7 @@ leaves the previous output in force, and nothing is ever overwritten. One job wr
 folder at a time.
 """
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -15,10 +16,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelsmith import files
+from panelsmith.scratch import new_output_path
 from panelsmith.session import run_together
-from panelsmith.sources import files
 from panelsmith.sources.landing import empty_table
-from panelsmith.sources.scratch import scratch_path
+
+_log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
 _FOLDER = re.compile(r"release-([0-9]{6,})")
@@ -66,11 +69,11 @@ class Release:
 
 
 class Output:
-    """A job's output folder. Without a location, it lasts as long as the application."""
+    """A job's output folder. Without a location, a new one is made in the shared folder."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = str(root) if root else scratch_path(spark)
+        self.root = str(root) if root else new_output_path(spark)
 
     def newest_first(self) -> Iterator[Release]:
         """The published releases, looked up only as far as they are used."""
@@ -97,6 +100,7 @@ class Output:
         release = Release(self.spark, self.root, started[-1].number + 1 if started else 1)
         yield release
         files.create_marker(self.spark, release.path(_MARKER))
+        _log.info("Published %s", release.path(""))
 
     def publish(self, **tables: DataFrame) -> DataFrame:
         """Publish tables together, replacing the previous release; return the first as stored."""

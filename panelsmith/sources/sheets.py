@@ -10,9 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.sources import files
+from panelsmith import files
+from panelsmith.scratch import materialize
 from panelsmith.sources.landing import empty_table
-from panelsmith.sources.scratch import materialize
 from panelsmith.vocabulary import SHEET
 
 KEY_HEADING = "Ticker"
@@ -21,6 +21,14 @@ _ESCAPES = [("\\", r"\x5c"), ("\n", r"\x0a"), ("\r", r"\x0d")]
 _FIELD = r'"(?:[^"]++|"")*+"|[^,]*+'
 _FILE_SCHEMA = "value string, market string, index_id bigint, metric string, freq string"
 
+# One file per sheet and, on a plain disk, no checksum file beside it: that would double the number
+# of files, and make a sheet that someone has corrected by hand unreadable.
+_WRITE_OPTIONS = {
+    "maxRecordsPerFile": "0",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def write_sheets(rows: DataFrame, path: str) -> None:
     """Write one file per sheet under ``market=/index_id=/metric=/freq=``, in ticker order.
@@ -36,7 +44,7 @@ def write_sheets(rows: DataFrame, path: str) -> None:
     # Ranges balance the writers by rows, and give each of them few folders to create.
     n_writers = rows.sparkSession.sparkContext.defaultParallelism
     ordered = lines.repartitionByRange(n_writers, *SHEET).sortWithinPartitions(*SHEET, "ticker")
-    ordered.drop("ticker").write.option("maxRecordsPerFile", 0).partitionBy(*SHEET).text(path)
+    ordered.drop("ticker").write.options(**_WRITE_OPTIONS).partitionBy(*SHEET).text(path)
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators import feeds, statements, summaries
 from panelsmith.operators.cells import by_metric, fresh_rows
+from panelsmith.scratch import materialize
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import SCHEMAS, use_all_cores
-from panelsmith.sources.scratch import materialize
 from panelsmith.streaming.upserts import UpsertTable, drain
 from panelsmith.vocabulary import DOWNLOAD, KR, US
 
