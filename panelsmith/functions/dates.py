@@ -5,16 +5,16 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelsmith.functions.text import strip
+from panelsmith.functions.text import if_written_as
 
-_YEAR = r"\A(?!0000)[0-9]{4}"
-_DAY = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
-_CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_YEAR = "(?!0000)[0-9]{4}"
+_DAY = f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
+_CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def heading_day(text: Column | str) -> Column:
+def heading_day(text: Column) -> Column:
     """Read a statement heading: ``yyyy-MM-dd``, optionally followed by ``00:00:00``."""
-    return F.regexp_substr(strip(text), F.lit(rf"{_DAY}(?=(?: 00:00:00)?\z)")).try_cast("date")
+    return if_written_as(text, f"{_DAY}(?: 00:00:00)?").try_cast("date")
 
 
 def compact_day(text: Column) -> Column:
@@ -23,16 +23,16 @@ def compact_day(text: Column) -> Column:
     return F.when(~text.startswith("0000"), iso.try_cast("date"))
 
 
-def month_end(text: Column | str) -> Column:
+def month_end(text: Column) -> Column:
     """Read a period such as ``2024/12`` or ``2024.3`` as the last day of that month."""
-    period = F.regexp_substr(text, F.lit(rf"{_YEAR}[/.](?:0?[1-9]|1[0-2])\z"))
+    period = if_written_as(text, f"{_YEAR}[/.](?:0?[1-9]|1[0-2])")
     return F.last_day(F.translate(period, "/.", "--").cast("date"))
 
 
-def wall_clock(text: Column | str) -> Column:
+def wall_clock(text: Column) -> Column:
     """Read ``2024-12-31 23:00:00-05:00`` as 23:00 on that day: the offset is dropped."""
-    pattern = rf"{_DAY} {_CLOCK}(?=[+-][0-9]{{2}}:[0-9]{{2}}\z)"
-    return F.regexp_substr(strip(text), F.lit(pattern)).try_cast("timestamp_ntz")
+    time = if_written_as(text, f"{_DAY} {_CLOCK}[+-][0-9]{{2}}:[0-9]{{2}}")
+    return time.substr(1, len("yyyy-MM-dd HH:mm:ss")).try_cast("timestamp_ntz")
 
 
 def exchange_time(utc: Column, offset_minutes: Column) -> Column:

@@ -17,17 +17,26 @@ WHITE_SPACE = (
 )
 
 # Decimal or exponent notation. A bare cast would also take "1d", "0x1p3" and "NaN".
-_NUMBER = r"(?U)\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+# The usual case, which needs no stripping and cannot overflow.
+_SHORT_DECIMAL = r"\A-?[0-9]{1,20}+(?:\.[0-9]++)?\z"
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: Column) -> Column:
     """Remove Unicode white space at both ends; ``trim`` alone removes only ASCII spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Few values are padded, and a look at both ends costs a fraction of the general way.
+    is_bare = _starts_plainly(text) & _starts_plainly(text.substr(-1, 1))
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def has_text(text: Column) -> Column:
     """Whether there is more than white space."""
-    return text.isNotNull() & (_starts_plainly(text) | (strip(text) != ""))
+    return text.isNotNull() & (_starts_plainly(text) | (F.btrim(text, F.lit(WHITE_SPACE)) != ""))
+
+
+def if_written_as(text: Column, pattern: str) -> Column:
+    """The stripped text if all of it matches a regular expression, else null."""
+    return F.when(text.rlike(rf"(?U)\A\s*+(?:{pattern})\s*+\z"), strip(text))
 
 
 def finite(value: Column) -> Column:
@@ -35,19 +44,20 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
-def plain_number(text: Column | str) -> Column:
+def plain_number(text: Column) -> Column:
     """Read a finite number in decimal or exponent notation; anything else is null."""
-    return F.when(F.rlike(text, F.lit(_NUMBER)), finite(strip(text).try_cast("double")))
+    any_number = finite(if_written_as(text, _NUMBER).try_cast("double"))
+    return F.when(text.rlike(_SHORT_DECIMAL), text.try_cast("double")).otherwise(any_number)
 
 
-def printed_number(text: Column | str) -> Column:
+def printed_number(text: Column) -> Column:
     """Read a number printed for people, such as ``1,234`` or ``9.5%`` (which gives 9.5)."""
     return plain_number(F.replace(F.replace(text, F.lit(",")), F.lit("%")))
 
 
 def us_key(text: Column) -> Column:
     """A US panel key: stripped and in upper case."""
-    return F.upper(_stripped_key(text))
+    return F.upper(strip(text))
 
 
 def us_symbol(text: Column) -> Column:
@@ -57,7 +67,7 @@ def us_symbol(text: Column) -> Column:
 
 def kr_key(text: Column) -> Column:
     """A KR code with the leading zeros that spreadsheets drop put back; other keys stay."""
-    code = _stripped_key(text)
+    code = strip(text)
     lost_zeros = (F.octet_length(code) < KR_CODE_LENGTH) & code.rlike(r"\A[0-9]+\z")
     return F.when(lost_zeros, F.lpad(code, KR_CODE_LENGTH, "0")).otherwise(code)
 
@@ -68,12 +78,6 @@ def panel_key(market: Column, text: Column) -> Column:
     return by_market.otherwise(strip(text))
 
 
-def _stripped_key(text: Column) -> Column:
-    """Few keys are padded, and a look at both ends costs a fraction of stripping."""
-    is_bare = _starts_plainly(text) & _starts_plainly(text.substr(-1, 1))
-    return F.when(is_bare, text).otherwise(strip(text))
-
-
 def _starts_plainly(text: Column) -> Column:
     """True only if the first character is visible ASCII."""
     return text.between("!", "~")

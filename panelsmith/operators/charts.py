@@ -25,15 +25,12 @@ def chart_records(chart_pages: DataFrame) -> DataFrame:
     )
     records = records.withColumn("before", F.substring_index("record", "|", _CLOSE_FIELD))
     from_close = F.substr("record", F.length("before") + 2)
-    text = F.col("close_text")
-    # Nearly every close is a whole number, which is far cheaper to read than any number.
-    close = F.when(text.rlike(r"\A[0-9]{1,15}\z"), text.try_cast("bigint").cast("double"))
     return records.withColumn("close_text", F.substring_index(from_close, "|", 1)).select(
         *DOWNLOAD,
         "position",
         (F.col("before") == F.col("record")).alias("is_short"),
         compact_day(F.col("record")).alias("trade_date"),
-        close.otherwise(printed_number(text)).alias("close_px"),
+        printed_number(F.col("close_text")).alias("close_px"),
     )
 
 

@@ -40,7 +40,7 @@ def local_counts(share_counts: DataFrame, start: date) -> DataFrame:
     """The share counts with a readable time from a day onward, with an unusable count as null."""
     counts = share_counts.select(
         "ticker",
-        wall_clock("observed_at").alias("local_ts"),
+        wall_clock(F.col("observed_at")).alias("local_ts"),
         "count_id",
         finite(F.col("shares")).alias("shares"),
     )

@@ -12,7 +12,7 @@ from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.cells import by_metric, filled, keyed_cells
 from panelsmith.operators.frames import stack
 from panelsmith.operators.membership import unbroken_tenure
-from panelsmith.operators.skew import fan_out
+from panelsmith.operators.skew import deal_out, fan_out
 from panelsmith.operators.universe import Universe
 from panelsmith.vocabulary import CELL, COLUMN, COMPANY_CELL, DOWNLOAD, INDEX, RATIOS, RUN, SHEET
 
@@ -21,7 +21,8 @@ RESTATEMENT_THRESHOLD = 0.05
 
 def offered_rows(members: DataFrame, fresh: DataFrame) -> DataFrame:
     """The fresh rows that each run receives: its members', from the same run date."""
-    return members.select(*RUN, "ticker").join(fresh, ["market", *DOWNLOAD])
+    dealt = deal_out(members.select(*RUN, "ticker"), [*INDEX, "ticker"])
+    return dealt.join(fresh, ["market", *DOWNLOAD])
 
 
 def sheet_labels(stored_cells: DataFrame, offered: DataFrame) -> DataFrame:

@@ -11,9 +11,14 @@ from panelsmith.scratch import materialize
 
 SLICE_ROWS_SETTING = "spark.panelsmith.sliceRows"
 _DEFAULT_SLICE_ROWS = 200_000
+
+# Together these bound the sample that cut points come from to about a million rows.
 _SAMPLES_PER_SLICE = 16
 _MAX_SLICES = 2**16
 
+# A shard of ``fan_out`` gives one slice of output if each of its rows has this many partners.
+_TYPICAL_PARTNERS = 1000
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one group a task should get."""
@@ -169,6 +174,14 @@ def in_order(
     return _SlicedGroups(sliced, groups, order, descending, row_key, rows_per_slice)
 
 
+def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give every core a share of rows that are about to multiply.
+
+    Left alone, Spark would merge their partitions by their present, small size.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def fan_out(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], size: str, row_key: str
 ) -> DataFrame:
@@ -177,16 +190,11 @@ def fan_out(
     Both sides have the column ``size``, which says how many ``rows`` share the key. A large key's
     rows are dealt into shards, and only its partners are repeated, once per shard.
     """
-    spark = rows.sparkSession
-    n_shards = F.ceil(F.col(size) / max(1, slice_rows(spark) // 1000))
+    n_shards = F.ceil(F.col(size) / max(1, slice_rows(rows.sparkSession) // _TYPICAL_PARTNERS))
     dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(row_key), n_shards))
     repeated = partners.withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     shard_keys = [*keys, "_shard"]
-    # A stated partition count keeps Spark from merging partitions by their size before the join.
-    left, right = (
-        side.repartition(spark.sparkContext.defaultParallelism, *shard_keys)
-        for side in (dealt, repeated.drop(size))
-    )
+    left, right = deal_out(dealt, shard_keys), deal_out(repeated.drop(size), shard_keys)
     return left.join(right, shard_keys).drop("_shard")
 
 

@@ -27,7 +27,7 @@ def statement_cells(lines: DataFrame) -> DataFrame:
     """One row per line and cell, with ``period_end`` and ``amount`` null where unreadable."""
     cells = lines.select("*", F.posexplode("cells").alias("cell_no", "cell")).select("*", "cell.*")
     return cells.withColumns(
-        {"period_end": heading_day("heading"), "amount": plain_number("raw_value")}
+        {"period_end": heading_day(F.col("heading")), "amount": plain_number(F.col("raw_value"))}
     )
 
 

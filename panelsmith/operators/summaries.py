@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.dates import month_end
 from panelsmith.functions.ratios import price_to_earnings
-from panelsmith.functions.text import printed_number, strip
+from panelsmith.functions.text import printed_number
 from panelsmith.operators.charts import with_month_end_close
 from panelsmith.operators.pages import answered, with_tables
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY
@@ -54,6 +54,9 @@ def summary_columns(summaries: DataFrame) -> DataFrame:
     section, period = F.get("header", 0), F.get("header", 1)
     freq = F.when(section.contains(ANNUAL_SECTION), ANNUAL)
     freq = freq.when(section.contains(QUARTER_SECTION), QUARTERLY)
+    # One parser over an array; a copy for each figure would outgrow what the JVM will compile.
+    texts = F.array(*[F.get(figure, "col_no") for figure in FIGURE_LABELS])
+    columns = columns.withColumn("numbers", F.transform(texts, printed_number))
     return columns.where(F.col("col_no") > 0).select(
         *DOWNLOAD,
         "col_no",
@@ -61,8 +64,8 @@ def summary_columns(summaries: DataFrame) -> DataFrame:
         period.alias("period"),
         period.contains(ESTIMATE_MARK).alias("is_estimate"),
         freq.alias("freq"),
-        month_end(strip(F.replace(period, F.lit(ESTIMATE_MARK)))).alias("period_end"),
-        *[printed_number(F.get(figure, "col_no")).alias(figure) for figure in FIGURE_LABELS],
+        month_end(F.replace(period, F.lit(ESTIMATE_MARK))).alias("period_end"),
+        *[F.get("numbers", i).alias(figure) for i, figure in enumerate(FIGURE_LABELS)],
     )
 
 

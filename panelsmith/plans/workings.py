@@ -53,7 +53,7 @@ def summary_readings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.get("row", 0).alias("row_label"),
         "col_no",
         "cell_text",
-        printed_number("cell_text").alias("number"),
+        printed_number(F.col("cell_text")).alias("number"),
     )
 
 
@@ -75,7 +75,7 @@ def statement_items_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
 def share_count_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each share count's time as landed, beside the local clock time read from it."""
     counts = Landing(spark, data_dir).read("share_counts").drop("shares").distinct()
-    return counts.withColumn("local_ts", wall_clock("observed_at"))
+    return counts.withColumn("local_ts", wall_clock(F.col("observed_at")))
 
 
 def us_period_calendar(
