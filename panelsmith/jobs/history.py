@@ -51,7 +51,7 @@ def departed_history_archive(
     Each release holds the ``departed`` values that the archive did not have yet.
     """
     landing, output = Landing(spark, data_dir), Output(spark, out_dir)
-    stored = clean_cells(read_stored_cells(spark, stored_path or landing.path("stored_cells")))
+    stored = clean_cells(read_stored_cells(landing, stored_path))
     departed = departed_cells(stored, Markets(landing, settings).universe().latest())
     archived = output.history("departed", _ARCHIVE)
     output.publish(departed=departed.join(archived, [*CELL, "cell_value"], "left_anti"))

@@ -34,10 +34,10 @@ def loss_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def panel_gap_imputation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Publish the refreshed panels' ``cells`` with the gaps estimated and marked as estimates.
+    """Publish the refreshed panels ``completed`` with estimates that are marked as such.
 
     They go to an output of their own, because in a panel store an estimate would block the real
     value for good.
     """
     panels = materialize(merged_cells(aligned_cells(spark, data_dir, settings)))
-    return Output(spark, out_dir).publish(cells=completed_panels(panels))
+    return Output(spark, out_dir).publish(completed=completed_panels(panels))

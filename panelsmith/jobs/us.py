@@ -64,5 +64,5 @@ def us_daily_valuation(
 ) -> DataFrame:
     """Publish each US company's ``valuation`` on every trading day: market value, PBR and PER."""
     market = UsMarket(Landing(spark, data_dir), settings)
-    valuation = daily_valuation(market.close_history(), market.counts(), market.accounts())
+    valuation = daily_valuation(market.close_history(), market.share_history(), market.accounts())
     return Output(spark, out_dir).publish(valuation=valuation)

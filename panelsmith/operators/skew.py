@@ -1,4 +1,4 @@
-"""Window functions and fan-out joins over groups that may be too large for one task."""
+"""Window functions and joins over groups that may be too large for one task."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
@@ -19,6 +19,8 @@ _MAX_SLICES = 2**16
 # A shard of ``fan_out`` gives one slice of output if each of its rows has this many partners.
 _TYPICAL_PARTNERS = 1000
 
+_MAX_BROADCAST_KEYS = 1_000_000
+
 
 def slice_rows(spark: SparkSession) -> int:
     """How many rows of one group a task should get."""
@@ -198,6 +200,17 @@ def fan_out(
     return left.join(right, shard_keys).drop("_shard")
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows with one of the keys if those are few enough to broadcast, else all rows.
+
+    For sparing work on rows that a later step ignores anyway. With many keys that is not worth a
+    shuffle of the raw rows.
+    """
+    if keys.count() > _MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def _sampling_step(rows_per_slice: int) -> int:
     return max(1, rows_per_slice // _SAMPLES_PER_SLICE)
 

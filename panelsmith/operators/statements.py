@@ -94,7 +94,7 @@ def aligned_accounts(lines: DataFrame) -> DataFrame:
 def sound_accounts(accounts: DataFrame, vendor_errors: DataFrame) -> DataFrame:
     """The accounts of the downloads that did not fail. A failure takes the whole download."""
     unambiguous = accounts.where(~F.col("repeated")).drop("repeated")
-    return unambiguous.join(vendor_errors, DOWNLOAD, "left_anti")
+    return unambiguous.join(vendor_errors.select(*DOWNLOAD).distinct(), DOWNLOAD, "left_anti")
 
 
 def failed_downloads(accounts: DataFrame, vendor_errors: DataFrame) -> DataFrame:

@@ -90,5 +90,5 @@ def ignored_restatements(
     """The fresh values that a refresh ignores although they are over 5 % off the stored ones."""
     landing = Landing(spark, data_dir)
     markets = Markets(landing, settings).at_latest_runs()
-    offered = merge.offered_rows(markets.universe().latest().members(), markets.fresh())
+    offered = merge.offered_rows(markets.stage().latest().members(), markets.fresh())
     return merge.disagreements(cells.clean_cells(landing.read("stored_cells")), offered)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from panelsmith import files
 from panelsmith.operators.frames import stack
 from panelsmith.operators.matrices import sheet_cells
-from panelsmith.sources.landing import SCHEMAS, empty_table
+from panelsmith.sources.landing import SCHEMAS, Landing, empty_table
 from panelsmith.sources.releases import Output, Release
 from panelsmith.sources.sheets import read_sheets
 from panelsmith.vocabulary import INDEX
@@ -49,6 +49,12 @@ class PanelStore(Output):
         versions = stack(parts)
         return versions.join(ledger, [*INDEX, "release"], "left_semi").drop("release")
 
+    def refreshed_cells(self, release: Release | None = None) -> DataFrame:
+        """The panels that have had a run applied: all of them, or those of one release."""
+        cells = _cells_of(release) if release else self.cells()
+        indexes = release.read("indexes", _LEDGER) if release else self.ledger()
+        return cells.join(indexes.where(F.col("run_date").isNotNull()), INDEX, "left_semi")
+
     def unpublished(self, stored_cells: DataFrame) -> DataFrame:
         """The stored cells of the indexes that have no published panel yet."""
         return stored_cells.join(self.ledger(), INDEX, "left_anti")
@@ -64,23 +70,30 @@ class PanelStore(Output):
         return self.unpublished(stored_cells).unionByName(_as_stored(published))
 
 
-def read_stored_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read panels from a table of cells, the output of a refresh, or the output of an export.
+def read_stored_cells(landing: Landing, path: str | None = None) -> DataFrame:
+    """Read panels from the landed ``stored_cells``, another such table, or a job's output.
 
     Only a missing path counts as no history. Anything unreadable stops the job, because going on
     would publish panels without their past.
     """
-    schema = StructType.fromDDL(SCHEMAS["stored_cells"])
+    spark, path = landing.spark, path or landing.path("stored_cells")
     if not files.exists(spark, path):
         return empty_table(spark, SCHEMAS["stored_cells"])
     store = PanelStore(spark, path)
-    if store.releases():
-        latest = store.latest()
-        if latest.has("csv"):
-            return _as_stored(sheet_cells(read_sheets(spark, latest.path("csv"))))
+    if not store.releases():
+        return _read_checked(spark, path, SCHEMAS["stored_cells"])
+    latest = store.latest()
+    if latest.has("indexes"):
         return _as_stored(store.cells())
+    if latest.has("csv"):
+        return _as_stored(sheet_cells(read_sheets(spark, latest.path("csv"))))
+    return _as_stored(_read_checked(spark, latest.path("cells"), _CELLS))
+
+
+def _read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Under a declared schema a missing column reads as nulls, which would pass for no history."""
     reader = spark.read.option("ignoreCorruptFiles", False)
-    missing = set(schema.names) - set(reader.parquet(path).columns)
+    missing = set(StructType.fromDDL(schema).names) - set(reader.parquet(path).columns)
     if missing:
         raise ValueError(f"The stored panels in {path} lack the columns {sorted(missing)}")
     return reader.schema(schema).parquet(path)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators.frames import stack
 from panelsmith.operators.pages import answered
+from panelsmith.operators.skew import narrowed_to
 from panelsmith.operators.universe import Universe, us_runs
 from panelsmith.sources.landing import use_all_cores
 from panelsmith.streaming.upserts import UpsertTable, drain, keep_table
@@ -67,7 +68,7 @@ def keep_fetch_health(
 
     def apply_batch(requests: DataFrame, _: int) -> None:
         touched = REQUESTS.upsert(requests, out_dir).select(*_FETCH).distinct()
-        seen = REQUESTS.read(requests.sparkSession, out_dir, keys=touched)
+        seen = narrowed_to(REQUESTS.read(requests.sparkSession, out_dir), touched)
         FETCH_HEALTH.upsert(_count_outcomes(seen), out_dir)
 
     streams = [

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators import feeds, statements, summaries
 from panelsmith.operators.cells import by_metric, fresh_rows
+from panelsmith.operators.skew import narrowed_to
 from panelsmith.scratch import materialize
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
@@ -54,7 +55,7 @@ def keep_kr_panel(summary_pages: DataFrame, chart_pages: DataFrame, out_dir: str
     def apply_batch(pages: DataFrame, _: int) -> None:
         tables = materialize(summaries.summary_tables(use_all_cores(pages)))
         arrived = tables.select(*DOWNLOAD)
-        charts = use_all_cores(chart_pages).join(arrived, DOWNLOAD, "left_semi")
+        charts = narrowed_to(use_all_cores(chart_pages), arrived)
         figures = summaries.sound_figures(tables, chart_pages)
         ratios = summaries.with_completed_ratios(figures, charts)
         failures = summaries.failures_among(arrived, tables, chart_pages)
@@ -85,10 +86,10 @@ def keep_us_panel(
 
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
         touched = US_LINES.upsert(lines, out_dir).select("ticker").distinct()
-        accounts = statements.aligned_accounts(US_LINES.read(lines.sparkSession, out_dir, touched))
-        accounts = statements.sound_accounts(accounts, vendor_errors)
+        all_lines = narrowed_to(US_LINES.read(lines.sparkSession, out_dir), touched)
+        accounts = statements.sound_accounts(statements.aligned_accounts(all_lines), vendor_errors)
         periods = materialize(accounts.where(statements.is_after_cutoff(settings)))
-        observations = [feed.join(touched, "ticker", "left_semi") for feed in (bars, counts)]
+        observations = [narrowed_to(feed, touched) for feed in (bars, counts)]
         quoted = feeds.with_quotes(periods, *observations, settings.first_start)
         cells = _earliest_values(_dated_cells(feeds.with_computed_ratios(quoted), US))
         cell = F.struct(*[name for name in cells.columns if name != "ticker"])

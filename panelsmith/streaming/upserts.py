@@ -33,12 +33,10 @@ class UpsertTable:
                 release.write("snapshot", self.merge(earlier.unionByName(changes)))
         return changes
 
-    def read(self, spark: SparkSession, out_dir: str, keys: DataFrame | None = None) -> DataFrame:
-        """The table, or its rows with the given values in some key columns."""
-        rows = read_parts(spark, _live_parts(Output(spark, f"{out_dir}/{self.name}")), self.schema)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self.merge(rows)
+    def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
+        """The table as it stands."""
+        parts = _live_parts(Output(spark, f"{out_dir}/{self.name}"))
+        return self.merge(read_parts(spark, parts, self.schema))
 
 
 def drain(stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], object]) -> None:

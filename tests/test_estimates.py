@@ -198,6 +198,17 @@ def test_methods_are_tried_in_the_order_of_their_held_out_accuracy(spark, data_r
         assert error["related_ratios"] < error["own_history"] < error["peer_median"]
 
 
+def test_backtest_finds_a_constant_proportion_exactly(spark, tmp_path):
+    chance = random.Random(9)
+    roe = {f"T{n}": {str(y): chance.uniform(-1, 1) for y in range(2015, 2025)} for n in range(20)}
+    roa = {ticker: {y: value / 4 for y, value in row.items()} for ticker, row in roe.items()}
+    odd = {None: {"2020": 1}, "ZERO": {"2020": 0, "2021": math.nan, "TTM": 1}}
+    data = land(tmp_path, stored_cells=sheet(1, roe | odd, "ROE") + sheet(1, roa | odd, "ROA"))
+    errors = rows_of(panels.imputation_backtest(spark, data), "method", "median_error")
+    assert len(errors) == 6
+    assert all((error < 1e-12) == (method == "related_ratios") for method, error in errors)
+
+
 def test_quantiles_are_values_close_to_their_rank(spark, tmp_path):
     values = sorted(np.random.default_rng(8).standard_cauchy(20_000).tolist())
     rows = {f"T{number}": {"many": value} for number, value in enumerate(values)}

@@ -118,6 +118,18 @@ def test_later_refresh_builds_on_the_output(spark, data, tmp_path):
     assert set(matrix(PanelStore(spark, out).cells())) == {"AAA", "OLD", "KEPT", "IDLE", "000123"}
 
 
+def test_failed_kr_member_is_named_and_a_rerun_takes_its_late_pages(spark, data, tmp_path):
+    out = str(tmp_path / "out")
+    land(Path(data), listing_pages=[listing_page(1, RUN_2, 2, [("000777", "Late Co")])])
+    assert matrix(refresh.kr_refresh(spark, data, out))["000777"] == {"2010": None, "2024": None}
+    failures = PanelStore(spark, out).latest().read("failures")
+    assert rows_of(failures, "company_name", "reason") == [("LateCo", "summary_request")]
+
+    late_summary = summary_page("000777", RUN_2, {"2024/12": 3})
+    land(Path(data), summary_pages=[late_summary], chart_pages=[chart_page("000777", RUN_2)])
+    assert matrix(refresh.kr_refresh(spark, data, out))["000777"] == {"2010": None, "2024": 3}
+
+
 def test_missing_panels_are_empty_but_unreadable_ones_stop_the_job(spark, data, tmp_path):
     first = refresh.kr_refresh(spark, data, stored_path=str(tmp_path / "nothing"))
     assert matrix(first) == {"000123": {"2010": 8, "2024": 9}}

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from panelsmith.operators import skew
 from panelsmith.operators.asof import asof_join, daily_series, with_next_lookup
 from panelsmith.operators.skew import fan_out, highest, in_order, lowest, total
 from tests.support import assert_rows
@@ -76,6 +77,13 @@ def test_fan_out_equals_a_plain_join(spark, tiny_slices):
     assert_rows(joined, [(*row, p[2]) for row in rows for p in partners if row[0] == p[0]])
 
 
+def test_keys_are_broadcast_only_while_they_are_few(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_KEYS", 3)
+    rows = spark.range(10)
+    assert skew.narrowed_to(rows, spark.range(3)).count() == 3
+    assert skew.narrowed_to(rows, spark.range(4)) is rows
+
+
 @pytest.mark.parametrize("by_next_lookup", [False, True])
 def test_asof_join_finds_the_last_observation_even_if_it_is_null(spark, by_next_lookup):
     chance, since = random.Random(2), date(2024, 1, 1)
