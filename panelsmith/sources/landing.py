@@ -79,9 +79,11 @@ class Landing:
         return use_all_cores(self.read(table))
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """The files arriving in a table's folder, as a stream."""
+        """The files of a table as a stream, in the order they arrive."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(self.path(table))
+        # Given a plain path, a stream insists on a folder; a pattern matches a single file as well.
+        pattern = self.path("{" + table + "}")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
 
     def cached_codes(self) -> DataFrame:
         """The lines of the KR fallback member lists, from the table and from CSV files."""

@@ -166,6 +166,11 @@ def test_fetch_health_counts_once_across_batches_and_a_crash(inbox, monkeypatch)
     ]
 
 
+def test_table_of_one_file_can_be_streamed(spark, data_root, tmp_path):
+    stream = Landing(spark, str(data_root / "sf0.001")).stream("symbol_pages", files_per_batch=1)
+    assert not pages.keep_us_members(stream, str(tmp_path)).isEmpty()
+
+
 def test_table_reads_few_parts_however_many_batches_it_had(spark, tmp_path):
     def greatest(rows):
         return rows.groupBy("key").agg(F.max("value").alias("value")).coalesce(1)
