@@ -1,8 +1,9 @@
 """Readers for the HTML of one page.
 
-Spark has no HTML functions, and hidden elements, cell spans and entities need more than a regular
+Spark has no HTML functions, and hidden elements, cell spans and entities need more than a column
 expression can say, so this is the one step that runs per row in Python. It only turns markup into
-text; what the text means is decided in Spark. No input makes a reader fail.
+text; what the text means is decided in Spark. Tags are found with patterns because ``html.parser``
+takes several times as long. Broken markup never makes a reader fail.
 """
 
 import html
@@ -13,6 +14,7 @@ from itertools import takewhile
 
 from panelsmith.functions.text import WHITE_SPACE
 
+# What follows a tag's name: its attributes, in whose quoted values ">" is ordinary text.
 _TAG_REST = r"""(?![^\s/>])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+){_TAG_REST}")
 _TABLE_TAG = r"/?t(?:[dhr]|able|head|body|foot)"
@@ -21,6 +23,7 @@ _TABLE_PART = re.compile(
     rf"<({_TABLE_TAG}){_TAG_REST}((?:[^<]++|<(?!{_TABLE_TAG}[\s/>]))*+)(?:</t[dh]>)?", re.I | re.A
 )
 _TITLE = re.compile(rf"<title{_TAG_REST}(.*?)(?:</title|</head|\Z)", re.I | re.S)
+# Comments, scripts and style sheets; an unclosed one runs to the end of the page.
 _NOT_CONTENT = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>](?:[^<]++|<(?!/\1[\s>]))*+[^>]*+>?)",
     re.I | re.S | re.A,
@@ -54,6 +57,7 @@ def page_title(page: str) -> str:
 def cell_links(page: str, cell_class: str) -> list[tuple[str, str]]:
     """The target and text of each link inside a ``td`` of the given class, in page order."""
     links, open_cells, pieces = [], [], None
+    # A comment separates two pieces of text just as a tag does.
     parts = iter(_TAG.split(_NOT_CONTENT.sub("<br>", page))[1:])
     for closing, name, attributes, text in zip(parts, parts, parts, parts):
         tag = closing + name.lower()

@@ -1,12 +1,10 @@
 """Sheets as CSV matrices: a header of ``Ticker`` and the period labels, then a line per ticker.
 
-Every sheet has its own columns, so lines are put together with column expressions and written as
-text, all sheets in one job. Fields are quoted as usual in CSV. Line breaks inside a key or label
+Every sheet has its own columns, so lines are put together with column expressions and all sheets
+are written in one job. Fields are quoted as usual in CSV. Line breaks inside a key or label
 are written as hex escapes, which keeps one record per line and large files splittable.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,10 +19,15 @@ _ESCAPES = [("\\", r"\x5c"), ("\n", r"\x0a"), ("\r", r"\x0d")]
 _FIELD = r'"(?:[^"]++|"")*+"|[^,]*+'
 _FILE_SCHEMA = "value string, market string, index_id bigint, metric string, freq string"
 
-# One file per sheet and, on a plain disk, no checksum file beside it: that would double the number
-# of files, and make a sheet that someone has corrected by hand unreadable.
 _WRITE_OPTIONS = {
     "maxRecordsPerFile": "0",
+    # The lines are finished CSV. They pass unchanged, as they never hold these two characters.
+    "sep": "\n",
+    "quote": "\r",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    # No checksum files on a plain disk: they would double the number of files, and make a sheet
+    # that someone has corrected by hand unreadable.
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
@@ -44,7 +47,7 @@ def write_sheets(rows: DataFrame, path: str) -> None:
     # Ranges balance the writers by rows, and give each of them few folders to create.
     n_writers = rows.sparkSession.sparkContext.defaultParallelism
     ordered = lines.repartitionByRange(n_writers, *SHEET).sortWithinPartitions(*SHEET, "ticker")
-    ordered.drop("ticker").write.options(**_WRITE_OPTIONS).partitionBy(*SHEET).text(path)
+    ordered.drop("ticker").write.options(**_WRITE_OPTIONS).partitionBy(*SHEET).csv(path)
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
@@ -57,14 +60,14 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
         *SHEET, F.transform(headings, _unquoted).alias("period_labels")
     )
     body = lines.where(~is_header).withColumn("key", F.regexp_extract("value", _FIELD, 0))
-    numbers = F.split(F.substr("value", F.length("key") + 2), ",")
-    return body.join(headers, SHEET).select(
+    texts = F.split(F.substr("value", F.length("key") + 2), ",")
+    numbers = F.transform(texts, lambda text: F.when(text != "", text.cast("double")))
+    labels = F.coalesce("period_labels", F.raise_error(f"A sheet in {path} has no header"))
+    return body.join(headers, SHEET, "left").select(
         *SHEET,
         _unquoted(F.col("key")).alias("ticker"),
-        "period_labels",
-        F.transform(numbers, lambda text: F.when(text != "", text.cast("double"))).alias(
-            "cell_values"
-        ),
+        labels.alias("period_labels"),
+        numbers.alias("cell_values"),
     )
 
 
@@ -76,16 +79,17 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _quoted(text: Column) -> Column:
-    """A CSV field. A key that reads like the header's first field is quoted to tell them apart."""
-    escaped = reduce(lambda t, pair: F.replace(t, F.lit(pair[0]), F.lit(pair[1])), _ESCAPES, text)
-    in_quotes = F.concat(F.lit('"'), F.replace(escaped, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = text.contains(",") | text.contains('"') | text.isin("", KEY_HEADING)
-    return F.when(needs_quotes, in_quotes).otherwise(escaped)
+    """A CSV field. A key that would pass for the header or for a comment is quoted too."""
+    needs_quotes = text.rlike(r'\A#|[,"]') | text.isin("", KEY_HEADING)
+    for character, escape in _ESCAPES:
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(needs_quotes, in_quotes).otherwise(text)
 
 
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    escaped = F.when(field.startswith('"'), inner).otherwise(field)
-    return reduce(
-        lambda t, pair: F.replace(t, F.lit(pair[1]), F.lit(pair[0])), reversed(_ESCAPES), escaped
-    )
+    text = F.when(field.startswith('"'), inner).otherwise(field)
+    for character, escape in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escape), F.lit(character))
+    return text
