@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators.cells import annual_ratios
 from panelsmith.operators.skew import in_order
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import COMPANY_YEAR, MARKET_YEAR
 
 AXES = ["roe", "roa", "pbr", "per"]
@@ -16,7 +17,7 @@ def ranked_points(company_cells: DataFrame) -> DataFrame:
     A coordinate is the share of the market's points of that year with a smaller value, so units
     and wild values don't matter and every point lies in the unit cube.
     """
-    complete = annual_ratios(company_cells, COMPANY_YEAR, AXES).dropna()
+    complete = materialize(annual_ratios(company_cells, COMPANY_YEAR, AXES).dropna())
     values = complete.unpivot(COMPANY_YEAR, AXES, "axis", "value")
     ranked = (
         in_order(values, [*MARKET_YEAR, "axis"], ["value"], row_key=["ticker"])
