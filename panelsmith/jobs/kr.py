@@ -43,7 +43,7 @@ def html_table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def kr_daily_closes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``closes``: one valid close per KR download and trading day."""
-    pages = Landing(spark, data_dir).spread("chart_pages")
+    pages = Landing(spark, data_dir).read("chart_pages")
     return Output(spark, out_dir).publish(closes=daily_closes(pages))
 
 

@@ -96,6 +96,8 @@ def _nearest(places: str) -> Column:
 
 
 def _histogram_centres(points: DataFrame) -> DataFrame:
+    """The best of a few weighted k-means++ runs on each market's histogram."""
+
     def fit(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values("cell")
         places, weights = cells[AXES].to_numpy(), cells["weight"].to_numpy()

@@ -17,12 +17,12 @@ _CLOSE_FIELD = 4
 def chart_records(chart_pages: DataFrame) -> DataFrame:
     """Every record of the answered pages with its ``position``; what is unreadable is null.
 
-    A page without records gives one row with a null position.
+    A page without records gives one row with a null position. Copies are removed first, so a page
+    is parsed once however often it was delivered, and later steps per download need no shuffle.
     """
     found = F.regexp_extract_all("body", F.lit(_RECORD), 1)
-    records = chart_pages.where(answered()).select(
-        *DOWNLOAD, F.posexplode_outer(found).alias("position", "record")
-    )
+    pages = chart_pages.where(answered()).dropDuplicates(DOWNLOAD)
+    records = pages.select(*DOWNLOAD, F.posexplode_outer(found).alias("position", "record"))
     records = records.withColumn("before", F.substring_index("record", "|", _CLOSE_FIELD))
     from_close = F.substr("record", F.length("before") + 2)
     return records.withColumn("close_text", F.substring_index(from_close, "|", 1)).select(
@@ -44,7 +44,7 @@ def daily_closes(chart_pages: DataFrame) -> DataFrame:
 def with_month_end_close(periods: DataFrame, chart_pages: DataFrame) -> DataFrame:
     """Add the download's last close up to each ``period_end``, which is a month's last day.
 
-    A page's records are in one task, so they shrink to one close a month before any shuffle.
+    A page's records shrink to one close a month in the task that parses them.
     """
     day_then_position = F.dayofmonth("trade_date").cast("bigint") * 2**32 + F.col("position")
     recency = F.when(is_valid_record(), day_then_position)
@@ -59,7 +59,7 @@ def with_month_end_close(periods: DataFrame, chart_pages: DataFrame) -> DataFram
 
 def record_outcomes(chart_pages: DataFrame) -> DataFrame:
     """Per download, how many records were kept and how many were dropped for each cause."""
-    records = chart_records(chart_pages.where(answered()).dropDuplicates(DOWNLOAD))
+    records = chart_records(chart_pages)
     is_short, no_date = F.col("is_short"), F.col("trade_date").isNull()
     days = records.groupBy(*DOWNLOAD, "trade_date").agg(
         F.count("position").alias("n_records"),

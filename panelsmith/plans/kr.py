@@ -40,7 +40,7 @@ def kr_reported_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kr_per_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reported PER against the fallback formula, to see whether one panel can mix the two."""
-    chart_pages = Landing(spark, data_dir).spread("chart_pages")
+    chart_pages = Landing(spark, data_dir).read("chart_pages")
     return kr_audits.per_crosscheck(kr_reported_figures(spark, data_dir), chart_pages)
 
 

@@ -144,7 +144,7 @@ class KrMarket(Market):
         return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
 
     def records(self) -> DataFrame:
-        return summaries.with_completed_ratios(self.periods(), self.landing.spread("chart_pages"))
+        return summaries.with_completed_ratios(self.periods(), self.landing.read("chart_pages"))
 
     def failed_downloads(self) -> DataFrame:
         pages = [self.landing.read(t).select(*DOWNLOAD) for t in ("summary_pages", "chart_pages")]

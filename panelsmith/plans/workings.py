@@ -32,7 +32,7 @@ def listing_pages_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_chart_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable chart record with its position, before repeated days are settled."""
-    pages = Landing(spark, data_dir).read("chart_pages").dropDuplicates(DOWNLOAD)
+    pages = Landing(spark, data_dir).read("chart_pages")
     return charts.chart_records(pages).where(charts.is_valid_record()).drop("is_short")
 
 
@@ -105,7 +105,7 @@ def kr_ratio_workings(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     reported = {"reported_roa": F.col("roa"), "reported_per": F.col("per")}
     figures = KrMarket(landing).periods().withColumns(reported)
-    records = summaries.with_completed_ratios(figures, landing.spread("chart_pages"))
+    records = summaries.with_completed_ratios(figures, landing.read("chart_pages"))
     roa = ["reported_roa", "net_income", "assets", "roa"]
     per = ["reported_per", "trade_date", "close_px", "eps", "per"]
     return records.select(*DOWNLOAD, "col_no", "section", "period_end", *roa, *per)

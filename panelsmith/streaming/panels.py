@@ -55,7 +55,7 @@ def keep_kr_panel(summary_pages: DataFrame, chart_pages: DataFrame, out_dir: str
     def apply_batch(pages: DataFrame, _: int) -> None:
         tables = materialize(summaries.summary_tables(use_all_cores(pages)))
         arrived = tables.select(*DOWNLOAD)
-        charts = narrowed_to(use_all_cores(chart_pages), arrived)
+        charts = narrowed_to(chart_pages, arrived)
         figures = summaries.sound_figures(tables, chart_pages)
         ratios = summaries.with_completed_ratios(figures, charts)
         failures = summaries.failures_among(arrived, tables, chart_pages)

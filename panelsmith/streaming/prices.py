@@ -8,7 +8,6 @@ from panelsmith.functions.ratios import market_cap
 from panelsmith.operators.charts import daily_closes
 from panelsmith.operators.feeds import BAR, local_bars, local_counts, recent_bars
 from panelsmith.settings import DEFAULTS, Settings
-from panelsmith.sources.landing import use_all_cores
 from panelsmith.streaming.upserts import UpsertTable, keep_table
 
 
@@ -74,6 +73,6 @@ def keep_kr_closes(chart_pages: DataFrame, out_dir: str) -> DataFrame:
     """Keep one KR close history, in which a later run's payload corrects an earlier one's."""
 
     def closes(pages: DataFrame) -> DataFrame:
-        return daily_closes(use_all_cores(pages)).withColumn("first_run_date", F.col("run_date"))
+        return daily_closes(pages).withColumn("first_run_date", F.col("run_date"))
 
     return keep_table(KR_CLOSES, chart_pages, out_dir, prepare=closes)

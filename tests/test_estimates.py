@@ -66,9 +66,8 @@ def test_peers_are_nearly_all_true_nearest_neighbours(spark, tmp_path, shape):
 def test_small_groups_get_all_others_as_peers(spark, tmp_path):
     ratios = related_ratios(4)
     ratios[3, 0] = math.nan
-    stored = stored_points(ratios) + stored_points(ratios[:1], "KR") + stored_points(
-        ratios, label="TTM"
-    )
+    stored = stored_points(ratios) + stored_points(ratios[:1], "KR")
+    stored += stored_points(ratios, label="TTM")
     peers = panels.approx_nearest_peers(spark, land(tmp_path, stored_cells=stored))
     expected = [(f"T{a}", f"T{b}") for a in range(3) for b in range(3) if a != b]
     assert rows_of(peers, "ticker", "peer_ticker") == expected
