@@ -1,6 +1,7 @@
 """Cleaning of scraped text, numbers and ticker keys."""
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,7 +58,13 @@ def printed_number(text: Column) -> Column:
 
 def us_key(text: Column) -> Column:
     """A US panel key: stripped and in upper case."""
-    return F.upper(strip(text))
+    # The first call of ``upper`` stalls an executor for seconds while it loads Unicode tables.
+    bare = F.btrim(text, F.lit(WHITE_SPACE))
+    return (
+        F.when(text.rlike(r"\A[A-Z0-9.-]*\z"), text)
+        .when(bare.rlike(r"\A\p{ASCII}*\z"), F.translate(bare, ascii_lowercase, ascii_uppercase))
+        .otherwise(F.upper(bare))
+    )
 
 
 def us_symbol(text: Column) -> Column:

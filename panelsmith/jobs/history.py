@@ -33,7 +33,9 @@ def membership_spells(
     output = Output(spark, out_dir)
     logged = output.history("members", _MEMBERS)
     universe = Markets(Landing(spark, data_dir), settings).universe()
-    new_runs = universe.runs.join(logged.select(*RUN).distinct(), RUN, "left_anti")
+    new_runs = universe.usable().runs.join(logged.select(*RUN).distinct(), RUN, "left_anti")
+    if output.releases() and new_runs.isEmpty():
+        return output.latest().read("spells")
     with output.new_release() as release:
         added = release.write("members", Universe(new_runs, universe.cache).members())
         return release.write("spells", spells(logged.unionByName(added)))

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -212,8 +212,9 @@ class Markets:
         return self._union(failures)
 
     def _union(self, table: Callable[[Market], DataFrame]) -> DataFrame:
-        parts = [table(each).withColumn("market", F.lit(name)) for name, each in self.each.items()]
-        return stack(parts)
+        builders = [partial(table, market) for market in self.each.values()]
+        parts = run_together(self.landing.spark, *builders)
+        return stack(part.withColumn("market", F.lit(name)) for name, part in zip(self.each, parts))
 
 
 def _rows_of(market: Market, rows: DataFrame) -> DataFrame:

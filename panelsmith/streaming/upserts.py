@@ -5,7 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelsmith.sources.releases import Output, read_parts
+from panelsmith import files
+from panelsmith.sources.releases import Output, Release, read_parts
+
+_SNAPSHOT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -14,7 +17,8 @@ class UpsertTable:
 
     Rewriting the table for every batch would cost as much as the table is large. A batch therefore
     publishes only its own merged ``changes``, and readers merge those into the last ``snapshot``.
-    When ``max_parts`` have piled up, the next batch also publishes a new snapshot.
+    When ``max_parts`` have piled up they are merged into one ``backlog``, or, once they are a good
+    share of the table, into a new snapshot.
     """
 
     name: str
@@ -25,18 +29,26 @@ class UpsertTable:
     def upsert(self, rows: DataFrame, out_dir: str) -> DataFrame:
         """Merge rows into the table, and return them as they were stored."""
         output = Output(rows.sparkSession, f"{out_dir}/{self.name}")
-        parts = _live_parts(output)
+        snapshot, recent = _live_parts(output)
         with output.new_release() as release:
             changes = release.write("changes", self.merge(rows))
-            if len(parts) >= self.max_parts:
-                earlier = read_parts(output.spark, parts, self.schema)
-                release.write("snapshot", self.merge(earlier.unionByName(changes)))
+            recent.append(release.path("changes"))
+            if len(recent) >= self.max_parts:
+                self._compact(release, snapshot, recent)
         return changes
 
     def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
         """The table as it stands."""
-        parts = _live_parts(Output(spark, f"{out_dir}/{self.name}"))
-        return self.merge(read_parts(spark, parts, self.schema))
+        snapshot, recent = _live_parts(Output(spark, f"{out_dir}/{self.name}"))
+        return self.merge(read_parts(spark, snapshot + recent, self.schema))
+
+    def _compact(self, release: Release, snapshot: list[str], recent: list[str]) -> None:
+        def size(paths: list[str]) -> int:
+            return sum(files.size(release.spark, path) for path in paths)
+
+        is_due = size(recent) >= _SNAPSHOT_SHARE * size(snapshot)
+        name, parts = ("snapshot", snapshot + recent) if is_due else ("backlog", recent)
+        release.write(name, self.merge(read_parts(release.spark, parts, self.schema)))
 
 
 def drain(stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], object]) -> None:
@@ -56,10 +68,13 @@ def keep_table(
     return table.read(stream.sparkSession, out_dir)
 
 
-def _live_parts(output: Output) -> list[str]:
-    paths = []
+def _live_parts(output: Output) -> tuple[list[str], list[str]]:
+    """The last snapshot, if any, and the parts that hold all changes since."""
+    recent, is_complete = [], False
     for release in output.newest_first():
         if release.has("snapshot"):
-            return [*paths, release.path("snapshot")]
-        paths.append(release.path("changes"))
-    return paths
+            return [release.path("snapshot")], recent
+        if not is_complete:
+            is_complete = release.has("backlog")
+            recent.append(release.path("backlog" if is_complete else "changes"))
+    return [], recent

@@ -171,14 +171,26 @@ def test_table_of_one_file_can_be_streamed(spark, data_root, tmp_path):
     assert not pages.keep_us_members(stream, str(tmp_path)).isEmpty()
 
 
-def test_table_reads_few_parts_however_many_batches_it_had(spark, tmp_path):
-    def greatest(rows):
-        return rows.groupBy("key").agg(F.max("value").alias("value")).coalesce(1)
+def greatest(rows):
+    return rows.groupBy("key").agg(F.max("value").alias("value")).coalesce(1)
+
+
+GREATEST = UpsertTable("greatest", "key bigint, value bigint", greatest, max_parts=3)
+
 
-    table = UpsertTable("table", "key bigint, value bigint", greatest, max_parts=3)
+def test_table_reads_few_parts_however_many_batches_it_had(spark, tmp_path):
     out = str(tmp_path)
-    assert table.read(spark, out).isEmpty()
+    assert GREATEST.read(spark, out).isEmpty()
     for value in range(8):
-        table.upsert(spark.range(value, value + 1).selectExpr("id % 5 AS key", "id AS value"), out)
-        assert len(table.read(spark, out).inputFiles()) <= 3
-    assert rows_of(table.read(spark, out)) == [(0, 5), (1, 6), (2, 7), (3, 3), (4, 4)]
+        GREATEST.upsert(spark.range(value, value + 1).selectExpr("id % 5 key", "id value"), out)
+        assert len(GREATEST.read(spark, out).inputFiles()) <= 3
+    assert rows_of(GREATEST.read(spark, out)) == [(0, 5), (1, 6), (2, 7), (3, 3), (4, 4)]
+
+
+def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
+    out = str(tmp_path)
+    for keys in [spark.range(100_000), *(spark.range(-n - 1, -n) for n in range(8))]:
+        GREATEST.upsert(keys.selectExpr("id key", "id value"), out)
+    table = GREATEST.read(spark, out)
+    assert table.count() == 100_008 and len(table.inputFiles()) <= 3
+    assert len(list(tmp_path.glob("greatest/*/snapshot"))) == 1
