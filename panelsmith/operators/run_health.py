@@ -31,10 +31,10 @@ def attempts(members: DataFrame) -> DataFrame:
 
 def still_failing(attempted: DataFrame, failures: DataFrame) -> DataFrame:
     """The tickers whose last attempt failed, with the unbroken series of failures up to it."""
-    judged = attempted.join(failures.select(*_DOWNLOAD, "reason"), _DOWNLOAD, "left")
+    outcomes = attempted.join(failures.select(*_DOWNLOAD, "reason"), _DOWNLOAD, "left")
     newest_first = Window.partitionBy("market", "ticker").orderBy(F.desc("run_date"))
     failed_since = F.bool_and(F.col("reason").isNotNull()).over(newest_first)
-    streak = judged.withColumn("failed_since", failed_since).where("failed_since")
+    streak = outcomes.withColumn("failed_since", failed_since).where("failed_since")
     return streak.groupBy("market", "ticker").agg(
         F.max("run_date").alias("last_run_date"),
         F.max_by("reason", "run_date").alias("reason"),

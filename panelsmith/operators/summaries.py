@@ -126,8 +126,8 @@ def failures_among(wanted: DataFrame, summaries: DataFrame, chart_pages: DataFra
         .when(F.col("summary.table_no").isNull(), failure("no_summary_table", "summary"))
         .when(~F.col("chart.ok").eqNullSafe(True), failure("chart_request", "chart"))
     )
-    judged = wanted.join(summary_outcomes, DOWNLOAD, "left").join(chart_outcomes, DOWNLOAD, "left")
-    failed = judged.withColumn("failure", first_failure).where(F.col("failure").isNotNull())
+    joined = wanted.join(summary_outcomes, DOWNLOAD, "left").join(chart_outcomes, DOWNLOAD, "left")
+    failed = joined.withColumn("failure", first_failure).where(F.col("failure").isNotNull())
     return failed.select(*wanted.columns, "failure.*")
 
 
