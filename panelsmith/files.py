@@ -10,7 +10,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def children(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder; none if it is missing."""
+    """The names in a folder, or a file's own name; none if the path is missing."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []

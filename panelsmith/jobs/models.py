@@ -13,17 +13,21 @@ from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.releases import Output
 
 
-def peer_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def peer_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stored_path: str | None = None
+) -> DataFrame:
     """Publish the ``centres`` of eight styles per market, and return every company-year's style."""
-    points = materialize(ranked_points(company_cells(spark, data_dir)))
+    points = materialize(ranked_points(company_cells(spark, data_dir, stored_path)))
     model = styles.learn_styles(points)
     Output(spark, out_dir).publish(centres=styles.style_centres(model))
     return styles.assign_styles(points, model)
 
 
-def loss_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def loss_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, stored_path: str | None = None
+) -> DataFrame:
     """Publish a ``model`` of next year's losses, its recent ``scores`` and their ``accuracy``."""
-    examples = materialize(loss_risk.loss_examples(company_cells(spark, data_dir)))
+    examples = materialize(loss_risk.loss_examples(company_cells(spark, data_dir, stored_path)))
     with Output(spark, out_dir).new_release() as release:
         saved_model = release.write("model", loss_risk.train(examples))
         scores = release.write("scores", loss_risk.score(examples, saved_model))
@@ -32,12 +36,16 @@ def loss_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def panel_gap_imputation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Publish the refreshed panels ``completed`` with estimates that are marked as such.
 
     They go to an output of their own, because in a panel store an estimate would block the real
     value for good.
     """
-    panels = materialize(merged_cells(aligned_cells(spark, data_dir, settings)))
+    panels = materialize(merged_cells(aligned_cells(spark, data_dir, stored_path, settings)))
     return Output(spark, out_dir).publish(completed=completed_panels(panels))

@@ -1,5 +1,6 @@
 """Reports over a folder of landed tables.
 
 Each takes a session and the folder, wires sources to operators and returns a DataFrame. None
-publishes anything; the functions that do are in ``panelsmith.jobs``.
+publishes anything; the functions that do are in ``panelsmith.jobs``. ``stored_path`` names stored
+panels other than the landed ones, such as the output of a refresh.
 """

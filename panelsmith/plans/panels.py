@@ -14,77 +14,97 @@ from panelsmith.operators.outliers import trimmed_ranges
 from panelsmith.plans.markets import Markets
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
+from panelsmith.sources.panel_store import read_stored_cells
 from panelsmith.vocabulary import US
 
 
-def index_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_cells(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
     """The stored panels with clean, unique keys."""
-    return clean_cells(Landing(spark, data_dir).read("stored_cells"))
+    return clean_cells(read_stored_cells(Landing(spark, data_dir), stored_path))
 
 
-def company_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def company_cells(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
     """One stored value per company, metric and period: the one that most indexes agree on."""
-    return consensus_cells(index_cells(spark, data_dir))
+    return consensus_cells(index_cells(spark, data_dir, stored_path))
 
 
-def panel_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def panel_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """How much of each stored period column is filled for the index's current members."""
     current = Markets(Landing(spark, data_dir), settings).universe().current()
-    return statistics.column_coverage(index_cells(spark, data_dir), current)
+    return statistics.column_coverage(index_cells(spark, data_dir, stored_path), current)
 
 
-def panel_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_gaps(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
     """The holes inside each ticker's stored history, as ranges of missing periods."""
-    return statistics.history_gaps(index_cells(spark, data_dir))
+    return statistics.history_gaps(index_cells(spark, data_dir, stored_path))
 
 
-def panel_identity_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_identity_breaks(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """Stored ROE, PER and PBR that contradict each other. No refresh will ever correct them."""
-    return panel_audits.identity_breaks(index_cells(spark, data_dir))
+    return panel_audits.identity_breaks(index_cells(spark, data_dir, stored_path))
 
 
-def us_misspelt_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+def us_misspelt_histories(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """Members whose history a refresh would drop because it is stored as ``AB.C``, not ``AB-C``."""
     latest = Markets(Landing(spark, data_dir), names=[US]).universe().latest()
-    dotted = index_cells(spark, data_dir).where(F.col("ticker").contains("."))
+    dotted = index_cells(spark, data_dir, stored_path).where(F.col("ticker").contains("."))
     return panel_audits.misspelt_members(departed_cells(dotted, latest), latest.members())
 
 
-def eps_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def eps_growth(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
     """Each company's year-over-year EPS growth, annual and quarterly."""
-    return statistics.yearly_eps_growth(company_cells(spark, data_dir))
+    return statistics.yearly_eps_growth(company_cells(spark, data_dir, stored_path))
 
 
-def ratio_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_ranks(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
     """Every stored value's rank, percentile and median within its index and period."""
-    return statistics.column_ranks(index_cells(spark, data_dir))
+    return statistics.column_ranks(index_cells(spark, data_dir, stored_path))
 
 
-def value_quality_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def value_quality_screen(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """The ten companies per index and year that best combine a low PER with a high ROE."""
-    return statistics.cheap_and_profitable(index_cells(spark, data_dir))
+    return statistics.cheap_and_profitable(index_cells(spark, data_dir, stored_path))
 
 
-def approx_ratio_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ratio_quantiles(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """The approximate distribution of each ratio per market and period, over all stored panels."""
-    return statistics.approximate_quantiles(index_cells(spark, data_dir))
+    return statistics.approximate_quantiles(index_cells(spark, data_dir, stored_path))
 
 
-def ratio_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+def ratio_outlier_trim(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """Each ratio's plausible range per market and period, after removing wild values."""
-    return trimmed_ranges(company_cells(spark, data_dir))
+    return trimmed_ranges(company_cells(spark, data_dir, stored_path))
 
 
-def approx_nearest_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_nearest_peers(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """For every company and year, five companies of its market with the most similar ratios."""
-    return nearest_peers(ranked_points(company_cells(spark, data_dir)))
+    return nearest_peers(ranked_points(company_cells(spark, data_dir, stored_path)))
 
 
-def pbr_roe_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def pbr_roe_fit(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
     """The PBR that each company's ROE would justify, given how its market priced ROE that year."""
-    return fitted_pbr(company_cells(spark, data_dir))
+    return fitted_pbr(company_cells(spark, data_dir, stored_path))
 
 
-def imputation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def imputation_backtest(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """How close each way of estimating an empty cell comes to stored values hidden from it."""
-    return held_out_errors(company_cells(spark, data_dir))
+    return held_out_errors(company_cells(spark, data_dir, stored_path))

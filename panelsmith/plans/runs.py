@@ -12,6 +12,7 @@ from panelsmith.scratch import materialize
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
+from panelsmith.sources.panel_store import read_stored_cells
 from panelsmith.vocabulary import DOWNLOAD, RUN
 
 
@@ -71,24 +72,38 @@ def index_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return overlapping_indexes(materialize(universe.current().members()))
 
 
-def aligned_cells(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def aligned_cells(
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Every cell that a refresh would look at, with its stored and its fresh value."""
     landing = Landing(spark, data_dir)
     markets = Markets(landing, settings).at_latest_runs()
     universe, fresh = run_together(spark, markets.universe, lambda: materialize(markets.fresh()))
-    return merge.align_run(landing.read("stored_cells"), universe.latest(), fresh)
+    return merge.align_run(read_stored_cells(landing, stored_path), universe.latest(), fresh)
 
 
-def merge_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merge_audit(
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """A dry run of the refresh: per sheet, what it would keep, fill, leave empty and drop."""
-    return merge.merge_outcomes(aligned_cells(spark, data_dir, settings))
+    return merge.merge_outcomes(aligned_cells(spark, data_dir, stored_path, settings))
 
 
 def ignored_restatements(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The fresh values that a refresh ignores although they are over 5 % off the stored ones."""
     landing = Landing(spark, data_dir)
     markets = Markets(landing, settings).at_latest_runs()
     offered = merge.offered_rows(markets.stage().latest().members(), markets.fresh())
-    return merge.disagreements(cells.clean_cells(landing.read("stored_cells")), offered)
+    stored = cells.clean_cells(read_stored_cells(landing, stored_path))
+    return merge.disagreements(stored, offered)

@@ -16,6 +16,7 @@ from panelsmith.operators.universe import Universe, us_sectors
 from panelsmith.plans.markets import Markets, UsMarket
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
+from panelsmith.sources.panel_store import read_stored_cells
 from panelsmith.vocabulary import PERIOD, QUARTERLY, US
 
 
@@ -109,9 +110,12 @@ def us_capped_weights(
 
 
 def us_value_quintile_returns(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Whether cheap companies did better: next-year price returns by quintile of stored PBR."""
     landing = Landing(spark, data_dir)
-    company_cells = consensus_cells(clean_cells(landing.read("stored_cells")))
+    company_cells = consensus_cells(clean_cells(read_stored_cells(landing, stored_path)))
     return valuation.quintile_returns(company_cells, UsMarket(landing, settings).close_history())

@@ -13,6 +13,7 @@ from panelsmith.plans.panels import index_cells
 from panelsmith.plans.runs import aligned_cells
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
+from panelsmith.sources.panel_store import read_stored_cells
 from panelsmith.vocabulary import CELL, DOWNLOAD, PERIOD, RATIOS, SHEET
 
 
@@ -123,35 +124,53 @@ def offered_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return merge.offered_rows(markets.stage().latest().members(), markets.fresh())
 
 
-def stored_key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_key_spellings(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """Every way a row key is typed in the stored panels, and the ticker that it stands for."""
-    stored = Landing(spark, data_dir).read("stored_cells").withColumnRenamed("ticker", "typed_key")
-    spellings = stored.groupBy("market", "typed_key").agg(F.count("*").alias("n_cells"))
+    stored = read_stored_cells(Landing(spark, data_dir), stored_path)
+    typed_key = F.col("ticker").alias("typed_key")
+    spellings = stored.groupBy("market", typed_key).agg(F.count("*").alias("n_cells"))
     return spellings.withColumn("ticker", panel_key(F.col("market"), F.col("typed_key")))
 
 
-def stored_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_matrices(
+    spark: SparkSession, data_dir: str, stored_path: str | None = None
+) -> DataFrame:
     """Each stored sheet as a matrix: rows in ticker order, and values in period order."""
-    return with_row_positions(sheet_rows(index_cells(spark, data_dir)))
+    return with_row_positions(sheet_rows(index_cells(spark, data_dir, stored_path)))
 
 
 def reindexed_panels(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """The stored panels cut and padded to each index's current members, before any filling."""
     current = Markets(Landing(spark, data_dir), settings).universe().current()
-    return merge.reindexed_cells(index_cells(spark, data_dir), current)
+    return merge.reindexed_cells(index_cells(spark, data_dir, stored_path), current)
 
 
-def merged_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merged_labels(
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Each sheet's labels after a refresh, stored and new together, numbered in period order."""
-    stored = Landing(spark, data_dir).read("stored_cells")
+    stored = read_stored_cells(Landing(spark, data_dir), stored_path)
     labels = merge.sheet_labels(stored, offered_ratios(spark, data_dir, settings))
     in_period_order = Window.partitionBy(*SHEET).orderBy(label_order(F.col("period_label")))
     return labels.withColumn("label_pos", F.row_number().over(in_period_order))
 
 
-def merge_workings(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def merge_workings(
+    spark: SparkSession,
+    data_dir: str,
+    stored_path: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
     """Every cell of the refreshed panels with its stored value, its fresh value and the winner."""
-    aligned = aligned_cells(spark, data_dir, settings).where("is_member")
+    aligned = aligned_cells(spark, data_dir, stored_path, settings).where("is_member")
     return aligned.select(*CELL, "stored_value", "fresh_value", merge.merged_value())

@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # A refresh has more stages than the default cache has room for, and streams repeat theirs.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Pages can be hundreds of kilobytes each, and a task holds a whole batch of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

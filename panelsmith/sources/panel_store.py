@@ -73,11 +73,11 @@ class PanelStore(Output):
 def read_stored_cells(landing: Landing, path: str | None = None) -> DataFrame:
     """Read panels from the landed ``stored_cells``, another such table, or a job's output.
 
-    Only a missing path counts as no history. Anything unreadable stops the job, because going on
-    would publish panels without their past.
+    Only a missing path or an empty folder counts as no history. Anything unreadable stops the job,
+    because going on would publish panels without their past.
     """
     spark, path = landing.spark, path or landing.path("stored_cells")
-    if not files.exists(spark, path):
+    if not files.children(spark, path):
         return empty_table(spark, SCHEMAS["stored_cells"])
     store = PanelStore(spark, path)
     if not store.releases():

@@ -97,6 +97,8 @@ def test_refresh_fills_gaps_reports_and_keeps_other_panels(spark, data, tmp_path
     assert shapes == [(1, 3, 5), (2, 1, 1), (3, 1, 1)]
     assert Path(release.path("cells"), "market=US", "metric=EPS", "freq=Annual").is_dir()
 
+    left_to_do = merge_audit(spark, data, stored_path=out).where("market = 'US'")
+    assert rows_of(left_to_do, "n_kept", "n_filled", "n_dropped") == [(5, 0, 0)]
     again = str(tmp_path / "again")
     assert matrix(refresh.us_refresh(spark, data, again, stored_path=out)) == MERGED
     assert rows_of(PanelStore(spark, again).cells()) == rows_of(store.cells())
