@@ -1,8 +1,9 @@
 """Plain DuckDB SQL statements of what the reports and jobs return.
 
-They lie in the ``sql`` folders beside the code, one per function and under its name. They are
-written to be read, not to scale, and the tests hold the Spark results against them. A statement
-refers to landed tables and to other statements by name.
+They lie in the ``sql`` folders beside the code, each under the name of its function or, for a step
+that several share, of what it computes. They are written to be read, not to scale, and the tests
+hold the Spark results against them. A statement refers to landed tables and to other statements by
+name.
 """
 
 import re

@@ -8,6 +8,7 @@ WITH RECURSIVE members AS (
     SELECT market, index_id, metric, freq, ticker, period_label, cell_value, 0::BIGINT AS step
     FROM stored_panel_load
     UNION ALL
+    -- A row without a ticker keeps the steps going while no panel has a value.
     SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, 0
 ), panels AS (
     FROM held

@@ -1,3 +1,4 @@
+-- Every record of the answered chart pages, with an unreadable date or close as null.
 WITH records AS (
     SELECT ticker, run_date, generate_subscripts(found, 1) - 1 AS place,
         string_split(unnest(found), '|') AS fields

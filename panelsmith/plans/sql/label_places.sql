@@ -1,3 +1,4 @@
+-- The place of every period label in period order.
 WITH labels AS (
     SELECT period_label FROM stored_panel_load UNION SELECT period_label FROM fresh_panel_cells
 ), stripped AS (

@@ -1,3 +1,4 @@
+-- Every run of both markets, and whether it is aborted.
 SELECT DISTINCT 'US' AS market, index_id, run_date,
     NOT EXISTS (
         FROM page_table_cells c

@@ -1,3 +1,4 @@
+-- The page at which each KR run's walk stops, and whether that aborts the run.
 SELECT index_id, run_date, coalesce(min(page_no) FILTER (stops), 21) AS stop_page,
     coalesce(NOT arg_min(answered, page_no) FILTER (stops), false) AS aborted
 FROM (

@@ -1,3 +1,4 @@
+-- Every failed US download with its reason.
 SELECT ticker, run_date, 'request_error' AS reason, request_no, message
 FROM vendor_errors
 QUALIFY row_number() OVER (PARTITION BY ticker, run_date ORDER BY request_no, error_id) = 1

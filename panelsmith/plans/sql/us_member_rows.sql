@@ -1,3 +1,4 @@
+-- The rows of each US member table that have a symbol, with the sector printed there.
 WITH leftmost AS (
     SELECT * FROM page_table_cells
     WHERE kind = 'symbol' AND table_no = 0

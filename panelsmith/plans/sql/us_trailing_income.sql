@@ -1,3 +1,4 @@
+-- For each period, the quarters with income in the 330 days up to its end.
 SELECT p.ticker, p.run_date, p.freq, p.period_end, count(q.net_income) AS n_quarters,
     CASE WHEN n_quarters = 4 THEN sum(q.net_income) END AS ttm_income
 FROM us_fundamentals p
