@@ -21,7 +21,7 @@ from panelsmith.vocabulary import DOWNLOAD
 # The readers travel with the tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(markup)
 
-_PAGES_PER_BATCH = 256
+_PAGES_PER_BATCH = 32
 
 
 def answered() -> Column:

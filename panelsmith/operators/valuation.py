@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.labels import is_year, period_label, period_number
@@ -22,35 +22,16 @@ _RUN = ["index_id", "run_date"]
 
 
 def daily_valuation(closes: DataFrame, counts: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Market value, PBR and PER at each day's last close, on the latest download's annual accounts.
-
-    A share count takes effect on its own day if it is no later than that day's close, and on the
-    next day otherwise. That turns the lookup by time into one by day.
-    """
-    own_day = F.col("local_ts").cast("date").alias("trade_date")
-    days = closes.where(F.col("close_px").isNotNull()).groupBy("ticker", own_day)
-    days = days.agg(
-        F.max("local_ts").alias("close_ts"), F.max_by("close_px", "local_ts").alias("close_px")
-    )
-    days = materialize(days)
-
-    timed = counts.select("*", own_day).join(days, ["ticker", "trade_date"], "left")
-    after_close = F.when(F.col("local_ts") > F.col("close_ts"), 1).otherwise(0)
-    takes_effect = F.date_add("trade_date", after_close)
-
-    last_run = F.max("run_date").over(Window.partitionBy("ticker"))
-    latest = accounts.withColumn("is_latest", F.col("run_date") == last_run).where("is_latest")
-    years = latest.where(F.col("freq") == ANNUAL).select(
-        "ticker",
-        F.col("period_end").alias("day"),
-        F.struct("period_end", "net_income", "equity", "reported_eps").alias("observation"),
-    )
+    """Market value, PBR and PER at each day's last close, on the latest annual accounts."""
+    quotes = closes.where(F.col("close_px").isNotNull()).groupBy("ticker", _trade_date())
+    last_close = F.max_by("close_px", "local_ts").alias("close_px")
+    days = materialize(quotes.agg(F.max("local_ts").alias("close_ts"), last_close))
     matched = asof_join(
         days.drop("close_ts"),
         ["ticker"],
         "trade_date",
-        count=daily_series(timed, ["ticker"], takes_effect, COUNT),
-        year=years,
+        count=_counts_at_close(counts, days),
+        year=_years_of_latest_download(accounts),
     )
     return matched.select("ticker", "trade_date", "close_px", "count.shares", "year.*").select(
         "ticker",
@@ -174,3 +155,28 @@ def quintile_returns(company_cells: DataFrame, closes: DataFrame) -> DataFrame:
         F.max("pbr").alias("max_pbr"),
         F.avg("gross_return").alias("mean_gross_return"),
     )
+
+
+def _trade_date() -> Column:
+    return F.col("local_ts").cast("date").alias("trade_date")
+
+
+def _counts_at_close(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """Share counts as a daily series for lookups at the time of each day's close.
+
+    A count takes effect on its own day unless it comes after that day's close.
+    """
+    timed = counts.select("*", _trade_date()).join(days, ["ticker", "trade_date"], "left")
+    delay = F.when(F.col("local_ts") > F.col("close_ts"), 1).otherwise(0)
+    return daily_series(timed, ["ticker"], F.date_add("trade_date", delay), COUNT)
+
+
+def _years_of_latest_download(accounts: DataFrame) -> DataFrame:
+    """The annual accounts of each ticker's last download, as a daily series."""
+    last_run = F.max("run_date").over(Window.partitionBy("ticker"))
+    latest = accounts.withColumn("is_latest", F.col("run_date") == last_run).where("is_latest")
+    return latest.where(F.col("freq") == ANNUAL).select(
+        "ticker",
+        F.col("period_end").alias("day"),
+        F.struct("period_end", "net_income", "equity", "reported_eps").alias("observation"),
+    )

@@ -46,8 +46,7 @@ class PanelStore(Output):
             _cells_of(Release(self.spark, self.root, number)).withColumn("release", F.lit(number))
             for number in sorted(in_use or [releases[-1].number])
         ]
-        versions = stack(parts)
-        return versions.join(ledger, [*INDEX, "release"], "left_semi").drop("release")
+        return stack(parts).join(ledger, [*INDEX, "release"], "left_semi").drop("release")
 
     def refreshed_cells(self, release: Release | None = None) -> DataFrame:
         """The panels that have had a run applied: all of them, or those of one release."""

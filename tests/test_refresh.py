@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from panelsmith.jobs import refresh
 from panelsmith.jobs.history import departed_history_archive
 from panelsmith.plans.runs import ignored_restatements, merge_audit
+from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import PanelStore
 from panelsmith.sources.releases import Release
 from tests.landed import (
@@ -178,6 +179,8 @@ def test_restart_ignores_half_written_output_and_skips_published_work(
     assert [release.number for release in store.releases()] == [1]
     first_wave = rows_of(store.ledger())
     assert 0 < len(first_wave) < 4
+    in_force = store.over(Landing(spark, data).read("stored_cells"))
+    assert matrix(in_force.where("market = 'KR'")) == {"123": {"2024": 1}}
 
     shapes = [
         ("KR", 1, "EPS", "Annual", 1, 2, 2, 2, 1, 8), ("US", 1, "EPS", "Annual", 3, 5, 15, 5, 0, 5)
