@@ -2,40 +2,37 @@
 
 Spark has no HTML functions, and hidden elements, cell spans and entities need more than a column
 expression can say, so this is the one step that runs per row in Python. It only turns markup into
-text; what the text means is decided in Spark. Tags are found with patterns because ``html.parser``
-takes several times as long. Broken markup never makes a reader fail.
+text; what the text means is decided in Spark. Tags are found with one pattern because
+``html.parser`` takes several times as long. Broken markup never makes a reader fail, and what a
+reader returns is never much larger than the page.
 """
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import takewhile
 
 from panelsmith.functions.text import WHITE_SPACE
 
-# What follows a tag's name: its attributes, in whose quoted values ">" is ordinary text.
-_TAG_REST = r"""(?![^\s/>])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
-_TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+){_TAG_REST}")
-_TABLE_TAG = r"/?t(?:[dhr]|able|head|body|foot)"
-# A tag of a table's structure, with the content up to the next one.
-_TABLE_PART = re.compile(
-    rf"<({_TABLE_TAG}){_TAG_REST}((?:[^<]++|<(?!{_TABLE_TAG}[\s/>]))*+)(?:</t[dh]>)?", re.I | re.A
-)
-_TITLE = re.compile(rf"<title{_TAG_REST}(.*?)(?:</title|</head|\Z)", re.I | re.S)
-# Comments, scripts and style sheets; an unclosed one runs to the end of the page.
-_NOT_CONTENT = re.compile(
-    r"<(?:!--.*?(?:-->|\Z)|(script|style)[\s/>](?:[^<]++|<(?!/\1[\s>]))*+[^>]*+>?)",
+MAX_POSITIONS = 2**31 - 1
+
+# A tag's attributes, in whose quoted values "<" and ">" are ordinary text.
+_ATTRIBUTES = r"""(?![^\s/>])(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
+# A script or style sheet, a tag, a comment or a declaration. An unclosed one runs to the end.
+_MARKUP = re.compile(
+    rf"<(?:(script|style){_ATTRIBUTES}(?:[^<]++|<(?!/\1[\s>]))*+[^>]*+"
+    rf"|(/?[a-z][^\s/>]*+)({_ATTRIBUTES})|!--.*?(?:--(?=>)|\Z)|[!?][^>]*+)>?",
     re.I | re.S | re.A,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_STYLED_TAG = re.compile(rf"<([a-z][^\s/>]*+)(?=\s[^<]*?style){_TAG_REST}", re.I)
 _SPACES = re.compile(f"[{WHITE_SPACE}]+")
 
 # From the HTML standard: elements without content, the start tags that end an unclosed element,
-# the elements inside which they do not, and the largest spans.
-_VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_ENDED_BY = {
+# and the elements inside which they do not.
+VOID = set("area base br col embed hr img input link meta source track wbr".split())
+ENDED_BY = {
     "p": set("div dl h1 h2 h3 h4 h5 h6 hr ol p table td th tr ul".split()),
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -45,22 +42,60 @@ _ENDED_BY = {
     "tr": {"tbody", "tfoot", "tr"},
 }
 _SCOPES = {"dl", "ol", "table", "ul"}
-_MAX_SPAN = {"colspan": 1000, "rowspan": 65534}
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, str]]:
+    """Each tag in lower case, such as ``td`` or ``/td``, its attributes and the raw text after it.
+
+    The start of the page, a comment, a script and a style sheet count as a tag without a name.
+    """
+    parts = [None, None, None, *_MARKUP.split(page)]
+    return zip([tag.lower() if tag else "" for tag in parts[1::4]], parts[2::4], parts[3::4])
+
+
+def visible_tokens(page: str) -> Iterator[tuple[str, str, str]]:
+    """The ``tokens`` outside elements styled ``display:none``.
+
+    Such an element ends at its end tag or, if it has none, where a browser would end it.
+    """
+    hidden, inside = None, Counter()
+    for token in tokens(page):
+        tag, attributes, text = token
+        if hidden:
+            name = tag.lstrip("/")
+            if not name or name in VOID:
+                continue
+            ends = name in ENDED_BY.get(hidden, ()) and not any(map(inside.get, _SCOPES))
+            if not ends if name == tag else inside[name]:
+                inside[name] += 1 if name == tag else -1
+                continue
+            token, hidden = ("", None, text) if tag == f"/{hidden}" else token, None
+        if attributes and "style" in attributes.lower():
+            if "display:none" in "".join(attribute(attributes, "style").lower().split()):
+                if tag not in VOID:
+                    hidden, inside = tag, Counter()
+                    continue
+        yield token
 
 
 def page_title(page: str) -> str:
-    """The text of the first title element, or the empty string."""
-    title = _TITLE.search(_NOT_CONTENT.sub("", page))
-    return _decode(title[2]) if title else ""
+    """The text of the first title element, or the empty string. Tags inside it are text."""
+    marks, pieces = _MARKUP.finditer(page), []
+    start = next((mark.end() for mark in marks if (mark[2] or "").lower() == "title"), len(page))
+    for mark in marks:
+        pieces.append(page[start : mark.start()])
+        if (mark[2] or "").lower() in ("/title", "/head"):
+            break
+        start = mark.start() if mark[2] else mark.end()
+    else:
+        pieces.append(page[start:])
+    return decode("".join(pieces))
 
 
 def cell_links(page: str, cell_class: str) -> list[tuple[str, str]]:
     """The target and text of each link inside a ``td`` of the given class, in page order."""
     links, open_cells, pieces = [], [], None
-    # A comment separates two pieces of text just as a tag does.
-    parts = iter(_TAG.split(_NOT_CONTENT.sub("<br>", page))[1:])
-    for closing, name, attributes, text in zip(parts, parts, parts, parts):
-        tag = closing + name.lower()
+    for tag, attributes, text in tokens(page):
         if tag in ("td", "/td", "th", "tr", "/tr", "/table", "a", "/a"):
             pieces = None
         if tag == "table":
@@ -68,152 +103,126 @@ def cell_links(page: str, cell_class: str) -> list[tuple[str, str]]:
         elif tag == "/table":
             del open_cells[-1:]
         elif tag in ("td", "/td", "th", "tr", "/tr"):
-            classes = _attribute(attributes, "class").split() if tag == "td" else ()
+            classes = attribute(attributes, "class").split() if tag == "td" else ()
             open_cells[-1:] = [cell_class in classes]
         elif tag == "a" and any(open_cells):
             pieces = []
-            links.append((_attribute(attributes, "href"), pieces))
+            links.append((attribute(attributes, "href"), pieces))
         if text and pieces is not None:
-            pieces.append(_decode(text).strip(WHITE_SPACE))
+            pieces.append(decode(text).strip(WHITE_SPACE))
     return [(target, "".join(pieces)) for target, pieces in links]
 
 
-def page_tables(page: str) -> list[tuple[list, list]]:
-    """Each visible table with text, as the header texts of its columns and its body rows."""
-    tables, open_tables = [], []
-    for name, attributes, content in _TABLE_PART.findall(_visible(page)):
-        tag = name.lower()
+def page_tables(page: str) -> list[tuple] | None:
+    """Each visible table with text, in the layout that ``functions.grids`` describes.
+
+    None stands for a page with a table of more positions than a 32-bit number can count.
+    """
+    tables, open_tables, pieces = [], [], []
+    for tag, attributes, text in visible_tokens(page):
         if tag == "table":
             tables.append(_Table())
             open_tables.append(tables[-1])
         elif tag == "/table":
             del open_tables[-1:]
-        if open_tables:
-            open_tables[-1].add(tag, attributes, content and _text(content))
-    return [table.laid_out() for table in tables if table.has_text]
+        if tag in _Table.TAGS:
+            pieces = open_tables[-1].add(tag, attributes) if open_tables else []
+        if text:
+            pieces.append(text)
+    grids = [table.laid_out() for table in tables if table.has_text()]
+    return grids if all(width * len(rows) <= MAX_POSITIONS for _, width, rows, _ in grids) else None
 
 
 @dataclass
-class _Row:
-    """A row as written; ``spans`` has the width and height of its larger cells, by position."""
-
-    texts: list[str] = field(default_factory=list)
-    spans: dict[int, tuple[int, int]] = field(default_factory=dict)
-    n_header_cells: int = 0
+class _Table:
+    """Rows as written, each a list of cells (tag, attributes, pieces of text)."""
 
+    TAGS = {end + name for name in "table thead tbody tfoot tr td th".split() for end in ("", "/")}
 
-@dataclass
-class _Table:
-    head: list[_Row] = field(default_factory=list)
-    body: list[_Row] = field(default_factory=list)
-    open_row: _Row | None = None
+    head: list[list] | None = None
+    body: list[list] = field(default_factory=list)
+    loose_text: list[str] = field(default_factory=list)
+    open_row: list | None = None
     in_head: bool = False
-    has_text: bool = False
 
-    def add(self, tag: str, attributes: str, text: str) -> None:
-        if text:
-            self.has_text = True
+    def add(self, tag: str, attributes: str) -> list[str]:
+        """Take in a tag of the table's structure, and return where the text after it belongs."""
+        if tag == "tr" or tag in ("td", "th") and self.open_row is None:
+            self.open_row = []
+            (self.head if self.in_head else self.body).append(self.open_row)
         if tag in ("td", "th"):
-            row = self.open_row or self._start_row()
-            if attributes and "span" in attributes.lower():
-                size = _span(attributes, "colspan"), _span(attributes, "rowspan")
-                row.spans[len(row.texts)] = size
-            row.texts.append(text)
-            row.n_header_cells += tag == "th"
-        elif tag == "tr":
-            self._start_row()
-        elif tag == "/tr":
+            self.open_row.append((tag, attributes, pieces := []))
+            return pieces
+        if tag == "/tr":
             self.open_row = None
         elif tag in ("thead", "/thead", "tbody", "tfoot"):
             self.open_row, self.in_head = None, tag == "thead"
-
-    def laid_out(self) -> tuple[list, list]:
-        leading = takewhile(lambda row: 0 < len(row.texts) == row.n_header_cells, self.body)
-        n_head = len(self.head or list(leading))
-        grid = _expand_spans(self.head) + _expand_spans(self.body)
-        width = max(map(len, grid), default=0)
-        for line in grid:
-            line.extend([""] * (width - len(line)))
-        return list(zip(*grid[:n_head])) or [()] * width, grid[n_head:]
-
-    def _start_row(self) -> _Row:
-        self.open_row = _Row()
-        (self.head if self.in_head else self.body).append(self.open_row)
-        return self.open_row
-
-
-def _expand_spans(rows: list[_Row]) -> list[list[str]]:
-    """Copy each cell's text to every position that it covers."""
-    grid, covered = [], defaultdict(dict)
-    for row_no, row in enumerate(rows):
-        if not row.spans and row_no not in covered:
-            grid.append(row.texts)
-            continue
-        line, column = covered[row_no], 0
-        for position, text in enumerate(row.texts):
-            while column in line:
-                column += 1
-            line[column] = text
-            if position in row.spans:
-                width, height = row.spans[position]
-                for below in range(row_no, min(row_no + height, len(rows))):
-                    covered[below].update(dict.fromkeys(range(column, column + width), text))
-        grid.append([line.get(column, "") for column in range(max(line) + 1)])
-    return grid
-
-
-def _visible(page: str) -> str:
-    """The page without comments, scripts and elements styled ``display:none``."""
-    page, kept, position = _NOT_CONTENT.sub("", page), [], 0
-    for tag in _STYLED_TAG.finditer(page):
-        style = "".join(_attribute(tag[2], "style").lower().split())
-        if tag.start() >= position and "display:none" in style:
-            kept.append(page[position : tag.start()])
-            position = _element_end(page, tag[1].lower(), tag.end())
-    return "".join(kept) + page[position:]
-
-
-def _element_end(page: str, element: str, content_start: int) -> int:
-    """Where an element ends: at its end tag or, if it has none, where a browser would end it."""
-    if element in _VOID:
-        return content_start
-    inside = {}
-    for tag in _TAG.finditer(page, content_start):
-        closing, name = tag[1], tag[2].lower()
-        if name in _VOID:
-            continue
-        if closing and not inside.get(name):
-            return tag.end() if name == element else tag.start()
-        if not closing and name in _ENDED_BY.get(element, ()) and not any(map(inside.get, _SCOPES)):
-            return tag.start()
-        inside[name] = inside.get(name, 0) + (-1 if closing else 1)
-    return len(page)
-
-
-def _attribute(attributes: str, wanted: str) -> str:
+            if self.in_head and self.head is None:
+                self.head = []
+        return self.loose_text
+
+    def has_text(self) -> bool:
+        cells = (pieces for row in (self.head or []) + self.body for _, _, pieces in row)
+        return any(map(plain_text, cells)) or bool(plain_text(self.loose_text))
+
+    def laid_out(self) -> tuple[int, int, list, list]:
+        leading = takewhile(lambda row: row and all(cell[0] == "th" for cell in row), self.body)
+        n_head, rows, tall = len(list(leading) if self.head is None else self.head), [], []
+        width = max(_lay_out(section, rows, tall) for section in (self.head or [], self.body))
+        return n_head, width, rows, tall
+
+
+def _lay_out(section: list[list], rows: list, tall: list) -> int:
+    """Give each cell the first column that no cell from above covers; return the width used."""
+    end_row, hanging, width = len(rows) + len(section), [], 0
+    for row_no, cells in enumerate(section, len(rows)):
+        hanging = sorted((span for span in hanging if span[2] > row_no), reverse=True)
+        ahead, column = hanging.copy(), 0
+        rows.append(row := [])
+        for _, attributes, pieces in cells:
+            while ahead and ahead[-1][0] <= column:
+                column = max(column, ahead.pop()[1])
+            end, bottom = column + 1, row_no + 1
+            if attributes and "span" in attributes.lower():
+                end = column + _span(attributes, "colspan")
+                bottom = min(row_no + _span(attributes, "rowspan"), end_row)
+            cell = (column, end, plain_text(pieces))
+            if bottom > row_no + 1:
+                tall.append((row_no, bottom, cell))
+                hanging.append((column, end, bottom))
+            else:
+                row.append(cell)
+            column = end
+        width = max(width, column)
+    return width
+
+
+def attribute(attributes: str, wanted: str) -> str:
+    """The value of one of a tag's attributes, or the empty string."""
     for name, *spellings in _ATTRIBUTE.findall(attributes):
         if name.lower() == wanted:
-            return _decode("".join(spellings))
+            return decode("".join(spellings))
     return ""
 
 
-def _span(attributes: str, name: str) -> int:
-    digits = re.match(r"\s*0*([1-9][0-9]{0,5})", _attribute(attributes, name))
-    return min(int(digits[1]), _MAX_SPAN[name]) if digits else 1
-
-
-def _text(content: str) -> str:
-    if "<" in content:
-        content = _TAG.sub("", content)
-    if "&" in content:
-        content = _decode(content)
-    if " " in content or not content.isprintable():
-        content = _SPACES.sub(" ", content).strip(" ")
-    return content
+def plain_text(pieces: list[str]) -> str:
+    """Raw pieces of text as one, with entities decoded and white space collapsed and stripped."""
+    text = "".join(pieces)
+    if "&" in text:
+        text = "".join(map(decode, pieces))
+    if "  " in text or not text.isprintable():
+        text = _SPACES.sub(" ", text)
+    return text.strip(" ")
 
 
-def _decode(text: str) -> str:
+def decode(text: str) -> str:
+    """Text with its character references replaced."""
     try:
         return html.unescape(text)
     except ValueError:  # a character number with more digits than Python will convert
         return text
+
+
+def _span(attributes: str, name: str) -> int:
+    digits = re.match(r"\s*0*([1-9][0-9]*)", attribute(attributes, name))
+    return int(min(float(digits[1]), MAX_POSITIONS + 1)) if digits else 1

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.operators.charts import daily_closes
-from panelsmith.operators.pages import table_cells
+from panelsmith.operators.pages import company_tables, table_cells
 from panelsmith.operators.universe import kr_listings, listed_members
 from panelsmith.plans.markets import KrMarket, Markets
 from panelsmith.scratch import materialize
@@ -36,9 +36,13 @@ def kr_universe(
 
 
 def html_table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the ``cells`` of every table on every summary page, with headers and row labels."""
-    pages = Landing(spark, data_dir).spread("summary_pages")
-    return Output(spark, out_dir).publish(cells=table_cells(pages))
+    """Publish the ``cells`` of every table on every summary page, with headers and row labels.
+
+    A page whose spans cover more positions than can be numbered is listed as ``unreadable``.
+    """
+    parsed = materialize(company_tables(Landing(spark, data_dir).spread("summary_pages")))
+    unreadable = parsed.where(F.col("tables").isNull()).select(*DOWNLOAD)
+    return Output(spark, out_dir).publish(cells=table_cells(parsed), unreadable=unreadable)
 
 
 def kr_daily_closes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

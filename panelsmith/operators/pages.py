@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from panelsmith.functions import markup
+from panelsmith.functions import grids, markup
 from panelsmith.vocabulary import DOWNLOAD
 
 # The readers travel with the tasks, so executors need no copy of this package.
@@ -41,28 +41,35 @@ def with_links(pages: DataFrame, cell_class: str) -> DataFrame:
 
 
 def with_tables(pages: DataFrame) -> DataFrame:
-    """Replace ``body`` by its ``tables``: ``headers`` per column, from the top, and body ``rows``.
+    """Replace ``body`` by its ``tables``, which are null if one is too large to be numbered."""
+    return _parse(pages, markup.page_tables, f"tables array<{grids.TABLE}>")
 
-    Spans are expanded and short rows padded, so every row has one text per column.
-    """
-    grid = "array<array<string>>"
-    return _parse(pages, markup.page_tables, f"tables array<struct<headers: {grid}, rows: {grid}>>")
 
+def company_tables(pages: DataFrame) -> DataFrame:
+    """One row per company's answered page, with its ``tables``."""
+    return with_tables(pages.where(answered())).dropDuplicates(DOWNLOAD)
 
-def table_cells(pages: DataFrame) -> DataFrame:
-    """One row per body position of every table on each company's answered page."""
-    parsed = with_tables(pages.where(answered())).dropDuplicates(DOWNLOAD)
+
+def table_cells(parsed: DataFrame) -> DataFrame:
+    """One row per body position of the ``company_tables``."""
     tables = parsed.select(*DOWNLOAD, F.posexplode("tables").alias("table_no", "table"))
-    rows = tables.select("*", F.posexplode("table.rows").alias("row_no", "row"))
-    cells = rows.select("*", F.posexplode("row").alias("col_no", "cell_text"))
-    return cells.select(
+    tables = tables.select(*DOWNLOAD, "table_no", "table.*")
+    tables = tables.withColumn("head", F.slice("rows", 1, F.col("n_head")))
+    rows = tables.select("*", F.posexplode("rows").alias("row_no", "cells")).drop("rows")
+    cells, tall, col_no = F.col("cells"), F.col("tall"), F.col("col_no")
+    body = (
+        rows.where("row_no >= n_head")
+        .withColumn("cells", grids.with_tall_cells(cells, tall, F.col("row_no")))
+        .withColumn("row_label", grids.text_at(cells, 0))
+    )
+    return grids.each_column(body).select(
         *DOWNLOAD,
         "table_no",
-        "row_no",
+        (F.col("row_no") - F.col("n_head")).alias("row_no"),
         "col_no",
-        F.get("table.headers", "col_no").alias("headers"),
-        F.get("row", 0).alias("row_label"),
-        "cell_text",
+        grids.column_texts(F.col("head"), tall, col_no).alias("headers"),
+        "row_label",
+        grids.text_at(cells, col_no).alias("cell_text"),
     )
 
 

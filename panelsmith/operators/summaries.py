@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.functions import grids
 from panelsmith.functions.dates import month_end
 from panelsmith.functions.ratios import price_to_earnings
 from panelsmith.functions.text import printed_number
@@ -29,7 +30,8 @@ def summary_tables(summary_pages: DataFrame) -> DataFrame:
     """One row per download with the part of its page that matters.
 
     ``table_no`` is the first of the ``n_matches`` tables that look like the financial summary, or
-    null. ``headers`` are that table's, and each figure holds the texts of its first matching row.
+    null. ``sections`` and ``periods`` are the cells of that table's first two header rows, and each
+    figure holds the cells of its first matching row.
     """
     pages = with_tables(summary_pages).withColumn("matches", F.transform("tables", _is_summary))
     first_match = F.nullif(F.array_position("matches", True), F.lit(0)).cast("int") - 1
@@ -40,9 +42,11 @@ def summary_tables(summary_pages: DataFrame) -> DataFrame:
         F.size(F.array_remove("matches", False)).cast("bigint").alias("n_matches"),
         F.get("tables", first_match).alias("table"),
     )
-    rows = {figure: _first_row(F.col("table"), label) for figure, label in FIGURE_LABELS.items()}
-    reduced = picked.withColumns({"headers": F.col("table.headers"), **rows}).drop("table")
-    return reduced.dropDuplicates(DOWNLOAD)
+    table, labels = F.col("table"), F.col("labels")
+    rows = {figure: _first_row(table, labels, start) for figure, start in FIGURE_LABELS.items()}
+    rows |= {"sections": grids.row_cells(table, 0), "periods": grids.row_cells(table, 1)}
+    labelled = picked.withColumns({"labels": grids.body_texts(table, 0), "width": table["width"]})
+    return labelled.withColumns(rows).drop("table", "labels").dropDuplicates(DOWNLOAD)
 
 
 def summary_columns(summaries: DataFrame) -> DataFrame:
@@ -50,12 +54,17 @@ def summary_columns(summaries: DataFrame) -> DataFrame:
 
     ``freq`` is null under an unknown section and ``period_end`` where the period is unreadable.
     """
-    columns = summaries.select("*", F.posexplode("headers").alias("col_no", "header"))
-    section, period = F.get("header", 0), F.get("header", 1)
+
+    def text(row: str) -> Column:
+        return grids.text_at(F.col(row), F.col("col_no"))
+
+    headings = {"section": text("sections"), "period": text("periods")}
+    columns = grids.each_column(summaries).withColumns(headings)
+    section, period = F.col("section"), F.col("period")
     freq = F.when(section.contains(ANNUAL_SECTION), ANNUAL)
     freq = freq.when(section.contains(QUARTER_SECTION), QUARTERLY)
     # One parser over an array; a copy for each figure would outgrow what the JVM will compile.
-    texts = F.array(*[F.get(figure, "col_no") for figure in FIGURE_LABELS])
+    texts = F.array(*map(text, FIGURE_LABELS))
     columns = columns.withColumn("numbers", F.transform(texts, printed_number))
     return columns.where(F.col("col_no") > 0).select(
         *DOWNLOAD,
@@ -134,17 +143,19 @@ def failures_among(wanted: DataFrame, summaries: DataFrame, chart_pages: DataFra
 def _is_summary(table: Column) -> Column:
     """Two header rows, an annual and a quarterly section, and rows for ROE and EPS."""
 
-    def leads_with(lists: Column, text: str) -> Column:
-        return F.exists(lists, lambda texts: F.get(texts, 0).contains(text))
+    def mention(texts: Column, part: str) -> Column:
+        return F.exists(texts, lambda text: text.contains(part))
 
+    sections, labels = grids.row_cells(table, 0)["text"], grids.body_texts(table, 0)
     return (
-        (F.size(F.get(table["headers"], 0)) >= 2)
-        & leads_with(table["headers"], ANNUAL_SECTION)
-        & leads_with(table["headers"], QUARTER_SECTION)
-        & leads_with(table["rows"], FIGURE_LABELS["roe"])
-        & leads_with(table["rows"], FIGURE_LABELS["eps"])
+        (table["n_head"] >= 2)
+        & mention(sections, ANNUAL_SECTION)
+        & mention(sections, QUARTER_SECTION)
+        & mention(labels, FIGURE_LABELS["roe"])
+        & mention(labels, FIGURE_LABELS["eps"])
     )
 
 
-def _first_row(table: Column, label: str) -> Column:
-    return F.get(F.filter(table["rows"], lambda row: F.get(row, 0).startswith(label)), 0)
+def _first_row(table: Column, labels: Column, start: str) -> Column:
+    position = F.array_position(F.transform(labels, lambda label: label.startswith(start)), True)
+    return F.when(position > 0, grids.row_cells(table, table["n_head"] + position.cast("int") - 1))

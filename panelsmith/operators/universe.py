@@ -5,6 +5,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelsmith.functions import grids
 from panelsmith.functions.text import kr_key, strip, us_symbol
 from panelsmith.operators.pages import answered, with_links, with_tables, with_title
 from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, RUN, US
@@ -199,6 +200,8 @@ def _member_tables(symbol_pages: DataFrame) -> DataFrame:
 
 def _column_under(heading: str) -> Column:
     """The body texts of ``table`` under its leftmost top header with this text, or null."""
-    top_headers = F.transform("table.headers", lambda header: F.get(header, 0))
-    position = F.array_position(top_headers, heading).cast("int")
-    return F.when(position > 0, F.transform("table.rows", lambda row: F.get(row, position - 1)))
+    table = F.col("table")
+    top = F.when(table["n_head"] > 0, grids.row_cells(table, 0))
+    starts = F.filter(top, lambda cell: cell["text"] == heading)["start"]
+    leftmost = F.slice(F.sort_array(starts), 1, 1)
+    return F.get(F.transform(leftmost, lambda col_no: grids.body_texts(table, col_no)), 0)
