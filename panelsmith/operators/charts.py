@@ -1,5 +1,7 @@
 """KR chart payloads: ``data="yyyyMMdd|open|high|low|close|volume"`` records to closes."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,18 +19,16 @@ _CLOSE_FIELD = 4
 def chart_records(chart_pages: DataFrame) -> DataFrame:
     """Every record of the answered pages with its ``position``; what is unreadable is null.
 
-    A page without records gives one row with a null position. Copies are removed first, so a page
-    is parsed once however often it was delivered, and later steps per download need no shuffle.
+    Pages are parsed in the task that reads them, so a page delivered twice gives its records twice.
+    A page without records gives one row with a null position.
     """
-    found = F.regexp_extract_all("body", F.lit(_RECORD), 1)
-    pages = chart_pages.where(answered()).dropDuplicates(DOWNLOAD)
-    records = pages.select(*DOWNLOAD, F.posexplode_outer(found).alias("position", "record"))
-    records = records.withColumn("before", F.substring_index("record", "|", _CLOSE_FIELD))
-    from_close = F.substr("record", F.length("before") + 2)
-    return records.withColumn("close_text", F.substring_index(from_close, "|", 1)).select(
+    records = chart_pages.where(answered()).select(
+        *DOWNLOAD, F.posexplode_outer(_records()).alias("position", "record")
+    )
+    records = records.withColumn("close_text", _close_text(F.col("record")))
+    return records.select(
         *DOWNLOAD,
         "position",
-        (F.col("before") == F.col("record")).alias("is_short"),
         compact_day(F.col("record")).alias("trade_date"),
         printed_number(F.col("close_text")).alias("close_px"),
     )
@@ -58,24 +58,40 @@ def with_month_end_close(periods: DataFrame, chart_pages: DataFrame) -> DataFram
 
 
 def record_outcomes(chart_pages: DataFrame) -> DataFrame:
-    """Per download, how many records were kept and how many were dropped for each cause."""
-    records = chart_records(chart_pages)
-    is_short, no_date = F.col("is_short"), F.col("trade_date").isNull()
-    days = records.groupBy(*DOWNLOAD, "trade_date").agg(
-        F.count("position").alias("n_records"),
-        F.count_if(is_short & F.col("position").isNotNull()).alias("n_short"),
-        F.count_if(~is_short & no_date).alias("n_bad_date"),
-        F.count_if(~is_short & ~no_date & F.col("close_px").isNull()).alias("n_bad_close"),
-        F.count_if(is_valid_record()).alias("n_valid"),
-    )
-    n_kept = F.count_if(F.col("n_valid") > 0)
-    return days.groupBy(*DOWNLOAD).agg(
-        *[F.sum(n).alias(n) for n in ("n_records", "n_short", "n_bad_date", "n_bad_close")],
-        (F.sum("n_valid") - n_kept).alias("n_replaced"),
-        n_kept.alias("n_kept"),
+    """Per download, how many records were kept and how many were dropped for each cause.
+
+    A page shrinks to its counts in the task that reads it, and only then are copies removed.
+    """
+
+    def fields(record: Column) -> Column:
+        return F.struct(compact_day(record).alias("day"), _close_text(record).alias("close"))
+
+    complete = F.filter(F.transform("records", fields), lambda record: record["close"].isNotNull())
+    sifted = (
+        chart_pages.where(answered())
+        .withColumn("records", F.coalesce(_records(), F.array()))
+        .withColumn("complete", complete)
+        .withColumn("dated", F.filter("complete", lambda record: record["day"].isNotNull()))
+        .withColumn("valid", F.filter("dated", lambda r: printed_number(r["close"]).isNotNull()))
     )
+    steps = ["records", "complete", "dated", "valid", F.array_distinct("valid.day")]
+    sizes = [F.size(step).cast("bigint") for step in steps]
+    losses = [before - after for before, after in pairwise(sizes)]
+    names = ["n_records", "n_short", "n_bad_date", "n_bad_close", "n_replaced", "n_kept"]
+    return sifted.select(*DOWNLOAD, sizes[0], *losses, sizes[-1]).toDF(*DOWNLOAD, *names).distinct()
 
 
 def is_valid_record() -> Column:
     """Whether a record has a real date and a readable close."""
     return F.col("trade_date").isNotNull() & F.col("close_px").isNotNull()
+
+
+def _records() -> Column:
+    return F.regexp_extract_all("body", F.lit(_RECORD), 1)
+
+
+def _close_text(record: Column) -> Column:
+    """The close as written, or null if the record is too short to have one."""
+    through_close = F.substring_index(record, "|", _CLOSE_FIELD + 1)
+    is_complete = F.substring_index(record, "|", _CLOSE_FIELD) != record
+    return F.when(is_complete, F.substring_index(through_close, "|", -1))

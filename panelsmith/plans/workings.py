@@ -34,7 +34,7 @@ def listing_pages_read(spark: SparkSession, data_dir: str) -> DataFrame:
 def valid_chart_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable chart record with its position, before repeated days are settled."""
     pages = Landing(spark, data_dir).read("chart_pages")
-    return charts.chart_records(pages).where(charts.is_valid_record()).drop("is_short")
+    return charts.chart_records(pages).where(charts.is_valid_record()).distinct()
 
 
 def summary_headings(spark: SparkSession, data_dir: str) -> DataFrame:
