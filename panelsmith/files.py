@@ -29,6 +29,17 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file, and return its full address. Fails if one is there already."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    return system.makeQualified(location).toString()
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application exits."""
     system, location = _locate(spark, path)
