@@ -34,6 +34,7 @@ _EMBEDDING_SIZE = 4
 _N_INPUTS = 2 * _EMBEDDING_SIZE + 5
 _N_HIDDEN = 12
 _PRIOR_DOCS = 8
+_EVIDENCE_NOISE = 0.25
 _N_STEPS = 150
 _DOCS_PER_CLASS = 16
 _WINDOWS_AT_ONCE = 512
@@ -165,7 +166,7 @@ def fit(sample: Sample, n_steps: int = _N_STEPS, seed: int = 0) -> ToxicityModel
     optimiser = Adam(model.weights)
     for step in range(n_steps):
         batch = [[words.of(i) for i in random.choice(texts, _DOCS_PER_CLASS)] for texts in classes]
-        gradients = _learn_from(model, batch, features, evidence)
+        gradients = _learn_from(model, batch, features, evidence, random)
         optimiser.step(gradients, rate=0.03 * min(1, 2 - 2 * step / n_steps))
     model.weights["offset"] += np.log(share / (1 - share))
     return model
@@ -205,6 +206,7 @@ def _learn_from(
     batch: list[list[np.ndarray]],
     features: _Features,
     evidence: list[np.ndarray],
+    random: np.random.Generator,
 ) -> gru.Weights:
     """Update the embeddings from some clean and some toxic texts, and return the other gradients."""
     vocabulary, ids, inputs = [], [], []
@@ -215,6 +217,8 @@ def _learn_from(
         inputs.append(model.inputs(features.take(used), table))
     vocabulary, ids, inputs = map(np.concatenate, (vocabulary, ids, inputs))
     bounds = arrays.bounds_of([len(text) for texts in batch for text in texts])
+    # Noise leaves a margin above the chance evidence that a long clean text is sure to hold.
+    inputs[:, 2 * _EMBEDDING_SIZE :] *= random.lognormal(0, _EVIDENCE_NOISE, (len(inputs), 1))
 
     _, starts, ends = _worst_windows(model.weights, inputs, ids, bounds)
     read, live = _window_words(ids, starts, ends)
