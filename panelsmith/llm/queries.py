@@ -9,11 +9,30 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.llm import exact_dedup, packing, simhash, substring_dedup, tokens, toxicity
+from panelsmith.llm import (
+    embedding_dedup,
+    exact_dedup,
+    html_extraction,
+    language_id,
+    packing,
+    piece_sampling,
+    simhash,
+    substring_dedup,
+    tokens,
+    toxicity,
+    url_filter,
+)
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -70,5 +89,40 @@ def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the ``URL_RULES`` allow each page, and which of them says so."""
+    listed = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    index = url_filter.build_index(spark.tvf.inline(listed).toDF("host", "path", "verdict"))
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(urls, index).drop("url")
+
+
+def sampled_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """A sampled segmentation of each document, checked by decoding it."""
+    vocabulary = piece_sampling.Vocabulary.read(_vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
+    sampled = piece_sampling.sample_pieces(read_table(spark, data_dir, "documents"), vocabulary)
+    return sampled.withColumn("n_pieces", F.array_size("ids"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out documents."""
+    docs = read_table(spark, data_dir, "documents")
+    found = language_id.identify_languages(docs, language_id.train(docs.where(~held_out())))
+    return found.select("doc_id", held_out(), "lang_pred", "score")
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article on each page."""
+    texts = html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's group of near copies, and whether it is the one that stays."""
+    return embedding_dedup.near_copy_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
