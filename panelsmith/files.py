@@ -1,5 +1,8 @@
 """File operations on any file system that Spark can read."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,18 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def address(spark: SparkSession, path: str) -> str:
+    """The path in full, so that two spellings of it compare equal."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files under a folder."""
     system, location = _locate(spark, path)
@@ -29,15 +44,38 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
-    """Create a file, and return its full address. Fails if one is there already."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, update: bool = False) -> str:
+    """Write a small file and return its ``address``. Only an update may find one there already."""
+    system, location = _locate(spark, path)
+    stream = system.create(location, update)
     try:
         stream.write(content)
     finally:
         stream.close()
-    return system.makeQualified(location).toString()
+    return address(spark, path)
+
+
+@contextmanager
+def short_lived_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a new folder, and remove it again at the end of the block."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    try:
+        yield
+    finally:
+        system.delete(location, True)
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -19,7 +19,10 @@ _MAX_SLICES = 2**16
 # A shard of ``fan_out`` gives one slice of output if each of its rows has this many partners.
 _TYPICAL_PARTNERS = 1000
 
+HOT_KEYS_SETTING = "spark.panelsmith.hotKeys"
+_DEFAULT_HOT_KEYS = 20_000
 _MAX_BROADCAST_KEYS = 1_000_000
+_MAX_BROADCAST_BYTES = 64 << 20
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -27,6 +30,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
 
 
+def hot_keys(spark: SparkSession) -> int:
+    """How many of a join's heaviest keys get special treatment."""
+    return int(spark.conf.get(HOT_KEYS_SETTING, str(_DEFAULT_HOT_KEYS)))
+
+
 class Running(NamedTuple):
     """An aggregate whose results over two stretches of rows can be combined."""
 
@@ -192,7 +200,7 @@ def fan_out(
     Both sides have the column ``size``, which says how many ``rows`` share the key. A large key's
     rows are dealt into shards, and only its partners are repeated, once per shard.
     """
-    n_shards = F.ceil(F.col(size) / max(1, slice_rows(rows.sparkSession) // _TYPICAL_PARTNERS))
+    n_shards = F.ceil(F.col(size) / _shard_rows(rows.sparkSession))
     dealt = rows.withColumn("_shard", F.pmod(F.xxhash64(row_key), n_shards))
     repeated = partners.withColumn("_shard", F.explode(F.sequence(F.lit(0), n_shards - 1)))
     shard_keys = [*keys, "_shard"]
@@ -200,6 +208,54 @@ def fan_out(
     return left.join(right, shard_keys).drop("_shard")
 
 
+def sharded_join(
+    rows: DataFrame,
+    partners: DataFrame,
+    keys: Sequence[str],
+    row_key: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """An inner or left join in which one key, such as a popular ticker, may hold most of the rows.
+
+    The heaviest keys are counted and broadcast, a fixed number at most. Their rows are dealt into
+    shards by ``row_key``, and only their partners are repeated. The rows are read twice.
+    """
+    spark, keys = rows.sparkSession, list(keys)
+    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _shard_rows(spark)).alias("_n_shards"))
+    heavy = counts.where("_n_shards > 1").orderBy(F.desc("_n_shards"), *keys)
+    hot, n_shards = F.broadcast(heavy.limit(hot_keys(spark))), F.greatest("_n_shards", F.lit(1))
+
+    def sharded(side: DataFrame, shard: Column) -> DataFrame:
+        return side.join(hot, keys, "left").withColumn("_shard", shard).drop("_n_shards")
+
+    dealt = sharded(rows, F.pmod(F.xxhash64(*row_key), n_shards))
+    repeated = sharded(partners, F.explode(F.sequence(F.lit(0), n_shards - 1)))
+    return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard")
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: str | list[str],
+    weight: str,
+    max_row_bytes: int = 256,
+    max_keys: int | None = None,
+) -> DataFrame:
+    """Left-join a table with one row per key, where one key may hold most of the rows.
+
+    The column ``weight`` of the table says how heavy each key is in ``rows``. The heaviest keys, a
+    fixed number of them, are broadcast, so their rows stay where they are and no key that is
+    shuffled can hold more than one part in that number. Both sides may be read twice. ``max_keys``,
+    a known bound on the table's rows, spares counting them.
+    """
+    n_hot = min(hot_keys(rows.sparkSession), max(1, _MAX_BROADCAST_BYTES // max_row_bytes))
+    if (table.count() if max_keys is None else max_keys) <= n_hot:
+        return rows.join(F.broadcast(table), keys, "left")
+    hot = F.broadcast(materialize(table.orderBy(F.desc(weight)).limit(n_hot)))
+    cold = rows.join(hot, keys, "left_anti").join(table, keys, "left")
+    return rows.join(hot, keys).unionByName(cold)
+
+
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows with one of the keys if those are few enough to broadcast, else all rows.
 
@@ -211,6 +267,10 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def _shard_rows(spark: SparkSession) -> int:
+    return max(1, slice_rows(spark) // _TYPICAL_PARTNERS)
+
+
 def _sampling_step(rows_per_slice: int) -> int:
     return max(1, rows_per_slice // _SAMPLES_PER_SLICE)
 

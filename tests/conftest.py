@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from panelsmith.operators.skew import SLICE_ROWS_SETTING
+from panelsmith.operators.skew import HOT_KEYS_SETTING, SLICE_ROWS_SETTING
 from panelsmith.session import start_session
 from tests.support import session_conf
 
@@ -35,5 +35,5 @@ def data_root() -> Path:
 @pytest.fixture
 def tiny_slices(spark):
     """Make groups of a few dozen rows count as too large for one task."""
-    with session_conf(spark, {SLICE_ROWS_SETTING: "8"}):
+    with session_conf(spark, {SLICE_ROWS_SETTING: "8", HOT_KEYS_SETTING: "3"}):
         yield
