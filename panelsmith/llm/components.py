@@ -5,8 +5,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.llm.tables import look_up, store
-from panelsmith.operators.skew import slice_rows
+from panelsmith.llm.tables import store
+from panelsmith.operators.skew import look_up, slice_rows
 
 
 class Forest:

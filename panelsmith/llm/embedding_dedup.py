@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm.arrays import bounds_of
 from panelsmith.llm.components import Forest, with_component_ids
-from panelsmith.llm.tables import in_tasks, look_up, store
+from panelsmith.llm.tables import in_tasks, store
+from panelsmith.operators.skew import look_up
 from panelsmith.sources.landing import empty_table
 
 THRESHOLD = 0.95

@@ -8,7 +8,8 @@ straight through, and only the others are shuffled and grouped by SHA-256.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.llm.tables import look_up, store, text_bytes
+from panelsmith.llm.tables import store, text_bytes
+from panelsmith.operators.skew import look_up
 
 MAX_BROADCAST_WORDS = 4_000_000
 _ROWS_PER_WORD = 2

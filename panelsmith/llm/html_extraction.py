@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm import arrays
 from panelsmith.llm.page_tokens import Element, Token, page_tokens
-from panelsmith.llm.tables import look_up, store, valid_text
+from panelsmith.llm.tables import store, valid_text
 from panelsmith.llm.url_filter import url_parts
+from panelsmith.operators.skew import look_up
 
 # Being on this share of the pages bounds a template to twenty times the tokens of an average page.
 MIN_SHARE_OF_PAGES = 0.05

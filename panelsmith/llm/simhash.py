@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm.arrays import ranges, slices
 from panelsmith.llm.components import Forest, with_component_ids
-from panelsmith.llm.tables import in_tasks, look_up, store, text_bytes
+from panelsmith.llm.tables import in_tasks, store, text_bytes
+from panelsmith.operators.skew import look_up
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from panelsmith.llm import arrays
 from panelsmith.llm.anchors import PASSAGE, excerpts, shared_passages
 from panelsmith.llm.induced_sort import permuted_common_prefixes, suffix_array
-from panelsmith.llm.tables import in_tasks, look_up, store, text_bytes
+from panelsmith.llm.tables import in_tasks, store, text_bytes
+from panelsmith.operators.skew import look_up
 
 WINDOW = 50
 SHARD_BYTES = 1 << 20

@@ -5,10 +5,6 @@ from pyspark.sql import functions as F
 
 from panelsmith.scratch import materialize
 
-HOT_KEYS_SETTING = "spark.panelsmith.hotKeys"
-_DEFAULT_HOT_KEYS = 20_000
-_MAX_BROADCAST_BYTES = 64 << 20
-
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,21 +36,3 @@ def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(n_tasks, cores), *keys).groupBy(*keys)
-
-
-def look_up(
-    rows: DataFrame, table: DataFrame, key: str, weight: str, max_row_bytes: int = 256
-) -> DataFrame:
-    """Left-join a table with one row per key, where one key may hold most of the rows.
-
-    The column ``weight`` of the table says how heavy each key is in ``rows``. The heaviest keys, a
-    fixed number of them, are broadcast, so their rows stay where they are and no key that is
-    shuffled can hold more than one part in that number. Both sides are read twice: store them.
-    """
-    n_hot = int(rows.sparkSession.conf.get(HOT_KEYS_SETTING, str(_DEFAULT_HOT_KEYS)))
-    n_hot = min(n_hot, max(1, _MAX_BROADCAST_BYTES // max_row_bytes))
-    if table.count() <= n_hot:
-        return rows.join(F.broadcast(table), key, "left")
-    hot = F.broadcast(store(table.orderBy(F.desc(weight), key).limit(n_hot)))
-    cold = rows.join(hot, key, "left_anti").join(table, key, "left")
-    return rows.join(hot, key).unionByName(cold)
