@@ -1,17 +1,16 @@
 """Plausible value ranges, found by repeatedly removing values far from their group's mean."""
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import math
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.operators.skew import slice_rows
+from panelsmith.operators.skew import look_up
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import MARKET_COLUMN
 
-_RESULT = (
-    "market string, metric string, freq string, period_label string, "
-    "n_values bigint, n_kept bigint, n_rounds int, kept_min double, kept_max double"
-)
+_RESULT = [*MARKET_COLUMN, "n_values", "n_kept", "n_rounds", "kept_min", "kept_max"]
 
 # One odd value among ten lies exactly three deviations out. Float error must not push it over.
 _BOUNDARY_SLACK = 1 + 1e-12
@@ -20,53 +19,48 @@ _BOUNDARY_SLACK = 1 + 1e-12
 def trimmed_ranges(cells: DataFrame, deviations: float = 3.0, max_passes: int = 10) -> DataFrame:
     """Per market, metric and label: what is left once no value is so many deviations out.
 
-    A group that fits a task does all its passes there. Larger ones make each pass as a distributed
-    aggregation.
+    What remains of a group is always an interval, so the state is one row per group, and each pass
+    is an aggregation over the groups that have not settled.
     """
-    reach = deviations * _BOUNDARY_SLACK
     values = materialize(cells.select(*MARKET_COLUMN, "cell_value"))
-    is_large = F.col("n_kept") > slice_rows(cells.sparkSession)
-    large = materialize(_describe(values).where(is_large))
-    small = _trim_in_tasks(values.join(large, MARKET_COLUMN, "left_anti"), reach, max_passes)
-    return small.unionByName(_trim_in_passes(values, large, reach, max_passes))
+    groups = materialize(_ranges(values, F.count("*"), pass_no=0))
+    beside = partial(look_up, values, keys=MARKET_COLUMN, weight="n_values", max_keys=groups.count())
+    in_range = F.col("cell_value").between(F.col("kept_min"), F.col("kept_max"))
+
+    def with_moments(ranges: DataFrame) -> DataFrame:
+        kept = beside(ranges).where(in_range).groupBy(*_RESULT)
+        return kept.agg(F.avg(_place()).alias("mean"), F.stddev_pop(_place()).alias("deviation"))
+
+    mean, radius = F.col("mean"), deviations * _BOUNDARY_SLACK * F.col("deviation")
+    has_outlier = (radius > 0) & (F.greatest(mean, 1 - mean) > radius)
+    state = materialize(with_moments(groups))
+    for pass_no in range(1, max_passes + 1):
+        if state.where(has_outlier).isEmpty():
+            break
+        staying = beside(state).where(has_outlier & in_range & (F.abs(_place() - mean) <= radius))
+        trimmed = _ranges(staying, F.max("n_values"), pass_no)
+        settled = state.where(~has_outlier)
+        # Settled groups are listed without a range, so that a large one is still known as hot.
+        listed = trimmed.unionByName(settled.select(*MARKET_COLUMN, "n_values"), True)
+        state = materialize(settled.unionByName(with_moments(listed)))
+    return state.select(*_RESULT)
 
 
-def _describe(values: DataFrame) -> DataFrame:
+def _ranges(values: DataFrame, n_values: Column, pass_no: int) -> DataFrame:
     return values.groupBy(*MARKET_COLUMN).agg(
+        n_values.alias("n_values"),
         F.count("*").alias("n_kept"),
+        F.lit(pass_no).alias("n_rounds"),
         F.min("cell_value").alias("kept_min"),
         F.max("cell_value").alias("kept_max"),
-        F.avg("cell_value").alias("mean"),
-        F.stddev_pop("cell_value").alias("deviation"),
     )
 
 
-def _trim_in_passes(values: DataFrame, groups: DataFrame, reach: float, passes: int) -> DataFrame:
-    """What remains of a group is always an interval, so the state is one row per group."""
-    value, mean, radius = F.col("cell_value"), F.col("mean"), reach * F.col("deviation")
-    low, high = F.col("kept_min"), F.col("kept_max")
-    has_outlier = (low < high) & ((mean - low > radius) | (high - mean > radius))
-    state = groups.withColumns({"n_values": F.col("n_kept"), "n_rounds": F.lit(0)})
-    for pass_no in range(1, passes + 1):
-        unsettled = state.where(has_outlier)
-        if unsettled.isEmpty():
-            break
-        stays = value.between(low, high) & (F.abs(value - mean) <= radius)
-        trimmed = _describe(values.join(unsettled, MARKET_COLUMN).where(stays))
-        counters = unsettled.select(*MARKET_COLUMN, "n_values", F.lit(pass_no).alias("n_rounds"))
-        advanced = trimmed.join(counters, MARKET_COLUMN)
-        state = materialize(state.where(~has_outlier).unionByName(advanced))
-    return state.drop("mean", "deviation")
-
+def _place() -> Column:
+    """Where a value lies in its group's range, from 0 to 1.
 
-def _trim_in_tasks(values: DataFrame, reach: float, passes: int) -> DataFrame:
-    def trim(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        kept, n_passes = group["cell_value"].sort_values().to_numpy(), 0
-        while n_passes < passes and kept[0] < kept[-1]:
-            is_outlier = abs(kept - kept.mean()) > reach * kept.std()
-            if not is_outlier.any():
-                break
-            kept, n_passes = kept[~is_outlier], n_passes + 1
-        return pd.DataFrame([(*key, len(group), len(kept), n_passes, kept[0], kept[-1])])
-
-    return values.groupBy(*MARKET_COLUMN).applyInPandas(trim, _RESULT)
+    On this scale squares cannot overflow, and a large common offset costs no precision.
+    """
+    scale = F.when(F.col("kept_max") - F.col("kept_min") < math.inf, 1.0).otherwise(0.5)
+    value, low, high = (scale * F.col(name) for name in ("cell_value", "kept_min", "kept_max"))
+    return F.when(low < high, (value - low) / (high - low)).otherwise(0.0)
