@@ -16,10 +16,15 @@ from panelsmith.sources.releases import Output
 def peer_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, stored_path: str | None = None
 ) -> DataFrame:
-    """Publish the ``centres`` of eight styles per market, and return every company-year's style."""
+    """Publish the ``centres`` of eight styles per market, and return every company-year's style.
+
+    The table ``convergence`` says for each market whether the search settled.
+    """
     points = materialize(ranked_points(company_cells(spark, data_dir, stored_path)))
     model = styles.learn_styles(points)
-    Output(spark, out_dir).publish(centres=styles.style_centres(model))
+    Output(spark, out_dir).publish(
+        centres=styles.style_centres(model), convergence=styles.convergence(points, model)
+    )
     return styles.assign_styles(points, model)
 
 

@@ -13,8 +13,7 @@ from panelsmith.vocabulary import COMPANY_YEAR
 FIRST_HELD_OUT_YEAR = 2023
 FEATURES = ["roe_level", "past_roe_level", "roa_level", "is_losing", "past_loss_share"]
 
-# With too few examples of either outcome to learn from, a lower ROE simply means a higher risk.
-_MIN_OUTCOMES = 10
+# Unless both outcomes occur nothing can be learned, and a lower ROE simply means a higher risk.
 _UNTRAINED = {"intercept": -1.0, **dict.fromkeys(FEATURES, 0.0), "roe_level": -3.0}
 
 _SCORE_BINS = 10_000
@@ -50,11 +49,11 @@ def loss_examples(company_cells: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame) -> DataFrame:
-    """The model as a table of one row: the ``intercept`` and a weight for each feature."""
+    """The model as one row: the ``intercept``, a weight for each feature, and ``is_trained``."""
     known = examples.where(~F.col("is_held_out") & F.col("next_loss").isNotNull())
     n_outcomes = known.agg(F.count_if("next_loss"), F.count_if(~F.col("next_loss"))).collect()[0]
-    weights = _UNTRAINED
-    if min(n_outcomes) >= _MIN_OUTCOMES:
+    weights, is_trained = _UNTRAINED, all(n_outcomes)
+    if is_trained:
         training = known.select(
             array_to_vector(F.array(*FEATURES)).alias("features"),
             F.col("next_loss").cast("double").alias("label"),
@@ -62,7 +61,8 @@ def train(examples: DataFrame) -> DataFrame:
         penalty = 2.0 / sum(n_outcomes)
         fit = LogisticRegression(regParam=penalty, maxIter=30, tol=1e-4).fit(training)
         weights = dict(zip(_UNTRAINED, np.r_[fit.intercept, fit.coefficients.toArray()].tolist()))
-    columns = [F.lit(weight).alias(name) for name, weight in weights.items()]
+    fields = weights | {"is_trained": is_trained, "n_examples": sum(n_outcomes)}
+    columns = [F.lit(value).alias(name) for name, value in fields.items()]
     return examples.sparkSession.range(1, numPartitions=1).select(*columns)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.models.points import AXES
+from panelsmith.operators.skew import look_up
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import COMPANY_YEAR
 
@@ -21,24 +22,36 @@ _RESTARTS = 4
 _HISTOGRAM_STEPS = 40
 _MAX_STEPS = 50
 _SETTLED_SHARE = 0.025
+_MODEL_ROW_BYTES = 2048
 
 
-def learn_styles(points: DataFrame) -> DataFrame:
+def learn_styles(points: DataFrame, max_steps: int = _MAX_STEPS) -> DataFrame:
     """One row per market: the ``centres`` that assign points, and each cluster's ``means``.
 
-    A market is settled when hardly any point is nearer to another cluster's mean than to its own,
-    and it has all its clusters or no point that could start another.
+    The search ends when every market has settled, or after ``max_steps``: see ``convergence``.
     """
     model = _step(points, materialize(_histogram_centres(points)))
-    for _ in range(_MAX_STEPS):
-        if _is_settled(points, model):
+    for _ in range(max_steps):
+        if convergence(points, model).where("NOT is_settled").isEmpty():
             break
         with_one_more = F.array_append("means", F.col("farthest.place"))
         centres = F.when(_lacks_cluster(), with_one_more).otherwise(F.col("means"))
-        model = _step(points, model.select("market", centres.alias("centres")))
+        model = _step(points, model.select("market", "n_points", centres.alias("centres")))
     return model
 
 
+def convergence(points: DataFrame, model: DataFrame) -> DataFrame:
+    """Each market's ``restless_share`` of points, and whether it ``is_settled``.
+
+    It is when hardly any point is nearer to another cluster's mean than to its own, and it has all
+    its clusters or no point that could start another.
+    """
+    restless = (_nearest("centres") != _nearest("means")) | _lacks_cluster()
+    markets = _beside(points, model).groupBy("market")
+    shares = markets.agg(F.avg(restless.cast("int")).alias("restless_share"))
+    return shares.withColumn("is_settled", F.col("restless_share") <= _SETTLED_SHARE)
+
+
 def style_centres(model: DataFrame) -> DataFrame:
     """The mean and size of every cluster."""
     clusters = model.select("market", "sizes", F.posexplode("means").alias("cluster_no", "mean"))
@@ -48,14 +61,14 @@ def style_centres(model: DataFrame) -> DataFrame:
 
 def assign_styles(points: DataFrame, model: DataFrame) -> DataFrame:
     """Each point's ``cluster_no`` and its ``distance`` from that cluster's mean."""
-    assigned = points.join(model, "market").withColumn("cluster_no", _nearest("centres"))
+    assigned = _beside(points, model).withColumn("cluster_no", _nearest("centres"))
     distance = F.sqrt(_squared_distance(F.get("means", "cluster_no")))
     return assigned.select(*COMPANY_YEAR, "cluster_no", distance.alias("distance"))
 
 
 def _step(points: DataFrame, centres: DataFrame) -> DataFrame:
     """Assign all points to the centres, drop centres that get none, and take the means."""
-    assigned = points.join(centres, "market").withColumn("cluster_no", _nearest("centres"))
+    assigned = _beside(points, centres).withColumn("cluster_no", _nearest("centres"))
     assigned = assigned.withColumn("centre", F.get("centres", "cluster_no"))
     offset = _squared_distance(F.col("centre")).alias("offset")
     clusters = assigned.groupBy("market", "cluster_no", "centre").agg(
@@ -68,16 +81,14 @@ def _step(points: DataFrame, centres: DataFrame) -> DataFrame:
         listed["centre"].alias("centres"),
         listed["mean"].alias("means"),
         listed["size"].alias("sizes"),
+        F.sum("size").alias("n_points"),
         F.max("farthest").alias("farthest"),
     )
     return materialize(model)
 
 
-def _is_settled(points: DataFrame, model: DataFrame) -> bool:
-    restless = (_nearest("centres") != _nearest("means")) | _lacks_cluster()
-    markets = points.join(model, "market").groupBy("market")
-    shares = markets.agg(F.avg(restless.cast("int")).alias("restless"))
-    return shares.where(F.col("restless") > _SETTLED_SHARE).isEmpty()
+def _beside(points: DataFrame, model: DataFrame) -> DataFrame:
+    return look_up(points, model, "market", "n_points", _MODEL_ROW_BYTES)
 
 
 def _lacks_cluster() -> Column:
@@ -120,7 +131,7 @@ def _histogram_centres(points: DataFrame) -> DataFrame:
 
         attempts = [attempt() for _ in range(_RESTARTS)]
         best = min(attempts, key=lambda centres: weights @ offsets(centres).min(axis=1))
-        return pd.DataFrame([(*key, [dict(zip(AXES, centre)) for centre in best])])
+        return pd.DataFrame([(*key, weights.sum(), [dict(zip(AXES, centre)) for centre in best])])
 
     cell = sum(
         F.floor(F.col(axis) * _CELLS_PER_AXIS) * _CELLS_PER_AXIS**i for i, axis in enumerate(AXES)
@@ -130,5 +141,5 @@ def _histogram_centres(points: DataFrame) -> DataFrame:
     )
     place = ", ".join(f"{axis}: double" for axis in AXES)
     return histogram.groupBy("market").applyInPandas(
-        fit, f"market string, centres array<struct<{place}>>"
+        fit, f"market string, n_points bigint, centres array<struct<{place}>>"
     )

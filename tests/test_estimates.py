@@ -81,6 +81,7 @@ def test_styles_are_tight_and_stable(spark, tmp_path):
     result = models.peer_clusters(spark, land(tmp_path, stored_cells=stored), out)
     assigned = {(m, t): (c, d) for m, _, t, c, d in rows_of(result)}
     centres = Output(spark, out).latest().read("centres")
+    assert Output(spark, out).latest().read("convergence").where("is_settled").count() == 3
     assert [assigned["XX", f"T{number}"][1] for number in range(3)] == [0, 0, 0]
 
     for market in ("US", "KR"):
@@ -139,9 +140,21 @@ def test_later_values_never_change_a_forecast(spark, tmp_path):
 
 def test_forecast_without_training_examples_still_gives_probabilities(spark, tmp_path):
     stored = sheet(1, {"LOW": {"2024": -1e300}, "HIGH": {"2024": 0.3}}, "ROE")
-    scores = models.loss_forecast(spark, land(tmp_path, stored_cells=stored))
+    out = str(tmp_path / "out")
+    scores = models.loss_forecast(spark, land(tmp_path, stored_cells=stored), out)
     p_loss = dict(rows_of(scores, "ticker", "p_loss"))
     assert 0 < p_loss["HIGH"] < p_loss["LOW"] < 1
+    assert rows_of(Output(spark, out).latest().read("model"), "is_trained") == [(False,)]
+
+
+def test_forecast_learns_from_one_example_of_each_outcome(spark, tmp_path):
+    stored = sheet(1, {"A": {"2020": 0.3, "2024": 0.3}, "B": {"2020": 0, "2024": 0}}, "ROE")
+    stored += sheet(1, {"A": {"2021": -1}, "B": {"2021": 1}})
+    out = str(tmp_path / "out")
+    scores = models.loss_forecast(spark, land(tmp_path, stored_cells=stored), out)
+    p_loss = dict(rows_of(scores, "ticker", "p_loss"))
+    assert p_loss["A"] > p_loss["B"]
+    assert rows_of(Output(spark, out).latest().read("model"), "is_trained") == [(True,)]
 
 
 def test_gaps_are_estimated_by_the_best_method_at_hand(spark):
