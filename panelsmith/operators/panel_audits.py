@@ -13,14 +13,17 @@ def identity_breaks(cells: DataFrame, factor: float = 10.0) -> DataFrame:
     """The companies and periods whose stored PBR is not within a factor of PER times ROE.
 
     By definition the two are equal. Differing vintages and share counts move them a little apart;
-    a misplaced decimal point or a percentage typed as a fraction moves them a hundredfold.
+    a misplaced decimal point or a percentage typed as a fraction moves them a hundredfold. Zero
+    agrees only with zero; where the implied PBR is zero, the ``mismatch`` is null.
     """
     row = [*INDEX, "freq", "ticker", "period_label"]
     is_one_quarters_roe = (F.col("market") == US) & (F.col("freq") == QUARTERLY)
     implied = F.col("per") * as_fraction("roe") * F.when(is_one_quarters_roe, 4).otherwise(1)
     ratios = ratio_columns(cells, row, ["roe", "per", "pbr"]).withColumn("implied_pbr", implied)
-    compared = ratios.withColumn("mismatch", F.try_divide("pbr", "implied_pbr"))
-    return compared.where(~F.col("mismatch").between(1 / factor, factor))
+    sizes = F.abs("pbr"), F.abs("implied_pbr")
+    differs = (sizes[0] > factor * sizes[1]) | (sizes[1] > factor * sizes[0])
+    breaks = ratios.where(differs | (F.signum("pbr") != F.signum("implied_pbr")))
+    return breaks.withColumn("mismatch", F.try_divide("pbr", "implied_pbr"))
 
 
 def misspelt_members(departed: DataFrame, members: DataFrame) -> DataFrame:

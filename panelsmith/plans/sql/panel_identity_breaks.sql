@@ -7,4 +7,4 @@ FROM stored_panel_load r
 JOIN stored_panel_load e USING (market, index_id, freq, ticker, period_label)
 JOIN stored_panel_load b USING (market, index_id, freq, ticker, period_label)
 WHERE r.metric = 'ROE' AND e.metric = 'PER' AND b.metric = 'PBR'
-    AND (mismatch < 0.1::DOUBLE OR mismatch > 10)
+    AND (mismatch < 0.1::DOUBLE OR mismatch > 10 OR implied_pbr = 0 AND pbr <> 0)

@@ -62,6 +62,17 @@ def test_percentage_in_a_panel_of_fractions_breaks_the_identity(spark, tmp_path)
     assert_rows(breaks.select("market", "ticker", "mismatch"), [("US", "A", 0.01)])
 
 
+def test_zero_agrees_only_with_zero(spark, tmp_path):
+    ratios = {"ROE": (0, 0.1, None), "PER": (20, 20, 20), "PBR": (2, 0, 2)}
+    stored = [
+        cell
+        for metric, values in ratios.items()
+        for cell in sheet(1, {t: {"2024": value} for t, value in zip("ABC", values)}, metric)
+    ]
+    breaks = panels.panel_identity_breaks(spark, land(tmp_path, stored_cells=stored))
+    assert_rows(breaks.select("ticker", "implied_pbr", "mismatch"), [("A", 0, None), ("B", 2, 0)])
+
+
 def test_history_stored_under_a_dotted_symbol_is_found(spark, tmp_path):
     stored = sheet(1, {"ab.c": {"2023": 0, "2024": None}, "GONE.B": {"2023": 1}})
     data = land(tmp_path, symbol_pages=[symbol_page(1, RUN_1, ["AB.C"])], stored_cells=stored)
