@@ -55,6 +55,12 @@ def corrected(observations: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
+def seen_at_midnight(observations: DataFrame, fields: list[str], since: date) -> DataFrame:
+    """Only the observations that a lookup at 00:00 on some day from ``since`` on can find."""
+    day = F.greatest(known_from(F.col("local_ts")), F.lit(since))
+    return daily_series(observations, ["ticker"], day, fields).select("ticker", "observation.*")
+
+
 def midnight_series(
     observations: DataFrame, fields: list[str], days: DataFrame, since: date
 ) -> DataFrame:

@@ -35,11 +35,19 @@ SCHEMAS = {
         "cell_id bigint, market string, index_id bigint, metric string, freq string, "
         "ticker string, period_label string, cell_value double"
     ),
+    "corporate_actions": "action_id bigint, ticker string, effective_date date, split_ratio double",
+    "cell_dates": "cell_id bigint, recorded_on date",
+    "cell_corrections": (
+        "correction_id bigint, market string, index_id bigint, metric string, freq string, "
+        "ticker string, period_label string, new_value double, review_status string, reason string"
+    ),
 }
 
 # Tables that a deployment may not have. Without any other table a job stops.
 OPTIONAL_TABLES = {
+    "cell_dates",
     "code_cache",
+    "corporate_actions",
     "price_bars",
     "profile_pages",
     "share_counts",
@@ -64,12 +72,13 @@ class Landing:
         """The same tables with only the rows of these run dates; the filter reaches the scans."""
         return replace(self, run_dates=tuple(run_dates))
 
-    def read(self, table: str) -> DataFrame:
-        """A table under its declared schema. A damaged file stops the job."""
-        if table in OPTIONAL_TABLES and not files.exists(self.spark, self.path(table)):
+    def read(self, table: str, path: str | None = None) -> DataFrame:
+        """A table, here or at another path, under its declared schema. Damage stops the job."""
+        path = path or self.path(table)
+        if table in OPTIONAL_TABLES and not files.exists(self.spark, path):
             return empty_table(self.spark, SCHEMAS[table])
         reader = self.spark.read.schema(SCHEMAS[table]).option("ignoreCorruptFiles", False)
-        rows = reader.parquet(self.path(table))
+        rows = reader.parquet(path)
         if self.run_dates is not None and "run_date" in rows.columns:
             return rows.where(F.col("run_date").isin(list(self.run_dates)))
         return rows
@@ -81,9 +90,11 @@ class Landing:
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
         """The files of a table as a stream, in the order they arrive."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        # Given a plain path, a stream insists on a folder; a pattern matches a single file as well.
-        pattern = self.path("{" + table + "}")
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        path = self.path(table)
+        if files.is_file(self.spark, path):
+            # Given a plain path, a stream insists on a folder; a pattern can match a single file.
+            path = self.path("{" + table + "}")
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
     def cached_codes(self) -> DataFrame:
         """The lines of the KR fallback member lists, from the table and from CSV files."""

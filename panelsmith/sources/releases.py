@@ -117,4 +117,5 @@ def read_parts(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFr
     """The rows of any number of tables with the same schema."""
     if not paths:
         return empty_table(spark, schema)
-    return spark.read.schema(schema).option("ignoreCorruptFiles", False).parquet(*paths)
+    reader = spark.read.schema(schema).options(ignoreCorruptFiles=False, recursiveFileLookup=True)
+    return reader.parquet(*paths)

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators.frames import stack
 from panelsmith.operators.pages import answered
-from panelsmith.operators.skew import narrowed_to
 from panelsmith.operators.universe import Universe, us_runs
 from panelsmith.sources.landing import use_all_cores
-from panelsmith.streaming.upserts import UpsertTable, drain, keep_table
+from panelsmith.streaming.upserts import UpsertTable, drain, keep_table, run_dates_of
 
 _FETCH = ["page_kind", "run_date"]
 _COUNTS = ["n_requests", "n_no_answer", "n_client_errors", "n_server_errors", "n_empty"]
@@ -31,6 +30,7 @@ REQUESTS = UpsertTable(
     "requests",
     "page_kind string, run_date date, target string, http_status int, is_empty boolean",
     DataFrame.distinct,
+    by_run_date=True,
 )
 FETCH_HEALTH = UpsertTable(
     "fetch_health",
@@ -63,12 +63,12 @@ def keep_fetch_health(
     """Keep counts of requests, errors and empty answers per page kind and run date.
 
     A ledger of the requests seen makes a redelivered page count once. Each batch recounts its own
-    kinds and dates from the ledger; counts only grow, so the greatest is the current one.
+    run dates, and reads no others; counts only grow, so the greatest is the current one.
     """
 
     def apply_batch(requests: DataFrame, _: int) -> None:
-        touched = REQUESTS.upsert(requests, out_dir).select(*_FETCH).distinct()
-        seen = narrowed_to(REQUESTS.read(requests.sparkSession, out_dir), touched)
+        touched = run_dates_of(REQUESTS.upsert(requests, out_dir))
+        seen = REQUESTS.read(requests.sparkSession, out_dir, touched)
         FETCH_HEALTH.upsert(_count_outcomes(seen), out_dir)
 
     streams = [

@@ -1,16 +1,18 @@
 """Company panels filled from the streams of downloads. The earliest run with a value wins."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.operators import feeds, statements, summaries
 from panelsmith.operators.cells import by_metric, fresh_rows
 from panelsmith.operators.skew import narrowed_to
-from panelsmith.scratch import materialize
+from panelsmith.scratch import materialize, materialized
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import SCHEMAS, use_all_cores
-from panelsmith.streaming.upserts import UpsertTable, drain
+from panelsmith.streaming.upserts import UpsertTable, drain, run_dates_of
 from panelsmith.vocabulary import DOWNLOAD, KR, US
 
 _CELL = ["ticker", "metric", "freq", "period_label"]
@@ -27,7 +29,7 @@ def _earliest_values(cells: DataFrame) -> DataFrame:
 
 
 def _cells_of_latest_batch(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("ticker").agg(
+    return rows.groupBy(*DOWNLOAD).agg(
         F.max("batch_id").alias("batch_id"), F.max_by("cells", "batch_id").alias("cells")
     )
 
@@ -38,10 +40,10 @@ KR_FAILURES = UpsertTable(
     "ticker string, run_date date, reason string, http_status int",
     DataFrame.distinct,
 )
-US_LINES = UpsertTable("us_lines", SCHEMAS["statement_lines"], DataFrame.distinct)
+US_LINES = UpsertTable("us_lines", SCHEMAS["statement_lines"], DataFrame.distinct, by_run_date=True)
 US_PANEL = UpsertTable(
     "us_panel",
-    f"ticker string, batch_id bigint, cells array<struct<{_CELL_FIELDS}>>",
+    f"ticker string, run_date date, batch_id bigint, cells array<struct<{_CELL_FIELDS}>>",
     _cells_of_latest_batch,
 )
 
@@ -53,17 +55,18 @@ def keep_kr_panel(summary_pages: DataFrame, chart_pages: DataFrame, out_dir: str
     """
 
     def apply_batch(pages: DataFrame, _: int) -> None:
-        tables = materialize(summaries.summary_tables(use_all_cores(pages)))
-        arrived = tables.select(*DOWNLOAD)
-        charts = narrowed_to(chart_pages, arrived)
-        figures = summaries.sound_figures(tables, chart_pages)
-        ratios = summaries.with_completed_ratios(figures, charts)
-        failures = summaries.failures_among(arrived, tables, chart_pages)
-        run_together(
-            pages.sparkSession,
-            lambda: KR_PANEL.upsert(_dated_cells(ratios, KR), out_dir),
-            lambda: KR_FAILURES.upsert(failures, out_dir),
-        )
+        with materialized(summaries.summary_tables(use_all_cores(pages))) as tables:
+            arrived = tables.select(*DOWNLOAD)
+            same_days = chart_pages.where(F.col("run_date").isin(run_dates_of(arrived)))
+            charts = narrowed_to(same_days, arrived)
+            figures = summaries.sound_figures(tables, charts)
+            ratios = summaries.with_completed_ratios(figures, charts)
+            failures = summaries.failures_among(arrived, tables, charts)
+            run_together(
+                pages.sparkSession,
+                lambda: KR_PANEL.upsert(_dated_cells(ratios, KR), out_dir),
+                lambda: KR_FAILURES.upsert(failures, out_dir),
+            )
 
     drain(summary_pages, out_dir, apply_batch)
     return KR_PANEL.read(summary_pages.sparkSession, out_dir)
@@ -80,30 +83,38 @@ def keep_us_panel(
     """Keep the US company panel as statement lines arrive; the other tables are fixed.
 
     A late line can change which item a download uses, or make the download fail, so values can be
-    withdrawn. The lines are therefore kept, and each batch recomputes the tickers that it touches
-    and replaces their rows of the panel.
+    withdrawn. The lines are therefore kept by run date, and each batch recomputes the downloads
+    that it touches and replaces their cells. The feeds are reduced once per start.
     """
 
+    @cache
+    def reduced_feeds() -> list[DataFrame]:
+        bars = feeds.recent_bars(price_bars, settings.as_of)
+        counts = feeds.local_counts(share_counts, settings.shares_start)
+        return [
+            materialize(feeds.seen_at_midnight(feed, fields, settings.first_start))
+            for feed, fields in ((bars, feeds.BAR), (counts, feeds.COUNT))
+        ]
+
     def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        touched = US_LINES.upsert(lines, out_dir).select("ticker").distinct()
-        all_lines = narrowed_to(US_LINES.read(lines.sparkSession, out_dir), touched)
-        accounts = statements.sound_accounts(statements.aligned_accounts(all_lines), vendor_errors)
-        periods = materialize(accounts.where(statements.is_after_cutoff(settings)))
-        observations = [narrowed_to(feed, touched) for feed in (bars, counts)]
-        quoted = feeds.with_quotes(periods, *observations, settings.first_start)
-        cells = _earliest_values(_dated_cells(feeds.with_computed_ratios(quoted), US))
-        cell = F.struct(*[name for name in cells.columns if name != "ticker"])
-        rows = cells.groupBy("ticker").agg(F.collect_list(cell).alias("cells"))
-        replaced = touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        US_PANEL.upsert(replaced.join(rows, "ticker", "left"), out_dir)
-
-    bars = feeds.recent_bars(price_bars, settings.as_of)
-    counts = feeds.local_counts(share_counts, settings.shares_start)
+        touched = US_LINES.upsert(lines, out_dir).select(*DOWNLOAD).distinct()
+        known = narrowed_to(US_LINES.read(spark, out_dir, run_dates_of(touched)), touched)
+        accounts = statements.sound_accounts(statements.aligned_accounts(known), vendor_errors)
+        with materialized(accounts.where(statements.is_after_cutoff(settings))) as periods:
+            observations = [narrowed_to(feed, touched.select("ticker")) for feed in reduced_feeds()]
+            quoted = feeds.with_quotes(periods, *observations, settings.first_start)
+            cells = _dated_cells(feeds.with_computed_ratios(quoted), US)
+            cell = F.struct(*[name for name in cells.columns if name not in DOWNLOAD])
+            rows = cells.groupBy(*DOWNLOAD).agg(F.collect_list(cell).alias("cells"))
+            replaced = touched.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            US_PANEL.upsert(replaced.join(rows, DOWNLOAD, "left"), out_dir)
+
+    spark = statement_lines.sparkSession
     drain(statements.measure_lines(statement_lines), out_dir, apply_batch)
-    return US_PANEL.read(statement_lines.sparkSession, out_dir).select("ticker", F.inline("cells"))
+    return _earliest_values(US_PANEL.read(spark, out_dir).select("ticker", F.inline("cells")))
 
 
 def _dated_cells(records: DataFrame, market: str) -> DataFrame:
     cells = by_metric(fresh_rows(records.withColumn("market", F.lit(market))))
     filled_on = F.when(F.col("cell_value").isNotNull(), F.col("run_date"))
-    return cells.select(*_CELL, "cell_value", filled_on.alias("filled_run_date"))
+    return cells.select(*_CELL, "run_date", "cell_value", filled_on.alias("filled_run_date"))

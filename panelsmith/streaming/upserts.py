@@ -1,9 +1,11 @@
 """Running a stream into a lasting table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelsmith import files
 from panelsmith.sources.releases import Output, Release, read_parts
@@ -19,28 +21,43 @@ class UpsertTable:
     publishes only its own merged ``changes``, and readers merge those into the last ``snapshot``.
     When ``max_parts`` have piled up they are merged into one ``backlog``, or, once they are a good
     share of the table, into a new snapshot.
+
+    A ledger that batches read back is stored ``by_run_date``, in a folder for each date.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
     max_parts: int = 8
+    by_run_date: bool = False
 
     def upsert(self, rows: DataFrame, out_dir: str) -> DataFrame:
         """Merge rows into the table, and return them as they were stored."""
         output = Output(rows.sparkSession, f"{out_dir}/{self.name}")
         snapshot, recent = _live_parts(output)
         with output.new_release() as release:
-            changes = release.write("changes", self.merge(rows))
+            changes = self._write(release, "changes", rows)
             recent.append(release.path("changes"))
             if len(recent) >= self.max_parts:
                 self._compact(release, snapshot, recent)
         return changes
 
-    def read(self, spark: SparkSession, out_dir: str) -> DataFrame:
-        """The table as it stands."""
+    def read(
+        self, spark: SparkSession, out_dir: str, run_dates: Sequence[date] | None = None
+    ) -> DataFrame:
+        """The table as it stands. A ledger can be read for some run dates alone."""
         snapshot, recent = _live_parts(Output(spark, f"{out_dir}/{self.name}"))
-        return self.merge(read_parts(spark, snapshot + recent, self.schema))
+        parts = snapshot + recent
+        if run_dates is not None:
+            folders = (f"{part}/day={day}" for part in parts for day in run_dates)
+            parts = [folder for folder in folders if files.exists(spark, folder)]
+        return self.merge(read_parts(spark, parts, self.schema))
+
+    def _write(self, release: Release, name: str, rows: DataFrame) -> DataFrame:
+        if not self.by_run_date:
+            return release.write(name, self.merge(rows))
+        dated = self.merge(rows).withColumn("day", F.col("run_date").cast("string"))
+        return release.write(name, dated, ["day"]).drop("day")
 
     def _compact(self, release: Release, snapshot: list[str], recent: list[str]) -> None:
         def size(paths: list[str]) -> int:
@@ -48,7 +65,12 @@ class UpsertTable:
 
         is_due = size(recent) >= _SNAPSHOT_SHARE * size(snapshot)
         name, parts = ("snapshot", snapshot + recent) if is_due else ("backlog", recent)
-        release.write(name, self.merge(read_parts(release.spark, parts, self.schema)))
+        self._write(release, name, read_parts(release.spark, parts, self.schema))
+
+
+def run_dates_of(batch: DataFrame) -> list[date]:
+    """The run dates that a batch touches."""
+    return [day for (day,) in batch.select("run_date").distinct().collect()]
 
 
 def drain(stream: DataFrame, out_dir: str, apply_batch: Callable[[DataFrame, int], object]) -> None:

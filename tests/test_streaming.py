@@ -1,11 +1,14 @@
 """Streaming jobs: restarts, late and redelivered rows, and batches that run twice."""
 
 import math
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from panelsmith import cli
 from panelsmith.sources.landing import Landing
 from panelsmith.streaming import pages, panels, prices
 from panelsmith.streaming.upserts import UpsertTable
@@ -171,6 +174,40 @@ def test_table_of_one_file_can_be_streamed(spark, data_root, tmp_path):
     assert not pages.keep_us_members(stream, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize(
+    "job", ["keep_us_members", "keep_kr_closes", "keep_us_panel", "keep_kr_panel", "keep_fetch_health"]
+)
+def test_tables_partitioned_by_run_date_stream_like_flat_ones(spark, tmp_path, job):
+    runs = [RUN_1, RUN_2]
+    tables = {
+        "symbol_pages": [symbol_page(1, run, ["A"]) for run in runs],
+        "listing_pages": [listing_page(1, run, 1, ["000001"]) for run in runs],
+        "profile_pages": [("A", run, 404, None) for run in runs],
+        "summary_pages": [summary_page("A", run, {"2024/12": run.month}) for run in runs],
+        "chart_pages": [chart_page("A", run, f"20241230||||{run.month}") for run in runs],
+        "statement_lines": [line("A", run, "Basic EPS", {"2024-12-31": run.month}) for run in runs],
+    }
+    flat, by_date = land(tmp_path / "flat", **tables), str(tmp_path / "by date")
+    for name in tables:
+        table = pq.read_table(f"{flat}/{name}.parquet")
+        pq.write_to_dataset(table, f"{by_date}/{name}.parquet", ["run_date"])
+
+    def result(data: str) -> list[tuple]:
+        return rows_of(cli.run(spark, cli.parse_arguments([job, "--data", data, "--out", data + "-out"])))
+
+    assert result(by_date) == result(flat) != []
+
+
+def test_batch_reads_only_the_ledger_parts_of_its_run_dates(spark, tmp_path):
+    out, ledger = str(tmp_path), replace(pages.REQUESTS, max_parts=2)
+    for runs in ([RUN_1, RUN_2], [RUN_2, RUN_3], [RUN_4]):
+        rows = [("chart", run, str(runs), 200, False) for run in runs]
+        ledger.upsert(spark.createDataFrame(rows, ledger.schema), out)
+    touched = ledger.read(spark, out, [RUN_2])
+    assert (touched.count(), ledger.read(spark, out).count()) == (2, 5)
+    assert all(f"day={RUN_2}" in path for path in touched.inputFiles())
+
+
 def greatest(rows):
     return rows.groupBy("key").agg(F.max("value").alias("value")).coalesce(1)
 
