@@ -99,3 +99,12 @@ def sheet(
         for ticker, values in rows.items()
         for label, value in values.items()
     ]
+
+
+def action(ticker: str, effective: str | None, ratio: float | None) -> tuple:
+    return next(_ids), ticker, effective and day(effective), ratio
+
+
+def correction(cell: tuple, value: float | None, status: str | None = "approved") -> tuple:
+    """A correction of one of the cells that ``sheet`` makes."""
+    return next(_ids), *cell[1:7], value, status, "typed wrongly"
