@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelsmith.operators.cells import clean_cells
 from panelsmith.operators.membership import spells
 from panelsmith.operators.merge import departed_cells
+from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.run_health import attempts, still_failing
 from panelsmith.operators.universe import Universe
 from panelsmith.plans.markets import Markets
@@ -13,10 +14,10 @@ from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import read_stored_cells
 from panelsmith.sources.releases import Output
-from panelsmith.vocabulary import CELL, RUN
+from panelsmith.vocabulary import RUN
 
 _MEMBERS = "market string, index_id bigint, run_date date, ticker string"
-_ARCHIVE = (
+ARCHIVE_SCHEMA = (
     "market string, index_id bigint, metric string, freq string, ticker string, "
     "period_label string, run_date date, cell_value double"
 )
@@ -48,16 +49,30 @@ def departed_history_archive(
     stored_path: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
-    """Archive the stored values that the next refresh will drop, and return the whole archive.
+    """Archive the stored values that the next refresh will drop, and return those values.
 
-    Each release holds the ``departed`` values that the archive did not have yet.
+    Each release holds the ``departed`` rows that the archive did not have yet, so the archive is all
+    releases together.
     """
     landing, output = Landing(spark, data_dir), Output(spark, out_dir)
     stored = clean_cells(read_stored_cells(landing, stored_path))
-    departed = departed_cells(stored, Markets(landing, settings).universe().latest())
-    archived = output.history("departed", _ARCHIVE)
-    output.publish(departed=departed.join(archived, [*CELL, "cell_value"], "left_anti"))
-    return output.history("departed", _ARCHIVE)
+    departed = materialize(departed_cells(stored, Markets(landing, settings).universe().latest()))
+    archived = output.history("departed", ARCHIVE_SCHEMA)
+    output.publish(departed=departed.join(archived, departed.columns, "left_anti"))
+    return departed
+
+
+def point_in_time_panel(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish every run's ``panels`` as they were known on its date, by market and run date.
+
+    A backtest on them sees neither later restatements nor only today's members.
+    """
+    markets = Markets(Landing(spark, data_dir), settings)
+    known = known_cells(markets.stage().members(), markets.fresh())
+    with Output(spark, out_dir).new_release() as release:
+        return release.write("panels", known, ["market", "run_date"])
 
 
 def refetch_worklist(

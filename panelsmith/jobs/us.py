@@ -1,11 +1,15 @@
 """The cleaned US tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from panelsmith.operators import splits
+from panelsmith.operators.cells import first_cells
 from panelsmith.operators.statements import statement_entries
-from panelsmith.operators.universe import Universe
 from panelsmith.operators.valuation import daily_valuation
 from panelsmith.plans.markets import Markets, UsMarket
+from panelsmith.plans.us import us_capped_weights
+from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
@@ -52,8 +56,8 @@ def us_ratios(
 
 def us_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``failures``: the US members whose download failed, with one reason each."""
-    market = UsMarket(Landing(spark, data_dir))
-    failures = market.failures(Universe(market.runs()).members()).select(
+    markets = Markets(Landing(spark, data_dir), names=[US])
+    failures = markets.failures(markets.universe().members()).select(
         "index_id", "run_date", "ticker", "reason", "request_no", "message"
     )
     return Output(spark, out_dir).publish(failures=failures)
@@ -66,3 +70,34 @@ def us_daily_valuation(
     market = UsMarket(Landing(spark, data_dir), settings)
     valuation = daily_valuation(market.close_history(), market.share_history(), market.accounts())
     return Output(spark, out_dir).publish(valuation=valuation)
+
+
+def us_split_adjusted_eps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the stored US ``eps`` on the share basis of the as-of day, beside the stored panels.
+
+    A stored value is on the basis of the day it was recorded, so after a split it no longer compares
+    with the fresh values of its row.
+    """
+    landing = Landing(spark, data_dir)
+    stored = landing.read("stored_cells").where((F.col("market") == US) & (F.col("metric") == "EPS"))
+    known = splits.ticker_splits(landing.read("corporate_actions"), settings.as_of)
+    eps = splits.restated_eps(materialize(first_cells(stored)), landing.read("cell_dates"), known)
+    return Output(spark, out_dir).publish(eps=eps)
+
+
+def us_index_levels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish each US index's daily price ``levels``, the benchmark for its members' returns.
+
+    An index starts at 100 and is rebalanced to capped weights on each run date. Splits and changes
+    of members don't move it; cash dividends are ignored.
+    """
+    landing = Landing(spark, data_dir)
+    weights = materialize(us_capped_weights(spark, data_dir, settings))
+    known = splits.ticker_splits(landing.read("corporate_actions"), settings.as_of)
+    closes = UsMarket(landing, settings).close_history()
+    levels = splits.index_levels(weights, closes, known, settings.as_of)
+    return Output(spark, out_dir).publish(levels=levels)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.labels import is_year, period_label
 from panelsmith.functions.ratios import as_percentage
 from panelsmith.functions.text import finite, has_text, panel_key
+from panelsmith.operators.skew import sharded_join
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import ANNUAL, CELL, COMPANY_CELL, DOWNLOAD, METRICS, RATIOS, RUN
 
@@ -36,7 +37,8 @@ def label_spans(members: DataFrame, periods: DataFrame) -> DataFrame:
         F.min("period_end").alias("first_end"), F.max("period_end").alias("last_end")
     )
     label = [*RUN, "freq", "period_label"]
-    spans = members.join(delivered, ["market", *DOWNLOAD]).groupBy(*label).agg(
+    offered = sharded_join(members, delivered, ["market", *DOWNLOAD], ["index_id"])
+    spans = offered.groupBy(*label).agg(
         F.min("first_end").alias("first_period_end"),
         F.max("last_end").alias("last_period_end"),
         F.count("*").alias("n_tickers"),

@@ -8,23 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.labels import label_order
+from panelsmith.functions.text import has_text, panel_key
 from panelsmith.operators.skew import in_order
-from panelsmith.vocabulary import CELL, COLUMN, SHEET
+from panelsmith.vocabulary import ANNUAL, CELL, COLUMN, METRICS, QUARTERLY, SHEET
 
 
 def sheet_rows(cells: DataFrame) -> DataFrame:
-    """One row per sheet and ticker: the sheet's ordered ``period_labels``, and ``cell_values``."""
+    """One row per sheet and ticker: the sheet's ordered ``period_labels``, and ``cell_values``.
+
+    A cell without a label only lists its ticker.
+    """
+    label = F.col("period_label")
     labels = cells.select(*COLUMN).distinct().groupBy(*SHEET)
-    ordered = F.sort_array(F.collect_list(label_order(F.col("period_label"))))
+    ordered = F.sort_array(F.collect_list(F.when(label.isNotNull(), label_order(label))))
     headers = labels.agg(ordered["label"].alias("period_labels"))
-    by_label = F.map_from_entries(F.collect_list(F.struct("period_label", "cell_value")))
-    rows = cells.groupBy(*SHEET, "ticker").agg(by_label.alias("by_label"))
+    entries = F.collect_list(F.when(label.isNotNull(), F.struct(label, "cell_value")))
+    rows = cells.groupBy(*SHEET, "ticker").agg(F.map_from_entries(entries).alias("by_label"))
     values = F.transform("period_labels", lambda label: F.col("by_label")[label])
     return rows.join(headers, SHEET).select(
         *SHEET, "ticker", "period_labels", values.alias("cell_values")
     )
 
 
+def listed_tickers(members: DataFrame, bare_rows: DataFrame) -> DataFrame:
+    """What sheets list even without labels: members on all ten, and the keys of bare stored rows."""
+    on_every_sheet = members.withColumn("metric", F.explode(F.lit(METRICS))).withColumn(
+        "freq", F.explode(F.lit([ANNUAL, QUARTERLY]))
+    )
+    typed_key = F.col("ticker")
+    kept = bare_rows.where(has_text(typed_key)).select(*SHEET, panel_key(F.col("market"), typed_key))
+    return on_every_sheet.select(*SHEET, "ticker").union(kept)
+
+
 def with_row_positions(rows: DataFrame) -> DataFrame:
     """Add ``row_pos``, which numbers each sheet's rows from 1 in ticker order."""
     numbered = in_order(rows, SHEET, ["ticker"], row_key=["ticker"]).rank("row_pos").rows()
@@ -33,6 +48,9 @@ def with_row_positions(rows: DataFrame) -> DataFrame:
 
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
-    """Turn sheet rows back into one row per cell."""
-    cells = F.inline(F.arrays_zip("period_labels", "cell_values"))
-    return rows.select(*SHEET, "ticker", cells).toDF(*CELL, "cell_value")
+    """The lines of sheets as stored cells. Of a label that a sheet has twice, the first counts."""
+    labels = F.posexplode("period_labels").alias("position", "period_label")
+    is_first = F.array_position("period_labels", F.col("period_label")) == F.col("position") + 1
+    value = F.get("cell_values", "position").alias("cell_value")
+    cells = rows.select("*", labels).where(is_first)
+    return cells.select(*CELL, value, F.col("line_no").alias("cell_id"))

@@ -12,8 +12,10 @@ from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.cells import by_metric, filled, keyed_cells
 from panelsmith.operators.frames import stack
 from panelsmith.operators.membership import unbroken_tenure
-from panelsmith.operators.skew import deal_out, fan_out
+from panelsmith.operators.skew import fan_out, sharded_join
 from panelsmith.operators.universe import Universe
+from panelsmith.scratch import materialize
+from panelsmith.session import run_together
 from panelsmith.vocabulary import CELL, COLUMN, COMPANY_CELL, DOWNLOAD, INDEX, RATIOS, RUN, SHEET
 
 RESTATEMENT_THRESHOLD = 0.05
@@ -21,8 +23,7 @@ RESTATEMENT_THRESHOLD = 0.05
 
 def offered_rows(members: DataFrame, fresh: DataFrame) -> DataFrame:
     """The fresh rows that each run receives: its members', from the same run date."""
-    dealt = deal_out(members.select(*RUN, "ticker"), [*INDEX, "ticker"])
-    return dealt.join(fresh, ["market", *DOWNLOAD])
+    return sharded_join(members, fresh, ["market", *DOWNLOAD], ["index_id"])
 
 
 def sheet_labels(stored_cells: DataFrame, offered: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def member_grid(runs: DataFrame, members: DataFrame, labels: DataFrame) -> DataF
 def align_run(stored_cells: DataFrame, universe: Universe, fresh: DataFrame) -> DataFrame:
     """Line up stored cells with the fresh rows of one run per index."""
     members = universe.members("n_members").withColumn("keeps_history", F.lit(True))
-    offered = offered_rows(members, fresh)
+    offered = materialize(offered_rows(universe.members(), fresh))
     grid = member_grid(universe.usable().runs, members, sheet_labels(stored_cells, offered))
     return _align(stored_cells, grid, offered)
 
@@ -59,10 +60,14 @@ def align_runs(stored_cells: DataFrame, universe: Universe, fresh: DataFrame) ->
     so a final member's values come from the runs since it last joined, and from the stored panel
     only if it never left.
     """
-    labels = sheet_labels(stored_cells, offered_rows(universe.members(), fresh))
-    tenure = unbroken_tenure(universe)
+    offered, tenure = run_together(
+        fresh.sparkSession,
+        lambda: materialize(offered_rows(universe.members(), fresh)),
+        lambda: materialize(unbroken_tenure(universe)),
+    )
+    labels = sheet_labels(stored_cells, offered)
     grid = member_grid(universe.current().runs, tenure.where("is_last_run"), labels)
-    return _align(stored_cells, grid, offered_rows(tenure, fresh))
+    return _align(stored_cells, grid, offered.join(tenure, [*RUN, "ticker"], "left_semi"))
 
 
 def merged_value() -> Column:
@@ -75,6 +80,12 @@ def merged_cells(aligned: DataFrame) -> DataFrame:
     return aligned.where("is_member").select(*CELL, merged_value())
 
 
+def merged_or_kept(aligned: DataFrame, applied: DataFrame) -> DataFrame:
+    """The merged panels of the indexes with an applied run, and the stored panels of all others."""
+    dated = aligned.join(applied, INDEX, "left")
+    return dated.where("is_member OR run_date IS NULL").select(*CELL, merged_value())
+
+
 def merge_outcomes(aligned: DataFrame) -> DataFrame:
     """Per merged sheet: its shape, what is new, and the values kept, filled and dropped."""
     is_member, has_stored_value = F.col("is_member"), F.col("stored_value").isNotNull()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelsmith.operators.skew import sharded_join
 from panelsmith.operators.universe import Universe
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY, RUN
 
@@ -15,7 +16,7 @@ def run_counts(universe: Universe, periods: DataFrame, failures: DataFrame) -> D
         F.count_if(F.col("freq") == ANNUAL).alias("n_annual"),
         F.count_if(F.col("freq") == QUARTERLY).alias("n_quarterly"),
     )
-    outcomes = universe.members().join(delivered, _DOWNLOAD).unionByName(
+    outcomes = sharded_join(universe.members(), delivered, _DOWNLOAD, ["index_id"]).unionByName(
         failures.select(*RUN, F.lit(1).alias("n_failed")), allowMissingColumns=True
     )
     counts = ["n_annual", "n_quarterly", "n_failed"]

@@ -9,6 +9,7 @@ from panelsmith.functions.ratios import price_to_earnings
 from panelsmith.functions.text import printed_number
 from panelsmith.operators.charts import with_month_end_close
 from panelsmith.operators.pages import answered, with_tables
+from panelsmith.operators.skew import sharded_join
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY
 
 # The page's wording: section headings, the mark on estimates, and how each row label begins.
@@ -135,7 +136,8 @@ def failures_among(wanted: DataFrame, summaries: DataFrame, chart_pages: DataFra
         .when(F.col("summary.table_no").isNull(), failure("no_summary_table", "summary"))
         .when(~F.col("chart.ok").eqNullSafe(True), failure("chart_request", "chart"))
     )
-    joined = wanted.join(summary_outcomes, DOWNLOAD, "left").join(chart_outcomes, DOWNLOAD, "left")
+    outcomes = summary_outcomes.join(chart_outcomes, DOWNLOAD, "left")
+    joined = sharded_join(wanted, outcomes, DOWNLOAD, wanted.columns, "left")
     failed = joined.withColumn("failure", first_failure).where(F.col("failure").isNotNull())
     return failed.select(*wanted.columns, "failure.*")
 

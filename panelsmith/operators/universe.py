@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from panelsmith.functions import grids
 from panelsmith.functions.text import kr_key, strip, us_symbol
 from panelsmith.operators.pages import answered, with_links, with_tables, with_title
+from panelsmith.operators.skew import sharded_join
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, RUN, US
 
 # The member pages' layout: US column headings; KR cell class, link pattern and page limit.
@@ -31,20 +33,30 @@ class Universe:
 
     runs: DataFrame
     cache: DataFrame | None = None
+    stored_members: DataFrame | None = None
+
+    def with_stored_members(self) -> "Universe":
+        """The same runs with their members expanded once, for a job that reads them often."""
+        return replace(self, stored_members=materialize(self.members("n_members")))
 
     def where(self, condition: Column) -> "Universe":
         """The runs that meet a condition."""
-        return replace(self, runs=self.runs.where(condition))
+        return Universe(self.runs.where(condition), self.cache)
+
+    def of_indexes(self, condition: Column) -> "Universe":
+        """The runs of the indexes that meet a condition on ``market`` and ``index_id``."""
+        members = self.stored_members and self.stored_members.where(condition)
+        return replace(self.where(condition), stored_members=members)
 
     def usable(self) -> "Universe":
         """The runs that have members; aborted runs have none."""
-        return self.where(F.col("n_members") > 0)
+        return replace(self, runs=self.runs.where(F.col("n_members") > 0))
 
     def latest(self) -> "Universe":
         """Each index's last run."""
         newest_first = Window.partitionBy(*INDEX).orderBy(F.desc("run_date"))
         numbered = self.runs.withColumn("age", F.row_number().over(newest_first))
-        return replace(self, runs=numbered.where(F.col("age") == 1).drop("age"))
+        return Universe(numbered.where(F.col("age") == 1).drop("age"), self.cache)
 
     def current(self) -> "Universe":
         """Each index's last run that has members."""
@@ -57,6 +69,8 @@ class Universe:
 
     def members(self, *carried: str) -> DataFrame:
         """One row per run and member ``ticker``, with the named columns of the run."""
+        if self.stored_members and set(carried) <= set(self.stored_members.columns):
+            return self.stored_members.select(*RUN, "ticker", *carried)
         listed = self.runs.where(~F.col("uses_cache"))
         members = listed.select(*RUN, F.explode("tickers").alias("ticker"), *carried)
         if self.cache is None:
@@ -187,7 +201,8 @@ def company_names(profile_pages: DataFrame) -> DataFrame:
 def with_company_names(members: DataFrame, listings: DataFrame, names: DataFrame) -> DataFrame:
     """Add each KR member's listed ``company_name``; a blank one takes the profile page's."""
     listed = listed_members(listings).withColumnRenamed("company_name", "listed_name")
-    named = members.join(listed, ["index_id", *DOWNLOAD], "left").join(names, DOWNLOAD, "left")
+    named = sharded_join(members, names, DOWNLOAD, ["index_id"], "left")
+    named = named.join(listed, ["index_id", *DOWNLOAD], "left")
     name = F.coalesce(F.nullif("listed_name", F.lit("")), "company_name", "listed_name")
     return named.select(*members.columns, name.alias("company_name"))
 

@@ -14,7 +14,7 @@ from panelsmith.functions.ratios import (
 )
 from panelsmith.operators.asof import asof_join, daily_series
 from panelsmith.operators.feeds import COUNT, midnight_series
-from panelsmith.operators.skew import in_order, total
+from panelsmith.operators.skew import in_order, sharded_join, total
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY, US
 
@@ -69,7 +69,8 @@ def index_valuation(members: DataFrame, quoted: DataFrame) -> DataFrame:
         *[F.min_by(name, "period_end").alias(name) for name in amounts]
     )
     value, income, equity = (F.sum(name) for name in amounts)
-    return members.join(companies, DOWNLOAD).groupBy(*_RUN, "freq", "period_label").agg(
+    held = sharded_join(members, companies, DOWNLOAD, ["index_id"])
+    return held.groupBy(*_RUN, "freq", "period_label").agg(
         F.count("*").alias("n_companies"),
         value.alias("market_cap"),
         F.try_divide(value, equity).alias("index_pbr"),
@@ -96,7 +97,7 @@ def member_values(members: DataFrame, closes: DataFrame, share_history: DataFram
     )
     value = (F.col("bar.close_px") * F.col("count.shares")).alias("market_cap")
     values = matched.select(*DOWNLOAD, value).dropna()
-    return members.join(values, DOWNLOAD).select(*_RUN, "ticker", "market_cap")
+    return sharded_join(members, values, DOWNLOAD, ["index_id"]).select(*_RUN, "ticker", "market_cap")
 
 
 def capped_weights(values: DataFrame, cap: float = 0.05) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelsmith.operators import feeds, statements, summaries, universe
 from panelsmith.operators.cells import fresh_rows
 from panelsmith.operators.frames import stack
+from panelsmith.operators.skew import narrowed_to, sharded_join
 from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize
 from panelsmith.session import run_together
@@ -52,8 +53,8 @@ class Market(ABC):
         """The periods that get a ratio record."""
 
     @abstractmethod
-    def records(self) -> DataFrame:
-        """The ratio records."""
+    def records(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The ratio records of all downloads, or of those that the given rows name."""
 
     @abstractmethod
     def failed_downloads(self) -> DataFrame:
@@ -105,14 +106,14 @@ class UsMarket(Market):
         periods = self.stage().periods() if periods is None else periods
         return feeds.with_quotes(periods, self.bars(), self.counts(), self.settings.first_start)
 
-    def records(self) -> DataFrame:
-        return feeds.with_computed_ratios(self.quoted())
+    def records(self, wanted: DataFrame | None = None) -> DataFrame:
+        return feeds.with_computed_ratios(self.quoted(_among(wanted, self.stage().periods())))
 
     def failed_downloads(self) -> DataFrame:
         return statements.failed_downloads(self.downloads(), self.landing.read("vendor_errors"))
 
     def failures(self, wanted: DataFrame) -> DataFrame:
-        return wanted.join(self.failed_downloads(), DOWNLOAD)
+        return sharded_join(wanted, self.failed_downloads(), DOWNLOAD, wanted.columns)
 
     def _parse_downloads(self) -> DataFrame:
         return statements.aligned_accounts(self.landing.spread("statement_lines"))
@@ -138,13 +139,16 @@ class KrMarket(Market):
         return universe.company_names(self.landing.read("profile_pages"))
 
     def with_names(self, members: DataFrame, runs: DataFrame) -> DataFrame:
-        return universe.with_company_names(members, runs, self.names())
+        return universe.with_company_names(materialize(members), runs, self.names())
 
     def periods(self) -> DataFrame:
         return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
 
-    def records(self) -> DataFrame:
-        return summaries.with_completed_ratios(self.periods(), self.landing.read("chart_pages"))
+    def records(self, wanted: DataFrame | None = None) -> DataFrame:
+        charts = self.landing.read("chart_pages")
+        if wanted is not None:
+            charts = narrowed_to(charts, wanted.select(*DOWNLOAD).distinct())
+        return summaries.with_completed_ratios(_among(wanted, self.periods()), charts)
 
     def failed_downloads(self) -> DataFrame:
         pages = [self.landing.read(t).select(*DOWNLOAD) for t in ("summary_pages", "chart_pages")]
@@ -177,27 +181,34 @@ class Markets:
         dates = [day for (day,) in self.latest_runs().select("run_date").distinct().collect()]
         return Markets(self.landing.on(dates), self.settings, list(self.each))
 
-    def universe(self) -> Universe:
-        """All runs and their members. The member pages are parsed once, now."""
-        runs = materialize(self._union(lambda market: market.runs()))
-        return Universe(runs, self.each[KR].cache if KR in self.each else None)
+    def universe(self, choose: Callable[[Universe], Universe] = lambda runs: runs) -> Universe:
+        """All runs, or the chosen ones, and their members. The pages are parsed once, now."""
+        cache = self.each[KR].cache if KR in self.each else None
+        chosen = choose(Universe(self._union(lambda market: market.runs()), cache))
+        return Universe(materialize(chosen.runs), cache)
 
-    def stage(self) -> Universe:
-        """Return the universe, and also store the parsed downloads for a job that reuses them."""
+    def stage(self, choose: Callable[[Universe], Universe] = lambda runs: runs) -> Universe:
+        """Return the universe, and store its members and the parsed downloads for repeated use."""
         stages = [market.stage for market in self.each.values()]
-        return run_together(self.landing.spark, self.universe, *stages)[0]
+        spark = self.landing.spark
+        return run_together(spark, lambda: self.universe(choose).with_stored_members(), *stages)[0]
 
     def periods(self) -> DataFrame:
         """One row per ratio record, without the ratios and so without reading any price."""
         return self._union(lambda market: market.periods().select(*PERIOD))
 
-    def records(self) -> DataFrame:
-        """The ratio records; ``record_no`` orders those of a download."""
-        return self._union(lambda market: market.records().select(*PERIOD, "record_no", *RATIOS))
+    def records(self, members: DataFrame | None = None) -> DataFrame:
+        """The ratio records of all downloads or of members'; ``record_no`` orders a download's."""
 
-    def fresh(self) -> DataFrame:
+        def records(market: Market) -> DataFrame:
+            wanted = None if members is None else _rows_of(market, members)
+            return market.records(wanted).select(*PERIOD, "record_no", *RATIOS)
+
+        return self._union(records)
+
+    def fresh(self, members: DataFrame | None = None) -> DataFrame:
         """The five ratios per download and period label."""
-        return fresh_rows(self.records())
+        return fresh_rows(self.records(members))
 
     def failures(self, wanted: DataFrame) -> DataFrame:
         """The given rows whose download failed, with the reason."""
@@ -219,3 +230,10 @@ class Markets:
 
 def _rows_of(market: Market, rows: DataFrame) -> DataFrame:
     return rows.where(F.col("market") == market.name)
+
+
+def _among(wanted: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """The rows of the downloads that are wanted, or all."""
+    if wanted is None:
+        return rows
+    return rows.join(wanted.select(*DOWNLOAD).distinct(), DOWNLOAD, "left_semi")

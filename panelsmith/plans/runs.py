@@ -7,9 +7,9 @@ from panelsmith.operators import cells, merge
 from panelsmith.operators.membership import movements
 from panelsmith.operators.overlap import overlapping_indexes
 from panelsmith.operators.run_health import run_counts
+from panelsmith.operators.universe import Universe
 from panelsmith.plans.markets import Markets
 from panelsmith.scratch import materialize
-from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import read_stored_cells
@@ -81,8 +81,8 @@ def aligned_cells(
     """Every cell that a refresh would look at, with its stored and its fresh value."""
     landing = Landing(spark, data_dir)
     markets = Markets(landing, settings).at_latest_runs()
-    universe, fresh = run_together(spark, markets.universe, lambda: materialize(markets.fresh()))
-    return merge.align_run(read_stored_cells(landing, stored_path), universe.latest(), fresh)
+    universe, stored = markets.stage(Universe.latest), read_stored_cells(landing, stored_path)
+    return merge.align_run(stored, universe, markets.fresh(universe.members()))
 
 
 def merge_audit(
@@ -104,6 +104,6 @@ def ignored_restatements(
     """The fresh values that a refresh ignores although they are over 5 % off the stored ones."""
     landing = Landing(spark, data_dir)
     markets = Markets(landing, settings).at_latest_runs()
-    offered = merge.offered_rows(markets.stage().latest().members(), markets.fresh())
+    offered = merge.offered_rows(markets.stage(Universe.latest).members(), markets.fresh())
     stored = cells.clean_cells(read_stored_cells(landing, stored_path))
     return merge.disagreements(stored, offered)

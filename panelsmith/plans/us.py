@@ -12,7 +12,7 @@ from panelsmith.operators.statements import (
     statement_entries,
     with_trailing_income,
 )
-from panelsmith.operators.universe import Universe, us_sectors
+from panelsmith.operators.universe import us_sectors
 from panelsmith.plans.markets import Markets, UsMarket
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
@@ -86,8 +86,8 @@ def us_index_valuation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Market value, PBR, ROE and PER of each index as a whole, per run and period."""
-    market = UsMarket(Landing(spark, data_dir), settings)
-    return valuation.index_valuation(Universe(market.runs()).members(), market.quoted())
+    markets = Markets(Landing(spark, data_dir), settings, [US])
+    return valuation.index_valuation(markets.stage().members(), markets.each[US].quoted())
 
 
 def us_sector_medians(

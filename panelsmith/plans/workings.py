@@ -121,7 +121,7 @@ def ratio_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def offered_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fresh ratios that each index's latest run receives: its members' and no others."""
     markets = Markets(Landing(spark, data_dir), settings).at_latest_runs()
-    return merge.offered_rows(markets.stage().latest().members(), markets.fresh())
+    return merge.offered_rows(markets.stage(universe.Universe.latest).members(), markets.fresh())
 
 
 def stored_key_spellings(

@@ -11,7 +11,7 @@ class Settings:
     Attributes:
         annual_start: earliest annual US period end that gets ratios.
         quarterly_start: earliest quarterly US period end that gets ratios.
-        as_of: the US close history reaches ten years back from this day.
+        as_of: US closes reach ten years back from this day; splits and index levels end on it.
         shares_start: earliest US share count that is used.
         min_listed: a KR listing with fewer codes than this is replaced by the code cache.
     """

@@ -1,5 +1,8 @@
 """The published panels, and the stored panels that a refresh starts from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,16 +12,19 @@ from panelsmith.operators.frames import stack
 from panelsmith.operators.matrices import sheet_cells
 from panelsmith.sources.landing import SCHEMAS, Landing, empty_table
 from panelsmith.sources.releases import Output, Release
-from panelsmith.sources.sheets import read_sheets
+from panelsmith.sources.sheets import holds_sheets, read_sheets
 from panelsmith.vocabulary import INDEX
 
 PANEL_PARTITIONS = ["market", "metric", "freq"]
+SHEETS_POINTER = "CURRENT_SHEETS"
 
 _CELLS = (
     "market string, index_id bigint, metric string, freq string, ticker string, "
     "period_label string, cell_value double"
 )
 _LEDGER = "market string, index_id bigint, run_date date, release int"
+_ORIGIN = "_ORIGIN"
+_PARTIAL = "_PARTIAL"
 
 
 class PanelStore(Output):
@@ -28,6 +34,42 @@ class PanelStore(Output):
     release that lists it, so its sheets are always of one refresh.
     """
 
+    def origin(self) -> str | None:
+        """Where the stored panels lay that this output started from."""
+        release = next(self.newest_first(), None)
+        if release and release.has(_ORIGIN):
+            return files.read_text(self.spark, release.path(_ORIGIN))
+        return None
+
+    def agreed_origin(self, given: str | None, default: str | None = None) -> str:
+        """The ``origin`` for the next release. Naming the output itself means going on as before.
+
+        Other stored panels are refused, as the published ones would silently take their place.
+        """
+        recorded, root = self.origin(), files.address(self.spark, self.root)
+        wanted = files.address(self.spark, given or recorded or default)
+        if f"{wanted}/".startswith((f"{root}/release-", f"{root}/{SHEETS_POINTER}/")):
+            wanted = root
+        if recorded and wanted not in (recorded, root):
+            raise ValueError(
+                f"{root} holds panels that started from {recorded}. "
+                f"To start from {wanted}, publish to a new folder."
+            )
+        return recorded or wanted
+
+    @contextmanager
+    def new_panel_release(self, origin: str | None, is_complete: bool) -> Iterator[Release]:
+        """Start a release after which the output holds all of its origin's indexes, or only some."""
+        with self.new_release() as release:
+            yield release
+            if origin:
+                files.write_bytes(self.spark, release.path(_ORIGIN), origin.encode())
+            if not is_complete:
+                files.create_marker(self.spark, release.path(_PARTIAL))
+        if release.has("csv"):
+            line = files.address(self.spark, release.path("csv")) + "\n"
+            files.write_bytes(self.spark, f"{self.root}/{SHEETS_POINTER}", line.encode(), update=True)
+
     def ledger(self) -> DataFrame:
         """Each index's ``release`` and last applied ``run_date``, null if only carried over."""
         entries = self.history("indexes", _LEDGER).groupBy(*INDEX)
@@ -68,27 +110,56 @@ class PanelStore(Output):
             published = published.join(indexes, INDEX, "left_semi")
         return self.unpublished(stored_cells).unionByName(_as_stored(published))
 
+    def sheets_over(self, folder: str) -> DataFrame:
+        """The rows of the published CSV sheets, and of a folder's sheets for all other indexes."""
+        if not self.releases():
+            return _sheets_in(self.spark, folder)
+        published = _sheets_in(self.spark, self.root)
+        if folder == files.address(self.spark, self.root):
+            return published
+        indexes = published.select(*INDEX).distinct()
+        return published.unionByName(_sheets_in(self.spark, folder).join(indexes, INDEX, "left_anti"))
+
 
 def read_stored_cells(landing: Landing, path: str | None = None) -> DataFrame:
-    """Read panels from the landed ``stored_cells``, another such table, or a job's output.
+    """Read panels from the landed ``stored_cells``, another such table, CSV sheets or an output.
 
     Only a missing path or an empty folder counts as no history. Anything unreadable stops the job,
     because going on would publish panels without their past.
     """
-    spark, path = landing.spark, path or landing.path("stored_cells")
-    if not files.children(spark, path):
-        return empty_table(spark, SCHEMAS["stored_cells"])
+    spark, path = landing.spark, _followed(path or landing.path("stored_cells"))
     store = PanelStore(spark, path)
     if not store.releases():
+        if not files.children(spark, path):
+            return empty_table(spark, SCHEMAS["stored_cells"])
+        if holds_sheets(spark, path):
+            return sheet_cells(read_sheets(spark, path))
         return _read_checked(spark, path, SCHEMAS["stored_cells"])
     latest = store.latest()
+    if latest.has(_PARTIAL) and store.origin() != files.address(spark, path):
+        return store.over(read_stored_cells(landing, store.origin()))
     if latest.has("indexes"):
         return _as_stored(store.cells())
     if latest.has("csv"):
-        return _as_stored(sheet_cells(read_sheets(spark, latest.path("csv"))))
+        return sheet_cells(read_sheets(spark, latest.path("csv")))
     return _as_stored(_read_checked(spark, latest.path("cells"), _CELLS))
 
 
+def _sheets_in(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a folder of sheets, or of the current sheets of an output."""
+    output = Output(spark, _followed(path))
+    if not output.releases():
+        return read_sheets(spark, path)
+    if not output.latest().has("csv"):
+        raise ValueError(f"{path} is the output of a job that writes no sheets")
+    return read_sheets(spark, output.latest().path("csv"))
+
+
+def _followed(path: str) -> str:
+    """The pointer to an output's current sheets stands for that output."""
+    return path.removesuffix(f"/{SHEETS_POINTER}")
+
+
 def _read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Under a declared schema a missing column reads as nulls, which would pass for no history."""
     reader = spark.read.option("ignoreCorruptFiles", False)

@@ -3,22 +3,30 @@
 Every sheet has its own columns, so lines are put together with column expressions and all sheets
 are written in one job. Fields are quoted as usual in CSV. Line breaks inside a key or label
 are written as hex escapes, which keeps one record per line and large files splittable.
+
+A folder of sheets holds files named like ``US_7_ROE_Annual.csv``, or has them under
+``market=US/index_id=7/metric=ROE/freq=Annual``, which is how they are written.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelsmith import files
+from panelsmith.functions.text import plain_number
 from panelsmith.scratch import materialize
 from panelsmith.sources.landing import empty_table
 from panelsmith.vocabulary import SHEET
 
 KEY_HEADING = "Ticker"
 
+# What spreadsheets put above the keys.
+_KEY_HEADINGS = [KEY_HEADING, "Code", "Symbol", ""]
 _ESCAPES = [("\\", r"\x5c"), ("\n", r"\x0a"), ("\r", r"\x0d")]
-_FIELD = r'"(?:[^"]++|"")*+"|[^,]*+'
+_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+_FILE_NAME = r"\A([^_]+)_(-?[0-9]+)_(.+)_([^_]+)\.csv\z"
 _FILE_SCHEMA = "value string, market string, index_id bigint, metric string, freq string"
 
+_CELLS_PER_WRITER = 5_000_000
 _WRITE_OPTIONS = {
     "maxRecordsPerFile": "0",
     # The lines are finished CSV. They pass unchanged, as they never hold these two characters.
@@ -33,49 +41,92 @@ _WRITE_OPTIONS = {
 }
 
 
-def write_sheets(rows: DataFrame, path: str) -> None:
-    """Write one file per sheet under ``market=/index_id=/metric=/freq=``, in ticker order.
+def write_sheets(rows: DataFrame, path: str, n_cells: int, null_text: str = "") -> None:
+    """Write one file per sheet, in ticker order. ``n_cells``, an estimate, sizes the tasks.
 
     One file means one writer, but its lines stream through a sort that can spill.
     """
-    rows = materialize(rows)
-    numbers = F.array_join(F.col("cell_values").cast("array<string>"), ",", "")
-    body = rows.select(*SHEET, "ticker", F.concat_ws(",", _quoted(F.col("ticker")), numbers))
-    headings = F.concat_ws(",", F.lit(KEY_HEADING), F.transform("period_labels", _quoted))
-    headers = rows.select(*SHEET, "period_labels").distinct().select(*SHEET, F.lit(None), headings)
-    lines = body.union(headers).toDF(*SHEET, "ticker", "value")
-    # Ranges balance the writers by rows, and give each of them few folders to create.
-    n_writers = rows.sparkSession.sparkContext.defaultParallelism
-    ordered = lines.repartitionByRange(n_writers, *SHEET).sortWithinPartitions(*SHEET, "ticker")
-    ordered.drop("ticker").write.options(**_WRITE_OPTIONS).partitionBy(*SHEET).csv(path)
+    numbers = F.transform("cell_values", lambda v: F.coalesce(v.cast("string"), F.lit(null_text)))
+    line = F.concat_ws(",", _quoted(F.col("ticker")), numbers)
+    header = F.concat_ws(",", F.lit(KEY_HEADING), F.transform("period_labels", _quoted))
+    is_first = F.row_number().over(Window.partitionBy(*SHEET).orderBy("ticker")) == 1
+    n_writers = max(rows.sparkSession.sparkContext.defaultParallelism, n_cells // _CELLS_PER_WRITER)
+    lines = (
+        rows.repartition(n_writers, *SHEET)
+        .withColumn("lines", F.when(is_first, F.array(header, line)).otherwise(F.array(line)))
+        .select(*SHEET, "ticker", F.posexplode("lines").alias("position", "value"))
+        .sortWithinPartitions(*SHEET, "ticker", "position")
+    )
+    lines.select(*SHEET, "value").write.options(**_WRITE_OPTIONS).partitionBy(*SHEET).csv(path)
+
+
+def holds_sheets(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder of CSV sheets rather than a table."""
+    names = files.children(spark, path)
+    deeper = next((name for name in names if name.partition("=")[0] in SHEET), None)
+    is_here = any(name.endswith(".csv") for name in names)
+    return is_here or deeper is not None and holds_sheets(spark, f"{path}/{deeper}")
 
 
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """Read the files back as one row per sheet and ticker. Keys and labels stay text."""
+    """One row per line below a header, with its ``file`` and a ``line_no`` that orders the file.
+
+    Keys and labels stay text as typed, and a cell that is no finite number is null. A missing folder
+    is empty. A file whose name or header is not a sheet's, or that has values beyond its last label,
+    stops the job.
+    """
     # Headers and rows are read apart, and the many small files should be opened only once.
     lines = materialize(_read_lines(spark, path).hint("rebalance"))
-    is_header = F.col("value").startswith(f"{KEY_HEADING},")
-    headings = F.regexp_extract_all("value", F.lit(f",({_FIELD})"), 1)
-    headers = lines.where(is_header).select(
-        *SHEET, F.transform(headings, _unquoted).alias("period_labels")
+    fields = F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_FIELD), 1)
+    lines = lines.withColumn("fields", fields).withColumns(
+        {"key": _unquoted(F.get("fields", 0)), "fields": F.slice("fields", 2, F.size("fields"))}
     )
-    body = lines.where(~is_header).withColumn("key", F.regexp_extract("value", _FIELD, 0))
-    texts = F.split(F.substr("value", F.length("key") + 2), ",")
-    numbers = F.transform(texts, lambda text: F.when(text != "", text.cast("double")))
-    labels = F.coalesce("period_labels", F.raise_error(f"A sheet in {path} has no header"))
-    return body.join(headers, SHEET, "left").select(
+    firsts = lines.groupBy("file").agg(F.min(F.struct("line_no", "key", "fields")).alias("first"))
+    labels = F.transform("first.fields", _unquoted)
+    labels = _checked(labels, F.col("first.key").isin(_KEY_HEADINGS), "has no header")
+    headers = materialize(
+        firsts.select("file", F.col("first.line_no").alias("top"), labels.alias("period_labels"))
+    )
+
+    body = lines.join(headers, "file").where("line_no > top")
+    numbers = F.transform(F.transform("fields", lambda f: F.btrim(f, F.lit('"'))), plain_number)
+    surplus = F.slice("numbers", F.size("period_labels") + 1, F.size("numbers"))
+    values = F.transform("period_labels", lambda _, i: F.get("numbers", i))
+    values = _checked(values, F.size(F.array_compact(surplus)) == 0, "has values without a label")
+    return body.withColumn("numbers", numbers).select(
         *SHEET,
-        _unquoted(F.col("key")).alias("ticker"),
-        labels.alias("period_labels"),
-        numbers.alias("cell_values"),
+        F.col("key").alias("ticker"),
+        "period_labels",
+        values.alias("cell_values"),
+        "file",
+        "line_no",
     )
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    if not any(name.startswith("market=") for name in files.children(spark, path)):
-        return empty_table(spark, _FILE_SCHEMA)
-    # A folder name cannot hold the empty string, so Spark reads that value back as null.
-    return spark.read.schema(_FILE_SCHEMA).text(path).fillna("", ["market", "metric", "freq"])
+    names = [name for name in files.children(spark, path) if not name.startswith(("_", "."))]
+    if not names:
+        return empty_table(spark, f"{_FILE_SCHEMA}, file string, line_no bigint")
+    reader = spark.read.option("ignoreCorruptFiles", False)
+    if any(name.startswith("market=") for name in names):
+        lines = reader.schema(_FILE_SCHEMA).text(path)
+        # A folder name cannot hold the empty string, so Spark reads that value back as null.
+        sheet = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in SHEET}
+    else:
+        lines, name = reader.text(path, recursiveFileLookup=True), F.col("_metadata.file_name")
+        sheet = {key: F.regexp_extract(name, _FILE_NAME, i) for i, key in enumerate(SHEET, 1)}
+    index_id = sheet["index_id"].try_cast("bigint")
+    sheet["index_id"] = _checked(index_id, index_id.isNotNull(), "is not named like a sheet")
+    # A file's splits follow one another, and within a task so do the lower 33 bits of these ids.
+    split = F.shiftleft(F.shiftright("_metadata.file_block_start", 12), 33)
+    line_no = split + F.monotonically_increasing_id() % 2**33
+    return lines.withColumn("file", F.col("_metadata.file_path")).withColumns(
+        sheet | {"line_no": line_no}
+    )
+
+
+def _checked(value: Column, is_sound: Column, flaw: str) -> Column:
+    return F.when(is_sound, value).otherwise(F.raise_error(F.concat("file", F.lit(f" {flaw}"))))
 
 
 def _quoted(text: Column) -> Column:

@@ -54,7 +54,27 @@ def land_odd_tables(folder: Path, seed: int) -> str:
         rows += chance.choices(rows, k=3) + rows[:1] * (len(rows) // 2)
         chance.shuffle(rows)
     errors = [landed.vendor_error(chance.choice("AB"), chance.choice(RUNS)) for _ in range(3)]
-    return landed.land(folder, **tables, vendor_errors=errors, stored_cells=_stored_cells(chance))
+    cells = _stored_cells(chance)
+    tables |= {"vendor_errors": errors, "stored_cells": cells} | _upkeep(chance, cells)
+    return landed.land(folder, **tables)
+
+
+def _upkeep(chance: random.Random, cells: list[tuple]) -> dict[str, list[tuple]]:
+    days = [*DAYS, "2025-06-29", "2026-03-31", "2026-04-01", None]
+    actions = [
+        landed.action(*map(chance.choice, (US_TICKERS[1:], days, VALUES))) for _ in range(150)
+    ]
+    recorded = [(cell[0], chance.choice(days)) for cell in chance.sample(cells, 5000)]
+    targets = cells[:200] + landed.sheet(77, {"A": {"2024": 1}})
+    statuses = ["approved", "approved", "Approved", "pending", None]
+    corrections = [
+        landed.correction(*map(chance.choice, (targets, VALUES, statuses))) for _ in range(600)
+    ]
+    return {
+        "corporate_actions": actions + actions[:20],
+        "cell_dates": [(cell_id, text and landed.day(text)) for cell_id, text in recorded],
+        "cell_corrections": corrections + corrections[:50],
+    }
 
 
 def _most(chance: random.Random, owners: list) -> list[tuple]:

@@ -4,10 +4,15 @@ import re
 
 import pytest
 
+from panelsmith.operators import merge
+from panelsmith.operators.kr_audits import per_crosscheck
+from panelsmith.operators.universe import Universe
 from panelsmith.plans import kr, panels, us, workings
-from panelsmith.plans.markets import Markets, UsMarket
+from panelsmith.plans.markets import KrMarket, Markets, UsMarket
+from panelsmith.scratch import materialize
 from panelsmith.sources.landing import Landing, use_all_cores
 from panelsmith.vocabulary import KR
+from tests.support import session_conf
 
 
 @pytest.fixture
@@ -56,6 +61,26 @@ def test_counting_records_reads_no_prices(spark, folder, plan_of):
     assert len(re.findall("ReadSchema: .*body", plan)) == 1
 
 
+def test_no_exchange_carries_a_chart_payload(spark, folder, plan_of):
+    market = KrMarket(Landing(spark, folder)).stage()
+    crosscheck = per_crosscheck(market.periods(), market.landing.read("chart_pages"))
+    for rows in (market.records(), crosscheck, kr.kr_chart_rejects(spark, folder)):
+        shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(rows))
+        assert shuffled and not any("body" in columns for columns in shuffled)
+
+
+def test_merge_never_shuffles_twice_in_a_row_and_shards_popular_tickers(spark, folder, plan_of):
+    markets = Markets(Landing(spark, folder), names=[KR]).at_latest_runs()
+    universe = markets.stage(Universe.latest)
+    fresh, stored = materialize(markets.fresh()), markets.landing.read("stored_cells")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        offered = plan_of(merge.offered_rows(universe.members(), fresh))
+        aligned = plan_of(merge.align_run(stored, universe, fresh))
+    assert re.search(r"Left keys .*ticker.*_shard", offered)
+    assert not re.search(r"- Exchange \(\d+\)\n(.*(Project|Filter).*\n)*.*- Exchange", offered + aligned)
+    assert len(re.findall(r"\) Exchange", aligned)) <= 10
+
+
 def test_input_with_enough_splits_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert use_all_cores(rows) is rows

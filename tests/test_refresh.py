@@ -1,6 +1,7 @@
 """The refresh jobs: the merge's laws, what is published, and restarts."""
 
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,11 +11,12 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from panelsmith.jobs import refresh
-from panelsmith.jobs.history import departed_history_archive
+from panelsmith.jobs.history import ARCHIVE_SCHEMA, departed_history_archive
+from panelsmith.plans.panels import index_cells
 from panelsmith.plans.runs import ignored_restatements, merge_audit
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import PanelStore
-from panelsmith.sources.releases import Release
+from panelsmith.sources.releases import Output, Release
 from tests.landed import (
     RUN_1,
     RUN_2,
@@ -94,8 +96,8 @@ def test_refresh_fills_gaps_reports_and_keeps_other_panels(spark, data, tmp_path
         (1, None, 3, 4, 0, 1),
         (2, "request_failed", 0, 0, 0, 0),
     ]
-    shapes = rows_of(release.read("sheets"), "index_id", "n_tickers", "n_labels")
-    assert shapes == [(1, 3, 5), (2, 1, 1), (3, 1, 1)]
+    shapes = rows_of(release.read("sheets"), "market", "index_id", "n_tickers", "n_labels")
+    assert shapes == [("KR", 1, 1, 1), ("US", 1, 3, 5), ("US", 2, 1, 1), ("US", 3, 1, 1)]
     assert Path(release.path("cells"), "market=US", "metric=EPS", "freq=Annual").is_dir()
 
     left_to_do = merge_audit(spark, data, stored_path=out).where("market = 'US'")
@@ -121,6 +123,37 @@ def test_later_refresh_builds_on_the_output(spark, data, tmp_path):
     assert set(matrix(PanelStore(spark, out).cells())) == {"AAA", "OLD", "KEPT", "IDLE", "000123"}
 
 
+@pytest.mark.parametrize("order", [("us", "kr"), ("kr", "us"), ("one wave", "kr")])
+def test_chained_refreshes_keep_all_stored_history(spark, data, tmp_path, order):
+    jobs = {
+        "us": refresh.us_refresh,
+        "kr": refresh.kr_refresh,
+        "one wave": partial(refresh.refresh_markets, max_waves=1),
+    }
+    land(Path(data), stored_cells=sheet(1, {"123": {"2019": 5}}, market="KR"))
+    out = str(tmp_path / "out")
+    jobs[order[0]](spark, data, out)
+    assert matrix(index_cells(spark, data, stored_path=out))["000123"]["2019"] == 5
+    jobs[order[1]](spark, data, out, stored_path=out)
+    kept = {"000123": {"2010": 8, "2019": 5, "2024": 1}}
+    assert matrix(PanelStore(spark, out).cells().where("index_id = 1")) == MERGED | kept
+    with pytest.raises(ValueError, match="publish to a new folder"):
+        refresh.kr_refresh(spark, data, out, stored_path=str(tmp_path / "other panels"))
+
+
+def test_ticker_that_rejoins_is_no_longer_among_the_departed(spark, tmp_path):
+    stored = sheet(1, {ticker: {"2024": 1} for ticker in "ABC"})
+    data, out = land(tmp_path / "data", stored_cells=stored), str(tmp_path / "archive")
+
+    def departed_after(run, members):
+        land(Path(data), symbol_pages=[symbol_page(1, run, members)])
+        return rows_of(departed_history_archive(spark, data, out), "ticker", "run_date")
+
+    assert departed_after(RUN_1, ["A"]) == [("B", RUN_1), ("C", RUN_1)]
+    assert departed_after(RUN_2, ["A", "B"]) == departed_after(RUN_2, ["A", "B"]) == [("C", RUN_2)]
+    assert Output(spark, out).history("departed", ARCHIVE_SCHEMA).count() == 3
+
+
 def test_failed_kr_member_is_named_and_a_rerun_takes_its_late_pages(spark, data, tmp_path):
     out = str(tmp_path / "out")
     land(Path(data), listing_pages=[listing_page(1, RUN_2, 2, [("000777", "Late Co")])])
