@@ -8,7 +8,8 @@ fills with the most text of its own.
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ MIN_SHARE_OF_PAGES = 0.05
 
 _PAGES_TO_PROVE_CAPTION = 3
 _PAGES_TO_PROVE_PARAGRAPH = 10
+_ARTICLE_BONUS = 4
 _BYTES_AT_ONCE = 1 << 20
 _OCCURRENCE = ["host", "page", "token", "count", "position", "container", "weight", "is_tag"]
 
@@ -40,12 +42,12 @@ class _Class(NamedTuple):
 
 
 class _Block(NamedTuple):
-    """A text that is wording of a class, or else lies in a slot of it."""
+    """A text of the page. It fills a slot, unless it is the ``wording`` of a valid class."""
 
-    position: int
-    token: Token
-    owner: _Class | None
-    is_wording: bool
+    element: Element
+    text: str
+    weight: int
+    wording: _Class | None
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
@@ -83,10 +85,10 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
         )
         .where("n_tags > 0")
     )
+    n_instances = F.max(F.when(F.col("token") == F.col("container"), F.col("total")))
     containers = frequent(
         tokens.groupBy("host", "container").agg(
-            F.max("support").alias("support"),
-            (F.sum("weight") / F.expr("max(total) FILTER (WHERE token = container)")).alias("yield"),
+            F.max("support").alias("support"), (F.sum("weight") / n_instances).alias("yield")
         )
     )
     listed = F.collect_list(F.struct("support", "share", "tokens"))
@@ -103,8 +105,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Templates are deduced from the pages unless those of an earlier crawl are given. A page that is
     alone on its host, or has none, is one big slot and is judged by its own markup. Null HTML, or a
-    page without an article, gives the empty text. Repeated rows and null ids are all returned. Other
-    columns are ignored, and an empty table gives an empty result.
+    page without an article, gives the empty text. Repeated rows and null ids are all returned.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     templates = store(deduce_templates(pages) if templates is None else templates)
     (most_tokens,) = templates.agg(F.max(F.array_size(F.flatten("classes.tokens")))).first()
@@ -145,7 +147,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Template:
-    """One host's classes, the most widespread and largest first, and the yields of its containers."""
+    """One host's classes, the most widespread and largest first, and its containers' yields."""
 
     def __init__(self, classes: list[dict] | None, yields: list[tuple] | None):
         self.classes = [_Class(*fields.values()) for fields in classes or ()]
@@ -154,18 +156,17 @@ class _Template:
         self.yields = dict(yields or ())
 
     def main_text(self, tokens: list[Token]) -> str:
-        """The blocks in the page's main slot, without the template's own wording."""
-        blocks = [block for block in self._fit(tokens) if not block.token.element.is_furniture]
+        """The blocks in the page's main slots and its headline, without the template's wording."""
+        blocks = self._fit(tokens)
         if not (body := self._main_container(blocks)):
             return ""
-        frame = body.article or body
-        frames = {token.element for token in tokens if token.key == frame.role}
-        inside = [block for block in blocks if any(_holds(one, block) for one in frames)]
-        own = self._without_template(inside, body)
-        if not body.article and not any(block.token.element.name == "h1" for block in own):
-            above = [block for block in blocks if block.position < inside[0].position]
-            own[:0] = [b for b in above if b.token.element.name == "h1" and not b.is_wording][-1:]
-        return "\n".join(block.token.text for block in own)
+        shown = [b for b in blocks if not b.element.furniture or b.element.furniture.holds(body)]
+        inside = _article_elements(tokens, body)
+        own = self._without_template([b for b in shown if b.element in inside], body)
+        if not any(block.element.name == "h1" for block in own):
+            above = [block for block in shown if block.element.last_token < body.first_token]
+            own[:0] = [b for b in above if b.element.name == "h1" and not b.wording][-1:]
+        return "\n".join(block.text for block in own)
 
     def _fit(self, tokens: list[Token]) -> list[_Block]:
         """Nest the valid classes into the page.
@@ -177,59 +178,75 @@ class _Template:
         for position, token in enumerate(tokens):
             if token.key in self.class_of:
                 positions[self.class_of[token.key]].append(position)
-        slots, wording = [(None, 0)] * len(tokens), set()
+        slots, owners = [-1] * len(tokens), {}
         for number, found in sorted(positions.items()):
-            owner = self.classes[number]
-            size = len(owner.tokens)
-            if [tokens[at].key for at in found] != owner.tokens * (len(found) // size):
+            keys = self.classes[number].tokens
+            instances = [found[at : at + len(keys)] for at in range(0, len(found), len(keys))]
+            if [tokens[at].key for at in found] != keys * len(instances):
                 continue
-            instances = [found[first : first + size] for first in range(0, len(found), size)]
-            if all(len({slots[at][1] for at in instance}) == 1 for instance in instances):
-                wording.update(found)
-                for instance in instances:
-                    for start, end in zip(instance, [*instance[1:], instance[-1] + 1]):
-                        free = slots[start]
-                        slots[start:end] = [(owner, start) if s is free else s for s in slots[start:end]]
-        blocks = ((at, token) for at, token in enumerate(tokens) if token.text)
-        return [_Block(at, token, slots[at][0], at in wording) for at, token in blocks]
+            if all(slots[at] == slots[instance[0]] for instance in instances for at in instance):
+                owners |= dict.fromkeys(found, self.classes[number])
+                for start, end in chain.from_iterable(map(pairwise, instances)):
+                    slots[start:end] = [start if s == slots[end] else s for s in slots[start:end]]
+        return [_Block(*token[1:], owners.get(at)) for at, token in enumerate(tokens) if token.text]
 
     def _main_container(self, blocks: list[_Block]) -> Element | None:
-        """The container that yields most on this host or, failing that, on this page."""
+        """Of the containers with a filled slot, the one that yields most on this host or page."""
         weights = Counter()
         for block in blocks:
-            weights[block.token.element.container] += block.token.weight
+            weights[block.element.container] += block.weight
+        articles = Counter(one.role for one in {b.element.article for b in blocks} if one)
 
-        def promise(container: Element) -> tuple:
+        def promise(container: Element) -> tuple[float, int]:
+            is_declared = container.article and articles[container.article.role] == 1
             expected = self.yields.get(container.role, weights[container])
-            return container.article is not None, expected, weights[container]
-
-        # Pages that differ only in their furniture are copies, whose article passes for wording.
-        filled = [block for block in blocks if not block.is_wording or block.token.element.article]
-        containers = (block.token.element.container for block in filled or blocks)
-        best = max((c for c in containers if weights[c] or c.article), key=promise, default=None)
-        if best and not filled and self.yields.get(best.role, 0) < max(self.yields.values()):
-            return None
-        return best
+            return (expected + 1) * (_ARTICLE_BONUS if is_declared else 1), weights[container]
+
+        def containers(some: Iterable[_Block]) -> Iterator[Element]:
+            for element in (block.element for block in some):
+                yield element.container
+                if element.is_one_block():
+                    # Other pages of the host may show that it is a paragraph, or more than one.
+                    readings = (element, element.parent.container)
+                    yield from (one for one in readings if one.role in self.yields)
+
+        plain = [block for block in blocks if not block.element.furniture]
+        filled = (b for b in plain if b.element.article or b.weight and not b.wording)
+        if best := max(containers(filled), key=promise, default=None):
+            return best
+        # Among copies the article passes for wording, and a wrapper's name can pass for furniture.
+        usual = max(containers(plain or blocks), key=promise, default=None)
+        most = max(self.yields.values(), default=0)
+        return usual if usual and self.yields.get(usual.role, 0) > most / 2 else None
 
     def _without_template(self, blocks: list[_Block], body: Element) -> list[_Block]:
-        """Drop the wording that enough pages prove, and the slots of the boxes that it captions."""
-        varying = {block.token.element.role for block in blocks if not block.is_wording}
+        """Drop the wording that enough pages prove, the boxes it captions, and boxes of links."""
+        varying = {block.element.role for block in blocks if not block.wording}
 
         def is_proven(block: _Block) -> bool:
-            element = block.token.element
-            if element.role in varying or element.name == "h1":
-                return block.owner.n_pages >= _PAGES_TO_PROVE_PARAGRAPH and block.owner.share > 0.5
-            is_apart = element.container is not body or block.owner.share > 0.5
-            return block.owner.n_pages >= _PAGES_TO_PROVE_CAPTION and is_apart
-
-        fixed = [block for block in blocks if block.is_wording and is_proven(block)]
-        if sum(block.token.weight for block in fixed) > self.yields.get(body.role, 0):
-            return blocks
-        boxes = {block.token.element.container for block in fixed}
-        boxes = [box for box in boxes if not box.first_token <= body.first_token <= box.last_token]
-        gone = {block.position for block in fixed}
-        return [b for b in blocks if b.position not in gone and not any(_holds(x, b) for x in boxes)]
-
-
-def _holds(element: Element, block: _Block) -> bool:
-    return element.first_token < block.position < element.last_token
+            n_pages, share, _ = block.wording or (0, 0, None)
+            if block.element.role in varying or block.element.name == "h1":
+                return n_pages >= _PAGES_TO_PROVE_PARAGRAPH and share > 0.5
+            is_apart = block.element.container is not body or share > 0.5
+            return n_pages >= _PAGES_TO_PROVE_CAPTION and is_apart
+
+        captioned = set()
+        if sum(b.weight for b in blocks if is_proven(b)) <= self.yields.get(body.role, 0):
+            captioned = {block.element.container for block in blocks if is_proven(block)}
+            blocks = [block for block in blocks if not is_proven(block)]
+        boxes = {block.element.container for block in blocks}
+        kept = {block.element.container for block in blocks if block.weight} - captioned
+        kept |= {box for box in boxes if box.role == body.role or box.holds(body)}
+        return [block for block in blocks if block.element.container in kept]
+
+
+def _article_elements(tokens: list[Token], body: Element) -> set[Element]:
+    """What lies in the body or its like, and the running text around it in the same article."""
+    inside, around = set(), set()
+    for key, element, _, _ in tokens:
+        is_same_article = element.article is body.article
+        if element.parent in inside or key == body.role and is_same_article:
+            inside.add(element)
+        elif body.article and is_same_article and element.container.holds(body):
+            around.add(element)
+    return inside | around

@@ -30,23 +30,37 @@ _FURNITURE_WORDS = set(
     "navigation newsletter notice popup promo related replies share sidebar social sponsor "
     "sponsored subscribe".split()
 )
-_LAYOUT_FLAG_OR_NUMBER = re.compile(r"\S*\b(?:has|with|no)[-_]\S*|\d+")
+_LAYOUT_FLAG = re.compile(r"\b(?:has|with|no)[-_]\S*")
+# A number tells "col3" from "col9", but in "post-4711" it belongs to one page only.
+_LAYOUT_NUMBER = re.compile(r"(?<=[a-zA-Z])[0-9]{1,3}(?![0-9])")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element, in the ``container`` and ``article`` that enclose it or that it is."""
+    """A block element, with the nearest ``container``, ``article`` and ``furniture`` around it.
+
+    It can be any of them itself. Its ``kind`` is its name with the words of its class and id.
+    """
 
     name: str
+    kind: str
     role: int
     parent: "Element | None" = None
     container: "Element | None" = None
     article: "Element | None" = None
-    is_furniture: bool = False
+    furniture: "Element | None" = None
     n_unnamed_children: int = 0
     first_token: int = 0
     last_token: int = 0
 
+    def holds(self, other: "Element") -> bool:
+        """Whether the other element is this one or lies within it."""
+        return self.first_token <= other.first_token <= self.last_token
+
+    def is_one_block(self) -> bool:
+        """Whether this is a ``div`` that could stand for a paragraph."""
+        return self.name == "div" and self.last_token == self.first_token + 2
+
 
 class Token(NamedTuple):
     """A tag of an element, or a block of its text of which ``weight`` characters are no link."""
@@ -59,7 +73,7 @@ class Token(NamedTuple):
 
 def page_tokens(page: str) -> list[Token]:
     """The visible tokens of a page. Every element is closed, and a start tag's key is its role."""
-    root = Element("", 0)
+    root = Element("", "", 0)
     root.container = root
     found, element, pieces, n_linked, in_link = [Token(0, root)], root, [], 0, False
     n_open = dict.fromkeys(_BLOCKS, 0)
@@ -78,6 +92,7 @@ def page_tokens(page: str) -> list[Token]:
         closed.last_token = len(found)
         found.append(Token(~closed.role, closed))
         n_open[closed.name] -= 1
+        _note_paragraphs(found[closed.first_token - 1].element, closed)
         return closed.name
 
     for tag, attributes, text in markup.visible_tokens(page):
@@ -107,25 +122,33 @@ def page_tokens(page: str) -> list[Token]:
 
 
 def _open(parent: Element, name: str, attributes: str, position: int) -> Element:
-    words, label = [], name
+    words = []
     if attributes:
-        names = " ".join(markup.attribute(attributes, kind) for kind in ("class", "id", "role"))
-        words = re.findall("[a-z]+", _LAYOUT_FLAG_OR_NUMBER.sub("", names.lower()))
-        label = " ".join([name, *words])
-    if not words and name in ("div", "td"):
+        names = [markup.attribute(attributes, field) for field in ("class", "id", "role")]
+        words = re.findall("[a-z]+", _LAYOUT_FLAG.sub("", " ".join(names).lower()))
+        words += _LAYOUT_NUMBER.findall(names[0])
+    kind = label = " ".join([name, *words])
+    if kind in ("div", "td"):
         # Without a name, only its place tells such an element from its siblings.
         parent.n_unnamed_children += 1
         label = f"{name} {parent.n_unnamed_children}"
-    element = Element(name, _key(parent.role, label), parent, first_token=position)
-    element.container = parent.container if name in _PROSE or label == "section" else element
+    element = Element(name, kind, _key(parent.role, label), parent, first_token=position)
+    element.container = parent.container if name in _PROSE or kind == "section" else element
     element.article = element if name == "article" else parent.article
     if name not in ("html", "body", "main"):
         declared = name in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
         # A headline counts as the article's even if it stands in the article's own header.
         outer = parent.article if name == "h1" and parent.article else parent
-        element.is_furniture = declared or outer.is_furniture
+        element.furniture = element if declared else outer.furniture
     return element
 
 
+def _note_paragraphs(before: Element, closed: Element) -> None:
+    """Like neighbours of one block each are paragraphs, unless they divide the page itself."""
+    if closed.is_one_block() and before.is_one_block() and before.kind == closed.kind:
+        if closed.parent.name not in ("body", "html", ""):
+            before.container = closed.container = closed.parent.container
+
+
 def _key(context: int, text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), context) >> 1

@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -30,7 +31,7 @@ def unlabelled_page(seed: int, blocks: list[str]) -> str:
     """A page in which no tag or class says what its parts are."""
     headline, first, *rest = blocks
     remarks = "".join(
-        f"<div class=k><div class=u>{prose(seed + i, 1)}</div><p>{prose(7 * seed + i, 30)}</p></div>"
+        f"<div class=k><div class=u>{prose(seed + i, 1)}</div><p>{prose(7 * seed + i, 30)}</div>"
         for i in range(seed % 5)
     )
     return (
@@ -60,6 +61,25 @@ def test_template_finds_the_article_where_markup_gives_no_hint(spark, as_if_larg
     assert not set(alone) & set(expected)
 
 
+def test_layouts_that_mislead(spark):
+    layouts = {
+        "divs": ("<div>{}</div>", "<div><div>{body}</div></div><div><p>{other}</div>"),
+        "cells": ("{}<br>", "<table><tr><td>{other}<td>{body}</table>"),
+        "flat": ("{}<br>", "<body><div>{other}</div><div>{body}</div><div>Bye</div>"),
+        "columns": ("<p>{}", "<div class=c1><p>{other}</div><div class='c2 post-{n}'>{body}</div>"),
+        "teasers": ("<p>{}", "<div>{body}</div><article>{other}</article><article>x</article>"),
+        "wrapped": ("<p>{}", "<form><nav>{other}</nav><div>{body}</div></form>"),
+        "remarks": ("<p>{}", "<article><div>{body}<div><a>{n}</a></div></div><div>{other}</div>"),
+    }
+    pages, expected = [], []
+    for (host, (block, frame)), n in product(layouts.items(), range(1, 13)):
+        blocks = article(n)[1:]
+        page = frame.format(body="".join(map(block.format, blocks)), other=prose(-n, 12), n=n)
+        pages.append((f"http://{host}.test/{n}", page))
+        expected.append("\n".join(blocks))
+    assert extracted(spark, pages) == expected
+
+
 def test_a_host_of_copies_keeps_its_article(spark):
     frames = {"a": "<article>{}</article>", "b": "<div>{}</div>"}
     body = f"<h1>Title</h1><p>{prose(1, 50)}</p>"
@@ -76,7 +96,7 @@ def test_odd_rows_and_a_page_without_siblings(spark):
         "<html><head><title>t</title><style>p{}</style></head><body class=has-sidebar>"
         f"<header>Site</header><nav>Menu</nav><div id=cookie-notice>{prose(0, 99)}</div>"
         "<article><header><h1>A &amp; B</h1><p>by someone</p></header><script>'</p>'</script>"
-        "<p title='<p>'>One\n\t<b>bo</b>ld&nbsp; &lt;i&gt; &#233;<!-- x --><p style='display:none'>x"
+        "<p title='<p>'>One\n\t<b>bo</b>ld&nbsp; &lt;i&gt; &#233;<!-- x --><p style=display:none>x"
         "<p>Two<br>Three<div class='ad slot1'>Buy</div><ul><li>a<li><a href=x>b</a></ul>"
         "<form>Mail <input></form><section id=comments><article>First!</article></section>"
         f"</article><aside>{prose(1, 99)}</aside><footer>End</footer>"
@@ -100,7 +120,7 @@ def test_classes_out_of_order_or_across_slots_are_no_template():
     tags = [token.key for token in tokens if not token.text]
     lists = [tags, [key["a"], key["b"]], [key["d"], key["c"]], [key["e"], key["f"]]]
     template = _Template([{"support": 9, "share": 1.0, "tokens": keys} for keys in lists], [])
-    assert [block.token.text for block in template._fit(tokens) if block.is_wording] == ["a", "b"]
+    assert [block.text for block in template._fit(tokens) if block.wording] == ["a", "b"]
 
 
 FRAGMENTS = "<p> </p> <div> </div> <article> </article> <h1> <li> <td> <a> <nav> <br> x < &".split()
