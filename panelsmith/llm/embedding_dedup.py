@@ -58,9 +58,10 @@ def near_copy_groups(
 
     Two rows link if the cosine of their ``embedding`` reaches the threshold in double precision.
     The component is the smallest id that links lead to, and the row with that id is kept. A vector
-    that is null, empty or zero, or has a null or non-finite part, links with nothing, and vectors of
-    different lengths never link. Repeated rows link with each other and are all returned. A null id
-    links but names no component. Other columns are ignored; an empty table gives an empty result.
+    that is null, empty or zero, or has a null or non-finite part, links with nothing, and vectors
+    of different lengths never link. Repeated rows link with each other and are all returned. A null
+    id links but names no component. Other columns are ignored; an empty table gives an empty
+    result.
     """
     vector = F.col("embedding")
     if dict(vectors.dtypes)["embedding"] != "array<float>":
@@ -163,8 +164,9 @@ def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float) -> tuple
     placed = points.select("node", "n_rows", "vector", project("vector").alias("place"))
     cell = F.transform("place", lambda x: F.floor(x / epsilon))
     # The upper bits of a serial number are those of its sorted part, the lower 33 count within it.
-    ordered = placed.orderBy(cell, "place", "node").withColumn("serial", F.monotonically_increasing_id())
-    ordered = store(ordered).withColumn("part", F.shiftright("serial", 33))
+    ordered = placed.orderBy(cell, "place", "node")
+    ordered = store(ordered.withColumn("serial", F.monotonically_increasing_id()))
+    ordered = ordered.withColumn("part", F.shiftright("serial", 33))
     parts, sizes = np.array(sorted(ordered.groupBy("part").count().collect())).T
     shifts = pa.table({"part": parts, "shift": bounds_of(sizes)[:-1] - (parts << 33)})
     ordered = ordered.join(F.broadcast(points.sparkSession.createDataFrame(shifts)), "part")
@@ -180,15 +182,16 @@ def _close_blocks(ordered: DataFrame, last_block: int, n_axes: int, epsilon: flo
             F.array(*(F.max(F.col(high)[i]) for i in range(n_axes))).alias("high"),
         )
 
-    gaps = [f"greatest(0, low_a[{i}] - high_b[{i}], low_b[{i}] - high_a[{i}])" for i in range(n_axes)]
-    squared_distance = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps))
+    squared_gap = "pow(greatest(0, low_a[{0}] - high_b[{0}], low_b[{0}] - high_a[{0}]), 2)"
+    squared_distance = F.expr(" + ".join(map(squared_gap.format, range(n_axes))))
     block_boxes = store(boxes(ordered, F.col("block"), "place", "place"))
     pairs = ordered.sparkSession.range(1).selectExpr("id AS a", "id AS b")
     for shift in reversed(range(0, last_block.bit_length(), _FAN_OUT_BITS)):
         level = boxes(block_boxes, F.shiftright("block", shift), "low", "high")
         for side in "ab":
             first = F.shiftleft(side, _FAN_OUT_BITS)
-            children = pairs.withColumn(side, F.explode(F.sequence(first, first + 2**_FAN_OUT_BITS - 1)))
+            last = first + 2**_FAN_OUT_BITS - 1
+            children = pairs.withColumn(side, F.explode(F.sequence(first, last)))
             pairs = children.join(level.toDF(side, f"low_{side}", f"high_{side}"), side)
         pairs = store(pairs.where("a <= b").where(squared_distance <= epsilon**2).select("a", "b"))
     return pairs

@@ -76,7 +76,7 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarra
 
 
 def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Order all suffixes from sorted seeds: the larger ones forwards, then the smaller backwards."""
+    """Order all suffixes from sorted seeds: larger ones forwards, then smaller ones backwards."""
     n = len(symbols)
     parts = np.bincount(2 * symbols + smaller, minlength=2 * symbols.max() + 2)
     edges = bounds_of(parts)[::2]

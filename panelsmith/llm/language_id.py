@@ -95,10 +95,11 @@ class LanguageModel:
         words, shares = _words_with_letters(texts), np.zeros((len(texts), 1 + len(self.languages)))
         sizes = np.diff(words.bounds)
         if self.languages and len(words.ids):
-            totals = np.add.reduceat(self.posteriors(words), words.bounds[:-1][sizes > 0], dtype=float)
+            starts = words.bounds[:-1][sizes > 0]
+            totals = np.add.reduceat(self.posteriors(words), starts, dtype=float)
             shares[sizes > 0, 1:] = totals / totals.sum(axis=1, keepdims=True)
-        names = pa.array([UNDETERMINED, *self.languages])
-        return {"lang_pred": names.take(shares.argmax(axis=1)), "score": pa.array(shares.max(axis=1))}
+        names = pa.array([UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
+        return {"lang_pred": names, "score": pa.array(shares.max(axis=1))}
 
     def label(self, texts: pa.Array) -> dict[str, pa.Array]:
         """The words of each text, and the likeliest language of each."""
@@ -133,7 +134,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row: ``doc_id``, its lower-case ``words`` that have a letter, and their ``languages``."""
+    """For each row: ``doc_id``, its ``words`` with a letter, lowered, and their ``languages``."""
     return _apply(docs, model, LanguageModel.label, "words array<string>, languages array<string>")
 
 
@@ -192,7 +193,8 @@ def fit(sample: Sample, n_steps: int = _N_STEPS, seed: int = 0) -> LanguageModel
         sizes = np.minimum(sizes, words.bounds[chosen + 1] - starts)
         spliced = arrays.ranges(starts, sizes)
         used, ids = np.unique(words.ids[spliced], return_inverse=True)
-        batch = Words(words.vocabulary.take(used), ids, arrays.bounds_of(sizes)[::_SPANS_PER_SEQUENCE])
+        bounds = arrays.bounds_of(sizes)[::_SPANS_PER_SEQUENCE]
+        batch = Words(words.vocabulary.take(used), ids, bounds)
         optimiser.step(_gradients(model, batch, labels[spliced]), rate=0.1 * (1 - step / n_steps))
     return model
 
@@ -222,7 +224,7 @@ def _potentials(scores: np.ndarray) -> np.ndarray:
 
 
 def _build_lexicon(words: Words, labels: np.ndarray, n_languages: int) -> _Lexicon:
-    """The most common words. A first use doesn't count, lest a word vouch for itself in training."""
+    """The commonest words. A first use doesn't count, lest a word vouch for itself in training."""
     totals = np.bincount(words.ids, minlength=len(words.vocabulary))
     n_entries = min(max(1, (totals > 1).sum()), _MAX_LEXICON_CELLS // n_languages)
     entries = np.argsort(-totals, kind="stable")[:n_entries]

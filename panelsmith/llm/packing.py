@@ -40,7 +40,8 @@ def pack(pieces: DataFrame, capacity: int, n_groups: int = N_GROUPS) -> DataFram
 
     places = _places_by_share(rows, plan)
     turn = F.col("n_before") + F.col("number") - F.col("first_rank")
-    placed = numbered.join(places, ["length", "share"]).where(turn.between(0, F.col("n_pieces") - 1))
+    is_its_turn = turn.between(0, F.col("n_pieces") - 1)
+    placed = numbered.join(places, ["length", "share"]).where(is_its_turn)
     sequence = F.col("first_sequence") + F.call_function("div", turn, F.col("per_sequence"))
     offset = F.col("first_offset") + turn % F.col("per_sequence") * F.col("length")
     return placed.select("row.*", sequence.alias("sequence_id"), offset.alias("offset"))

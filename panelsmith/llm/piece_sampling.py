@@ -33,7 +33,7 @@ class Vocabulary(NamedTuple):
 
     @staticmethod
     def read(model_file: str) -> "Vocabulary":
-        """Read a model with byte fallback. A BPE model only ranks its pieces: Zipf's law is used."""
+        """Read a model with byte fallback. A BPE model only has ranks, so Zipf's law is used."""
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = list(range(len(model)))
         byte_ids = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
@@ -67,9 +67,9 @@ def sample_pieces(
     """For each row: ``doc_id``, sampled ``ids``, and whether decoding them is ``lossless``.
 
     The draw depends only on the text, ``doc_id`` and ``seed``, so a retried task or a repeated row
-    gets the same ids, and another seed gives another epoch. A null id is a key like any other. Texts
-    are not normalised. An empty text has no ids and a null text has null ids. Other columns are
-    ignored, and an empty table gives an empty result.
+    gets the same ids, and another seed gives another epoch. A null id is a key like any other.
+    Texts are not normalised. An empty text has no ids and a null text has null ids. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 

@@ -10,7 +10,7 @@ of a ball that changes those bits is enumerated by Spark, and the rest inside th
 """
 
 import math
-from functools import partial
+from functools import reduce
 from itertools import combinations, islice, repeat
 from typing import NamedTuple
 
@@ -32,7 +32,8 @@ TILE_ROWS = 8192
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
 _MATCHES_AT_ONCE = 1 << 19
-_TILES_PER_TASK = 32
+_VISITORS_PER_MEMBER = 32
+_VISITS_PER_TASK = 500_000
 
 
 class _Segment(NamedTuple):
@@ -132,7 +133,7 @@ def _spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> Data
         visits.groupBy("cell")
         .agg(
             F.ceil(F.count_if(F.col("spent") == 0) / tile_rows).alias("n_columns"),
-            F.ceil(F.count("*") / (_TILES_PER_TASK * tile_rows)).alias("n_lines"),
+            F.ceil(F.count("*") / (_VISITORS_PER_MEMBER * tile_rows)).alias("n_lines"),
         )
         .where("n_columns > 1 OR n_lines > 1")
     )
@@ -147,10 +148,10 @@ def _spanning_links(nodes: DataFrame, max_distance: int, tile_rows: int) -> Data
     tiled = sized.withColumn("tile", F.explode(tiles)).select(
         "cell", "tile", "node", "spent", is_member.alias("is_member")
     )
-    n_tasks = n_nodes * len(segments) // (_TILES_PER_TASK * tile_rows)
-    search = partial(_search_tile, segments, max_distance)
+    n_visits = n_nodes * sum(len(_ball(s.cell_bits, s.radius)) + 1 for s in segments) // 2
+    n_tasks = n_visits // _VISITS_PER_TASK
     return in_tasks(tiled, n_tasks, "cell", "tile").applyInArrow(
-        lambda tile: search(tile), "node long, other long"
+        lambda tile: _search_tile(segments, max_distance, tile), "node long, other long"
     )
 
 
@@ -186,18 +187,15 @@ def _visits(nodes: DataFrame, segments: list[_Segment]) -> DataFrame:
 
     Links have no direction, so of two cells only the later one visits the earlier.
     """
-    visits = None
+    visits = []
     for number, segment in enumerate(segments):
         leading = F.shiftrightunsigned("node", segment.shift + segment.key_bits)
         home = leading.bitwiseAND((1 << segment.cell_bits) - 1)
         cell = home.bitwiseXOR(F.col("mask"))
         masks = F.lit(_ball(segment.cell_bits, segment.radius)).cast("array<long>")
         found = nodes.select("node", F.explode(masks).alias("mask")).where(cell <= home)
-        found = found.select(
-            (cell * len(segments) + number).alias("cell"), "node", F.bit_count("mask").alias("spent")
-        )
-        visits = found if visits is None else visits.union(found)
-    return visits
+        visits.append(found.select(cell * len(segments) + number, "node", F.bit_count("mask")))
+    return reduce(DataFrame.union, visits).toDF("cell", "node", "spent")
 
 
 def _search_tile(segments: list[_Segment], max_distance: int, tile: pa.Table) -> pa.Table:

@@ -54,9 +54,9 @@ def remove_repeats(
     cut = _with_cuts(docs, window, shard_bytes, whole_characters=True)
     untouched = F.size("cut.spans") == 0
     text = F.when(untouched, F.col("row.text")).otherwise(F.col("cut.kept").cast("string"))
-    left = F.when(untouched | (F.length("cut.kept") > 0), F.array(F.col("row").withField("text", text)))
+    stays, row = untouched | (F.length("cut.kept") > 0), F.col("row").withField("text", text)
     # As a filter, the test would be moved below the Python step and make it run twice.
-    return cut.select(F.inline(left))
+    return cut.select(F.inline(F.when(stays, F.array(row))))
 
 
 def _with_cuts(docs: DataFrame, window: int, shard_bytes: int, whole_characters: bool) -> DataFrame:

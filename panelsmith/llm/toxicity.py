@@ -208,7 +208,7 @@ def _learn_from(
     evidence: list[np.ndarray],
     random: np.random.Generator,
 ) -> gru.Weights:
-    """Update the embeddings from some clean and some toxic texts, and return the other gradients."""
+    """Update the embeddings from clean and toxic texts, and return the other gradients."""
     vocabulary, ids, inputs = [], [], []
     for texts, table in zip(batch, evidence):
         used, numbers = np.unique(np.concatenate(texts), return_inverse=True)

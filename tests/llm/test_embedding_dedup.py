@@ -2,7 +2,6 @@ import math
 
 import duckdb
 import numpy as np
-from pyspark.sql import functions as F
 
 from panelsmith.llm import embedding_dedup, queries
 from tests.llm.corpus import table
@@ -34,7 +33,7 @@ def test_join_finds_every_link_across_blocks_and_within_them(spark):
 
 
 def test_distant_blocks_are_skipped(spark):
-    line = spark.range(400).select(F.expr("id div 10 AS block"), F.array(F.col("id") / 10).alias("place"))
+    line = spark.range(400).selectExpr("id div 10 AS block", "array(id / 10) AS place")
     pairs = embedding_dedup._close_blocks(line, last_block=39, n_axes=1, epsilon=0.3)
     assert set(rows_of(pairs)) == {(a, b) for a in range(40) for b in (a, a + 1) if b < 40}
 

@@ -26,7 +26,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     marginals, pairs = np.zeros((7, 3)), np.zeros((3, 3))
     for words in (np.arange(0, 2), np.arange(2, 6), np.arange(6, 7)):
         paths = np.array(list(product(range(3), repeat=len(words))))
-        weights = potentials[words, paths].prod(1) * transitions[paths[:, :-1], paths[:, 1:]].prod(1)
+        steps = transitions[paths[:, :-1], paths[:, 1:]]
+        weights = potentials[words, paths].prod(axis=1) * steps.prod(axis=1)
         for path, chance in zip(paths, weights / weights.sum()):
             marginals[words, path] += chance
             np.add.at(pairs, (path[:-1], path[1:]), chance)

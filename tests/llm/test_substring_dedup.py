@@ -43,7 +43,8 @@ def test_suffix_array_and_common_prefixes_equal_plain_sorting(text):
     order = suffixes.tolist()
     assert sorted(order) == list(range(len(text)))
     neighbours = ((text[a:], text[b:]) for a, b in zip([len(text), *order], order))
-    for (before, suffix), common in zip(neighbours, permuted_common_prefixes(data, suffixes)[order]):
+    prefixes = permuted_common_prefixes(data, suffixes)[order]
+    for (before, suffix), common in zip(neighbours, prefixes):
         assert before < suffix and common == len(commonprefix([before, suffix]))
 
 

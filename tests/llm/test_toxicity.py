@@ -31,8 +31,8 @@ def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
     weights = {name: array.astype(float) for name, array in gru.initial_weights(3, 4, rng).items()}
     inputs, live = rng.normal(size=(5, 3, 2)), np.arange(5)[:, None] < [5, 3]
-    d_logits = np.array([1.0, -2.0])
-    found, d_inputs = gru.gradients(weights, gru.forward(weights, inputs, live, keep=True), d_logits)
+    d_logits, done = np.array([1.0, -2.0]), gru.forward(weights, inputs, live, keep=True)
+    found, d_inputs = gru.gradients(weights, done, d_logits)
     for array, gradient in [(inputs, d_inputs), *((weights[n], found[n]) for n in weights)]:
         for index in np.ndindex(array.shape):
             before = gru.forward(weights, inputs, live).logits

@@ -39,7 +39,7 @@ def test_query_equals_brute_force_without_a_shuffle(spark, data_root):
 
 
 def test_odd_urls(spark):
-    urls = [None, "", "example.net/en/", "://net/", "http://EXAMPLE.Net/en/x", "x://example.net/EN/"]
+    urls = [None, "", "example.net/en/", "://net/", "x://EXAMPLE.Net/en/x", "x://example.net/EN/"]
     urls += ["http://example.net", "http://example.net?/en/", "http://a.net#/", "http://É.net/é\n"]
     urls += ["http://notexample.net/en/", "http://example.net:80/", "http://a.com/?u=http://b.net/"]
     urls += ["http://" + "a." * 100_000 + "example.com/de/" + "b" * 100_000, "http://internet/"]
