@@ -1,7 +1,7 @@
 """Reading the positions of an HTML table whose spans have not been copied out.
 
-A table has ``n_head`` header rows, which come first among its ``rows``, and a ``width``. A row lists
-its cells, each with the columns it covers. A cell that covers several rows is listed once, in
+A table has ``n_head`` header rows, which come first among its ``rows``, and a ``width``. A row
+lists its cells, each with the columns it covers. A cell that covers several rows is listed once, in
 ``tall``. A position that no cell covers has the empty text.
 """
 

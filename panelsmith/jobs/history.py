@@ -51,8 +51,8 @@ def departed_history_archive(
 ) -> DataFrame:
     """Archive the stored values that the next refresh will drop, and return those values.
 
-    Each release holds the ``departed`` rows that the archive did not have yet, so the archive is all
-    releases together.
+    Each release holds the ``departed`` rows that the archive did not have yet, so the archive is
+    all releases together.
     """
     landing, output = Landing(spark, data_dir), Output(spark, out_dir)
     stored = clean_cells(read_stored_cells(landing, stored_path))

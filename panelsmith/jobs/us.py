@@ -77,11 +77,12 @@ def us_split_adjusted_eps(
 ) -> DataFrame:
     """Publish the stored US ``eps`` on the share basis of the as-of day, beside the stored panels.
 
-    A stored value is on the basis of the day it was recorded, so after a split it no longer compares
-    with the fresh values of its row.
+    A stored value is on the basis of the day it was recorded, so after a split it no longer
+    compares with the fresh values of its row.
     """
     landing = Landing(spark, data_dir)
-    stored = landing.read("stored_cells").where((F.col("market") == US) & (F.col("metric") == "EPS"))
+    is_us_eps = (F.col("market") == US) & (F.col("metric") == "EPS")
+    stored = landing.read("stored_cells").where(is_us_eps)
     known = splits.ticker_splits(landing.read("corporate_actions"), settings.as_of)
     eps = splits.restated_eps(materialize(first_cells(stored)), landing.read("cell_dates"), known)
     return Output(spark, out_dir).publish(eps=eps)

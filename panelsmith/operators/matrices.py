@@ -31,12 +31,12 @@ def sheet_rows(cells: DataFrame) -> DataFrame:
 
 
 def listed_tickers(members: DataFrame, bare_rows: DataFrame) -> DataFrame:
-    """What sheets list even without labels: members on all ten, and the keys of bare stored rows."""
+    """What sheets list even without labels: members on all ten, and bare stored rows' keys."""
     on_every_sheet = members.withColumn("metric", F.explode(F.lit(METRICS))).withColumn(
         "freq", F.explode(F.lit([ANNUAL, QUARTERLY]))
     )
-    typed_key = F.col("ticker")
-    kept = bare_rows.where(has_text(typed_key)).select(*SHEET, panel_key(F.col("market"), typed_key))
+    key = panel_key(F.col("market"), F.col("ticker"))
+    kept = bare_rows.where(has_text(F.col("ticker"))).select(*SHEET, key)
     return on_every_sheet.select(*SHEET, "ticker").union(kept)
 
 

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.operators.frames import stack
 from panelsmith.operators.skew import look_up
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import MARKET_COLUMN
@@ -24,7 +25,8 @@ def trimmed_ranges(cells: DataFrame, deviations: float = 3.0, max_passes: int =
     """
     values = materialize(cells.select(*MARKET_COLUMN, "cell_value"))
     groups = materialize(_ranges(values, F.count("*"), pass_no=0))
-    beside = partial(look_up, values, keys=MARKET_COLUMN, weight="n_values", max_keys=groups.count())
+    n_groups = groups.count()
+    beside = partial(look_up, values, keys=MARKET_COLUMN, weight="n_values", max_keys=n_groups)
     in_range = F.col("cell_value").between(F.col("kept_min"), F.col("kept_max"))
 
     def with_moments(ranges: DataFrame) -> DataFrame:
@@ -41,7 +43,7 @@ def trimmed_ranges(cells: DataFrame, deviations: float = 3.0, max_passes: int =
         trimmed = _ranges(staying, F.max("n_values"), pass_no)
         settled = state.where(~has_outlier)
         # Settled groups are listed without a range, so that a large one is still known as hot.
-        listed = trimmed.unionByName(settled.select(*MARKET_COLUMN, "n_values"), True)
+        listed = stack([trimmed, settled.select(*MARKET_COLUMN, "n_values")])
         state = materialize(settled.unionByName(with_moments(listed)))
     return state.select(*_RESULT)
 

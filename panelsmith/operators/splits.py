@@ -9,6 +9,7 @@ from panelsmith.functions.dates import known_from
 from panelsmith.functions.text import finite
 from panelsmith.operators.asof import asof_join, daily_series
 from panelsmith.operators.skew import sharded_join
+from panelsmith.scratch import materialize
 from panelsmith.vocabulary import DOWNLOAD
 
 BASE_LEVEL = 100.0
@@ -47,7 +48,9 @@ def restated_eps(cells: DataFrame, cell_dates: DataFrame, splits: DataFrame) ->
     )
 
 
-def index_levels(weights: DataFrame, closes: DataFrame, splits: DataFrame, as_of: date) -> DataFrame:
+def index_levels(
+    weights: DataFrame, closes: DataFrame, splits: DataFrame, as_of: date
+) -> DataFrame:
     """Each index's level on every day from its first rebalancing, chained from one to the next.
 
     A ticker's growth since a run date is worked out once, however many indexes hold it.
@@ -61,8 +64,9 @@ def index_levels(weights: DataFrame, closes: DataFrame, splits: DataFrame, as_of
         .withColumn("first_day", F.date_add("run_date", F.when(is_first, 0).otherwise(1)))
         .withColumn("last_day", F.coalesce(F.lead("run_date").over(by_date), F.lit(as_of)))
     )
-    held = sharded_join(weights, terms, _RUN, ["ticker"])
-    growth = _daily_growth(held.groupBy(*DOWNLOAD).agg(F.max("last_day").alias("end")), closes, splits)
+    held = materialize(sharded_join(weights, terms, _RUN, ["ticker"]))
+    holdings = held.groupBy(*DOWNLOAD).agg(F.max("last_day").alias("end"))
+    growth = _daily_growth(holdings, closes, splits)
     days = (
         sharded_join(held, growth, DOWNLOAD, ["index_id"])
         .where(F.col("level_date").between(F.col("first_day"), F.col("last_day")))

@@ -97,7 +97,8 @@ def member_values(members: DataFrame, closes: DataFrame, share_history: DataFram
     )
     value = (F.col("bar.close_px") * F.col("count.shares")).alias("market_cap")
     values = matched.select(*DOWNLOAD, value).dropna()
-    return sharded_join(members, values, DOWNLOAD, ["index_id"]).select(*_RUN, "ticker", "market_cap")
+    valued = sharded_join(members, values, DOWNLOAD, ["index_id"])
+    return valued.select(*_RUN, "ticker", "market_cap")
 
 
 def capped_weights(values: DataFrame, cap: float = 0.05) -> DataFrame:

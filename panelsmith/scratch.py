@@ -57,7 +57,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block, so that a stream's batches leave nothing behind."""
+    """``materialize`` for the length of a block, so a stream's batches leave nothing behind."""
     folder = scratch_path(rows.sparkSession)
     with files.short_lived_folder(rows.sparkSession, folder):
         yield _written_to(f"{folder}/rows", rows)

@@ -59,7 +59,7 @@ class PanelStore(Output):
 
     @contextmanager
     def new_panel_release(self, origin: str | None, is_complete: bool) -> Iterator[Release]:
-        """Start a release after which the output holds all of its origin's indexes, or only some."""
+        """Start a release after which the output holds all its origin's indexes, or only some."""
         with self.new_release() as release:
             yield release
             if origin:
@@ -68,7 +68,8 @@ class PanelStore(Output):
                 files.create_marker(self.spark, release.path(_PARTIAL))
         if release.has("csv"):
             line = files.address(self.spark, release.path("csv")) + "\n"
-            files.write_bytes(self.spark, f"{self.root}/{SHEETS_POINTER}", line.encode(), update=True)
+            pointer = f"{self.root}/{SHEETS_POINTER}"
+            files.write_bytes(self.spark, pointer, line.encode(), update=True)
 
     def ledger(self) -> DataFrame:
         """Each index's ``release`` and last applied ``run_date``, null if only carried over."""
@@ -118,7 +119,8 @@ class PanelStore(Output):
         if folder == files.address(self.spark, self.root):
             return published
         indexes = published.select(*INDEX).distinct()
-        return published.unionByName(_sheets_in(self.spark, folder).join(indexes, INDEX, "left_anti"))
+        others = _sheets_in(self.spark, folder).join(indexes, INDEX, "left_anti")
+        return published.unionByName(others)
 
 
 def read_stored_cells(landing: Landing, path: str | None = None) -> DataFrame:

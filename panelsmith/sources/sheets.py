@@ -71,9 +71,9 @@ def holds_sheets(spark: SparkSession, path: str) -> bool:
 def read_sheets(spark: SparkSession, path: str) -> DataFrame:
     """One row per line below a header, with its ``file`` and a ``line_no`` that orders the file.
 
-    Keys and labels stay text as typed, and a cell that is no finite number is null. A missing folder
-    is empty. A file whose name or header is not a sheet's, or that has values beyond its last label,
-    stops the job.
+    Keys and labels stay text as typed, and a cell that is no finite number is null. A missing
+    folder is empty. A file whose name or header is not a sheet's, or that has values beyond its
+    last label, stops the job.
     """
     # Headers and rows are read apart, and the many small files should be opened only once.
     lines = materialize(_read_lines(spark, path).hint("rebalance"))

@@ -17,7 +17,8 @@ def test_markup_inside_quoted_attributes_is_text(spark, tmp_path):
         profile_pages=[("K", RUN_1, 200, '<meta content="<title>x"><title>Real : s</title>')],
     )
     assert rows_of(us.us_universe(spark, data), "ticker") == [("A",)]
-    assert rows_of(kr.kr_listing_members(spark, data), "ticker", "company_name") == [("000123", "Co")]
+    listed = kr.kr_listing_members(spark, data)
+    assert rows_of(listed, "ticker", "company_name") == [("000123", "Co")]
     assert rows_of(kr_company_names(spark, data), "company_name") == [("Real",)]
 
 

@@ -77,7 +77,8 @@ def test_merge_never_shuffles_twice_in_a_row_and_shards_popular_tickers(spark, f
         offered = plan_of(merge.offered_rows(universe.members(), fresh))
         aligned = plan_of(merge.align_run(stored, universe, fresh))
     assert re.search(r"Left keys .*ticker.*_shard", offered)
-    assert not re.search(r"- Exchange \(\d+\)\n(.*(Project|Filter).*\n)*.*- Exchange", offered + aligned)
+    back_to_back = r"- Exchange \(\d+\)\n(.*(Project|Filter).*\n)*.*- Exchange"
+    assert not re.search(back_to_back, offered + aligned)
     assert len(re.findall(r"\) Exchange", aligned)) <= 10
 
 

@@ -45,7 +45,8 @@ def test_one_command_refreshes_plain_sheets_and_points_to_the_current_files(spar
     assert current("US", "PER") == "Ticker\nNA\nNEW\n"
     assert current("KR", "ROE") == "Ticker,2024,TTM\n000123,,2.5\n"
     release = Output(spark, str(out)).latest()
-    assert rows_of(release.read("files"), "n_tickers", "n_labels") == [(1, 2), *[(2, 0)] * 9, (2, 2)]
+    shapes = rows_of(release.read("files"), "n_tickers", "n_labels")
+    assert shapes == [(1, 2), *[(2, 0)] * 9, (2, 2)]
     assert rows_of(release.read("failures"), "ticker") == [("NEW",)]
 
     land(Path(data), symbol_pages=[symbol_page(7, RUN_2, [], status=500)])

@@ -175,7 +175,7 @@ def test_table_of_one_file_can_be_streamed(spark, data_root, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job", ["keep_us_members", "keep_kr_closes", "keep_us_panel", "keep_kr_panel", "keep_fetch_health"]
+    "job", "keep_us_members keep_kr_closes keep_us_panel keep_kr_panel keep_fetch_health".split()
 )
 def test_tables_partitioned_by_run_date_stream_like_flat_ones(spark, tmp_path, job):
     runs = [RUN_1, RUN_2]
@@ -193,7 +193,8 @@ def test_tables_partitioned_by_run_date_stream_like_flat_ones(spark, tmp_path, j
         pq.write_to_dataset(table, f"{by_date}/{name}.parquet", ["run_date"])
 
     def result(data: str) -> list[tuple]:
-        return rows_of(cli.run(spark, cli.parse_arguments([job, "--data", data, "--out", data + "-out"])))
+        arguments = cli.parse_arguments([job, "--data", data, "--out", f"{data}-out"])
+        return rows_of(cli.run(spark, arguments))
 
     assert result(by_date) == result(flat) != []
 

@@ -34,7 +34,8 @@ def test_last_approved_correction_applies_once_and_leaves_a_trail(spark, tmp_pat
         correction(missing, 9),
         correction(keyless, 9),
     ]
-    data, out = land(tmp_path, stored_cells=stored, cell_corrections=listed * 2), str(tmp_path / "o")
+    data = land(tmp_path, stored_cells=stored, cell_corrections=listed * 2)
+    out = str(tmp_path / "out")
     assert_rows(
         panels.panel_corrections(spark, data, out).select(
             "ticker", "stored_value", "cell_value", "correction_id", "n_superseded"
@@ -100,10 +101,11 @@ def test_each_run_sees_only_what_was_known_by_then(spark, tmp_path):
         line("A", RUN_1, "Basic EPS", {"2022-12-31": 1, "2023-12-31": 2}),
         line("A", RUN_3, "Basic EPS", {"2022-12-31": None, "2023-12-31": 0, "2024-12-31": 4}),
     ]
-    pages = [symbol_page(1, RUN_1, ["B"]), symbol_page(1, RUN_2, ["A"]), symbol_page(1, RUN_3, ["A"])]
+    pages = [symbol_page(1, run, [ticker]) for run, ticker in zip([RUN_1, RUN_2, RUN_3], "BAA")]
     data = land(tmp_path, symbol_pages=pages, statement_lines=lines)
+    known = history.point_in_time_panel(spark, data)
     assert_rows(
-        history.point_in_time_panel(spark, data).drop("market", "index_id", "ticker", "metric", "freq"),
+        known.drop("market", "index_id", "ticker", "metric", "freq"),
         [
             (RUN_2, "2022", 1, RUN_1, RUN_1, False),
             (RUN_2, "2023", 2, RUN_1, RUN_1, True),

@@ -44,7 +44,8 @@ def test_snapshot_takes_one_whole_record_and_states_roe_in_percent(spark, tmp_pa
         *accounts("A", RUN_3, "2023-12-31", 9, 10),
         *accounts("A", RUN_4, "2025-12-31", None, 10),
     ]
-    table = summary_table(["2024/12", "2024.12"], ["2025/03"], {"ROE": [8, 9, 1], "EPS": ["-", 5, 1]})
+    rows = {"ROE": [8, 9, 1], "EPS": ["-", 5, 1]}
+    table = summary_table(["2024/12", "2024.12"], ["2025/03"], rows)
     data = land(
         tmp_path,
         statement_lines=lines,
@@ -182,7 +183,8 @@ def test_sector_is_the_commonest_text_and_a_company_counts_once(spark, tmp_path)
         [["A", "Z"], ["B", "Z"], ["C", ""]],
         [["B", "Y"], ["C", ""]],
     ]
-    pages = [(i, RUN_1, 200, html_table(["Symbol", "Sector"], *rows)) for i, rows in enumerate(printed)]
+    tables = [html_table(["Symbol", "Sector"], *rows) for rows in printed]
+    pages = [(index_id, RUN_1, 200, table) for index_id, table in enumerate(tables)]
     eps = {"A": -1, "B": 4, "C": None, "D": 0}
     lines = [line(ticker, RUN_1, "Basic EPS", {YEAR_END: value}) for ticker, value in eps.items()]
     medians = us.us_sector_medians(spark, land(tmp_path, symbol_pages=pages, statement_lines=lines))
@@ -218,7 +220,8 @@ def test_quintiles_go_by_position_among_the_tickers_priced_in_both_junes(spark,
 
 def test_screen_adds_shared_ranks_and_breaks_ties_by_ticker(spark, tmp_path):
     others = dict.fromkeys("DEFGHIJKL", 0)
-    stored = column({"A": 9, "B": 5, "C": 5, "LOSS": -1, "NO-ROE": 1} | dict.fromkeys(others, 20), "PER")
+    per = {"A": 9, "B": 5, "C": 5, "LOSS": -1, "NO-ROE": 1} | dict.fromkeys(others, 20)
+    stored = column(per, "PER")
     stored += column({"A": 0.3, "B": 0.1, "C": 0.2, "LOSS": 0.9} | others, "ROE")
     picks = panels.value_quality_screen(spark, land(tmp_path, stored_cells=stored))
     assert_rows(
