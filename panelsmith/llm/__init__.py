@@ -7,5 +7,9 @@ import sys
 
 from pyspark import cloudpickle
 
-# The code that tasks run travels with them, so executors need no copy of this package.
+from panelsmith.functions import markup
+
+# The code that tasks run travels with them, so executors need no copy of this package. Models, of
+# bounded size, travel in the same closures; Spark broadcasts a large closure by itself.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(markup)

@@ -200,14 +200,13 @@ def fit(sample: Sample, n_steps: int = _N_STEPS, seed: int = 0) -> LanguageModel
 
 
 def _apply(docs: DataFrame, model: LanguageModel, method: Callable, columns: str) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     bytes_at_once = _BYTE_LANGUAGES_AT_ONCE // max(4, len(model.languages))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in arrays.text_slices(batch["text"], bytes_at_once):
                 doc_ids, texts = batch[some].columns
-                yield pa.record_batch({"doc_id": doc_ids} | method(shared.value, texts))
+                yield pa.record_batch({"doc_id": doc_ids} | method(model, texts))
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     return texts.mapInArrow(read, f"doc_id long, {columns}")

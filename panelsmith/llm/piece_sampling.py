@@ -71,16 +71,15 @@ def sample_pieces(
     Texts are not normalised. An empty text has no ids and a null text has null ids. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = None
         for batch in batches:
-            sampler = sampler or Sampler(shared.value, alpha)
+            sampler = sampler or Sampler(vocabulary, alpha)
             for some in arrays.text_slices(batch["text"], _BYTES_AT_ONCE):
                 doc_ids, keys, texts = batch[some].columns
                 ids = sampler.sample(texts, keys.to_numpy())
-                lossless = pc.equal(shared.value.decode(ids), texts).fill_null(True)
+                lossless = pc.equal(vocabulary.decode(ids), texts).fill_null(True)
                 yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "lossless": lossless})
 
     doc_id = F.col("doc_id").cast("long")
@@ -93,11 +92,10 @@ def decode_pieces(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids give a null text. Single ids that are null, unknown or control symbols spell nothing.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        return shared.value.decode(ids)
+        return vocabulary.decode(ids)
 
     return rows.withColumn("text", decode("ids").cast("string"))
 

@@ -124,5 +124,19 @@ def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_copy_groups(read_table(spark, data_dir, "embeddings"))
 
 
+QUERIES = [
+    url_verdicts,
+    page_main_texts,
+    document_languages,
+    toxicity_scores,
+    exact_copies,
+    simhash_near_copies,
+    embedding_near_copies,
+    suffix_array_dedup,
+    sampled_pieces,
+    best_fit_packing,
+]
+
+
 def _vocabulary_file(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

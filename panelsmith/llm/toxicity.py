@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.llm import arrays, gru
@@ -112,15 +112,14 @@ def train(
     return fit(balanced_sample(docs, marks, max_docs, max_bytes))
 
 
-def toxicity(spark: SparkSession, model: ToxicityModel, text: Column) -> Column:
+def toxicity(model: ToxicityModel, text: Column) -> Column:
     """The model's score of a column of valid texts."""
-    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for some in arrays.text_slices(texts, _BYTES_AT_ONCE):
-                yield pa.array(shared.value.score(texts[some]), pa.float64())
+                yield pa.array(model.score(texts[some]), pa.float64())
 
     # The mark keeps the optimizer from copying the call into a filter, and so scoring twice.
     return scores.asNondeterministic()(text)
@@ -132,12 +131,12 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null text, or one without words, scores 0. Repeated rows and null ids are scored like any
     other. Other columns are ignored, and an empty table gives an empty result.
     """
-    return docs.select("doc_id", toxicity(docs.sparkSession, model, valid_text()).alias("score"))
+    return docs.select("doc_id", toxicity(model, valid_text()).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below the threshold, with all their columns."""
-    return docs.where(toxicity(docs.sparkSession, model, valid_text()) < threshold)
+    return docs.where(toxicity(model, valid_text()) < threshold)
 
 
 def fit(sample: Sample, n_steps: int = _N_STEPS, seed: int = 0) -> ToxicityModel:

@@ -24,8 +24,8 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
     """At most ``max_docs`` whole texts of at most ``max_bytes`` together, for the fitting process.
 
     ``labels`` has ``doc_id`` and ``label``. Nulls in either are ignored, and of several labels for
-    one id the greatest counts. Classes get equal shares as far as they can fill them. The same
-    tables always give the same sample in the same order.
+    one id the greatest counts. Classes get equal shares as far as they can fill them, and no text
+    may take over a 64th of the bytes. The same tables always give the same sample in one order.
     """
     labelled = store(
         labels.dropna(subset=["doc_id", "label"])
