@@ -69,12 +69,19 @@ def midnight_series(
     return daily_series(seen, ["ticker"], F.col("next_lookup"), fields)
 
 
-def with_quotes(periods: DataFrame, bars: DataFrame, counts: DataFrame, since: date) -> DataFrame:
+def with_quotes(
+    periods: DataFrame,
+    bars: DataFrame,
+    counts: DataFrame,
+    since: date,
+    calendar: DataFrame | None = None,
+) -> DataFrame:
     """Add the last close and share count known at 00:00 on each period end, and their times.
 
-    No period ends before ``since``. The periods are read twice, so they should be a stored table.
+    No period ends before ``since``. The periods are read twice, unless a stored table that has all
+    their ends is given as the ``calendar``.
     """
-    ends = periods.select("period_end")
+    ends = (calendar or periods).select("period_end")
     matched = asof_join(
         periods,
         ["ticker"],

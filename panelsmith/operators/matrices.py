@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.labels import label_order
 from panelsmith.functions.text import has_text, panel_key
-from panelsmith.operators.skew import in_order
+from panelsmith.operators.skew import in_order, salted_join
 from panelsmith.vocabulary import ANNUAL, CELL, COLUMN, METRICS, QUARTERLY, SHEET
 
 
@@ -25,7 +25,7 @@ def sheet_rows(cells: DataFrame) -> DataFrame:
     entries = F.collect_list(F.when(label.isNotNull(), F.struct(label, "cell_value")))
     rows = cells.groupBy(*SHEET, "ticker").agg(F.map_from_entries(entries).alias("by_label"))
     values = F.transform("period_labels", lambda label: F.col("by_label")[label])
-    return rows.join(headers, SHEET).select(
+    return salted_join(rows, headers, SHEET, "ticker").select(
         *SHEET, "ticker", "period_labels", values.alias("cell_values")
     )
 

@@ -5,14 +5,14 @@ and that grid meet in one aggregation on the full cell key, which also settles r
 keys. No index, ticker or label is a shuffle key by itself, so none can be a hot one.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.cells import by_metric, filled, keyed_cells
 from panelsmith.operators.frames import stack
 from panelsmith.operators.membership import unbroken_tenure
-from panelsmith.operators.skew import fan_out, sharded_join
+from panelsmith.operators.skew import fan_out, look_up, salted_join, sharded_join
 from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize
 from panelsmith.session import run_together
@@ -32,10 +32,9 @@ def sheet_labels(stored_cells: DataFrame, offered: DataFrame) -> DataFrame:
     A run that has any value for a sheet adds all its labels, empty ones too; otherwise none.
     """
     known = [F.count(ratio).alias(ratio) for ratio in RATIOS]
-    counts = offered.groupBy(*RUN, "freq", "period_label").agg(*known)
-    delivery = Window.partitionBy(*RUN, "freq")
-    totals = counts.withColumns({ratio: F.sum(ratio).over(delivery) for ratio in RATIOS})
-    added = by_metric(totals, "n_values").where(F.col("n_values") > 0).select(*COLUMN)
+    totals = offered.groupBy(*RUN, "freq").agg(F.collect_set("period_label").alias("new"), *known)
+    with_values = by_metric(totals, "n_values").where(F.col("n_values") > 0)
+    added = with_values.select(*SHEET, F.explode("new").alias("period_label"))
     return keyed_cells(stored_cells).select(*COLUMN).unionByName(added).distinct()
 
 
@@ -82,7 +81,7 @@ def merged_cells(aligned: DataFrame) -> DataFrame:
 
 def merged_or_kept(aligned: DataFrame, applied: DataFrame) -> DataFrame:
     """The merged panels of the indexes with an applied run, and the stored panels of all others."""
-    dated = aligned.join(applied, INDEX, "left")
+    dated = salted_join(aligned, applied, INDEX, "ticker", "left")
     return dated.where("is_member OR run_date IS NULL").select(*CELL, merged_value())
 
 
@@ -144,8 +143,8 @@ def disagreements(
 def departed_cells(cells: DataFrame, universe: Universe) -> DataFrame:
     """The stored values whose ticker is no member in the one given run of its index."""
     outside = filled(cells).join(universe.members(), [*INDEX, "ticker"], "left_anti")
-    runs = universe.usable().runs.select(*RUN)
-    return outside.join(runs, INDEX).select(*CELL, "run_date", "cell_value")
+    dated = look_up(outside, universe.runs.select(*RUN, "n_members"), INDEX, "n_members")
+    return dated.where("n_members > 0").select(*CELL, "run_date", "cell_value")
 
 
 def reindexed_cells(cells: DataFrame, current: Universe) -> DataFrame:

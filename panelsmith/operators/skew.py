@@ -18,6 +18,7 @@ _MAX_SLICES = 2**16
 
 # A shard of ``fan_out`` gives one slice of output if each of its rows has this many partners.
 _TYPICAL_PARTNERS = 1000
+_N_SALTS = 32
 
 HOT_KEYS_SETTING = "spark.panelsmith.hotKeys"
 _DEFAULT_HOT_KEYS = 20_000
@@ -233,6 +234,18 @@ def sharded_join(
     return dealt.join(repeated, [*keys, "_shard"], how).drop("_shard")
 
 
+def salted_join(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], row_key: str, how: str = "inner"
+) -> DataFrame:
+    """Join many rows to the few of their index or sheet, without sending a large one to one task.
+
+    The few are repeated for every salt, which needs no counting and leaves them the smaller side.
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_key), F.lit(_N_SALTS)))
+    repeated = few.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_N_SALTS - 1))))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,

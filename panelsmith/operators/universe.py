@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions import grids
 from panelsmith.functions.text import kr_key, strip, us_symbol
 from panelsmith.operators.pages import answered, with_links, with_tables, with_title
-from panelsmith.operators.skew import sharded_join
+from panelsmith.operators.skew import salted_join, sharded_join
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, RUN, US
 
@@ -62,6 +62,11 @@ class Universe:
         """Each index's last run that has members."""
         return self.usable().latest()
 
+    def last_applied(self) -> DataFrame:
+        """The date and ``n_members`` of each index's last run that has members."""
+        last = F.max(F.struct("run_date", "n_members")).alias("last")
+        return self.usable().runs.groupBy(*INDEX).agg(last).select(*INDEX, "last.*")
+
     def aborted(self) -> DataFrame:
         """The aborted runs, with the cause and the page that gave it."""
         aborted = self.runs.where(F.col("abort_cause").isNotNull())
@@ -75,7 +80,7 @@ class Universe:
         members = listed.select(*RUN, F.explode("tickers").alias("ticker"), *carried)
         if self.cache is None:
             return members
-        cached = self.runs.where("uses_cache").join(self.cache, "index_id")
+        cached = salted_join(self.cache, self.runs.where("uses_cache"), ["index_id"], "ticker")
         return members.unionByName(cached.select(*RUN, "ticker", *carried))
 
 

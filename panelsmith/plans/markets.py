@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelsmith.operators import feeds, statements, summaries, universe
 from panelsmith.operators.cells import fresh_rows
 from panelsmith.operators.frames import stack
-from panelsmith.operators.skew import narrowed_to, sharded_join
+from panelsmith.operators.skew import sharded_join
 from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize
 from panelsmith.session import run_together
@@ -103,8 +103,9 @@ class UsMarket(Market):
 
     def quoted(self, periods: DataFrame | None = None) -> DataFrame:
         """The periods, or the given ones, with the close and share count at their ends."""
-        periods = self.stage().periods() if periods is None else periods
-        return feeds.with_quotes(periods, self.bars(), self.counts(), self.settings.first_start)
+        calendar, since = self.stage().downloads(), self.settings.first_start
+        periods = self.periods() if periods is None else periods
+        return feeds.with_quotes(periods, self.bars(), self.counts(), since, calendar)
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
         return feeds.with_computed_ratios(self.quoted(_among(wanted, self.stage().periods())))
@@ -124,6 +125,7 @@ class KrMarket(Market):
 
     name = KR
     member_pages = "listing_pages"
+    _stored_periods: DataFrame | None = None
 
     @cached_property
     def cache(self) -> DataFrame:
@@ -141,13 +143,19 @@ class KrMarket(Market):
     def with_names(self, members: DataFrame, runs: DataFrame) -> DataFrame:
         return universe.with_company_names(materialize(members), runs, self.names())
 
+    def stage(self) -> Self:
+        if self._stored_periods is None:
+            super().stage()
+            self._stored_periods = materialize(self.periods())
+        return self
+
     def periods(self) -> DataFrame:
-        return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
+        if self._stored_periods is None:
+            return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
+        return self._stored_periods
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
         charts = self.landing.read("chart_pages")
-        if wanted is not None:
-            charts = narrowed_to(charts, wanted.select(*DOWNLOAD).distinct())
         return summaries.with_completed_ratios(_among(wanted, self.periods()), charts)
 
     def failed_downloads(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelsmith.functions import grids
 from panelsmith.functions.dates import wall_clock
 from panelsmith.functions.labels import label_order, period_label
 from panelsmith.functions.text import panel_key, printed_number
@@ -46,12 +47,13 @@ def summary_headings(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary row picked for each figure, and how each of its texts was read as a number."""
     tables = KrMarket(Landing(spark, data_dir)).downloads()
-    rows = tables.unpivot(DOWNLOAD, list(summaries.FIGURE_LABELS), "figure", "row")
-    texts = rows.select("*", F.posexplode("row").alias("col_no", "cell_text"))
+    rows = tables.unpivot([*DOWNLOAD, "width"], list(summaries.FIGURE_LABELS), "figure", "row")
+    positions = grids.each_column(rows.where(F.col("row").isNotNull()))
+    texts = positions.withColumn("cell_text", grids.text_at(F.col("row"), F.col("col_no")))
     return texts.where(F.col("col_no") > 0).select(
         *DOWNLOAD,
         "figure",
-        F.get("row", 0).alias("row_label"),
+        grids.text_at(F.col("row"), 0).alias("row_label"),
         "col_no",
         "cell_text",
         printed_number(F.col("cell_text")).alias("number"),

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every adaptive step renders its plan for the listeners, and these plans are long.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
 }
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelsmith import files
 from panelsmith.functions.text import plain_number
+from panelsmith.operators.skew import salted_join
 from panelsmith.scratch import materialize
 from panelsmith.sources.landing import empty_table
 from panelsmith.vocabulary import SHEET
@@ -88,7 +89,7 @@ def read_sheets(spark: SparkSession, path: str) -> DataFrame:
         firsts.select("file", F.col("first.line_no").alias("top"), labels.alias("period_labels"))
     )
 
-    body = lines.join(headers, "file").where("line_no > top")
+    body = salted_join(lines, headers, ["file"], "line_no").where("line_no > top")
     numbers = F.transform(F.transform("fields", lambda f: F.btrim(f, F.lit('"'))), plain_number)
     surplus = F.slice("numbers", F.size("period_labels") + 1, F.size("numbers"))
     values = F.transform("period_labels", lambda _, i: F.get("numbers", i))
