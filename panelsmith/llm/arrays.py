@@ -27,7 +27,9 @@ def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where items of these sizes begin when laid end to end, and where the last one ends."""
-    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+    bounds = np.zeros(len(sizes) + 1, np.int64)
+    np.add.accumulate(sizes, dtype=np.int64, out=bounds[1:])
+    return bounds
 
 
 def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -38,12 +40,12 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 def runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and size of each run of neighbours that agree in all keys."""
-    changed = np.zeros(len(keys[0]), bool)
-    changed[:1] = True
+    is_edge = np.zeros(len(keys[0]) + 1, bool)
+    is_edge[0] = is_edge[-1] = True
     for key in keys:
-        changed[1:] |= key[1:] != key[:-1]
-    starts = np.flatnonzero(changed)
-    return starts, np.diff(starts, append=len(changed))
+        is_edge[1:-1] |= key[1:] != key[:-1]
+    (edges,) = is_edge.nonzero()
+    return edges[:-1], edges[1:] - edges[:-1]
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:

@@ -9,7 +9,7 @@ import numpy as np
 from panelsmith.llm.arrays import bounds_of, eight_bytes, ranges, runs, stable_order
 
 _PENDING = -1
-_SHORTEST_BLOCK = 128
+_SHORTEST_BLOCK = 256
 _LONGEST_BLOCK = 1 << 15
 
 
