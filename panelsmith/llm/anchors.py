@@ -39,7 +39,7 @@ def shared_passages(
     n_anchors = 2 * n_bytes // (window - anchor + 2)
     n_chunks = 4 * n_anchors // shard_bytes + 1
     n_buckets, n_tasks = n_chunks // _CHUNKS_PER_BUCKET + 1, n_chunks // _CHUNKS_PER_TASK
-    router = _Router(window, anchor, n_buckets, home_windows=shard_bytes // (8 * window))
+    router = _Router(window, anchor, n_buckets, home_windows=shard_bytes // (16 * window))
 
     chunk = F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.lit(n_chunks))
     n_tasks = max(n_tasks, passages.sparkSession.sparkContext.defaultParallelism)

@@ -23,7 +23,7 @@ from panelsmith.operators.skew import look_up
 WINDOW = 50
 SHARD_BYTES = 1 << 20
 
-_SHARDS_PER_TASK = 4
+_SHARDS_PER_TASK = 8
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _CUT = "spans array<struct<start: long, end: long>>, kept binary"
 
@@ -117,11 +117,13 @@ def _total_bytes(rows: DataFrame, column: str) -> int:
 
 
 def _judge_in_shards(shared: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    homes = store(shared.groupBy("home").agg(F.sum(F.length("data")).alias("size")))
-    n_shards = (homes.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
-    sized = look_up(shared, homes.where(F.col("size") > shard_bytes), "home", "size")
-    salt = F.pmod(F.xxhash64("doc_id", "text_key", "start"), F.ceil(F.col("size") / shard_bytes))
-    shard = F.when(salt.isNull(), F.col("home") % (2 * n_shards)).otherwise(F.col("home"))
+    """Deal homes into shards that are half full on average. A row weighs a window more."""
+    homes = store(shared.groupBy("home").agg(F.sum(F.length("data") + window).alias("size")))
+    n_shards = 2 * (homes.agg(F.sum("size")).first()[0] or 0) // shard_bytes + 1
+    sized = look_up(shared, homes.where(2 * F.col("size") > shard_bytes), "home", "size")
+    n_salts = F.ceil(2 * F.col("size") / shard_bytes)
+    salt = F.pmod(F.xxhash64("doc_id", "text_key", "start"), n_salts)
+    shard = F.when(salt.isNull(), F.col("home") % n_shards).otherwise(F.col("home"))
     dealt = sized.withColumns({"shard": shard, "salt": salt}).drop("home", "size")
     return in_tasks(dealt, n_shards // _SHARDS_PER_TASK, "shard", "salt").applyInArrow(
         lambda rows: _judge_shard(rows, window), f"{PASSAGE}, end long"
