@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -22,7 +23,7 @@ _WORD_PATTERNS = [r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p
 _PLAIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
 _BYTES_PER_VOCABULARY = 32 << 20
 _BYTES_AT_ONCE = 1 << 20
-_WORDS_AT_ONCE = 256
+_BYTES_PER_CALL = 2048
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int) -> DataFrame:
@@ -68,7 +69,7 @@ class Encoder:
                 yield from self._encode_by_word(texts[some])
             else:
                 for few in arrays.text_slices(texts[some], _BYTES_AT_ONCE):
-                    data, bounds = arrays.byte_view(self._encode_any(texts[some][few]))
+                    data, bounds = arrays.byte_view(self._encode_whole(texts[some][few]))
                     yield data.view("<u4"), bounds // 4
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -90,22 +91,37 @@ class Encoder:
         stems, rests = stems.dictionary_encode(), rests.dictionary_encode()
         return pc.binary_join_element_wise(
             self._encode_plain(stems.dictionary).take(stems.indices).fill_null(b""),
-            self._encode_any(rests.dictionary).take(rests.indices),
+            self._encode_rests(rests.dictionary).take(rests.indices),
             pa.scalar(b"", pa.large_binary()),
         )
 
     def _encode_plain(self, stems: pa.Array) -> pa.Array:
-        groups = (stems[i : i + _WORDS_AT_ONCE] for i in range(0, len(stems), _WORDS_AT_ONCE))
-        encodings = (self.merger.encode(some.to_pylist(), is_pretokenized=True) for some in groups)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
+        encode = partial(self.merger.encode_batch_fast, is_pretokenized=True)
+        found = (encode([group])[0].ids for group in _in_groups(stems))
+        ids = np.fromiter(chain.from_iterable(found), "<u4")
         bounds = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
         return arrays.binary_array(ids.view(np.uint8), 4 * bounds)
 
-    def _encode_any(self, texts: pa.Array) -> pa.Array:
+    def _encode_rests(self, rests: pa.Array) -> pa.Array:
+        ids, sizes = [], []
+        for group in _in_groups(rests):
+            found = self.tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(found.ids, "<u4"))
+            sizes.append(np.bincount(np.array(found.word_ids, int), minlength=len(group)))
+        bounds = arrays.bounds_of(np.concatenate(sizes))
+        return arrays.binary_array(np.concatenate(ids).view(np.uint8), 4 * bounds)
+
+    def _encode_whole(self, texts: pa.Array) -> pa.Array:
         found = (self.tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
         return pa.array([np.array(one.ids, "<u4").tobytes() for one in found], pa.large_binary())
 
 
+def _in_groups(words: pa.Array) -> Iterator[list[str]]:
+    """Words a few kilobytes at a time, which is how the tokenizer takes them fastest."""
+    for some in arrays.text_slices(words, _BYTES_PER_CALL):
+        yield words[some].to_numpy(zero_copy_only=False).tolist()
+
+
 def _stops_at_words(definition: dict) -> bool:
     steps = [
         *(definition["normalizer"] or {}).get("normalizers", []),
