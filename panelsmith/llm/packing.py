@@ -13,6 +13,8 @@ from panelsmith.llm.packing_plan import N_GROUPS, Placement, plan_packing
 from panelsmith.llm.tables import store
 from panelsmith.operators.skew import slice_rows
 
+_MIN_SHARES = 1000
+
 
 def pack(pieces: DataFrame, capacity: int, n_groups: int = N_GROUPS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
@@ -31,7 +33,7 @@ def pack(pieces: DataFrame, capacity: int, n_groups: int = N_GROUPS) -> DataFram
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
 
     # A common length is numbered in several shares, each of which starts where the last one ended.
-    share_rows = slice_rows(pieces.sparkSession)
+    share_rows = min(slice_rows(pieces.sparkSession), sum(histogram.values()) // _MIN_SHARES + 1)
     n_shares = ",".join(str(histogram.get(k, 0) // share_rows + 1) for k in range(capacity + 1))
     share = F.pmod(F.xxhash64("doc_id", "piece"), F.expr(f"array({n_shares})[int(length)]"))
     rows = pieces.select("length", share.alias("share"), F.struct("*").alias("row"))
