@@ -93,7 +93,7 @@ class PanelStore(Output):
 
     def refreshed_cells(self, release: Release | None = None) -> DataFrame:
         """The panels that have had a run applied: all of them, or those of one release."""
-        cells = _cells_of(release) if release else self.cells()
+        cells = release.read("cells", _CELLS, PANEL_PARTITIONS) if release else self.cells()
         indexes = release.read("indexes", _LEDGER) if release else self.ledger()
         return cells.join(indexes.where(F.col("run_date").isNotNull()), INDEX, "left_semi")
 
@@ -172,7 +172,10 @@ def _read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _cells_of(release: Release) -> DataFrame:
-    return release.read("cells", _CELLS, PANEL_PARTITIONS)
+    cells = release.read("cells", _CELLS, PANEL_PARTITIONS)
+    if release.has("other_markets"):
+        return cells.unionByName(release.read("other_markets", _CELLS))
+    return cells
 
 
 def _as_stored(cells: DataFrame) -> DataFrame:

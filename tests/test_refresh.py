@@ -97,7 +97,7 @@ def test_refresh_fills_gaps_reports_and_keeps_other_panels(spark, data, tmp_path
         (2, "request_failed", 0, 0, 0, 0),
     ]
     shapes = rows_of(release.read("sheets"), "market", "index_id", "n_tickers", "n_labels")
-    assert shapes == [("KR", 1, 1, 1), ("US", 1, 3, 5), ("US", 2, 1, 1), ("US", 3, 1, 1)]
+    assert shapes == [("US", 1, 3, 5), ("US", 2, 1, 1), ("US", 3, 1, 1)]
     assert Path(release.path("cells"), "market=US", "metric=EPS", "freq=Annual").is_dir()
 
     left_to_do = merge_audit(spark, data, stored_path=out).where("market = 'US'")
