@@ -102,13 +102,17 @@ def drop_near_copies(
     Rows that share this id are told apart by a hash of their text, and a repeated row stays once.
     All columns are kept, whatever their names.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64(text_bytes()).alias("text_hash")
-    ).alias("doc_id")
-    prints = docs.select(identity, simhash(text_bytes(), shingle_words).alias("fingerprint"))
+    keys = [
+        F.isnull("doc_id").alias("unnamed"),
+        F.zeroifnull("doc_id").alias("id"),
+        F.xxhash64(text_bytes()).alias("text_hash"),
+    ]
+    fingerprint = simhash(text_bytes(), shingle_words).alias("fingerprint")
+    prints = docs.select(F.struct(*keys).alias("doc_id"), fingerprint)
     firsts = fingerprint_groups(prints, max_distance).where("doc_id = component_id")
-    rows = docs.select(identity, F.struct("*").alias("row"))
-    return rows.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("row.*")
+    wanted = firsts.select("doc_id.*").distinct()
+    kept = docs.select(*keys, F.struct("*").alias("row")).join(wanted, wanted.columns)
+    return kept.dropDuplicates(wanted.columns).select("row.*")
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

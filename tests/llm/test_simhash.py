@@ -70,12 +70,14 @@ def test_segments_cover_the_fingerprint_and_the_distance(n_nodes, max_distance):
     assert sum(segment.radius + 1 for segment in segments) > max_distance
 
 
-def test_dropping_keeps_one_whole_row_of_each_group(spark):
+def test_dropping_keeps_one_whole_row_per_group_and_shuffles_it_once(spark, as_if_large, capsys):
     text = prose(2, 3000)
     rows = [(5, text), (2, text + " end"), (2, text + " end"), (None, text), (7, None), (8, "")]
     docs = documents(spark, [*rows, (None, "alone"), (5, "same id")])
     kept = simhash.drop_near_copies(docs)
     assert kept.dtypes == docs.dtypes
+    kept.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(row#|first#)", capsys.readouterr().out)) == 1
     expected = [(2, text + " end"), (7, None), (None, "alone"), (5, "same id")]
     assert_rows(kept.select("doc_id", "text"), expected)
 
