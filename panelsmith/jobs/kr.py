@@ -9,7 +9,7 @@ from panelsmith.operators.universe import kr_listings, listed_members
 from panelsmith.plans.markets import KrMarket, Markets
 from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
-from panelsmith.sources.landing import Landing
+from panelsmith.sources.landing import Landing, use_all_cores
 from panelsmith.sources.releases import Output
 from panelsmith.vocabulary import DOWNLOAD, KR, RATIOS
 
@@ -42,7 +42,8 @@ def html_table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     parsed = materialize(company_tables(Landing(spark, data_dir).spread("summary_pages")))
     unreadable = parsed.where(F.col("tables").isNull()).select(*DOWNLOAD)
-    return Output(spark, out_dir).publish(cells=table_cells(parsed), unreadable=unreadable)
+    cells = table_cells(use_all_cores(parsed))
+    return Output(spark, out_dir).publish(cells=cells, unreadable=unreadable)
 
 
 def kr_daily_closes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
