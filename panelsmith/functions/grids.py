@@ -36,7 +36,13 @@ def text_at(cells: Column, col_no: Column | int) -> Column:
 
 def column_texts(rows: Column, tall: Column, col_no: Column | int) -> Column:
     """The texts in one column of a table's first rows, or of all."""
-    return F.transform(rows, lambda cells, i: text_at(with_tall_cells(cells, tall, i), col_no))
+
+    def text(cells: Column, row_no: Column) -> Column:
+        # Unless a span comes before it, a column's cell is the row's cell of that number.
+        own, searched = F.get(cells, col_no), text_at(with_tall_cells(cells, tall, row_no), col_no)
+        return F.when(own["start"] == col_no, own["text"]).otherwise(searched)
+
+    return F.transform(rows, text)
 
 
 def body_texts(table: Column, col_no: Column | int) -> Column:

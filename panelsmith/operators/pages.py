@@ -53,23 +53,21 @@ def company_tables(pages: DataFrame) -> DataFrame:
 def table_cells(parsed: DataFrame) -> DataFrame:
     """One row per body position of the ``company_tables``."""
     tables = parsed.select(*DOWNLOAD, F.posexplode("tables").alias("table_no", "table"))
-    tables = tables.select(*DOWNLOAD, "table_no", "table.*")
-    tables = tables.withColumn("head", F.slice("rows", 1, F.col("n_head")))
-    rows = tables.select("*", F.posexplode("rows").alias("row_no", "cells")).drop("rows")
-    cells, tall, col_no = F.col("cells"), F.col("tall"), F.col("col_no")
-    body = (
-        rows.where("row_no >= n_head")
-        .withColumn("cells", grids.with_tall_cells(cells, tall, F.col("row_no")))
-        .withColumn("row_label", grids.text_at(cells, 0))
-    )
-    return grids.each_column(body).select(
+    table, n_head = F.col("table"), F.col("table.n_head")
+    tables = tables.where(F.size(table["rows"]) > n_head)
+    labelled = tables.withColumns({"labels": grids.body_texts(table, 0), "width": table["width"]})
+    texts = grids.column_texts(table["rows"], table["tall"], F.col("col_no"))
+    columns = grids.each_column(labelled).withColumn("texts", texts)
+    columns = columns.withColumn("headers", F.slice("texts", 1, n_head))
+    body = F.posexplode(F.slice("texts", n_head + 1, F.size("labels")))
+    return columns.select("*", body.alias("row_no", "cell_text")).select(
         *DOWNLOAD,
         "table_no",
-        (F.col("row_no") - F.col("n_head")).alias("row_no"),
+        "row_no",
         "col_no",
-        grids.column_texts(F.col("head"), tall, col_no).alias("headers"),
-        "row_label",
-        grids.text_at(cells, col_no).alias("cell_text"),
+        "headers",
+        F.get("labels", "row_no").alias("row_label"),
+        "cell_text",
     )
 
 
