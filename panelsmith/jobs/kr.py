@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators.charts import daily_closes
 from panelsmith.operators.pages import company_tables, table_cells
-from panelsmith.operators.universe import kr_listings, listed_members
+from panelsmith.operators.universe import kr_listings, listed_members, with_company_names
 from panelsmith.plans.markets import KrMarket, Markets
 from panelsmith.scratch import materialize
+from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing, use_all_cores
 from panelsmith.sources.releases import Output
@@ -28,8 +29,10 @@ def kr_universe(
 ) -> DataFrame:
     """Publish the named ``members`` of every KR run, after fallbacks, and the ``aborted`` runs."""
     markets = Markets(Landing(spark, data_dir), settings, [KR])
-    universe = markets.universe()
-    named = markets.each[KR].with_names(universe.members("uses_cache"), universe.runs)
+    universe, names = run_together(
+        spark, markets.universe, lambda: materialize(markets.each[KR].names())
+    )
+    named = with_company_names(universe.members("uses_cache"), universe.runs, names)
     origin = F.when(F.col("uses_cache"), "cache").otherwise("listing")
     members = named.select(*_NAMED_MEMBER, origin.alias("origin"))
     return Output(spark, out_dir).publish(members=members, aborted=universe.aborted())
@@ -54,7 +57,8 @@ def kr_daily_closes(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def kr_ratios(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the five ``ratios`` of every KR download and period, and the ``failed_downloads``."""
-    market = KrMarket(Landing(spark, data_dir)).stage()
+    market = KrMarket(Landing(spark, data_dir))
+    run_together(spark, market.stage, market.stage_prices)
     ratios = market.records().select(*DOWNLOAD, "col_no", "freq", "period_end", *RATIOS)
     return Output(spark, out_dir).publish(ratios=ratios, failed_downloads=market.failed_downloads())
 

@@ -41,8 +41,8 @@ def daily_closes(chart_pages: DataFrame) -> DataFrame:
     return days.agg(last_valid.alias("close_px")).where(F.col("close_px").isNotNull())
 
 
-def with_month_end_close(periods: DataFrame, chart_pages: DataFrame) -> DataFrame:
-    """Add the download's last close up to each ``period_end``, which is a month's last day.
+def month_end_closes(chart_pages: DataFrame) -> DataFrame:
+    """Each download's last close of every month, as the ``observation`` of its last ``day``.
 
     A page's records shrink to one close a month in the task that parses them.
     """
@@ -50,10 +50,14 @@ def with_month_end_close(periods: DataFrame, chart_pages: DataFrame) -> DataFram
     recency = F.when(is_valid_record(), day_then_position)
     months = chart_records(chart_pages).groupBy(*DOWNLOAD, F.last_day("trade_date").alias("day"))
     last = months.agg(*[F.max_by(name, recency).alias(name) for name in ("trade_date", "close_px")])
-    series = last.where(F.col("close_px").isNotNull()).select(
+    return last.where(F.col("close_px").isNotNull()).select(
         *DOWNLOAD, "day", F.struct("trade_date", "close_px").alias("observation")
     )
-    matched = asof_join(periods, DOWNLOAD, "period_end", close=series)
+
+
+def with_month_end_close(periods: DataFrame, closes: DataFrame) -> DataFrame:
+    """Add the download's last of the ``month_end_closes`` up to each ``period_end``."""
+    matched = asof_join(periods, DOWNLOAD, "period_end", close=closes)
     return matched.select(*periods.columns, "close.*")
 
 

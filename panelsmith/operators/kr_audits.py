@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions.ratios import relative_change
-from panelsmith.operators.charts import with_month_end_close
+from panelsmith.operators.charts import month_end_closes, with_month_end_close
 from panelsmith.operators.revisions import revised_amounts
 from panelsmith.operators.summaries import FIGURE_LABELS, computed_per
 from panelsmith.vocabulary import DOWNLOAD
@@ -14,7 +14,8 @@ def per_crosscheck(figures: DataFrame, chart_pages: DataFrame) -> DataFrame:
     """Each reported PER beside the one that the fallback formula gives for the same column."""
     comparable = figures.where(F.col("per").isNotNull() & (F.col("eps") != 0))
     columns = comparable.select(*DOWNLOAD, "col_no", "section", "freq", "period_end", "per", "eps")
-    priced = with_month_end_close(columns, chart_pages).where(F.col("close_px").isNotNull())
+    closes = month_end_closes(chart_pages)
+    priced = with_month_end_close(columns, closes).where(F.col("close_px").isNotNull())
     return priced.select(
         *DOWNLOAD,
         "col_no",

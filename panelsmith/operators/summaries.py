@@ -106,9 +106,9 @@ def completed_roa() -> Column:
     return F.coalesce("roa", F.try_divide("net_income", "assets") * 100)
 
 
-def with_completed_ratios(figures: DataFrame, chart_pages: DataFrame) -> DataFrame:
+def with_completed_ratios(figures: DataFrame, closes: DataFrame) -> DataFrame:
     """Compute ROA and PER where the page gives none; ``record_no`` puts left columns first."""
-    return with_month_end_close(figures, chart_pages).withColumns(
+    return with_month_end_close(figures, closes).withColumns(
         {
             "roa": completed_roa(),
             "per": F.coalesce("per", computed_per()),
@@ -117,17 +117,25 @@ def with_completed_ratios(figures: DataFrame, chart_pages: DataFrame) -> DataFra
     )
 
 
+def failed_downloads(summaries: DataFrame, chart_pages: DataFrame) -> DataFrame:
+    """The ``failures_among`` all downloads that have a summary page or a chart page."""
+    return _failed(_outcomes(summaries, chart_pages, "full"), DOWNLOAD)
+
+
 def failures_among(wanted: DataFrame, summaries: DataFrame, chart_pages: DataFrame) -> DataFrame:
     """The rows whose download failed, with the first ``reason`` and that page's ``http_status``."""
-    summary_outcomes = summaries.select(
-        *DOWNLOAD,
-        F.struct("http_status", answered().alias("ok"), "table_no").alias("summary"),
-    )
+    outcomes = _outcomes(summaries, chart_pages, "left")
+    return _failed(sharded_join(wanted, outcomes, DOWNLOAD, wanted.columns, "left"), wanted.columns)
+
+
+def _outcomes(summaries: DataFrame, chart_pages: DataFrame, how: str) -> DataFrame:
+    request = ["http_status", answered().alias("ok")]
+    pages = summaries.select(*DOWNLOAD, F.struct(*request, "table_no").alias("summary"))
     charts = chart_pages.select(*DOWNLOAD, "http_status").distinct()
-    chart_outcomes = charts.select(
-        *DOWNLOAD, F.struct("http_status", answered().alias("ok")).alias("chart")
-    )
+    return pages.join(charts.select(*DOWNLOAD, F.struct(*request).alias("chart")), DOWNLOAD, how)
+
 
+def _failed(outcomes: DataFrame, columns: list[str]) -> DataFrame:
     def failure(reason: str, page: str) -> Column:
         return F.struct(F.lit(reason).alias("reason"), f"{page}.http_status")
 
@@ -136,10 +144,8 @@ def failures_among(wanted: DataFrame, summaries: DataFrame, chart_pages: DataFra
         .when(F.col("summary.table_no").isNull(), failure("no_summary_table", "summary"))
         .when(~F.col("chart.ok").eqNullSafe(True), failure("chart_request", "chart"))
     )
-    outcomes = summary_outcomes.join(chart_outcomes, DOWNLOAD, "left")
-    joined = sharded_join(wanted, outcomes, DOWNLOAD, wanted.columns, "left")
-    failed = joined.withColumn("failure", first_failure).where(F.col("failure").isNotNull())
-    return failed.select(*wanted.columns, "failure.*")
+    failed = outcomes.withColumn("failure", first_failure).where(F.col("failure").isNotNull())
+    return failed.select(*columns, "failure.*")
 
 
 def _is_summary(table: Column) -> Column:

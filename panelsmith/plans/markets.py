@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.operators import feeds, statements, summaries, universe
+from panelsmith.operators import charts, feeds, statements, summaries, universe
 from panelsmith.operators.cells import fresh_rows
 from panelsmith.operators.frames import stack
 from panelsmith.operators.skew import sharded_join
@@ -16,7 +16,7 @@ from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
-from panelsmith.sources.landing import Landing
+from panelsmith.sources.landing import Landing, use_all_cores
 from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, PERIOD, RATIOS, US
 
 
@@ -36,13 +36,16 @@ class Market(ABC):
             self._stored_downloads = materialize(self._parse_downloads())
         return self
 
+    def stage_prices(self) -> None:
+        """Parse the prices now and store them, if they come in pages. This needs no other step."""
+
     def downloads(self) -> DataFrame:
         """The parsed downloads, failed ones included."""
         return self._parse_downloads() if self._stored_downloads is None else self._stored_downloads
 
-    def with_names(self, members: DataFrame, runs: DataFrame) -> DataFrame:
-        """Members of the given runs with their ``company_name``, if the market has names."""
-        return members
+    def named_failures(self, members: DataFrame, runs: DataFrame) -> DataFrame:
+        """The ``failures`` among the runs' members, with ``company_name`` if the market has one."""
+        return self.failures(members)
 
     @abstractmethod
     def runs(self) -> DataFrame:
@@ -126,6 +129,7 @@ class KrMarket(Market):
     name = KR
     member_pages = "listing_pages"
     _stored_periods: DataFrame | None = None
+    _stored_closes: DataFrame | None = None
 
     @cached_property
     def cache(self) -> DataFrame:
@@ -140,27 +144,33 @@ class KrMarket(Market):
         """Company names from the profile pages."""
         return universe.company_names(self.landing.read("profile_pages"))
 
-    def with_names(self, members: DataFrame, runs: DataFrame) -> DataFrame:
-        return universe.with_company_names(materialize(members), runs, self.names())
+    def named_failures(self, members: DataFrame, runs: DataFrame) -> DataFrame:
+        return universe.with_company_names(materialize(self.failures(members)), runs, self.names())
 
     def stage(self) -> Self:
         if self._stored_periods is None:
-            super().stage()
-            self._stored_periods = materialize(self.periods())
+            pages, chart_pages = super().stage().downloads(), self.landing.read("chart_pages")
+            figures = summaries.sound_figures(use_all_cores(pages), chart_pages)
+            self._stored_periods = materialize(figures)
         return self
 
+    def stage_prices(self) -> None:
+        self._stored_closes = materialize(self.closes())
+
+    def closes(self) -> DataFrame:
+        """Each download's last close of every month."""
+        return self._stored_closes or charts.month_end_closes(self.landing.read("chart_pages"))
+
     def periods(self) -> DataFrame:
         if self._stored_periods is None:
             return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
         return self._stored_periods
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
-        charts = self.landing.read("chart_pages")
-        return summaries.with_completed_ratios(_among(wanted, self.periods()), charts)
+        return summaries.with_completed_ratios(_among(wanted, self.periods()), self.closes())
 
     def failed_downloads(self) -> DataFrame:
-        pages = [self.landing.read(t).select(*DOWNLOAD) for t in ("summary_pages", "chart_pages")]
-        return self.failures(stack(pages).distinct())
+        return summaries.failed_downloads(self.downloads(), self.landing.read("chart_pages"))
 
     def failures(self, wanted: DataFrame) -> DataFrame:
         return summaries.failures_among(wanted, self.downloads(), self.landing.read("chart_pages"))
@@ -226,7 +236,7 @@ class Markets:
         """The members whose download failed, with the reason and, in KR, the company's name."""
 
         def failures(market: Market) -> DataFrame:
-            return market.with_names(market.failures(_rows_of(market, found.members())), found.runs)
+            return market.named_failures(_rows_of(market, found.members()), found.runs)
 
         return self._union(failures)
 

@@ -105,10 +105,10 @@ def us_ratio_workings(
 
 def kr_ratio_workings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each KR record's ROA and PER as reported, the fallbacks' operands, and the values used."""
-    landing = Landing(spark, data_dir)
+    market = KrMarket(Landing(spark, data_dir))
     reported = {"reported_roa": F.col("roa"), "reported_per": F.col("per")}
-    figures = KrMarket(landing).periods().withColumns(reported)
-    records = summaries.with_completed_ratios(figures, landing.read("chart_pages"))
+    figures = market.periods().withColumns(reported)
+    records = summaries.with_completed_ratios(figures, market.closes())
     roa = ["reported_roa", "net_income", "assets", "roa"]
     per = ["reported_per", "trade_date", "close_px", "eps", "per"]
     return records.select(*DOWNLOAD, "col_no", "section", "period_end", *roa, *per)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from panelsmith import files
 from panelsmith.operators.frames import stack
 from panelsmith.operators.matrices import sheet_cells
+from panelsmith.operators.skew import salted_join
 from panelsmith.sources.landing import SCHEMAS, Landing, empty_table
 from panelsmith.sources.releases import Output, Release
 from panelsmith.sources.sheets import holds_sheets, read_sheets
@@ -89,17 +90,25 @@ class PanelStore(Output):
             _cells_of(Release(self.spark, self.root, number)).withColumn("release", F.lit(number))
             for number in sorted(in_use or [releases[-1].number])
         ]
-        return stack(parts).join(ledger, [*INDEX, "release"], "left_semi").drop("release")
+        current = salted_join(stack(parts), ledger, [*INDEX, "release"], "ticker", "left_semi")
+        return current.drop("release")
 
     def refreshed_cells(self, release: Release | None = None) -> DataFrame:
         """The panels that have had a run applied: all of them, or those of one release."""
         cells = release.read("cells", _CELLS, PANEL_PARTITIONS) if release else self.cells()
         indexes = release.read("indexes", _LEDGER) if release else self.ledger()
-        return cells.join(indexes.where(F.col("run_date").isNotNull()), INDEX, "left_semi")
+        refreshed = indexes.where(F.col("run_date").isNotNull())
+        return salted_join(cells, refreshed, INDEX, "ticker", "left_semi")
 
     def unpublished(self, stored_cells: DataFrame) -> DataFrame:
         """The stored cells of the indexes that have no published panel yet."""
-        return stored_cells.join(self.ledger(), INDEX, "left_anti")
+        if not self.releases():
+            return stored_cells
+        return salted_join(stored_cells, self.ledger(), INDEX, "ticker", "left_anti")
+
+    def unpublished_indexes(self, stored_cells: DataFrame) -> DataFrame:
+        """The indexes of the ``unpublished`` cells, each once."""
+        return stored_cells.select(*INDEX).distinct().join(self.ledger(), INDEX, "left_anti")
 
     def over(self, stored_cells: DataFrame, indexes: DataFrame | None = None) -> DataFrame:
         """The panels in force: the published ones, and the stored ones of all other indexes.
@@ -108,7 +117,7 @@ class PanelStore(Output):
         """
         published = self.cells()
         if indexes is not None:
-            published = published.join(indexes, INDEX, "left_semi")
+            published = salted_join(published, indexes, INDEX, "ticker", "left_semi")
         return self.unpublished(stored_cells).unionByName(_as_stored(published))
 
     def sheets_over(self, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators import feeds, statements, summaries
 from panelsmith.operators.cells import by_metric, fresh_rows
+from panelsmith.operators.charts import month_end_closes
 from panelsmith.operators.skew import narrowed_to
 from panelsmith.scratch import materialize, materialized
 from panelsmith.session import run_together
@@ -60,7 +61,7 @@ def keep_kr_panel(summary_pages: DataFrame, chart_pages: DataFrame, out_dir: str
             same_days = chart_pages.where(F.col("run_date").isin(run_dates_of(arrived)))
             charts = narrowed_to(same_days, arrived)
             figures = summaries.sound_figures(tables, charts)
-            ratios = summaries.with_completed_ratios(figures, charts)
+            ratios = summaries.with_completed_ratios(figures, month_end_closes(charts))
             failures = summaries.failures_among(arrived, tables, charts)
             run_together(
                 pages.sparkSession,

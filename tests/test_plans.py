@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from panelsmith.jobs.refresh import refresh_markets
 from panelsmith.operators import merge
 from panelsmith.operators.kr_audits import per_crosscheck
 from panelsmith.operators.universe import Universe
@@ -11,6 +12,7 @@ from panelsmith.plans import kr, panels, us, workings
 from panelsmith.plans.markets import KrMarket, Markets, UsMarket
 from panelsmith.scratch import materialize
 from panelsmith.sources.landing import Landing, use_all_cores
+from panelsmith.sources.panel_store import PanelStore
 from panelsmith.vocabulary import KR
 from tests.support import session_conf
 
@@ -82,6 +84,15 @@ def test_merge_never_shuffles_twice_in_a_row_and_shards_popular_tickers(spark, f
     assert len(re.findall(r"\) Exchange", aligned)) <= 10
 
 
+def test_a_large_index_is_salted_wherever_cells_meet_the_ledger(spark, folder, plan_of, tmp_path):
+    refresh_markets(spark, folder, str(tmp_path))
+    store, stored = PanelStore(spark, str(tmp_path)), Landing(spark, folder).read("stored_cells")
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for cells in (store.over(stored, store.ledger()), store.refreshed_cells()):
+            joins = re.findall("Left keys .*", plan_of(cells))
+            assert joins and all("_salt" in keys for keys in joins)
+
+
 def test_input_with_enough_splits_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert use_all_cores(rows) is rows
