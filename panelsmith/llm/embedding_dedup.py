@@ -4,7 +4,8 @@ See Böhm, Braunmüller, Krebs and Kriegel, "Epsilon grid order" (2001). On unit
 threshold is a distance epsilon, and no projection lengthens a distance. The vectors are sorted by
 their cells in a grid of that width on the leading principal axes. Two intervals of that sequence
 are skipped if their bounding boxes are further apart, and split and joined recursively if not.
-Spark does the recursion down to blocks, and a task does the rest. The result is exact.
+Spark does the recursion down to blocks, and a task does the rest. What it cannot skip it screens by
+the distance on somewhat more axes, and only what passes is compared in full. The result is exact.
 """
 
 import math
@@ -23,14 +24,17 @@ from panelsmith.operators.skew import look_up
 from panelsmith.sources.landing import empty_table
 
 THRESHOLD = 0.95
-BLOCK_VALUES = 1 << 18
+BLOCK_VALUES = 1 << 21
 
 _N_AXES = 12
 _MAX_COORDINATES_FOR_AXES = 2048
 _MOMENT_TASKS = 1024
 _FAN_OUT_BITS = 4
 _LEAF_ROWS = 512
-_PAIRS_PER_TASK = 16
+_SMALLEST_BLOCK_ROWS = 8 * _LEAF_ROWS
+_PAIRS_PER_TASK = 4
+# On axes with this many squared epsilons of variance, hardly any unrelated pair looks close.
+_SCREENED_VARIANCE = 4
 _LINKS = "node long, other long, n_links long"
 
 NEAR_COPY_GROUPS_SQL = f"""
@@ -106,16 +110,20 @@ def _is_usable(vector: Column) -> Column:
 def _join(points: DataFrame, length: int, threshold: float, block_values: int) -> DataFrame:
     """Links that span the clusters of vectors of one length, with partial counts of all links."""
     epsilon = math.sqrt(max(0, 2 - 2 * threshold)) + 1e-6
-    ordered, n_points = _in_grid_order(points, _principal_axes(points), epsilon)
-    block_rows = max(1, block_values // length)
+    axes = _principal_axes(points, _SCREENED_VARIANCE * epsilon**2)
+    ordered, n_points = _in_grid_order(points, axes[:, :_N_AXES], epsilon)
+    # A block is sent once per partner, so blocks are as large as they can be with all cores busy.
+    n_blocks = math.isqrt(4 * points.sparkSession.sparkContext.defaultParallelism)
+    share = max(_SMALLEST_BLOCK_ROWS, math.ceil(n_points / n_blocks))
+    block_rows = max(1, min(share, block_values // length))
     ordered = ordered.withColumn("block", F.expr(f"position div {block_rows}"))
     pairs = _close_blocks(ordered, (n_points - 1) // block_rows, min(length, _N_AXES), epsilon)
 
-    point = F.struct("position", "node", "n_rows", "place", "vector")
+    point = F.struct("position", "node", "n_rows", "vector")
     blocks = ordered.groupBy("block").agg(F.sort_array(F.collect_list(point)).alias("points"))
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
     tasks = in_tasks(sides.join(blocks, "block"), pairs.count() // _PAIRS_PER_TASK, "a", "b")
-    return tasks.applyInArrow(lambda pair: _BlockJoin(pair, threshold, epsilon).run(), _LINKS)
+    return tasks.applyInArrow(lambda pair: _BlockJoin(pair, axes, threshold, epsilon).run(), _LINKS)
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -129,8 +137,11 @@ def _scaled(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _principal_axes(points: DataFrame) -> np.ndarray:
-    """The directions in which all unit vectors vary most, as orthonormal columns."""
+def _principal_axes(points: DataFrame, variance: float) -> np.ndarray:
+    """The directions in which all unit vectors vary most, as orthonormal columns.
+
+    There are enough of them for the grid, and to hold the given variance if the vectors have it.
+    """
 
     def add_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = 0
@@ -150,8 +161,9 @@ def _principal_axes(points: DataFrame) -> np.ndarray:
     lines = partial.groupBy("line").applyInArrow(add_lines, schema).toArrow().sort_by("line")
     moments = _matrix(lines["sums"].combine_chunks())
     moments /= moments[0, 0]
-    _, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))
-    return axes[:, ::-1][:, :_N_AXES]
+    spreads, axes = np.linalg.eigh(moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]))
+    n_needed = np.count_nonzero(np.cumsum(spreads[::-1]) < variance) + 1
+    return axes[:, ::-1][:, : max(_N_AXES, n_needed)].copy()
 
 
 def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float) -> tuple[DataFrame, int]:
@@ -200,14 +212,18 @@ def _close_blocks(ordered: DataFrame, last_block: int, n_axes: int, epsilon: flo
 class _BlockJoin:
     """The join of a block with a later one, or with itself."""
 
-    def __init__(self, blocks: pa.Table, threshold: float, epsilon: float):
+    def __init__(self, blocks: pa.Table, axes: np.ndarray, threshold: float, epsilon: float):
         lists = blocks.sort_by("block")["points"].combine_chunks()
         points = lists.flatten()
         self.sides = slice(0, len(lists[0])), slice(len(points) - len(lists[-1]), len(points))
         self.nodes, self.n_rows = (points.field(name).to_numpy() for name in ("node", "n_rows"))
-        self.places = _matrix(points.field("place")).T.copy()
         self.vectors, self.norms = _scaled(points.field("vector"))
-        self.rough = (self.vectors / self.norms).astype(np.float32)
+        places = self.vectors[:, : len(axes)] @ axes / self.norms
+        self.places = places[:, :_N_AXES].T.copy()
+        # The product of a left and a right row is half the squared distance of their places.
+        halves, ones = (places**2).sum(axis=1) / 2, np.ones(len(points))
+        self.left = np.column_stack([-places, halves, ones]).astype(np.float32)
+        self.right = np.column_stack([places, ones, halves]).astype(np.float32)
         self.threshold, self.epsilon = threshold, epsilon
         self.forest, self.n_links = Forest(len(points)), np.zeros(len(points), np.int64)
 
@@ -232,10 +248,11 @@ class _BlockJoin:
 
     def _compare(self, a: slice, b: slice) -> None:
         """Screen in single precision, allowing for its worst error, and decide in double."""
-        error = (self.rough.shape[1] + 4) * 2.0**-23
-        maybe = self.rough[a] @ self.rough[b].T >= self.threshold - error
-        if not maybe.any():
+        limit = self.epsilon**2 / 2 + (self.left.shape[1] + 4) * 2.0**-23
+        apart = self.left[a] @ self.right[b].T
+        if apart.min() > limit:
             return
+        maybe = apart <= limit
         i, j = a.start + np.flatnonzero(maybe.any(1)), b.start + np.flatnonzero(maybe.any(0))
         cosines = self.vectors[i] @ self.vectors[j].T / (self.norms[i] * self.norms[j].T)
         linked = (cosines >= self.threshold) & (i[:, None] < j)

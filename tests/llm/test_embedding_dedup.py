@@ -32,6 +32,23 @@ def test_join_finds_every_link_across_blocks_and_within_them(spark):
         assert_same_table(embedding_dedup.near_copy_groups(vectors, 0.95, block_values), expected)
 
 
+def test_screening_on_few_axes_loses_no_link_at_the_threshold(spark):
+    rng = np.random.default_rng(1)
+    values = []
+    for number in range(400):
+        # Half of the pairs differ only on the axes that vary most, where the screen has no slack.
+        spread = np.where(np.arange(96) < 16, 1.0, 0.3 * (number % 2))
+        base, aside = np.linalg.qr((spread * rng.normal(size=(2, 96))).T)[0].T
+        cosine = 0.95 + (1e-9 if number % 4 < 2 else -1e-9)
+        values += [base, cosine * base + math.sqrt(1 - cosine**2) * aside]
+    rows = [(i, vector.tolist()) for i, vector in enumerate(values)]
+    vectors = table(spark, rows, "vec_id long, embedding array<double>")
+    axes = embedding_dedup._principal_axes(vectors.selectExpr("embedding AS vector"), variance=0.4)
+    expected = defined_by_sql(vectors)
+    assert axes.shape[1] < 16 and sum(expected["n_links"].to_pylist()) == 400
+    assert_same_table(embedding_dedup.near_copy_groups(vectors), expected)
+
+
 def test_distant_blocks_are_skipped(spark):
     line = spark.range(400).selectExpr("id div 10 AS block", "array(id / 10) AS place")
     pairs = embedding_dedup._close_blocks(line, last_block=39, n_axes=1, epsilon=0.3)
