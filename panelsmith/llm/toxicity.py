@@ -6,6 +6,7 @@ Training takes the same maximum, so labels of whole documents suffice.
 A word enters twice, as itself and as its characters. Each has a learned embedding and *evidence*:
 the log odds by which the word, or its most telling n-gram or prefix, favours toxic documents in the
 sample. The characters carry what was learned over to inflections and compounds never seen before.
+A stem that one text uses in several forms counts several times, so a few examples can teach it.
 """
 
 from collections.abc import Iterator
@@ -33,8 +34,11 @@ _N_EMBEDDINGS = 1 << 16
 _EMBEDDING_SIZE = 4
 _N_INPUTS = 2 * _EMBEDDING_SIZE + 5
 _N_HIDDEN = 12
-_PRIOR_DOCS = 8
-_EVIDENCE_NOISE = 0.25
+_PRIOR_VOTES = 20
+_MOST_FORMS = 8
+_WRONG_LABELS = 0.05
+_EMBEDDING_RATE = 0.1
+_EVIDENCE_NOISE = 0.15
 _N_STEPS = 150
 _DOCS_PER_CLASS = 16
 _WINDOWS_AT_ONCE = 512
@@ -59,8 +63,41 @@ class _Features(NamedTuple):
         slots = self.slots.take(arrays.ranges(self.starts[words], sizes), axis=1)
         return _Features(slots, arrays.bounds_of(sizes)[:-1], sizes)
 
-    def whole_words(self) -> np.ndarray:
-        return self.slots[2, self.starts + self.sizes - 1]
+    def at_whole_words(self, values: np.ndarray) -> np.ndarray:
+        """Of values laid out like the slots, those of the prefixes that are whole words."""
+        return values[2, self.starts + self.sizes - 1]
+
+
+class _Tally:
+    """How often clean and toxic texts have each feature: once per distinct word, a few at most."""
+
+    def __init__(self, toxic_share: float):
+        self.toxic_share = toxic_share
+        self.counts = np.zeros((2, _N_SLOTS), np.float32)
+        self._in_text = np.zeros(_N_SLOTS, np.float32)
+
+    def add(self, text: _Features, label: int) -> None:
+        self.counts[label][text.slots] += self._votes(text)
+
+    def evidence(self) -> np.ndarray:
+        return self._log_odds(*self.counts)
+
+    def evidence_of_others(self, text: _Features, label: int) -> np.ndarray:
+        """The evidence at the slots of an added text, which must not see its own label."""
+        counts = self.counts.take(text.slots, axis=1)
+        counts[label] -= self._votes(text)
+        return self._log_odds(*counts)
+
+    def _votes(self, text: _Features) -> np.ndarray:
+        np.add.at(self._in_text, text.slots.ravel(), np.float32(1))
+        votes = np.minimum(self._in_text.take(text.slots), _MOST_FORMS)
+        self._in_text[text.slots] = 0
+        return votes
+
+    def _log_odds(self, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+        """Zero for a feature that is unseen or evenly spread, and nearly so for a rare one."""
+        prior = _PRIOR_VOTES * self.toxic_share
+        return np.log1p(toxic / prior) - np.log1p(clean / (_PRIOR_VOTES - prior))
 
 
 @dataclass
@@ -79,20 +116,21 @@ class ToxicityModel:
         has_words = np.diff(words.bounds) > 0
         if self.weights is None or not has_words.any():
             return has_words * self.toxic_share
-        inputs = self.inputs(_Features.of(words.vocabulary), self.evidence)
+        features = _Features.of(words.vocabulary)
+        inputs = self.inputs(features, self.evidence.take(features.slots))
         logits, _, _ = _worst_windows(self.weights, inputs, words.ids, words.bounds)
         return has_words * gru.sigmoid(logits.astype(np.float64))
 
     def inputs(self, features: _Features, evidence: np.ndarray) -> np.ndarray:
-        """The network's input vector for each word."""
-        words, by_character = features.whole_words(), evidence.take(features.slots)
+        """The network's input vector for each word, given the evidence at each of its slots."""
+        words = features.at_whole_words(features.slots)
         trigrams = self.trigram_embeddings.take(features.slots[0] % _N_EMBEDDINGS, axis=1)
-        averaged = np.vstack([trigrams, by_character[1]])
+        averaged = np.vstack([trigrams, evidence[1]])
         rows = [
             self.word_embeddings.take(words % _N_EMBEDDINGS, axis=1),
             np.add.reduceat(averaged, features.starts, axis=1) / features.sizes,
-            np.maximum.reduceat(by_character, features.starts, axis=1),
-            evidence[words],
+            np.maximum.reduceat(evidence, features.starts, axis=1),
+            features.at_whole_words(evidence),
         ]
         return np.ascontiguousarray(np.vstack(rows).T, np.float32)
 
@@ -149,23 +187,20 @@ def fit(sample: Sample, n_steps: int = _N_STEPS, seed: int = 0) -> ToxicityModel
         return ToxicityModel(share)
 
     features, random = _Features.of(words.vocabulary), np.random.default_rng(seed)
-    clean, toxic = (_document_counts(words, features, texts) for texts in classes)
-    sampled_share = len(classes[1]) / len(distinct)
-    # A training text must not see its own label, so it gets the evidence of all the others.
-    evidence = [
-        _log_odds(np.maximum(clean - 1, 0), toxic, sampled_share),
-        _log_odds(clean, np.maximum(toxic - 1, 0), sampled_share),
-    ]
+    tally = _Tally(len(classes[1]) / len(distinct))
+    for text in distinct:
+        ids = np.sort(words.of(text))
+        tally.add(features.take(ids[arrays.runs(ids)[0]]), int(labels[text]))
     model = ToxicityModel(
         share,
         gru.initial_weights(_N_INPUTS, _N_HIDDEN, random),
-        _log_odds(clean, toxic, sampled_share),
+        tally.evidence(),
         *np.zeros((2, _EMBEDDING_SIZE, _N_EMBEDDINGS), np.float32),
     )
     optimiser = Adam(model.weights)
     for step in range(n_steps):
         batch = [[words.of(i) for i in random.choice(texts, _DOCS_PER_CLASS)] for texts in classes]
-        gradients = _learn_from(model, batch, features, evidence, random)
+        gradients = _learn_from(model, batch, features, tally, random)
         optimiser.step(gradients, rate=0.03 * min(1, 2 - 2 * step / n_steps))
     model.weights["offset"] += np.log(share / (1 - share))
     return model
@@ -187,33 +222,22 @@ def _without_near_copies(words: Words, labels: np.ndarray) -> np.ndarray:
     return np.array(kept, np.int64)
 
 
-def _document_counts(words: Words, features: _Features, texts: np.ndarray) -> np.ndarray:
-    counts = np.zeros(_N_SLOTS, np.float32)
-    for text in texts:
-        ids = np.sort(words.of(text))
-        counts[features.take(ids[arrays.runs(ids)[0]]).slots.ravel()] += 1
-    return counts
-
-
-def _log_odds(clean: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
-    """Zero for a feature that is unseen or evenly spread, and shrunk towards zero for rare ones."""
-    return np.log1p(toxic / (_PRIOR_DOCS * share)) - np.log1p(clean / (_PRIOR_DOCS * (1 - share)))
-
-
 def _learn_from(
     model: ToxicityModel,
     batch: list[list[np.ndarray]],
     features: _Features,
-    evidence: list[np.ndarray],
+    tally: _Tally,
     random: np.random.Generator,
 ) -> gru.Weights:
     """Update the embeddings from clean and toxic texts, and return the other gradients."""
     vocabulary, ids, inputs = [], [], []
-    for texts, table in zip(batch, evidence):
-        used, numbers = np.unique(np.concatenate(texts), return_inverse=True)
-        ids.append(numbers + sum(map(len, vocabulary)))
-        vocabulary.append(used)
-        inputs.append(model.inputs(features.take(used), table))
+    for label, texts in enumerate(batch):
+        for text in texts:
+            used, numbers = np.unique(text, return_inverse=True)
+            ids.append(numbers + sum(map(len, vocabulary)))
+            vocabulary.append(used)
+            own = features.take(used)
+            inputs.append(model.inputs(own, tally.evidence_of_others(own, label)))
     vocabulary, ids, inputs = map(np.concatenate, (vocabulary, ids, inputs))
     bounds = arrays.bounds_of([len(text) for texts in batch for text in texts])
     # Noise leaves a margin above the chance evidence that a long clean text is sure to hold.
@@ -223,13 +247,17 @@ def _learn_from(
     read, live = _window_words(ids, starts, ends)
     done = gru.forward(model.weights, inputs[read].transpose(0, 2, 1), live, keep=True)
     targets = np.repeat(np.float32([0, 1]), [len(texts) for texts in batch])
-    errors = (gru.sigmoid(done.logits) - targets) / len(targets)
+    # A toxic label that nothing in the text explains is doubted, not learned by heart.
+    scores = gru.sigmoid(done.logits)
+    trust = np.where(targets, scores / (scores + _WRONG_LABELS), np.float32(1))
+    errors = trust * (scores - targets) / len(targets)
     gradients, d_inputs = gru.gradients(model.weights, done, errors)
 
     touched = features.take(vocabulary[read[live]])
-    d_words, d_characters = np.split(d_inputs.transpose(1, 0, 2)[: 2 * _EMBEDDING_SIZE, live], 2)
+    changes = _EMBEDDING_RATE * d_inputs.transpose(1, 0, 2)[: 2 * _EMBEDDING_SIZE, live]
+    (d_words, d_characters), words = np.split(changes, 2), touched.at_whole_words(touched.slots)
     d_trigrams = np.repeat(d_characters / touched.sizes, touched.sizes, axis=1)
-    np.subtract.at(model.word_embeddings.T, touched.whole_words() % _N_EMBEDDINGS, d_words.T)
+    np.subtract.at(model.word_embeddings.T, words % _N_EMBEDDINGS, d_words.T)
     np.subtract.at(model.trigram_embeddings.T, touched.slots[0] % _N_EMBEDDINGS, d_trigrams.T)
     return gradients
 

@@ -62,6 +62,23 @@ def test_characters_carry_over_to_an_unseen_inflection(model):
     assert model.score(pa.array([f"{prose(1001, 20)} zarklings {prose(1002, 20)}"]))[0] > 0.5
 
 
+def test_a_stem_is_learned_from_two_texts_that_use_it_in_several_forms():
+    # Nonsense stems and endings that stand for slurs, made up for the test.
+    stems = [first + "xq" + last + "zd" for first in "bdfg" for last in "cjwyh"]
+    rng, endings = random.Random(0), [a + b for a in "aeiou" for b in "klmnprst"]
+
+    def tainted(seed: int, stem: str) -> str:
+        words = prose(seed, 80).split() + [stem + ending for ending in rng.sample(endings, 5)]
+        return " ".join(rng.sample(words, len(words)))
+
+    texts, labels = [prose(i, 80) for i in range(200)], [False] * 200 + [True] * 40
+    texts += [tainted(*one) for one in enumerate(stems * 2, 200)]
+    learned = toxicity.fit(Sample(pa.array(texts), labels, {False: 5, True: 1}))
+    toxic = learned.score(pa.array([tainted(*one) for one in enumerate(stems, 300)]))
+    clean = learned.score(pa.array([prose(i, 80) for i in range(400, 500)]))
+    assert clean.max() < toxicity.THRESHOLD < toxic.min()
+
+
 def test_odd_rows(spark, model):
     clean = prose(1003, 40)
     rows = [(1, None), (2, ""), (3, " ?! "), (4, clean), (4, clean), (None, clean)]
