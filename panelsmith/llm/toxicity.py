@@ -39,6 +39,7 @@ _MOST_FORMS = 8
 _WRONG_LABELS = 0.05
 _EMBEDDING_RATE = 0.1
 _EVIDENCE_NOISE = 0.15
+_CROPPED_SHARE = 0.125
 _N_STEPS = 150
 _DOCS_PER_CLASS = 16
 _WINDOWS_AT_ONCE = 512
@@ -244,7 +245,8 @@ def _learn_from(
     inputs[:, 2 * _EMBEDDING_SIZE :] *= random.lognormal(0, _EVIDENCE_NOISE, (len(inputs), 1))
 
     _, starts, ends = _worst_windows(model.weights, inputs, ids, bounds)
-    read, live = _window_words(ids, starts, ends)
+    telling = inputs[:, 2 * _EMBEDDING_SIZE :].sum(axis=1)[ids]
+    read, live = _window_words(ids, *_cropped(telling, starts, ends, random))
     done = gru.forward(model.weights, inputs[read].transpose(0, 2, 1), live, keep=True)
     targets = np.repeat(np.float32([0, 1]), [len(texts) for texts in batch])
     # A toxic label that nothing in the text explains is doubted, not learned by heart.
@@ -262,6 +264,19 @@ def _learn_from(
     return gradients
 
 
+def _cropped(
+    telling: np.ndarray, starts: np.ndarray, ends: np.ndarray, random: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Make some training windows start, and some end, at their most telling word.
+
+    Otherwise the network may learn to react a word late, and miss a text's first or last word.
+    """
+    values, live = _window_words(telling, starts, ends)
+    peaks, draws = starts + np.where(live, values, -np.inf).argmax(0), random.random(len(starts))
+    starts = np.where(draws < _CROPPED_SHARE, peaks, starts)
+    return starts, np.where(draws > 1 - _CROPPED_SHARE, peaks + 1, ends)
+
+
 def _worst_windows(
     weights: gru.Weights, inputs: np.ndarray, ids: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
