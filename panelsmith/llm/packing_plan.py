@@ -16,6 +16,8 @@ MOST_LARGE_PER_SEQUENCE = (2, 3, 5)
 
 _TOLERANCE = 1e-7
 _PIVOTS_PER_GROUP = 8
+_ROUNDING_WASTE = 0.003
+_REFINEMENT = 8
 
 
 class Placement(NamedTuple):
@@ -66,10 +68,22 @@ class Plan:
 
 
 def plan_packing(histogram: dict[int, int], capacity: int, n_groups: int = N_GROUPS) -> Plan:
-    """Run the scheme for a few borders between large and small, and keep the tightest plan."""
-    borders = (capacity // (most + 1) for most in MOST_LARGE_PER_SEQUENCE)
-    plans = (_plan_with_border(histogram, capacity, border, n_groups) for border in borders)
-    return min(plans, key=lambda plan: plan.n_sequences)
+    """Find the best border between large and small with ``n_groups``, then group more finely.
+
+    The border is lowered for as long as a plan wastes more room than rounding up explains. Finer
+    groups round up less, and the fewer pieces a configuration has, the more groups are affordable.
+    """
+    fewest, plans = -(-sum(k * n for k, n in histogram.items()) // capacity), {}
+    for most in MOST_LARGE_PER_SEQUENCE:
+        plans[most] = _plan_with_border(histogram, capacity, capacity // (most + 1), n_groups)
+        if plans[most].n_sequences == fewest:
+            return plans[most]
+        if plans[most].n_sequences <= (1 + _ROUNDING_WASTE) * fewest:
+            break
+    most = min(plans, key=lambda tried: plans[tried].n_sequences)
+    n_finer = _REFINEMENT * n_groups // most
+    refined = _plan_with_border(histogram, capacity, capacity // (most + 1), n_finer)
+    return min(plans[most], refined, key=lambda plan: plan.n_sequences)
 
 
 def _plan_with_border(histogram: dict[int, int], capacity: int, border: int, n_groups: int) -> Plan:
@@ -152,10 +166,13 @@ def _dearest_configuration(sizes: list[int], prices: np.ndarray, capacity: int)
 
 
 def _substitute(plan: Plan, empty: _Run, slots: list[Counter]) -> list[_Run]:
-    """Give every sequence of a configuration one actual piece from the group of each slot."""
+    """Give every sequence of a configuration one actual piece from the group of each slot.
+
+    The fullest gets the longest, which gathers the spare room where small pieces can use it.
+    """
     runs = [empty]
     for group in slots:
-        waiting, runs = sorted(runs), []
+        waiting, runs = sorted(runs, reverse=True), []
         while waiting:
             run, length = waiting.pop(), max(group)
             n_pieces = min(run.size, group[length])

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from panelsmith.llm import packing, queries, tokens
-from panelsmith.llm.packing_plan import plan_packing
+from panelsmith.llm.packing_plan import N_GROUPS, _plan_with_border, plan_packing
 from tests.llm.corpus import documents, prose
 from tests.support import assert_rows, rows_of
 
@@ -91,6 +91,13 @@ def test_plan_of_a_huge_corpus_is_small_and_tight():
     assert plan.n_sequences < 1.003 * lengths.sum() * 10**6 / 4096
 
 
+def test_finer_groups_win_back_most_of_what_rounding_wastes():
+    lengths = np.random.default_rng(0).lognormal(6.5, 1, 200_000).astype(int) % 4096 + 1
+    histogram, fewest = Counter(lengths.tolist()), lengths.sum() / 4096
+    rough = _plan_with_border(histogram, 4096, 4096 // 3, N_GROUPS)
+    assert plan_packing(histogram, 4096).n_sequences - fewest < (rough.n_sequences - fewest) / 2
+
+
 def test_query_places_every_piece_in_few_sequences(spark, data_root, tokenizer_dir):
     folder = str(data_root / "sf0.001")
     rows = rows_of(queries.read_table(spark, folder, "documents"), "doc_id", "text")
