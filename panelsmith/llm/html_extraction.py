@@ -164,10 +164,25 @@ class _Template:
         inside = _article_elements(tokens, body)
         own = self._without_template([b for b in shown if b.element in inside], body)
         if not any(block.element.name == "h1" for block in own):
-            above = [block for block in shown if block.element.last_token < body.first_token]
-            own[:0] = [b for b in above if b.element.name == "h1" and not b.wording][-1:]
+            start = max(body.first_token, own[0].element.first_token if own else 0)
+            above = [block for block in blocks if block.element.last_token < start]
+            own[:0] = self._headline(above, tokens, body)
         return "\n".join(block.text for block in own)
 
+    def _headline(self, above: list[_Block], tokens: list[Token], body: Element) -> list[_Block]:
+        """The last top heading above the text. In a header it must be a slot, not a site's name."""
+        fixed = {token.element for token in tokens if token.text and token.key in self.class_of}
+
+        def is_headline(element: Element) -> bool:
+            if not element.furniture or element.furniture.holds(body):
+                return True
+            is_slot = element.role in self.class_of and element not in fixed
+            return is_slot and "header" in element.furniture.kind.split()
+
+        headings = [b for b in above if b.element.name == "h1" and not b.wording]
+        headings = [block for block in headings if is_headline(block.element)]
+        return [block for block in headings if block.element is headings[-1].element]
+
     def _fit(self, tokens: list[Token]) -> list[_Block]:
         """Nest the valid classes into the page.
 

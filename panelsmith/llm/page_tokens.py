@@ -14,12 +14,12 @@ from panelsmith.functions import markup
 
 # HTML elements that belong to running text, those that never hold an article, and the other blocks.
 _PROSE = set(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre "
-    "table tbody tfoot th thead tr ul".split()
+    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol "
+    "p pre summary table tbody tfoot th thead tr ul".split()
 )
 _FURNITURE = set(
-    "aside button dialog footer form header iframe menu nav noscript object select svg template "
-    "textarea title".split()
+    "aside audio button canvas dialog fieldset footer form header iframe menu nav noscript object "
+    "select svg template textarea title video".split()
 )
 _BLOCKS = _PROSE | _FURNITURE | set("article body br center div hr html main section td".split())
 
@@ -33,6 +33,8 @@ _FURNITURE_WORDS = set(
 _LAYOUT_FLAG = re.compile(r"\b(?:has|with|no)[-_]\S*")
 # A number tells "col3" from "col9", but in "post-4711" it belongs to one page only.
 _LAYOUT_NUMBER = re.compile(r"(?<=[a-zA-Z])[0-9]{1,3}(?![0-9])")
+# The attribute "hidden", but not that word in the value of another attribute.
+_HIDDEN = re.compile(r"""(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![^\s=/])""", re.I)
 
 
 @dataclass(slots=True, eq=False)
@@ -137,6 +139,7 @@ def _open(parent: Element, name: str, attributes: str, position: int) -> Element
     element.article = element if name == "article" else parent.article
     if name not in ("html", "body", "main"):
         declared = name in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
+        declared = declared or attributes and _HIDDEN.match(attributes)
         # A headline counts as the article's even if it stands in the article's own header.
         outer = parent.article if name == "h1" and parent.article else parent
         element.furniture = element if declared else outer.furniture

@@ -80,6 +80,30 @@ def test_layouts_that_mislead(spark):
     assert extracted(spark, pages) == expected
 
 
+def test_a_heading_in_a_header_is_the_headline_only_if_it_varies(spark):
+    site = "<header><h1>The site</h1></header>"
+    frames = {
+        "within": "<div class=post><header><h1>{title}</h1><p>by {n}</header>{body}</div>",
+        "above": "<main><div class=entry-header><h1>{title}</h1></div><div>{body}</div></main>",
+        "untitled": "<aside><h1>{title}</h1></aside><div>{body}</div>",
+    }
+    pages, expected = [], []
+    for (host, frame), n in product(frames.items(), range(1, 7)):
+        lines, blocks = [prose(-n, 4), prose(n + 50, 3)], [prose(n, 40), prose(n + 20, 40)]
+        page = frame.format(title="<br>".join(lines), body="<p>" + "<p>".join(blocks), n=n)
+        pages.append((f"http://{host}.test/{n}", site + page))
+        expected.append("\n".join(blocks if host == "untitled" else lines + blocks))
+    assert extracted(spark, pages) == expected
+
+
+def test_hidden_boxes_and_media_fallbacks_are_no_text():
+    page = (
+        "<article><p title='a hidden cost'>One</p><div class=x hidden>Saved!</div>"
+        "<video>No player</video><details><summary>Two</summary>Three</details></article>"
+    )
+    assert _Template(None, None).main_text(page_tokens(page)) == "One\nTwo\nThree"
+
+
 def test_a_host_of_copies_keeps_its_article(spark):
     frames = {"a": "<article>{}</article>", "b": "<div>{}</div>"}
     body = f"<h1>Title</h1><p>{prose(1, 50)}</p>"
