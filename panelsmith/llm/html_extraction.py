@@ -5,6 +5,11 @@ equally often on each page of a host come from one piece of its template. Spark
 over all pages. On a page, the classes that keep their order and nest inside each other are the
 template, and the gaps between their tokens are its slots. The article is the slot that the host
 fills with the most text of its own.
+
+A host can have many layouts, that is sets of containers, which may use one role for different
+things. A layout with enough pages therefore has a template of its own, and other pages use that of
+the whole host. A page is sent only the parts that hang on its own tags, so what it receives is
+bounded by the size of a page and not by that of its host.
 """
 
 from collections import Counter, defaultdict
@@ -14,30 +19,32 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.llm import arrays
 from panelsmith.llm.page_tokens import Element, Token, page_tokens
 from panelsmith.llm.tables import store, valid_text
 from panelsmith.llm.url_filter import url_parts
-from panelsmith.operators.skew import look_up
-
-# Being on this share of the pages bounds a template to twenty times the tokens of an average page.
-MIN_SHARE_OF_PAGES = 0.05
+from panelsmith.operators.skew import look_up, sharded_join
 
 _PAGES_TO_PROVE_CAPTION = 3
 _PAGES_TO_PROVE_PARAGRAPH = 10
 _ARTICLE_BONUS = 4
+# Pages with less new text are near copies. Among themselves their article would pass for wording.
+_NEW_TEXT_OF_NEAR_COPIES = 0.1
+_WHOLE_HOST = 0
 _BYTES_AT_ONCE = 1 << 20
-_OCCURRENCE = ["host", "page", "token", "count", "position", "container", "weight", "is_tag"]
+_TEMPLATE = ["host", "layout"]
+_PAGE = ["host", "page", "layout", "shape"]
+_OCCURRENCE = ["token", "count", "position", "container", "weight", "is_tag"]
 
 
 class _Class(NamedTuple):
-    """Tokens in their order, and the number and share of the host's pages that have them."""
+    """Tokens in their order, and the number of distinct pages that have them."""
 
     n_pages: int
-    share: float
     tokens: list[int]
 
 
@@ -51,53 +58,15 @@ class _Block(NamedTuple):
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """For each ``host``, as a hash: ``n_pages``, its ``classes`` and its containers' ``yields``.
+    """Every class and yield that two distinct pages support, by ``host``, ``layout`` and ``tag``.
 
-    A yield is the amount of distinct text in a container of that role, on average. Occurrence
-    vectors are compared by an additive hash, so no step gathers the pages of a host.
+    These three are hashes, and layout 0 is the whole host. ``support`` counts the distinct pages
+    with the tag. One tag of each class has its ``tokens``, and a container has its ``yield``: the
+    amount of distinct text in it, on average. ``usual_yield`` is that of the container with most of
+    the host's text. Occurrence vectors are compared by an additive hash, so no step gathers the
+    pages of a host.
     """
-    page = F.xxhash64("html").alias("page")
-    schema = ", ".join(f"{name} long" for name in _OCCURRENCE)
-    occurrences = _by_host(pages).select("host", page, "html").mapInArrow(_occurrences, schema)
-    tokens = store(
-        occurrences.groupBy("host", "token").agg(
-            F.count("*").alias("support"),
-            F.sum("count").alias("total"),
-            F.sum(F.hash("page", "count")).alias("vector"),
-            (F.min("page") < F.max("page")).alias("on_different_pages"),
-            F.min_by("position", "page").alias("position"),
-            *[F.max(name).alias(name) for name in ("container", "weight", "is_tag")],
-        )
-    )
-    hosts = store(_by_host(pages).groupBy("host").agg(F.count("*").alias("n_pages")))
-
-    def frequent(rows: DataFrame) -> DataFrame:
-        counted = look_up(store(rows.where("support > 1")), hosts, "host", "n_pages")
-        shares = counted.withColumn("share", F.col("support") / F.col("n_pages"))
-        return shares.where((F.col("share") >= MIN_SHARE_OF_PAGES) & (F.col("host") != 0))
-
-    classes = frequent(
-        tokens.where("on_different_pages")
-        .groupBy("host", "support", "total", "vector")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("position", "token")))["token"].alias("tokens"),
-            F.sum("is_tag").alias("n_tags"),
-        )
-        .where("n_tags > 0")
-    )
-    n_instances = F.max(F.when(F.col("token") == F.col("container"), F.col("total")))
-    containers = frequent(
-        tokens.groupBy("host", "container").agg(
-            F.max("support").alias("support"), (F.sum("weight") / n_instances).alias("yield")
-        )
-    )
-    listed = F.collect_list(F.struct("support", "share", "tokens"))
-    yields = F.map_from_entries(F.collect_list(F.struct("container", "yield")))
-    return (
-        hosts.where("n_pages > 1")
-        .join(classes.groupBy("host").agg(listed.alias("classes")), "host", "left")
-        .join(containers.groupBy("host").agg(yields.alias("yields")), "host", "left")
-    )
+    return _templates(_outlines(pages))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -108,22 +77,32 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     page without an article, gives the empty text. Repeated rows and null ids are all returned.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    templates = store(deduce_templates(pages) if templates is None else templates)
-    (most_tokens,) = templates.agg(F.max(F.array_size(F.flatten("classes.tokens")))).first()
-    rows = look_up(_by_host(pages), templates, "host", "n_pages", 64 * (most_tokens or 1))
+    outlines = _outlines(pages)
+    templates = store(_templates(outlines) if templates is None else templates)
+    parts = store(_parts_by_shape(outlines, templates))
+    n_tokens = F.array_size(F.flatten("classes.tokens")) + F.array_size("containers")
+    (most_tokens,) = parts.agg(F.max(n_tokens)).first()
+
+    @F.arrow_udf("long")
+    def shape_of(htmls: pa.Array) -> pa.Array:
+        return pa.array([_shape(page_tokens(html.as_py())) for html in htmls], pa.int64())
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for hosts, htmls, classes, yields in batches:
+        for keys, htmls, *fields in batches:
             for some in arrays.text_slices(htmls, _BYTES_AT_ONCE):
                 known, texts = {}, []
-                for row, host in enumerate(hosts[some].to_pylist(), some.start):
-                    if host not in known:
-                        known[host] = _Template(classes[row].as_py(), yields[row].as_py())
-                    texts.append(known[host].main_text(page_tokens(htmls[row].as_py())))
+                for row, key in enumerate(keys[some].to_pylist(), some.start):
+                    if key not in known:
+                        known[key] = _Template(*[field[row].as_py() for field in fields])
+                    texts.append(known[key].main_text(page_tokens(htmls[row].as_py())))
                 yield pa.array(texts, pa.string())
 
-    return rows.select("page_id", "url", extract("host", "html", "classes", "yields").alias("text"))
+    # Reading the shape from the page again spares shuffling all HTML to meet the outlines.
+    rows = _by_host(pages).withColumn("key", F.xxhash64("host", shape_of("html")))
+    rows = look_up(rows, parts, "key", "n_rows", 64 * (most_tokens or 1))
+    text = extract("key", "html", "classes", "containers", "usual_yield")
+    return rows.select("page_id", "url", text.alias("text"))
 
 
 def _by_host(pages: DataFrame) -> DataFrame:
@@ -132,28 +111,149 @@ def _by_host(pages: DataFrame) -> DataFrame:
     return pages.select("page_id", "url", host.alias("host"), valid_text("html").alias("html"))
 
 
+def _layout(tokens: list[Token]) -> int:
+    return _hash_of({token.element.container.role for token in tokens})
+
+
+def _shape(tokens: list[Token]) -> int:
+    """Pages of one layout with the same set of tags need the same parts of a template."""
+    return _hash_of({token.element.role for token in tokens}, _layout(tokens))
+
+
+def _hash_of(roles: set[int], seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(np.array(sorted(roles), "<i8").tobytes(), seed) >> 1
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """A row for each distinct page of a host, with its ``n_rows`` and its tokens as arrays."""
+    rows = _by_host(pages).where("host != 0").withColumn("page", F.xxhash64("html"))
+    fields = [f"{name} long" for name in _PAGE] + [f"{name} array<long>" for name in _OCCURRENCE]
+    read = rows.select("host", "page", "html").mapInArrow(_occurrences, ", ".join(fields))
+    tokens = [F.first(name).alias(name) for name in _OCCURRENCE]
+    return store(read.groupBy(*_PAGE).agg(F.count("*").alias("n_rows"), *tokens))
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in arrays.text_slices(batch["html"], _BYTES_AT_ONCE):
-            rows = []
+            pages, rows, offsets = [], [], [0]
             for host, page, html in zip(*batch[some].to_pydict().values()):
                 tokens = page_tokens(html)
                 counts = Counter(token.key for token in tokens)
-                for position, (key, element, text, weight) in enumerate(tokens):
+                for at, (key, element, text, weight) in enumerate(tokens):
                     if count := counts.pop(key, 0):
-                        container = element.container.role
-                        rows.append((host, page, key, count, position, container, weight, not text))
-            yield pa.record_batch(dict(zip(_OCCURRENCE, np.array(rows, np.int64).T)))
+                        rows.append((key, count, at, element.container.role, weight, not text))
+                pages.append((host, page, _layout(tokens), _shape(tokens)))
+                offsets.append(len(rows))
+            lists = [pa.ListArray.from_arrays(offsets, one) for one in np.array(rows, np.int64).T]
+            columns = [*np.array(pages, np.int64).T, *lists]
+            yield pa.record_batch(dict(zip(_PAGE + _OCCURRENCE, columns)))
 
 
-class _Template:
-    """One host's classes, the most widespread and largest first, and its containers' yields."""
+def _token_counts(outlines: DataFrame) -> DataFrame:
+    """Each token's occurrences on the whole host, and in each layout that can prove a template."""
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_TEMPLATE, "token").agg(
+            *[F.sum(name).alias(name) for name in ("support", "total", "vector")],
+            F.min("page").alias("page"),
+            F.min_by("position", "page").alias("position"),
+            *[F.max(name).alias(name) for name in ("container", "weight", "is_tag")],
+        )
+
+    occurrences = outlines.select(*_TEMPLATE, "page", F.inline(F.arrays_zip(*_OCCURRENCE)))
+    terms = {"support": F.lit(1), "total": F.col("count"), "vector": F.hash("page", "count")}
+    by_layout = store(summed(occurrences.withColumns(terms)))
+    by_host = store(summed(by_layout.withColumn("layout", F.lit(_WHOLE_HOST).cast("long"))))
+
+    sizes = by_layout.groupBy(*_TEMPLATE).agg(
+        F.max("support").alias("n_pages"),
+        F.sum("weight").alias("distinct_text"),
+        F.sum(F.col("weight") * F.col("support")).alias("text"),
+    )
+    new_text = F.col("distinct_text") - F.col("text") / F.col("n_pages")
+    proven = store(
+        sizes.where(F.col("n_pages") >= _PAGES_TO_PROVE_PARAGRAPH)
+        .where(new_text > _NEW_TEXT_OF_NEAR_COPIES * F.col("text"))
+        .select(*_TEMPLATE, "n_pages")
+    )
+    own = look_up(by_layout, proven, _TEMPLATE, "n_pages").dropna(subset="n_pages")
+    return by_host.unionByName(own.drop("n_pages"))
 
-    def __init__(self, classes: list[dict] | None, yields: list[tuple] | None):
-        self.classes = [_Class(*fields.values()) for fields in classes or ()]
+
+def _templates(outlines: DataFrame) -> DataFrame:
+    tokens = _token_counts(outlines)
+    classes = (
+        tokens.where("support > 1")
+        .groupBy(*_TEMPLATE, "support", "total", "vector")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("position", "token")))["token"].alias("tokens"),
+            # A page has all tokens of a class or none, so one start tag is enough to find it by.
+            F.max(F.when(F.col("is_tag") == 1, F.col("token"))).alias("tag"),
+        )
+        .dropna(subset="tag")
+    )
+    n_instances = F.max(F.when(F.col("token") == F.col("container"), F.col("total")))
+    containers = store(
+        tokens.groupBy(*_TEMPLATE, F.col("container").alias("tag"))
+        .agg(
+            F.max("support").alias("support"),
+            F.sum("weight").alias("text"),
+            (F.sum("weight") / n_instances).alias("yield"),
+        )
+        .where("support > 1")
+        .dropna(subset="yield")
+    )
+    usual = F.max(F.struct("text", "yield"))["yield"].alias("usual_yield")
+    whole_hosts = containers.where(F.col("layout") == _WHOLE_HOST).groupBy("host")
+    hosts = store(whole_hosts.agg(usual, F.max("support").alias("n_pages")))
+    parts = store(
+        classes.unionByName(containers, allowMissingColumns=True).select(
+            *_TEMPLATE, "tag", "support", "tokens", "yield"
+        )
+    )
+    return look_up(parts, hosts, "host", "n_pages").drop("n_pages")
+
+
+def _parts_by_shape(outlines: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``classes`` and ``containers`` for each ``key``, which is a shape on a host."""
+    tags = F.filter("token", lambda token, at: (token >= 0) & (F.get("is_tag", at) == 1))
+    shapes = store(
+        outlines.groupBy(*_TEMPLATE, F.xxhash64("host", "shape").alias("key")).agg(
+            F.sum("n_rows").alias("n_rows"), F.first(tags).alias("tags")
+        )
+    )
+    known = templates.groupBy(*_TEMPLATE).agg(F.max("support").alias("n_pages"))
+    layout = F.when(F.col("n_pages").isNull(), _WHOLE_HOST).otherwise(F.col("layout"))
+    wanted = look_up(shapes, known, _TEMPLATE, "n_pages").select(
+        "key", "n_rows", "host", layout.alias("layout"), F.explode("tags").alias("tag")
+    )
+
+    def listed(field: str) -> Column:
+        return F.collect_list(F.when(F.col(field).isNotNull(), F.struct("tag", "support", field)))
+
+    return (
+        sharded_join(wanted, templates, [*_TEMPLATE, "tag"], ["key"])
+        .groupBy("key", "n_rows", "usual_yield")
+        .agg(listed("tokens").alias("classes"), listed("yield").alias("containers"))
+    )
+
+
+class _Template:
+    """A page's classes, the most widespread and largest first, and its containers' yields."""
+
+    def __init__(
+        self,
+        classes: list[dict] | None,
+        containers: list[dict] | None,
+        usual_yield: float | None = None,
+    ):
+        self.classes = [_Class(found["support"], found["tokens"]) for found in classes or ()]
         self.classes.sort(key=lambda found: (-found.n_pages, -len(found.tokens), found.tokens))
         self.class_of = {key: i for i, found in enumerate(self.classes) for key in found.tokens}
-        self.yields = dict(yields or ())
+        self.yields = {found["tag"]: found["yield"] for found in containers or ()}
+        self.pages_with = {found["tag"]: found["support"] for found in containers or ()}
+        self.usual_yield = usual_yield or 0
 
     def main_text(self, tokens: list[Token]) -> str:
         """The blocks in the page's main slots and its headline, without the template's wording."""
@@ -231,15 +331,18 @@ class _Template:
             return best
         # Among copies the article passes for wording, and a wrapper's name can pass for furniture.
         usual = max(containers(plain or blocks), key=promise, default=None)
-        most = max(self.yields.values(), default=0)
+        most = max([self.usual_yield, *self.yields.values()])
         return usual if usual and self.yields.get(usual.role, 0) > most / 2 else None
 
     def _without_template(self, blocks: list[_Block], body: Element) -> list[_Block]:
         """Drop the wording that enough pages prove, the boxes it captions, and boxes of links."""
         varying = {block.element.role for block in blocks if not block.wording}
+        # Only pages with the same body count, so that the host's other layouts cannot outvote them.
+        n_alike = self.pages_with.get(body.role) or max(self.pages_with.values(), default=1)
 
         def is_proven(block: _Block) -> bool:
-            n_pages, share, _ = block.wording or (0, 0, None)
+            n_pages = block.wording.n_pages if block.wording else 0
+            share = n_pages / n_alike
             if block.element.role in varying or block.element.name == "h1":
                 return n_pages >= _PAGES_TO_PROVE_PARAGRAPH and share > 0.5
             is_apart = block.element.container is not body or share > 0.5

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from panelsmith.llm import queries
-from panelsmith.llm.html_extraction import _Template, extract_main_text
+from panelsmith.llm.html_extraction import _Template, deduce_templates, extract_main_text
 from panelsmith.llm.page_tokens import page_tokens
 from tests.llm.corpus import prose, table
 from tests.support import assert_rows, rows_of
@@ -61,6 +61,63 @@ def test_template_finds_the_article_where_markup_gives_no_hint(spark, as_if_larg
     assert not set(alone) & set(expected)
 
 
+def test_a_layout_on_two_percent_of_a_host_keeps_its_template(spark, as_if_large):
+    crowds = {
+        "named": "<body><div class=top>Shop</div><div class=item><p>{}</div></body>",
+        "same-roles": "<body><div>Shop</div><div>Offers</div><div><p>{}</div></body>",
+        "copies": "<body><div>Not found</div></body>",
+    }
+    pages, expected = [], []
+    for host, frame in crowds.items():
+        for n in range(1, 1001):
+            if n <= 20:
+                page, text = unlabelled_page(5 * n + 1, article(n)), "\n".join(article(n))
+            else:
+                text = "Not found" if host == "copies" else prose(n, 120)
+                page = frame.format(text)
+            pages.append((f"http://{host}.test/{n}", page))
+            expected.append(text)
+    assert extracted(spark, pages) == expected
+
+
+def test_each_of_many_small_layouts_keeps_its_classes_and_yields(spark):
+    frame = "<div class=a{0}><h6>Read on</h6><p>{1}</div><div class=b{0}><p>{2}</div>"
+    texts = [prose(n, 60 if n % 4 else 3) for n in range(120)]
+    pages = [
+        (f"http://a.test/{n}", frame.format(n // 4, text, prose(n + 500, 12)))
+        for n, text in enumerate(texts)
+    ]
+    assert extracted(spark, pages) == texts
+
+
+def test_copies_with_a_rare_tag_do_not_make_their_article_wording(spark):
+    frame = "<body><div><h1>{}</h1><p>{}</p>{}</div><div>Visit {}</div></body>"
+    articles = [[prose(n, 4), prose(n + 100, 80)] for n in range(22)]
+    cases = [(frame.format(*a, "", n), a) for n, a in enumerate(articles[2:])]
+    boxed = frame.format(*articles[0], "<div class=q></div>", "{}")
+    cases += [(boxed.format(n), articles[0]) for n in range(12)]
+    for a in articles[:2]:
+        cases += [(frame.format(*a, "<blockquote>Said twice</blockquote>", 0), [*a, "Said twice"])]
+    cases += cases[-1:] * 100
+    found = extracted(spark, [("http://a.test/", page) for page, _ in cases])
+    assert found == ["\n".join(blocks) for _, blocks in cases]
+
+
+def test_a_layout_without_an_article_gives_no_text(spark):
+    texts = [prose(n, 60) if n % 2 else "" for n in range(24)]
+    bodies = [text and f"<div><p>{text}</div>" for text in texts]
+    pages = [f"{body}<aside>{prose(n + 50, 8)}</aside>" for n, body in enumerate(bodies)]
+    assert extracted(spark, [("http://a.test/", page) for page in pages]) == texts
+
+
+def test_templates_of_an_earlier_crawl_fit_a_page_with_new_tags(spark):
+    earlier = [(n, "http://a.test/", unlabelled_page(n, article(n))) for n in range(1, 31)]
+    page = unlabelled_page(44, article(44)).replace("</body>", "<div class=v>New</div></body>")
+    templates = deduce_templates(table(spark, earlier, PAGE))
+    found = extract_main_text(table(spark, [(0, "http://a.test/", page)], PAGE), templates)
+    assert rows_of(found, "text") == [("\n".join(article(44)),)]
+
+
 def test_layouts_that_mislead(spark):
     layouts = {
         "divs": ("<div>{}</div>", "<div><div>{body}</div></div><div><p>{other}</div>"),
