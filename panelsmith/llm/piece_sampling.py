@@ -12,55 +12,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.llm import arrays
+from panelsmith.llm.piece_vocabulary import PieceTrie, Vocabulary
 
 ALPHA = 0.5
 
 _BYTES_AT_ONCE = 1 << 20
 
 
-class Vocabulary(NamedTuple):
-    """By id, each piece's bytes and log probability; which ids are text; the id of each byte."""
-
-    surfaces: pa.Array
-    log_probs: np.ndarray
-    text_ids: list[int]
-    byte_ids: np.ndarray
-
-    @staticmethod
-    def read(model_file: str) -> "Vocabulary":
-        """Read a model with byte fallback. A BPE model only has ranks, so Zipf's law is used."""
-        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
-        ids = list(range(len(model)))
-        byte_ids = model.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)])
-        if not all(model.is_byte(byte_ids)):
-            raise ValueError("Without byte fallback, a model cannot encode every text losslessly")
-        kinds = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
-        text_ids = [i for i in ids if not any(is_kind(i) for is_kind in kinds)]
-        surfaces = {i: model.id_to_piece(i).replace("▁", " ").encode() for i in text_ids}
-        surfaces |= {i: bytes([byte]) for byte, i in enumerate(byte_ids)}
-        log_probs = np.array(model.get_score(ids))
-        if (log_probs == log_probs.round()).all():
-            zipf = 1 / np.arange(1, len(text_ids) + 1)
-            log_probs[text_ids] = np.log(zipf / zipf.sum())
-        by_id = pa.array([surfaces.get(i, b"") for i in ids], pa.large_binary())
-        return Vocabulary(by_id, log_probs, text_ids, np.array(byte_ids, np.int32))
-
-    def decode(self, id_lists: pa.Array) -> pa.Array:
-        """The bytes of each list of ids, without the space that encoding put first."""
-        ids = id_lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.surfaces)))
-        data, bounds = arrays.byte_view(self.surfaces.take(pc.if_else(known, ids, None)))
-        sizes = pc.list_value_length(id_lists).fill_null(0).to_numpy()
-        texts = arrays.binary_array(data, bounds[arrays.bounds_of(sizes)]).to_pylist()
-        stripped = pa.array([text.removeprefix(b" ") for text in texts], pa.binary())
-        return pc.if_else(id_lists.is_valid(), stripped, None)
-
-
 def sample_pieces(
     docs: DataFrame, vocabulary: Vocabulary, alpha: float = ALPHA, seed: int = 0
 ) -> DataFrame:
@@ -108,22 +70,12 @@ class _Lattice(NamedTuple):
     chances: np.ndarray
 
 
-class Sampler:
-    """A vocabulary as a trie over bytes."""
+class Sampler(PieceTrie):
+    """Draws segmentations from the lattice of a vocabulary's pieces."""
 
     def __init__(self, vocabulary: Vocabulary, alpha: float):
-        surfaces = vocabulary.surfaces.to_pylist()
-        self.byte_ids, self.weights = vocabulary.byte_ids, alpha * vocabulary.log_probs
-        self.sizes = np.array([len(surface) for surface in surfaces], np.int32)
-        self.is_character = np.array([len(s.decode(errors="ignore")) == 1 for s in surfaces])
-        pieces = {surfaces[i]: i for i in vocabulary.text_ids}
-        prefixes = sorted({piece[:size] for piece in pieces for size in range(len(piece) + 1)})
-        nodes = {prefix: node for node, prefix in enumerate(prefixes)}
-        self.piece_at = np.array([pieces.get(prefix, -1) for prefix in prefixes], np.int32)
-        self.child = np.zeros(256 * len(nodes), np.min_scalar_type(len(nodes)))
-        self.child[[256 * nodes[p[:-1]] + p[-1] for p in prefixes[1:]]] = range(1, len(nodes))
-        self.joins = np.zeros(1 << 16, bool)
-        self.joins[[int.from_bytes(prefix[-2:]) for prefix in prefixes if len(prefix) > 1]] = True
+        super().__init__(vocabulary)
+        self.weights = alpha * vocabulary.log_probs
 
     def sample(self, texts: pa.Array, keys: np.ndarray) -> pa.Array:
         """One segmentation of each text, drawn with random numbers that come from its key."""
@@ -131,10 +83,7 @@ class Sampler:
         has_text = np.diff(bounds) > 0
         data = np.insert(data, bounds[:-1][has_text], ord(" "))
         bounds = bounds + arrays.bounds_of(has_text)
-        is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = ~self.joins[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self.cuts(data, bounds)
         stretches = arrays.binary_array(data, cuts).dictionary_encode()
         distinct, distinct_bounds = arrays.byte_view(stretches.dictionary)
         lattice = self._filter_forward(distinct, np.diff(distinct_bounds))
@@ -157,7 +106,7 @@ class Sampler:
     def _filter_forward(self, data: np.ndarray, sizes: np.ndarray) -> _Lattice:
         """Sum the weights of all ways to reach each byte, and give each edge its share of that."""
         depth = arrays.ranges(np.zeros_like(sizes), sizes)
-        starts, pieces = self._edges(data, np.repeat(sizes, sizes) - depth)
+        starts, pieces = self.edges(data, np.repeat(sizes, sizes) - depth)
         lasts = starts + self.sizes[pieces] - 1
         by_depth = np.empty(len(data), np.int32)
         by_depth[arrays.stable_order(depth)] = np.arange(len(data))
@@ -179,22 +128,6 @@ class Sampler:
         first_edge[lasts[firsts]] = firsts
         return _Lattice(first_edge, pieces, chances)
 
-    def _edges(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The start and id of every piece that occurs, and of each byte of an unknown character."""
-        starts, nodes = np.arange(len(data), dtype=np.int32), np.zeros(len(data), np.int32)
-        found, size = [(starts[:0], nodes[:0])], 0
-        while len(starts):
-            nodes, size = self.child[256 * nodes + data[starts + size]].astype(np.int32), size + 1
-            pieces = self.piece_at[nodes]
-            found.append((starts[pieces >= 0], pieces[pieces >= 0]))
-            going = (nodes > 0) & (room[starts] > size)
-            starts, nodes = starts[going], nodes[going]
-        starts, pieces = map(np.concatenate, zip(*reversed(found)))
-        single, is_unknown = self.is_character[pieces], np.ones(len(data), bool)
-        is_unknown[arrays.ranges(starts[single], self.sizes[pieces[single]])] = False
-        unknown = np.flatnonzero(is_unknown).astype(np.int32)
-        return np.append(starts, unknown), np.append(pieces, self.byte_ids[data[unknown]])
-
 
 def _choose(lattice: _Lattice, lasts: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Of the pieces that end on each byte, the one on whose share of the chances its draw falls."""

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 from panelsmith.llm import (
     embedding_dedup,
     exact_dedup,
+    fill_in_middle,
     html_extraction,
     language_id,
+    lm_scoring,
     packing,
+    periodic_runs,
     piece_sampling,
     simhash,
     substring_dedup,
@@ -27,6 +30,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 PACKING_VOCABULARY = "word_bpe_49k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+LIKELIHOOD_FOLDS = 7
 URL_RULES = [
     ("net", "/", "block"),
     ("example.net", "/en/", "allow"),
@@ -40,9 +44,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def held_out() -> Column:
-    """Whether a document is in the quarter that the classifiers never learn from."""
-    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+def held_out(n_folds: int = 4) -> Column:
+    """Whether a document is in the one of ``n_folds`` that models never learn from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(2).alias("held_out")
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -124,15 +128,69 @@ def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_dedup.near_copy_groups(read_table(spark, data_dir, "embeddings"))
 
 
+def text_likelihoods(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's log10 probability under the subword model, and under a word baseline."""
+    vocabulary = piece_sampling.Vocabulary.read(_vocabulary_file(PIECE_VOCABULARY, tokenizer_dir))
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(LIKELIHOOD_FOLDS)
+    scores = lm_scoring.score_documents(docs, vocabulary, ~is_held_out)
+    return scores.select("doc_id", is_held_out, *scores.columns[1:])
+
+
+def fill_in_middle_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for infilling, with digests of the output and its undoing."""
+    pieces = fill_in_middle.output_pieces(read_table(spark, data_dir, "documents"))
+    return fill_in_middle.round_trip_digests(pieces).withColumnRenamed("n_units", "n")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document as rearranged for infilling."""
+    docs = read_table(spark, data_dir, "documents")
+    return fill_in_middle.assembled(fill_in_middle.output_pieces(docs))
+
+
+def collapsed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches in which each document repeats itself, and its text without the repeats."""
+    return periodic_runs.periodic_runs(read_table(spark, data_dir, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest one, and digests of all runs and of what stays.
+
+    Of equally long runs the earliest counts, then that of the shortest period.
+    """
+
+    def rank(run: Column) -> Column:
+        return F.struct(-run["length"], run["start"], run["period"], run.alias("run"))
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    found = periodic_runs.periodic_runs(docs)
+    return found.withColumn("longest", F.array_min(F.transform("runs", rank))["run"]).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform("runs", line)), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 QUERIES = [
     url_verdicts,
     page_main_texts,
     document_languages,
     toxicity_scores,
+    text_likelihoods,
+    collapsed_texts,
     exact_copies,
     simhash_near_copies,
     embedding_near_copies,
     suffix_array_dedup,
+    fill_in_middle_texts,
+    fill_in_middle_digests,
     sampled_pieces,
     best_fit_packing,
 ]

@@ -1,4 +1,4 @@
-"""Words and their spelling as arrays, for the classifiers."""
+"""Words and their spelling as arrays."""
 
 from typing import NamedTuple
 
@@ -29,6 +29,14 @@ class Words(NamedTuple):
         return Words(self.vocabulary, self.ids[kept], arrays.bounds_of(kept)[self.bounds])
 
 
+def split_at_spaces(texts: pa.Array) -> Words:
+    """The words between ASCII white space, as written."""
+    lists = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    encoded = lists.flatten().dictionary_encode()
+    words = Words(encoded.dictionary, encoded.indices.to_numpy(), lists.offsets.to_numpy())
+    return words.where(pc.binary_length(words.vocabulary).to_numpy() > 0)
+
+
 def split_words(texts: pa.Array) -> Words:
     """Lower-case words, which lie between white space and ASCII punctuation."""
     data, bounds = arrays.byte_view(texts)
