@@ -3,7 +3,11 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LISTING = ["file", "n_bytes", "modified_at"]
+LISTING_SCHEMA = "file string, n_bytes bigint, modified_at timestamp"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -38,6 +42,25 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def listing(spark: SparkSession, *paths: str) -> DataFrame:
+    """The URI, size and time of change of each data file under some paths. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    found = reader.load([path for path in paths if exists(spark, path)])
+    fields = ["file_path", "file_size", "file_modification_time"]
+    return found.select(*[F.col("_metadata")[field] for field in fields]).toDF(*LISTING)
+
+
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files with one suffix, at any depth of a folder being written, another."""
+    system, location = _locate(spark, folder)
+    for status in system.listStatus(location):
+        child = status.getPath()
+        if status.isDirectory():
+            change_suffixes(spark, child.toString(), old, new)
+        elif child.getName().endswith(old):
+            system.rename(child, _locate(spark, child.toString().removesuffix(old) + new)[1])
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if one is there already."""
     system, location = _locate(spark, path)

@@ -10,6 +10,7 @@ from panelsmith.functions.text import if_written_as
 _YEAR = "(?!0000)[0-9]{4}"
 _DAY = f"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+_CLOCK_END = len("yyyy-MM-dd HH:mm:ss")
 
 
 def heading_day(text: Column) -> Column:
@@ -29,10 +30,20 @@ def month_end(text: Column) -> Column:
     return F.last_day(F.translate(period, "/.", "--").cast("date"))
 
 
-def wall_clock(text: Column) -> Column:
-    """Read ``2024-12-31 23:00:00-05:00`` as 23:00 on that day: the offset is dropped."""
-    time = if_written_as(text, f"{_DAY} {_CLOCK}[+-][0-9]{{2}}:[0-9]{{2}}")
-    return time.substr(1, len("yyyy-MM-dd HH:mm:ss")).try_cast("timestamp_ntz")
+def wall_clock(text: Column, zone: Column | str | None = None) -> Column:
+    """Read ``2024-12-31 23:00:00-05:00`` as a clock time without a zone.
+
+    Without a ``zone`` that is 23:00 on that day: the offset is dropped. With a named one it is what
+    clocks there show at that instant, and ``Z`` is read as the offset of UTC.
+    """
+    offset = "[+-][0-9]{2}:[0-9]{2}" + ("" if zone is None else "|Z")
+    time = if_written_as(text, f"{_DAY} {_CLOCK}(?:{offset})")
+    clock = time.substr(1, _CLOCK_END).try_cast("timestamp_ntz")
+    if zone is None:
+        return clock
+    hours, minutes = (time.substr(_CLOCK_END + at, 2).try_cast("int") for at in (2, 5))
+    to_utc = F.when(time.substr(_CLOCK_END + 1, 1) == "-", 1).otherwise(-1)
+    return zone_time(exchange_time(clock, to_utc * F.zeroifnull(60 * hours + minutes)), zone)
 
 
 def exchange_time(utc: Column, offset_minutes: Column) -> Column:
@@ -40,6 +51,11 @@ def exchange_time(utc: Column, offset_minutes: Column) -> Column:
     return utc + offset_minutes * F.expr("INTERVAL 1 MINUTE")
 
 
+def zone_time(utc: Column, zone: Column | str) -> Column:
+    """The clock time in a named zone at a UTC time, daylight saving included."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+
+
 def midnight(day: Column | date) -> Column:
     """00:00 on a day, without a zone."""
     return F.lit(day).cast("timestamp_ntz")

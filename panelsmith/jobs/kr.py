@@ -1,6 +1,6 @@
 """The cleaned KR tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.operators.charts import daily_closes
@@ -10,7 +10,7 @@ from panelsmith.plans.markets import KrMarket, Markets
 from panelsmith.scratch import materialize
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
-from panelsmith.sources.landing import Landing, use_all_cores
+from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
 from panelsmith.vocabulary import DOWNLOAD, KR, RATIOS
 
@@ -43,10 +43,15 @@ def html_table_cells(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     A page whose spans cover more positions than can be numbered is listed as ``unreadable``.
     """
-    parsed = materialize(company_tables(Landing(spark, data_dir).spread("summary_pages")))
-    unreadable = parsed.where(F.col("tables").isNull()).select(*DOWNLOAD)
-    cells = table_cells(use_all_cores(parsed))
-    return Output(spark, out_dir).publish(cells=cells, unreadable=unreadable)
+    parsed, seen = company_tables(Landing(spark, data_dir).spread("summary_pages")), Observation()
+    is_unreadable = F.col("tables").isNull()
+    with Output(spark, out_dir).new_release() as release:
+        counted = parsed.observe(seen, F.count_if(is_unreadable).alias("n_unreadable"))
+        cells = release.write("cells", table_cells(counted))
+        # Such pages are very rare, so only if there is one are the pages parsed again to name it.
+        unreadable = parsed.where(is_unreadable & (seen.get["n_unreadable"] > 0))
+        release.write("unreadable", unreadable.select(*DOWNLOAD))
+    return cells
 
 
 def kr_daily_closes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

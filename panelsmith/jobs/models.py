@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelsmith.models import loss_risk, styles
+from panelsmith.models import factors, loss_risk, styles
 from panelsmith.models.imputation import completed_panels
 from panelsmith.models.points import ranked_points
 from panelsmith.operators.merge import merged_cells
+from panelsmith.operators.splits import ticker_splits
+from panelsmith.plans.markets import UsMarket
 from panelsmith.plans.panels import company_cells
 from panelsmith.plans.runs import aligned_cells
 from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
+from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
 
 
@@ -54,3 +57,26 @@ def panel_gap_imputation(
     """
     panels = materialize(merged_cells(aligned_cells(spark, data_dir, stored_path, settings)))
     return Output(spark, out_dir).publish(completed=completed_panels(panels))
+
+
+def us_factor_returns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the daily returns of the US market, size and value ``factors``."""
+    returns = _daily_returns(Landing(spark, data_dir), settings)
+    return Output(spark, out_dir).publish(factors=factors.factor_returns(returns))
+
+
+def us_factor_exposures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Publish the daily ``factors``, and every US company's yearly ``exposures`` to them."""
+    returns = _daily_returns(Landing(spark, data_dir), settings)
+    with Output(spark, out_dir).new_release() as release:
+        daily = release.write("factors", factors.factor_returns(returns))
+        return release.write("exposures", factors.exposures(returns, daily))
+
+
+def _daily_returns(landing: Landing, settings: Settings) -> DataFrame:
+    splits = ticker_splits(landing.read("corporate_actions"), settings.as_of)
+    return materialize(factors.daily_returns(UsMarket(landing, settings).daily_valuation(), splits))

@@ -1,32 +1,3 @@
--- Applies the runs one after the other, each to the values that the run before left.
-WITH RECURSIVE members AS (
-    SELECT *, dense_rank() OVER (PARTITION BY market, index_id ORDER BY run_date) AS step
-    FROM run_members
-), offered AS (
-    SELECT * FROM members JOIN fresh_panel_cells USING (market, ticker, run_date)
-), held AS (
-    SELECT market, index_id, metric, freq, ticker, period_label, cell_value, 0::BIGINT AS step
-    FROM stored_panel_load
-    UNION ALL
-    -- A row without a ticker keeps the steps going while no panel has a value.
-    SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, 0
-), panels AS (
-    FROM held
-    UNION ALL
-    SELECT market, index_id, metric, freq, ticker, period_label,
-        coalesce(old.cell_value, new.cell_value), step
-    FROM (SELECT * REPLACE (step + 1 AS step) FROM panels) old
-    FULL JOIN (FROM offered WHERE step = (SELECT max(step) + 1 FROM panels)) new
-        USING (market, index_id, metric, freq, ticker, period_label, step)
-    WHERE (market, index_id, ticker, step) IN (SELECT (market, index_id, ticker, step) FROM members)
-        OR ticker IS NULL AND step < (SELECT max(step) FROM members)
-), labels AS (
-    SELECT market, index_id, metric, freq, period_label FROM stored_panel_load
-    UNION
-    SELECT market, index_id, metric, freq, period_label FROM offered
-    QUALIFY count(cell_value) OVER (PARTITION BY market, index_id, metric, freq, step) > 0
-)
 SELECT market, index_id, metric, freq, ticker, period_label, cell_value
-FROM (FROM members SEMI JOIN current_members USING (market, index_id, run_date))
-JOIN labels USING (market, index_id)
-LEFT JOIN panels USING (market, index_id, metric, freq, ticker, period_label, step)
+FROM panel_releases
+SEMI JOIN current_members USING (market, index_id, run_date)

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.operators import splits
+from panelsmith.operators import feeds, splits, valuation
 from panelsmith.operators.cells import first_cells
 from panelsmith.operators.statements import statement_entries
-from panelsmith.operators.valuation import daily_valuation
 from panelsmith.plans.markets import Markets, UsMarket
-from panelsmith.plans.us import us_capped_weights
 from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
+from panelsmith.sources.quote_index import QuoteIndex
 from panelsmith.sources.releases import Output
 from panelsmith.vocabulary import PERIOD, RATIOS, US
 
@@ -45,6 +44,20 @@ def us_share_history(
     return Output(spark, out_dir).publish(shares=shares)
 
 
+def us_quote_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Advance the per-day index of closes and share counts from new feed files, and return it.
+
+    A row has the latest close and share count known at 00:00 from its ``quote_date`` until its
+    ``next_date``. Late and corrected observations fall into their place. A refresh that is given
+    the same folder as its ``quote_index`` takes its period quotes from there.
+    """
+    index = QuoteIndex(spark, out_dir or settings.quote_index)
+    index.advance(Landing(spark, data_dir), settings)
+    return index.rows()
+
+
 def us_ratios(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -68,8 +81,7 @@ def us_daily_valuation(
 ) -> DataFrame:
     """Publish each US company's ``valuation`` on every trading day: market value, PBR and PER."""
     market = UsMarket(Landing(spark, data_dir), settings)
-    valuation = daily_valuation(market.close_history(), market.share_history(), market.accounts())
-    return Output(spark, out_dir).publish(valuation=valuation)
+    return Output(spark, out_dir).publish(valuation=market.daily_valuation())
 
 
 def us_split_adjusted_eps(
@@ -97,8 +109,14 @@ def us_index_levels(
     of members don't move it; cash dividends are ignored.
     """
     landing = Landing(spark, data_dir)
-    weights = materialize(us_capped_weights(spark, data_dir, settings))
+    markets = Markets(landing, settings, [US])
+    universe, market = markets.universe(), markets.each[US]
+    (first_run,) = universe.runs.agg(F.min("run_date")).first()
+    # The bars are corrected once, and all before the first run shrink to one per ticker.
+    positive = market.close_history().where(F.col("close_px") > 0)
+    closes = materialize(feeds.seen_at_midnight(positive, feeds.BAR, first_run or settings.as_of))
+    values = valuation.member_values(universe.members(), closes, market.share_history())
+    weights = materialize(valuation.capped_weights(values))
     known = splits.ticker_splits(landing.read("corporate_actions"), settings.as_of)
-    closes = UsMarket(landing, settings).close_history()
     levels = splits.index_levels(weights, closes, known, settings.as_of)
     return Output(spark, out_dir).publish(levels=levels)

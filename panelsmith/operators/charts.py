@@ -41,6 +41,12 @@ def daily_closes(chart_pages: DataFrame) -> DataFrame:
     return days.agg(last_valid.alias("close_px")).where(F.col("close_px").isNotNull())
 
 
+def close_history(chart_pages: DataFrame) -> DataFrame:
+    """One close per ticker and day, from the latest download that has one."""
+    days = daily_closes(chart_pages).groupBy("ticker", "trade_date")
+    return days.agg(F.max_by("close_px", "run_date").alias("close_px"))
+
+
 def month_end_closes(chart_pages: DataFrame) -> DataFrame:
     """Each download's last close of every month, as the ``observation`` of its last ``day``.
 

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.functions.dates import exchange_time, known_from, midnight, wall_clock
+from panelsmith.functions.dates import exchange_time, known_from, midnight, wall_clock, zone_time
 from panelsmith.functions.ratios import earnings_per_share, price_to_book, price_to_earnings
 from panelsmith.functions.text import finite
 from panelsmith.operators.asof import asof_join, daily_series, with_next_lookup
@@ -18,33 +18,41 @@ BAR = ["local_ts", "bar_id", "close_px"]
 COUNT = ["local_ts", "count_id", "shares"]
 
 
-def local_bars(price_bars: DataFrame) -> DataFrame:
-    """Every bar in exchange time, with an unusable close as null."""
-    return price_bars.select(
-        "ticker",
-        exchange_time(F.col("ts_utc"), F.col("offset_min")).alias("local_ts"),
-        "bar_id",
-        finite(F.col("close_px")).alias("close_px"),
-    )
+def local_bars(price_bars: DataFrame, zone: str | None = None) -> DataFrame:
+    """Every bar in exchange time, by its own offset or a named zone. An unusable close is null."""
+    utc = F.col("ts_utc")
+    local_ts = zone_time(utc, zone) if zone else exchange_time(utc, F.col("offset_min"))
+    close = finite(F.col("close_px"))
+    return price_bars.select("ticker", local_ts.alias("local_ts"), "bar_id", close.alias("close_px"))
+
+
+def history_start(as_of: date) -> Column:
+    """The first day whose closes are used."""
+    return F.add_months(F.lit(as_of), -12 * CLOSE_HISTORY_YEARS)
+
+
+def observed_from(observations: DataFrame, day: Column | date) -> DataFrame:
+    """The observations from 00:00 on a day onward."""
+    return observations.where(F.col("local_ts") >= midnight(day))
 
 
-def recent_bars(price_bars: DataFrame, as_of: date) -> DataFrame:
+def recent_bars(price_bars: DataFrame, as_of: date, zone: str | None = None) -> DataFrame:
     """The local bars from ten years before a day onward."""
-    start = F.add_months(F.lit(as_of), -12 * CLOSE_HISTORY_YEARS)
+    start = history_start(as_of)
     # Implied by the exact test below, but stated on stored columns so that the scan can skip files.
     in_reach = (F.col("ts_utc") >= midnight(F.date_sub(start, 1))) | (F.col("offset_min") > 24 * 60)
-    return local_bars(price_bars.where(in_reach)).where(F.col("local_ts") >= midnight(start))
+    return observed_from(local_bars(price_bars.where(in_reach), zone), start)
 
 
-def local_counts(share_counts: DataFrame, start: date) -> DataFrame:
+def local_counts(share_counts: DataFrame, start: date, zone: str | None = None) -> DataFrame:
     """The share counts with a readable time from a day onward, with an unusable count as null."""
     counts = share_counts.select(
         "ticker",
-        wall_clock(F.col("observed_at")).alias("local_ts"),
+        wall_clock(F.col("observed_at"), zone).alias("local_ts"),
         "count_id",
         finite(F.col("shares")).alias("shares"),
     )
-    return counts.where(F.col("local_ts") >= midnight(start))
+    return observed_from(counts, start)
 
 
 def corrected(observations: DataFrame, fields: list[str]) -> DataFrame:

@@ -7,6 +7,7 @@ schema for all sheets and needs no list of labels up front.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.functions.digests import content_digest, hashable
 from panelsmith.functions.labels import label_order
 from panelsmith.functions.text import has_text, panel_key
 from panelsmith.operators.skew import in_order, salted_join
@@ -30,6 +31,23 @@ def sheet_rows(cells: DataFrame) -> DataFrame:
     )
 
 
+def sheet_digests(rows: DataFrame, *carried: str) -> DataFrame:
+    """The shape of each sheet, and a ``digest`` of its keys, labels and values."""
+    return rows.groupBy(*SHEET, *carried).agg(
+        F.count("*").alias("n_tickers"),
+        F.max(F.size("period_labels")).alias("n_labels"),
+        content_digest("ticker", "period_labels", F.transform("cell_values", hashable)),
+    )
+
+
+def as_table(cells: DataFrame) -> DataFrame:
+    """The cells of one sheet as a table: ``ticker``, then a column per label in period order."""
+    ordered = cells.select("period_label").distinct().orderBy(label_order(F.col("period_label")))
+    labels = [label for (label,) in ordered.collect()]
+    columns = [F.get("cell_values", number).alias(label) for number, label in enumerate(labels)]
+    return sheet_rows(cells).orderBy("ticker").select("ticker", *columns)
+
+
 def listed_tickers(members: DataFrame, bare_rows: DataFrame) -> DataFrame:
     """What sheets list even without labels: members on all ten, and bare stored rows' keys."""
     on_every_sheet = members.withColumn("metric", F.explode(F.lit(METRICS))).withColumn(
@@ -48,9 +66,9 @@ def with_row_positions(rows: DataFrame) -> DataFrame:
 
 
 def sheet_cells(rows: DataFrame) -> DataFrame:
-    """The lines of sheets as stored cells. Of a label that a sheet has twice, the first counts."""
+    """The rows of sheets as stored cells. Of a label that a sheet has twice, the first counts."""
     labels = F.posexplode("period_labels").alias("position", "period_label")
     is_first = F.array_position("period_labels", F.col("period_label")) == F.col("position") + 1
     value = F.get("cell_values", "position").alias("cell_value")
     cells = rows.select("*", labels).where(is_first)
-    return cells.select(*CELL, value, F.col("line_no").alias("cell_id"))
+    return cells.select(*CELL, value, F.col("record_no").alias("cell_id"))

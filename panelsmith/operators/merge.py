@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.cells import by_metric, filled, keyed_cells
 from panelsmith.operators.frames import stack
-from panelsmith.operators.membership import unbroken_tenure
 from panelsmith.operators.skew import fan_out, look_up, salted_join, sharded_join
 from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize
-from panelsmith.session import run_together
 from panelsmith.vocabulary import CELL, COLUMN, COMPANY_CELL, DOWNLOAD, INDEX, RATIOS, RUN, SHEET
 
 RESTATEMENT_THRESHOLD = 0.05
@@ -26,15 +24,17 @@ def offered_rows(members: DataFrame, fresh: DataFrame) -> DataFrame:
     return sharded_join(members, fresh, ["market", *DOWNLOAD], ["index_id"])
 
 
-def sheet_labels(stored_cells: DataFrame, offered: DataFrame) -> DataFrame:
-    """Each sheet's stored labels and those that its runs add.
-
-    A run that has any value for a sheet adds all its labels, empty ones too; otherwise none.
-    """
+def added_labels(offered: DataFrame) -> DataFrame:
+    """The labels that each run adds: if it has any value for a sheet, all, empty ones too."""
     known = [F.count(ratio).alias(ratio) for ratio in RATIOS]
     totals = offered.groupBy(*RUN, "freq").agg(F.collect_set("period_label").alias("new"), *known)
     with_values = by_metric(totals, "n_values").where(F.col("n_values") > 0)
-    added = with_values.select(*SHEET, F.explode("new").alias("period_label"))
+    return with_values.select(*SHEET, F.explode("new").alias("period_label"), "run_date")
+
+
+def sheet_labels(stored_cells: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each sheet's stored labels and its ``added_labels``."""
+    added = added_labels(offered).drop("run_date")
     return keyed_cells(stored_cells).select(*COLUMN).unionByName(added).distinct()
 
 
@@ -45,28 +45,21 @@ def member_grid(runs: DataFrame, members: DataFrame, labels: DataFrame) -> DataF
 
 
 def align_run(stored_cells: DataFrame, universe: Universe, fresh: DataFrame) -> DataFrame:
-    """Line up stored cells with the fresh rows of one run per index."""
-    members = universe.members("n_members").withColumn("keeps_history", F.lit(True))
+    """Line up stored cells with one run per index: a row per cell that is stored or on the grid."""
     offered = materialize(offered_rows(universe.members(), fresh))
-    grid = member_grid(universe.usable().runs, members, sheet_labels(stored_cells, offered))
-    return _align(stored_cells, grid, offered)
-
-
-def align_runs(stored_cells: DataFrame, universe: Universe, fresh: DataFrame) -> DataFrame:
-    """Line up stored cells with any number of runs per index, as if applied oldest first.
-
-    No loop is needed. Labels only accumulate, over all runs. A ticker that leaves loses its row,
-    so a final member's values come from the runs since it last joined, and from the stored panel
-    only if it never left.
-    """
-    offered, tenure = run_together(
-        fresh.sparkSession,
-        lambda: materialize(offered_rows(universe.members(), fresh)),
-        lambda: materialize(unbroken_tenure(universe)),
-    )
     labels = sheet_labels(stored_cells, offered)
-    grid = member_grid(universe.current().runs, tenure.where("is_last_run"), labels)
-    return _align(stored_cells, grid, offered.join(tenure, [*RUN, "ticker"], "left_semi"))
+    grid = member_grid(universe.usable().runs, universe.members("n_members"), labels)
+    sides = [
+        keyed_cells(stored_cells).select(*CELL, "cell_value", "cell_id"),
+        filled(by_metric(offered)).select(*CELL, "cell_value", "run_date"),
+        grid.select(*CELL, "n_members"),
+    ]
+    return stack(sides).groupBy(*CELL).agg(
+        (F.count("n_members") > 0).alias("is_member"),
+        (F.count("cell_id") > 0).alias("is_stored"),
+        F.min_by("cell_value", "cell_id").alias("stored_value"),
+        F.min_by("cell_value", "run_date").alias("fresh_value"),
+    )
 
 
 def merged_value() -> Column:
@@ -163,22 +156,5 @@ def seeded_cells(cells: DataFrame, company_cells: DataFrame) -> DataFrame:
         .otherwise("missing")
     )
     value = F.coalesce("cell_value", "shared").alias("cell_value")
-    return cells.join(shared, COMPANY_CELL, "left").select(*CELL, value, origin.alias("origin"))
-
-
-def _align(stored_cells: DataFrame, grid: DataFrame, offered: DataFrame) -> DataFrame:
-    """One row per cell that is stored or on the grid, with its stored and earliest fresh value."""
-    sides = [
-        keyed_cells(stored_cells).select(*CELL, "cell_value", "cell_id"),
-        filled(by_metric(offered)).select(*CELL, "cell_value", "run_date"),
-        grid.select(*CELL, "keeps_history"),
-    ]
-    cells = stack(sides)
-    keeps_history = F.max("keeps_history")
-    stored_value = F.when(F.coalesce(keeps_history, F.lit(True)), F.min_by("cell_value", "cell_id"))
-    return cells.groupBy(*CELL).agg(
-        keeps_history.isNotNull().alias("is_member"),
-        (F.count("cell_id") > 0).alias("is_stored"),
-        stored_value.alias("stored_value"),
-        F.min_by("cell_value", "run_date").alias("fresh_value"),
-    )
+    offered = sharded_join(cells, shared, COMPANY_CELL, ["index_id"], "left")
+    return offered.select(*CELL, value, origin.alias("origin"))

@@ -9,7 +9,7 @@ nearly every index proposes none, yet no pair is missed. Equal lists are compare
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.operators.skew import fan_out, in_order
+from panelsmith.operators.skew import fan_out, in_order, salted_join, sharded_join
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import INDEX
 
@@ -23,7 +23,7 @@ def overlapping_indexes(members: DataFrame, threshold: float = 0.5) -> DataFrame
     """The pairs of indexes of a market whose shared tickers are at least this share of all."""
     indexes = materialize(_group_equal_lists(members))
     lists = indexes.where(F.col("index_id") == F.col("list_id"))
-    entries = materialize(_rarest_first(members.join(lists, INDEX)))
+    entries = materialize(_rarest_first(materialize(salted_join(members, lists, INDEX, "ticker"))))
 
     similar = _shared_counts(_candidates(entries, threshold), entries)
     with_itself = lists.where(F.col("n_copies") > 1).select(
@@ -39,20 +39,20 @@ def overlapping_indexes(members: DataFrame, threshold: float = 0.5) -> DataFrame
 def _group_equal_lists(members: DataFrame) -> DataFrame:
     """Give indexes with the same members, by a 128-bit fingerprint, the same ``list_id``."""
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "ticker")) for seed in (1, 2)]
-    prints = members.groupBy(*INDEX).agg(
-        F.count("*").alias("size"), F.array(*halves).alias("fingerprint")
-    )
+    described = F.count("*").alias("size"), F.array(*halves).alias("fingerprint")
+    prints = materialize(members.groupBy(*INDEX).agg(*described))
     same_list = ["market", "size", "fingerprint"]
     lists = prints.groupBy(*same_list).agg(
         F.min("index_id").alias("list_id"), F.count("*").alias("n_copies")
     )
-    return prints.join(lists, same_list).select(*INDEX, *_LIST)
+    return sharded_join(prints, lists, same_list, ["index_id"]).select(*INDEX, *_LIST)
 
 
 def _rarest_first(entries: DataFrame) -> DataFrame:
     """Number each list's tickers from the one in the fewest lists."""
     frequency = entries.groupBy("market", "ticker").agg(F.count("*").alias("n_lists"))
-    counted = entries.select("market", "ticker", *_LIST).join(frequency, ["market", "ticker"])
+    listed = entries.select("market", "ticker", *_LIST)
+    counted = sharded_join(listed, frequency, ["market", "ticker"], ["list_id"])
     ordered = in_order(counted, ["market", "list_id"], ["n_lists", "ticker"], row_key=["ticker"])
     return ordered.rank("position").rows().where(F.col("n_lists") > 1)
 

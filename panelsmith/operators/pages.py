@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from panelsmith.functions import grids, markup
+from panelsmith.operators.skew import deal_out
 from panelsmith.vocabulary import DOWNLOAD
 
 # The readers travel with the tasks, so executors need no copy of this package.
@@ -47,7 +48,7 @@ def with_tables(pages: DataFrame) -> DataFrame:
 
 def company_tables(pages: DataFrame) -> DataFrame:
     """One row per company's answered page, with its ``tables``."""
-    return with_tables(pages.where(answered())).dropDuplicates(DOWNLOAD)
+    return deal_out(with_tables(pages.where(answered())), DOWNLOAD).dropDuplicates(DOWNLOAD)
 
 
 def table_cells(parsed: DataFrame) -> DataFrame:

@@ -48,6 +48,12 @@ def restated_eps(cells: DataFrame, cell_dates: DataFrame, splits: DataFrame) ->
     )
 
 
+def shares_per_share(first: Column, last: Column) -> Column:
+    """What one share held on a day has become by a later one, by the row's ``splits``, if any."""
+    between = F.filter(_splits_after(first), lambda split: split["effective_date"] <= last)
+    return F.coalesce(_product(between), F.lit(1.0))
+
+
 def index_levels(
     weights: DataFrame, closes: DataFrame, splits: DataFrame, as_of: date
 ) -> DataFrame:
@@ -88,9 +94,7 @@ def _daily_growth(holdings: DataFrame, closes: DataFrame, splits: DataFrame) ->
     priced = asof_join(days, ["ticker"], "level_date", bar=series).join(splits, "ticker", "left")
     priced = priced.withColumn("base", F.min("bar").over(Window.partitionBy(*DOWNLOAD)))
     first, last = (F.col(f"{bar}.local_ts").cast("date") for bar in ("base", "bar"))
-    between = F.filter(_splits_after(first), lambda split: split["effective_date"] <= last)
-    shares = F.coalesce(_product(between), F.lit(1.0))
-    growth = F.col("bar.close_px") / F.col("base.close_px") * shares
+    growth = F.col("bar.close_px") / F.col("base.close_px") * shares_per_share(first, last)
     return priced.select(*DOWNLOAD, "level_date", growth.alias("growth"))
 
 

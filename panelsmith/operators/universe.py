@@ -54,9 +54,11 @@ class Universe:
 
     def latest(self) -> "Universe":
         """Each index's last run."""
-        newest_first = Window.partitionBy(*INDEX).orderBy(F.desc("run_date"))
-        numbered = self.runs.withColumn("age", F.row_number().over(newest_first))
-        return Universe(numbered.where(F.col("age") == 1).drop("age"), self.cache)
+        return self._by_age(F.col("age") == 1)
+
+    def before_latest(self) -> "Universe":
+        """All runs but each index's last."""
+        return self._by_age(F.col("age") > 1)
 
     def current(self) -> "Universe":
         """Each index's last run that has members."""
@@ -83,6 +85,11 @@ class Universe:
         cached = salted_join(self.cache, self.runs.where("uses_cache"), ["index_id"], "ticker")
         return members.unionByName(cached.select(*RUN, "ticker", *carried))
 
+    def _by_age(self, condition: Column) -> "Universe":
+        newest_first = Window.partitionBy(*INDEX).orderBy(F.desc("run_date"))
+        numbered = self.runs.withColumn("age", F.row_number().over(newest_first))
+        return Universe(numbered.where(condition).drop("age"), self.cache)
+
 
 def us_runs(symbol_pages: DataFrame) -> DataFrame:
     """One row per US run. A failed request, or a page without the member column, aborts it."""

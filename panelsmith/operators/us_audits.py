@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.functions.dates import exchange_time, known_from, zone_time
 from panelsmith.functions.ratios import earnings_per_share
 from panelsmith.operators.revisions import revised_amounts
 from panelsmith.operators.skew import highest, in_order, lowest
@@ -70,6 +71,24 @@ def stale_quotes(quoted: DataFrame, close_days: int = 7, shares_days: int = 180)
     return flagged.where(F.col("stale_close") | F.col("stale_shares"))
 
 
+def clock_audit(price_bars: DataFrame, zone: str) -> DataFrame:
+    """Per ticker, how many bars state another offset than a named zone has, and from when to when.
+
+    ``n_other_day`` counts those that lookups therefore begin to see on another day.
+    """
+    utc = F.col("ts_utc")
+    stated, actual = exchange_time(utc, F.col("offset_min")), zone_time(utc, zone)
+    off = F.when(stated != actual, utc)
+    bars = price_bars.select("bar_id", "ticker", "ts_utc", "offset_min").distinct()
+    return bars.groupBy("ticker").agg(
+        F.count("*").alias("n_bars"),
+        F.count(off).alias("n_off"),
+        F.count_if(known_from(stated) != known_from(actual)).alias("n_other_day"),
+        F.min(off).alias("first_off_utc"),
+        F.max(off).alias("last_off_utc"),
+    )
+
+
 def feed_audit(bars: DataFrame) -> DataFrame:
     """Per ticker: redelivered, superseded, late and empty bars, and the longest pause.
 

@@ -8,7 +8,8 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.operators import charts, feeds, statements, summaries, universe
+from panelsmith.operators import charts, feeds, statements, summaries, universe, valuation
+from panelsmith.operators.bloom import KeyFilter
 from panelsmith.operators.cells import fresh_rows
 from panelsmith.operators.frames import stack
 from panelsmith.operators.skew import sharded_join
@@ -16,18 +17,25 @@ from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
-from panelsmith.sources.landing import Landing, use_all_cores
+from panelsmith.sources.landing import Landing, readers_per_split, use_all_cores
+from panelsmith.sources.quote_index import QuoteIndex
 from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, PERIOD, RATIOS, US
 
 
 class Market(ABC):
-    """What a refresh needs from a market."""
+    """What a refresh needs from a market.
+
+    Given ``members``, it skips nearly all downloads of other companies before parsing them.
+    """
 
     name: str
     member_pages: str
 
-    def __init__(self, landing: Landing, settings: Settings = DEFAULTS):
+    def __init__(
+        self, landing: Landing, settings: Settings = DEFAULTS, members: DataFrame | None = None
+    ):
         self.landing, self.settings = landing, settings
+        self._wanted = members and KeyFilter(_rows_of(self, members).select(*DOWNLOAD))
         self._stored_downloads: DataFrame | None = None
 
     def stage(self) -> Self:
@@ -37,12 +45,19 @@ class Market(ABC):
         return self
 
     def stage_prices(self) -> None:
-        """Parse the prices now and store them, if they come in pages. This needs no other step."""
+        """Store the prices now, if the market keeps them apart. This needs no other step."""
 
     def downloads(self) -> DataFrame:
         """The parsed downloads, failed ones included."""
         return self._parse_downloads() if self._stored_downloads is None else self._stored_downloads
 
+    def to_parse(self, table: str, on_all_cores: bool = True) -> DataFrame:
+        """The rows of a table of downloads that have to be parsed."""
+        if self._wanted is None:
+            return self.landing.spread(table) if on_all_cores else self.landing.read(table)
+        scan = self.landing.read(table)
+        return self._wanted.sift(scan, readers_per_split(scan) if on_all_cores else 1)
+
     def named_failures(self, members: DataFrame, runs: DataFrame) -> DataFrame:
         """The ``failures`` among the runs' members, with ``company_name`` if the market has one."""
         return self.failures(members)
@@ -77,6 +92,7 @@ class UsMarket(Market):
 
     name = US
     member_pages = "symbol_pages"
+    _indexed: tuple[DataFrame, DataFrame] | None = None
 
     def runs(self) -> DataFrame:
         return universe.us_runs(self.landing.spread(self.member_pages))
@@ -90,11 +106,19 @@ class UsMarket(Market):
 
     def bars(self) -> DataFrame:
         """The price bars in use, before corrections."""
-        return feeds.recent_bars(self.landing.read("price_bars"), self.settings.as_of)
+        feed, settings = self.landing.read("price_bars"), self.settings
+        return feeds.recent_bars(feed, settings.as_of, settings.exchange_zone)
 
     def counts(self) -> DataFrame:
         """The share counts in use, before corrections."""
-        return feeds.local_counts(self.landing.read("share_counts"), self.settings.shares_start)
+        feed, settings = self.landing.read("share_counts"), self.settings
+        return feeds.local_counts(feed, settings.shares_start, settings.exchange_zone)
+
+    def stage_prices(self) -> None:
+        if self.settings.quote_index and self._indexed is None:
+            index = QuoteIndex(self.landing.spark, self.settings.quote_index)
+            index.advance(self.landing, self.settings)
+            self._indexed = index.observations(self.settings)
 
     def close_history(self) -> DataFrame:
         """One close per ticker and time."""
@@ -104,11 +128,17 @@ class UsMarket(Market):
         """One share count per ticker and time."""
         return feeds.corrected(self.counts(), feeds.COUNT)
 
+    def daily_valuation(self) -> DataFrame:
+        """Each company's close, market value, PBR and PER on every trading day."""
+        return valuation.daily_valuation(self.close_history(), self.share_history(), self.accounts())
+
     def quoted(self, periods: DataFrame | None = None) -> DataFrame:
         """The periods, or the given ones, with the close and share count at their ends."""
         calendar, since = self.stage().downloads(), self.settings.first_start
         periods = self.periods() if periods is None else periods
-        return feeds.with_quotes(periods, self.bars(), self.counts(), since, calendar)
+        self.stage_prices()
+        bars, counts = self._indexed or (self.bars(), self.counts())
+        return feeds.with_quotes(periods, bars, counts, since, calendar)
 
     def records(self, wanted: DataFrame | None = None) -> DataFrame:
         return feeds.with_computed_ratios(self.quoted(_among(wanted, self.stage().periods())))
@@ -120,7 +150,7 @@ class UsMarket(Market):
         return sharded_join(wanted, self.failed_downloads(), DOWNLOAD, wanted.columns)
 
     def _parse_downloads(self) -> DataFrame:
-        return statements.aligned_accounts(self.landing.spread("statement_lines"))
+        return statements.aligned_accounts(self.to_parse("statement_lines"))
 
 
 class KrMarket(Market):
@@ -142,7 +172,7 @@ class KrMarket(Market):
 
     def names(self) -> DataFrame:
         """Company names from the profile pages."""
-        return universe.company_names(self.landing.read("profile_pages"))
+        return universe.company_names(self.to_parse("profile_pages", on_all_cores=False))
 
     def named_failures(self, members: DataFrame, runs: DataFrame) -> DataFrame:
         return universe.with_company_names(materialize(self.failures(members)), runs, self.names())
@@ -159,7 +189,9 @@ class KrMarket(Market):
 
     def closes(self) -> DataFrame:
         """Each download's last close of every month."""
-        return self._stored_closes or charts.month_end_closes(self.landing.read("chart_pages"))
+        if self._stored_closes is None:
+            return charts.month_end_closes(self.to_parse("chart_pages", on_all_cores=False))
+        return self._stored_closes
 
     def periods(self) -> DataFrame:
         if self._stored_periods is None:
@@ -176,18 +208,22 @@ class KrMarket(Market):
         return summaries.failures_among(wanted, self.downloads(), self.landing.read("chart_pages"))
 
     def _parse_downloads(self) -> DataFrame:
-        return summaries.summary_tables(self.landing.spread("summary_pages"))
+        return summaries.summary_tables(self.to_parse("summary_pages"))
 
 
 class Markets:
     """One or both markets, as tables with a ``market`` column."""
 
     def __init__(
-        self, landing: Landing, settings: Settings = DEFAULTS, names: Sequence[str] = (US, KR)
+        self,
+        landing: Landing,
+        settings: Settings = DEFAULTS,
+        names: Sequence[str] = (US, KR),
+        members: DataFrame | None = None,
     ):
         self.landing, self.settings = landing, settings
         kinds = {US: UsMarket, KR: KrMarket}
-        self.each: dict[str, Market] = {name: kinds[name](landing, settings) for name in names}
+        self.each = {name: kinds[name](landing, settings, members) for name in names}
 
     def latest_runs(self) -> DataFrame:
         """Each index's last run date, found without reading a page."""
@@ -211,6 +247,13 @@ class Markets:
         spark = self.landing.spark
         return run_together(spark, lambda: self.universe(choose).with_stored_members(), *stages)[0]
 
+    def staged_for(self, members: DataFrame) -> "Markets":
+        """The same markets with the downloads and prices of some members parsed and stored."""
+        markets = Markets(self.landing, self.settings, list(self.each), members)
+        steps = [step for one in markets.each.values() for step in (one.stage, one.stage_prices)]
+        run_together(self.landing.spark, *steps)
+        return markets
+
     def periods(self) -> DataFrame:
         """One row per ratio record, without the ratios and so without reading any price."""
         return self._union(lambda market: market.periods().select(*PERIOD))

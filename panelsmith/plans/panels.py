@@ -3,19 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelsmith.functions.dates import midnight
+from panelsmith.models import signals
 from panelsmith.models.fair_pbr import fitted_pbr
 from panelsmith.models.imputation import held_out_errors
 from panelsmith.models.peers import nearest_peers
 from panelsmith.models.points import ranked_points
 from panelsmith.operators import panel_audits, statistics
-from panelsmith.operators.cells import clean_cells, consensus_cells
+from panelsmith.operators.cells import clean_cells, consensus_cells, first_cells
+from panelsmith.operators.charts import close_history
+from panelsmith.operators.frames import stack
 from panelsmith.operators.merge import departed_cells
 from panelsmith.operators.outliers import trimmed_ranges
-from panelsmith.plans.markets import Markets
+from panelsmith.operators.splits import ticker_splits
+from panelsmith.plans.markets import Markets, UsMarket
+from panelsmith.scratch import materialize
+from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import read_stored_cells
-from panelsmith.vocabulary import US
+from panelsmith.vocabulary import KR, US
 
 
 def index_cells(spark: SparkSession, data_dir: str, stored_path: str | None = None) -> DataFrame:
@@ -108,3 +115,20 @@ def imputation_backtest(
 ) -> DataFrame:
     """How close each way of estimating an empty cell comes to stored values hidden from it."""
     return held_out_errors(company_cells(spark, data_dir, stored_path))
+
+
+def ratio_predictive_power(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """How well each stored annual ratio, as known at a month's end, ranked next month's returns."""
+    landing = Landing(spark, data_dir)
+    us = UsMarket(landing, settings).close_history().withColumn("market", F.lit(US))
+    kr = close_history(landing.read("chart_pages")).withColumns(
+        {"market": F.lit(KR), "local_ts": midnight(F.col("trade_date"))}
+    )
+    splits = ticker_splits(landing.read("corporate_actions"), settings.as_of)
+    growth = signals.monthly_growth(stack([us, kr]), splits.withColumn("market", F.lit(US)))
+    cells = first_cells(landing.read("stored_cells"))
+    spans = signals.signal_spans(cells, landing.read("cell_dates"))
+    stored = run_together(spark, lambda: materialize(spans), lambda: materialize(growth))
+    return signals.rank_correlations(*stored)

@@ -19,6 +19,8 @@ from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import read_stored_cells
 from panelsmith.vocabulary import PERIOD, QUARTERLY, US
 
+NEW_YORK = "America/New_York"
+
 
 def us_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net income, equity, assets and reported EPS per download and period, whatever their names."""
@@ -61,6 +63,12 @@ def price_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return us_audits.feed_audit(local_bars(Landing(spark, data_dir).read("price_bars")))
 
 
+def us_clock_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Check the bars' offsets against the exchange's zone, such as for missed daylight saving."""
+    bars = Landing(spark, data_dir).read("price_bars")
+    return us_audits.clock_audit(bars, settings.exchange_zone or NEW_YORK)
+
+
 def approx_price_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many tickers and ticker-days the price feed covers per month, year and overall."""
     return statistics.approximate_coverage(local_bars(Landing(spark, data_dir).read("price_bars")))

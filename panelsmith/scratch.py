@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from panelsmith import files
 
@@ -55,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written_to(scratch_path(rows.sparkSession), rows)
 
 
+def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """``materialize`` rows, and take a count or sum over them as they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, total.alias("total")))
+    return stored, observation.get["total"] or 0
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for the length of a block, so a stream's batches leave nothing behind."""

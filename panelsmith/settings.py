@@ -14,6 +14,10 @@ class Settings:
         as_of: US closes reach ten years back from this day; splits and index levels end on it.
         shares_start: earliest US share count that is used.
         min_listed: a KR listing with fewer codes than this is replaced by the code cache.
+        exchange_zone: a named zone, such as ``America/New_York``, in which US bars and share counts
+            are read. Without one, each is read at the offset that it comes with.
+        quote_index: a folder for a lasting index of US closes and share counts. With one, period
+            quotes come from there, and only the feed files that are new to it are read.
     """
 
     annual_start: date = date(2022, 1, 1)
@@ -21,6 +25,8 @@ class Settings:
     as_of: date = date(2026, 3, 31)
     shares_start: date = date(2010, 1, 1)
     min_listed: int = 180
+    exchange_zone: str | None = None
+    quote_index: str | None = None
 
     @property
     def first_start(self) -> date:

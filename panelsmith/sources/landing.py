@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from panelsmith import files
 
+_MOST_READERS = 8
 _RESPONSE = "http_status int, body string"
 
 SCHEMAS = {
@@ -129,3 +130,9 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def readers_per_split(scan: DataFrame) -> int:
+    """How many tasks could share each split of a scan before the cores are used up."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(_MOST_READERS, cores // max(1, scan.rdd.getNumPartitions())))

@@ -2,134 +2,168 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelsmith import files
+from panelsmith.operators import panel_update
 from panelsmith.operators.frames import stack
 from panelsmith.operators.matrices import sheet_cells
+from panelsmith.operators.panel_update import BUCKET_KEYS, Offer, Published
 from panelsmith.operators.skew import salted_join
+from panelsmith.scratch import materialize, materialize_with_total
+from panelsmith.session import run_together
+from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import SCHEMAS, Landing, empty_table
-from panelsmith.sources.releases import Output, Release
+from panelsmith.sources.origins import SHEETS_POINTER, Intake, SourcedOutput
+from panelsmith.sources.releases import Release, read_parts
+from panelsmith.sources.sheet_store import SheetStore
 from panelsmith.sources.sheets import holds_sheets, read_sheets
-from panelsmith.vocabulary import INDEX
+from panelsmith.vocabulary import CELL_SCHEMA, INDEX, ROW, SHEET_SCHEMA
 
 PANEL_PARTITIONS = ["market", "metric", "freq"]
-SHEETS_POINTER = "CURRENT_SHEETS"
 
-_CELLS = (
-    "market string, index_id bigint, metric string, freq string, ticker string, "
-    "period_label string, cell_value double"
-)
 _LEDGER = "market string, index_id bigint, run_date date, release int"
-_ORIGIN = "_ORIGIN"
+_LABELS = f"{SHEET_SCHEMA}, period_label string, release int"
 _PARTIAL = "_PARTIAL"
 
 
-class PanelStore(Output):
+class PanelStore(SourcedOutput):
     """An output in which each release replaces the whole panels of some indexes.
 
-    A release holds their ``cells`` and lists them in ``indexes``. An index is read from the last
-    release that lists it, so its sheets are always of one refresh.
+    A release holds their ``cells``, in buckets by index and ticker, and their ``labels``, and lists
+    them in ``indexes``. An index is read from the last release that lists it, so its sheets are
+    always of one refresh.
     """
 
-    def origin(self) -> str | None:
-        """Where the stored panels lay that this output started from."""
-        release = next(self.newest_first(), None)
-        if release and release.has(_ORIGIN):
-            return files.read_text(self.spark, release.path(_ORIGIN))
-        return None
-
-    def agreed_origin(self, given: str | None, default: str | None = None) -> str:
-        """The ``origin`` for the next release. Naming the output itself means going on as before.
-
-        Other stored panels are refused, as the published ones would silently take their place.
-        """
-        recorded, root = self.origin(), files.address(self.spark, self.root)
-        wanted = files.address(self.spark, given or recorded or default)
-        if f"{wanted}/".startswith((f"{root}/release-", f"{root}/{SHEETS_POINTER}/")):
-            wanted = root
-        if recorded and wanted not in (recorded, root):
-            raise ValueError(
-                f"{root} holds panels that started from {recorded}. "
-                f"To start from {wanted}, publish to a new folder."
-            )
-        return recorded or wanted
-
     @contextmanager
-    def new_panel_release(self, origin: str | None, is_complete: bool) -> Iterator[Release]:
+    def new_panel_release(self, origin: str, is_complete: bool) -> Iterator[Release]:
         """Start a release after which the output holds all its origin's indexes, or only some."""
-        with self.new_release() as release:
+        with self.new_release_from(origin) as release:
             yield release
-            if origin:
-                files.write_bytes(self.spark, release.path(_ORIGIN), origin.encode())
             if not is_complete:
                 files.create_marker(self.spark, release.path(_PARTIAL))
-        if release.has("csv"):
-            line = files.address(self.spark, release.path("csv")) + "\n"
-            pointer = f"{self.root}/{SHEETS_POINTER}"
-            files.write_bytes(self.spark, pointer, line.encode(), update=True)
 
     def ledger(self) -> DataFrame:
         """Each index's ``release`` and last applied ``run_date``, null if only carried over."""
         entries = self.history("indexes", _LEDGER).groupBy(*INDEX)
-        return entries.agg(
-            F.max_by("run_date", "release").alias("run_date"), F.max("release").alias("release")
-        )
+        return entries.agg(F.max("run_date").alias("run_date"), F.max("release").alias("release"))
+
+    def releases_in_use(self) -> list[Release]:
+        """The releases from which some index is read."""
+        releases = self.releases()
+        return releases if len(releases) <= 1 else self.named_by(self.ledger())
 
     def cells(self) -> DataFrame:
         """The published panels."""
-        releases = self.releases()
-        if len(releases) <= 1:
-            return _cells_of(releases[0]) if releases else empty_table(self.spark, _CELLS)
-        ledger = self.ledger()
-        in_use = {row.release for row in ledger.select("release").distinct().collect()}
-        parts = [
-            _cells_of(Release(self.spark, self.root, number)).withColumn("release", F.lit(number))
-            for number in sorted(in_use or [releases[-1].number])
-        ]
-        current = salted_join(stack(parts), ledger, [*INDEX, "release"], "ticker", "left_semi")
-        return current.drop("release")
+        in_use = self.releases_in_use()
+        if len(in_use) <= 1:
+            return _cells_of(in_use[0]) if in_use else empty_table(self.spark, CELL_SCHEMA)
+        parts = [_cells_of(part).withColumn("release", F.lit(part.number)) for part in in_use]
+        keys = [*INDEX, "release"]
+        return salted_join(stack(parts), self.ledger(), keys, "ticker", "left_semi").drop("release")
 
     def refreshed_cells(self, release: Release | None = None) -> DataFrame:
         """The panels that have had a run applied: all of them, or those of one release."""
-        cells = release.read("cells", _CELLS, PANEL_PARTITIONS) if release else self.cells()
+        cells = _cells_of(release) if release else self.cells()
         indexes = release.read("indexes", _LEDGER) if release else self.ledger()
         refreshed = indexes.where(F.col("run_date").isNotNull())
         return salted_join(cells, refreshed, INDEX, "ticker", "left_semi")
 
-    def unpublished(self, stored_cells: DataFrame) -> DataFrame:
-        """The stored cells of the indexes that have no published panel yet."""
-        if not self.releases():
-            return stored_cells
-        return salted_join(stored_cells, self.ledger(), INDEX, "ticker", "left_anti")
-
-    def unpublished_indexes(self, stored_cells: DataFrame) -> DataFrame:
-        """The indexes of the ``unpublished`` cells, each once."""
-        return stored_cells.select(*INDEX).distinct().join(self.ledger(), INDEX, "left_anti")
-
-    def over(self, stored_cells: DataFrame, indexes: DataFrame | None = None) -> DataFrame:
-        """The panels in force: the published ones, and the stored ones of all other indexes.
-
-        ``indexes`` limits which published panels are read.
-        """
-        published = self.cells()
-        if indexes is not None:
-            published = salted_join(published, indexes, INDEX, "ticker", "left_semi")
-        return self.unpublished(stored_cells).unionByName(_as_stored(published))
-
-    def sheets_over(self, folder: str) -> DataFrame:
-        """The rows of the published CSV sheets, and of a folder's sheets for all other indexes."""
-        if not self.releases():
-            return _sheets_in(self.spark, folder)
-        published = _sheets_in(self.spark, self.root)
-        if folder == files.address(self.spark, self.root):
-            return published
-        indexes = published.select(*INDEX).distinct()
-        others = _sheets_in(self.spark, folder).join(indexes, INDEX, "left_anti")
-        return published.unionByName(others)
+    def over(self, stored_cells: DataFrame) -> DataFrame:
+        """The panels in force: the published ones, and the stored ones of all other indexes."""
+        unpublished = salted_join(stored_cells, self.ledger(), INDEX, "ticker", "left_anti")
+        return unpublished.unionByName(_as_stored(self.cells()))
+
+
+class PanelUpdate:
+    """The making of one release of a store, for the indexes that meet a condition."""
+
+    def __init__(self, store: PanelStore, release: Release, in_scope: Column):
+        self.store, self.release, self.in_scope = store, release, in_scope
+        self.spark, self.in_use = store.spark, store.releases_in_use()
+        self.layouts = [Buckets.of_table(self.spark, part.path("cells")) for part in self.in_use]
+        self.ledger = store.ledger().where(in_scope)
+
+    def take_in(self, stored_cells: DataFrame) -> Intake:
+        """Take in what is new or edited in the source."""
+
+        def published(some: DataFrame) -> DataFrame:
+            rows = salted_join(some.select(*ROW).distinct(), self.ledger, INDEX, "ticker")
+            buckets = self._buckets(0)
+            return panel_update.cells_of_rows(self._cells(buckets), rows, buckets)
+
+        source = stored_cells.where(self.in_scope)
+        return self.store.take_in(self.release, source, self.ledger, published)
+
+    def write(self, intake: Intake, offer: Offer) -> None:
+        """Write the panels of all indexes that have a run to apply or a change in the source."""
+        changed = self.release.read("source_versions", SHEET_SCHEMA).select(*INDEX)
+        listed = stack([offer.applied, changed]).groupBy(*INDEX)
+        indexes = self._numbered(listed.agg(F.max("run_date").alias("run_date")))
+        run_together(
+            self.spark,
+            lambda: self._write_panels(indexes, intake, offer),
+            lambda: self.release.write("indexes", indexes),
+        )
+
+    def _write_panels(self, indexes: DataFrame, intake: Intake, offer: Offer) -> None:
+        labels, rows, n_held = self._in_force(indexes)
+        buckets = self._buckets(max(n_held, intake.n_cells) + offer.n_cells)
+        published, release = Published(self._cells(buckets), rows, labels), self.release
+
+        labels = panel_update.updated_labels(published, intake.cells, offer)
+
+        def write_cells() -> DataFrame:
+            merged = panel_update.updated_cells(published, intake.cells, offer, labels, buckets)
+            n_values = F.count("cell_value")
+            return release.write("cells", merged, PANEL_PARTITIONS, buckets, n_values=n_values)
+
+        write_labels = partial(release.write, "labels", self._numbered(labels))
+        self._report(*run_together(self.spark, write_cells, write_labels))
+
+    def _report(self, cells: DataFrame, labels: DataFrame) -> None:
+        """Describe the ``sheets`` as read back, and hold that against what was written and due."""
+        release = self.release
+        n_due = F.sum(F.coalesce(F.col("n_members") * F.col("n_labels"), "n_cells"))
+        totals = {"n_cells": F.sum("n_cells"), "n_values": F.sum("n_values"), "n_due": n_due}
+        release.write("sheets", panel_update.written_shapes(cells, labels), **totals)
+        n_cells, n_values = release.count("cells"), release.count("cells", "n_values")
+        release.verify("cells", n_cells, release.count("sheets", "n_cells"))
+        release.verify("cells", n_cells, release.count("sheets", "n_due"))
+        release.verify("values", n_values, release.count("sheets", "n_values"))
+
+    def _in_force(self, indexes: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """The published labels and rows of some indexes, and the number of their cells."""
+        labels = read_parts(self.spark, [part.path("labels") for part in self.in_use], _LABELS)
+        cells = self._cells(self._buckets(0))
+        if not self.in_use:
+            return labels, panel_update.rows_in_force(cells, labels), 0
+        entries = self.ledger.join(indexes, INDEX, "left_semi")
+        labels = materialize(labels.join(entries, [*INDEX, "release"], "left_semi"))
+        rows = panel_update.rows_in_force(cells, labels)
+        return labels, *materialize_with_total(rows, F.sum("n_cells"))
+
+    def _buckets(self, n_cells: int) -> Buckets:
+        former = self.layouts[-1] if self.layouts else None
+        return Buckets.for_rows(self.spark, BUCKET_KEYS, n_cells, former)
+
+    def _cells(self, buckets: Buckets) -> DataFrame:
+        """The cells of all releases in use. Only those in outgrown buckets have to be shuffled."""
+
+        def in_buckets(part: Release, layout: Buckets) -> DataFrame:
+            cells = part.read("cells", CELL_SCHEMA, PANEL_PARTITIONS, layout).where(self.in_scope)
+            cells = cells.withColumn("release", F.lit(part.number))
+            return cells if layout == buckets else buckets.deal(cells)
+
+        parts = list(map(in_buckets, self.in_use, self.layouts))
+        return stack(parts or [empty_table(self.spark, f"{CELL_SCHEMA}, release int")])
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("release", F.lit(self.release.number))
 
 
 def read_stored_cells(landing: Landing, path: str | None = None) -> DataFrame:
@@ -139,7 +173,7 @@ def read_stored_cells(landing: Landing, path: str | None = None) -> DataFrame:
     because going on would publish panels without their past.
     """
     spark, path = landing.spark, _followed(path or landing.path("stored_cells"))
-    store = PanelStore(spark, path)
+    store, sheet_store = PanelStore(spark, path), SheetStore(spark, path)
     if not store.releases():
         if not files.children(spark, path):
             return empty_table(spark, SCHEMAS["stored_cells"])
@@ -147,23 +181,26 @@ def read_stored_cells(landing: Landing, path: str | None = None) -> DataFrame:
             return sheet_cells(read_sheets(spark, path))
         return _read_checked(spark, path, SCHEMAS["stored_cells"])
     latest = store.latest()
-    if latest.has(_PARTIAL) and store.origin() != files.address(spark, path):
+    if latest.has(_PARTIAL) and not store.is_at(store.origin()):
         return store.over(read_stored_cells(landing, store.origin()))
     if latest.has("indexes"):
         return _as_stored(store.cells())
-    if latest.has("csv"):
-        return sheet_cells(read_sheets(spark, latest.path("csv")))
-    return _as_stored(_read_checked(spark, latest.path("cells"), _CELLS))
+    if sheet_store.holds_sheets():
+        return sheet_cells(sheet_store.sheets())
+    return _as_stored(_read_checked(spark, latest.path("cells"), CELL_SCHEMA))
+
+
+def source_cells(landing: Landing, output: SourcedOutput, origin: str) -> DataFrame:
+    """The stored cells at an output's origin. An output that is its own origin has none."""
+    if output.is_at(origin):
+        return empty_table(landing.spark, SCHEMAS["stored_cells"])
+    return read_stored_cells(landing, origin)
 
 
-def _sheets_in(spark: SparkSession, path: str) -> DataFrame:
+def sheets_in(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a folder of sheets, or of the current sheets of an output."""
-    output = Output(spark, _followed(path))
-    if not output.releases():
-        return read_sheets(spark, path)
-    if not output.latest().has("csv"):
-        raise ValueError(f"{path} is the output of a job that writes no sheets")
-    return read_sheets(spark, output.latest().path("csv"))
+    store = SheetStore(spark, _followed(path))
+    return store.sheets() if store.releases() else read_sheets(spark, path)
 
 
 def _followed(path: str) -> str:
@@ -181,10 +218,7 @@ def _read_checked(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _cells_of(release: Release) -> DataFrame:
-    cells = release.read("cells", _CELLS, PANEL_PARTITIONS)
-    if release.has("other_markets"):
-        return cells.unionByName(release.read("other_markets", _CELLS))
-    return cells
+    return release.read("cells", CELL_SCHEMA, PANEL_PARTITIONS)
 
 
 def _as_stored(cells: DataFrame) -> DataFrame:

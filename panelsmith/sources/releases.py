@@ -4,29 +4,40 @@ A job writes all its tables into a new folder such as ``release-000007`` and the
 published. Readers use marked releases only, so they never see part of an output, a stopped job
 leaves the previous output in force, and nothing is ever overwritten. One job writes to an output
 folder at a time.
+
+Rows are counted by the tasks that write them, at no further pass. A release records these counts,
+and a job can refuse to publish one whose tables contradict each other.
 """
 
+import json
 import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelsmith import files
 from panelsmith.scratch import new_output_path
 from panelsmith.session import run_together
+from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import empty_table
 
 _log = logging.getLogger(__name__)
 
 _MARKER = "_PUBLISHED"
+_COUNTS = "_COUNTS"
 _FOLDER = re.compile(r"release-([0-9]{6,})")
 
 
+class InconsistentRelease(RuntimeError):
+    """What a job wrote disagrees with what it reports, so nothing was published."""
+
+
 @dataclass(frozen=True)
 class Release:
     """The tables that one execution of a job wrote."""
@@ -34,6 +45,7 @@ class Release:
     spark: SparkSession
     root: str
     number: int
+    observed: dict[str, Observation] = field(default_factory=dict, compare=False, repr=False)
 
     def path(self, name: str) -> str:
         """Where one of the release's tables lies."""
@@ -44,29 +56,71 @@ class Release:
         return files.exists(self.spark, self.path(name))
 
     def read(
-        self, name: str, schema: StructType | str | None = None, partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType | str | None = None,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """One of the release's tables. Partition columns hold non-null text."""
         reader = self.spark.read.option("ignoreCorruptFiles", False)
         if schema is None:
             return reader.parquet(self.path(name))
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        rows = reader.schema(schema).parquet(self.path(name))
+        if buckets:
+            rows = buckets.read(self.spark, self._address(name), schema.toNullable().toDDL())
+        else:
+            rows = reader.schema(schema).parquet(self.path(name))
         if not partition_by:
             return rows
         # A folder name cannot hold the empty string, so Spark reads that value back as null.
         return rows.fillna("", list(partition_by)).select(*schema.names)
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write a table and return the stored copy."""
-        rows.write.partitionBy(*partition_by).parquet(self.path(name))
-        return self.read(name, rows.schema, partition_by)
+    def write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        **totals: Column,
+    ) -> DataFrame:
+        """Write a table, counting its ``n_rows`` and any other totals; return the stored copy."""
+        observation = Observation()
+        named = [F.zeroifnull(total).alias(key) for key, total in totals.items()]
+        counted = rows.observe(observation, F.count("*").alias("n_rows"), *named)
+        writer = counted.write.partitionBy(*partition_by)
+        if buckets:
+            buckets.write(self.spark, writer, self._address(name))
+        else:
+            writer.parquet(self.path(name))
+        self.observed[name] = observation
+        return self.read(name, rows.schema, partition_by, buckets)
 
     def write_all(self, **tables: DataFrame) -> list[DataFrame]:
         """Write independent tables side by side and return the stored copies."""
         writes = [partial(self.write, name, rows) for name, rows in tables.items()]
         return run_together(self.spark, *writes)
 
+    def count(self, name: str, total: str = "n_rows") -> int:
+        """A total that was counted while a table was written."""
+        counts = self.observed[name].get if name in self.observed else self.counts()[name]
+        return counts[total]
+
+    def counts(self) -> dict[str, dict[str, int]]:
+        """The totals that a published release records, by table."""
+        return json.loads(files.read_text(self.spark, self.path(_COUNTS)))
+
+    def verify(self, what: str, written: int, reported: int) -> None:
+        """Keep the release from being published unless two counts of the same thing agree."""
+        if written != reported:
+            raise InconsistentRelease(
+                f"{self.path('')} holds {written} {what} but reports {reported}"
+            )
+
+    def _address(self, name: str) -> str:
+        """The catalog would take a relative path to lie in the warehouse."""
+        return files.address(self.spark, self.path(name))
+
 
 class Output:
     """A job's output folder. Without a location, a new one is made in the shared folder."""
@@ -75,6 +129,10 @@ class Output:
         self.spark = spark
         self.root = str(root) if root else new_output_path(spark)
 
+    def is_at(self, path: str | None) -> bool:
+        """Whether a path, however it is spelt, names this output."""
+        return bool(path) and files.address(self.spark, path) == files.address(self.spark, self.root)
+
     def newest_first(self) -> Iterator[Release]:
         """The published releases, looked up only as far as they are used."""
         return (release for release in reversed(self._started()) if release.has(_MARKER))
@@ -89,9 +147,20 @@ class Output:
             return release
         raise FileNotFoundError(f"Nothing is published in {self.root}")
 
+    def last(self, name: str, schema: str) -> DataFrame:
+        """A table as it was last published, or without rows if it never was."""
+        release = next((release for release in self.newest_first() if release.has(name)), None)
+        return release.read(name, schema) if release else empty_table(self.spark, schema)
+
     def history(self, name: str, schema: str) -> DataFrame:
         """The rows that all releases together added to a table."""
-        return read_parts(self.spark, [release.path(name) for release in self.releases()], schema)
+        paths = [release.path(name) for release in self.releases() if name in release.counts()]
+        return read_parts(self.spark, paths, schema)
+
+    def named_by(self, rows: DataFrame) -> list[Release]:
+        """The releases whose numbers occur in the column ``release``, oldest first."""
+        numbers = sorted(number for (number,) in rows.select("release").distinct().collect())
+        return [Release(self.spark, self.root, number) for number in numbers]
 
     @contextmanager
     def new_release(self) -> Iterator[Release]:
@@ -99,8 +168,11 @@ class Output:
         started = self._started()
         release = Release(self.spark, self.root, started[-1].number + 1 if started else 1)
         yield release
+        counts = {name: observation.get for name, observation in release.observed.items()}
+        text = json.dumps(counts, indent=1, sort_keys=True)
+        files.write_bytes(self.spark, release.path(_COUNTS), text.encode())
         files.create_marker(self.spark, release.path(_MARKER))
-        _log.info("Published %s", release.path(""))
+        _log.info("Published %s with %s", release.path(""), counts)
 
     def publish(self, **tables: DataFrame) -> DataFrame:
         """Publish tables together, replacing the previous release; return the first as stored."""

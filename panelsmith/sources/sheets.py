@@ -1,64 +1,42 @@
-"""Sheets as CSV matrices: a header of ``Ticker`` and the period labels, then a line per ticker.
-
-Every sheet has its own columns, so lines are put together with column expressions and all sheets
-are written in one job. Fields are quoted as usual in CSV. Line breaks inside a key or label
-are written as hex escapes, which keeps one record per line and large files splittable.
+"""Sheets as CSV matrices: a header of ``Ticker`` and the period labels, then a record per ticker.
 
 A folder of sheets holds files named like ``US_7_ROE_Annual.csv``, or has them under
 ``market=US/index_id=7/metric=ROE/freq=Annual``, which is how they are written.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith import files
 from panelsmith.functions.text import plain_number
 from panelsmith.operators.skew import salted_join
-from panelsmith.scratch import materialize
+from panelsmith.sources.csv_files import checked, quoted, read_records, write_records
 from panelsmith.sources.landing import empty_table
-from panelsmith.vocabulary import SHEET
+from panelsmith.vocabulary import SHEET, SHEET_SCHEMA
 
 KEY_HEADING = "Ticker"
 
 # What spreadsheets put above the keys.
 _KEY_HEADINGS = [KEY_HEADING, "Code", "Symbol", ""]
-_ESCAPES = [("\\", r"\x5c"), ("\n", r"\x0a"), ("\r", r"\x0d")]
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _FILE_NAME = r"\A([^_]+)_(-?[0-9]+)_(.+)_([^_]+)\.csv\z"
-_FILE_SCHEMA = "value string, market string, index_id bigint, metric string, freq string"
-
+_ROWS = (
+    f"{SHEET_SCHEMA}, ticker string, period_labels array<string>, cell_values array<double>, "
+    "file string, record_no bigint"
+)
 _CELLS_PER_WRITER = 5_000_000
-_WRITE_OPTIONS = {
-    "maxRecordsPerFile": "0",
-    # The lines are finished CSV. They pass unchanged, as they never hold these two characters.
-    "sep": "\n",
-    "quote": "\r",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    # No checksum files on a plain disk: they would double the number of files, and make a sheet
-    # that someone has corrected by hand unreadable.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 
 
 def write_sheets(rows: DataFrame, path: str, n_cells: int, null_text: str = "") -> None:
-    """Write one file per sheet, in ticker order. ``n_cells``, an estimate, sizes the tasks.
-
-    One file means one writer, but its lines stream through a sort that can spill.
-    """
+    """Write one file per sheet, in ticker order. ``n_cells``, an estimate, sizes the tasks."""
     numbers = F.transform("cell_values", lambda v: F.coalesce(v.cast("string"), F.lit(null_text)))
-    line = F.concat_ws(",", _quoted(F.col("ticker")), numbers)
-    header = F.concat_ws(",", F.lit(KEY_HEADING), F.transform("period_labels", _quoted))
-    is_first = F.row_number().over(Window.partitionBy(*SHEET).orderBy("ticker")) == 1
-    n_writers = max(rows.sparkSession.sparkContext.defaultParallelism, n_cells // _CELLS_PER_WRITER)
-    lines = (
-        rows.repartition(n_writers, *SHEET)
-        .withColumn("lines", F.when(is_first, F.array(header, line)).otherwise(F.array(line)))
-        .select(*SHEET, "ticker", F.posexplode("lines").alias("position", "value"))
-        .sortWithinPartitions(*SHEET, "ticker", "position")
+    records = rows.select(
+        *SHEET,
+        "ticker",
+        F.concat_ws(",", F.lit(KEY_HEADING), F.transform("period_labels", _field)).alias("header"),
+        F.concat_ws(",", _field(F.col("ticker")), numbers).alias("record"),
     )
-    lines.select(*SHEET, "value").write.options(**_WRITE_OPTIONS).partitionBy(*SHEET).csv(path)
+    n_writers = max(rows.sparkSession.sparkContext.defaultParallelism, n_cells // _CELLS_PER_WRITER)
+    write_records(records, path, SHEET, "ticker", n_writers)
 
 
 def holds_sheets(spark: SparkSession, path: str) -> bool:
@@ -69,79 +47,60 @@ def holds_sheets(spark: SparkSession, path: str) -> bool:
     return is_here or deeper is not None and holds_sheets(spark, f"{path}/{deeper}")
 
 
-def read_sheets(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line below a header, with its ``file`` and a ``line_no`` that orders the file.
+def no_sheets(spark: SparkSession) -> DataFrame:
+    """What ``read_sheets`` gives for an empty folder."""
+    return empty_table(spark, _ROWS)
+
+
+def read_sheets(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
+    """One row per record below a header, with its ``file`` and a ``record_no`` that orders it.
 
     Keys and labels stay text as typed, and a cell that is no finite number is null. A missing
-    folder is empty. A file whose name or header is not a sheet's, or that has values beyond its
-    last label, stops the job.
+    folder is empty. A file whose name or header is not a sheet's, that is not valid CSV or that
+    has values beyond its last label, stops the job. Of a folder that was written here, ``only``
+    can list the sheets to read.
     """
-    # Headers and rows are read apart, and the many small files should be opened only once.
-    lines = materialize(_read_lines(spark, path).hint("rebalance"))
-    fields = F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(_FIELD), 1)
-    lines = lines.withColumn("fields", fields).withColumns(
-        {"key": _unquoted(F.get("fields", 0)), "fields": F.slice("fields", 2, F.size("fields"))}
-    )
-    firsts = lines.groupBy("file").agg(F.min(F.struct("line_no", "key", "fields")).alias("first"))
-    labels = F.transform("first.fields", _unquoted)
-    labels = _checked(labels, F.col("first.key").isin(_KEY_HEADINGS), "has no header")
-    headers = materialize(
-        firsts.select("file", F.col("first.line_no").alias("top"), labels.alias("period_labels"))
-    )
-
-    body = salted_join(lines, headers, ["file"], "line_no").where("line_no > top")
-    numbers = F.transform(F.transform("fields", lambda f: F.btrim(f, F.lit('"'))), plain_number)
-    surplus = F.slice("numbers", F.size("period_labels") + 1, F.size("numbers"))
-    values = F.transform("period_labels", lambda _, i: F.get("numbers", i))
-    values = _checked(values, F.size(F.array_compact(surplus)) == 0, "has values without a label")
-    return body.withColumn("numbers", numbers).select(
-        *SHEET,
-        F.col("key").alias("ticker"),
-        "period_labels",
-        values.alias("cell_values"),
-        "file",
-        "line_no",
-    )
 
+    def listed(texts: DataFrame) -> DataFrame:
+        # A folder name cannot hold the empty string, so Spark reads that value back as null.
+        named = texts.fillna("", SHEET)
+        return named if only is None else salted_join(named, only, SHEET, "value", "left_semi")
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
     names = [name for name in files.children(spark, path) if not name.startswith(("_", "."))]
     if not names:
-        return empty_table(spark, f"{_FILE_SCHEMA}, file string, line_no bigint")
-    reader = spark.read.option("ignoreCorruptFiles", False)
+        return no_sheets(spark)
     if any(name.startswith("market=") for name in names):
-        lines = reader.schema(_FILE_SCHEMA).text(path)
-        # A folder name cannot hold the empty string, so Spark reads that value back as null.
-        sheet = {name: F.coalesce(F.col(name).cast("string"), F.lit("")) for name in SHEET}
+        records = read_records(spark, path, SHEET_SCHEMA, listed)
+        sheet = {name: F.col(name) for name in SHEET}
     else:
-        lines, name = reader.text(path, recursiveFileLookup=True), F.col("_metadata.file_name")
+        records, name = read_records(spark, path), _file_name()
         sheet = {key: F.regexp_extract(name, _FILE_NAME, i) for i, key in enumerate(SHEET, 1)}
-    index_id = sheet["index_id"].try_cast("bigint")
-    sheet["index_id"] = _checked(index_id, index_id.isNotNull(), "is not named like a sheet")
-    # A file's splits follow one another, and within a task so do the lower 33 bits of these ids.
-    split = F.shiftleft(F.shiftright("_metadata.file_block_start", 12), 33)
-    line_no = split + F.monotonically_increasing_id() % 2**33
-    return lines.withColumn("file", F.col("_metadata.file_path")).withColumns(
-        sheet | {"line_no": line_no}
+    sheet["index_id"] = sheet["index_id"].try_cast("bigint")
+
+    labels = F.slice("header", 2, F.size("header"))
+    labels = checked(labels, F.get("header", 0).isin(_KEY_HEADINGS), "has no header")
+    labels = checked(labels, sheet["index_id"].isNotNull(), "is not named like a sheet")
+    # A header is dropped by way of its labels, so that a file with nothing else is checked too.
+    body = records.where(F.when(F.col("is_header"), F.size(labels) < 0).otherwise(True)).withColumns(
+        {
+            "ticker": F.get("fields", 0),
+            "period_labels": labels,
+            "numbers": F.transform(F.slice("fields", 2, F.size("fields")), plain_number),
+        }
+    )
+    surplus = F.slice("numbers", F.size("period_labels") + 1, F.size("numbers"))
+    values = F.transform("period_labels", lambda _, i: F.get("numbers", i))
+    values = checked(values, F.size(F.array_compact(surplus)) == 0, "has values without a label")
+    return body.withColumns(sheet).select(
+        *SHEET, "ticker", "period_labels", values.alias("cell_values"), "file", "record_no"
     )
 
 
-def _checked(value: Column, is_sound: Column, flaw: str) -> Column:
-    return F.when(is_sound, value).otherwise(F.raise_error(F.concat("file", F.lit(f" {flaw}"))))
-
-
-def _quoted(text: Column) -> Column:
-    """A CSV field. A key that would pass for the header or for a comment is quoted too."""
-    needs_quotes = text.rlike(r'\A#|[,"]') | text.isin("", KEY_HEADING)
-    for character, escape in _ESCAPES:
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(needs_quotes, in_quotes).otherwise(text)
+def _file_name() -> Column:
+    """The last part of the URI in ``file``, where a plus stands for itself."""
+    return F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), inner).otherwise(field)
-    for character, escape in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(escape), F.lit(character))
-    return text
+def _field(text: Column) -> Column:
+    """A key that would pass for the header, a comment or a blank line is quoted too."""
+    return quoted(text, always=text.startswith("#") | text.isin("", KEY_HEADING))

@@ -7,7 +7,8 @@ from panelsmith.operators.frames import stack
 from panelsmith.operators.pages import answered
 from panelsmith.operators.universe import Universe, us_runs
 from panelsmith.sources.landing import use_all_cores
-from panelsmith.streaming.upserts import UpsertTable, drain, keep_table, run_dates_of
+from panelsmith.sources.upserts import UpsertTable
+from panelsmith.streaming.upserts import drain, keep_table, run_dates_of
 
 _FETCH = ["page_kind", "run_date"]
 _COUNTS = ["n_requests", "n_no_answer", "n_client_errors", "n_server_errors", "n_empty"]

@@ -13,7 +13,8 @@ from panelsmith.scratch import materialize, materialized
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import SCHEMAS, use_all_cores
-from panelsmith.streaming.upserts import UpsertTable, drain, run_dates_of
+from panelsmith.sources.upserts import UpsertTable
+from panelsmith.streaming.upserts import drain, run_dates_of
 from panelsmith.vocabulary import DOWNLOAD, KR, US
 
 _CELL = ["ticker", "metric", "freq", "period_label"]
@@ -90,8 +91,8 @@ def keep_us_panel(
 
     @cache
     def reduced_feeds() -> list[DataFrame]:
-        bars = feeds.recent_bars(price_bars, settings.as_of)
-        counts = feeds.local_counts(share_counts, settings.shares_start)
+        bars = feeds.recent_bars(price_bars, settings.as_of, settings.exchange_zone)
+        counts = feeds.local_counts(share_counts, settings.shares_start, settings.exchange_zone)
         return [
             materialize(feeds.seen_at_midnight(feed, fields, settings.first_start))
             for feed, fields in ((bars, feeds.BAR), (counts, feeds.COUNT))

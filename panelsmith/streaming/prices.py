@@ -8,7 +8,8 @@ from panelsmith.functions.ratios import market_cap
 from panelsmith.operators.charts import daily_closes
 from panelsmith.operators.feeds import BAR, local_bars, local_counts, recent_bars
 from panelsmith.settings import DEFAULTS, Settings
-from panelsmith.streaming.upserts import UpsertTable, keep_table
+from panelsmith.sources.upserts import UpsertTable
+from panelsmith.streaming.upserts import keep_table
 
 
 def _last_bar_of_month(bars: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def keep_market_caps(
     price_bars: DataFrame, share_counts: DataFrame, out_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keep each US company's latest close, share count and market value."""
-    bars = recent_bars(price_bars, settings.as_of)
-    counts = local_counts(share_counts, settings.shares_start)
+    bars = recent_bars(price_bars, settings.as_of, settings.exchange_zone)
+    counts = local_counts(share_counts, settings.shares_start, settings.exchange_zone)
     observations = bars.withColumnRenamed("local_ts", "close_ts").unionByName(
         counts.withColumnRenamed("local_ts", "shares_ts"), allowMissingColumns=True
     )

@@ -22,8 +22,12 @@ INDEX = ["market", "index_id"]
 RUN = [*INDEX, "run_date"]
 SHEET = [*INDEX, "metric", "freq"]
 COLUMN = [*SHEET, "period_label"]
+ROW = [*INDEX, "ticker"]
 CELL = [*SHEET, "ticker", "period_label"]
 
+SHEET_SCHEMA = "market string, index_id bigint, metric string, freq string"
+CELL_SCHEMA = f"{SHEET_SCHEMA}, ticker string, period_label string, cell_value double"
+
 MARKET_COLUMN = ["market", "metric", "freq", "period_label"]
 COMPANY_CELL = ["market", "metric", "freq", "ticker", "period_label"]
 MARKET_YEAR = ["market", "period_label"]

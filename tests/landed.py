@@ -76,6 +76,10 @@ def line(ticker: str, run: date, item: str, amounts: dict, freq: str = "Annual")
     return next(_ids), ticker, run, freq, stmt, item, cells
 
 
+def eps(ticker: str, run: date, by_year: dict) -> tuple:
+    return line(ticker, run, "Diluted EPS", {f"{y}-12-31": value for y, value in by_year.items()})
+
+
 def bar(ticker: str, local_time: str, close: float | None, offset_min: int = -300) -> tuple:
     """Bars get their feed position in the order they are made."""
     utc = time(local_time) - timedelta(minutes=offset_min)

@@ -56,6 +56,32 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(rows, key=_sort_key)
 
 
+def matrix(cells: DataFrame) -> dict:
+    """The cells of one sheet as ``{ticker: {label: value}}``."""
+    result = {}
+    for ticker, label, value in rows_of(cells, "ticker", "period_label", "cell_value"):
+        assert label not in result.setdefault(ticker, {})
+        result[ticker][label] = value
+    return result
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """Compute rows, and describe the plan that was in the end used."""
+    return _final_plan(rows).toString()
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Compute rows, and tell how many records each shuffle wrote."""
+    counts, nodes = [], [_final_plan(rows)]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        children = node.children()
+        nodes += [children.apply(number) for number in range(children.size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+    return counts
+
+
 def assert_rows(result: DataFrame | pa.Table, expected: list[tuple]) -> None:
     """The same rows in any order, with floats equal up to their last few digits."""
     actual, expected = rows_of(result), sorted(expected, key=_sort_key)
@@ -72,6 +98,12 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def _final_plan(rows: DataFrame):
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+
+
 def _same(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, (int, float)):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from panelsmith.jobs.panels import panel_seed_entrants
 from panelsmith.jobs.refresh import refresh_markets
+from panelsmith.jobs.us import us_index_levels
 from panelsmith.operators import merge
 from panelsmith.operators.kr_audits import per_crosscheck
 from panelsmith.operators.universe import Universe
-from panelsmith.plans import kr, panels, us, workings
+from panelsmith.plans import kr, panels, runs, us, workings
 from panelsmith.plans.markets import KrMarket, Markets, UsMarket
 from panelsmith.scratch import materialize
 from panelsmith.sources.landing import Landing, use_all_cores
@@ -88,11 +91,42 @@ def test_a_large_index_is_salted_wherever_cells_meet_the_ledger(spark, folder, p
     refresh_markets(spark, folder, str(tmp_path))
     store, stored = PanelStore(spark, str(tmp_path)), Landing(spark, folder).read("stored_cells")
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for cells in (store.over(stored, store.ledger()), store.refreshed_cells()):
+        for cells in (store.over(stored), store.refreshed_cells()):
             joins = re.findall("Left keys .*", plan_of(cells))
             assert joins and all("_salt" in keys for keys in joins)
 
 
+@pytest.fixture
+def plans_written(spark, plan_of, monkeypatch):
+    """The plans of all tables that are written while nothing is broadcast for its size alone."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments):
+        plans.append(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield lambda result: "".join(map(plan_of, [*plans, result]))
+
+
+@pytest.mark.parametrize(
+    "job, joins",
+    [
+        (runs.index_overlap, ["fingerprint.*_shard", r"\[market#\d+, ticker#\d+, _shard"]),
+        (panel_seed_entrants, ["ticker.*period_label.*_shard"]),
+        (kr.kr_cache_drift, ["index_id.*_salt"]),
+    ],
+)
+def test_hot_join_keys_are_split(spark, folder, plans_written, job, joins):
+    plans = plans_written(job(spark, folder))
+    assert all(re.search(f"Left keys .*{keys}", plans) for keys in joins)
+
+
+def test_index_levels_read_the_bars_once(spark, folder, plans_written):
+    assert len(re.findall("ReadSchema: .*ts_utc", plans_written(us_index_levels(spark, folder)))) == 1
+
+
 def test_input_with_enough_splits_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert use_all_cores(rows) is rows

@@ -23,28 +23,15 @@ from tests.landed import (
     RUN_3,
     RUN_4,
     chart_page,
+    eps,
     land,
-    line,
     listing_page,
     sheet,
     summary_page,
     symbol_page,
     vendor_error,
 )
-from tests.support import assert_rows, rows_of
-
-
-def eps(ticker, run, by_year: dict) -> tuple:
-    return line(ticker, run, "Diluted EPS", {f"{y}-12-31": value for y, value in by_year.items()})
-
-
-def matrix(cells) -> dict:
-    result = {}
-    for ticker, label, value in rows_of(cells, "ticker", "period_label", "cell_value"):
-        assert label not in result.setdefault(ticker, {})
-        result[ticker][label] = value
-    return result
-
+from tests.support import assert_rows, matrix, rows_of
 
 MERGED = {
     "AAA": {"2020": None, "2023": 0, "2024": 4, "2025": 5, "2026": None},
@@ -97,7 +84,7 @@ def test_refresh_fills_gaps_reports_and_keeps_other_panels(spark, data, tmp_path
         (2, "request_failed", 0, 0, 0, 0),
     ]
     shapes = rows_of(release.read("sheets"), "market", "index_id", "n_tickers", "n_labels")
-    assert shapes == [("US", 1, 3, 5), ("US", 2, 1, 1), ("US", 3, 1, 1)]
+    assert shapes == [("KR", 1, 1, 1), ("US", 1, 3, 5), ("US", 2, 1, 1), ("US", 3, 1, 1)]
     assert Path(release.path("cells"), "market=US", "metric=EPS", "freq=Annual").is_dir()
 
     left_to_do = merge_audit(spark, data, stored_path=out).where("market = 'US'")
@@ -200,10 +187,10 @@ def test_restart_ignores_half_written_output_and_skips_published_work(
     out, write = str(tmp_path / "out"), Release.write
     store = PanelStore(spark, out)
 
-    def fail_in_second_wave(release, name, *arguments):
+    def fail_in_second_wave(release, name, *arguments, **totals):
         if (release.number, name) == (2, "sheets"):
             raise ConnectionError("stopped by the test")
-        return write(release, name, *arguments)
+        return write(release, name, *arguments, **totals)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Release, "write", fail_in_second_wave)

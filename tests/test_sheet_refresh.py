@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from panelsmith import cli
 from panelsmith.jobs.refresh import refresh_sheets
 from panelsmith.plans.panels import index_cells
-from panelsmith.sources.panel_store import SHEETS_POINTER
+from panelsmith.sources.origins import SHEETS_POINTER
 from panelsmith.sources.releases import Output
 from tests.landed import RUN_1, RUN_2, land, line, symbol_page, vendor_error
 from tests.support import rows_of
@@ -45,14 +45,15 @@ def test_one_command_refreshes_plain_sheets_and_points_to_the_current_files(spar
     assert current("US", "PER") == "Ticker\nNA\nNEW\n"
     assert current("KR", "ROE") == "Ticker,2024,TTM\n000123,,2.5\n"
     release = Output(spark, str(out)).latest()
-    shapes = rows_of(release.read("files"), "n_tickers", "n_labels")
+    shapes = rows_of(release.read("manifest"), "n_tickers", "n_labels")
     assert shapes == [(1, 2), *[(2, 0)] * 9, (2, 2)]
     assert rows_of(release.read("failures"), "ticker") == [("NEW",)]
 
     land(Path(data), symbol_pages=[symbol_page(7, RUN_2, [], status=500)])
     again = refresh_sheets(spark, data, str(out), str(out / SHEETS_POINTER))
     assert rows_of(again.where("run_date IS NULL").drop("run_date")) == first
-    assert "release-000002" in (out / SHEETS_POINTER).read_text()
+    assert not Output(spark, str(out)).latest().has("csv")
+    assert "release-000001" in (out / SHEETS_POINTER).read_text()
 
 
 @pytest.mark.parametrize(

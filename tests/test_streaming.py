@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from panelsmith import cli
 from panelsmith.sources.landing import Landing
+from panelsmith.sources.upserts import UpsertTable
 from panelsmith.streaming import pages, panels, prices
-from panelsmith.streaming.upserts import UpsertTable
 from tests.landed import (
     RUN_1,
     RUN_2,
