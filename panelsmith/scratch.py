@@ -46,13 +46,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_roots[key]}/{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Compute rows once and continue from the stored copy.
 
     Unlike a cache, the copy survives the loss of an executor. As Parquet it also lets later steps
-    read only their columns, and tells the planner its real size.
+    read only their columns, and tells the planner its real size. Any options go to the writer.
     """
-    return _written_to(scratch_path(rows.sparkSession), rows)
+    return _written_to(scratch_path(rows.sparkSession), rows, **options)
 
 
 def materialize_with_total(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
@@ -70,6 +70,6 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _written_to(f"{folder}/rows", rows)
 
 
-def _written_to(path: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(path)
+def _written_to(path: str, rows: DataFrame, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

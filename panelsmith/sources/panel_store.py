@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,14 +115,11 @@ class PanelUpdate:
         published, release = Published(self._cells(buckets), rows, labels), self.release
 
         labels = panel_update.updated_labels(published, intake.cells, offer)
-
-        def write_cells() -> DataFrame:
-            merged = panel_update.updated_cells(published, intake.cells, offer, labels, buckets)
-            n_values = F.count("cell_value")
-            return release.write("cells", merged, PANEL_PARTITIONS, buckets, n_values=n_values)
-
-        write_labels = partial(release.write, "labels", self._numbered(labels))
-        self._report(*run_together(self.spark, write_cells, write_labels))
+        labels = release.write("labels", self._numbered(labels))
+        merged = panel_update.updated_cells(published, intake.cells, offer, labels, buckets)
+        n_values = F.count("cell_value")
+        cells = release.write("cells", merged, PANEL_PARTITIONS, buckets, n_values=n_values)
+        self._report(cells, labels)
 
     def _report(self, cells: DataFrame, labels: DataFrame) -> None:
         """Describe the ``sheets`` as read back, and hold that against what was written and due."""
