@@ -1,21 +1,19 @@
-"""The main text of web pages, by deducing each host's template from equivalence classes.
+"""The main text of web pages, by deducing each host's templates from equivalence classes.
 
 See Arasu and Garcia-Molina, "Extracting structured data from web pages" (2003). Tokens that occur
 equally often on each page of a host come from one piece of its template. Spark finds these classes
-over all pages. On a page, the classes that keep their order and nest inside each other are the
-template, and the gaps between their tokens are its slots. The article is the slot that the host
-fills with the most text of its own.
-
-A host can have many layouts, that is sets of containers, which may use one role for different
-things. A layout with enough pages therefore has a template of its own, and other pages use that of
-the whole host. A page is sent only the parts that hang on its own tags, so what it receives is
-bounded by the size of a page and not by that of its host.
+over all pages, and how much text of their own the pages put into each box. On a page, the classes
+that keep their order and nest inside each other are the template, and the article is taken from the
+slots between their tokens.
+
+A host can have many layouts, that is sets of boxes, which may use one role for different things. A
+layout has a template of its own as soon as two distinct pages have it. Only a page that is alone in
+its layout uses that of the whole host, and of this only the parts that hang on its own boxes. What a
+page receives is thus bounded by the size of a page and not by that of its host.
 """
 
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,347 +22,159 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.llm import arrays
-from panelsmith.llm.page_tokens import Element, Token, page_tokens
+from panelsmith.llm.page_template import REPEAT_WEIGHT, Template
+from panelsmith.llm.page_tokens import page_outline, page_tokens
 from panelsmith.llm.tables import store, valid_text
 from panelsmith.llm.url_filter import url_parts
 from panelsmith.operators.skew import look_up, sharded_join
 
-_PAGES_TO_PROVE_CAPTION = 3
-_PAGES_TO_PROVE_PARAGRAPH = 10
-_ARTICLE_BONUS = 4
-# Pages with less new text are near copies. Among themselves their article would pass for wording.
-_NEW_TEXT_OF_NEAR_COPIES = 0.1
-_WHOLE_HOST = 0
+WHOLE_HOST = 0
+
 _BYTES_AT_ONCE = 1 << 20
 _TEMPLATE = ["host", "layout"]
-_PAGE = ["host", "page", "layout", "shape"]
-_OCCURRENCE = ["token", "count", "position", "container", "weight", "is_tag"]
-
-
-class _Class(NamedTuple):
-    """Tokens in their order, and the number of distinct pages that have them."""
-
-    n_pages: int
-    tokens: list[int]
-
-
-class _Block(NamedTuple):
-    """A text of the page. It fills a slot, unless it is the ``wording`` of a valid class."""
-
-    element: Element
-    text: str
-    weight: int
-    wording: _Class | None
+_OCCURRENCE = ["token", "count", "position", "box", "weight", "is_paragraph"]
+_YIELD = ["text", "paragraphs", "repeats"]
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """Every class and yield that two distinct pages support, by ``host``, ``layout`` and ``tag``.
 
-    These three are hashes, and layout 0 is the whole host. ``support`` counts the distinct pages
-    with the tag. One tag of each class has its ``tokens``, and a container has its ``yield``: the
-    amount of distinct text in it, on average. ``usual_yield`` is that of the container with most of
-    the host's text. Occurrence vectors are compared by an additive hash, so no step gathers the
-    pages of a host.
+    These three are hashes, and layout 0 is the whole host. The tag is a box's, and ``support``
+    counts the distinct pages with it. A class has its ``tokens`` under one of its boxes; what comes
+    and goes without any box is content. A box's yield is its ``text`` and its distinct
+    ``paragraphs`` on all those pages, and whether it ``repeats`` on any. Occurrence vectors are
+    compared by an additive hash, so no step gathers the pages of a host.
     """
-    return _templates(_outlines(pages))
+    return _templates(_parsed(pages))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """For each row: ``page_id``, ``url`` and the article's ``text``, a line for each block.
 
     Templates are deduced from the pages unless those of an earlier crawl are given. A page that is
-    alone on its host, or has none, is one big slot and is judged by its own markup. Null HTML, or a
-    page without an article, gives the empty text. Repeated rows and null ids are all returned.
-    Other columns are ignored, and an empty table gives an empty result.
+    alone on its host, or has none, is one big slot and is judged by its own markup. Of two boxes
+    that promise the same, the earlier is the article. Null HTML, or a page without an article, gives
+    the empty text. A very long page is read whole by one task. Repeated rows and null ids are all
+    returned. Other columns are ignored, and an empty table gives an empty result.
     """
-    outlines = _outlines(pages)
-    templates = store(_templates(outlines) if templates is None else templates)
-    parts = store(_parts_by_shape(outlines, templates))
-    n_tokens = F.array_size(F.flatten("classes.tokens")) + F.array_size("containers")
+    parsed = _parsed(pages)
+    templates = store(_templates(parsed) if templates is None else templates)
+    parts = store(_parts_by_layout(parsed, templates))
+    n_tokens = F.array_size(F.flatten("classes.tokens")) + F.array_size("boxes")
     (most_tokens,) = parts.agg(F.max(n_tokens)).first()
 
-    @F.arrow_udf("long")
-    def shape_of(htmls: pa.Array) -> pa.Array:
-        return pa.array([_shape(page_tokens(html.as_py())) for html in htmls], pa.int64())
-
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        for keys, htmls, *fields in batches:
-            for some in arrays.text_slices(htmls, _BYTES_AT_ONCE):
+        for keys, outlines, *fields in batches:
+            for some in arrays.text_slices(outlines, _BYTES_AT_ONCE):
                 known, texts = {}, []
                 for row, key in enumerate(keys[some].to_pylist(), some.start):
                     if key not in known:
-                        known[key] = _Template(*[field[row].as_py() for field in fields])
-                    texts.append(known[key].main_text(page_tokens(htmls[row].as_py())))
+                        known[key] = Template(*[field[row].as_py() for field in fields])
+                    texts.append(known[key].main_text(page_tokens(outlines[row].as_py())))
                 yield pa.array(texts, pa.string())
 
-    # Reading the shape from the page again spares shuffling all HTML to meet the outlines.
-    rows = _by_host(pages).withColumn("key", F.xxhash64("host", shape_of("html")))
-    rows = look_up(rows, parts, "key", "n_rows", 64 * (most_tokens or 1))
-    text = extract("key", "html", "classes", "containers", "usual_yield")
+    rows = parsed.select("page_id", "url", *_TEMPLATE, "outline")
+    rows = look_up(rows, parts, _TEMPLATE, "n_rows", 64 * (most_tokens or 1))
+    text = extract(F.xxhash64(*_TEMPLATE), "outline", "classes", "boxes")
     return rows.select("page_id", "url", text.alias("text"))
 
 
-def _by_host(pages: DataFrame) -> DataFrame:
-    name = url_parts()["host"]
-    host = F.when(name != "", F.xxhash64(name)).otherwise(0)
-    return pages.select("page_id", "url", host.alias("host"), valid_text("html").alias("html"))
-
-
-def _layout(tokens: list[Token]) -> int:
-    return _hash_of({token.element.container.role for token in tokens})
-
+def _parsed(pages: DataFrame) -> DataFrame:
+    """Each row's ``outline``, its ``layout`` and ``tags`` of boxes, and its tokens as arrays.
 
-def _shape(tokens: list[Token]) -> int:
-    """Pages of one layout with the same set of tags need the same parts of a template."""
-    return _hash_of({token.element.role for token in tokens}, _layout(tokens))
-
-
-def _hash_of(roles: set[int], seed: int = 0) -> int:
-    return xxhash.xxh3_64_intdigest(np.array(sorted(roles), "<i8").tobytes(), seed) >> 1
-
-
-def _outlines(pages: DataFrame) -> DataFrame:
-    """A row for each distinct page of a host, with its ``n_rows`` and its tokens as arrays."""
-    rows = _by_host(pages).where("host != 0").withColumn("page", F.xxhash64("html"))
-    fields = [f"{name} long" for name in _PAGE] + [f"{name} array<long>" for name in _OCCURRENCE]
-    read = rows.select("host", "page", "html").mapInArrow(_occurrences, ", ".join(fields))
-    tokens = [F.first(name).alias(name) for name in _OCCURRENCE]
-    return store(read.groupBy(*_PAGE).agg(F.count("*").alias("n_rows"), *tokens))
+    This is the only step that reads HTML. A page without a host is its own.
+    """
+    name, html = url_parts()["host"], valid_text("html")
+    rows = pages.select("page_id", "url", html.alias("html"), F.xxhash64(html).alias("page"))
+    rows = rows.withColumn("host", F.when(name != "", F.xxhash64(name)).otherwise(F.col("page")))
+    lists = [f"{name} array<long>" for name in ("tags", *_OCCURRENCE)]
+    carried = rows.drop("html").schema.toNullable().toDDL()
+    schema = ", ".join([carried, "outline string", "layout long", *lists])
+    return store(rows.mapInArrow(_parse, schema), compression="zstd")
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for some in arrays.text_slices(batch["html"], _BYTES_AT_ONCE):
-            pages, rows, offsets = [], [], [0]
-            for host, page, html in zip(*batch[some].to_pydict().values()):
-                tokens = page_tokens(html)
+            outlines = [page_outline(html) for html in batch["html"][some].to_pylist()]
+            rows, offsets, tags = [], [0], []
+            for tokens in map(page_tokens, outlines):
                 counts = Counter(token.key for token in tokens)
-                for at, (key, element, text, weight) in enumerate(tokens):
-                    if count := counts.pop(key, 0):
-                        rows.append((key, count, at, element.container.role, weight, not text))
-                pages.append((host, page, _layout(tokens), _shape(tokens)))
+                for at, token in enumerate(tokens):
+                    if count := counts.pop(token.key, 0):
+                        box = token.element.box.role
+                        rows.append((token.key, count, at, box, token.weight, token.is_paragraph()))
+                tags.append(np.array(sorted({token.element.box.role for token in tokens}), "<i8"))
                 offsets.append(len(rows))
+            layouts = [xxhash.xxh3_64_intdigest(roles.tobytes()) >> 1 for roles in tags]
             lists = [pa.ListArray.from_arrays(offsets, one) for one in np.array(rows, np.int64).T]
-            columns = [*np.array(pages, np.int64).T, *lists]
-            yield pa.record_batch(dict(zip(_PAGE + _OCCURRENCE, columns)))
+            carried = batch[some].drop_columns(["html"])
+            yield pa.record_batch(
+                dict(zip(carried.schema.names, carried.columns))
+                | {"outline": outlines, "layout": layouts, "tags": tags}
+                | dict(zip(_OCCURRENCE, lists))
+            )
 
 
-def _token_counts(outlines: DataFrame) -> DataFrame:
-    """Each token's occurrences on the whole host, and in each layout that can prove a template."""
+def _token_counts(parsed: DataFrame) -> DataFrame:
+    """Each token's occurrences on the distinct pages of each layout, and of the whole host."""
 
     def summed(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_TEMPLATE, "token").agg(
             *[F.sum(name).alias(name) for name in ("support", "total", "vector")],
             F.min("page").alias("page"),
             F.min_by("position", "page").alias("position"),
-            *[F.max(name).alias(name) for name in ("container", "weight", "is_tag")],
+            *[F.max(name).alias(name) for name in ("box", "weight", "is_paragraph")],
         )
 
-    occurrences = outlines.select(*_TEMPLATE, "page", F.inline(F.arrays_zip(*_OCCURRENCE)))
+    distinct = parsed.select(*_TEMPLATE, "page", *_OCCURRENCE).dropDuplicates(["host", "page"])
+    occurrences = distinct.select(*_TEMPLATE, "page", F.inline(F.arrays_zip(*_OCCURRENCE)))
     terms = {"support": F.lit(1), "total": F.col("count"), "vector": F.hash("page", "count")}
     by_layout = store(summed(occurrences.withColumns(terms)))
-    by_host = store(summed(by_layout.withColumn("layout", F.lit(_WHOLE_HOST).cast("long"))))
-
-    sizes = by_layout.groupBy(*_TEMPLATE).agg(
-        F.max("support").alias("n_pages"),
-        F.sum("weight").alias("distinct_text"),
-        F.sum(F.col("weight") * F.col("support")).alias("text"),
-    )
-    new_text = F.col("distinct_text") - F.col("text") / F.col("n_pages")
-    proven = store(
-        sizes.where(F.col("n_pages") >= _PAGES_TO_PROVE_PARAGRAPH)
-        .where(new_text > _NEW_TEXT_OF_NEAR_COPIES * F.col("text"))
-        .select(*_TEMPLATE, "n_pages")
-    )
-    own = look_up(by_layout, proven, _TEMPLATE, "n_pages").dropna(subset="n_pages")
-    return by_host.unionByName(own.drop("n_pages"))
+    by_host = store(summed(by_layout.withColumn("layout", F.lit(WHOLE_HOST).cast("long"))))
+    return by_layout.unionByName(by_host)
 
 
-def _templates(outlines: DataFrame) -> DataFrame:
-    tokens = _token_counts(outlines)
+def _templates(parsed: DataFrame) -> DataFrame:
+    tokens, is_box = _token_counts(parsed), F.col("token") == F.col("box")
     classes = (
         tokens.where("support > 1")
         .groupBy(*_TEMPLATE, "support", "total", "vector")
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "token")))["token"].alias("tokens"),
-            # A page has all tokens of a class or none, so one start tag is enough to find it by.
-            F.max(F.when(F.col("is_tag") == 1, F.col("token"))).alias("tag"),
-        )
-        .dropna(subset="tag")
-    )
-    n_instances = F.max(F.when(F.col("token") == F.col("container"), F.col("total")))
-    containers = store(
-        tokens.groupBy(*_TEMPLATE, F.col("container").alias("tag"))
-        .agg(
-            F.max("support").alias("support"),
-            F.sum("weight").alias("text"),
-            (F.sum("weight") / n_instances).alias("yield"),
+            # A page has all tokens of a class or none, so one box is enough to find it by.
+            F.max(F.when(is_box, F.col("token"))).alias("tag"),
         )
-        .where("support > 1")
-        .dropna(subset="yield")
     )
-    usual = F.max(F.struct("text", "yield"))["yield"].alias("usual_yield")
-    whole_hosts = containers.where(F.col("layout") == _WHOLE_HOST).groupBy("host")
-    hosts = store(whole_hosts.agg(usual, F.max("support").alias("n_pages")))
-    parts = store(
-        classes.unionByName(containers, allowMissingColumns=True).select(
-            *_TEMPLATE, "tag", "support", "tokens", "yield"
-        )
-    )
-    return look_up(parts, hosts, "host", "n_pages").drop("n_pages")
-
-
-def _parts_by_shape(outlines: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``classes`` and ``containers`` for each ``key``, which is a shape on a host."""
-    tags = F.filter("token", lambda token, at: (token >= 0) & (F.get("is_tag", at) == 1))
-    shapes = store(
-        outlines.groupBy(*_TEMPLATE, F.xxhash64("host", "shape").alias("key")).agg(
-            F.sum("n_rows").alias("n_rows"), F.first(tags).alias("tags")
-        )
+    repeated_text = F.sum(F.col("weight") * (F.col("support") - 1))
+    boxes = tokens.groupBy(*_TEMPLATE, F.col("box").alias("tag")).agg(
+        F.max(F.when(is_box, F.col("support"))).alias("support"),
+        (F.sum("weight") + REPEAT_WEIGHT * repeated_text).alias("text"),
+        F.sum("is_paragraph").alias("paragraphs"),
+        F.bool_or(is_box & (F.col("total") > F.col("support"))).alias("repeats"),
     )
-    known = templates.groupBy(*_TEMPLATE).agg(F.max("support").alias("n_pages"))
-    layout = F.when(F.col("n_pages").isNull(), _WHOLE_HOST).otherwise(F.col("layout"))
-    wanted = look_up(shapes, known, _TEMPLATE, "n_pages").select(
-        "key", "n_rows", "host", layout.alias("layout"), F.explode("tags").alias("tag")
+    parts = classes.unionByName(boxes, allowMissingColumns=True)
+    supported = parts.where("support > 1 AND tag IS NOT NULL")
+    return supported.select(*_TEMPLATE, "tag", "support", "tokens", *_YIELD)
+
+
+def _parts_by_layout(parsed: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``classes`` and ``boxes`` for the pages of each layout, and how many ``n_rows`` it has."""
+    layouts = parsed.groupBy(*_TEMPLATE, "tags").agg(F.count("*").alias("n_rows"))
+    proven = templates.groupBy(*_TEMPLATE).agg(F.max("layout").alias("source"))
+    wanted = store(
+        layouts.join(proven, _TEMPLATE, "left")
+        .fillna(WHOLE_HOST, ["source"])
+        .select(*_TEMPLATE, "n_rows", "source", F.explode("tags").alias("tag"))
     )
 
-    def listed(field: str) -> Column:
-        return F.collect_list(F.when(F.col(field).isNotNull(), F.struct("tag", "support", field)))
+    def listed(*fields: str) -> Column:
+        part = F.struct("tag", "support", *fields)
+        return F.collect_list(F.when(F.col(fields[0]).isNotNull(), part))
 
-    return (
-        sharded_join(wanted, templates, [*_TEMPLATE, "tag"], ["key"])
-        .groupBy("key", "n_rows", "usual_yield")
-        .agg(listed("tokens").alias("classes"), listed("yield").alias("containers"))
+    parts = templates.withColumnRenamed("layout", "source")
+    found = sharded_join(wanted, parts, ["host", "source", "tag"], ["layout"], "left")
+    return found.groupBy(*_TEMPLATE, "n_rows").agg(
+        listed("tokens").alias("classes"), listed(*_YIELD).alias("boxes")
     )
-
-
-class _Template:
-    """A page's classes, the most widespread and largest first, and its containers' yields."""
-
-    def __init__(
-        self,
-        classes: list[dict] | None,
-        containers: list[dict] | None,
-        usual_yield: float | None = None,
-    ):
-        self.classes = [_Class(found["support"], found["tokens"]) for found in classes or ()]
-        self.classes.sort(key=lambda found: (-found.n_pages, -len(found.tokens), found.tokens))
-        self.class_of = {key: i for i, found in enumerate(self.classes) for key in found.tokens}
-        self.yields = {found["tag"]: found["yield"] for found in containers or ()}
-        self.pages_with = {found["tag"]: found["support"] for found in containers or ()}
-        self.usual_yield = usual_yield or 0
-
-    def main_text(self, tokens: list[Token]) -> str:
-        """The blocks in the page's main slots and its headline, without the template's wording."""
-        blocks = self._fit(tokens)
-        if not (body := self._main_container(blocks)):
-            return ""
-        shown = [b for b in blocks if not b.element.furniture or b.element.furniture.holds(body)]
-        inside = _article_elements(tokens, body)
-        own = self._without_template([b for b in shown if b.element in inside], body)
-        if not any(block.element.name == "h1" for block in own):
-            start = max(body.first_token, own[0].element.first_token if own else 0)
-            above = [block for block in blocks if block.element.last_token < start]
-            own[:0] = self._headline(above, tokens, body)
-        return "\n".join(block.text for block in own)
-
-    def _headline(self, above: list[_Block], tokens: list[Token], body: Element) -> list[_Block]:
-        """The last top heading above the text. In a header it must be a slot, not a site's name."""
-        fixed = {token.element for token in tokens if token.text and token.key in self.class_of}
-
-        def is_headline(element: Element) -> bool:
-            if not element.furniture or element.furniture.holds(body):
-                return True
-            is_slot = element.role in self.class_of and element not in fixed
-            return is_slot and "header" in element.furniture.kind.split()
-
-        headings = [b for b in above if b.element.name == "h1" and not b.wording]
-        headings = [block for block in headings if is_headline(block.element)]
-        return [block for block in headings if block.element is headings[-1].element]
-
-    def _fit(self, tokens: list[Token]) -> list[_Block]:
-        """Nest the valid classes into the page.
-
-        A class is valid if its tokens come in its order each time round, and each such instance
-        lies within one slot of the classes before it. It then divides that slot further.
-        """
-        positions = defaultdict(list)
-        for position, token in enumerate(tokens):
-            if token.key in self.class_of:
-                positions[self.class_of[token.key]].append(position)
-        slots, owners = [-1] * len(tokens), {}
-        for number, found in sorted(positions.items()):
-            keys = self.classes[number].tokens
-            instances = [found[at : at + len(keys)] for at in range(0, len(found), len(keys))]
-            if [tokens[at].key for at in found] != keys * len(instances):
-                continue
-            if all(slots[at] == slots[instance[0]] for instance in instances for at in instance):
-                owners |= dict.fromkeys(found, self.classes[number])
-                for start, end in chain.from_iterable(map(pairwise, instances)):
-                    slots[start:end] = [start if s == slots[end] else s for s in slots[start:end]]
-        return [_Block(*token[1:], owners.get(at)) for at, token in enumerate(tokens) if token.text]
-
-    def _main_container(self, blocks: list[_Block]) -> Element | None:
-        """Of the containers with a filled slot, the one that yields most on this host or page."""
-        weights = Counter()
-        for block in blocks:
-            weights[block.element.container] += block.weight
-        articles = Counter(one.role for one in {b.element.article for b in blocks} if one)
-
-        def promise(container: Element) -> tuple[float, int]:
-            is_declared = container.article and articles[container.article.role] == 1
-            expected = self.yields.get(container.role, weights[container])
-            return (expected + 1) * (_ARTICLE_BONUS if is_declared else 1), weights[container]
-
-        def containers(some: Iterable[_Block]) -> Iterator[Element]:
-            for element in (block.element for block in some):
-                yield element.container
-                if element.is_one_block():
-                    # Other pages of the host may show that it is a paragraph, or more than one.
-                    readings = (element, element.parent.container)
-                    yield from (one for one in readings if one.role in self.yields)
-
-        plain = [block for block in blocks if not block.element.furniture]
-        filled = (b for b in plain if b.element.article or b.weight and not b.wording)
-        if best := max(containers(filled), key=promise, default=None):
-            return best
-        # Among copies the article passes for wording, and a wrapper's name can pass for furniture.
-        usual = max(containers(plain or blocks), key=promise, default=None)
-        most = max([self.usual_yield, *self.yields.values()])
-        return usual if usual and self.yields.get(usual.role, 0) > most / 2 else None
-
-    def _without_template(self, blocks: list[_Block], body: Element) -> list[_Block]:
-        """Drop the wording that enough pages prove, the boxes it captions, and boxes of links."""
-        varying = {block.element.role for block in blocks if not block.wording}
-        # Only pages with the same body count, so that the host's other layouts cannot outvote them.
-        n_alike = self.pages_with.get(body.role) or max(self.pages_with.values(), default=1)
-
-        def is_proven(block: _Block) -> bool:
-            n_pages = block.wording.n_pages if block.wording else 0
-            share = n_pages / n_alike
-            if block.element.role in varying or block.element.name == "h1":
-                return n_pages >= _PAGES_TO_PROVE_PARAGRAPH and share > 0.5
-            is_apart = block.element.container is not body or share > 0.5
-            return n_pages >= _PAGES_TO_PROVE_CAPTION and is_apart
-
-        captioned = set()
-        if sum(b.weight for b in blocks if is_proven(b)) <= self.yields.get(body.role, 0):
-            captioned = {block.element.container for block in blocks if is_proven(block)}
-            blocks = [block for block in blocks if not is_proven(block)]
-        boxes = {block.element.container for block in blocks}
-        kept = {block.element.container for block in blocks if block.weight} - captioned
-        kept |= {box for box in boxes if box.role == body.role or box.holds(body)}
-        return [block for block in blocks if block.element.container in kept]
-
-
-def _article_elements(tokens: list[Token], body: Element) -> set[Element]:
-    """What lies in the body or its like, and the running text around it in the same article."""
-    inside, around = set(), set()
-    for key, element, _, _ in tokens:
-        is_same_article = element.article is body.article
-        if element.parent in inside or key == body.role and is_same_article:
-            inside.add(element)
-        elif body.article and is_same_article and element.container.holds(body):
-            around.add(element)
-    return inside | around

@@ -1,7 +1,8 @@
 """A web page as a sequence of tags and text blocks, each named after its role in the page.
 
-A role is the path of block elements that leads to a token, with their classes and ids. The same
-part of a template therefore has the same key on every page, and other uses of a tag have others.
+HTML is parsed once, into an *outline*: a line for each block element's start and end and for each
+block of visible text. A role is the path of block elements that leads to a token, with their classes
+and ids. The same part of a template therefore has the same key on every page.
 """
 
 import re
@@ -12,56 +13,73 @@ import xxhash
 
 from panelsmith.functions import markup
 
+PARAGRAPH_CHARS = 60
+
 # HTML elements that belong to running text, those that never hold an article, and the other blocks.
-_PROSE = set(
-    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol "
-    "p pre summary table tbody tfoot th thead tr ul".split()
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | set(
+    "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary "
+    "table tbody tfoot th thead tr ul".split()
 )
 _FURNITURE = set(
     "aside audio button canvas dialog fieldset footer form header iframe menu nav noscript object "
     "select svg template textarea title video".split()
 )
-_BLOCKS = _PROSE | _FURNITURE | set("article body br center div hr html main section td".split())
-
-# Words by which a class, an id or an ARIA role commonly declares page furniture.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu nav navbar "
-    "navigation newsletter notice popup promo related replies share sidebar social sponsor "
-    "sponsored subscribe".split()
+_BLOCKS = PROSE | _FURNITURE | set("article body br center div hr html main section td".split())
+
+# Words by which a class, an id or an ARIA role commonly names adverts or other page furniture, and
+# words that say nothing about a box's content.
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | set(
+    "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
+    "cookies footer header masthead menu nav navbar navigation newsletter notice popup related "
+    "replies share sidebar social subscribe".split()
+)
+_EMPTY_WORDS = set(
+    "area articles bar block box buttons container content links list posts section slot widget "
+    "wrap wrapper".split()
 )
-_LAYOUT_FLAG = re.compile(r"\b(?:has|with|no)[-_]\S*")
+# A class such as "has-sidebar" or "tag-cookies" describes the page, not the element.
+_PAGE_FLAG = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
 # A number tells "col3" from "col9", but in "post-4711" it belongs to one page only.
 _LAYOUT_NUMBER = re.compile(r"(?<=[a-zA-Z])[0-9]{1,3}(?![0-9])")
 # The attribute "hidden", but not that word in the value of another attribute.
 _HIDDEN = re.compile(r"""(?:[^"']|"[^"]*+"|'[^']*+')*?\shidden(?![^\s=/])""", re.I)
 
+# What an element's markup hints at. It is furniture by its tag, by the last telling word of a name
+# ("user-comments"), or only by some other word ("social-history").
+DECLARED, NAMED, MENTIONED, _PLAIN = "!", "?", "~", "<"
+_END = ">"
+
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block element, with the nearest ``container``, ``article`` and ``furniture`` around it.
+    """A block element. Its ``kind`` is its name with the words of its class and id.
 
-    It can be any of them itself. Its ``kind`` is its name with the words of its class and id.
+    Around it lie the nearest ``box`` (an element that is no running text), ``article``, declared
+    ``furniture`` and ``suspect`` with a name like furniture. It can be any of them itself.
     """
 
     name: str
     kind: str
+    hint: str
     role: int
+    first_token: int = 0
+    last_token: int = 0
+    n_unnamed_children: int = 0
     parent: "Element | None" = None
-    container: "Element | None" = None
+    box: "Element | None" = None
     article: "Element | None" = None
     furniture: "Element | None" = None
-    n_unnamed_children: int = 0
-    first_token: int = 0
-    last_token: int = 0
+    suspect: "Element | None" = None
 
     def holds(self, other: "Element") -> bool:
         """Whether the other element is this one or lies within it."""
         return self.first_token <= other.first_token <= self.last_token
 
-    def is_one_block(self) -> bool:
-        """Whether this is a ``div`` that could stand for a paragraph."""
-        return self.name == "div" and self.last_token == self.first_token + 2
+    def is_page(self) -> bool:
+        """Whether this element is the whole page."""
+        return self.name in ("", "html", "body")
 
 
 class Token(NamedTuple):
@@ -72,86 +90,123 @@ class Token(NamedTuple):
     text: str = ""
     weight: int = 0
 
+    def is_paragraph(self) -> bool:
+        """Whether this is text that is longer than a label and no heading."""
+        return self.weight >= PARAGRAPH_CHARS and self.element.name not in HEADINGS
 
-def page_tokens(page: str) -> list[Token]:
-    """The visible tokens of a page. Every element is closed, and a start tag's key is its role."""
-    root = Element("", "", 0)
-    root.container = root
-    found, element, pieces, n_linked, in_link = [Token(0, root)], root, [], 0, False
-    n_open = dict.fromkeys(_BLOCKS, 0)
+
+def page_outline(page: str) -> str:
+    """The block structure and visible text of a page, in which every element is closed."""
+    lines, opened, pieces = [], [""], []
+    n_open, n_linked, in_link = dict.fromkeys(_BLOCKS, 0), 0, False
+    # An inline element that is hidden or an advert, its like ones within, and the blocks around it.
+    muted, n_muted, muted_depth = "", 0, 0
 
     def end_block() -> None:
         nonlocal n_linked
         if text := markup.plain_text(pieces):
-            key = _key(element.role + 1, text)
-            found.append(Token(key, element, text, max(0, len(text) - n_linked)))
+            lines.append(f"{max(0, len(text) - n_linked)} {text}")
         pieces.clear()
         n_linked = 0
 
     def close() -> str:
-        nonlocal element
-        closed, element = element, element.parent
-        closed.last_token = len(found)
-        found.append(Token(~closed.role, closed))
-        n_open[closed.name] -= 1
-        _note_paragraphs(found[closed.first_token - 1].element, closed)
-        return closed.name
+        nonlocal n_muted
+        n_muted *= len(opened) > muted_depth
+        lines.append(_END)
+        n_open[opened[-1]] -= 1
+        return opened.pop()
 
     for tag, attributes, text in markup.visible_tokens(page):
         name = tag.lstrip("/")
-        if name == "a":
-            in_link = tag == "a"
-        elif name in _BLOCKS:
+        if name in _BLOCKS:
             if pieces:
                 end_block()
             if tag != name:
                 while n_open[name] and close() != name:
                     pass
             elif name not in markup.VOID:
-                while element.name == "p" or name in markup.ENDED_BY.get(element.name, ()):
+                while opened[-1] == "p" or name in markup.ENDED_BY.get(opened[-1], ()):
                     close()
-                element = _open(element, name, attributes, len(found))
-                found.append(Token(element.role, element))
+                lines.append(_start_line(name, attributes))
+                opened.append(name)
                 n_open[name] += 1
-        if text:
+        elif n_muted:
+            n_muted += (tag == muted) - (tag == f"/{muted}")
+        elif attributes and tag == name and name not in markup.VOID and _is_mute(attributes):
+            muted, n_muted, muted_depth = name, 1, len(opened)
+        elif name == "a":
+            in_link = tag == "a"
+        if text and not n_muted:
             pieces.append(text)
             n_linked += in_link * len(text)
     end_block()
-    while element is not root:
-        close()
-    root.last_token = len(found)
-    return [*found, Token(~0, root)]
-
-
-def _open(parent: Element, name: str, attributes: str, position: int) -> Element:
-    words = []
-    if attributes:
-        names = [markup.attribute(attributes, field) for field in ("class", "id", "role")]
-        words = re.findall("[a-z]+", _LAYOUT_FLAG.sub("", " ".join(names).lower()))
-        words += _LAYOUT_NUMBER.findall(names[0])
-    kind = label = " ".join([name, *words])
+    return "\n".join(lines + [_END] * len(opened))
+
+
+def page_tokens(outline: str) -> list[Token]:
+    """The tokens of an outline. A start tag's key is its role, and an end tag's is negative."""
+    element = Element("", "", _PLAIN, 0)
+    element.box = element
+    tokens = [Token(0, element)]
+    for line in outline.split("\n"):
+        if line == _END:
+            element.last_token = len(tokens)
+            tokens.append(Token(~element.role, element))
+            # An unnamed division with one block of text is a paragraph, unless it divides the page.
+            if element.kind == "div" and element.last_token == element.first_token + 2:
+                element.box = element if element.parent.is_page() else element.parent.box
+            element = element.parent
+        elif line[0].isdigit():
+            weight, _, text = line.partition(" ")
+            tokens.append(Token(_key(element.role + 1, text), element, text, int(weight)))
+        else:
+            element = _open(element, line[0], line[1:], len(tokens))
+            tokens.append(Token(element.role, element))
+    return tokens
+
+
+def _names(attributes: str) -> list[list[str]]:
+    """The words of each class, id and ARIA role."""
+    values = " ".join(markup.attribute(attributes, field) for field in ("class", "id", "role"))
+    return [re.findall("[a-z]+", name) for name in _PAGE_FLAG.sub("", values.lower()).split()]
+
+
+def _is_mute(attributes: str) -> bool:
+    if not re.search("class|id", attributes, re.I):
+        return False
+    return bool(_HIDDEN.match(attributes)) or not all(map(_ADVERT_WORDS.isdisjoint, _names(attributes)))
+
+
+def _start_line(name: str, attributes: str) -> str:
+    hint = DECLARED if name in _FURNITURE else _PLAIN
+    if not attributes:
+        return hint + name
+    names = _names(attributes)
+    words = [word for one in names for word in one]
+    if name in ("html", "body", "main") or hint == DECLARED:
+        pass
+    elif _HIDDEN.match(attributes):
+        hint = DECLARED
+    elif name != "article" and name not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words):
+        telling = ([word for word in one if word not in _EMPTY_WORDS] for one in names)
+        hint = NAMED if any(one and one[-1] in _FURNITURE_WORDS for one in telling) else MENTIONED
+    numbers = _LAYOUT_NUMBER.findall(markup.attribute(attributes, "class"))
+    return hint + " ".join([name, *words, *numbers])
+
+
+def _open(parent: Element, hint: str, kind: str, position: int) -> Element:
+    name, label = kind.partition(" ")[0], kind
     if kind in ("div", "td"):
         # Without a name, only its place tells such an element from its siblings.
         parent.n_unnamed_children += 1
         label = f"{name} {parent.n_unnamed_children}"
-    element = Element(name, kind, _key(parent.role, label), parent, first_token=position)
-    element.container = parent.container if name in _PROSE or kind == "section" else element
+    element = Element(name, kind, hint, _key(parent.role, label), position, parent=parent)
+    element.box = parent.box if name in PROSE or kind == "section" else element
     element.article = element if name == "article" else parent.article
-    if name not in ("html", "body", "main"):
-        declared = name in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
-        declared = declared or attributes and _HIDDEN.match(attributes)
-        # A headline counts as the article's even if it stands in the article's own header.
-        outer = parent.article if name == "h1" and parent.article else parent
-        element.furniture = element if declared else outer.furniture
+    element.furniture = element if hint == DECLARED else parent.furniture
+    element.suspect = element if hint in (NAMED, MENTIONED) else parent.suspect
     return element
 
 
-def _note_paragraphs(before: Element, closed: Element) -> None:
-    """Like neighbours of one block each are paragraphs, unless they divide the page itself."""
-    if closed.is_one_block() and before.is_one_block() and before.kind == closed.kind:
-        if closed.parent.name not in ("body", "html", ""):
-            before.container = closed.container = closed.parent.container
-
-
 def _key(context: int, text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode(), context) >> 1

@@ -1,12 +1,21 @@
 """Spark idioms that the corpus operators share."""
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
+_n_writers: Counter[SparkSession] = Counter()
+_former_settings: dict[SparkSession, str] = {}
+
 
 def text_bytes(column: str = "text") -> Column:
     """A text as UTF-8 bytes. A null is empty."""
@@ -18,15 +27,28 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column), F.lit("")))
 
 
-def store(rows: DataFrame) -> DataFrame:
+def store(rows: DataFrame, **options: str) -> DataFrame:
     """Write rows to the shared folder, and free the shuffle files that led to them at once."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+    with shuffles_freed(rows.sparkSession):
+        return materialize(rows, **options)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have writes remove their shuffle files. The last thread to leave puts the setting back."""
+    with _lock:
+        if not _n_writers[spark]:
+            _former_settings[spark] = spark.conf.get(_SHUFFLE_CLEANUP)
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        _n_writers[spark] += 1
     try:
-        return materialize(rows)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            _n_writers[spark] -= 1
+            if not _n_writers[spark]:
+                del _n_writers[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _former_settings.pop(spark))
 
 
 def in_tasks(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:

@@ -2,16 +2,18 @@
 
 import html
 import re
+from collections import Counter, defaultdict
 from itertools import product
 
 from hypothesis import given
 from hypothesis import strategies as st
 
 from panelsmith.llm import queries
-from panelsmith.llm.html_extraction import _Template, deduce_templates, extract_main_text
-from panelsmith.llm.page_tokens import page_tokens
+from panelsmith.llm.html_extraction import WHOLE_HOST, deduce_templates, extract_main_text
+from panelsmith.llm.page_template import Template
+from panelsmith.llm.page_tokens import page_outline, page_tokens
 from tests.llm.corpus import prose, table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, executed_plan, rows_of
 
 PAGE = "page_id long, url string, html string"
 
@@ -21,6 +23,10 @@ def extracted(spark, pages: list[tuple[str, str]]) -> list[str]:
     return [text for _, text in sorted(rows_of(extract_main_text(rows), "page_id", "text"))]
 
 
+def without_template(page: str) -> str:
+    return Template().main_text(page_tokens(page_outline(page)))
+
+
 def article(seed: int) -> list[str]:
     """A headline and paragraphs. Some articles are tiny, and half share a paragraph."""
     paragraphs = [prose(100 * seed + i, 40) for i in range(seed % 4)] or [prose(seed, 2)]
@@ -57,10 +63,103 @@ def test_template_finds_the_article_where_markup_gives_no_hint(spark, as_if_larg
     pages = [(f"http://s{i % 3}.test/{i}", unlabelled_page(i, a)) for i, a in enumerate(articles)]
     expected = ["\n".join(blocks) for blocks in articles]
     assert extracted(spark, pages) == expected
-    alone = [_Template(None, None).main_text(page_tokens(page)) for _, page in pages]
+    alone = [without_template(page) for _, page in pages]
     assert not set(alone) & set(expected)
 
 
+def test_generated_pages_need_neither_their_semantic_tags_nor_their_class_names(spark, data_root):
+    pages, expected = [], []
+    for _, url, page in rows_of(queries.read_table(spark, str(data_root / "sf0.1"), "pages")):
+        neutral = re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+        pages.append((url, neutral))
+        expected.append(without_template(page))
+    assert extracted(spark, pages) == expected
+    assert [without_template(page) for _, page in pages] != expected
+
+
+def test_classes_are_the_tokens_with_equal_occurrence_vectors(spark):
+    pages = [unlabelled_page(n, article(n)) for n in range(1, 16)]
+    tokens = [page_tokens(page_outline(page)) for page in pages]
+    counts = [Counter(token.key for token in page) for page in tokens]
+    boxes = {token.element.box.role for page in tokens for token in page}
+    by_vector = defaultdict(set)
+    for key in set().union(*counts):
+        by_vector[tuple(count[key] for count in counts)].add(key)
+    classes = [(sum(map(bool, vector)), keys) for vector, keys in by_vector.items()]
+    expected = sorted((n, sorted(keys)) for n, keys in classes if n > 1 and keys & boxes)
+
+    rows = table(spark, [(0, "http://a.test/", page) for page in pages + pages[:4]], PAGE)
+    found = deduce_templates(rows).where(f"layout = {WHOLE_HOST} AND tokens IS NOT NULL")
+    assert len(expected) > 1
+    assert sorted((n, sorted(keys)) for n, keys in rows_of(found, "support", "tokens")) == expected
+
+
+def test_a_minority_layout_is_right_with_any_number_of_pages(spark):
+    crowd = "<body><div>Shop</div><div>Offers</div><div><p>{}</div></body>"
+    recipe = "<body><div><h1>{}</h1><h2>Ingredients</h2><p>{}<h2>Method</h2><p>{}</div>"
+    swapped = "<body><div><p>{}</div><div>Offers</div><div><p>{}</div><div>Bye</div></body>"
+    cases = []
+    for n_pages in (2, 3, 9, 10):
+        own = [(crowd.format(prose(n, 120)), [prose(n, 120)]) for n in range(200)]
+        for n in range(1, n_pages + 1):
+            title, first, second = prose(-n, 4), prose(n + 300, 20), prose(n + 400, 50)
+            own += [
+                (unlabelled_page(5 * n + 1, article(n)), article(n)),
+                (recipe.format(title, first, second), [title, "Ingredients", first, "Method", second]),
+                (swapped.format(second, first), [second]),
+            ]
+        cases += [(f"http://h{n_pages}.test/", *case) for case in own]
+    assert extracted(spark, [case[:2] for case in cases]) == ["\n".join(case[2]) for case in cases]
+
+
+def test_the_whole_article_is_returned_and_nothing_else(spark):
+    """In each frame, what stands in square brackets is the article."""
+    frames = {
+        "sections": "<article><h1>[{t}]</h1><section id=intro><h2>[Intro]</h2><p>[{a}]</section>"
+        "<section id=results><p>[{b}]</section><section id=outlook><p>[{c}]</section></article>",
+        "bare-sections": "<div>{x}</div><section id=a><p>[{a}]</section><section id=b><p>[{b}]",
+        "lead": "<article><h1>[{t}]</h1><div class=lead>[{a}]</div><div class=text><p>[{b}]<p>[{c}]",
+        "head": "<div class=a><h1>[{t}]</h1><p>[{a}]</div><div class=b><p>[{b}]<p>[{c}]</div><p>{x}",
+        "parts": "<div><h1>[{t}]</h1><div class=a><p>[{a}]<p>[{b}]</div><div class=b><p>[{c}]</div>",
+        "blocks": "<article><h1>[{t}]</h1><div class=l>[{a}]</div><div class=p><p>[{b}]</div>"
+        "<div class=p><p>[{c}]</div></article>",
+        "topic": "<article><h1>[{t}]</h1><p>[{b}]<section id=social-history><p>[{a}]</section>",
+        "cookies": "<article><section id=cookies><p>[{a}]</section><section id=cakes><p>[{b}]",
+        "heading": "<article><h1>[{t}]</h1><p>[{a}]<h2 class=section-header>[{u}]</h2><p>[{b}]",
+        "fixed": "<article><h1>[{t}]</h1><p>[{a}]<h4>[Method]</h4><p>[{b}]<p>Share this</article>",
+        "cell": "<article><h1>[{t}]</h1><p>[{b}]<table><tr><th>[Name]<th>[Site]<tr><td>[{u}]"
+        "<td><a href=/>[{t}]</a></table></article>",
+        "tagged": "<div>{x}</div><article class='post {tag}'><h1>[{t}]</h1><p>[{a}]</article>",
+        "inline": "<article><h1>[{t}]</h1><p>[{a}]<span hidden>{u}<span>!</span></span>"
+        "<ins class=ad>{x}</ins><p>[{b}]</article>",
+        "signed": "<div><h1>[{t}]</h1><p>[{a}]</div><div><div><div>{u}</div><p>{y}<p>{x}</div>"
+        "<div><div>{u}</div><p>{z}</div></div>",
+        "records": "<div><h1>[{t}]</h1><p>[{a}]</div><div class=x><div class=c><p>{y}</div>"
+        "<div class=c><p>{z}</div></div>",
+        "flat": "<div class=a><h1>[{t}]</h1><p>[{a}]<p>[{c}]</div><div class=b><p>{y}<p>{z}</div>",
+        "inner": "<article><h1>[{t}]</h1><div class=a><p>[{a}]<p>[{c}]</div><div class=b>"
+        "<h3>{n} replies</h3><div class=c><p>{y}</div><div class=c><p>{z}</div></div></article>",
+    }
+    pages, expected = [], []
+    for (host, frame), n in product(frames.items(), range(30)):
+        sizes = {"t": 4, "u": 2, "a": 25, "b": 60, "c": 30, "x": 15, "y": 200, "z": 150}
+        texts = {name: prose(100 * n + ord(name), size) for name, size in sizes.items()}
+        page = frame.format(n=n, tag="" if n else "tag-cookies", **texts)
+        pages.append((f"http://{host}.test/{n}", re.sub(r"[][]", "", page)))
+        expected.append((pages[-1][0], "\n".join(re.findall(r"\[(.*?)]", page))))
+    assert [(url, text) for (url, _), text in zip(pages, extracted(spark, pages))] == expected
+
+
+def test_pages_of_many_layouts_are_parsed_once_and_no_html_is_shuffled(spark, as_if_large):
+    rows = [(n, f"http://h{n % 5}.test/", f"<div class=a{n % 3}>{prose(n, 9)}") for n in range(30)]
+    plan = executed_plan(extract_main_text(table(spark, rows, PAGE)))
+    assert "SortMergeJoin" in plan and "html#" not in plan
+
+
+def test_of_equally_promising_boxes_the_earlier_is_the_article():
+    assert without_template("<div class=a>one</div><div class=b>two</div>") == "one"
+
+
 def test_a_layout_on_two_percent_of_a_host_keeps_its_template(spark, as_if_large):
     crowds = {
         "named": "<body><div class=top>Shop</div><div class=item><p>{}</div></body>",
@@ -158,7 +257,7 @@ def test_hidden_boxes_and_media_fallbacks_are_no_text():
         "<article><p title='a hidden cost'>One</p><div class=x hidden>Saved!</div>"
         "<video>No player</video><details><summary>Two</summary>Three</details></article>"
     )
-    assert _Template(None, None).main_text(page_tokens(page)) == "One\nTwo\nThree"
+    assert without_template(page) == "One\nTwo\nThree"
 
 
 def test_a_host_of_copies_keeps_its_article(spark):
@@ -196,17 +295,20 @@ def test_odd_rows_and_a_page_without_siblings(spark):
 
 
 def test_classes_out_of_order_or_across_slots_are_no_template():
-    tokens = page_tokens("<div>a<br>b<br>c<br>d<br>e</div><div>f</div>")
+    tokens = page_tokens(page_outline("<div>a<br>b<br>c<br>d<br>e</div><div>f</div>"))
     key = {token.text: token.key for token in tokens}
     tags = [token.key for token in tokens if not token.text]
     lists = [tags, [key["a"], key["b"]], [key["d"], key["c"]], [key["e"], key["f"]]]
-    template = _Template([{"support": 9, "share": 1.0, "tokens": keys} for keys in lists], [])
-    assert [block.text for block in template._fit(tokens) if block.wording] == ["a", "b"]
+    template = Template([{"support": 9, "tokens": keys} for keys in lists])
+    assert [tokens[at].text for at in sorted(template.wording(tokens))] == ["a", "b"]
 
 
-FRAGMENTS = "<p> </p> <div> </div> <article> </article> <h1> <li> <td> <a> <nav> <br> x < &".split()
+FRAGMENTS = [
+    *"<p> </p> <div> </div> <article> </article> <h1> </h1> <li> <td> <a> <nav> <br> x < &".split(),
+    *["<section id=ad>", "</section>", "<header>", "<form>", "<i hidden>", "</i>", "long " * 15],
+]
 
 
 @given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
 def test_any_markup_can_be_read(page):
-    assert "\n\n" not in _Template(None, None).main_text(page_tokens(page))
+    assert "\n\n" not in without_template(page)
