@@ -3,16 +3,29 @@
 The first pass sets two bits of one 64-bit word for each text and notes which bits were set more
 than once. The second pass probes those bits: a text that misses one is certainly unique and passes
 straight through, and only the others are shuffled and grouped by SHA-256.
+
+The repeated bits go to the tasks as dense bitmaps of bounded size. The first pass also notes which
+input files set each word, so the filter is cut into *slices*, each for some of the files. However
+many slices there are, the second pass reads each file once and moves no unique text.
 """
 
+import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.llm import arrays
 from panelsmith.llm.tables import store, text_bytes
+from panelsmith.operators.frames import stack
 from panelsmith.operators.skew import look_up
 
-MAX_BROADCAST_WORDS = 4_000_000
+SLICE_WORDS = 4_000_000
+
 _ROWS_PER_WORD = 2
+_N_FILE_GROUPS = 1 << 16
+# A word has few repeated bits, so several can share a word of a slice without filling it.
+_FOLD = 2
+_BLOCK_WORDS = 16
 
 COPY_GROUPS_SQL = """
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
@@ -23,15 +36,16 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
-def copy_groups(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
+def copy_groups(docs: DataFrame, slice_words: int = SLICE_WORDS) -> DataFrame:
     """For each row: ``doc_id, keep_id, group_size, kept, text_sha256``.
 
     Of identical texts the one with the largest ``doc_id`` is kept. A null text is empty. A repeated
-    row counts, and is returned, each time. A null id is smaller than any other. Other columns are
-    ignored, and an empty table gives an empty result.
+    row counts, and is returned, each time. A null id is smaller than any other. A very long text
+    is hashed whole. Other columns are ignored, and an empty table gives an empty result.
+    ``slice_words`` bounds each broadcast; results do not depend on it.
     """
     digests = store(docs.select("doc_id", F.sha2(text_bytes(), 256).alias("text_sha256")))
-    unique, suspects = _sift(digests, F.col("text_sha256"), max_broadcast_words)
+    unique, suspects = _sift(digests, F.col("text_sha256"), slice_words)
     groups = suspects.groupBy("text_sha256").agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
     )
@@ -46,39 +60,69 @@ def copy_groups(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS)
     )
 
 
-def drop_exact_copies(docs: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, slice_words: int = SLICE_WORDS) -> DataFrame:
     """One whole row for each distinct text, chosen as in ``copy_groups``.
 
-    A repeated row stays once. All columns are kept, whatever their names.
+    Null and empty texts are one text. A repeated row stays once. All columns are kept, whatever
+    their names, and an empty table stays empty.
     """
-    rows = docs.select(F.struct("*").alias("row"))
-    text = text_bytes("row.text")
-    unique, suspects = _sift(rows, text, max_broadcast_words)
+    unique, suspects = _sift(docs, text_bytes(), slice_words)
+    rows = suspects.select(F.struct("*").alias("row"))
     rank = F.struct(F.col("row.doc_id"), F.xxhash64(F.col("row").cast("string")))
-    chosen = suspects.groupBy(F.sha2(text, 256)).agg(F.max_by("row", rank).alias("row"))
-    return unique.union(chosen.select("row")).select("row.*")
+    copies = rows.groupBy(F.sha2(text_bytes("row.text"), 256))
+    return unique.union(copies.agg(F.max_by("row", rank).alias("row")).select("row.*"))
 
 
-def _sift(rows: DataFrame, key: Column, max_broadcast_words: int) -> tuple[DataFrame, DataFrame]:
+def _sift(rows: DataFrame, key: Column, slice_words: int) -> tuple[DataFrame, DataFrame]:
     """The rows whose key is certainly unique, and those whose key may be repeated."""
-    n_words = rows.count() // _ROWS_PER_WORD + 1
-    hashed = rows.withColumn("hash", F.xxhash64(key)).withColumns(
+    n_words, key_hash = rows.count() // _ROWS_PER_WORD + 1, F.xxhash64(key)
+    group = F.pmod(_place(rows, key_hash), F.lit(_N_FILE_GROUPS)).alias("group")
+    hashed = rows.select(F.struct("*").alias("row"), key_hash.alias("hash"), group).withColumns(
         {
             "word": F.shiftrightunsigned("hash", 12) % n_words,
             "bits": F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(hash >> 6 & 63))"),
         }
     )
-    bloom = store(_bits_set_again(hashed))
-    if bloom.count() <= max_broadcast_words:
-        probed = hashed.join(F.broadcast(bloom), "word", "left")
-    else:
-        probed = look_up(hashed, bloom, "word", "n_set")
-    suspect = F.col("again").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
-    return probed.where(~suspect).select(rows.columns), probed.where(suspect).select(rows.columns)
+    bloom = store(_bits_set_again(hashed).sortWithinPartitions("group"))
+    sizes = np.zeros(_N_FILE_GROUPS, np.int64)
+    for number, size in bloom.groupBy("group").count().collect():
+        sizes[number] = size
+
+    def probed(groups: slice) -> DataFrame:
+        in_slice = F.col("group").between(groups.start, groups.stop - 1)
+        n_blocks = min(slice_words, int(sizes[groups].sum()) // _FOLD) // _BLOCK_WORDS + 1
+        return _probed(hashed.where(in_slice), bloom.where(in_slice), n_blocks)
+
+    *earlier, last = arrays.slices(sizes, _FOLD * slice_words)
+    # Each slice is done with before the next is broadcast.
+    marked = stack([*(store(probed(groups)) for groups in earlier), probed(last)])
+    return marked.where("NOT suspect").select("row.*"), marked.where("suspect").select("row.*")
+
+
+def _place(rows: DataFrame, key_hash: Column) -> Column:
+    """A hash of each row's file. Rows that come from no files are sliced by their key instead."""
+    try:
+        return F.xxhash64(rows.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return key_hash
+
+
+def _probed(hashed: DataFrame, bloom: DataFrame, n_blocks: int) -> DataFrame:
+    """Each ``row`` and whether it is a ``suspect``, by words of the filter folded into a bitmap."""
+    place = {
+        "block": F.expr(f"word div {_BLOCK_WORDS} % {n_blocks}"),
+        "lane": (F.col("word") % _BLOCK_WORDS).cast("int"),
+    }
+    lanes = [F.when(F.col("lane") == n, F.col("again")).otherwise(0) for n in range(_BLOCK_WORDS)]
+    blocks = bloom.withColumns(place).groupBy("block")
+    bitmap = blocks.agg(F.array(*map(F.bit_or, lanes)).alias("words"))
+    suspect = F.get("words", "lane").bitwiseAND(F.col("bits")).eqNullSafe(F.col("bits"))
+    met = hashed.withColumns(place).join(F.broadcast(bitmap), "block", "left")
+    return met.select("row", suspect.alias("suspect"))
 
 
 def _bits_set_again(hashed: DataFrame) -> DataFrame:
-    """The filter's words that have bits which several rows may have set, with those bits.
+    """The words with bits that several rows may have set, once for each ``group`` that set them.
 
     OR and XOR combine before the shuffle, and together show the bits set an even number of times.
     If counting those twice explains all settings, they are exactly the repeated ones. Otherwise
@@ -88,7 +132,9 @@ def _bits_set_again(hashed: DataFrame) -> DataFrame:
         F.bit_or("bits").alias("seen"),
         F.bit_or("bits").bitwiseXOR(F.bit_xor("bits")).alias("even"),
         F.sum(F.bit_count("bits")).alias("n_set"),
+        F.collect_set("group").alias("groups"),
     )
     explained = F.bit_count("seen") + F.bit_count("even") == F.col("n_set")
     again = F.when(explained, F.col("even")).otherwise(F.col("seen"))
-    return words.select("word", again.alias("again"), "n_set").where("again != 0")
+    repeated = words.withColumn("again", again).where("again != 0")
+    return repeated.select("word", "again", F.explode("groups").alias("group"))
