@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm import arrays
 from panelsmith.llm.tables import valid_text
-from panelsmith.llm.training import Adam, Sample, balanced_sample
+from panelsmith.llm.training import MAX_LABELS, Adam, Sample, balanced_sample
 from panelsmith.llm.words import Spelling, Words, split_words
 
 UNDETERMINED = "und"
@@ -116,25 +116,35 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_bytes: int = MAX_TRAINING_BYTES
+    docs: DataFrame,
+    max_docs: int = MAX_TRAINING_DOCS,
+    max_bytes: int = MAX_TRAINING_BYTES,
+    max_languages: int = MAX_LABELS,
 ) -> LanguageModel:
-    """Fit the field on a bounded sample of the documents whose ``lang`` is not null."""
+    """Fit the field on a bounded sample of the documents whose ``lang`` is not null.
+
+    Each language takes about a megabyte while fitting. More than ``max_languages`` are an error.
+    """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
-    return fit(balanced_sample(docs, labels, max_docs, max_bytes))
+    return fit(balanced_sample(docs, labels, max_docs, max_bytes, max_languages))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: ``doc_id``, ``lang_pred`` and as ``score`` that language's share of the words.
 
     A text that is null or has no letter is ``und`` with a score of 0. A tie goes to the first name
-    in the alphabet. Repeated rows and null ids are treated like any other. Other columns are
-    ignored, and an empty table gives an empty result.
+    in the alphabet. A very long text is one chain, read whole. Repeated rows and null ids are
+    treated like any other. Other columns are ignored, and an empty table gives an empty result.
     """
     return _apply(docs, model, LanguageModel.identify, "lang_pred string, score double")
 
 
 def label_words(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """For each row: ``doc_id``, its ``words`` with a letter, lowered, and their ``languages``."""
+    """For each row: ``doc_id``, its ``words`` with a letter, lowered, and their ``languages``.
+
+    A text that is null or has no letter gives two empty lists. All other cases are as in
+    ``identify_languages``.
+    """
     return _apply(docs, model, LanguageModel.label, "words array<string>, languages array<string>")
 
 

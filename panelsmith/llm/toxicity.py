@@ -117,11 +117,15 @@ class ToxicityModel:
         has_words = np.diff(words.bounds) > 0
         if self.weights is None or not has_words.any():
             return has_words * self.toxic_share
-        features = _Features.of(words.vocabulary)
-        inputs = self.inputs(features, self.evidence.take(features.slots))
+        inputs = self.word_inputs(words.vocabulary)
         logits, _, _ = _worst_windows(self.weights, inputs, words.ids, words.bounds)
         return has_words * gru.sigmoid(logits.astype(np.float64))
 
+    def word_inputs(self, words: pa.Array) -> np.ndarray:
+        """The network's input vector for each word."""
+        features = _Features.of(words)
+        return self.inputs(features, self.evidence.take(features.slots))
+
     def inputs(self, features: _Features, evidence: np.ndarray) -> np.ndarray:
         """The network's input vector for each word, given the evidence at each of its slots."""
         words = features.at_whole_words(features.slots)
@@ -174,7 +178,11 @@ def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, with all their columns."""
+    """The rows that score below the threshold, with all their columns, whatever their names.
+
+    A null text, or one without words, stays. A very long text goes if any of its windows is toxic.
+    Repeated rows all stay or all go, and an empty table stays empty.
+    """
     return docs.where(toxicity(model, valid_text()) < threshold)
 
 

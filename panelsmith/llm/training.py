@@ -1,5 +1,6 @@
 """What the classifiers share: a bounded training sample and an optimiser."""
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.llm.tables import store, valid_text
 
-MAX_CLASSES = 256
+MAX_LABELS = 256
 
 
 class Sample(NamedTuple):
@@ -20,12 +21,16 @@ class Sample(NamedTuple):
     class_sizes: dict
 
 
-def balanced_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> Sample:
+def balanced_sample(
+    docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int, max_labels: int = MAX_LABELS
+) -> Sample:
     """At most ``max_docs`` whole texts of at most ``max_bytes`` together, for the fitting process.
 
     ``labels`` has ``doc_id`` and ``label``. Nulls in either are ignored, and of several labels for
-    one id the greatest counts. Classes get equal shares as far as they can fill them, and no text
-    may take over a 64th of the bytes. The same tables always give the same sample in one order.
+    one id the greatest counts. Labels get equal shares of both bounds as far as they can fill them.
+    A text of any length is taken while bytes are left; if they run short, each label gives up its
+    longest first. The same tables always give the same sample in one order. More than
+    ``max_labels`` different labels are an error.
     """
     labelled = store(
         labels.dropna(subset=["doc_id", "label"])
@@ -33,9 +38,9 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
         .agg(F.max("label").alias("label"))
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
-    class_sizes = dict(labelled.groupBy("label").count().take(MAX_CLASSES + 1))
-    if len(class_sizes) > MAX_CLASSES:
-        raise ValueError(f"There are more than {MAX_CLASSES} different labels")
+    class_sizes = dict(labelled.groupBy("label").count().take(max_labels + 1))
+    if len(class_sizes) > max_labels:
+        raise ValueError(f"There are more than {max_labels} different labels")
     if not class_sizes:
         return Sample(pa.array([], pa.string()), [], {})
 
@@ -49,18 +54,28 @@ def balanced_sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes
         .groupBy("draw", "doc_id", "label")
         .agg(F.max("text").alias("text"))
     )
-    room, left_out = max_bytes, []
-    for _, doc_id, size in sorted(texts.select("draw", "doc_id", F.octet_length("text")).collect()):
-        if size <= min(room, max_bytes // 64):
-            room -= size
-        else:
-            left_out.append(doc_id)
+    sized = texts.select(F.octet_length("text"), "draw", "doc_id", "label").collect()
+    left_out = _beyond_budget(sized, max_bytes)
     too_long = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(left_out, "int64")}))
     table = texts.join(F.broadcast(too_long), "doc_id", "left_anti").toArrow()
     table = table.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
     return Sample(table["text"].combine_chunks(), table["label"].to_pylist(), class_sizes)
 
 
+def _beyond_budget(sized: list[tuple], max_bytes: int) -> list[int]:
+    """The ids of the texts that do not fit, if each label gets one and then all grow in step."""
+    used, turns, left_out = Counter(), [], []
+    for size, _, doc_id, label in sorted(sized):
+        turns.append((used[label] > 0, used[label] + size, doc_id, size))
+        used[label] += size
+    for *_, doc_id, size in sorted(turns):
+        if size <= max_bytes:
+            max_bytes -= size
+        else:
+            left_out.append(doc_id)
+    return left_out
+
+
 class Adam:
     """The Adam optimiser, which changes a set of named arrays in place."""
 

@@ -10,6 +10,11 @@ from panelsmith.llm import arrays
 
 # Lowers A-Z, and turns every other ASCII byte but a letter or digit into a space.
 _FOLD = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
+_PUNCTUATION = r"\pP"
+# Scripts that are written without spaces, in units of about the length of their words.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}ー]{1,2}|[\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]{1,4}"
+)
 
 
 class Words(NamedTuple):
@@ -38,10 +43,14 @@ def split_at_spaces(texts: pa.Array) -> Words:
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Lower-case words, which lie between white space and ASCII punctuation."""
+    """Lower-case words between white space and punctuation. Unspaced scripts give short units."""
     data, bounds = arrays.byte_view(texts)
     folded = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8)
-    lists = pc.utf8_split_whitespace(arrays.binary_array(folded, bounds).cast(pa.string()))
+    spaced = arrays.binary_array(folded, bounds).cast(pa.string())
+    # The letters from U+00C0 to U+033F, the usual ones beyond ASCII, need no further look.
+    if ((folded == 0xC2) | (folded > 0xCC)).any():
+        spaced = pc.replace_substring_regex(spaced, f"{_PUNCTUATION}|({_UNSPACED})", r" \1 ")
+    lists = pc.utf8_split_whitespace(spaced)
     encoded = lists.flatten().dictionary_encode()
     vocabulary = pc.utf8_lower(encoded.dictionary)
     words = Words(vocabulary, encoded.indices.to_numpy(), lists.offsets.to_numpy())

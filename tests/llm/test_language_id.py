@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -35,6 +36,45 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert found[0] == pytest.approx(marginals) and found[1] == pytest.approx(pairs)
 
 
+def test_prediction_equals_enumerating_the_labellings_of_a_short_text(model):
+    texts = ["ne", "ta ne", "ka ne zu", "ne ta ши ne", "zu ta lo ne по"]
+    for text, name, score in zip(texts, *model.identify(pa.array(texts)).values()):
+        scores = model.word_scores(language_id._Features.of(pa.array(text.split())))
+        paths = np.array(list(product(range(3), repeat=len(scores))))
+        logs = scores[np.arange(len(scores)), paths].sum(axis=1)
+        chances = np.exp(logs + model.weights["transitions"][paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        shares = [(paths == label).mean(axis=1) @ chances / chances.sum() for label in range(3)]
+        assert name.as_py() == model.languages[np.argmax(shares)]
+        assert score.as_py() == pytest.approx(max(shares), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_first_name(model):
+    blind = replace(model, weights={name: 0 * array for name, array in model.weights.items()})
+    found = blind.identify(pa.array(["дапо ши"]))
+    assert (found["lang_pred"][0].as_py(), found["score"][0].as_py()) == ("aa", pytest.approx(1 / 3))
+
+
+def test_unspaced_text_is_not_outvoted_by_a_few_spaced_words():
+    def unspaced(seed: int, n_words: int) -> str:
+        return prose(seed, n_words, "的 一 是 不 了 人 我 在 有 他 。").replace(" ", "")
+
+    texts = [make(seed, 60) for seed in range(30) for make in (unspaced, prose)]
+    learned = language_id.fit(Sample(pa.array(texts), ["zh", "aa"] * 30, {}))
+    found = learned.identify(pa.array([f"{unspaced(99, 400)} kalo mine suta", "«kalo»—mine 的一"]))
+    assert found["lang_pred"].to_pylist() == ["zh", "aa"] and found["score"][0].as_py() > 0.98
+    assert learned.label(pa.array(["«Kalo»—的一是。不"]))["words"].to_pylist() == [
+        ["kalo", "的一", "是", "不"]
+    ]
+
+
+def test_a_language_with_only_very_long_texts_is_learned(spark):
+    rows = [(i, prose(i, 40, SYLLABLES["aa"]), "aa") for i in range(200)]
+    rows += [(i, prose(i, 35_000, SYLLABLES["bb"]), "bb") for i in range(200, 212)]
+    docs = table(spark, rows, "doc_id long, text string, lang string")
+    found = language_id.identify_languages(docs, language_id.train(docs))
+    assert_rows(found.drop("score"), [(i, lang) for i, _, lang in rows])
+
+
 def test_query_is_accurate_on_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     found = queries.document_languages(spark, folder).where("held_out AND lang_pred != 'und'")

@@ -42,6 +42,36 @@ def test_gradients_equal_finite_differences():
             assert slope == pytest.approx(gradient[index], abs=1e-5)
 
 
+def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
+    """The worst window's score, with a word at a time in each direction."""
+    weights, n, words = model.weights, model.weights["recurrent"].shape[-1], text.split()
+    inputs = model.word_inputs(pa.array(words))
+
+    def states(window: np.ndarray, way: int) -> np.ndarray:
+        found = [np.zeros(n)]
+        for word in window:
+            fed = weights["input"][way] @ word + weights["bias"][way, :, 0]
+            recalled = weights["recurrent"][way] @ found[-1]
+            update, reset = np.split(1 / (1 + np.exp(-fed[n:] - recalled[n:])), 2)
+            found.append((1 - update) * found[-1] + update * np.tanh(fed[:n] + reset * recalled[:n]))
+        return np.array(found[1:])
+
+    last, logits = max(0, len(words) - toxicity.WINDOW_WORDS), []
+    for start in [*range(0, last, toxicity.WINDOW_STRIDE), last]:
+        window = inputs[start : start + toxicity.WINDOW_WORDS]
+        both = np.hstack([states(window, 0), states(window[::-1], 1)[::-1]])
+        attention = np.exp(np.tanh(both @ weights["key"].T) @ weights["query"])
+        logits.append(attention @ both @ weights["output"] / attention.sum() + weights["offset"][0])
+    return 1 / (1 + np.exp(-max(logits)))
+
+
+def test_scores_equal_those_of_a_plain_window_by_window_reader(model):
+    texts = [prose(2000 + n, n) for n in (1, 2, 63, 64, 65, 112, 113, 300)]
+    texts += [with_insults(text, seed) for seed, text in enumerate(texts)]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.score(pa.array(texts)) == pytest.approx(expected, rel=1e-3)
+
+
 def test_query_is_accurate_on_held_out_labels(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder)
@@ -107,3 +137,12 @@ def test_sample_is_bounded_balanced_and_repeatable(spark):
     assert len(sample.texts) == 100 and 30 < sum(sample.labels) < 70
     assert sample.class_sizes == {True: 200, False: 1800}
     assert sample == balanced_sample(docs.repartition(5), labels.union(labels), 200, 1000)
+
+
+def test_each_label_gets_its_share_of_the_bytes_however_long_its_texts(spark):
+    sizes = {**dict.fromkeys(range(100), 10), 100: 200, 101: 250, 102: 300, 103: 5000}
+    docs = documents(spark, [(i, "x" * size) for i, size in sizes.items()])
+    labels = docs.selectExpr("doc_id", "doc_id >= 100 AS label")
+    for max_bytes, long, n_short in [(1000, [200, 250], 55), (10_000, [200, 250, 300, 5000], 100)]:
+        taken = balanced_sample(docs, labels, 200, max_bytes).texts.to_pylist()
+        assert sorted(map(len, taken)) == [10] * n_short + long
