@@ -6,18 +6,21 @@ their cells in a grid of that width on the leading principal axes. Two intervals
 are skipped if their bounding boxes are further apart, and split and joined recursively if not.
 Spark does the recursion down to blocks, and a task does the rest. What it cannot skip it screens by
 the distance on somewhat more axes, and only what passes is compared in full. The result is exact.
+
+A vector's length is one more coordinate, the first, on which different lengths lie far apart. One
+join therefore serves any mixture of lengths.
 """
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelsmith.llm.arrays import bounds_of
 from panelsmith.llm.components import Forest, with_component_ids
 from panelsmith.llm.tables import in_tasks, store
 from panelsmith.operators.skew import look_up
@@ -35,6 +38,8 @@ _SMALLEST_BLOCK_ROWS = 8 * _LEAF_ROWS
 _PAIRS_PER_TASK = 4
 # On axes with this many squared epsilons of variance, hardly any unrelated pair looks close.
 _SCREENED_VARIANCE = 4
+# Further than any two unit vectors can be from each other.
+_LENGTH_STEP = 4
 _LINKS = "node long, other long, n_links long"
 
 NEAR_COPY_GROUPS_SQL = f"""
@@ -82,12 +87,7 @@ def near_copy_groups(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    joins = [
-        _join(points.where(F.size("vector") == length), length, threshold, block_values)
-        for length, n_points in points.groupBy(F.size("vector")).count().collect()
-        if n_points > 1
-    ]
-    links = store(reduce(DataFrame.union, joins, empty_table(vectors.sparkSession, _LINKS)))
+    links = store(_join(points, threshold, block_values))
     counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     labelled = with_component_ids(points.drop("vector"), links).join(counts, "node", "left")
     grouped = store(labelled.where("n_rows > 1 OR n_links > 0"))
@@ -107,23 +107,47 @@ def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
 
 
-def _join(points: DataFrame, length: int, threshold: float, block_values: int) -> DataFrame:
-    """Links that span the clusters of vectors of one length, with partial counts of all links."""
+def _join(points: DataFrame, threshold: float, block_values: int) -> DataFrame:
+    """Links that span the clusters of vectors, with partial counts of all links."""
+    (usual_length,) = points.agg(F.mode(F.size("vector"), deterministic=True)).first()
+    if usual_length is None:
+        return empty_table(points.sparkSession, _LINKS)
     epsilon = math.sqrt(max(0, 2 - 2 * threshold)) + 1e-6
-    axes = _principal_axes(points, _SCREENED_VARIANCE * epsilon**2)
-    ordered, n_points = _in_grid_order(points, axes[:, :_N_AXES], epsilon)
-    # A block is sent once per partner, so blocks are as large as they can be with all cores busy.
-    n_blocks = math.isqrt(4 * points.sparkSession.sparkContext.defaultParallelism)
-    share = max(_SMALLEST_BLOCK_ROWS, math.ceil(n_points / n_blocks))
-    block_rows = max(1, min(share, block_values // length))
-    ordered = ordered.withColumn("block", F.expr(f"position div {block_rows}"))
-    pairs = _close_blocks(ordered, (n_points - 1) // block_rows, min(length, _N_AXES), epsilon)
-
-    point = F.struct("position", "node", "n_rows", "vector")
+    n_coordinates = min(usual_length, _MAX_COORDINATES_FOR_AXES)
+    axes = _principal_axes(points, n_coordinates, _SCREENED_VARIANCE * epsilon**2)
+    grid_axes = axes[:, :_N_AXES]
+    ordered, last_block = _in_blocks(_in_grid_order(points, grid_axes, epsilon), block_values)
+    pairs = _close_blocks(ordered, last_block, 1 + grid_axes.shape[1], epsilon)
+
+    def join_blocks(pair: pa.Table) -> pa.Table:
+        sides = [block.values for block in pair.sort_by("block")["points"]]
+        parts = [{n: side.take(rows) for n, rows in _by_length(side.field("vector"))} for side in sides]
+        joins = [
+            _BlockJoin([part[length] for part in parts], axes, threshold, epsilon).run()
+            for length in parts[0].keys() & parts[-1].keys()
+        ]
+        none = pa.table(dict.fromkeys(["node", "other", "n_links"], pa.array([], pa.int64())))
+        return pa.concat_tables([none, *joins])
+
+    point = F.struct("serial", "node", "n_rows", "vector")
     blocks = ordered.groupBy("block").agg(F.sort_array(F.collect_list(point)).alias("points"))
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("a", "b"))))
     tasks = in_tasks(sides.join(blocks, "block"), pairs.count() // _PAIRS_PER_TASK, "a", "b")
-    return tasks.applyInArrow(lambda pair: _BlockJoin(pair, axes, threshold, epsilon).run(), _LINKS)
+    return tasks.applyInArrow(join_blocks, _LINKS)
+
+
+def _by_length(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Each length among some vectors, and the rows that have it."""
+    lengths = vectors.value_lengths().to_numpy()
+    return ((length, np.flatnonzero(lengths == length)) for length in np.unique(lengths).tolist())
+
+
+def _units(vectors: pa.Array, n_coordinates: int) -> np.ndarray:
+    """The leading coordinates of the unit vectors, with zeros where a vector is too short."""
+    units = np.zeros((len(vectors), n_coordinates))
+    for length, rows in _by_length(vectors):
+        units[rows, :length] = np.divide(*_scaled(vectors.take(rows)))[:, :n_coordinates]
+    return units
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
@@ -137,7 +161,7 @@ def _scaled(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _principal_axes(points: DataFrame, variance: float) -> np.ndarray:
+def _principal_axes(points: DataFrame, n_coordinates: int, variance: float) -> np.ndarray:
     """The directions in which all unit vectors vary most, as orthonormal columns.
 
     There are enough of them for the grid, and to hold the given variance if the vectors have it.
@@ -146,7 +170,7 @@ def _principal_axes(points: DataFrame, variance: float) -> np.ndarray:
     def add_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = 0
         for batch in batches:
-            units = np.divide(*_scaled(batch["vector"]))[:, :_MAX_COORDINATES_FOR_AXES]
+            units = _units(batch["vector"], n_coordinates)
             with_ones = np.column_stack([np.ones(len(units)), units])
             moments = moments + with_ones.T @ with_ones
         if np.ndim(moments):
@@ -166,23 +190,40 @@ def _principal_axes(points: DataFrame, variance: float) -> np.ndarray:
     return axes[:, ::-1][:, : max(_N_AXES, n_needed)].copy()
 
 
-def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float) -> tuple[DataFrame, int]:
-    """The points with their ``place`` on the axes and ``position`` in grid order, and how many."""
+def _in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float) -> DataFrame:
+    """The points with their ``place`` by length and on the axes, and a ``serial`` in grid order."""
 
     @F.arrow_udf("array<double>")
     def project(vectors: pa.Array) -> pa.Array:
-        return pa.array(list(np.divide(*_scaled(vectors))[:, : len(axes)] @ axes))
+        lengths = _LENGTH_STEP * vectors.value_lengths().to_numpy().astype(float)
+        return pa.array(list(np.column_stack([lengths, _units(vectors, len(axes)) @ axes])))
 
     placed = points.select("node", "n_rows", "vector", project("vector").alias("place"))
-    cell = F.transform("place", lambda x: F.floor(x / epsilon))
+    ordered = placed.orderBy(F.transform("place", lambda x: F.floor(x / epsilon)), "place", "node")
+    return store(ordered.withColumn("serial", F.monotonically_increasing_id()))
+
+
+def _in_blocks(ordered: DataFrame, block_values: int) -> tuple[DataFrame, int]:
+    """Cut the sequence into consecutive blocks, and return the number of the last as well.
+
+    Lengths up to the same power of two are one ``band``, whose blocks have equally many rows.
+    """
+    spark, band = ordered.sparkSession, F.ceil(F.log2(F.size("vector")))
     # The upper bits of a serial number are those of its sorted part, the lower 33 count within it.
-    ordered = placed.orderBy(cell, "place", "node")
-    ordered = store(ordered.withColumn("serial", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn("part", F.shiftright("serial", 33))
-    parts, sizes = np.array(sorted(ordered.groupBy("part").count().collect())).T
-    shifts = pa.table({"part": parts, "shift": bounds_of(sizes)[:-1] - (parts << 33)})
-    ordered = ordered.join(F.broadcast(points.sparkSession.createDataFrame(shifts)), "part")
-    return ordered.withColumn("position", F.col("serial") + F.col("shift")), int(sizes.sum())
+    ordered = ordered.withColumns({"band": band, "part": F.shiftright("serial", 33)})
+    stretches = sorted(ordered.groupBy("band", "part").agg(F.min("serial"), F.count("*")).collect())
+    # A block is sent once per partner, so blocks are as large as they can be with all cores busy.
+    n_wanted, cuts, n_blocks = math.isqrt(4 * spark.sparkContext.defaultParallelism), [], 0
+    for band, parts in groupby(stretches, itemgetter(0)):
+        _, numbers, serials, sizes = zip(*parts)
+        share = max(_SMALLEST_BLOCK_ROWS, math.ceil(sum(sizes) / n_wanted))
+        block_rows = max(1, min(share, block_values >> band))
+        starts = accumulate(sizes, initial=n_blocks * block_rows)
+        cuts += [(band, n, at - s, block_rows) for n, s, at in zip(numbers, serials, starts)]
+        n_blocks += math.ceil(sum(sizes) / block_rows)
+    table = pa.table(list(zip(*cuts)), names=["band", "part", "shift", "block_rows"])
+    placed = ordered.join(F.broadcast(spark.createDataFrame(table)), ["band", "part"])
+    return placed.withColumn("block", F.expr("(serial + shift) div block_rows")), n_blocks - 1
 
 
 def _close_blocks(ordered: DataFrame, last_block: int, n_axes: int, epsilon: float) -> DataFrame:
@@ -210,15 +251,14 @@ def _close_blocks(ordered: DataFrame, last_block: int, n_axes: int, epsilon: flo
 
 
 class _BlockJoin:
-    """The join of a block with a later one, or with itself."""
+    """The join of a block's points of one length with a later block's, or with themselves."""
 
-    def __init__(self, blocks: pa.Table, axes: np.ndarray, threshold: float, epsilon: float):
-        lists = blocks.sort_by("block")["points"].combine_chunks()
-        points = lists.flatten()
-        self.sides = slice(0, len(lists[0])), slice(len(points) - len(lists[-1]), len(points))
+    def __init__(self, blocks: list[pa.Array], axes: np.ndarray, threshold: float, epsilon: float):
+        points = pa.concat_arrays(blocks)
+        self.sides = slice(0, len(blocks[0])), slice(len(points) - len(blocks[-1]), len(points))
         self.nodes, self.n_rows = (points.field(name).to_numpy() for name in ("node", "n_rows"))
         self.vectors, self.norms = _scaled(points.field("vector"))
-        places = self.vectors[:, : len(axes)] @ axes / self.norms
+        places = self.vectors[:, : len(axes)] @ axes[: self.vectors.shape[1]] / self.norms
         self.places = places[:, :_N_AXES].T.copy()
         # The product of a left and a right row is half the squared distance of their places.
         halves, ones = (places**2).sum(axis=1) / 2, np.ones(len(points))

@@ -1,10 +1,11 @@
 import math
+from itertools import combinations
 
 import duckdb
 import numpy as np
 
 from panelsmith.llm import embedding_dedup, queries
-from tests.llm.corpus import table
+from tests.llm.corpus import smallest_reachable, table
 from tests.support import assert_rows, assert_same_table, rows_of
 
 
@@ -32,6 +33,27 @@ def test_join_finds_every_link_across_blocks_and_within_them(spark):
         assert_same_table(embedding_dedup.near_copy_groups(vectors, 0.95, block_values), expected)
 
 
+def test_any_mixture_of_lengths_takes_one_join_and_equals_all_pairs(spark, monkeypatch):
+    rng, n_joins, join = np.random.default_rng(2), [], embedding_dedup._join
+    monkeypatch.setattr(embedding_dedup, "_join", lambda *given: n_joins.append(1) or join(*given))
+    lengths = rng.choice([1, 2, 3, 4, 4, 4, 5, 7, 8, 9, 40], 300)
+    values = [1 + 0.25 * rng.normal(size=length) for length in lengths]
+    links = [
+        (i, j)
+        for (i, a), (j, b) in combinations(enumerate(values), 2)
+        if len(a) == len(b) and a @ b >= 0.95 * np.linalg.norm(a) * np.linalg.norm(b)
+    ]
+    components = smallest_reachable(list(range(len(values))), links)
+    n_links = np.bincount(np.ravel(links), minlength=len(values)).tolist()
+    rows = [(i, vector.tolist()) for i, vector in enumerate(values)]
+    vectors = table(spark, rows, "vec_id long, embedding array<double>")
+    assert_rows(
+        embedding_dedup.near_copy_groups(vectors, block_values=200),
+        [(i, n_links[i], root, root == i) for i, root in enumerate(components)],
+    )
+    assert n_joins == [1]
+
+
 def test_screening_on_few_axes_loses_no_link_at_the_threshold(spark):
     rng = np.random.default_rng(1)
     values = []
@@ -43,7 +65,7 @@ def test_screening_on_few_axes_loses_no_link_at_the_threshold(spark):
         values += [base, cosine * base + math.sqrt(1 - cosine**2) * aside]
     rows = [(i, vector.tolist()) for i, vector in enumerate(values)]
     vectors = table(spark, rows, "vec_id long, embedding array<double>")
-    axes = embedding_dedup._principal_axes(vectors.selectExpr("embedding AS vector"), variance=0.4)
+    axes = embedding_dedup._principal_axes(vectors.selectExpr("embedding AS vector"), 96, 0.4)
     expected = defined_by_sql(vectors)
     assert axes.shape[1] < 16 and sum(expected["n_links"].to_pylist()) == 400
     assert_same_table(embedding_dedup.near_copy_groups(vectors), expected)
