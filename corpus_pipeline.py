@@ -1,33 +1,53 @@
 """From raw documents to packed training sequences.
 
-Each stage takes what the one before it kept. All but the last return the columns they were given.
+Each stage takes what the one before it kept. All but the last return the columns they were given,
+whatever their names, and every stage turns an empty table into an empty one.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelsmith.llm import exact_dedup, simhash, substring_dedup, toxicity
-from panelsmith.llm.queries import pack_documents, read_table
-from panelsmith.llm.tables import store
+from panelsmith.llm import exact_dedup, packing, simhash, substring_dedup, toxicity
+from panelsmith.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
+from panelsmith.llm.tables import shuffles_freed
+from panelsmith.scratch import materialized
+from panelsmith.sources.releases import Output
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's ``labels``, and drop the documents that the model rejects."""
+    """Learn from the folder's ``labels``, and drop the documents that the model rejects.
+
+    Null and empty texts stay. A very long text goes if any part of it is toxic. Repeated rows all
+    stay or all go.
+    """
     return toxicity.drop_toxic(docs, toxicity.train(docs, read_table(spark, sf_dir, "labels")))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, however long, keep the one with the largest id.
+
+    Null and empty texts are one text. A null id is the smallest, and a repeated row stays once.
+    """
     return exact_dedup.drop_exact_copies(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of linked fingerprints, keep the document with the smallest id."""
+    """Of each group of linked fingerprints, keep the document with the smallest id.
+
+    A fingerprint covers the whole text. Null texts and those without words share the fingerprint
+    zero, so one of them stays. A repeated row stays once.
+    """
     return simhash.drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what an earlier document holds already, and drop documents with nothing left."""
+    """Cut out what an earlier document holds already, and drop documents with nothing left.
+
+    Texts of any length are searched whole. Null and empty texts stay as they are, and rows with one
+    id never cut each other. A column ``n_chars`` is set to the length of the text that is left.
+    """
     cut = substring_dedup.remove_repeats(docs)
     if "n_chars" not in docs.columns:
         return cut
@@ -35,8 +55,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a training sequence."""
-    return pack_documents(docs)
+    """Tokenize the documents, and give each piece, with its ``ids``, a place in a sequence.
+
+    A null or empty text is just its end token. A text longer than a sequence has several pieces.
+    Repeated rows and null ids are each packed, and other columns are left behind.
+    """
+    return packing.pack(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -48,9 +72,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, writing each result to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the placed pieces.
+
+    One release in ``out_dir``, or else in the shared folder, holds the cleaned ``documents``, their
+    ``pieces`` and the training ``sequences``. Each earlier result is written to the shared folder,
+    and removed as soon as the next one is complete.
+    """
+    *cleaning, last_cleaning, pack = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    with shuffles_freed(spark), Output(spark, out_dir).new_release() as release:
+        with ExitStack() as held:
+            for stage in cleaning:
+                with held.pop_all():
+                    docs = held.enter_context(materialized(stage(spark, docs, sf_dir)))
+            docs = release.write("documents", last_cleaning(spark, docs, sf_dir))
+        pieces = release.write("pieces", pack(spark, docs, sf_dir))
+        release.write("sequences", packing.sequences(pieces))
+    return pieces

@@ -50,7 +50,11 @@ def pack(pieces: DataFrame, capacity: int, n_groups: int = N_GROUPS) -> DataFram
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """For each sequence of packed pieces with ``ids``: those end to end, and each piece's place."""
+    """For each sequence of packed pieces with ``ids``: those end to end, and each piece's place.
+
+    A sequence holds at most its capacity, however long its documents. A repeated piece is there
+    each time. Other columns are ignored, and an empty table gives an empty result.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     gathered = packed.groupBy("sequence_id").agg(parts.alias("parts"))
     return gathered.select(

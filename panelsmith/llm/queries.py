@@ -49,11 +49,11 @@ def held_out(n_folds: int = 4) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(2).alias("held_out")
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of the documents, with a checksum in place of its ids."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of the documents that fit a sequence, with their ``ids`` and a checksum of those."""
     vocabulary = _vocabulary_file(PACKING_VOCABULARY, tokenizer_dir)
     pieces = tokens.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +70,9 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_fit_packing(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    """The place of each piece of all documents, with a checksum in place of its ids."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

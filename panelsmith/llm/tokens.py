@@ -31,7 +31,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_length: int, end_id:
 
     A document is the ids of its text followed by ``end_id``, so a null or empty text has one. Only
     a document longer than ``max_length`` is cut. ``ids`` holds little-endian unsigned 32-bit
-    numbers. Repeated rows and null ids are encoded like any other, and other columns are ignored.
+    numbers. Repeated rows and null ids are encoded like any other. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 

@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = "allow") -> Da
     A rule fits its host and all subdomains if the path starts with the rule's. The longest rule
     wins, and of equally long ones that with the longer host. A URL that is null or has no ``://``
     has an empty host and path. Without a rule the verdict is the default. Every row is returned,
-    with its other columns unless they have one of the new names.
+    with its other columns unless they have one of the new names. An empty table stays empty.
     """
 
     @F.arrow_udf("rule string, verdict string")

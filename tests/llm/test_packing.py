@@ -123,7 +123,7 @@ def test_odd_rows_and_a_common_length(spark, as_if_large, tokenizer_dir):
 
 
 def test_empty_table_and_impossible_lengths(spark):
-    assert queries.pack_documents(documents(spark, [])).isEmpty()
+    assert packing.pack(queries.document_pieces(documents(spark, [])), 4096).isEmpty()
     rows = [(1, 0, 9), (2, 0, None), (3, 0, 8)]
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack(spark.createDataFrame(rows, "doc_id long, piece int, length long"), 8)

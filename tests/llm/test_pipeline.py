@@ -1,6 +1,10 @@
+import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from panelsmith.llm import queries
+from panelsmith.sources.releases import Output
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of
 
@@ -44,6 +48,28 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, folder):
     assert {i for (i,) in rows_of(pack(spark, docs, folder), "doc_id")} == expected.keys()
 
 
+def test_published_sequences_hold_the_tokens_of_the_cleaned_texts(spark, folder, tokenizer_dir):
+    documents(spark, list((CLEAN | TOXIC | PLANTED).items())).write.parquet(
+        f"{folder}/documents.parquet"
+    )
+    pieces = corpus_pipeline.run(spark, folder, f"{folder}/out")
+    release, found = Output(spark, f"{folder}/out").latest(), {}
+    for ids, places in rows_of(release.read("sequences"), "ids", "pieces"):
+        numbers = np.frombuffer(ids, "<u4").tolist()
+        assert len(numbers) == sum(place["length"] for place in places) <= queries.SEQUENCE_TOKENS
+        for place in places:
+            found[place["doc_id"], place["piece"]] = numbers[place["offset"] :][: place["length"]]
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_dir / queries.PACKING_VOCABULARY))
+    cleaned, expected = dict(rows_of(release.read("documents"), "doc_id", "text")), {}
+    for doc_id, text in cleaned.items():
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_OF_DOCUMENT]
+        for number, start in enumerate(range(0, len(ids), queries.SEQUENCE_TOKENS)):
+            expected[doc_id, number] = ids[start : start + queries.SEQUENCE_TOKENS]
+    assert cleaned[304] == "second()" and cleaned.keys().isdisjoint(TOXIC)
+    assert found == expected and pieces.count() == len(expected)
+
+
 def test_empty_corpus(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert corpus_pipeline.run(spark, folder).isEmpty()
