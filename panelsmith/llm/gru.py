@@ -9,6 +9,9 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+_SLOWEST_GATE = -4
+_MOST_ATTENTION = 2
+
 
 class Pass(NamedTuple):
     """The logit of each sequence, and what ``gradients`` needs of the way there."""
@@ -21,7 +24,10 @@ class Pass(NamedTuple):
 
 
 def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -> Weights:
-    """Random weights, scaled to the number of values that each unit sums."""
+    """Random weights, scaled to the number of values that each unit sums.
+
+    The update gates start from open to nearly shut, so some units remember for dozens of steps.
+    """
     shapes = {
         "input": (2, 3 * n_hidden, n_inputs),
         "recurrent": (2, 3 * n_hidden, n_hidden),
@@ -31,9 +37,15 @@ def initial_weights(n_inputs: int, n_hidden: int, random: np.random.Generator) -
     }
     weights = {name: random.normal(0, shape[-1] ** -0.5, shape) for name, shape in shapes.items()}
     weights |= {"bias": np.zeros((2, 3 * n_hidden, 1)), "offset": np.zeros(1)}
+    weights["bias"][:, n_hidden : 2 * n_hidden, 0] = np.linspace(0, _SLOWEST_GATE, n_hidden)
     return {name: array.astype(np.float32) for name, array in weights.items()}
 
 
+def soften_attention(weights: Weights) -> None:
+    """Bound the attention scores. Pooling that is near a maximum cannot tell one hit from many."""
+    weights["query"] *= min(1, _MOST_ATTENTION / np.abs(weights["query"]).sum())
+
+
 def sigmoid(values: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)

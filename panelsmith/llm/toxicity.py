@@ -3,10 +3,11 @@
 The network reads a text in overlapping windows of words, and the text scores as its worst window.
 Training takes the same maximum, so labels of whole documents suffice.
 
-A word enters twice, as itself and as its characters. Each has a learned embedding and *evidence*:
-the log odds by which the word, or its most telling n-gram or prefix, favours toxic documents in the
-sample. The characters carry what was learned over to inflections and compounds never seen before.
-A stem that one text uses in several forms counts several times, so a few examples can teach it.
+A word enters twice: as its own embedding, and as the sum of the embeddings of its character n-grams
+and prefixes, which carry what was learned over to inflections and compounds never seen before. All
+embeddings start at zero and are trained through the network. With few labels a full table would
+learn the sample by heart, so the *vocabulary* holds only the words and n-grams that toxic texts use
+more than chance explains. A stem that one text uses in several forms counts several times for that.
 """
 
 from collections.abc import Iterator
@@ -26,21 +27,24 @@ from panelsmith.llm.words import Spelling, Words, split_words
 THRESHOLD = 0.3
 MAX_TRAINING_DOCS = 5000
 MAX_TRAINING_BYTES = 16 << 20
-WINDOW_WORDS = 64
-WINDOW_STRIDE = 48
+WINDOW_WORDS = 128
+WINDOW_STRIDE = 96
 
 _N_SLOTS = 1 << 22
-_N_EMBEDDINGS = 1 << 16
+_MAX_VOCABULARY = 30_000
+# In nats, how unlikely a feature's share of toxic uses must be for it to get an embedding.
+_LEAST_SURPRISE = 6
+_MOST_FORMS = 8
 _EMBEDDING_SIZE = 4
-_N_INPUTS = 2 * _EMBEDDING_SIZE + 5
 _N_HIDDEN = 12
-_PRIOR_VOTES = 20
-_MOST_FORMS = 8
 _WRONG_LABELS = 0.05
-_EMBEDDING_RATE = 0.1
-_EVIDENCE_NOISE = 0.15
-_CROPPED_SHARE = 0.125
-_N_STEPS = 150
+_DROPOUT = 0.2
+_LEAST_ALARM = 0.05
+_CLEAR_SHARE = 0.25
+_VARIED_SHARE = 0.5
+_RATE = 0.01
+_EMBEDDING_RATE = 0.03
+_N_STEPS = 200
 _DOCS_PER_CLASS = 16
 _WINDOWS_AT_ONCE = 512
 _BYTES_AT_ONCE = 2 << 20
@@ -64,52 +68,29 @@ class _Features(NamedTuple):
         slots = self.slots.take(arrays.ranges(self.starts[words], sizes), axis=1)
         return _Features(slots, arrays.bounds_of(sizes)[:-1], sizes)
 
-    def at_whole_words(self, values: np.ndarray) -> np.ndarray:
-        """Of values laid out like the slots, those of the prefixes that are whole words."""
-        return values[2, self.starts + self.sizes - 1]
-
-
-class _Tally:
-    """How often clean and toxic texts have each feature: once per distinct word, a few at most."""
-
-    def __init__(self, toxic_share: float):
-        self.toxic_share = toxic_share
-        self.counts = np.zeros((2, _N_SLOTS), np.float32)
-        self._in_text = np.zeros(_N_SLOTS, np.float32)
-
-    def add(self, text: _Features, label: int) -> None:
-        self.counts[label][text.slots] += self._votes(text)
-
-    def evidence(self) -> np.ndarray:
-        return self._log_odds(*self.counts)
-
-    def evidence_of_others(self, text: _Features, label: int) -> np.ndarray:
-        """The evidence at the slots of an added text, which must not see its own label."""
-        counts = self.counts.take(text.slots, axis=1)
-        counts[label] -= self._votes(text)
-        return self._log_odds(*counts)
+    def embedded(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each known feature's row of the embeddings, and the half of a word's input it goes to.
 
-    def _votes(self, text: _Features) -> np.ndarray:
-        np.add.at(self._in_text, text.slots.ravel(), np.float32(1))
-        votes = np.minimum(self._in_text.take(text.slots), _MOST_FORMS)
-        self._in_text[text.slots] = 0
-        return votes
-
-    def _log_odds(self, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-        """Zero for a feature that is unseen or evenly spread, and nearly so for a rare one."""
-        prior = _PRIOR_VOTES * self.toxic_share
-        return np.log1p(toxic / prior) - np.log1p(clean / (_PRIOR_VOTES - prior))
+        Half ``2 * w`` holds the characters of word ``w``, and the next one the word itself.
+        """
+        rows = vocabulary.take(self.slots)
+        kinds, places = np.nonzero(rows >= 0)
+        words = np.searchsorted(self.starts, places, "right") - 1
+        is_whole = (kinds == 2) & (places == (self.starts + self.sizes - 1)[words])
+        return rows[kinds, places], 2 * words + is_whole
 
 
 @dataclass
 class ToxicityModel:
-    """A trained network. Without ``weights``, every text scores the share of toxic labels."""
+    """A trained network. Without ``weights``, every text scores the share of toxic labels.
+
+    The ``vocabulary`` gives each slot's row of the ``embeddings``, or -1.
+    """
 
     toxic_share: float
     weights: gru.Weights | None = None
-    evidence: np.ndarray | None = None
-    word_embeddings: np.ndarray | None = None
-    trigram_embeddings: np.ndarray | None = None
+    vocabulary: np.ndarray | None = None
+    embeddings: np.ndarray | None = None
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic. A text without words scores zero."""
@@ -123,21 +104,13 @@ class ToxicityModel:
 
     def word_inputs(self, words: pa.Array) -> np.ndarray:
         """The network's input vector for each word."""
-        features = _Features.of(words)
-        return self.inputs(features, self.evidence.take(features.slots))
-
-    def inputs(self, features: _Features, evidence: np.ndarray) -> np.ndarray:
-        """The network's input vector for each word, given the evidence at each of its slots."""
-        words = features.at_whole_words(features.slots)
-        trigrams = self.trigram_embeddings.take(features.slots[0] % _N_EMBEDDINGS, axis=1)
-        averaged = np.vstack([trigrams, evidence[1]])
-        rows = [
-            self.word_embeddings.take(words % _N_EMBEDDINGS, axis=1),
-            np.add.reduceat(averaged, features.starts, axis=1) / features.sizes,
-            np.maximum.reduceat(evidence, features.starts, axis=1),
-            features.at_whole_words(evidence),
-        ]
-        return np.ascontiguousarray(np.vstack(rows).T, np.float32)
+        return self.summed(*_Features.of(words).embedded(self.vocabulary), len(words))
+
+    def summed(self, rows: np.ndarray, halves: np.ndarray, n_words: int) -> np.ndarray:
+        """The input vectors that some ``embedded`` features add up to."""
+        inputs = np.zeros((2 * n_words, _EMBEDDING_SIZE), np.float32)
+        np.add.at(inputs, halves, self.embeddings[rows])
+        return inputs.reshape(n_words, -1)
 
 
 def train(
@@ -171,8 +144,9 @@ def toxicity(model: ToxicityModel, text: Column) -> Column:
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id`` and a ``score`` from 0 to 1, which depends on the whole text alone.
 
-    A null text, or one without words, scores 0. Repeated rows and null ids are scored like any
-    other. Other columns are ignored, and an empty table gives an empty result.
+    A null text, or one without words, scores 0. A very long text just has more windows. Repeated
+    rows and null ids are scored like any other. Other columns are ignored, and an empty table gives
+    an empty result.
     """
     return docs.select("doc_id", toxicity(model, valid_text()).alias("score"))
 
@@ -196,21 +170,26 @@ def fit(sample: Sample, n_steps: int = _N_STEPS, seed: int = 0) -> ToxicityModel
         return ToxicityModel(share)
 
     features, random = _Features.of(words.vocabulary), np.random.default_rng(seed)
-    tally = _Tally(len(classes[1]) / len(distinct))
-    for text in distinct:
-        ids = np.sort(words.of(text))
-        tally.add(features.take(ids[arrays.runs(ids)[0]]), int(labels[text]))
+    vocabulary = _telling_slots(words, features, classes)
     model = ToxicityModel(
         share,
-        gru.initial_weights(_N_INPUTS, _N_HIDDEN, random),
-        tally.evidence(),
-        *np.zeros((2, _EMBEDDING_SIZE, _N_EMBEDDINGS), np.float32),
+        gru.initial_weights(2 * _EMBEDDING_SIZE, _N_HIDDEN, random),
+        vocabulary,
+        np.zeros((vocabulary.max() + 1, _EMBEDDING_SIZE), np.float32),
     )
-    optimiser = Adam(model.weights)
+    # Clean texts are drawn the more often the more they alarm, and at first if they could at all.
+    is_known = np.bincount(features.embedded(vocabulary)[1] // 2, minlength=len(features.sizes)) > 0
+    alarms = np.array([is_known[words.of(text)].any() + _LEAST_ALARM for text in classes[0]])
+    of_network, of_embeddings = Adam(model.weights), Adam({"embeddings": model.embeddings})
     for step in range(n_steps):
-        batch = [[words.of(i) for i in random.choice(texts, _DOCS_PER_CLASS)] for texts in classes]
-        gradients = _learn_from(model, batch, features, tally, random)
-        optimiser.step(gradients, rate=0.03 * min(1, 2 - 2 * step / n_steps))
+        clean = random.choice(len(alarms), _DOCS_PER_CLASS, p=alarms / alarms.sum())
+        drawn = [*classes[0][clean], *random.choice(classes[1], _DOCS_PER_CLASS)]
+        gradients, scores = _gradients(model, list(map(words.of, drawn)), features, random)
+        alarms[clean] = scores[:_DOCS_PER_CLASS] + _LEAST_ALARM
+        pace = min(1, 2 - 2 * step / n_steps)
+        of_embeddings.step({"embeddings": gradients.pop("embeddings")}, pace * _EMBEDDING_RATE)
+        of_network.step(gradients, pace * _RATE)
+        gru.soften_attention(model.weights)
     model.weights["offset"] += np.log(share / (1 - share))
     return model
 
@@ -231,58 +210,78 @@ def _without_near_copies(words: Words, labels: np.ndarray) -> np.ndarray:
     return np.array(kept, np.int64)
 
 
-def _learn_from(
-    model: ToxicityModel,
-    batch: list[list[np.ndarray]],
-    features: _Features,
-    tally: _Tally,
-    random: np.random.Generator,
-) -> gru.Weights:
-    """Update the embeddings from clean and toxic texts, and return the other gradients."""
-    vocabulary, ids, inputs = [], [], []
-    for label, texts in enumerate(batch):
+def _telling_slots(words: Words, features: _Features, classes: list[np.ndarray]) -> np.ndarray:
+    """Number the slots that several toxic texts use, and use more than chance explains."""
+    uses, n_toxic_texts = np.zeros((2, _N_SLOTS), np.float32), np.zeros(_N_SLOTS, np.int32)
+    for label, texts in enumerate(classes):
         for text in texts:
-            used, numbers = np.unique(text, return_inverse=True)
-            ids.append(numbers + sum(map(len, vocabulary)))
-            vocabulary.append(used)
-            own = features.take(used)
-            inputs.append(model.inputs(own, tally.evidence_of_others(own, label)))
-    vocabulary, ids, inputs = map(np.concatenate, (vocabulary, ids, inputs))
-    bounds = arrays.bounds_of([len(text) for texts in batch for text in texts])
-    # Noise leaves a margin above the chance evidence that a long clean text is sure to hold.
-    inputs[:, 2 * _EMBEDDING_SIZE :] *= random.lognormal(0, _EVIDENCE_NOISE, (len(inputs), 1))
-
+            slots = np.sort(features.take(np.unique(words.of(text))).slots, axis=None)
+            firsts, n_forms = arrays.runs(slots)
+            uses[label, slots[firsts]] += np.minimum(n_forms, _MOST_FORMS)
+            n_toxic_texts[slots[firsts]] += label
+    candidates = np.flatnonzero(n_toxic_texts > 1)
+    seen = uses[:, candidates].astype(np.float64)
+    expected = np.outer(uses.sum(axis=1) / uses.sum(), seen.sum(axis=0))
+    surprise = (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+    surprise *= seen[1] > expected[1]
+    best = np.argsort(-surprise, kind="stable")[:_MAX_VOCABULARY]
+    chosen = candidates[best[surprise[best] >= _LEAST_SURPRISE]]
+    vocabulary = np.full(_N_SLOTS, -1, np.int16)
+    vocabulary[chosen] = np.arange(len(chosen))
+    return vocabulary
+
+
+def _gradients(
+    model: ToxicityModel, batch: list[np.ndarray], features: _Features, random: np.random.Generator
+) -> tuple[gru.Weights, np.ndarray]:
+    """For some clean texts and as many toxic ones: all gradients, and the texts' scores."""
+    used, ids = np.unique(np.concatenate(batch), return_inverse=True)
+    rows, halves = features.take(used).embedded(model.vocabulary)
+    # With some left out, a word has to be known by any part of its n-grams.
+    is_kept = random.random(len(rows)) >= _DROPOUT
+    rows, halves = rows[is_kept], halves[is_kept]
+    # One more word, the last, stands for an unknown one.
+    inputs = model.summed(rows, halves, len(used) + 1)
+
+    bounds = arrays.bounds_of(list(map(len, batch)))
     _, starts, ends = _worst_windows(model.weights, inputs, ids, bounds)
-    telling = inputs[:, 2 * _EMBEDDING_SIZE :].sum(axis=1)[ids]
-    read, live = _window_words(ids, *_cropped(telling, starts, ends, random))
+    targets, telling = np.repeat(np.float32([0, 1]), _DOCS_PER_CLASS), np.abs(inputs).sum(axis=1)
+    read, live = _varied_windows(ids, starts, ends, telling, targets, random)
     done = gru.forward(model.weights, inputs[read].transpose(0, 2, 1), live, keep=True)
-    targets = np.repeat(np.float32([0, 1]), [len(texts) for texts in batch])
     # A toxic label that nothing in the text explains is doubted, not learned by heart.
     scores = gru.sigmoid(done.logits)
     trust = np.where(targets, scores / (scores + _WRONG_LABELS), np.float32(1))
     errors = trust * (scores - targets) / len(targets)
-    gradients, d_inputs = gru.gradients(model.weights, done, errors)
+    gradients, d_read = gru.gradients(model.weights, done, errors)
 
-    touched = features.take(vocabulary[read[live]])
-    changes = _EMBEDDING_RATE * d_inputs.transpose(1, 0, 2)[: 2 * _EMBEDDING_SIZE, live]
-    (d_words, d_characters), words = np.split(changes, 2), touched.at_whole_words(touched.slots)
-    d_trigrams = np.repeat(d_characters / touched.sizes, touched.sizes, axis=1)
-    np.subtract.at(model.word_embeddings.T, words % _N_EMBEDDINGS, d_words.T)
-    np.subtract.at(model.trigram_embeddings.T, touched.slots[0] % _N_EMBEDDINGS, d_trigrams.T)
-    return gradients
+    d_inputs, gradients["embeddings"] = np.zeros_like(inputs), np.zeros_like(model.embeddings)
+    np.add.at(d_inputs, read[live], d_read.transpose(0, 2, 1)[live])
+    np.add.at(gradients["embeddings"], rows, d_inputs.reshape(-1, _EMBEDDING_SIZE)[halves])
+    return gradients, scores
 
 
-def _cropped(
-    telling: np.ndarray, starts: np.ndarray, ends: np.ndarray, random: np.random.Generator
+def _varied_windows(
+    ids: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
+    telling: np.ndarray,
+    targets: np.ndarray,
+    random: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Make some training windows start, and some end, at their most telling word.
+    """Training windows, of which some keep only their most ``telling`` word, perhaps at an end.
 
-    Otherwise the network may learn to react a word late, and miss a text's first or last word.
+    Toxic texts mostly have several insults. The network would learn to wait for a second, or to
+    react a word late and miss a text's last. Only the clearest toxic windows can spare the rest.
     """
-    values, live = _window_words(telling, starts, ends)
-    peaks, draws = starts + np.where(live, values, -np.inf).argmax(0), random.random(len(starts))
-    starts = np.where(draws < _CROPPED_SHARE, peaks, starts)
-    return starts, np.where(draws > 1 - _CROPPED_SHARE, peaks + 1, ends)
+    read, live = _window_words(ids, starts, ends)
+    heights, peaks = (telling[read] * live).max(0), starts + (telling[read] * live).argmax(0)
+    can_vary = (targets == 0) | (heights >= np.quantile(heights[targets == 1], 1 - _CLEAR_SHARE))
+    is_varied = can_vary & (random.random(len(starts)) < _VARIED_SHARE)
+    side = is_varied * random.integers(3, size=len(starts))
+    starts, ends = np.where(side == 1, peaks, starts), np.where(side == 2, peaks + 1, ends)
+    read, live = _window_words(ids, starts, ends)
+    is_hidden = is_varied & (starts + np.arange(WINDOW_WORDS)[:, None] != peaks)
+    return np.where(is_hidden, len(telling) - 1, read), live
 
 
 def _worst_windows(

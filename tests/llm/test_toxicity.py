@@ -1,4 +1,5 @@
 import random
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,8 @@ def plain_score(model: toxicity.ToxicityModel, text: str) -> float:
             fed = weights["input"][way] @ word + weights["bias"][way, :, 0]
             recalled = weights["recurrent"][way] @ found[-1]
             update, reset = np.split(1 / (1 + np.exp(-fed[n:] - recalled[n:])), 2)
-            found.append((1 - update) * found[-1] + update * np.tanh(fed[:n] + reset * recalled[:n]))
+            proposal = np.tanh(fed[:n] + reset * recalled[:n])
+            found.append((1 - update) * found[-1] + update * proposal)
         return np.array(found[1:])
 
     last, logits = max(0, len(words) - toxicity.WINDOW_WORDS), []
@@ -92,6 +94,13 @@ def test_characters_carry_over_to_an_unseen_inflection(model):
     assert model.score(pa.array([f"{prose(1001, 20)} zarklings {prose(1002, 20)}"]))[0] > 0.5
 
 
+def test_all_that_the_network_knows_of_words_is_in_its_trained_embeddings(model):
+    clean = prose(1004, 30)
+    texts = pa.array([f"{clean} kalo", f"{clean} grubwort"])
+    assert np.ptp(model.score(texts)) > 0.5
+    assert np.ptp(replace(model, embeddings=0 * model.embeddings).score(texts)) < 1e-9
+
+
 def test_a_stem_is_learned_from_two_texts_that_use_it_in_several_forms():
     # Nonsense stems and endings that stand for slurs, made up for the test.
     stems = [first + "xq" + last + "zd" for first in "bdfg" for last in "cjwyh"]
