@@ -120,8 +120,10 @@ def _join(points: DataFrame, threshold: float, block_values: int) -> DataFrame:
     pairs = _close_blocks(ordered, last_block, 1 + grid_axes.shape[1], epsilon)
 
     def join_blocks(pair: pa.Table) -> pa.Table:
-        sides = [block.values for block in pair.sort_by("block")["points"]]
-        parts = [{n: side.take(rows) for n, rows in _by_length(side.field("vector"))} for side in sides]
+        parts = [
+            {length: side.take(rows) for length, rows in _by_length(side.field("vector"))}
+            for side in (block.values for block in pair.sort_by("block")["points"])
+        ]
         joins = [
             _BlockJoin([part[length] for part in parts], axes, threshold, epsilon).run()
             for length in parts[0].keys() & parts[-1].keys()

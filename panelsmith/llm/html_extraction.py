@@ -8,8 +8,8 @@ slots between their tokens.
 
 A host can have many layouts, that is sets of boxes, which may use one role for different things. A
 layout has a template of its own as soon as two distinct pages have it. Only a page that is alone in
-its layout uses that of the whole host, and of this only the parts that hang on its own boxes. What a
-page receives is thus bounded by the size of a page and not by that of its host.
+its layout uses that of the whole host, and of this only the parts that hang on its own boxes. What
+a page receives is thus bounded by the size of a page and not by that of its host.
 """
 
 from collections import Counter
@@ -53,9 +53,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Templates are deduced from the pages unless those of an earlier crawl are given. A page that is
     alone on its host, or has none, is one big slot and is judged by its own markup. Of two boxes
-    that promise the same, the earlier is the article. Null HTML, or a page without an article, gives
-    the empty text. A very long page is read whole by one task. Repeated rows and null ids are all
-    returned. Other columns are ignored, and an empty table gives an empty result.
+    that promise the same, the earlier is the article. Null HTML, or a page without an article,
+    gives the empty text. A very long page is read whole by one task. Repeated rows and null ids are
+    all returned. Other columns are ignored, and an empty table gives an empty result.
     """
     parsed = _parsed(pages)
     templates = store(_templates(parsed) if templates is None else templates)
@@ -160,7 +160,7 @@ def _templates(parsed: DataFrame) -> DataFrame:
 
 
 def _parts_by_layout(parsed: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``classes`` and ``boxes`` for the pages of each layout, and how many ``n_rows`` it has."""
+    """The ``classes`` and ``boxes`` for the pages of each layout, and its ``n_rows``."""
     layouts = parsed.groupBy(*_TEMPLATE, "tags").agg(F.count("*").alias("n_rows"))
     proven = templates.groupBy(*_TEMPLATE).agg(F.max("layout").alias("source"))
     wanted = store(

@@ -43,14 +43,16 @@ class Template:
     """Equivalence classes, the most widespread and largest first, and the yields of boxes."""
 
     def __init__(self, classes: list[dict] | None = None, boxes: list[dict] | None = None):
-        ranked = sorted((-one["support"], -len(one["tokens"]), one["tokens"]) for one in classes or ())
-        self.classes = [keys for *_, keys in ranked]
+        ranks = [(-one["support"], -len(one["tokens"]), one["tokens"]) for one in classes or ()]
+        self.classes = [keys for *_, keys in sorted(ranks)]
         self.class_of = {key: number for number, keys in enumerate(self.classes) for key in keys}
         self.boxes = {box["tag"]: box for box in boxes or ()}
 
     def main_text(self, tokens: list[Token]) -> str:
         """The article on a page, a line for each block."""
-        return "\n".join(tokens[at].text for at in _Page(tokens, self).article())
+        page = _Page(tokens, self)
+        core = page.core()
+        return "\n".join(tokens[at].text for at in _Article(page, core).blocks()) if core else ""
 
     def wording(self, tokens: list[Token]) -> set[int]:
         """Nest the valid classes into a page, and return the positions of their texts.
@@ -90,45 +92,58 @@ class _Page:
 
     def __init__(self, tokens: list[Token], template: Template):
         self.tokens, self.template, self.wording = tokens, template, template.wording(tokens)
+        self.elements = [token.element for token in tokens]
         self.blocks = [at for at, token in enumerate(tokens) if token.text]
         by_box = defaultdict(lambda: ([], []))
         for at in self.blocks:
-            by_box[tokens[at].element.box.role][at in self.wording].append(tokens[at])
+            by_box[self.elements[at].box.role][at in self.wording].append(tokens[at])
         self.slots = {role: template.slot(role, *blocks) for role, blocks in by_box.items()}
         self.comments: set[Element] = set()
 
-    def article(self) -> list[int]:
-        """The blocks of the article."""
+    def core(self) -> list[Element]:
+        """The most promising box and its like in the same article; none on a page without text."""
         promises = self._promises()
-        if not promises:
-            return []
-        best = max(promises, key=promises.get)
-        core = [box for box in promises if box.role == best.role and box.article is best.article]
-        own = [at for at in self.blocks if self.tokens[at].element.box.role == best.role]
-        fixed = sum(self.tokens[at].weight for at in own if at in self.wording)
-        if fixed > self.slots[best.role].text:
-            # Among near copies, the article itself passes for wording.
-            self.wording -= set(self._within(best.article or best))
-        return self._trimmed(self._parts(core, own))
+        best = max(promises, key=promises.get, default=None)
+        return [box for box in promises if box.role == best.role and box.article is best.article]
+
+    def within(self, element: Element) -> list[int]:
+        """The blocks in an element."""
+        return self.blocks[self._span(element)]
+
+    def head(self, element: Element) -> int | None:
+        """The first block in an element."""
+        span = self._span(element)
+        return self.blocks[span.start] if span.start < span.stop else None
+
+    def is_headline(self, at: int) -> bool:
+        """Whether a block is a top heading in a slot. In a header, the template must show that."""
+        key, element, _, _ = self.tokens[at]
+        around = element.furniture or element.suspect
+        if element.name != "h1" or at in self.wording:
+            return False
+        if not around or around.name == "form":
+            return True
+        varies = around.role in self.template.boxes and key not in self.template.class_of
+        can_hold_one = around.hint != DECLARED or around.name == "header"
+        return can_hold_one and (varies or element.article is not None)
 
     def _promises(self) -> dict[Element, float]:
-        """How much speaks for each box as the core. On the way, the comments are noted."""
+        """How much speaks for each box as the core. On the way, the ``comments`` are noted."""
         n_articles = Counter(t.key for t in self.tokens if t.element.name == "article")
-        promises, headline, before, resume, verdicts = {}, None, None, 0, {}
+        promises, verdicts, headline, before, resume = {}, {}, None, None, 0
         for at, (_, element, text, weight) in enumerate(self.tokens):
             box, furniture, article = element.box, element.furniture, element.article
             if at < resume:
                 continue
             if at == box.first_token and box.parent:
                 # A series of like boxes is judged by its first.
-                earlier = self._like_neighbour(box, at - 1)
-                is_comment = verdicts.get((earlier or box).role)
+                is_comment = verdicts.get((self._like_neighbour(box, at - 1) or box).role)
                 if is_comment is None:
                     is_comment = before is not None and self._is_comment(box, before, headline)
                 if verdicts.setdefault(box.role, is_comment):
                     self.comments.add(box)
                     resume = box.last_token
-            if text and self._is_headline(at):
+            if text and self.is_headline(at):
                 headline, before = element, None
             is_shown = not furniture or furniture.name == "form" and furniture is not box
             if not (text and is_shown and (weight or article)):
@@ -147,125 +162,135 @@ class _Page:
             promises[box] = max(promises.get(box, 0), (slot.text + 1) * factor)
         return promises
 
-    def _is_headline(self, at: int) -> bool:
-        """Whether a block is a top heading in a slot. In a header, the template must show that."""
-        key, element, _, _ = self.tokens[at]
-        around = element.furniture or element.suspect
-        if element.name != "h1" or at in self.wording:
-            return False
-        if not around or around.name == "form":
-            return True
-        varies = around.role in self.template.boxes and key not in self.template.class_of
-        return bool(varies or element.article) and (around.hint != DECLARED or around.name == "header")
-
     def _is_comment(self, box: Element, before: Element, headline: Element | None) -> bool:
-        """Whether a box is a record that follows the running text, whose start is ``before``."""
-        first = self._first_block(box)
-        if not first or box.name == "td" or first.element.name in {"h1", *_SUBHEADINGS}:
+        """Whether a box is a record that follows the running text, which starts at ``before``.
+
+        A record repeats, or is alone in its list. It is a comment if it opens with a byline, or if
+        the text before it is an article by itself.
+        """
+        span = self._span(box)
+        if span.start == span.stop or box.name == "td":
+            return False
+        first, last = (self.tokens[self.blocks[number]] for number in (span.start, span.stop - 1))
+        if first.element.name == "h1" or first.element.name in _SUBHEADINGS:
             return False
-        last = self.tokens[self.blocks[bisect_left(self.blocks, box.last_token) - 1]]
         has_byline = len(first.text) < PARAGRAPH_CHARS and first.element.role != last.element.role
         slot = self.slots.get(box.role) or self.template.slot(box.role, [], [])
         if not (slot.repeats or self._like_neighbour(box, box.last_token + 1)):
-            is_alone = self.tokens[box.first_token - 1].element is self.tokens[box.last_token + 1].element
+            is_alone = self.elements[box.first_token - 1] is self.elements[box.last_token + 1]
             return has_byline and is_alone and slot.paragraphs <= 1
-        is_closed = headline and before.box.holds(headline) and not before.box.holds(box)
-        is_complete = self.slots[before.box.role].paragraphs > 1 or is_closed and before.kind == "p"
-        return has_byline or bool(is_complete) and box.name != "section"
-
-    def _parts(self, core: list[Element], own: list[int]) -> list[int]:
-        """The blocks under the article's node that are no furniture. ``own`` are the core's."""
-        tokens, first, last = self.tokens, core[0], core[-1]
-        opening = next((at for at in own if tokens[at].is_paragraph()), own[-1])
-        headlines = [tokens[at].element for at in self.blocks if at <= opening and self._is_headline(at)]
-        anchors = [first, last, *headlines[-1:]]
-        node = first.article or (first.parent if first.name == "section" else first)
-        while not all(map(node.holds, anchors)):
-            node = node.parent
-        start = min(anchor.first_token for anchor in [*anchors, first.article or first])
-        end = (last.article or last).last_token
-        varying = [0, *accumulate(t.weight * (at not in self.wording) for at, t in enumerate(tokens))]
-        is_prose = any(tokens[at].element.name in PROSE for at in own)
-
-        def is_furniture(element: Element) -> bool:
-            head = self._first_block(element)
-            if not head or element.hint == DECLARED:
-                return True
-            is_section = element.name == "section" or head.element.name in _SUBHEADINGS
-            if element.suspect is element:
-                follower = tokens[element.last_token + 1].element
-                is_amid = follower.name == element.name and not follower.holds(element)
-                if not (is_section and (element.hint == MENTIONED or is_amid and not follower.suspect)):
-                    return True
-            if element.last_token < start or node.is_page() and end < element.first_token:
-                return element.name != "section" and element.parent.holds(first)
-            if element.name in PROSE or element.name == "td" or element.role == first.role:
-                return False
-            if element in self.comments and element.first_token > own[-1]:
-                return True
-            if varying[element.last_token] == varying[element.first_token]:
-                return not (is_section and len(self._within(element)) == 1)
-            if self._first_position(element) in self.wording and head.element.name not in _LABELS:
-                return not is_section
-            is_appended = element.first_token > last.last_token and element.parent.holds(last)
-            return is_appended and is_prose and head.element.name == "div"
+        is_closed = bool(headline) and before.box.holds(headline) and not before.box.holds(box)
+        is_article = self.slots[before.box.role].paragraphs > 1 or is_closed and before.kind == "p"
+        return has_byline or is_article and box.name != "section"
 
+    def _like_neighbour(self, box: Element, at: int) -> Element | None:
+        """The element with a tag at this position, if it is a sibling that begins like the box."""
+        other = self.elements[at]
+        if other.parent is not box.parent or other.kind != box.kind:
+            return None
+        if box.kind == "div" and box.parent.is_page():
+            return None
+        heads = [self.head(box), self.head(other)]
+        return other if all(heads) and len({self.elements[at].kind for at in heads}) == 1 else None
+
+    def _span(self, element: Element) -> slice:
+        bounds = element.first_token, element.last_token
+        return slice(*[bisect_left(self.blocks, at) for at in bounds])
+
+
+class _Article:
+    """The ``node`` around a page's core and headline, and the stretch that those two span."""
+
+    def __init__(self, page: _Page, core: list[Element]):
+        self.page, self.first, self.last = page, core[0], core[-1]
+        tokens, first = page.tokens, self.first
+        self.own = [at for at in page.blocks if page.elements[at].box.role == first.role]
+        fixed_text = sum(tokens[at].weight for at in self.own if at in page.wording)
+        if fixed_text > page.slots[first.role].text:
+            # Among near copies, the article itself passes for wording.
+            page.wording -= set(page.within(first.article or first))
+        weights = (token.weight * (at not in page.wording) for at, token in enumerate(tokens))
+        self.slot_text_before = [0, *accumulate(weights)]
+        self.is_prose = any(page.elements[at].name in PROSE for at in self.own)
+
+        opening = next((at for at in self.own if tokens[at].is_paragraph()), self.own[-1])
+        headlines = [at for at in page.blocks if at <= opening and page.is_headline(at)]
+        self.headline = page.elements[headlines[-1]] if headlines else None
+        anchors = [first.article or first, self.last.article or self.last, self.headline or first]
+        self.start = min(anchor.first_token for anchor in anchors)
+        self.end = max(anchor.last_token for anchor in anchors)
+        self.node = first.parent if first.name == "section" else first
+        while not all(map(self.node.holds, anchors)):
+            self.node = self.node.parent
+
+    def blocks(self) -> list[int]:
+        """The blocks under the node that are neither furniture nor wording around the text."""
         kept, resume = [], 0
-        for at in range(node.first_token, node.last_token):
-            element = tokens[at].element
+        for at in range(self.node.first_token, self.node.last_token):
+            _, element, text, _ = self.page.tokens[at]
             if at < resume:
                 continue
-            if tokens[at].text:
-                is_outside = at < start or at > end and node.is_page()
-                kept += [] if is_outside and element.holds(first) else [at]
-            elif at == element.first_token and not (element.holds(first) or element.holds(last)):
-                if is_furniture(element):
-                    resume = element.last_token
-                    kept += self._headings(element, headlines[-1:], at >= start)
-        return kept
-
-    def _headings(self, furniture: Element, headlines: list[Element], is_inside: bool) -> list[int]:
+            holds_core = element.holds(self.first) or element.holds(self.last)
+            if text and not (holds_core and self._is_outside(at, at)):
+                kept.append(at)
+            elif at == element.first_token and not holds_core and self._is_furniture(element):
+                resume = element.last_token
+                kept += self._headings_in(element)
+        return self._trimmed(kept)
+
+    def _is_outside(self, start: int, end: int) -> bool:
+        """What follows the core is the article's only if less than the page joins the two."""
+        return end < self.start or self.node.is_page() and start > self.end
+
+    def _is_furniture(self, element: Element) -> bool:
+        page, start, end = self.page, element.first_token, element.last_token
+        head = page.head(element)
+        if not head or element.hint == DECLARED:
+            return True
+        opens_with = page.elements[head].name
+        is_section = element.name == "section" or opens_with in _SUBHEADINGS
+        if element.suspect is element and not (is_section and self._names_a_topic(element)):
+            return True
+        if self._is_outside(start, end):
+            return element.name != "section" and element.parent.holds(self.first)
+        if element.name in PROSE or element.name == "td" or element.role == self.first.role:
+            return False
+        if element in page.comments and start > self.own[-1]:
+            return True
+        if self.slot_text_before[start] == self.slot_text_before[end]:
+            return not (is_section and len(page.within(element)) == 1)
+        if head in page.wording and opens_with not in _LABELS:
+            return not is_section
+        is_appended = start > self.last.last_token and element.parent.holds(self.last)
+        return is_appended and self.is_prose and opens_with == "div"
+
+    def _names_a_topic(self, section: Element) -> bool:
+        """Whether a section only sounds like furniture, by its name or its place among others."""
+        follower = self.page.elements[section.last_token + 1]
+        is_amid = follower.name == section.name and not follower.holds(section)
+        return section.hint == MENTIONED or is_amid and not follower.suspect
+
+    def _headings_in(self, furniture: Element) -> list[int]:
         """What stays of furniture: the headline, and the subheadings of a header in the article."""
-        names = HEADINGS - {"h1"} if is_inside and "header" in furniture.kind.split() else ()
-        elements = {at: self.tokens[at].element for at in self._within(furniture)}
-        return [at for at, element in elements.items() if element in headlines or element.name in names]
+        is_header = "header" in furniture.kind.split() and furniture.first_token >= self.start
+        names, elements = HEADINGS - {"h1"} if is_header else (), self.page.elements
+        blocks = self.page.within(furniture)
+        return [at for at in blocks if elements[at] is self.headline or elements[at].name in names]
 
     def _trimmed(self, blocks: list[int]) -> list[int]:
         """Wording stays between the article's slots and as a label of the first, but not around."""
-        names = {at: self.tokens[at].element.name for at in blocks}
-        slots = [at for at in blocks if at not in self.wording]
+        wording, names = self.page.wording, {at: self.page.elements[at].name for at in blocks}
+        slots = [at for at in blocks if at not in wording]
         texts = [at for at in slots if names[at] not in HEADINGS] or slots
         if not texts:
             return blocks
         # A heading after the last text belongs to the comments, if there are any.
-        has_comments = any(box.first_token > texts[-1] for box in self.comments)
+        has_comments = any(box.first_token > texts[-1] for box in self.page.comments)
 
         def stays(at: int) -> bool:
             if at > texts[-1]:
-                return at not in self.wording and not has_comments
+                return at not in wording and not has_comments
             is_label = names[at] in _LABELS or names[at] in HEADINGS and at > slots[0]
-            return at not in self.wording or at > texts[0] or is_label
+            return at not in wording or at > texts[0] or is_label
 
         return list(filter(stays, blocks))
-
-    def _like_neighbour(self, box: Element, at: int) -> Element | None:
-        """The element with a tag at this position, if it is a sibling that begins like the box."""
-        other = self.tokens[at].element
-        if other.parent is not box.parent or other.kind != box.kind:
-            return None
-        if box.kind == "div" and box.parent.is_page():
-            return None
-        heads = [self._first_block(one) for one in (box, other)]
-        return other if all(heads) and heads[0].element.kind == heads[1].element.kind else None
-
-    def _within(self, element: Element) -> list[int]:
-        bounds = (bisect_left(self.blocks, at) for at in (element.first_token, element.last_token))
-        return self.blocks[slice(*bounds)]
-
-    def _first_position(self, element: Element) -> int | None:
-        following = self.blocks[(number := bisect_left(self.blocks, element.first_token)) : number + 1]
-        return following[0] if following and following[0] < element.last_token else None
-
-    def _first_block(self, element: Element) -> Token | None:
-        at = self._first_position(element)
-        return None if at is None else self.tokens[at]

@@ -1,12 +1,13 @@
 """A web page as a sequence of tags and text blocks, each named after its role in the page.
 
 HTML is parsed once, into an *outline*: a line for each block element's start and end and for each
-block of visible text. A role is the path of block elements that leads to a token, with their classes
-and ids. The same part of a template therefore has the same key on every page.
+block of visible text. A role is the path of block elements that leads to a token, with their
+classes and ids. The same part of a template therefore has the same key on every page.
 """
 
 import re
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import xxhash
@@ -29,7 +30,9 @@ _BLOCKS = PROSE | _FURNITURE | set("article body br center div hr html main sect
 
 # Words by which a class, an id or an ARIA role commonly names adverts or other page furniture, and
 # words that say nothing about a box's content.
-_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+_ADVERT_WORDS = set(
+    "ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split()
+)
 _FURNITURE_WORDS = _ADVERT_WORDS | set(
     "alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie "
     "cookies footer header masthead menu nav navbar navigation newsletter notice popup related "
@@ -172,26 +175,29 @@ def _names(attributes: str) -> list[list[str]]:
 
 
 def _is_mute(attributes: str) -> bool:
-    if not re.search("class|id", attributes, re.I):
+    if not re.search("class|id|hidden", attributes, re.I):
         return False
-    return bool(_HIDDEN.match(attributes)) or not all(map(_ADVERT_WORDS.isdisjoint, _names(attributes)))
+    is_advert = not all(map(_ADVERT_WORDS.isdisjoint, _names(attributes)))
+    return is_advert or _HIDDEN.match(attributes) is not None
 
 
 def _start_line(name: str, attributes: str) -> str:
-    hint = DECLARED if name in _FURNITURE else _PLAIN
     if not attributes:
-        return hint + name
+        return (DECLARED if name in _FURNITURE else _PLAIN) + name
     names = _names(attributes)
-    words = [word for one in names for word in one]
-    if name in ("html", "body", "main") or hint == DECLARED:
-        pass
-    elif _HIDDEN.match(attributes):
-        hint = DECLARED
-    elif name != "article" and name not in HEADINGS and not _FURNITURE_WORDS.isdisjoint(words):
-        telling = ([word for word in one if word not in _EMPTY_WORDS] for one in names)
-        hint = NAMED if any(one and one[-1] in _FURNITURE_WORDS for one in telling) else MENTIONED
     numbers = _LAYOUT_NUMBER.findall(markup.attribute(attributes, "class"))
-    return hint + " ".join([name, *words, *numbers])
+    return _hint(name, attributes, names) + " ".join([name, *chain(*names), *numbers])
+
+
+def _hint(name: str, attributes: str, names: list[list[str]]) -> str:
+    if name in ("html", "body", "main"):
+        return _PLAIN
+    if name in _FURNITURE or _HIDDEN.match(attributes):
+        return DECLARED
+    if name == "article" or name in HEADINGS or _FURNITURE_WORDS.isdisjoint(chain(*names)):
+        return _PLAIN
+    telling = ([word for word in one if word not in _EMPTY_WORDS] for one in names)
+    return NAMED if any(one and one[-1] in _FURNITURE_WORDS for one in telling) else MENTIONED
 
 
 def _open(parent: Element, hint: str, kind: str, position: int) -> Element:

@@ -50,7 +50,7 @@ def held_out(n_folds: int = 4) -> Column:
 
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of the documents that fit a sequence, with their ``ids`` and a checksum of those."""
+    """The documents in pieces that fit a sequence, with their ``ids`` and a checksum of those."""
     vocabulary = _vocabulary_file(PACKING_VOCABULARY, tokenizer_dir)
     pieces = tokens.token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))

@@ -42,7 +42,9 @@ def by_slicing(doc_id: int | None, text: str) -> tuple:
 def test_outputs_and_digests_equal_plain_slicing(spark, piece_units):
     expected = [by_slicing(doc_id, text or "") for doc_id, text in ROWS]
     assert {row[2] for row in expected} == {"plain", "psm", "spm"}
-    digests = [(*row[:5], digest(row[5]), digest(text or "")) for row, (_, text) in zip(expected, ROWS)]
+    digests = [
+        (*row[:5], digest(row[5]), digest(text or "")) for row, (_, text) in zip(expected, ROWS)
+    ]
     pieces = fim.output_pieces(documents(spark, ROWS), fim.Recipe(piece_units=piece_units))
     with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert_rows(fim.assembled(pieces), expected)

@@ -103,9 +103,10 @@ def test_a_minority_layout_is_right_with_any_number_of_pages(spark):
         own = [(crowd.format(prose(n, 120)), [prose(n, 120)]) for n in range(200)]
         for n in range(1, n_pages + 1):
             title, first, second = prose(-n, 4), prose(n + 300, 20), prose(n + 400, 50)
+            steps = [title, "Ingredients", first, "Method", second]
             own += [
                 (unlabelled_page(5 * n + 1, article(n)), article(n)),
-                (recipe.format(title, first, second), [title, "Ingredients", first, "Method", second]),
+                (recipe.format(title, first, second), steps),
                 (swapped.format(second, first), [second]),
             ]
         cases += [(f"http://h{n_pages}.test/", *case) for case in own]
@@ -118,9 +119,12 @@ def test_the_whole_article_is_returned_and_nothing_else(spark):
         "sections": "<article><h1>[{t}]</h1><section id=intro><h2>[Intro]</h2><p>[{a}]</section>"
         "<section id=results><p>[{b}]</section><section id=outlook><p>[{c}]</section></article>",
         "bare-sections": "<div>{x}</div><section id=a><p>[{a}]</section><section id=b><p>[{b}]",
-        "lead": "<article><h1>[{t}]</h1><div class=lead>[{a}]</div><div class=text><p>[{b}]<p>[{c}]",
-        "head": "<div class=a><h1>[{t}]</h1><p>[{a}]</div><div class=b><p>[{b}]<p>[{c}]</div><p>{x}",
-        "parts": "<div><h1>[{t}]</h1><div class=a><p>[{a}]<p>[{b}]</div><div class=b><p>[{c}]</div>",
+        "lead": "<article><h1>[{t}]</h1><div class=lead>[{a}]</div>"
+        "<div class=text><p>[{b}]<p>[{c}]",
+        "head": "<div class=a><h1>[{t}]</h1><p>[{a}]</div>"
+        "<div class=b><p>[{b}]<p>[{c}]</div><p>{x}",
+        "parts": "<div><h1>[{t}]</h1><div class=a><p>[{a}]<p>[{b}]</div>"
+        "<div class=b><p>[{c}]</div>",
         "blocks": "<article><h1>[{t}]</h1><div class=l>[{a}]</div><div class=p><p>[{b}]</div>"
         "<div class=p><p>[{c}]</div></article>",
         "topic": "<article><h1>[{t}]</h1><p>[{b}]<section id=social-history><p>[{a}]</section>",

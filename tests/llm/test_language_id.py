@@ -42,7 +42,8 @@ def test_prediction_equals_enumerating_the_labellings_of_a_short_text(model):
         scores = model.word_scores(language_id._Features.of(pa.array(text.split())))
         paths = np.array(list(product(range(3), repeat=len(scores))))
         logs = scores[np.arange(len(scores)), paths].sum(axis=1)
-        chances = np.exp(logs + model.weights["transitions"][paths[:, :-1], paths[:, 1:]].sum(axis=1))
+        steps = model.weights["transitions"][paths[:, :-1], paths[:, 1:]]
+        chances = np.exp(logs + steps.sum(axis=1))
         shares = [(paths == label).mean(axis=1) @ chances / chances.sum() for label in range(3)]
         assert name.as_py() == model.languages[np.argmax(shares)]
         assert score.as_py() == pytest.approx(max(shares), abs=1e-4)
@@ -51,7 +52,7 @@ def test_prediction_equals_enumerating_the_labellings_of_a_short_text(model):
 def test_a_tie_goes_to_the_first_name(model):
     blind = replace(model, weights={name: 0 * array for name, array in model.weights.items()})
     found = blind.identify(pa.array(["дапо ши"]))
-    assert (found["lang_pred"][0].as_py(), found["score"][0].as_py()) == ("aa", pytest.approx(1 / 3))
+    assert [column[0].as_py() for column in found.values()] == ["aa", pytest.approx(1 / 3)]
 
 
 def test_unspaced_text_is_not_outvoted_by_a_few_spaced_words():

@@ -90,7 +90,8 @@ def test_scores_equal_plain_counting(spark, as_if_large, vocabulary, n_common_wo
 
 
 def test_without_training_rows_the_vocabulary_still_tells_prose_from_noise(spark, vocabulary):
-    docs = documents(spark, [(1, "the house is near the river"), (2, "xqz jvkwp zq qwxk zxj vqkzx")])
+    rows = [(1, "the house is near the river"), (2, "xqz jvkwp zq qwxk zxj vqkzx")]
+    docs = documents(spark, rows)
     scores = score_documents(docs, vocabulary, F.lit(False))
     (*counted, fluent), (*_, noise) = rows_of(scores)
     assert counted == [1, 7, 0, 0, 0.0] and noise < fluent - 20 < 0

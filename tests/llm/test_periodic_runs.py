@@ -80,7 +80,8 @@ def test_very_long_repeats_do_not_take_quadratic_time():
 
 def test_every_row_gets_its_own_runs_and_collapsed_text(spark):
     loop = "ka\tlo\x0bmi\r\n" * 4
-    texts = [None, "", " \n", "a " * 11, "a " * 11, "a " * 12, loop, loop, "a\xa0b " * 13, "A a " * 6]
+    texts = [None, "", " \n", "a " * 11, "a " * 11, "a " * 12, loop, loop]
+    texts += ["a\xa0b " * 13, "A a " * 6]
     texts += [f"{prose(n, 30)} {f'{prose(-n, n)} ' * 3}{prose(n, 5)}" for n in range(1, 40)]
     rows = [(number or None, text) for number, text in enumerate(texts)] + [(6, loop)]
     expected = []
