@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT ticker, trade_date, close_px, lag(v) OVER (PARTITION BY ticker ORDER BY trade_date) AS old
+    SELECT ticker, trade_date, close_px,
+        lag(v) OVER (PARTITION BY ticker ORDER BY trade_date) AS old
     FROM us_daily_valuation v WHERE close_px > 0
 )
 SELECT ticker, trade_date,

@@ -1,7 +1,10 @@
 WITH times AS (
-    SELECT ticker, local_ts FROM us_close_history UNION SELECT ticker, local_ts FROM us_share_history
+    SELECT ticker, local_ts FROM us_close_history
+    UNION
+    SELECT ticker, local_ts FROM us_share_history
 ), days AS (
-    SELECT DISTINCT ticker, local_ts::DATE + (local_ts > local_ts::DATE)::INT AS quote_date FROM times
+    SELECT DISTINCT ticker, local_ts::DATE + (local_ts > local_ts::DATE)::INT AS quote_date
+    FROM times
 )
 SELECT d.ticker, quote_date,
     lead(quote_date) OVER (PARTITION BY d.ticker ORDER BY quote_date) AS next_date,

@@ -23,10 +23,9 @@ def daily_returns(valuation: DataFrame, splits: DataFrame) -> DataFrame:
     is_recent = F.datediff("trade_date", "before.trade_date") <= LONGEST_GAP_DAYS
     usable = pairs.where(is_recent & (F.col("before.market_cap") > 0) & (F.col("before.pbr") > 0))
     shares = shares_per_share(F.col("before.trade_date"), F.col("trade_date"))
-    growth = F.col("close_px") / F.col("before.close_px") * shares
-    return usable.join(splits, "ticker", "left").select(
-        "ticker", "trade_date", (growth - 1).alias("daily_return"), "before.market_cap", "before.pbr"
-    )
+    gain = (F.col("close_px") / F.col("before.close_px") * shares - 1).alias("daily_return")
+    with_splits = usable.join(splits, "ticker", "left")
+    return with_splits.select("ticker", "trade_date", gain, "before.market_cap", "before.pbr")
 
 
 def factor_returns(returns: DataFrame) -> DataFrame:

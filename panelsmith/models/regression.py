@@ -30,7 +30,8 @@ def least_squares(
 
     def per_pivot(value: Column, k: int) -> Column:
         pivot = F.col(_entry(k, k))
-        return F.when(pivot > _LEAST_OWN_SHARE * F.col(f"_square_{k}"), value / pivot).otherwise(0.0)
+        is_independent = pivot > _LEAST_OWN_SHARE * F.col(f"_square_{k}")
+        return F.when(is_independent, value / pivot).otherwise(0.0)
 
     def eliminated(i: int, j: int, k: int) -> Column:
         return F.col(_entry(i, j)) - per_pivot(F.col(_entry(k, i)), k) * F.col(_entry(k, j))

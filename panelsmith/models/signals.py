@@ -51,7 +51,8 @@ def monthly_growth(closes: DataFrame, splits: DataFrame) -> DataFrame:
     )
     last = months.agg(F.max(day).alias("day"), F.max_by("close_px", "local_ts").alias("close_px"))
     by_month = Window.partitionBy("market", "ticker").orderBy("month_end")
-    pairs = last.withColumn("after", F.lead(F.struct("month_end", "day", "close_px")).over(by_month))
+    month = F.struct("month_end", "day", "close_px")
+    pairs = last.withColumn("after", F.lead(month).over(by_month))
     adjacent = pairs.where(F.col("after.month_end") == F.last_day(F.date_add("month_end", 1)))
     shares = shares_per_share(F.col("day"), F.col("after.day"))
     growth = (F.col("after.close_px") / F.col("close_px") * shares).alias("growth")

@@ -39,8 +39,8 @@ class KeyFilter:
         """The rows of a file scan that have a wanted key, and very few others.
 
         No broadcast holds more than ``max_keys``. With more keys the files are taken in groups, one
-        after the other, and each group gets a filter of the wanted keys that it holds. Finding those
-        shuffles keys alone, and the other columns are still read only once.
+        after the other, and each group gets a filter of the wanted keys that it holds. Finding
+        those shuffles keys alone, and the other columns are still read only once.
 
         ``n_readers`` tasks read each split and share its keys out, for small files with much work.
         """

@@ -22,8 +22,8 @@ def local_bars(price_bars: DataFrame, zone: str | None = None) -> DataFrame:
     """Every bar in exchange time, by its own offset or a named zone. An unusable close is null."""
     utc = F.col("ts_utc")
     local_ts = zone_time(utc, zone) if zone else exchange_time(utc, F.col("offset_min"))
-    close = finite(F.col("close_px"))
-    return price_bars.select("ticker", local_ts.alias("local_ts"), "bar_id", close.alias("close_px"))
+    close = finite(F.col("close_px")).alias("close_px")
+    return price_bars.select("ticker", local_ts.alias("local_ts"), "bar_id", close)
 
 
 def history_start(as_of: date) -> Column:

@@ -130,7 +130,8 @@ class UsMarket(Market):
 
     def daily_valuation(self) -> DataFrame:
         """Each company's close, market value, PBR and PER on every trading day."""
-        return valuation.daily_valuation(self.close_history(), self.share_history(), self.accounts())
+        closes, counts = self.close_history(), self.share_history()
+        return valuation.daily_valuation(closes, counts, self.accounts())
 
     def quoted(self, periods: DataFrame | None = None) -> DataFrame:
         """The periods, or the given ones, with the close and share count at their ends."""

@@ -71,8 +71,8 @@ def read_records(
     records = _records_of_files(narrow(whole.where(is_small)))
     # A condition on file sizes is applied to the listing, so this opens no file.
     if whole.where(~is_small).rdd.getNumPartitions():
-        place = {"split": F.col("_metadata.file_block_start"), "id": F.monotonically_increasing_id()}
-        lines = scan(lineSep="\n").where(~is_small).withColumns(place)
+        split, line_id = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+        lines = scan(lineSep="\n").where(~is_small).withColumns({"split": split, "id": line_id})
         records = records.unionByName(_records_of_lines(narrow(lines)))
     return records.withColumn("fields", _fields(F.col("record"))).drop("record")
 

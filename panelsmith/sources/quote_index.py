@@ -100,7 +100,8 @@ class QuoteIndex:
             files.write_bytes(self.spark, path, json.dumps(fixed).encode())
         *days, zone = json.loads(files.read_text(self.spark, path))
         as_of, shares_start = map(date.fromisoformat, days)
-        if wanted.as_of < as_of or wanted.shares_start < shares_start or wanted.exchange_zone != zone:
+        is_earlier = wanted.as_of < as_of or wanted.shares_start < shares_start
+        if is_earlier or wanted.exchange_zone != zone:
             raise ValueError(
                 f"{self.root} was begun as of {as_of}, with share counts from {shares_start} and "
                 f"in the zone {zone}. For earlier days or another zone, begin a new index."

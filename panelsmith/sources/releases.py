@@ -131,7 +131,8 @@ class Output:
 
     def is_at(self, path: str | None) -> bool:
         """Whether a path, however it is spelt, names this output."""
-        return bool(path) and files.address(self.spark, path) == files.address(self.spark, self.root)
+        address = partial(files.address, self.spark)
+        return bool(path) and address(path) == address(self.root)
 
     def newest_first(self) -> Iterator[Release]:
         """The published releases, looked up only as far as they are used."""

@@ -11,6 +11,7 @@ they lie in several releases, it names the manifest.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,9 +96,8 @@ class SheetStore(SourcedOutput):
             )
 
         folder = release.path("csv")
-        (saved, on_disk), (meant, n_meant) = run_together(
-            self.spark, round_trip, lambda: materialize_with_total(sheet_digests(rows), F.count("*"))
-        )
+        describe = partial(materialize_with_total, sheet_digests(rows), F.count("*"))
+        (saved, on_disk), (meant, n_meant) = run_together(self.spark, round_trip, describe)
         written = sheet_digests(saved, "file").join(on_disk, "file")
         written = written.withColumn("release", F.lit(release.number))
         is_new = F.col("release") == release.number

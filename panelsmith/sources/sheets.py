@@ -81,7 +81,8 @@ def read_sheets(spark: SparkSession, path: str, only: DataFrame | None = None) -
     labels = checked(labels, F.get("header", 0).isin(_KEY_HEADINGS), "has no header")
     labels = checked(labels, sheet["index_id"].isNotNull(), "is not named like a sheet")
     # A header is dropped by way of its labels, so that a file with nothing else is checked too.
-    body = records.where(F.when(F.col("is_header"), F.size(labels) < 0).otherwise(True)).withColumns(
+    is_body = F.when(F.col("is_header"), F.size(labels) < 0).otherwise(True)
+    body = records.where(is_body).withColumns(
         {
             "ticker": F.get("fields", 0),
             "period_labels": labels,

@@ -67,7 +67,9 @@ class UpsertTable:
         return read_parts(spark, parts, self.schema)
 
     def _write(self, release: Release, name: str, rows: DataFrame) -> DataFrame:
-        merged = self.merge(rows).sortWithinPartitions(self.order) if self.order else self.merge(rows)
+        merged = self.merge(rows)
+        if self.order:
+            merged = merged.sortWithinPartitions(self.order)
         if not self.by_run_date:
             return release.write(name, merged)
         dated = merged.withColumn("day", F.col("run_date").cast("string"))

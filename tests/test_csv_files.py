@@ -1,4 +1,4 @@
-"""Standard CSV, held against Python's own reader. All broken files here are made up for the test."""
+"""Standard CSV, held against Python's own reader. The broken files are made up for the tests."""
 
 import csv
 import io
@@ -33,11 +33,11 @@ def folder_with(path: Path, **texts: str) -> str:
 
 
 def random_csv(chance: random.Random, n_records: int) -> str:
-    """Quoted fields with any characters, plain ones with stray quotes, and all kinds of line end."""
+    """Quoted fields with any characters, plain ones with stray quotes, and any line ends."""
 
     def field() -> str:
         if chance.random() < 0.5:
-            parts = chance.choices(['""', ",", "\n", "\r\n", "\r", "a", "삼"], k=chance.randint(0, 6))
+            parts = chance.choices(['""', ",", "\n", "\r\n", "\r", "a", "삼"], k=chance.randrange(7))
             return f'"{"".join(parts)}"'
         return chance.choice(["", "1.5", "x y", '5" disk', 'a""', "\\"])
 
@@ -59,7 +59,7 @@ def test_records_are_those_that_python_reads(spark, tmp_path, settings):
         records = [fields for fields in csv.reader(io.StringIO(text, newline="")) if fields]
         expected += [(f"{name}.csv", i == 0, records[0], row) for i, row in enumerate(records)]
 
-    folder = folder_with(tmp_path, **{name: f"﻿{text}" for name, text in texts.items()})
+    folder = folder_with(tmp_path, **{name: f"\ufeff{text}" for name, text in texts.items()})
     with session_conf(spark, settings):
         read = read_records(spark, folder).orderBy("file", "record_no").collect()
     assert [(Path(r.file).name, r.is_header, r.header, r.fields) for r in read] == expected

@@ -107,7 +107,7 @@ def test_only_members_pages_are_parsed_and_none_is_shuffled(spark, tmp_path):
     assert max(shuffled_rows(market.to_parse("summary_pages"))) == 1
 
 
-@pytest.mark.parametrize("max_keys", [10**6, 700], ids=["one filter", "a filter per group of files"])
+@pytest.mark.parametrize("max_keys", [10**6, 700], ids=["one filter", "groups of files"])
 def test_filter_keeps_every_wanted_key_and_hardly_any_other(spark, tmp_path, max_keys):
     spark.range(0, 40_000, numPartitions=12).withColumn("body", F.lit("x")).write.parquet(
         str(tmp_path / "pages")

@@ -124,7 +124,8 @@ def test_hot_join_keys_are_split(spark, folder, plans_written, job, joins):
 
 
 def test_index_levels_read_the_bars_once(spark, folder, plans_written):
-    assert len(re.findall("ReadSchema: .*ts_utc", plans_written(us_index_levels(spark, folder)))) == 1
+    plans = plans_written(us_index_levels(spark, folder))
+    assert len(re.findall("ReadSchema: .*ts_utc", plans)) == 1
 
 
 def test_input_with_enough_splits_is_not_shuffled(spark):

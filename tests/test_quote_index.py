@@ -92,7 +92,8 @@ def test_second_refresh_reads_only_new_feed_files(spark, tmp_path):
     settings = Settings(quote_index=str(tmp_path / "index"))
 
     def per(settings: Settings) -> dict:
-        return matrix(refresh.us_refresh(spark, data, settings=settings).where("metric = 'PER'"))["A"]
+        cells = refresh.us_refresh(spark, data, settings=settings)
+        return matrix(cells.where("metric = 'PER'"))["A"]
 
     assert per(settings) == {"2022": 2, "2023": 5, "2024": 5}
     spoil_feed_files(data)

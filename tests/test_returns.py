@@ -22,7 +22,10 @@ def assert_best_fit(regressors: np.ndarray, target: np.ndarray, coefficients: li
 
 def test_exposures_are_the_least_squares_fits_of_all_years_with_enough_returns(spark, data_root):
     folder = data_root / "sf0.01"
-    sql = "SELECT *, year(trade_date) AS y FROM us_daily_returns JOIN us_factor_returns USING (trade_date)"
+    sql = """
+        SELECT *, year(trade_date) AS y
+        FROM us_daily_returns JOIN us_factor_returns USING (trade_date)
+    """
     years = SqlModel(folder).query(sql).to_pandas().groupby(["ticker", "y"])
     fits = {row[:2]: row[2:] for row in rows_of(us_factor_exposures(spark, str(folder)))}
     assert fits and fits.keys() == {key for key, days in years if len(days) >= 60}
