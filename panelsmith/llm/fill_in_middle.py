@@ -41,6 +41,31 @@ _ROWS_AT_ONCE = 4096
 _FACTS = "struct<doc_id: long, n_units: long, form: string, prefix_chars: long, middle_chars: long>"
 _PIECE = f"row binary, position long, data binary, facts {_FACTS}"
 
+ROUND_TRIP_DIGESTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+        [('0x' || sha256('1:' || doc_id)[8 * i + 1 : 8 * i + 8])::BIGINT FOR i IN range(4)] AS h,
+        least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high
+    FROM documents
+), cut AS (
+    SELECT *, coalesce(array_to_string(units[1 : low], ''), '') AS prefix,
+        coalesce(array_to_string(units[low + 1 : high], ''), '') AS middle,
+        coalesce(array_to_string(units[high + 1 :], ''), '') AS suffix,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'plain' THEN whole
+        WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+        ELSE '<S>' || suffix || '<P>' || prefix || '<M>' || middle END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut
+"""
+
 
 @dataclass(frozen=True)
 class Recipe:

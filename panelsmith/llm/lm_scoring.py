@@ -33,6 +33,25 @@ _LATTICE_BYTES = 1 << 19
 _N_SALTS = 32
 _SUMS = ["n_known", "log_count", "log_prob"]
 
+# The word model alone, over documents with a column is_training. A space stands for the end.
+WORD_BASELINE_SQL = r"""
+WITH tokens AS (
+    SELECT doc_id, is_training, unnest(list_append(regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ), ' ')) AS token
+    FROM documents
+), counts AS (
+    SELECT token, count(*) AS c FROM tokens WHERE is_training GROUP BY token
+), totals AS (
+    SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts
+)
+SELECT doc_id, count(*) AS n_tokens, count(c) AS n_known, (SELECT n FROM totals) AS train_tokens,
+    sum(log10((coalesce(c, 0) + 1) / (SELECT n + v + 1 FROM totals))) AS base_score
+FROM tokens LEFT JOIN counts USING (token)
+GROUP BY doc_id
+"""
+
 
 class _Totals(NamedTuple):
     """The training tokens: how many there are, how many differ, and how many are ends of texts."""

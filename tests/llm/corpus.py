@@ -2,6 +2,8 @@
 
 import random
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,3 +41,10 @@ def smallest_reachable(ids: list[int], links: list[tuple[int, int]]) -> list[int
                 labels[a] = labels[b] = min(labels[a], labels[b])
                 changed = True
     return labels
+
+
+def sql_over(docs: DataFrame, statement: str) -> pa.Table:
+    """What DuckDB makes of a statement over these ``documents``."""
+    database = duckdb.connect()
+    database.register("documents", docs.toArrow())
+    return database.sql(statement).to_arrow_table()

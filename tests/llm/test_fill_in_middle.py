@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.llm import fill_in_middle as fim
-from tests.llm.corpus import documents, prose
-from tests.support import assert_rows, rows_of, session_conf
+from panelsmith.llm import queries
+from tests.llm.corpus import documents, prose, sql_over
+from tests.support import assert_rows, assert_same_table, rows_of, session_conf
 
 ODD_TEXTS = [None, "", "a", "é", "has <M> inside", "<P>", "<<S<M<s>M>", "🦩 삼성\0\r\n@[`{"]
 ROWS = [
@@ -51,6 +52,12 @@ def test_outputs_and_digests_equal_plain_slicing(spark, piece_units):
         assert_rows(fim.round_trip_digests(pieces), digests)
 
 
+def test_query_equals_its_sql(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    expected = sql_over(queries.read_table(spark, folder, "documents"), fim.ROUND_TRIP_DIGESTS_SQL)
+    assert_same_table(queries.fill_in_middle_digests(spark, folder), expected)
+
+
 def test_assembled_texts_are_restored_exactly_with_any_recipe(spark):
     recipe = fim.Recipe(seed=2, percent_cut=100, percent_spm=50)
     outputs = fim.assembled(fim.output_pieces(documents(spark, ROWS), recipe))

@@ -1,6 +1,7 @@
 """Text likelihoods against enumeration and plain counting."""
 
 import math
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 
@@ -9,10 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelsmith.llm.lm_scoring import PieceModel, score_documents
+from panelsmith.llm import queries
+from panelsmith.llm.lm_scoring import WORD_BASELINE_SQL, PieceModel, score_documents
 from panelsmith.llm.piece_vocabulary import Vocabulary
-from tests.llm.corpus import documents, prose
-from tests.support import assert_rows, rows_of
+from tests.llm.corpus import documents, prose, sql_over
+from tests.support import assert_rows, assert_same_table, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +91,17 @@ def test_scores_equal_plain_counting(spark, as_if_large, vocabulary, n_common_wo
     assert_rows(score_documents(docs, vocabulary, is_training, n_common_words), expected)
 
 
+def test_query_has_the_baseline_that_its_sql_states(spark, data_root):
+    folder = str(data_root / "sf0.01")
+    scores = queries.text_likelihoods(spark, folder).toArrow()
+    folds = [zlib.crc32(str(doc_id).encode()) % 7 for doc_id in scores["doc_id"].to_pylist()]
+    assert scores["held_out"].to_pylist() == [fold == 2 for fold in folds]
+    assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
+    docs = queries.read_table(spark, folder, "documents")
+    expected = sql_over(docs.withColumn("is_training", ~queries.held_out(7)), WORD_BASELINE_SQL)
+    assert_same_table(scores.drop_columns(["held_out", "score"]), expected)
+
+
 def test_without_training_rows_the_vocabulary_still_tells_prose_from_noise(spark, vocabulary):
     rows = [(1, "the house is near the river"), (2, "xqz jvkwp zq qwxk zxj vqkzx")]
     docs = documents(spark, rows)
