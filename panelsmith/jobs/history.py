@@ -8,6 +8,7 @@ from panelsmith.operators.merge import departed_cells
 from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.run_health import attempts, still_failing
 from panelsmith.operators.universe import Universe
+from panelsmith.plans.deliveries import Delivery
 from panelsmith.plans.markets import Markets
 from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
@@ -69,8 +70,8 @@ def point_in_time_panel(
 
     A backtest on them sees neither later restatements nor only today's members.
     """
-    markets = Markets(Landing(spark, data_dir), settings)
-    known = known_cells(markets.stage().members(), markets.fresh())
+    delivery = Delivery(Markets(Landing(spark, data_dir), settings), Universe.usable)
+    known = known_cells(delivery.universe.members(), delivery.fresh)
     with Output(spark, out_dir).new_release() as release:
         return release.write("panels", known, ["market", "run_date"])
 

@@ -4,7 +4,10 @@ Each sheet has its own labels, so a row holds arrays instead of pivoted columns.
 schema for all sheets and needs no list of labels up front.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.digests import content_digest, hashable
@@ -40,6 +43,12 @@ def sheet_digests(rows: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def is_sheet(market: str, index_id: int, metric: str, freq: str) -> Column:
+    """Whether a row belongs to one sheet."""
+    values = market, index_id, metric, freq
+    return reduce(and_, (F.col(name) == value for name, value in zip(SHEET, values)))
+
+
 def as_table(cells: DataFrame) -> DataFrame:
     """The cells of one sheet as a table: ``ticker``, then a column per label in period order."""
     ordered = cells.select("period_label").distinct().orderBy(label_order(F.col("period_label")))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from panelsmith.operators.run_health import run_counts
 from panelsmith.operators.universe import Universe
 from panelsmith.plans.markets import Markets
 from panelsmith.scratch import materialize
+from panelsmith.settings import Settings
+from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Release
 
 
@@ -23,6 +26,11 @@ class Delivery:
         self.universe = markets.universe(choose).with_stored_members()
         self.markets = markets.staged_for(self.universe.members())
 
+    @classmethod
+    def latest(cls, landing: Landing, settings: Settings) -> Self:
+        """The latest run of every index of both markets."""
+        return cls(Markets(landing, settings).at_latest_runs(), Universe.latest)
+
     @cached_property
     def fresh(self) -> DataFrame:
         """The five ratios per member's download and period label."""

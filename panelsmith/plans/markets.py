@@ -71,8 +71,8 @@ class Market(ABC):
         """The periods that get a ratio record."""
 
     @abstractmethod
-    def records(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The ratio records of all downloads, or of those that the given rows name."""
+    def records(self) -> DataFrame:
+        """The ratio records of the downloads."""
 
     @abstractmethod
     def failed_downloads(self) -> DataFrame:
@@ -141,8 +141,8 @@ class UsMarket(Market):
         bars, counts = self._indexed or (self.bars(), self.counts())
         return feeds.with_quotes(periods, bars, counts, since, calendar)
 
-    def records(self, wanted: DataFrame | None = None) -> DataFrame:
-        return feeds.with_computed_ratios(self.quoted(_among(wanted, self.stage().periods())))
+    def records(self) -> DataFrame:
+        return feeds.with_computed_ratios(self.quoted())
 
     def failed_downloads(self) -> DataFrame:
         return statements.failed_downloads(self.downloads(), self.landing.read("vendor_errors"))
@@ -199,8 +199,8 @@ class KrMarket(Market):
             return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
         return self._stored_periods
 
-    def records(self, wanted: DataFrame | None = None) -> DataFrame:
-        return summaries.with_completed_ratios(_among(wanted, self.periods()), self.closes())
+    def records(self) -> DataFrame:
+        return summaries.with_completed_ratios(self.periods(), self.closes())
 
     def failed_downloads(self) -> DataFrame:
         return summaries.failed_downloads(self.downloads(), self.landing.read("chart_pages"))
@@ -242,11 +242,11 @@ class Markets:
         chosen = choose(Universe(self._union(lambda market: market.runs()), cache))
         return Universe(materialize(chosen.runs), cache)
 
-    def stage(self, choose: Callable[[Universe], Universe] = lambda runs: runs) -> Universe:
-        """Return the universe, and store its members and the parsed downloads for repeated use."""
+    def stage(self) -> Universe:
+        """Return the universe, and store its members and all parsed downloads for repeated use."""
         stages = [market.stage for market in self.each.values()]
         spark = self.landing.spark
-        return run_together(spark, lambda: self.universe(choose).with_stored_members(), *stages)[0]
+        return run_together(spark, lambda: self.universe().with_stored_members(), *stages)[0]
 
     def staged_for(self, members: DataFrame) -> "Markets":
         """The same markets with the downloads and prices of some members parsed and stored."""
@@ -259,18 +259,13 @@ class Markets:
         """One row per ratio record, without the ratios and so without reading any price."""
         return self._union(lambda market: market.periods().select(*PERIOD))
 
-    def records(self, members: DataFrame | None = None) -> DataFrame:
-        """The ratio records of all downloads or of members'; ``record_no`` orders a download's."""
+    def records(self) -> DataFrame:
+        """The ratio records of the downloads; ``record_no`` orders a download's."""
+        return self._union(lambda market: market.records().select(*PERIOD, "record_no", *RATIOS))
 
-        def records(market: Market) -> DataFrame:
-            wanted = None if members is None else _rows_of(market, members)
-            return market.records(wanted).select(*PERIOD, "record_no", *RATIOS)
-
-        return self._union(records)
-
-    def fresh(self, members: DataFrame | None = None) -> DataFrame:
+    def fresh(self) -> DataFrame:
         """The five ratios per download and period label."""
-        return fresh_rows(self.records(members))
+        return fresh_rows(self.records())
 
     def failures(self, wanted: DataFrame) -> DataFrame:
         """The given rows whose download failed, with the reason."""
@@ -292,10 +287,3 @@ class Markets:
 
 def _rows_of(market: Market, rows: DataFrame) -> DataFrame:
     return rows.where(F.col("market") == market.name)
-
-
-def _among(wanted: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """The rows of the downloads that are wanted, or all."""
-    if wanted is None:
-        return rows
-    return rows.join(wanted.select(*DOWNLOAD).distinct(), DOWNLOAD, "left_semi")

@@ -7,7 +7,7 @@ from panelsmith.operators import cells, merge
 from panelsmith.operators.membership import movements
 from panelsmith.operators.overlap import overlapping_indexes
 from panelsmith.operators.run_health import run_counts
-from panelsmith.operators.universe import Universe
+from panelsmith.plans.deliveries import Delivery
 from panelsmith.plans.markets import Markets
 from panelsmith.scratch import materialize
 from panelsmith.settings import DEFAULTS, Settings
@@ -80,9 +80,8 @@ def aligned_cells(
 ) -> DataFrame:
     """Every cell that a refresh would look at, with its stored and its fresh value."""
     landing = Landing(spark, data_dir)
-    markets = Markets(landing, settings).at_latest_runs()
-    universe, stored = markets.stage(Universe.latest), read_stored_cells(landing, stored_path)
-    return merge.align_run(stored, universe, markets.fresh(universe.members()))
+    stored, delivery = read_stored_cells(landing, stored_path), Delivery.latest(landing, settings)
+    return merge.align_run(stored, delivery.universe, delivery.fresh)
 
 
 def merge_audit(
@@ -103,7 +102,7 @@ def ignored_restatements(
 ) -> DataFrame:
     """The fresh values that a refresh ignores although they are over 5 % off the stored ones."""
     landing = Landing(spark, data_dir)
-    markets = Markets(landing, settings).at_latest_runs()
-    offered = merge.offered_rows(markets.stage(Universe.latest).members(), markets.fresh())
+    delivery = Delivery.latest(landing, settings)
+    offered = merge.offered_rows(delivery.universe.members(), delivery.fresh)
     stored = cells.clean_cells(read_stored_cells(landing, stored_path))
     return merge.disagreements(stored, offered)

@@ -17,9 +17,7 @@ from panelsmith.plans.markets import Markets, UsMarket
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import read_stored_cells
-from panelsmith.vocabulary import PERIOD, QUARTERLY, US
-
-NEW_YORK = "America/New_York"
+from panelsmith.vocabulary import NEW_YORK, PERIOD, QUARTERLY, US
 
 
 def us_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:

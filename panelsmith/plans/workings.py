@@ -9,13 +9,14 @@ from panelsmith.functions.labels import label_order, period_label
 from panelsmith.functions.text import panel_key, printed_number
 from panelsmith.operators import charts, merge, statements, summaries, universe
 from panelsmith.operators.matrices import sheet_rows, with_row_positions
+from panelsmith.plans.deliveries import Delivery
 from panelsmith.plans.markets import KrMarket, Markets, UsMarket
 from panelsmith.plans.panels import index_cells
 from panelsmith.plans.runs import aligned_cells
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import read_stored_cells
-from panelsmith.vocabulary import CELL, DOWNLOAD, PERIOD, RATIOS, SHEET
+from panelsmith.vocabulary import CELL, DOWNLOAD, NEW_YORK, PERIOD, RATIOS, SHEET
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +76,13 @@ def statement_items_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
     return present.select(*PERIOD, "measure", "choice.item", "choice.figure.*")
 
 
-def share_count_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each share count's time as landed, beside the local clock time read from it."""
+def share_count_times(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each share count's time as landed, by its own clock and by that of the exchange's zone."""
     counts = Landing(spark, data_dir).read("share_counts").drop("shares").distinct()
-    return counts.withColumn("local_ts", wall_clock(F.col("observed_at")))
+    text, zone = F.col("observed_at"), settings.exchange_zone or NEW_YORK
+    return counts.withColumns({"local_ts": wall_clock(text), "zone_ts": wall_clock(text, zone)})
 
 
 def us_period_calendar(
@@ -122,8 +126,8 @@ def ratio_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def offered_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fresh ratios that each index's latest run receives: its members' and no others."""
-    markets = Markets(Landing(spark, data_dir), settings).at_latest_runs()
-    return merge.offered_rows(markets.stage(universe.Universe.latest).members(), markets.fresh())
+    delivery = Delivery.latest(Landing(spark, data_dir), settings)
+    return merge.offered_rows(delivery.universe.members(), delivery.fresh)
 
 
 def stored_key_spellings(

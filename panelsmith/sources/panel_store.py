@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from panelsmith import files
 from panelsmith.operators import panel_update
 from panelsmith.operators.frames import stack
-from panelsmith.operators.matrices import sheet_cells
+from panelsmith.operators.matrices import as_table, is_sheet, sheet_cells
 from panelsmith.operators.panel_update import BUCKET_KEYS, Offer, Published
 from panelsmith.operators.skew import salted_join
 from panelsmith.scratch import materialize, materialize_with_total
@@ -72,6 +72,10 @@ class PanelStore(SourcedOutput):
         refreshed = indexes.where(F.col("run_date").isNotNull())
         return salted_join(cells, refreshed, INDEX, "ticker", "left_semi")
 
+    def sheet(self, market: str, index_id: int, metric: str, freq: str) -> DataFrame:
+        """One published sheet as a table with a column per period."""
+        return as_table(self.cells().where(is_sheet(market, index_id, metric, freq)))
+
     def over(self, stored_cells: DataFrame) -> DataFrame:
         """The panels in force: the published ones, and the stored ones of all other indexes."""
         unpublished = salted_join(stored_cells, self.ledger(), INDEX, "ticker", "left_anti")

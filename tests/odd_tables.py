@@ -56,9 +56,25 @@ def land_odd_tables(folder: Path, seed: int) -> str:
     errors = [landed.vendor_error(chance.choice("AB"), chance.choice(RUNS)) for _ in range(3)]
     cells = _stored_cells(chance)
     tables |= {"vendor_errors": errors, "stored_cells": cells} | _upkeep(chance, cells)
+    for name, rows in _trading_week(chance).items():
+        tables[name] += rows
     return landed.land(folder, **tables)
 
 
+def _trading_week(chance: random.Random) -> dict[str, list[tuple]]:
+    """A few companies with sound figures on days in a row, many of them equal."""
+    tickers, days = "PQRSTUV", [f"2025-01-0{day}" for day in (2, 3, 6, 7, 8)]
+    return {
+        "price_bars": [landed.bar(t, d, chance.choice(VALUES[:3])) for t in tickers for d in days],
+        "share_counts": [landed.share_count(t, "2024-12-01", 8.0) for t in tickers],
+        "statement_lines": [
+            landed.line(t, RUNS[0], "Stockholders Equity", {"2024-12-31": chance.choice([1, 2, 4])})
+            for t in tickers
+        ],
+        "corporate_actions": [landed.action("P", "2025-01-04", 2.0)],
+    }
+
+
 def _upkeep(chance: random.Random, cells: list[tuple]) -> dict[str, list[tuple]]:
     days = [*DAYS, "2025-06-29", "2026-03-31", "2026-04-01", None]
     actions = [

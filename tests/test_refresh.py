@@ -77,6 +77,8 @@ def test_refresh_fills_gaps_reports_and_keeps_other_panels(spark, data, tmp_path
 
     store = PanelStore(spark, out)
     assert matrix(store.cells().where("index_id > 1")) == {"KEPT": {"2023": 1}, "IDLE": {"2023": 1}}
+    table = store.sheet("US", 1, "EPS", "Annual").collect()
+    assert [row.asDict() for row in table] == [{"ticker": t} | MERGED[t] for t in sorted(MERGED)]
     release = store.latest()
     assert rows_of(release.read("failures"), "ticker", "reason") == [("BBB", "request_error")]
     assert rows_of(release.read("runs").drop("market", "run_date")) == [
