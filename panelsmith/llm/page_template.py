@@ -29,6 +29,8 @@ REPEAT_WEIGHT = 0.1
 _WEAK, _FAIR, _STRONG = 2, 4, 16
 _SUBHEADINGS = {"h2", "h3"}
 _LABELS = _SUBHEADINGS | {"caption", "dt", "summary", "td", "th"}
+# Words by which a class or an id commonly names the lines before an article's body.
+_LEAD_WORDS = set("abstract excerpt head hero intro lead standfirst summary teaser title".split())
 
 
 class Slot(NamedTuple):
@@ -150,7 +152,8 @@ class _Page:
                 continue
             slot, factor = self.slots[box.role], 1.0
             if article and n_articles[article.role] == 1:
-                factor *= _STRONG if headline and article.holds(headline) else _FAIR
+                is_whole = slot.paragraphs > 1 or headline and article.holds(headline)
+                factor *= _STRONG if is_whole else _FAIR
             doubt = element.suspect or furniture
             if doubt and not (headline and doubt.holds(headline)):
                 factor /= _STRONG
@@ -176,12 +179,23 @@ class _Page:
             return False
         has_byline = len(first.text) < PARAGRAPH_CHARS and first.element.role != last.element.role
         slot = self.slots.get(box.role) or self.template.slot(box.role, [], [])
-        if not (slot.repeats or self._like_neighbour(box, box.last_token + 1)):
-            is_alone = self.elements[box.first_token - 1] is self.elements[box.last_token + 1]
-            return has_byline and is_alone and slot.paragraphs <= 1
-        is_closed = bool(headline) and before.box.holds(headline) and not before.box.holds(box)
-        is_article = self.slots[before.box.role].paragraphs > 1 or is_closed and before.kind == "p"
-        return has_byline or is_article and box.name != "section"
+        if slot.repeats or self._like_neighbour(box, box.last_token + 1):
+            is_nested_article = box.name == "article" and box.parent.article is not None
+            return has_byline or is_nested_article or self._follows_article(box, before, headline)
+        if has_byline and first.element.name == "li" and not box.article:
+            return len(self.within(first.element)) > 1
+        is_alone = self.elements[box.first_token - 1] is self.elements[box.last_token + 1]
+        return has_byline and is_alone and slot.paragraphs <= 1
+
+    def _follows_article(self, box: Element, before: Element, headline: Element | None) -> bool:
+        """Whether the text before a box is more than a lead: several paragraphs, or set apart."""
+        if box.name == "section":
+            return False
+        if self.slots[before.box.role].paragraphs > 1:
+            return True
+        is_plain = before.kind == "p" and _LEAD_WORDS.isdisjoint(before.box.kind.split())
+        is_apart = bool(headline and before.box.holds(headline)) or not box.parent.holds(before)
+        return is_plain and is_apart and not before.box.holds(box)
 
     def _like_neighbour(self, box: Element, at: int) -> Element | None:
         """The element with a tag at this position, if it is a sibling that begins like the box."""
@@ -212,13 +226,16 @@ class _Article:
         weights = (token.weight * (at not in page.wording) for at, token in enumerate(tokens))
         self.slot_text_before = [0, *accumulate(weights)]
         self.is_prose = any(page.elements[at].name in PROSE for at in self.own)
+        self.subheadings = _SUBHEADINGS | HEADINGS & {page.elements[at].name for at in self.own}
 
         opening = next((at for at in self.own if tokens[at].is_paragraph()), self.own[-1])
-        headlines = [at for at in page.blocks if at <= opening and page.is_headline(at)]
-        self.headline = page.elements[headlines[-1]] if headlines else None
+        self.headline = self._headline([at for at in page.blocks if at <= opening])
         anchors = [first.article or first, self.last.article or self.last, self.headline or first]
         self.start = min(anchor.first_token for anchor in anchors)
         self.end = max(anchor.last_token for anchor in anchors)
+        if first.is_page():
+            self.start = min(self.own[0], self.headline.first_token if self.headline else opening)
+            self.end = self.own[-1]
         self.node = first.parent if first.name == "section" else first
         while not all(map(self.node.holds, anchors)):
             self.node = self.node.parent
@@ -238,6 +255,15 @@ class _Article:
                 kept += self._headings_in(element)
         return self._trimmed(kept)
 
+    def _headline(self, earlier: list[int]) -> Element | None:
+        """The last top heading among some blocks, or else any heading right before the core."""
+        page = self.page
+        above = [at for at in earlier if at < self.first.first_token][-1:]
+        lesser = [page.elements[at] for at in above if at not in page.wording]
+        lesser = [one for one in lesser if one.name in HEADINGS and one.box.holds(self.first)]
+        found = [page.elements[at] for at in earlier if page.is_headline(at)] or lesser
+        return found[-1] if found else None
+
     def _is_outside(self, start: int, end: int) -> bool:
         """What follows the core is the article's only if less than the page joins the two."""
         return end < self.start or self.node.is_page() and start > self.end
@@ -248,7 +274,7 @@ class _Article:
         if not head or element.hint == DECLARED:
             return True
         opens_with = page.elements[head].name
-        is_section = element.name == "section" or opens_with in _SUBHEADINGS
+        is_section = element.name == "section" or opens_with in self.subheadings
         if element.suspect is element and not (is_section and self._names_a_topic(element)):
             return True
         if self._is_outside(start, end):

@@ -136,6 +136,17 @@ def test_the_whole_article_is_returned_and_nothing_else(spark):
         "tagged": "<div>{x}</div><article class='post {tag}'><h1>[{t}]</h1><p>[{a}]</article>",
         "inline": "<article><h1>[{t}]</h1><p>[{a}]<span hidden>{u}<span>!</span></span>"
         "<ins class=ad>{x}</ins><p>[{b}]</article>",
+        "boxes": "<article><h1>[{t}]</h1><div class=i><h4>[Ingredients]</h4><ul><li>[{u}]</ul>"
+        "</div><div class=m><h4>[Method]</h4><p>[{b}]</div></article>",
+        "lesser-headline": "<div class=p><h2>[{t}]</h2><div class=b><p>[{a}]<p>[{b}]</div></div>",
+        "unboxed": "<body><div>{u}</div><h1>[{t}]</h1><p>[{a}]<p>[{b}]</p><div>Page {n}</div>",
+        "lead-and-blocks": "<div><h1>[{t}]</h1><div class=lead><p>[{a}]</div><div class=b>"
+        "<div class=p><p>[{b}]</div><div class=p><p>[{c}]</div></div></div>",
+        "untitled": "<div class=a><p>[{b}]</div><div><div class=c><p>{y}</div><div class=c><p>{z}",
+        "declared": "<article><p>[{a}]<p>[{c}]</article><div class=x><p>{y}<p>{z}</div>",
+        "listed": "<div><h1>[{t}]</h1><p>[{b}]</div><div><ol><li>{u}<p>{y}<li>{t}<p>{z}</ol></div>",
+        "nested": "<article><h1>[{t}]</h1><p>[{a}]<section><h2>Replies</h2>"
+        "<article><p>{y}</article><article><p>{z}</article></section></article>",
         "signed": "<div><h1>[{t}]</h1><p>[{a}]</div><div><div><div>{u}</div><p>{y}<p>{x}</div>"
         "<div><div>{u}</div><p>{z}</div></div>",
         "records": "<div><h1>[{t}]</h1><p>[{a}]</div><div class=x><div class=c><p>{y}</div>"
