@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.functions.digests import content_digest
-from panelsmith.operators.cells import filled
+from panelsmith.operators.cells import clean_cells, filled
+from panelsmith.operators.skew import salted_join
 from panelsmith.vocabulary import CELL, SHEET
 
 EDIT_VALUES = ["stored_value", "published_value", "edited_value"]
@@ -22,6 +23,12 @@ def sheet_versions(stored_cells: DataFrame) -> DataFrame:
     return stored_cells.groupBy(*SHEET).agg(digest)
 
 
+def cells_of_sheets(stored_cells: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The clean cells of some sheets."""
+    any_cell = F.struct("cell_id", "ticker")
+    return clean_cells(salted_join(stored_cells, sheets, SHEET, any_cell, "left_semi"))
+
+
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cells that a later version of some sheets changed, added or ``is_removed``."""
     both = _side(before, "stored").join(_side(after, "edited"), CELL, "full")

@@ -41,6 +41,11 @@ def observed_days(bars: DataFrame, counts: DataFrame) -> DataFrame:
     return events.groupBy("ticker", "quote_date").agg(*[F.max(kind).alias(kind) for kind in _KINDS])
 
 
+def first_days(days: DataFrame) -> DataFrame:
+    """The ``start`` of each ticker's ``observed_days``."""
+    return days.groupBy("ticker").agg(F.min("quote_date").alias("start"))
+
+
 def reaches(day: Column | date) -> Column:
     """Whether a row lasts until a day or beyond. With a fixed day this reaches the scan."""
     return F.col("next_date").isNull() | (F.col("next_date") >= day)
@@ -52,8 +57,7 @@ def changed_rows(index: DataFrame, days: DataFrame) -> DataFrame:
     Only the tickers with new observations are looked at, each from the row before its earliest new
     day on. A late or corrected observation changes all the later rows that carry it.
     """
-    starts = days.groupBy("ticker").agg(F.min("quote_date").alias("start"))
-    held = index.join(starts, "ticker").where(reaches(F.col("start")))
+    held = index.join(first_days(days), "ticker").where(reaches(F.col("start")))
     former = {f"old_{name}": F.col(name) for name in ("next_date", *_KINDS)}
     both = stack([held.withColumns(former), days]).repartition("ticker")
     rows = both.groupBy("ticker", "quote_date").agg(

@@ -235,7 +235,7 @@ def sharded_join(
 
 
 def salted_join(
-    rows: DataFrame, few: DataFrame, keys: Sequence[str], row_key: str, how: str = "inner"
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], row_key: Column | str, how: str = "inner"
 ) -> DataFrame:
     """Join many rows to the few of their index or sheet, without sending a large one to one task.
 

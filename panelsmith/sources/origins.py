@@ -109,7 +109,7 @@ class SourcedOutput(Output):
         changed = release.write("source_versions", changed)
         if not release.count("source_versions"):
             return Intake(no_cells, 0)
-        some = clean_cells(salted_join(stored_cells, changed, SHEET, "cell_id", "left_semi"))
+        some = edits.cells_of_sheets(stored_cells, changed)
         source = release.write("source", some.withColumn("release", number)).drop("release")
         edited = salted_join(source, known, INDEX, "ticker", "left_semi")
         changes = materialize(edits.differences(self._former_cells(changed), edited))
@@ -127,4 +127,6 @@ class SourcedOutput(Output):
 
 def edits_of(release: Release) -> DataFrame:
     """The edits that a release took in, each with its three values and ``is_conflict``."""
-    return read_parts(release.spark, [release.path("edits")] * release.has("edits"), _EDITS)
+    if release.has("edits"):
+        return release.read("edits", _EDITS)
+    return empty_table(release.spark, _EDITS)

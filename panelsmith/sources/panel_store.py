@@ -27,6 +27,7 @@ PANEL_PARTITIONS = ["market", "metric", "freq"]
 
 _LEDGER = "market string, index_id bigint, run_date date, release int"
 _LABELS = f"{SHEET_SCHEMA}, period_label string, release int"
+_NUMBERED_CELLS = f"{CELL_SCHEMA}, release int"
 _PARTIAL = "_PARTIAL"
 
 
@@ -51,19 +52,24 @@ class PanelStore(SourcedOutput):
         entries = self.history("indexes", _LEDGER).groupBy(*INDEX)
         return entries.agg(F.max("run_date").alias("run_date"), F.max("release").alias("release"))
 
-    def releases_in_use(self) -> list[Release]:
-        """The releases from which some index is read."""
-        releases = self.releases()
-        return releases if len(releases) <= 1 else self.named_by(self.ledger())
+    def parts(self, entries: DataFrame) -> list[tuple[Release, Column]]:
+        """The releases that some ledger entries name, each with a filter on the markets to read."""
+        named = entries.groupBy("release").agg(F.collect_set("market")).collect()
+        return [
+            (Release(self.spark, self.root, number), F.col("market").isin(markets))
+            for number, markets in sorted(named)
+        ]
 
     def cells(self) -> DataFrame:
         """The published panels."""
-        in_use = self.releases_in_use()
-        if len(in_use) <= 1:
-            return _cells_of(in_use[0]) if in_use else empty_table(self.spark, CELL_SCHEMA)
-        parts = [_cells_of(part).withColumn("release", F.lit(part.number)) for part in in_use]
-        keys = [*INDEX, "release"]
-        return salted_join(stack(parts), self.ledger(), keys, "ticker", "left_semi").drop("release")
+        releases = self.releases()
+        if len(releases) == 1:
+            return _cells_of(releases[0])
+        ledger = self.ledger()
+        parts = [_numbered(_cells_of(part).where(used), part) for part, used in self.parts(ledger)]
+        cells = stack(parts or [empty_table(self.spark, _NUMBERED_CELLS)])
+        in_force = salted_join(cells, ledger, [*INDEX, "release"], "ticker", "left_semi")
+        return in_force.drop("release")
 
     def refreshed_cells(self, release: Release | None = None) -> DataFrame:
         """The panels that have had a run applied: all of them, or those of one release."""
@@ -83,30 +89,28 @@ class PanelStore(SourcedOutput):
 
 
 class PanelUpdate:
-    """The making of one release of a store, for the indexes that meet a condition."""
+    """The making of one release of a store."""
 
-    def __init__(self, store: PanelStore, release: Release, in_scope: Column):
-        self.store, self.release, self.in_scope = store, release, in_scope
-        self.spark, self.in_use = store.spark, store.releases_in_use()
-        self.layouts = [Buckets.of_table(self.spark, part.path("cells")) for part in self.in_use]
-        self.ledger = store.ledger().where(in_scope)
+    def __init__(self, store: PanelStore, release: Release):
+        self.store, self.release, self.spark = store, release, store.spark
+        self.ledger, last = store.ledger(), next(store.newest_first(), None)
+        self.former_buckets = last and Buckets.of_table(self.spark, last.path("cells"))
 
     def take_in(self, stored_cells: DataFrame) -> Intake:
         """Take in what is new or edited in the source."""
 
         def published(some: DataFrame) -> DataFrame:
             rows = salted_join(some.select(*ROW).distinct(), self.ledger, INDEX, "ticker")
-            buckets = self._buckets(0)
-            return panel_update.cells_of_rows(self._cells(buckets), rows, buckets)
+            cells = self._in_buckets(self.store.parts(rows), self.former_buckets)
+            return panel_update.cells_of_rows(cells, rows, self.former_buckets)
 
-        source = stored_cells.where(self.in_scope)
-        return self.store.take_in(self.release, source, self.ledger, published)
+        return self.store.take_in(self.release, stored_cells, self.ledger, published)
 
     def write(self, intake: Intake, offer: Offer) -> None:
         """Write the panels of all indexes that have a run to apply or a change in the source."""
         changed = self.release.read("source_versions", SHEET_SCHEMA).select(*INDEX)
         listed = stack([offer.applied, changed]).groupBy(*INDEX)
-        indexes = self._numbered(listed.agg(F.max("run_date").alias("run_date")))
+        indexes = _numbered(listed.agg(F.max("run_date").alias("run_date")), self.release)
         run_together(
             self.spark,
             lambda: self._write_panels(indexes, intake, offer),
@@ -114,15 +118,17 @@ class PanelUpdate:
         )
 
     def _write_panels(self, indexes: DataFrame, intake: Intake, offer: Offer) -> None:
-        labels, rows, n_held = self._in_force(indexes)
-        buckets = self._buckets(max(n_held, intake.n_cells) + offer.n_cells)
-        published, release = Published(self._cells(buckets), rows, labels), self.release
+        published, n_held = self._published(indexes)
+        n_cells = max(n_held, intake.n_cells) + offer.n_cells
+        buckets = Buckets.for_rows(self.spark, BUCKET_KEYS, n_cells, self.former_buckets)
+        if n_held and buckets != self.former_buckets:
+            published = published._replace(cells=buckets.deal(published.cells))
 
         labels = panel_update.updated_labels(published, intake.cells, offer)
-        labels = release.write("labels", self._numbered(labels))
+        labels = self.release.write("labels", _numbered(labels, self.release))
         merged = panel_update.updated_cells(published, intake.cells, offer, labels, buckets)
         n_values = F.count("cell_value")
-        cells = release.write("cells", merged, PANEL_PARTITIONS, buckets, n_values=n_values)
+        cells = self.release.write("cells", merged, PANEL_PARTITIONS, buckets, n_values=n_values)
         self._report(cells, labels)
 
     def _report(self, cells: DataFrame, labels: DataFrame) -> None:
@@ -136,34 +142,29 @@ class PanelUpdate:
         release.verify("cells", n_cells, release.count("sheets", "n_due"))
         release.verify("values", n_values, release.count("sheets", "n_values"))
 
-    def _in_force(self, indexes: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """The published labels and rows of some indexes, and the number of their cells."""
-        labels = read_parts(self.spark, [part.path("labels") for part in self.in_use], _LABELS)
-        cells = self._cells(self._buckets(0))
-        if not self.in_use:
-            return labels, panel_update.rows_in_force(cells, labels), 0
+    def _published(self, indexes: DataFrame) -> tuple[Published, int]:
+        """The published panels of some indexes, and the number of their cells."""
         entries = self.ledger.join(indexes, INDEX, "left_semi")
+        parts = self.store.parts(entries) if self.former_buckets else []
+        cells = self._in_buckets(parts, self.former_buckets)
+        labels = read_parts(self.spark, [part.path("labels") for part, _ in parts], _LABELS)
+        if not parts:
+            return Published(cells, panel_update.rows_in_force(cells, labels), labels), 0
         labels = materialize(labels.join(entries, [*INDEX, "release"], "left_semi"))
         rows = panel_update.rows_in_force(cells, labels)
-        return labels, *materialize_with_total(rows, F.sum("n_cells"))
-
-    def _buckets(self, n_cells: int) -> Buckets:
-        former = self.layouts[-1] if self.layouts else None
-        return Buckets.for_rows(self.spark, BUCKET_KEYS, n_cells, former)
+        rows, n_cells = materialize_with_total(rows, F.sum("n_cells"))
+        return Published(cells, rows, labels), n_cells
 
-    def _cells(self, buckets: Buckets) -> DataFrame:
-        """The cells of all releases in use. Only those in outgrown buckets have to be shuffled."""
+    def _in_buckets(self, parts: list[tuple[Release, Column]], buckets: Buckets) -> DataFrame:
+        """The cells of some ``parts``. Only those in outgrown buckets have to be shuffled."""
 
-        def in_buckets(part: Release, layout: Buckets) -> DataFrame:
-            cells = part.read("cells", CELL_SCHEMA, PANEL_PARTITIONS, layout).where(self.in_scope)
-            cells = cells.withColumn("release", F.lit(part.number))
-            return cells if layout == buckets else buckets.deal(cells)
+        def cells_of(part: Release, is_used: Column) -> DataFrame:
+            layout = Buckets.of_table(self.spark, part.path("cells"))
+            cells = part.read("cells", CELL_SCHEMA, PANEL_PARTITIONS, layout).where(is_used)
+            return _numbered(cells if layout == buckets else buckets.deal(cells), part)
 
-        parts = list(map(in_buckets, self.in_use, self.layouts))
-        return stack(parts or [empty_table(self.spark, f"{CELL_SCHEMA}, release int")])
-
-    def _numbered(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("release", F.lit(self.release.number))
+        tables = [cells_of(*part) for part in parts]
+        return stack(tables or [empty_table(self.spark, _NUMBERED_CELLS)])
 
 
 def read_stored_cells(landing: Landing, path: str | None = None) -> DataFrame:
@@ -221,6 +222,10 @@ def _cells_of(release: Release) -> DataFrame:
     return release.read("cells", CELL_SCHEMA, PANEL_PARTITIONS)
 
 
+def _numbered(rows: DataFrame, release: Release) -> DataFrame:
+    return rows.withColumn("release", F.lit(release.number))
+
+
 def _as_stored(cells: DataFrame) -> DataFrame:
     """Cells written here have unique keys, so their order does not matter."""
     return cells.withColumn("cell_id", F.lit(0).cast("bigint"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelsmith import files
 from panelsmith.operators import feeds, quotes
+from panelsmith.operators.bloom import KeyFilter
 from panelsmith.operators.frames import stack
 from panelsmith.scratch import materialized, new_output_path
 from panelsmith.settings import Settings
@@ -24,6 +25,7 @@ FILES_PER_RELEASE = 5000
 _FEEDS = ["price_bars", "share_counts"]
 _LEDGER = f"{files.LISTING_SCHEMA}, feed string"
 _QUOTES = UpsertTable("quotes", quotes.QUOTE_SCHEMA, quotes.best_known, order="next_date")
+_LATE_SHARE = 0.1
 _SCOPE = "_SCOPE"
 
 
@@ -87,10 +89,25 @@ class QuoteIndex:
             feeds.local_counts(counts, scope.shares_start, scope.exchange_zone),
         )
         with materialized(observed) as days:
-            (start,) = days.agg(F.unix_date(F.min("quote_date"))).first()
-            is_recent = quotes.reaches(F.date_from_unix_date(F.lit(start or 0)))
-            recent = _QUOTES.versions(self.spark, self.root).where(is_recent)
-            _QUOTES.upsert(quotes.changed_rows(recent, days), self.root, files=batch)
+            changed = quotes.changed_rows(self._within_reach(days), days)
+            _QUOTES.upsert(changed, self.root, files=batch)
+
+    def _within_reach(self, days: DataFrame) -> DataFrame:
+        """At least the stored rows that some observed days can change, and not many more.
+
+        Most tickers' news are recent, and a bound on the day reaches the scan. Older rows are kept
+        only for the few tickers with late observations, so one of those does not move all history.
+        """
+        versions, start = _QUOTES.versions(self.spark, self.root), F.unix_date("start")
+        starts = quotes.first_days(days)
+        bounds = starts.agg(F.min(start), F.percentile_approx(start, _LATE_SHARE)).first()
+        earliest, usual = (F.date_from_unix_date(F.lit(bound or 0)) for bound in bounds)
+        recent = versions.where(quotes.reaches(usual))
+        if bounds[0] == bounds[1]:
+            return recent
+        late = KeyFilter(starts.where(F.col("start") < usual).select("ticker"))
+        older = versions.where(quotes.reaches(earliest) & ~quotes.reaches(usual))
+        return recent.unionByName(late.sift(older))
 
     def _scope(self, wanted: Settings) -> Settings:
         """The settings that the index was begun with. They must cover the wanted ones."""

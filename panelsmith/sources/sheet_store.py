@@ -55,6 +55,18 @@ class SheetStore(SourcedOutput):
             return read_sheets(self.spark, f"{self.root}/{location}")
         return self._read(self.manifest())
 
+    def audit(self) -> DataFrame:
+        """Each sheet's ``state`` by its digest: intact, edited, missing or unlisted."""
+        listed = self.manifest().select(*SHEET, F.col("digest").alias("listed"))
+        state = (
+            F.when(F.col("digest").isNull(), "missing")
+            .when(F.col("listed").isNull(), "unlisted")
+            .when(F.col("digest") == F.col("listed"), "intact")
+            .otherwise("edited")
+        )
+        both = sheet_digests(self.sheets()).join(listed, SHEET, "full")
+        return both.select(*_CONTENT, state.alias("state"))
+
     @contextmanager
     def new_release_from(self, origin: str | None) -> Iterator[Release]:
         with super().new_release_from(origin) as release:
@@ -116,7 +128,7 @@ class SheetStore(SourcedOutput):
         same = intact.join(wanted, _CONTENT, "left_semi").select(*manifest.columns)
         kept, n_kept = materialize_with_total(same, F.count("*"))
         # A folder that stands for the sheets must not have gained a file either.
-        others = [wanted, manifest] + [on_disk] * self._location().endswith("/csv")
+        others = [wanted, manifest, *([on_disk] if self._location().endswith("/csv") else [])]
         return kept, all(table.count() == n_kept for table in others)
 
     def _read(self, listed: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def land_second_run(data: str) -> dict:
 def test_later_refresh_shuffles_only_fresh_cells_and_members(spark, data, tmp_path, monkeypatch):
     out, tables, write = str(tmp_path / "out"), {}, Release.write
     refresh.refresh_markets(spark, data, out, waves_per_market=2)
-    assert len(PanelStore(spark, out).releases_in_use()) == 2
+    assert rows_of(PanelStore(spark, out).ledger(), "release") == [(1,), (2,)]
     expected = land_second_run(data)
 
     def noting(release, name, rows, *arguments, **totals):

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from panelsmith.jobs import refresh, us
+from panelsmith.operators import quotes
 from panelsmith.plans.us import us_period_quotes
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources import quote_index
@@ -82,6 +83,24 @@ def test_any_deliveries_and_a_stop_give_the_index_of_the_whole_feeds(spark, tmp_
     assert_same_table(index.rows(), SqlModel(tmp_path / "data").table("us_quote_index"))
 
 
+def test_one_late_ticker_does_not_bring_in_the_history_of_the_others(spark, tmp_path, monkeypatch):
+    tickers, n_read, change = [f"T{number}" for number in range(30)], [], quotes.changed_rows
+    history = [bar(ticker, f"2025-01-{d:02d}", 1.0) for ticker in tickers for d in range(1, 29)]
+    data, out = land(tmp_path / "data", price_bars=history), str(tmp_path / "index")
+    us.us_quote_index(spark, data, out)
+
+    def counting(index, days):
+        n_read.append(index.count())
+        return change(index, days)
+
+    monkeypatch.setattr(quotes, "changed_rows", counting)
+    news = [bar(ticker, "2025-01-29", 2.0) for ticker in tickers]
+    land(Path(data), price_bars=news, share_counts=[share_count("T0", "2025-01-09", 5)])
+    index = us.us_quote_index(spark, data, out)
+    assert_same_table(index, SqlModel(Path(data)).table("us_quote_index"))
+    assert n_read == [len(tickers) + 20]
+
+
 def test_second_refresh_reads_only_new_feed_files(spark, tmp_path):
     data = land(
         tmp_path / "data",
@@ -105,5 +124,5 @@ def test_second_refresh_reads_only_new_feed_files(spark, tmp_path):
 
 def test_period_quotes_from_the_index_equal_those_from_the_feeds(spark, data_root, tmp_path):
     folder, settings = data_root / "sf0.01", Settings(quote_index=str(tmp_path))
-    quotes = us_period_quotes(spark, str(folder), settings)
-    assert rows_of(quotes) == rows_of(SqlModel(folder).table("us_period_quotes"))
+    found = us_period_quotes(spark, str(folder), settings)
+    assert rows_of(found) == rows_of(SqlModel(folder).table("us_period_quotes"))
