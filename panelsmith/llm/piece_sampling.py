@@ -30,8 +30,8 @@ def sample_pieces(
 
     The draw depends only on the text, ``doc_id`` and ``seed``, so a retried task or a repeated row
     gets the same ids, and another seed gives another epoch. A null id is a key like any other.
-    Texts are not normalised. An empty text has no ids and a null text has null ids. Other columns
-    are ignored, and an empty table gives an empty result.
+    Texts are not normalised, and a very long one is encoded whole. An empty text has no ids and a
+    null text has null ids. Other columns are ignored, and an empty table gives an empty result.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

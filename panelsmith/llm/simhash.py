@@ -70,8 +70,8 @@ def near_copy_groups(
 
     Fingerprints link if at most ``max_distance`` bits differ. Null and empty texts have the
     fingerprint zero and link like any other. A repeated row or id gives a row each time, judged by
-    its own text. A null id links but names no component. Other columns are ignored, and an empty
-    table gives an empty result.
+    its own text, all of it however long. A null id links but names no component. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     prints = docs.select("doc_id", simhash(text_bytes(), shingle_words).alias("fingerprint"))
     return fingerprint_groups(prints, max_distance, tile_rows)

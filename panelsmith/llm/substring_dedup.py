@@ -36,8 +36,9 @@ def repeated_spans(
     A byte of the UTF-8 text goes if it lies in a string of ``window`` bytes that a document with a
     smaller id also holds. Spans are the maximal removed runs, as byte offsets with the end
     excluded. A null text is empty. Rows with the same id never remove from each other, and each is
-    returned. A row with a null id neither loses nor removes anything. Other columns are ignored,
-    and an empty table gives an empty result. ``shard_bytes`` sizes the tasks, not the result.
+    returned. A row with a null id neither loses nor removes anything. A very long text is searched
+    whole. Other columns are ignored, and an empty table gives an empty result. ``shard_bytes``
+    sizes the tasks, not the result.
     """
     cut = _with_cuts(docs.select("doc_id", "text"), window, shard_bytes, whole_characters=False)
     n_bytes = F.octet_length(text_bytes("row.text")).cast("long")
