@@ -76,7 +76,7 @@ def test_no_exchange_carries_a_chart_payload(spark, folder, plan_of):
 
 def test_merge_never_shuffles_twice_in_a_row_and_shards_popular_tickers(spark, folder, plan_of):
     markets = Markets(Landing(spark, folder), names=[KR]).at_latest_runs()
-    universe = markets.stage(Universe.latest)
+    universe = markets.universe(Universe.latest).with_stored_members()
     fresh, stored = materialize(markets.fresh()), markets.landing.read("stored_cells")
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         offered = plan_of(merge.offered_rows(universe.members(), fresh))
