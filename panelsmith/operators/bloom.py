@@ -35,6 +35,10 @@ class KeyFilter:
         """About how many distinct keys there are."""
         return self.keys.agg(F.approx_count_distinct(F.xxhash64(*self.keys.columns))).first()[0]
 
+    def thin(self, rows: DataFrame) -> DataFrame:
+        """The rows of any table that have a wanted key. Beyond ``max_keys``, more others pass."""
+        return _passing(rows, self.keys, min(self.n_keys, self.max_keys))
+
     def sift(self, scan: DataFrame, n_readers: int = 1) -> DataFrame:
         """The rows of a file scan that have a wanted key, and very few others.
 
@@ -45,7 +49,7 @@ class KeyFilter:
         ``n_readers`` tasks read each split and share its keys out, for small files with much work.
         """
         if self.n_keys <= self.max_keys:
-            return _passing(_shared_out(scan, self.keys.columns, n_readers), self.keys, self.n_keys)
+            return self.thin(_shared_out(scan, self.keys.columns, n_readers))
         n_groups, names = math.ceil(self.n_keys / self.max_keys), self.keys.columns
         group = F.pmod(F.xxhash64("_metadata.file_path"), F.lit(n_groups))
         held = scan.select(*names, group.alias("_group")).distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelsmith import files
 from panelsmith.operators import edits
+from panelsmith.operators.bloom import KeyFilter
 from panelsmith.operators.cells import clean_cells
 from panelsmith.operators.skew import salted_join
 from panelsmith.scratch import materialize
@@ -122,7 +123,9 @@ class SourcedOutput(Output):
         versions = materialize(self.source_versions().join(sheets, SHEET, "left_semi"))
         paths = [release.path("source") for release in self.named_by(versions)]
         copies = read_parts(self.spark, paths, f"{CELL_SCHEMA}, release int")
-        return salted_join(copies, versions, [*SHEET, "release"], "ticker", "left_semi")
+        keys = [*SHEET, "release"]
+        likely = KeyFilter(versions.select(*keys)).sift(copies)
+        return salted_join(likely, versions, keys, "ticker", "left_semi")
 
 
 def edits_of(release: Release) -> DataFrame:
