@@ -12,6 +12,7 @@ number, and the others are joined, so no word that is shuffled can be a hot key.
 
 import math
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,7 @@ N_COMMON_WORDS = 200_000
 _LONGEST_COMMON_WORD = 64
 _BYTES_AT_ONCE = 8 << 20
 _LATTICE_BYTES = 1 << 19
+_WINDOW_CHARS = 1 << 17
 _N_SALTS = 32
 _SUMS = ["n_known", "log_count", "log_prob"]
 
@@ -128,30 +130,42 @@ class PieceModel(PieceTrie):
         scores[vocabulary.byte_ids] = scores[vocabulary.text_ids].min()
         self.log_chances = scores - np.logaddexp.reduce(scores) + math.log1p(-end_chance)
 
-    def log10_marginals(self, words: pa.Array) -> np.ndarray:
-        """For each word with a space before it, the chance of all piece sequences that spell it."""
+    def log10_marginals(self, words: pa.Array, window: int = _WINDOW_CHARS) -> np.ndarray:
+        """For each word with a space before it, the chance of all piece sequences that spell it.
+
+        The lattice is built for a ``window`` of characters at a time, however long a word is.
+        Results do not depend on that size.
+        """
         data, bounds = arrays.byte_view(words)
         data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
         cuts = self.cuts(data, bounds)
-        stretches = self._forward(data, np.diff(cuts))[cuts[1:] - 1]
-        return np.add.reduceat(stretches, np.searchsorted(cuts, bounds[:-1])) / math.log(10)
-
-    def _forward(self, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The log chance of reaching each byte from the start of its stretch, all in step."""
-        depth = arrays.ranges(np.zeros_like(sizes), sizes)
-        starts, pieces = self.edges(data, np.repeat(sizes, sizes) - depth)
-        order = arrays.stable_order(depth[starts])
-        starts, pieces = starts[order], pieces[order]
-        lasts, steps = starts + self.sizes[pieces] - 1, self.log_chances[pieces]
-
+        borders = np.flatnonzero(data & 0xC0 != 0x80)[::window].tolist()
         # The extra entry at the end is that of the empty way, with which every stretch begins.
         reached = np.append(np.full(len(data), -np.inf), 0.0)
-        before = np.where(depth[starts] > 0, starts - 1, -1)
-        for first, n_edges in zip(*arrays.runs(depth[starts])):
+        for start, stop in pairwise([*borders, len(data)]):
+            self._forward(data[:stop], cuts, start, reached)
+        stretches = reached[cuts[1:] - 1]
+        return np.add.reduceat(stretches, np.searchsorted(cuts, bounds[:-1])) / math.log(10)
+
+    def _forward(self, data: np.ndarray, cuts: np.ndarray, start: int, reached: np.ndarray) -> None:
+        """From ``start`` on, fill in the log chance of reaching each byte from the cut before it.
+
+        All stretches between cuts advance in step. A piece may begin before ``start``.
+        """
+        places = np.arange(max(0, start - self.sizes.max()), len(data))
+        next_cut = np.searchsorted(cuts, places, "right")
+        depth = places - cuts[next_cut - 1]
+        at, pieces = self.edges(data[places], np.minimum(cuts[next_cut], len(data)) - places)
+        lasts, levels = places[at] + self.sizes[pieces] - 1, np.minimum(depth[at], at)
+        order = arrays.stable_order(levels)
+        order = order[lasts[order] >= start]
+        at, lasts, steps = at[order], lasts[order], self.log_chances[pieces[order]]
+
+        before = np.where(depth[at] > 0, places[at] - 1, -1)
+        for first, n_edges in zip(*arrays.runs(levels[order])):
             level = slice(first, first + n_edges)
             ways = reached[before[level]] + steps[level]
             reached[lasts[level]] = np.logaddexp(reached[lasts[level]], ways)
-        return reached
 
 
 def _in_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:

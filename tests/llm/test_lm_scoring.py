@@ -1,6 +1,7 @@
 """Text likelihoods against enumeration and plain counting."""
 
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -65,6 +66,22 @@ def test_a_very_long_word_does_not_underflow():
     assert model.log10_marginals(pa.array(["a" * n])) == pytest.approx([expected])
 
 
+@pytest.mark.parametrize("window", [1, 2, 7, 50])
+def test_marginals_do_not_depend_on_the_window(vocabulary, window):
+    model = PieceModel(vocabulary, 0.01)
+    words = pa.array(["unthinkable" * 9, "=" * 120, "─" * 70, "é", "삼성전자🦩vérité" * 5, "a"])
+    assert model.log10_marginals(words, window) == pytest.approx(model.log10_marginals(words))
+
+
+def test_the_lattice_of_a_very_long_word_is_never_held_whole(vocabulary):
+    model, word = PieceModel(vocabulary, 0.01), ("=" * 99 + "\0") * 5000
+    tracemalloc.start()
+    model.log10_marginals(pa.array([word]), window=2000)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 30 * len(word)
+
+
 @pytest.mark.parametrize("n_common_words", [0, 20, 100_000])
 def test_scores_equal_plain_counting(spark, as_if_large, vocabulary, n_common_words):
     long_word = "ab" * 50
