@@ -72,7 +72,6 @@ def kr_failures(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish ``failures``: the KR members whose download failed, with name and first reason."""
-    markets = Markets(Landing(spark, data_dir), settings, [KR])
-    failed = markets.named_failures(markets.universe())
-    failures = failed.select(*_NAMED_MEMBER, "reason", "http_status")
+    universe, markets = Markets(Landing(spark, data_dir), settings, [KR]).for_members()
+    failures = markets.named_failures(universe).select(*_NAMED_MEMBER, "reason", "http_status")
     return Output(spark, out_dir).publish(failures=failures)

@@ -62,15 +62,15 @@ def us_ratios(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Publish the five ``ratios`` of every US download and period, and the ``failed_downloads``."""
-    market = UsMarket(Landing(spark, data_dir), settings).stage()
+    market = UsMarket(Landing(spark, data_dir), settings)
     ratios = market.records().select(*PERIOD, *RATIOS)
     return Output(spark, out_dir).publish(ratios=ratios, failed_downloads=market.failed_downloads())
 
 
 def us_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish ``failures``: the US members whose download failed, with one reason each."""
-    markets = Markets(Landing(spark, data_dir), names=[US])
-    failures = markets.failures(markets.universe().members()).select(
+    universe, markets = Markets(Landing(spark, data_dir), names=[US]).for_members()
+    failures = markets.failures(universe.members()).select(
         "index_id", "run_date", "ticker", "reason", "request_no", "message"
     )
     return Output(spark, out_dir).publish(failures=failures)

@@ -6,10 +6,9 @@ eight words and another sets one bit in each. About one unwanted key in a thousa
 """
 
 import math
-from functools import cached_property, reduce
-from operator import and_
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelsmith.operators.frames import stack
@@ -19,20 +18,26 @@ FILTER_KEYS_SETTING = "spark.panelsmith.filterKeys"
 _DEFAULT_FILTER_KEYS = 16_000_000
 
 _KEYS_PER_BLOCK = 32
-_WORDS = [f"_word_{number}" for number in range(8)]
+# The words of a block, and the bit that a key has in each.
+_BITS = {f"_word_{n}": f"shiftleft(1L, int(shiftright(_bits, {6 * n}) & 63))" for n in range(8)}
 
 
 class KeyFilter:
-    """The wanted keys, which are the rows of a table and may repeat."""
+    """The wanted keys, which are the rows of a table and may repeat.
 
-    def __init__(self, keys: DataFrame):
-        self.keys = keys
+    ``n_keys``, a known bound on the distinct ones, spares counting them.
+    """
+
+    def __init__(self, keys: DataFrame, n_keys: int | None = None):
+        self.keys, self._n_keys = keys, n_keys
         setting = keys.sparkSession.conf.get(FILTER_KEYS_SETTING, str(_DEFAULT_FILTER_KEYS))
         self.max_keys = int(setting)
 
     @cached_property
     def n_keys(self) -> int:
         """About how many distinct keys there are."""
+        if self._n_keys is not None:
+            return self._n_keys
         return self.keys.agg(F.approx_count_distinct(F.xxhash64(*self.keys.columns))).first()[0]
 
     def thin(self, rows: DataFrame) -> DataFrame:
@@ -76,13 +81,8 @@ def _passing(rows: DataFrame, keys: DataFrame, n_keys: int) -> DataFrame:
         "_block": F.pmod(F.xxhash64(*keys.columns), F.lit(n_blocks)),
         "_bits": F.xxhash64(F.lit(1), *keys.columns),
     }
-    words = [F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)]
+    words = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in _BITS.items()]
     blocks = keys.withColumns(hashes).groupBy("_block").agg(*words)
-    are_set = [F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS)]
+    are_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in _BITS.items())
     probed = rows.withColumns(hashes).join(F.broadcast(blocks), "_block")
-    return probed.where(reduce(and_, are_set)).select(*rows.columns)
-
-
-def _bit(word_no: int) -> Column:
-    """The bit that a key has in one word of its block."""
-    return F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * word_no}) & 63))")
+    return probed.where(are_set).select(*rows.columns)

@@ -77,27 +77,19 @@ def midnight_series(
     return daily_series(seen, ["ticker"], F.col("next_lookup"), fields)
 
 
-def with_quotes(
-    periods: DataFrame,
-    bars: DataFrame,
-    counts: DataFrame,
-    since: date,
-    calendar: DataFrame | None = None,
-) -> DataFrame:
+def with_quotes(periods: DataFrame, bars: DataFrame, counts: DataFrame, since: date) -> DataFrame:
     """Add the last close and share count known at 00:00 on each period end, and their times.
 
-    No period ends before ``since``. The periods are read twice, unless a stored table that has all
-    their ends is given as the ``calendar``.
+    No period ends before ``since``. The periods are read twice.
     """
-    ends = (calendar or periods).select("period_end")
-    matched = asof_join(
-        periods,
-        ["ticker"],
-        "period_end",
-        bar=midnight_series(bars, BAR, ends, since),
-        count=midnight_series(counts, COUNT, ends, since),
-    )
-    return matched.select(
+    ends = periods.select("period_end")
+    closes = midnight_series(bars, BAR, ends, since)
+    return with_quotes_from(periods, closes, midnight_series(counts, COUNT, ends, since))
+
+
+def with_quotes_from(periods: DataFrame, closes: DataFrame, shares: DataFrame) -> DataFrame:
+    """``with_quotes``, given the two ``midnight_series`` of at least the periods' ends."""
+    return asof_join(periods, ["ticker"], "period_end", bar=closes, count=shares).select(
         *periods.columns,
         F.col("bar.local_ts").alias("close_ts"),
         "bar.close_px",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.cells import by_metric, filled, keyed_cells
 from panelsmith.operators.frames import stack
-from panelsmith.operators.skew import fan_out, look_up, salted_join, sharded_join
+from panelsmith.operators.skew import KeyCounts, fan_out, look_up, salted_join, sharded_join
 from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import CELL, COLUMN, COMPANY_CELL, DOWNLOAD, INDEX, RATIOS, RUN, SHEET
@@ -19,9 +19,11 @@ from panelsmith.vocabulary import CELL, COLUMN, COMPANY_CELL, DOWNLOAD, INDEX, R
 RESTATEMENT_THRESHOLD = 0.05
 
 
-def offered_rows(members: DataFrame, fresh: DataFrame) -> DataFrame:
+def offered_rows(
+    members: DataFrame, fresh: DataFrame, demand: KeyCounts | None = None
+) -> DataFrame:
     """The fresh rows that each run receives: its members', from the same run date."""
-    return sharded_join(members, fresh, ["market", *DOWNLOAD], ["index_id"])
+    return sharded_join(members, fresh, ["market", *DOWNLOAD], ["index_id"], counted=demand)
 
 
 def added_labels(offered: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def member_grid(runs: DataFrame, members: DataFrame, labels: DataFrame) -> DataF
 
 def align_run(stored_cells: DataFrame, universe: Universe, fresh: DataFrame) -> DataFrame:
     """Line up stored cells with one run per index: a row per cell that is stored or on the grid."""
-    offered = materialize(offered_rows(universe.members(), fresh))
+    offered = materialize(offered_rows(universe.members(), fresh, universe.demand))
     labels = sheet_labels(stored_cells, offered)
     grid = member_grid(universe.usable().runs, universe.members("n_members"), labels)
     sides = [

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelsmith.operators.frames import stack
 from panelsmith.operators.skew import sharded_join
 from panelsmith.operators.universe import Universe
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY, RUN
@@ -16,9 +17,9 @@ def run_counts(universe: Universe, periods: DataFrame, failures: DataFrame) -> D
         F.count_if(F.col("freq") == ANNUAL).alias("n_annual"),
         F.count_if(F.col("freq") == QUARTERLY).alias("n_quarterly"),
     )
-    outcomes = sharded_join(universe.members(), delivered, _DOWNLOAD, ["index_id"]).unionByName(
-        failures.select(*RUN, F.lit(1).alias("n_failed")), allowMissingColumns=True
-    )
+    members = universe.members()
+    served = sharded_join(members, delivered, _DOWNLOAD, ["index_id"], counted=universe.demand)
+    outcomes = stack([served, failures.select(*RUN, F.lit(1).alias("n_failed"))])
     counts = ["n_annual", "n_quarterly", "n_failed"]
     totals = outcomes.groupBy(*RUN).agg(*[F.sum(name).alias(name) for name in counts])
     runs = universe.runs.select(*RUN, "abort_cause", "n_members")

@@ -4,7 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelsmith.scratch import materialize
@@ -209,25 +209,52 @@ def fan_out(
     return left.join(right, shard_keys).drop("_shard")
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """How many rows each key of a table has, for all joins of that table or of parts of it."""
+
+    counts: DataFrame
+    n_keys: int
+    most_rows: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> "KeyCounts":
+        """Count the rows now, and store the counts."""
+        seen = Observation()
+        totals = F.count("*").alias("n_keys"), F.zeroifnull(F.max("_n_rows")).alias("most_rows")
+        return cls(materialize(_row_counts(rows, keys).observe(seen, *totals)), **seen.get)
+
+    def distinct(self) -> DataFrame:
+        """Each key once."""
+        return self.counts.drop("_n_rows")
+
+
 def sharded_join(
     rows: DataFrame,
     partners: DataFrame,
     keys: Sequence[str],
     row_key: Sequence[str],
     how: str = "inner",
+    counted: KeyCounts | None = None,
 ) -> DataFrame:
     """An inner or left join in which one key, such as a popular ticker, may hold most of the rows.
 
     The heaviest keys are counted and broadcast, a fixed number at most. Their rows are dealt into
-    shards by ``row_key``, and only their partners are repeated. The rows are read twice.
+    shards by ``row_key``, and only their partners are repeated. The rows are read twice, unless
+    they are ``counted`` already by all or some of the keys. If those counts show that no key is
+    heavy, the join is a plain one.
     """
     spark, keys = rows.sparkSession, list(keys)
-    counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / _shard_rows(spark)).alias("_n_shards"))
-    heavy = counts.where("_n_shards > 1").orderBy(F.desc("_n_shards"), *keys)
+    if counted and counted.most_rows <= _shard_rows(spark):
+        return rows.join(partners, keys, how)
+    counts = counted.counts if counted else _row_counts(rows, keys)
+    *by, n_rows = counts.columns
+    sized = counts.select(*by, F.ceil(F.col(n_rows) / _shard_rows(spark)).alias("_n_shards"))
+    heavy = sized.where("_n_shards > 1").orderBy(F.desc("_n_shards"), *by)
     hot, n_shards = F.broadcast(heavy.limit(hot_keys(spark))), F.greatest("_n_shards", F.lit(1))
 
     def sharded(side: DataFrame, shard: Column) -> DataFrame:
-        return side.join(hot, keys, "left").withColumn("_shard", shard).drop("_n_shards")
+        return side.join(hot, by, "left").withColumn("_shard", shard).drop("_n_shards")
 
     dealt = sharded(rows, F.pmod(F.xxhash64(*row_key), n_shards))
     repeated = sharded(partners, F.explode(F.sequence(F.lit(0), n_shards - 1)))
@@ -280,6 +307,10 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
+def _row_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
+
+
 def _shard_rows(spark: SparkSession) -> int:
     return max(1, slice_rows(spark) // _TYPICAL_PARTNERS)
 

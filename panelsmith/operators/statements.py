@@ -47,6 +47,12 @@ def measure_lines(lines: DataFrame) -> DataFrame:
     return lines.where(reduce(or_, wanted))
 
 
+def period_ends(lines: DataFrame) -> DataFrame:
+    """Every ``period_end`` that a measure can have, with repeats. No amount is read."""
+    headings = measure_lines(lines).select(F.explode("cells.heading").alias("heading")).distinct()
+    return headings.select(heading_day(F.col("heading")).alias("period_end"))
+
+
 def chosen_items(lines: DataFrame) -> DataFrame:
     """Per download, frequency and period end, each measure's chosen ``item`` and its ``figure``.
 

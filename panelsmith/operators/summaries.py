@@ -9,7 +9,7 @@ from panelsmith.functions.ratios import price_to_earnings
 from panelsmith.functions.text import printed_number
 from panelsmith.operators.charts import with_month_end_close
 from panelsmith.operators.pages import answered, with_tables
-from panelsmith.operators.skew import sharded_join
+from panelsmith.operators.skew import KeyCounts, sharded_join
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY
 
 # The page's wording: section headings, the mark on estimates, and how each row label begins.
@@ -122,10 +122,13 @@ def failed_downloads(summaries: DataFrame, chart_pages: DataFrame) -> DataFrame:
     return _failed(_outcomes(summaries, chart_pages, "full"), DOWNLOAD)
 
 
-def failures_among(wanted: DataFrame, summaries: DataFrame, chart_pages: DataFrame) -> DataFrame:
+def failures_among(
+    wanted: DataFrame, summaries: DataFrame, chart_pages: DataFrame, demand: KeyCounts | None = None
+) -> DataFrame:
     """The rows whose download failed, with the first ``reason`` and that page's ``http_status``."""
     outcomes = _outcomes(summaries, chart_pages, "left")
-    return _failed(sharded_join(wanted, outcomes, DOWNLOAD, wanted.columns, "left"), wanted.columns)
+    matched = sharded_join(wanted, outcomes, DOWNLOAD, wanted.columns, "left", demand)
+    return _failed(matched, wanted.columns)
 
 
 def _outcomes(summaries: DataFrame, chart_pages: DataFrame, how: str) -> DataFrame:

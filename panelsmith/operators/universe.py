@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from panelsmith.functions import grids
 from panelsmith.functions.text import kr_key, strip, us_symbol
 from panelsmith.operators.pages import answered, with_links, with_tables, with_title
-from panelsmith.operators.skew import salted_join, sharded_join
+from panelsmith.operators.skew import KeyCounts, salted_join, sharded_join
 from panelsmith.scratch import materialize
+from panelsmith.session import run_together
 from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, RUN, US
 
 # The member pages' layout: US column headings; KR cell class, link pattern and page limit.
@@ -34,10 +35,20 @@ class Universe:
     runs: DataFrame
     cache: DataFrame | None = None
     stored_members: DataFrame | None = None
+    demand: KeyCounts | None = None
 
     def with_stored_members(self) -> "Universe":
-        """The same runs with their members expanded once, for a job that reads them often."""
-        return replace(self, stored_members=materialize(self.members("n_members")))
+        """The same runs with their members expanded once, for a job that reads them often.
+
+        Their ``demand`` then says how many members call for each download.
+        """
+        members = self.members("n_members")
+        stored, demand = run_together(
+            members.sparkSession,
+            lambda: materialize(members),
+            lambda: KeyCounts.of(members, DOWNLOAD),
+        )
+        return replace(self, stored_members=stored, demand=demand)
 
     def where(self, condition: Column) -> "Universe":
         """The runs that meet a condition."""
@@ -46,7 +57,7 @@ class Universe:
     def of_indexes(self, condition: Column) -> "Universe":
         """The runs of the indexes that meet a condition on ``market`` and ``index_id``."""
         members = self.stored_members and self.stored_members.where(condition)
-        return replace(self.where(condition), stored_members=members)
+        return replace(self, runs=self.runs.where(condition), stored_members=members)
 
     def usable(self) -> "Universe":
         """The runs that have members; aborted runs have none."""
@@ -210,10 +221,12 @@ def company_names(profile_pages: DataFrame) -> DataFrame:
     return titled.select(*DOWNLOAD, name.alias("company_name")).distinct()
 
 
-def with_company_names(members: DataFrame, listings: DataFrame, names: DataFrame) -> DataFrame:
+def with_company_names(
+    members: DataFrame, listings: DataFrame, names: DataFrame, demand: KeyCounts | None = None
+) -> DataFrame:
     """Add each KR member's listed ``company_name``; a blank one takes the profile page's."""
     listed = listed_members(listings).withColumnRenamed("company_name", "listed_name")
-    named = sharded_join(members, names, DOWNLOAD, ["index_id"], "left")
+    named = sharded_join(members, names, DOWNLOAD, ["index_id"], "left", demand)
     named = named.join(listed, ["index_id", *DOWNLOAD], "left")
     name = F.coalesce(F.nullif("listed_name", F.lit("")), "company_name", "listed_name")
     return named.select(*members.columns, name.alias("company_name"))

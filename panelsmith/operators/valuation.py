@@ -16,6 +16,7 @@ from panelsmith.operators.asof import asof_join, daily_series
 from panelsmith.operators.feeds import COUNT, midnight_series
 from panelsmith.operators.skew import in_order, sharded_join, total
 from panelsmith.scratch import materialize
+from panelsmith.session import run_together
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY, US
 
 _RUN = ["index_id", "run_date"]
@@ -25,13 +26,17 @@ def daily_valuation(closes: DataFrame, counts: DataFrame, accounts: DataFrame) -
     """Market value, PBR and PER at each day's last close, on the latest annual accounts."""
     quotes = closes.where(F.col("close_px").isNotNull()).groupBy("ticker", _trade_date())
     last_close = F.max_by("close_px", "local_ts").alias("close_px")
-    days = materialize(quotes.agg(F.max("local_ts").alias("close_ts"), last_close))
+    days, years = run_together(
+        closes.sparkSession,
+        lambda: materialize(quotes.agg(F.max("local_ts").alias("close_ts"), last_close)),
+        lambda: materialize(_years_of_latest_download(accounts)),
+    )
     matched = asof_join(
         days.drop("close_ts"),
         ["ticker"],
         "trade_date",
         count=_counts_at_close(counts, days),
-        year=_years_of_latest_download(accounts),
+        year=years,
     )
     return matched.select("ticker", "trade_date", "close_px", "count.shares", "year.*").select(
         "ticker",

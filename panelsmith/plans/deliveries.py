@@ -23,8 +23,8 @@ class Delivery:
     """
 
     def __init__(self, markets: Markets, choose: Callable[[Universe], Universe]):
-        self.universe = markets.universe(choose).with_stored_members()
-        self.markets = markets.staged_for(self.universe.members())
+        self.universe, self.markets = markets.for_members(choose)
+        self.markets.stage_with_prices()
 
     @classmethod
     def latest(cls, landing: Landing, settings: Settings) -> Self:

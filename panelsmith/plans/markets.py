@@ -12,7 +12,7 @@ from panelsmith.operators import charts, feeds, statements, summaries, universe,
 from panelsmith.operators.bloom import KeyFilter
 from panelsmith.operators.cells import fresh_rows
 from panelsmith.operators.frames import stack
-from panelsmith.operators.skew import sharded_join
+from panelsmith.operators.skew import KeyCounts, sharded_join
 from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize
 from panelsmith.session import run_together
@@ -25,18 +25,23 @@ from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, PERIOD, RATIOS, US
 class Market(ABC):
     """What a refresh needs from a market.
 
-    Given ``members``, it skips nearly all downloads of other companies before parsing them.
+    Given the members' ``demand``, it skips nearly all other downloads before parsing them.
     """
 
     name: str
     member_pages: str
 
     def __init__(
-        self, landing: Landing, settings: Settings = DEFAULTS, members: DataFrame | None = None
+        self, landing: Landing, settings: Settings = DEFAULTS, demand: KeyCounts | None = None
     ):
-        self.landing, self.settings = landing, settings
-        self._wanted = members and KeyFilter(_rows_of(self, members).select(*DOWNLOAD))
+        self.landing, self.settings, self.demand = landing, settings, demand
+        self._wanted = demand and KeyFilter(demand.distinct(), demand.n_keys)
         self._stored_downloads: DataFrame | None = None
+        self._scans: dict[str, DataFrame] = {}
+
+    def scan(self, table: str) -> DataFrame:
+        """A table as first listed, so that all steps see the same files while more are landing."""
+        return self._scans.get(table) or self._scans.setdefault(table, self.landing.read(table))
 
     def stage(self) -> Self:
         """Parse the downloads now and store them, for a job that reads them more than once."""
@@ -44,24 +49,25 @@ class Market(ABC):
             self._stored_downloads = materialize(self._parse_downloads())
         return self
 
-    def stage_prices(self) -> None:
-        """Store the prices now, if the market keeps them apart. This needs no other step."""
-
     def downloads(self) -> DataFrame:
         """The parsed downloads, failed ones included."""
         return self._parse_downloads() if self._stored_downloads is None else self._stored_downloads
 
     def to_parse(self, table: str, on_all_cores: bool = True) -> DataFrame:
         """The rows of a table of downloads that have to be parsed."""
+        scan = self.scan(table)
         if self._wanted is None:
-            return self.landing.spread(table) if on_all_cores else self.landing.read(table)
-        scan = self.landing.read(table)
+            return use_all_cores(scan) if on_all_cores else scan
         return self._wanted.sift(scan, readers_per_split(scan) if on_all_cores else 1)
 
     def named_failures(self, members: DataFrame, runs: DataFrame) -> DataFrame:
         """The ``failures`` among the runs' members, with ``company_name`` if the market has one."""
         return self.failures(members)
 
+    @abstractmethod
+    def stage_prices(self) -> None:
+        """Store the prices that period ends can see. This needs no other step."""
+
     @abstractmethod
     def runs(self) -> DataFrame:
         """One row per run, with its listed tickers."""
@@ -92,14 +98,14 @@ class UsMarket(Market):
 
     name = US
     member_pages = "symbol_pages"
-    _indexed: tuple[DataFrame, DataFrame] | None = None
+    _stored_series: list[DataFrame] | None = None
 
     def runs(self) -> DataFrame:
         return universe.us_runs(self.landing.spread(self.member_pages))
 
     def accounts(self) -> DataFrame:
         """The aligned accounts of the downloads that did not fail."""
-        return statements.sound_accounts(self.downloads(), self.landing.read("vendor_errors"))
+        return statements.sound_accounts(self.downloads(), self.scan("vendor_errors"))
 
     def periods(self) -> DataFrame:
         return self.accounts().where(statements.is_after_cutoff(self.settings))
@@ -115,10 +121,23 @@ class UsMarket(Market):
         return feeds.local_counts(feed, settings.shares_start, settings.exchange_zone)
 
     def stage_prices(self) -> None:
-        if self.settings.quote_index and self._indexed is None:
+        if self._stored_series is None:
+            stores = [partial(materialize, series) for series in self.quote_series()]
+            self._stored_series = run_together(self.landing.spark, *stores)
+
+    def quote_series(self) -> list[DataFrame]:
+        """The closes and the share counts that period ends can see, from the index or the feeds."""
+        if self.settings.quote_index:
             index = QuoteIndex(self.landing.spark, self.settings.quote_index)
             index.advance(self.landing, self.settings)
-            self._indexed = index.observations(self.settings)
+            observations = index.observations(self.settings)
+        else:
+            observations = self.bars(), self.counts()
+        ends = statements.period_ends(self.scan("statement_lines"))
+        return [
+            feeds.midnight_series(rows, fields, ends, self.settings.first_start)
+            for rows, fields in zip(observations, (feeds.BAR, feeds.COUNT))
+        ]
 
     def close_history(self) -> DataFrame:
         """One close per ticker and time."""
@@ -135,23 +154,24 @@ class UsMarket(Market):
 
     def quoted(self, periods: DataFrame | None = None) -> DataFrame:
         """The periods, or the given ones, with the close and share count at their ends."""
-        calendar, since = self.stage().downloads(), self.settings.first_start
+        run_together(self.landing.spark, self.stage, self.stage_prices)
         periods = self.periods() if periods is None else periods
-        self.stage_prices()
-        bars, counts = self._indexed or (self.bars(), self.counts())
-        return feeds.with_quotes(periods, bars, counts, since, calendar)
+        return feeds.with_quotes_from(periods, *self._stored_series)
 
     def records(self) -> DataFrame:
         return feeds.with_computed_ratios(self.quoted())
 
     def failed_downloads(self) -> DataFrame:
-        return statements.failed_downloads(self.downloads(), self.landing.read("vendor_errors"))
+        return statements.failed_downloads(self.downloads(), self.scan("vendor_errors"))
 
     def failures(self, wanted: DataFrame) -> DataFrame:
-        return sharded_join(wanted, self.failed_downloads(), DOWNLOAD, wanted.columns)
+        failed = self.failed_downloads()
+        return sharded_join(wanted, failed, DOWNLOAD, wanted.columns, counted=self.demand)
 
     def _parse_downloads(self) -> DataFrame:
-        return statements.aligned_accounts(self.to_parse("statement_lines"))
+        # Unlike pages, lines are too quick to parse for several readers of a split to pay off.
+        lines = self.to_parse("statement_lines", on_all_cores=self.demand is None)
+        return statements.aligned_accounts(lines)
 
 
 class KrMarket(Market):
@@ -176,11 +196,12 @@ class KrMarket(Market):
         return universe.company_names(self.to_parse("profile_pages", on_all_cores=False))
 
     def named_failures(self, members: DataFrame, runs: DataFrame) -> DataFrame:
-        return universe.with_company_names(materialize(self.failures(members)), runs, self.names())
+        failed = materialize(self.failures(members))
+        return universe.with_company_names(failed, runs, self.names(), self.demand)
 
     def stage(self) -> Self:
         if self._stored_periods is None:
-            pages, chart_pages = super().stage().downloads(), self.landing.read("chart_pages")
+            pages, chart_pages = super().stage().downloads(), self.scan("chart_pages")
             figures = summaries.sound_figures(use_all_cores(pages), chart_pages)
             self._stored_periods = materialize(figures)
         return self
@@ -196,17 +217,18 @@ class KrMarket(Market):
 
     def periods(self) -> DataFrame:
         if self._stored_periods is None:
-            return summaries.sound_figures(self.downloads(), self.landing.read("chart_pages"))
+            return summaries.sound_figures(self.downloads(), self.scan("chart_pages"))
         return self._stored_periods
 
     def records(self) -> DataFrame:
         return summaries.with_completed_ratios(self.periods(), self.closes())
 
     def failed_downloads(self) -> DataFrame:
-        return summaries.failed_downloads(self.downloads(), self.landing.read("chart_pages"))
+        return summaries.failed_downloads(self.downloads(), self.scan("chart_pages"))
 
     def failures(self, wanted: DataFrame) -> DataFrame:
-        return summaries.failures_among(wanted, self.downloads(), self.landing.read("chart_pages"))
+        chart_pages = self.scan("chart_pages")
+        return summaries.failures_among(wanted, self.downloads(), chart_pages, self.demand)
 
     def _parse_downloads(self) -> DataFrame:
         return summaries.summary_tables(self.to_parse("summary_pages"))
@@ -220,11 +242,11 @@ class Markets:
         landing: Landing,
         settings: Settings = DEFAULTS,
         names: Sequence[str] = (US, KR),
-        members: DataFrame | None = None,
+        demand: KeyCounts | None = None,
     ):
         self.landing, self.settings = landing, settings
         kinds = {US: UsMarket, KR: KrMarket}
-        self.each = {name: kinds[name](landing, settings, members) for name in names}
+        self.each = {name: kinds[name](landing, settings, demand) for name in names}
 
     def latest_runs(self) -> DataFrame:
         """Each index's last run date, found without reading a page."""
@@ -248,12 +270,17 @@ class Markets:
         spark = self.landing.spark
         return run_together(spark, lambda: self.universe().with_stored_members(), *stages)[0]
 
-    def staged_for(self, members: DataFrame) -> "Markets":
-        """The same markets with the downloads and prices of some members parsed and stored."""
-        markets = Markets(self.landing, self.settings, list(self.each), members)
-        steps = [step for one in markets.each.values() for step in (one.stage, one.stage_prices)]
+    def for_members(
+        self, choose: Callable[[Universe], Universe] = lambda runs: runs
+    ) -> tuple[Universe, "Markets"]:
+        """The ``universe``, and the same markets with only the downloads of its members."""
+        found = self.universe(choose).with_stored_members()
+        return found, Markets(self.landing, self.settings, list(self.each), found.demand)
+
+    def stage_with_prices(self) -> None:
+        """Parse the downloads and prices now, and store them for repeated use."""
+        steps = [step for one in self.each.values() for step in (one.stage, one.stage_prices)]
         run_together(self.landing.spark, *steps)
-        return markets
 
     def periods(self) -> DataFrame:
         """One row per ratio record, without the ratios and so without reading any price."""

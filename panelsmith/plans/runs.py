@@ -23,8 +23,8 @@ def run_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def run_failures(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The members of every run of both markets whose download failed, and why."""
-    markets = Markets(Landing(spark, data_dir), settings)
-    return markets.failures(markets.universe().members()).select(*RUN, "ticker", "reason")
+    universe, markets = Markets(Landing(spark, data_dir), settings).for_members()
+    return markets.failures(universe.members()).select(*RUN, "ticker", "reason")
 
 
 def run_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -48,8 +48,8 @@ def fresh_label_order(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The period columns that each run delivers, in date order, and the period ends behind them."""
-    markets = Markets(Landing(spark, data_dir), settings)
-    return cells.label_spans(markets.universe().members(), markets.periods())
+    universe, markets = Markets(Landing(spark, data_dir), settings).for_members()
+    return cells.label_spans(universe.members(), markets.periods())
 
 
 def cross_market_snapshot(

@@ -92,8 +92,8 @@ def us_index_valuation(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Market value, PBR, ROE and PER of each index as a whole, per run and period."""
-    markets = Markets(Landing(spark, data_dir), settings, [US])
-    return valuation.index_valuation(markets.stage().members(), markets.each[US].quoted())
+    universe, markets = Markets(Landing(spark, data_dir), settings, [US]).for_members()
+    return valuation.index_valuation(universe.members(), markets.each[US].quoted())
 
 
 def us_sector_medians(

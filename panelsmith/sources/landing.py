@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelsmith import files
 
@@ -117,9 +116,7 @@ def read_code_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema).fields
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-    return spark.range(0).select(*nulls).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

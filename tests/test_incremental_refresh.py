@@ -7,20 +7,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.jobs import refresh
-from panelsmith.operators import panel_update
+from panelsmith.jobs.kr import kr_failures
+from panelsmith.jobs.us import us_failures
+from panelsmith.operators import panel_update, skew
 from panelsmith.operators.bloom import FILTER_KEYS_SETTING, KeyFilter
 from panelsmith.operators.universe import Universe
 from panelsmith.plans.deliveries import Delivery
-from panelsmith.plans.markets import Markets
+from panelsmith.plans.markets import Market, Markets, UsMarket
+from panelsmith.plans.runs import fresh_label_order, run_failures
+from panelsmith.plans.us import us_index_valuation
 from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import PanelStore
 from panelsmith.sources.releases import InconsistentRelease, Release
-from panelsmith.vocabulary import KR
+from panelsmith.vocabulary import DOWNLOAD, KR
 from tests.landed import (
     RUN_1,
     RUN_2,
+    bar,
     chart_page,
     eps,
     land,
@@ -107,6 +112,53 @@ def test_only_members_pages_are_parsed_and_none_is_shuffled(spark, tmp_path):
     assert max(shuffled_rows(market.to_parse("summary_pages"))) == 1
 
 
+@pytest.mark.parametrize(
+    "report", [us_failures, kr_failures, run_failures, fresh_label_order, us_index_valuation]
+)
+def test_reports_on_members_parse_no_other_download(spark, tmp_path, monkeypatch, report):
+    data = land(
+        tmp_path,
+        symbol_pages=[symbol_page(1, RUN_1, ["T0"])],
+        statement_lines=[eps(ticker, RUN_1, {2024: 7}) for ticker in TICKERS],
+        listing_pages=[listing_page(1, RUN_1, 1, ["000003"])],
+        summary_pages=[summary_page(f"{n:06d}", RUN_1, {"2024/12": 1}) for n in range(20)],
+    )
+    parsed, to_parse = set(), Market.to_parse
+
+    def noting(market, table, on_all_cores=True):
+        rows = to_parse(market, table, on_all_cores)
+        parsed.update(rows_of(rows, "ticker"))
+        return rows
+
+    monkeypatch.setattr(Market, "to_parse", noting)
+    report(spark, data)
+    assert parsed and parsed <= {("T0",), ("000003",)}
+
+
+@pytest.mark.parametrize("job", [refresh.us_refresh, refresh.kr_refresh])
+def test_a_refresh_counts_the_members_of_each_download_once(spark, data, monkeypatch, job):
+    counted, count = [], skew._row_counts
+
+    def noting(rows, keys):
+        counted.append(list(keys))
+        return count(rows, keys)
+
+    monkeypatch.setattr(skew, "_row_counts", noting)
+    with session_conf(spark, {skew.SLICE_ROWS_SETTING: "8"}):
+        job(spark, data)
+    assert counted == [list(DOWNLOAD)]
+
+
+def test_lines_that_land_during_a_job_are_left_to_the_next(spark, tmp_path):
+    bars = [bar("A", "2022-12-30", 4.0), bar("A", "2024-12-30", 6.0)]
+    data = land(tmp_path, statement_lines=[eps("A", RUN_1, {2024: 2})], price_bars=bars)
+    market = UsMarket(Landing(spark, data))
+    market.stage_prices()
+    land(Path(data), statement_lines=[eps("A", RUN_2, {2022: 2})])
+    assert rows_of(market.records(), "per") == [(3,)]
+    assert rows_of(UsMarket(Landing(spark, data)).records(), "per") == [(2,), (3,)]
+
+
 @pytest.mark.parametrize("max_keys", [10**6, 700], ids=["one filter", "groups of files"])
 def test_filter_keeps_every_wanted_key_and_hardly_any_other(spark, tmp_path, max_keys):
     spark.range(0, 40_000, numPartitions=12).withColumn("body", F.lit("x")).write.parquet(

@@ -54,6 +54,13 @@ def test_price_scan_reads_only_needed_columns_and_times(spark, folder, plan_of):
     assert not re.search("open_px|volume", plan)
 
 
+def test_prices_are_reduced_without_reading_an_amount(spark, folder, plan_of):
+    for series in UsMarket(Landing(spark, folder)).quote_series():
+        schemas = " ".join(re.findall("ReadSchema: .*", plan_of(series)))
+        assert "heading" in schemas and "raw_value" not in schemas
+        assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plan_of(series))
+
+
 def test_refresh_scans_only_the_latest_run_dates(spark, folder, plan_of):
     markets = Markets(Landing(spark, folder), names=[KR]).at_latest_runs()
     filters = re.findall("PushedFilters: .*", plan_of(markets.records()))

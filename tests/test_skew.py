@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from panelsmith.operators import skew
 from panelsmith.operators.asof import asof_join, daily_series, with_next_lookup
-from panelsmith.operators.skew import fan_out, highest, in_order, lowest, total
-from tests.support import assert_rows
+from panelsmith.operators.skew import KeyCounts, fan_out, highest, in_order, lowest, total
+from tests.support import assert_rows, executed_plan, rows_of
 
 
 def lopsided_rows() -> list[tuple]:
@@ -110,3 +110,17 @@ def test_asof_join_finds_the_last_observation_even_if_it_is_null(spark, by_next_
     series = daily_series(observations, ["key"], day, ["seen", "n", "value"])
     matched = asof_join(rows, ["key"], "asked", found=series)
     assert_rows(matched.select("key", "asked", "found.value"), expected)
+
+
+@pytest.mark.parametrize("n_hot", [0, 3, 900])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_stored_counts_shard_a_join_only_if_a_key_is_heavy(spark, n_hot, how):
+    rows = spark.range(n_hot and n_hot + 50).selectExpr(
+        "id", f"if(id < {n_hot}, 0, id) AS key", "id % 2 AS side"
+    )
+    partners = spark.range(0, 2000, 3).selectExpr("id div 6 * 3 AS key", "id % 2 AS side", "-id")
+    counted = KeyCounts.of(rows, ["key"])
+    assert (counted.n_keys, counted.most_rows) == (n_hot and 51, n_hot)
+    joined = skew.sharded_join(rows, partners, ["key", "side"], ["id"], how, counted)
+    assert rows_of(joined) == rows_of(rows.join(partners, ["key", "side"], how))
+    assert ("_shard" in executed_plan(joined)) == (n_hot == 900)
