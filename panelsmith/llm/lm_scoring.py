@@ -227,24 +227,33 @@ def _common_sums(texts: DataFrame, common: pa.Table) -> DataFrame:
             for name in _SUMS:
                 terms = shared.value[name].take(entries).fill_null(0.0).to_numpy()
                 columns[name] = np.bincount(owners, terms[words.ids], len(rows)).astype(float)
-            rare = words.where(np.asarray(entries.is_null()))
-            spelt = words.vocabulary.take(rare.ids)
-            columns["rare"] = pa.ListArray.from_arrays(rare.bounds.astype(np.int32), spelt)
+            columns["rare"] = _tallies(words.where(np.asarray(entries.is_null())))
             yield pa.record_batch(columns)
 
     sums = ", ".join(f"{name} double" for name in _SUMS)
-    schema = f"doc_id long, n_words long, {sums}, rare array<string>"
+    schema = f"doc_id long, n_words long, {sums}, rare array<struct<word: string, n: long>>"
     return texts.drop("is_training").mapInArrow(add_up, schema)
 
 
+def _tallies(words: Words) -> pa.ListArray:
+    """Each text's distinct words, and how often it uses them."""
+    texts, n_kinds = np.arange(len(words.bounds)), max(1, len(words.vocabulary))
+    uses = np.repeat(texts[:-1], np.diff(words.bounds)) * n_kinds + words.ids
+    pairs, counts = np.unique(uses, return_counts=True)
+    spelt = words.vocabulary.take(pairs % n_kinds)
+    tallies = pa.StructArray.from_arrays([spelt, counts], ["word", "n"])
+    return pa.ListArray.from_arrays(np.searchsorted(pairs, texts * n_kinds), tallies)
+
+
 def _rare_sums(begun: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """A row for each use of a rare word. Words too long to count as common are salted."""
-    uses = begun.select("row", F.posexplode("rare").alias("place", "word"))
+    """A row for each text and rare word. Words too long to count as common are salted."""
+    uses = begun.select("row", F.inline("rare"))
     n_salts = F.when(F.octet_length("word") > _LONGEST_COMMON_WORD, _N_SALTS).otherwise(1)
     # A long word is joined by its digest, which has a space and so equals no word.
     key = F.when(n_salts > 1, F.concat(F.lit(" "), F.sha2("word", 256))).otherwise(F.col("word"))
-    salt = F.pmod(F.hash("row", "place"), n_salts)
+    salt = F.pmod(F.hash("row"), n_salts)
     salts = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    dealt = uses.select("row", key.alias("key"), salt.alias("salt"))
+    dealt = uses.select("row", "n", key.alias("key"), salt.alias("salt"))
     entries = lexicon.select(key.alias("key"), salts.alias("salt"), *_SUMS)
-    return dealt.join(entries, ["key", "salt"]).select("row", *_SUMS)
+    terms = [(F.col("n") * F.col(name)).alias(name) for name in _SUMS]
+    return dealt.join(entries, ["key", "salt"]).select("row", *terms)
