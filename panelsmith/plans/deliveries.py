@@ -7,6 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelsmith.operators.merge import offered_rows
 from panelsmith.operators.run_health import run_counts
 from panelsmith.operators.universe import Universe
 from panelsmith.plans.markets import Markets
@@ -36,6 +37,10 @@ class Delivery:
         """The five ratios per member's download and period label."""
         return self.markets.fresh()
 
+    def offered(self) -> DataFrame:
+        """The ``fresh`` rows that each run receives."""
+        return offered_rows(self.universe.members(), self.fresh, self.universe.demand)
+
     def store_fresh(self) -> None:
         """Compute the ratios now, for a job that merges them in several waves."""
         self.fresh = materialize(self.fresh)

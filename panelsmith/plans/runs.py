@@ -102,7 +102,6 @@ def ignored_restatements(
 ) -> DataFrame:
     """The fresh values that a refresh ignores although they are over 5 % off the stored ones."""
     landing = Landing(spark, data_dir)
-    delivery = Delivery.latest(landing, settings)
-    offered = merge.offered_rows(delivery.universe.members(), delivery.fresh)
+    offered = Delivery.latest(landing, settings).offered()
     stored = cells.clean_cells(read_stored_cells(landing, stored_path))
     return merge.disagreements(stored, offered)

@@ -127,7 +127,7 @@ def ratio_records(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def offered_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The fresh ratios that each index's latest run receives: its members' and no others."""
     delivery = Delivery.latest(Landing(spark, data_dir), settings)
-    return merge.offered_rows(delivery.universe.members(), delivery.fresh)
+    return delivery.offered()
 
 
 def stored_key_spellings(

@@ -18,7 +18,7 @@ from panelsmith.session import run_together
 from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import SCHEMAS, Landing, empty_table
 from panelsmith.sources.origins import SHEETS_POINTER, Intake, SourcedOutput
-from panelsmith.sources.releases import Release, read_parts
+from panelsmith.sources.releases import DamagedRelease, Release, read_parts
 from panelsmith.sources.sheet_store import SheetStore
 from panelsmith.sources.sheets import holds_sheets, read_sheets
 from panelsmith.vocabulary import CELL_SCHEMA, INDEX, ROW, SHEET_SCHEMA
@@ -28,6 +28,7 @@ PANEL_PARTITIONS = ["market", "metric", "freq"]
 _LEDGER = "market string, index_id bigint, run_date date, release int"
 _LABELS = f"{SHEET_SCHEMA}, period_label string, release int"
 _NUMBERED_CELLS = f"{CELL_SCHEMA}, release int"
+_SHEET_SIZES = f"{SHEET_SCHEMA}, n_cells bigint"
 _PARTIAL = "_PARTIAL"
 
 
@@ -151,8 +152,17 @@ class PanelUpdate:
         if not parts:
             return Published(cells, panel_update.rows_in_force(cells, labels), labels), 0
         labels = materialize(labels.join(entries, [*INDEX, "release"], "left_semi"))
-        rows = panel_update.rows_in_force(cells, labels)
-        rows, n_cells = materialize_with_total(rows, F.sum("n_cells"))
+        in_force = panel_update.rows_in_force(cells, labels)
+        (rows, n_cells), n_written = run_together(
+            self.spark,
+            lambda: materialize_with_total(in_force, F.sum("n_cells")),
+            lambda: _n_cells_written([part for part, _ in parts], entries),
+        )
+        if n_cells != n_written:
+            raise DamagedRelease(
+                f"{self.store.root} holds {n_cells} of the {n_written} cells that were published "
+                "for these indexes. Going on would lose history; check_releases names the tables."
+            )
         return Published(cells, rows, labels), n_cells
 
     def _in_buckets(self, parts: list[tuple[Release, Column]], buckets: Buckets) -> DataFrame:
@@ -222,6 +232,13 @@ def _cells_of(release: Release) -> DataFrame:
     return release.read("cells", CELL_SCHEMA, PANEL_PARTITIONS)
 
 
+def _n_cells_written(releases: list[Release], entries: DataFrame) -> int:
+    """How many cells the panels of some ledger entries had when they were published."""
+    sheets = stack(_numbered(release.read("sheets", _SHEET_SIZES), release) for release in releases)
+    in_force = sheets.join(entries, [*INDEX, "release"], "left_semi")
+    return in_force.agg(F.sum("n_cells")).first()[0] or 0
+
+
 def _numbered(rows: DataFrame, release: Release) -> DataFrame:
     return rows.withColumn("release", F.lit(release.number))
 

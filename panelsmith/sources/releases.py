@@ -32,12 +32,17 @@ _log = logging.getLogger(__name__)
 _MARKER = "_PUBLISHED"
 _COUNTS = "_COUNTS"
 _FOLDER = re.compile(r"release-([0-9]{6,})")
+_TABLE_OF_FILE = rf".*/{_FOLDER.pattern}/([^/]+)/"
 
 
 class InconsistentRelease(RuntimeError):
     """What a job wrote disagrees with what it reports, so nothing was published."""
 
 
+class DamagedRelease(RuntimeError):
+    """A published table no longer has the rows that were written to it."""
+
+
 @dataclass(frozen=True)
 class Release:
     """The tables that one execution of a job wrote."""
@@ -158,6 +163,26 @@ class Output:
         paths = [release.path(name) for release in self.releases() if name in release.counts()]
         return read_parts(self.spark, paths, schema)
 
+    def recount(self) -> DataFrame:
+        """Each ``release`` and ``table`` with its rows then, ``n_written``, and now, ``n_found``.
+
+        All tables are counted in one scan that reads no column, only the files' footers.
+        """
+        recorded, paths = [], []
+        for release in self.releases():
+            counts = release.counts()
+            recorded += [(release.number, name, counts[name]["n_rows"]) for name in counts]
+            paths += [release.path(name) for name in counts if release.has(name)]
+        written = self.spark.createDataFrame(recorded, "release int, table string, n_written long")
+        if not paths:
+            return written.withColumn("n_found", F.lit(0).cast("long"))
+        file = F.col("_metadata.file_path").alias("file")
+        by_file = read_parts(self.spark, paths, "_unread int").groupBy(file).count()
+        number, table = (F.regexp_extract("file", _TABLE_OF_FILE, group) for group in (1, 2))
+        tables = by_file.groupBy(number.cast("int").alias("release"), table.alias("table"))
+        found = tables.agg(F.sum("count").alias("n_found"))
+        return written.join(found, ["release", "table"], "left").fillna(0, ["n_found"])
+
     def named_by(self, rows: DataFrame) -> list[Release]:
         """The releases whose numbers occur in the column ``release``, oldest first."""
         numbers = sorted(number for (number,) in rows.select("release").distinct().collect())

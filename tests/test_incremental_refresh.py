@@ -3,11 +3,13 @@
 import re
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.jobs import refresh
 from panelsmith.jobs.kr import kr_failures
+from panelsmith.jobs.panels import check_releases
 from panelsmith.jobs.us import us_failures
 from panelsmith.operators import panel_update, skew
 from panelsmith.operators.bloom import FILTER_KEYS_SETTING, KeyFilter
@@ -20,7 +22,7 @@ from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import PanelStore
-from panelsmith.sources.releases import InconsistentRelease, Release
+from panelsmith.sources.releases import DamagedRelease, InconsistentRelease, Release
 from panelsmith.vocabulary import DOWNLOAD, KR
 from tests.landed import (
     RUN_1,
@@ -97,6 +99,25 @@ def test_release_that_lost_a_row_is_not_published(spark, data, tmp_path, monkeyp
     assert not PanelStore(spark, str(tmp_path / "out")).releases()
 
 
+def test_a_lost_file_of_published_cells_stops_the_next_refresh(spark, data, tmp_path):
+    out = tmp_path / "release-000009" / "out"
+    assert check_releases(spark, str(out)).isEmpty()
+    refresh.us_refresh(spark, data, str(out))
+    assert set(rows_of(check_releases(spark, str(out)), "release", "is_intact")) == {(1, True)}
+
+    lost = min(out.glob("release-000001/cells/**/*.parquet"))
+    content, n_lost = lost.read_bytes(), pq.read_metadata(lost).num_rows
+    lost.unlink()
+    expected = land_second_run(data)
+    with pytest.raises(DamagedRelease, match=f"holds {4840 - n_lost} of the 4840 cells"):
+        refresh.us_refresh(spark, data, str(out))
+    damaged = check_releases(spark, str(out)).where("NOT is_intact")
+    assert rows_of(damaged) == [(1, "cells", 4840, 4840 - n_lost, False)]
+
+    lost.write_bytes(content)
+    assert matrix(refresh.us_refresh(spark, data, str(out)).where("index_id = 1")) == expected
+
+
 def test_only_members_pages_are_parsed_and_none_is_shuffled(spark, tmp_path):
     codes = [f"{number:06d}" for number in range(60)]
     data = land(
