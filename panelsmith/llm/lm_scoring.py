@@ -1,9 +1,14 @@
 """The probability of each text under a subword unigram model, summed over all segmentations.
 
-See Kudo, "Subword regularization" (2018). The model draws pieces of an existing vocabulary, each by
-the score that the vocabulary gives it, until it draws the end of the text. Many piece sequences
-spell one text; the forward recursion adds them all up in log space. No piece spans two words, so a
-text's probability is the product of its words', and each distinct word's lattice is summed once.
+See Kudo, "Subword regularization" (2018). The model draws words until it draws the end of the text.
+A word is either one of the training words, taken as a single piece, or is spelt in the pieces of an
+existing vocabulary. Many piece sequences spell one text; the forward recursion adds them all up in
+log space. No piece spans two words, so a text's probability is the product of its words', and each
+distinct word's lattice is summed once.
+
+All chances are learned from all training texts. A whole word has its count, less a discount that
+is set aside for spelling. The vocabulary's pieces are fitted by expectation maximisation to the
+distinct training words, each taken once, because unseen words resemble the rare ones.
 
 An add-one word unigram model, counted over all training texts, gives a baseline beside it. Its
 lexicon grows with the corpus and stays a table. Tasks get only its most frequent words, a bounded
@@ -27,6 +32,10 @@ from panelsmith.llm.tables import store, valid_text
 from panelsmith.llm.words import Words, split_at_spaces
 
 N_COMMON_WORDS = 200_000
+N_FITTING_ROUNDS = 2
+WORD_DISCOUNT = 0.75
+# The vocabulary's own scores weigh as much as this many pieces seen, so none becomes impossible.
+PRIOR_USES = 1000
 
 _LONGEST_COMMON_WORD = 64
 _BYTES_AT_ONCE = 8 << 20
@@ -70,6 +79,15 @@ class _Totals(NamedTuple):
         """How likely a text ends at the next draw, by Laplace's rule."""
         return (self.n_ends + 1) / (self.n_tokens + 2)
 
+    def n_words(self) -> int:
+        """The tokens that are no ends."""
+        return self.n_tokens - self.n_ends
+
+    def spelling_chance(self) -> float:
+        """How likely a word is spelt in pieces: the share of the counts that is discounted."""
+        n_words = self.n_words()
+        return WORD_DISCOUNT * (self.n_distinct - 1) / n_words if n_words else 1.0
+
 
 def score_documents(
     docs: DataFrame,
@@ -81,8 +99,8 @@ def score_documents(
 
     A text's tokens are its words between ASCII white space, with A-Z in lower case, and then one
     end. ``score`` is the log10 of their marginal probability under the subword model, and
-    ``base_score`` that under the word model. The rows that meet ``is_training`` supply the word
-    counts and the chance of an end; ``n_known`` counts a text's tokens that occur in those rows.
+    ``base_score`` that under the word model. Both are learned from the rows that meet
+    ``is_training``; ``n_known`` counts a text's tokens that occur in those rows.
 
     A null or empty text is just its end. Very long texts and words are scored whole. Repeated rows
     and null ids are counted and returned each time, and a null condition is false. Other columns
@@ -95,7 +113,7 @@ def score_documents(
     )
     counts = store(_word_counts(texts))
     totals = _totals(counts, texts.where("is_training").count())
-    lexicon = store(_lexicon(counts, vocabulary, totals.end_chance()))
+    lexicon = store(_lexicon(counts, vocabulary, totals))
     short = lexicon.where(F.octet_length("word") <= _LONGEST_COMMON_WORD)
     common = short.orderBy(F.desc("n_uses"), "word").limit(n_common_words).drop("n_uses").toArrow()
     begun = store(_common_sums(texts, common).withColumn("row", F.monotonically_increasing_id()))
@@ -120,14 +138,19 @@ def score_documents(
 class PieceModel(PieceTrie):
     """A vocabulary's scores as chances that, with that of the end, sum to one.
 
-    A character without a piece is spelt in bytes, each as likely as the rarest piece.
+    A character without a piece is spelt in bytes, each at first as likely as the rarest piece.
+    Given the ``uses`` of each piece, the chances follow those, smoothed by the scores.
     """
 
-    def __init__(self, vocabulary: Vocabulary, end_chance: float):
+    def __init__(self, vocabulary: Vocabulary, end_chance: float, uses: np.ndarray | None = None):
         super().__init__(vocabulary)
         scores = np.full(len(vocabulary.log_probs), -np.inf)
         scores[vocabulary.text_ids] = vocabulary.log_probs[vocabulary.text_ids]
         scores[vocabulary.byte_ids] = scores[vocabulary.text_ids].min()
+        if uses is not None:
+            prior = scores - np.logaddexp.reduce(scores) + math.log(PRIOR_USES)
+            with np.errstate(divide="ignore"):
+                scores = np.logaddexp(prior, np.log(uses))
         self.log_chances = scores - np.logaddexp.reduce(scores) + math.log1p(-end_chance)
 
     def log10_marginals(self, words: pa.Array, window: int = _WINDOW_CHARS) -> np.ndarray:
@@ -136,19 +159,39 @@ class PieceModel(PieceTrie):
         The lattice is built for a ``window`` of characters at a time, however long a word is.
         Results do not depend on that size.
         """
-        data, bounds = arrays.byte_view(words)
-        data, bounds = np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
+        data, bounds = _spaced(words)
         cuts = self.cuts(data, bounds)
-        borders = np.flatnonzero(data & 0xC0 != 0x80)[::window].tolist()
-        # The extra entry at the end is that of the empty way, with which every stretch begins.
-        reached = np.append(np.full(len(data), -np.inf), 0.0)
-        for start, stop in pairwise([*borders, len(data)]):
-            self._forward(data[:stop], cuts, start, reached)
-        stretches = reached[cuts[1:] - 1]
+        stretches = self._forward(data, cuts, window)[cuts[1:] - 1]
         return np.add.reduceat(stretches, np.searchsorted(cuts, bounds[:-1])) / math.log(10)
 
-    def _forward(self, data: np.ndarray, cuts: np.ndarray, start: int, reached: np.ndarray) -> None:
-        """From ``start`` on, fill in the log chance of reaching each byte from the cut before it.
+    def expected_uses(self, words: pa.Array, window: int = _WINDOW_CHARS) -> np.ndarray:
+        """How often the words use each piece, with their segmentations weighted by chance."""
+        data, bounds = _spaced(words)
+        cuts = self.cuts(data, bounds)
+        reached = self._forward(data, cuts, window)
+        # Going backwards, the chance that a piece ends at a byte is shared among those that can.
+        ending, uses = np.zeros(len(reached)), np.zeros(len(self.log_chances))
+        ending[cuts[1:] - 1] = 1.0
+        for start, stop in reversed(_windows(data, window)):
+            for before, lasts, pieces in reversed(self._levels(data[:stop], cuts, start)):
+                ways = reached[before] + self.log_chances[pieces]
+                shares = ending[lasts] * np.exp(ways - reached[lasts])
+                np.add.at(ending, before, shares)
+                np.add.at(uses, pieces, shares)
+        return uses
+
+    def _forward(self, data: np.ndarray, cuts: np.ndarray, window: int) -> np.ndarray:
+        """The log chance of reaching each byte from the cut before it."""
+        # The extra entry at the end is that of the empty way, with which every stretch begins.
+        windows, reached = _windows(data, window), np.append(np.full(len(data), -np.inf), 0.0)
+        for start, stop in windows:
+            for before, lasts, pieces in self._levels(data[:stop], cuts, start):
+                ways = reached[before] + self.log_chances[pieces]
+                reached[lasts] = np.logaddexp(reached[lasts], ways)
+        return reached
+
+    def _levels(self, data: np.ndarray, cuts: np.ndarray, start: int) -> list[np.ndarray]:
+        """The byte before, last byte and id of the pieces that end from ``start`` on, by level.
 
         All stretches between cuts advance in step. A piece may begin before ``start``.
         """
@@ -159,13 +202,19 @@ class PieceModel(PieceTrie):
         lasts, levels = places[at] + self.sizes[pieces] - 1, np.minimum(depth[at], at)
         order = arrays.stable_order(levels)
         order = order[lasts[order] >= start]
-        at, lasts, steps = at[order], lasts[order], self.log_chances[pieces[order]]
-
         before = np.where(depth[at] > 0, places[at] - 1, -1)
-        for first, n_edges in zip(*arrays.runs(levels[order])):
-            level = slice(first, first + n_edges)
-            ways = reached[before[level]] + steps[level]
-            reached[lasts[level]] = np.logaddexp(reached[lasts[level]], ways)
+        edges = np.stack([before[order], lasts[order], pieces[order]])
+        return [edges[:, first : first + size] for first, size in zip(*arrays.runs(levels[order]))]
+
+
+def _spaced(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.byte_view(words)
+    return np.insert(data, bounds[:-1], ord(" ")), bounds + np.arange(len(bounds))
+
+
+def _windows(data: np.ndarray, n_chars: int) -> list[tuple[int, int]]:
+    borders = np.flatnonzero(data & 0xC0 != 0x80)[::n_chars].tolist()
+    return list(pairwise([*borders, len(data)]))
 
 
 def _in_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -196,22 +245,46 @@ def _totals(counts: DataFrame, n_ends: int) -> _Totals:
     return _Totals((n_words or 0) + n_ends, n_distinct + min(1, n_ends), n_ends)
 
 
-def _lexicon(counts: DataFrame, vocabulary: Vocabulary, end_chance: float) -> DataFrame:
+def _refitted(
+    words: DataFrame, vocabulary: Vocabulary, end_chance: float, uses: np.ndarray
+) -> np.ndarray:
+    """One round of fitting: how often the words use each piece under the ``uses`` so far."""
+
+    def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, total = PieceModel(vocabulary, end_chance, uses), np.zeros(len(uses))
+        for batch in batches:
+            for some in arrays.text_slices(batch["word"], _LATTICE_BYTES):
+                total += model.expected_uses(batch["word"][some])
+        yield pa.record_batch({"piece": np.flatnonzero(total), "uses": total[total != 0]})
+
+    partial = words.mapInArrow(expect, "piece long, uses double")
+    sums = partial.groupBy("piece").agg(F.sum("uses").alias("uses")).toArrow()
+    return np.bincount(sums["piece"].to_numpy(), sums["uses"].to_numpy(), len(uses))
+
+
+def _lexicon(counts: DataFrame, vocabulary: Vocabulary, totals: _Totals) -> DataFrame:
     """What one use of each word adds to a text's sums."""
+    is_known, end_chance = F.col("count") > 0, totals.end_chance()
+    uses = np.zeros(len(vocabulary.log_probs))
+    for _ in range(N_FITTING_ROUNDS):
+        uses = _refitted(counts.where(is_known).select("word"), vocabulary, end_chance, uses)
 
     @F.arrow_udf("double")
     def marginal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(vocabulary, end_chance)
+        model = PieceModel(vocabulary, end_chance, uses)
         for words in batches:
             for some in arrays.text_slices(words, _LATTICE_BYTES):
                 yield pa.array(model.log10_marginals(words[some]))
 
-    return counts.select(
+    spelt = counts.withColumn("spelt", marginal("word") + math.log10(totals.spelling_chance()))
+    whole = (F.col("count") - WORD_DISCOUNT) * ((1 - end_chance) / max(1, totals.n_words()))
+    either_way = F.log10(whole + F.pow(10.0, "spelt"))
+    return spelt.select(
         "word",
         "n_uses",
-        (F.col("count") > 0).cast("double").alias("n_known"),
+        is_known.cast("double").alias("n_known"),
         F.log10(F.col("count") + 1).alias("log_count"),
-        marginal("word").alias("log_prob"),
+        F.when(is_known, either_way).otherwise(F.col("spelt")).alias("log_prob"),
     )
 
 

@@ -92,7 +92,13 @@ def test_scores_equal_plain_counting(spark, as_if_large, vocabulary, n_common_wo
     counts = Counter(t for (i, _), some in zip(rows, tokens) if i and i % 4 for t in some)
     end = (counts[None] + 1) / (counts.total() + 2)
     words = list({word for some in tokens for word in some[:-1]})
-    marginals = dict(zip(words, PieceModel(vocabulary, end).log10_marginals(pa.array(words))))
+    known, model = [word for word in words if word in counts], PieceModel(vocabulary, end)
+    for _ in range(2):
+        model = PieceModel(vocabulary, end, model.expected_uses(pa.array(known)))
+    n_words = counts.total() - counts[None]
+    spelt = 0.75 * len(known) * 10 ** model.log10_marginals(pa.array(words))
+    whole = [(1 - end) * max(0, counts[word] - 0.75) for word in words]
+    marginals = dict(zip(words, np.log10((spelt + whole) / n_words)))
     expected = [
         (
             doc_id,
@@ -126,3 +132,33 @@ def test_without_training_rows_the_vocabulary_still_tells_prose_from_noise(spark
     (*counted, fluent), (*_, noise) = rows_of(scores)
     assert counted == [1, 7, 0, 0, 0.0] and noise < fluent - 20 < 0
     assert score_documents(documents(spark, []), vocabulary, F.lit(True)).isEmpty()
+
+
+@pytest.mark.parametrize("window", [1, 3, 1000])
+def test_expected_uses_equal_enumeration(vocabulary, window):
+    model, expected = PieceModel(vocabulary, 0.01), np.zeros(len(vocabulary.log_probs))
+    ids = {vocabulary.surfaces[i].as_py().decode(): i for i in vocabulary.text_ids}
+    words = ["a", "the", "unthinkable", "vérité", "x=1;", "삼성전자", "🦩ing"]
+    for word in words:
+        ways = list(segmentations(f" {word}", ids, vocabulary.byte_ids))
+        chances = np.exp([model.log_chances[way].sum() for way in ways])
+        for way, share in zip(ways, chances / chances.sum()):
+            np.add.at(expected, way, share)
+    assert np.allclose(model.expected_uses(pa.array(words), window), expected, 1e-9, 0)
+
+    fitted = np.exp(PieceModel(vocabulary, 0.01, expected).log_chances)
+    smoothed = (0.99 * expected + 1000 * np.exp(model.log_chances)) / (expected.sum() + 1000)
+    assert np.allclose(fitted, smoothed, 1e-9, 0)
+
+
+def test_held_out_texts_score_near_the_baseline_and_teach_nothing(spark, vocabulary):
+    rows = [(number, prose(number, 300)) for number in range(60)]
+
+    def held_out_sums(rows: list[tuple]) -> tuple:
+        scores = score_documents(documents(spark, rows), vocabulary, F.col("doc_id") < 50)
+        held_out = scores.where(F.col("doc_id").between(50, 59))
+        return tuple(held_out.agg(F.sum("score"), F.sum("base_score")).first())
+
+    score, base_score = held_out_sums(rows)
+    assert 1.1 * base_score < score < 0
+    assert held_out_sums([*rows, (99, prose(99, 3000))]) == pytest.approx((score, base_score))
