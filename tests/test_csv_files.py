@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
+from panelsmith import files
 from panelsmith.operators.skew import SLICE_ROWS_SETTING
-from panelsmith.sources.csv_files import WHOLE_FILE_BYTES_SETTING, read_records
+from panelsmith.sources.csv_files import WHOLE_FILE_BYTES_SETTING, read_records, write_records
 from panelsmith.sources.sheets import read_sheets
 from tests.support import executed_plan, rows_of, session_conf
 
@@ -84,3 +85,44 @@ def test_unbalanced_quote_stops_the_job(spark, tmp_path, reading, body):
 def test_small_sheets_are_read_without_a_shuffle_or_join(spark, tmp_path):
     rows = read_sheets(spark, folder_with(tmp_path, US_1_EPS_Annual="Ticker,2020\nA,1\n"))
     assert "Exchange" not in executed_plan(rows)
+
+
+def test_many_small_sheets_are_listed_and_read_in_few_tasks(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    n_sheets = 20 * max(2, context.defaultParallelism)
+    for number in range(n_sheets):
+        folder = tmp_path / f"market=US/index_id={number}/metric=EPS/freq=Annual"
+        folder.mkdir(parents=True)
+        folder_with(folder, sheet="Ticker,2020\nA,1\n")
+    context.setLocalProperty("spark.jobGroup.id", "small sheets")
+    try:
+        with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+            assert read_sheets(spark, str(tmp_path)).count() == n_sheets
+            assert files.listing(spark, str(tmp_path)).count() == n_sheets
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small sheets"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= n_sheets / 10
+
+
+def test_files_on_a_disk_are_those_written_to_any_other_file_system(spark, tmp_path, monkeypatch):
+    names = ["plain", "", "배당 P/E = 1%", "".join(map(chr, range(1, 128, 2))), '"*:\\^|~']
+    records = [(name, n, "key,value", f"{n},삼") for name in names for n in range(7, 0, -1)]
+    records.append(("plain", 9, "key,value", '9,"two\r\nlines"'))
+    rows = spark.createDataFrame(records, "name string, n int, header string, record string")
+
+    def written(root: Path) -> list[Path]:
+        with session_conf(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+            write_records(rows, str(root), ["name"], "n", 2)
+        return sorted(root.glob("*/*.csv"))
+
+    def contents(paths: list[Path]) -> list[tuple]:
+        return [(path.parent.name, path.read_bytes()) for path in paths]
+
+    direct = written(tmp_path / "a disk")
+    assert [path.name for path in direct] == ["part-00000.csv"] * len(names)
+    with pytest.raises(FileExistsError):
+        written(tmp_path / "a disk")
+    monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    assert contents(direct) == contents(written(tmp_path / "remote"))
