@@ -1,6 +1,22 @@
 """Tasks keep their size, and rows are shuffled no more than needed, as the tables grow."""
 
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from panelsmith.jobs import refresh
+from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
+from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
+from panelsmith.sources.releases import Output
+from tests.landed import RUN_1, land, listing_page, sheet, symbol_page
+from tests.support import session_conf
+
+CODES = [f"{number:06d}" for number in range(40)]
+HISTORY = {str(year): float(year) for year in range(1960, 2020)}
+N_CELLS = 2 * len(CODES) * len(HISTORY)
+TASK_ROWS = 200
 
 
 def test_buckets_keep_their_size_however_large_the_panels(spark):
@@ -10,3 +26,37 @@ def test_buckets_keep_their_size_however_large_the_panels(spark):
         assert n_rows / first.count < 1_000_000
         assert Buckets.for_rows(spark, keys, 2 * n_rows, first) == first
         assert 4 * n_rows / Buckets.for_rows(spark, keys, 4 * n_rows, first).count < 1_000_000
+
+
+@pytest.fixture
+def small_tasks(spark):
+    with session_conf(spark, {TASK_ROWS_SETTING: str(TASK_ROWS)}):
+        yield
+
+
+def indexes_of(folder: Path, with_history: list[str]) -> str:
+    """An index of all codes in each market, and a history for some of them."""
+    rows = dict.fromkeys(with_history, HISTORY)
+    return land(
+        folder,
+        symbol_pages=[symbol_page(1, RUN_1, CODES)],
+        listing_pages=[listing_page(2, RUN_1, 1, CODES)],
+        stored_cells=sheet(1, rows) + sheet(2, rows, market="KR"),
+    )
+
+
+def test_fan_out_has_tasks_for_the_rows_that_it_makes(spark, small_tasks):
+    sized = spark.range(200).select((F.col("id") % 10).alias("k"), F.lit(20).alias("size"), "id")
+    pairs = fan_out(sized, sized.withColumnRenamed("id", "other"), ["k"], "size", "id")
+    assert pairs.count() == 4000
+    assert pairs.rdd.getNumPartitions() >= 4000 / TASK_ROWS
+
+
+@pytest.mark.parametrize("job", ["panel_backfill"])
+def test_buckets_have_room_for_the_empty_cells_of_entrants(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(buckets, "_MOST_ROWS", 500)
+    out = str(tmp_path / "out")
+    getattr(refresh, job)(spark, indexes_of(tmp_path, CODES[:1]), out)
+    release = Output(spark, out).latest()
+    assert release.count("cells") >= N_CELLS / 2
+    assert release.count("cells") <= 500 * Buckets.of_table(spark, release.path("cells")).count
