@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.labels import is_year, period_label
 from panelsmith.functions.ratios import as_percentage
 from panelsmith.functions.text import finite, has_text, panel_key
-from panelsmith.operators.skew import sharded_join
+from panelsmith.operators.skew import deal_out, sharded_join
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import ANNUAL, CELL, COMPANY_CELL, DOWNLOAD, METRICS, RATIOS, RUN
 
@@ -75,18 +75,23 @@ def keyed_cells(stored_cells: DataFrame) -> DataFrame:
     return keyed.withColumns({"ticker": key, "cell_value": finite(value)})
 
 
-def first_cells(stored_cells: DataFrame) -> DataFrame:
-    """Each key's first cell in file order, even if it is empty, and the key's ``n_cells``."""
-    return keyed_cells(stored_cells).groupBy(*CELL).agg(
+def first_cells(stored_cells: DataFrame, dealt_by: Sequence[str] = CELL) -> DataFrame:
+    """Each key's first cell in file order, even if it is empty, and the key's ``n_cells``.
+
+    Keys rarely repeat, so grouping cells where they are read would only hold a whole split in
+    memory. They are counted and ``dealt_by`` their key, or by the part that the next step needs.
+    """
+    keyed = deal_out(keyed_cells(stored_cells), dealt_by, stored_cells.count())
+    return keyed.groupBy(*CELL).agg(
         F.min_by("cell_value", "cell_id").alias("cell_value"),
         F.min("cell_id").alias("kept_cell_id"),
         F.count("*").alias("n_cells"),
     )
 
 
-def clean_cells(stored_cells: DataFrame) -> DataFrame:
+def clean_cells(stored_cells: DataFrame, dealt_by: Sequence[str] = CELL) -> DataFrame:
     """One stored cell per clean key."""
-    return first_cells(stored_cells).select(*CELL, "cell_value")
+    return first_cells(stored_cells, dealt_by).select(*CELL, "cell_value")
 
 
 def rejected_cells(stored_cells: DataFrame, kept: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.jobs import refresh
+from panelsmith.operators.cells import clean_cells
 from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
 from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
+from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
 from tests.landed import RUN_1, land, listing_page, sheet, symbol_page
 from tests.support import session_conf
@@ -60,3 +62,9 @@ def test_buckets_have_room_for_the_empty_cells_of_entrants(spark, tmp_path, monk
     release = Output(spark, out).latest()
     assert release.count("cells") >= N_CELLS / 2
     assert release.count("cells") <= 500 * Buckets.of_table(spark, release.path("cells")).count
+
+
+def test_stored_cells_are_cleaned_in_tasks_of_a_fixed_size(spark, tmp_path, small_tasks):
+    cells = clean_cells(Landing(spark, indexes_of(tmp_path, CODES)).read("stored_cells"))
+    sizes = [size for _, size in cells.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == N_CELLS and max(sizes) < 2 * TASK_ROWS
