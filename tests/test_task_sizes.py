@@ -12,8 +12,9 @@ from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
+from panelsmith.vocabulary import SHEET_ROW
 from tests.landed import RUN_1, land, listing_page, sheet, symbol_page
-from tests.support import session_conf
+from tests.support import session_conf, shuffled_rows
 
 CODES = [f"{number:06d}" for number in range(40)]
 HISTORY = {str(year): float(year) for year in range(1960, 2020)}
@@ -68,3 +69,9 @@ def test_stored_cells_are_cleaned_in_tasks_of_a_fixed_size(spark, tmp_path, smal
     cells = clean_cells(Landing(spark, indexes_of(tmp_path, CODES)).read("stored_cells"))
     sizes = [size for _, size in cells.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == N_CELLS and max(sizes) < 2 * TASK_ROWS
+
+
+def test_one_shuffle_cleans_cells_and_gathers_their_rows(spark, tmp_path):
+    stored = Landing(spark, indexes_of(tmp_path, CODES)).read("stored_cells")
+    rows = clean_cells(stored, SHEET_ROW).groupBy(*SHEET_ROW).agg(F.collect_list("cell_value"))
+    assert shuffled_rows(rows) == [N_CELLS]
