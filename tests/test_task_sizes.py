@@ -55,7 +55,7 @@ def test_fan_out_has_tasks_for_the_rows_that_it_makes(spark, small_tasks):
     assert pairs.rdd.getNumPartitions() >= 4000 / TASK_ROWS
 
 
-@pytest.mark.parametrize("job", ["panel_backfill", "us_refresh", "kr_refresh"])
+@pytest.mark.parametrize("job", ["panel_backfill", "us_refresh", "kr_refresh", "refresh_resume"])
 def test_buckets_have_room_for_the_empty_cells_of_entrants(spark, tmp_path, monkeypatch, job):
     monkeypatch.setattr(buckets, "_MOST_ROWS", 500)
     out = str(tmp_path / "out")
