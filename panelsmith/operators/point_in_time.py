@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsmith.operators.cells import by_metric, filled
-from panelsmith.operators.skew import sharded_join
+from panelsmith.operators.skew import fan_out, sharded_join
 from panelsmith.vocabulary import COMPANY_CELL, DOWNLOAD, RUN
 
 _KNOWN = ["metric", "freq", "period_label", "cell_value", "value_run_date", "first_run_date"]
@@ -14,7 +14,7 @@ def known_cells(members: DataFrame, fresh: DataFrame) -> DataFrame:
     """Per run and member, each cell's latest value from the downloads up to that run date.
 
     What was known about a ticker on a date is worked out once, however many indexes held it. No
-    window holds more than one ticker's runs or labels.
+    window holds more than one ticker's runs or labels, and tasks are sized by the cells they make.
     """
     versions = Window.partitionBy(*COMPANY_CELL).orderBy("value_run_date")
     values = filled(by_metric(fresh)).withColumnRenamed("run_date", "value_run_date")
@@ -24,13 +24,19 @@ def known_cells(members: DataFrame, fresh: DataFrame) -> DataFrame:
             "replaced_on": F.lead("value_run_date").over(versions),
         }
     )
-    asked = members.groupBy("market", "ticker").agg(F.collect_set("run_date").alias("run_dates"))
+    download = ["market", *DOWNLOAD]
+    demand = members.groupBy(*download).agg(F.count("*").alias("n_indexes"))
+    days = F.collect_list(F.struct("run_date", "n_indexes")).alias("days")
+    asked = demand.groupBy("market", "ticker").agg(days)
     since, until = F.col("value_run_date"), F.col("replaced_on")
-    in_force = F.filter("run_dates", lambda day: (day >= since) & (until.isNull() | (day < until)))
-    known = values.join(asked, ["market", "ticker"]).withColumn("run_date", F.explode(in_force))
+    in_force = F.filter(
+        "days", lambda day: (day.run_date >= since) & (until.isNull() | (day.run_date < until))
+    )
+    known = values.join(asked, ["market", "ticker"]).select("*", F.inline(in_force))
 
-    download = ["market", *DOWNLOAD]
     newest = F.max("period_label").over(Window.partitionBy(*download, "metric", "freq"))
-    known = known.select(*download, *_KNOWN, (F.col("period_label") == newest).alias("is_newest"))
-    held = sharded_join(members, known, download, ["index_id"])
+    is_newest = (F.col("period_label") == newest).alias("is_newest")
+    known = known.select(*download, *_KNOWN, is_newest, "n_indexes")
+    holders = sharded_join(members, demand, download, ["index_id"])
+    held = fan_out(holders, known, download, size="n_indexes", row_key="index_id")
     return held.select(*RUN, "ticker", *_KNOWN, "is_newest")

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from panelsmith.jobs import refresh
 from panelsmith.operators.cells import clean_cells
+from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
+from panelsmith.scratch import materialize
 from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
-from panelsmith.vocabulary import SHEET_ROW
+from panelsmith.vocabulary import RATIOS, SHEET_ROW
 from tests.landed import RUN_1, land, listing_page, sheet, symbol_page
 from tests.support import session_conf, shuffled_rows
 
@@ -75,3 +77,14 @@ def test_one_shuffle_cleans_cells_and_gathers_their_rows(spark, tmp_path):
     stored = Landing(spark, indexes_of(tmp_path, CODES)).read("stored_cells")
     rows = clean_cells(stored, SHEET_ROW).groupBy(*SHEET_ROW).agg(F.collect_list("cell_value"))
     assert shuffled_rows(rows) == [N_CELLS]
+
+
+def test_known_cells_have_tasks_for_all_the_indexes_that_hold_them(spark, small_tasks):
+    download = {"market": F.lit("US"), "ticker": F.col("id").cast("string")}
+    downloads = spark.range(40).withColumns(download | {"run_date": F.lit(RUN_1)}).drop("id")
+    downloads = materialize(downloads)
+    members = downloads.withColumn("index_id", F.explode(F.lit(list(range(20)))))
+    period = {"freq": F.lit("Annual"), "period_label": F.lit("2024")}
+    known = known_cells(members, downloads.withColumns(period | dict.fromkeys(RATIOS, F.lit(1.0))))
+    assert known.count() == 4000
+    assert known.rdd.getNumPartitions() >= 4000 / TASK_ROWS
