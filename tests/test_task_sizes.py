@@ -2,10 +2,12 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.jobs import refresh
+from panelsmith.jobs.panels import panel_corrections
 from panelsmith.operators.cells import clean_cells
 from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
@@ -88,3 +90,9 @@ def test_known_cells_have_tasks_for_all_the_indexes_that_hold_them(spark, small_
     known = known_cells(members, downloads.withColumns(period | dict.fromkeys(RATIOS, F.lit(1.0))))
     assert known.count() == 4000
     assert known.rdd.getNumPartitions() >= 4000 / TASK_ROWS
+
+
+def test_corrections_are_applied_in_tasks_of_a_fixed_size(spark, tmp_path, small_tasks):
+    panel_corrections(spark, indexes_of(tmp_path, CODES), str(tmp_path / "out"))
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/cells/*.parquet")]
+    assert sum(sizes) == N_CELLS and max(sizes) < 2 * TASK_ROWS
