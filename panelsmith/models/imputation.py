@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.labels import period_number
 from panelsmith.operators.cells import consensus_cells, filled
+from panelsmith.operators.skew import deal_out
 from panelsmith.scratch import materialize
 from panelsmith.vocabulary import CELL, COMPANY_CELL, MARKET_COLUMN
 
@@ -35,8 +36,9 @@ def completed_panels(panels: DataFrame) -> DataFrame:
     ``method`` is ``observed``, one of the methods above, or null where nothing is known; a cell
     under a label that is no year or quarter can only be filled from another index.
     """
+    by_company = deal_out(panels, COMPANY_CELL, panels.count())
     company_cells = materialize(
-        consensus_cells(panels, keep_empty=True).select(*COMPANY_CELL, "cell_value")
+        consensus_cells(by_company, keep_empty=True).select(*COMPANY_CELL, "cell_value")
     )
     borrowed = filled(company_cells).withColumn("method", F.lit("other_index"))
     candidates = candidate_estimates(company_cells)
@@ -57,10 +59,11 @@ def candidate_estimates(company_cells: DataFrame) -> DataFrame:
     # A company has five cells per calendar period; one shuffle serves all the windows below.
     cells = cells.repartition(*_COMPANY).withColumn("companion", _companion())
     proportion = F.try_divide("cell_value", "companion")
-    estimates = cells.withColumns(
+    sides = _neighbours("proportion", proportion) | _neighbours("own", F.col("cell_value"))
+    estimates = cells.withColumns(sides).withColumns(
         {
-            "related_ratios": F.col("companion") * _from_neighbours(proportion),
-            "own_history": _from_neighbours(F.col("cell_value")),
+            "related_ratios": F.col("companion") * _from_neighbours("proportion"),
+            "own_history": _from_neighbours("own"),
         }
     )
     medians = filled(company_cells).groupBy(*MARKET_COLUMN).agg(
@@ -102,12 +105,19 @@ def _companion() -> Column:
     )
 
 
-def _from_neighbours(value: Column) -> Column:
-    """A value between the series' nearest known ones on both sides, or the nearest on one side."""
+def _neighbours(name: str, value: Column) -> dict[str, Column]:
+    """The series' nearest known values, as columns: Spark computes a window anew for each use."""
     series = Window.partitionBy(*_COMPANY, "metric")
     known = F.when(value.isNotNull(), F.struct("period", value.alias("value")))
-    before = F.last(known, ignorenulls=True).over(series.orderBy(F.asc("period")))
-    after = F.last(known, ignorenulls=True).over(series.orderBy(F.desc("period")))
+    return {
+        f"{name}_before": F.last(known, ignorenulls=True).over(series.orderBy(F.asc("period"))),
+        f"{name}_after": F.last(known, ignorenulls=True).over(series.orderBy(F.desc("period"))),
+    }
+
+
+def _from_neighbours(name: str) -> Column:
+    """A value between the ``_neighbours`` on both sides, or the nearest on one side."""
+    before, after = F.col(f"{name}_before"), F.col(f"{name}_after")
     progress = F.try_divide(F.col("period") - before["period"], after["period"] - before["period"])
     between = before["value"] + progress * (after["value"] - before["value"])
     return F.coalesce(between, before["value"], after["value"])

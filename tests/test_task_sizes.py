@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.jobs import refresh
 from panelsmith.jobs.panels import panel_corrections
+from panelsmith.models.imputation import candidate_estimates
 from panelsmith.operators.cells import clean_cells
 from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
@@ -18,7 +19,7 @@ from panelsmith.sources.landing import Landing
 from panelsmith.sources.releases import Output
 from panelsmith.vocabulary import RATIOS, SHEET_ROW
 from tests.landed import RUN_1, land, listing_page, sheet, symbol_page
-from tests.support import session_conf, shuffled_rows
+from tests.support import executed_plan, session_conf, shuffled_rows
 
 CODES = [f"{number:06d}" for number in range(40)]
 HISTORY = {str(year): float(year) for year in range(1960, 2020)}
@@ -96,3 +97,10 @@ def test_corrections_are_applied_in_tasks_of_a_fixed_size(spark, tmp_path, small
     panel_corrections(spark, indexes_of(tmp_path, CODES), str(tmp_path / "out"))
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/cells/*.parquet")]
     assert sum(sizes) == N_CELLS and max(sizes) < 2 * TASK_ROWS
+
+
+def test_each_neighbour_of_a_gap_is_looked_up_once(spark, tmp_path):
+    data = land(tmp_path, stored_cells=sheet(1, {"A": {"2022": 1, "2023": None, "2024": 3}}))
+    estimates = candidate_estimates(Landing(spark, data).read("stored_cells"))
+    assert executed_plan(estimates).count("last(") == 4
+    assert [row.own_history for row in estimates.collect()] == [2]
