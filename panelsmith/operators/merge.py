@@ -11,10 +11,27 @@ from pyspark.sql import functions as F
 from panelsmith.functions.ratios import relative_change
 from panelsmith.operators.cells import by_metric, filled, keyed_cells
 from panelsmith.operators.frames import stack
-from panelsmith.operators.skew import KeyCounts, fan_out, look_up, salted_join, sharded_join
+from panelsmith.operators.skew import (
+    KeyCounts,
+    deal_out,
+    fan_out,
+    look_up,
+    salted_join,
+    sharded_join,
+)
 from panelsmith.operators.universe import Universe
 from panelsmith.scratch import materialize, materialize_with_total
-from panelsmith.vocabulary import CELL, COLUMN, COMPANY_CELL, DOWNLOAD, INDEX, RATIOS, RUN, SHEET
+from panelsmith.vocabulary import (
+    CELL,
+    COLUMN,
+    COMPANY_CELL,
+    DOWNLOAD,
+    INDEX,
+    RATIOS,
+    RUN,
+    SHEET,
+    SHEET_ROW,
+)
 
 RESTATEMENT_THRESHOLD = 0.05
 
@@ -54,13 +71,14 @@ def align_run(stored_cells: DataFrame, universe: Universe, fresh: DataFrame) ->
     """Line up stored cells with one run per index: a row per cell that is stored or on the grid."""
     offered = materialize(offered_rows(universe.members(), fresh, universe.demand))
     labels = sheet_labels(stored_cells, offered)
-    grid, _ = member_grid(universe.usable().runs, universe.members("n_members"), labels)
+    grid, n_cells = member_grid(universe.usable().runs, universe.members("n_members"), labels)
     sides = [
         keyed_cells(stored_cells).select(*CELL, "cell_value", "cell_id"),
         filled(by_metric(offered)).select(*CELL, "cell_value", "run_date"),
         grid.select(*CELL, "n_members"),
     ]
-    return stack(sides).groupBy(*CELL).agg(
+    dealt = deal_out(stack(sides), SHEET_ROW, max(n_cells, stored_cells.count()))
+    return dealt.groupBy(*CELL).agg(
         (F.count("n_members") > 0).alias("is_member"),
         (F.count("cell_id") > 0).alias("is_stored"),
         F.min_by("cell_value", "cell_id").alias("stored_value"),

@@ -12,6 +12,7 @@ from panelsmith.models.imputation import candidate_estimates
 from panelsmith.operators.cells import clean_cells
 from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
+from panelsmith.plans.workings import merge_workings
 from panelsmith.scratch import materialize
 from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
@@ -104,3 +105,9 @@ def test_each_neighbour_of_a_gap_is_looked_up_once(spark, tmp_path):
     estimates = candidate_estimates(Landing(spark, data).read("stored_cells"))
     assert executed_plan(estimates).count("last(") == 4
     assert [row.own_history for row in estimates.collect()] == [2]
+
+
+def test_cells_are_merged_in_tasks_that_the_grid_calls_for(spark, tmp_path, small_tasks):
+    merged = merge_workings(spark, indexes_of(tmp_path, CODES[:1]))
+    assert merged.count() == N_CELLS
+    assert merged.rdd.getNumPartitions() >= N_CELLS / TASK_ROWS
