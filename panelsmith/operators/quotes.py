@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelsmith.functions.dates import known_from
 from panelsmith.operators.feeds import BAR, COUNT
 from panelsmith.operators.frames import stack
+from panelsmith.operators.skew import deal_out, narrowed_to
 
 QUOTE_SCHEMA = (
     "ticker string, quote_date date, next_date date, "
@@ -57,9 +58,13 @@ def changed_rows(index: DataFrame, days: DataFrame) -> DataFrame:
     Only the tickers with new observations are looked at, each from the row before its earliest new
     day on. A late or corrected observation changes all the later rows that carry it.
     """
-    held = index.join(first_days(days), "ticker").where(reaches(F.col("start")))
-    former = {f"old_{name}": F.col(name) for name in ("next_date", *_KINDS)}
-    both = stack([held.withColumns(former), days]).repartition("ticker")
+    is_held, start = F.col("is_held").isNotNull(), F.col("start")
+    held = narrowed_to(index, days.select("ticker").distinct()).withColumn("is_held", F.lit(True))
+    # One shuffle serves the join too, and the former values are copied only after it.
+    dealt = deal_out(stack([held, days]), ["ticker"], index.count() + days.count())
+    dated = dealt.join(first_days(days), "ticker", "left")
+    former = {f"old_{name}": F.when(is_held, F.col(name)) for name in ("next_date", *_KINDS)}
+    both = dated.where(~is_held | (start.isNotNull() & reaches(start))).withColumns(former)
     rows = both.groupBy("ticker", "quote_date").agg(
         F.min("old_next_date").alias("old_next_date"),
         F.min("start").alias("start"),

@@ -15,6 +15,7 @@ from panelsmith import files
 from panelsmith.operators import feeds, quotes
 from panelsmith.operators.bloom import KeyFilter
 from panelsmith.operators.frames import stack
+from panelsmith.operators.skew import deal_out
 from panelsmith.scratch import materialized, new_output_path
 from panelsmith.settings import Settings
 from panelsmith.sources.landing import Landing
@@ -45,7 +46,10 @@ class QuoteIndex:
 
     def rows(self) -> DataFrame:
         """One row per ticker and day on which something became known."""
-        return quotes.plain_rows(_QUOTES.read(self.spark, self.root))
+        # A ticker's rows repeat much of each other, so they compress well if shuffled together.
+        versions = _QUOTES.versions(self.spark, self.root)
+        by_ticker = deal_out(versions, ["ticker"], versions.count())
+        return quotes.plain_rows(quotes.best_known(by_ticker))
 
     def advance(
         self, landing: Landing, settings: Settings, files_per_release: int = FILES_PER_RELEASE

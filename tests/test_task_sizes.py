@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelsmith.jobs import refresh
 from panelsmith.jobs.panels import panel_corrections
 from panelsmith.models.imputation import candidate_estimates
+from panelsmith.operators import quotes
 from panelsmith.operators.cells import clean_cells
 from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
@@ -111,3 +112,13 @@ def test_cells_are_merged_in_tasks_that_the_grid_calls_for(spark, tmp_path, smal
     merged = merge_workings(spark, indexes_of(tmp_path, CODES[:1]))
     assert merged.count() == N_CELLS
     assert merged.rdd.getNumPartitions() >= N_CELLS / TASK_ROWS
+
+
+def test_stored_quotes_are_shuffled_once_for_a_delivery(spark):
+    rows = [(f"T{number % 4}", RUN_1, None, None, None) for number in range(100)]
+    index = spark.createDataFrame(rows, quotes.QUOTE_SCHEMA)
+    days = spark.createDataFrame(rows[:4], quotes.QUOTE_SCHEMA).drop("next_date")
+    days = days.withColumn("quote_date", F.date_add("quote_date", 1))
+    with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = shuffled_rows(quotes.changed_rows(index, days))
+    assert [count for count in counts if count >= len(rows)] == [len(rows) + 4]
