@@ -18,7 +18,7 @@ from panelsmith.scratch import materialize
 from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import Landing
-from panelsmith.sources.releases import Output
+from panelsmith.sources.releases import Output, Release
 from panelsmith.vocabulary import RATIOS, SHEET_ROW
 from tests.landed import RUN_1, land, listing_page, sheet, symbol_page
 from tests.support import executed_plan, session_conf, shuffled_rows
@@ -122,3 +122,23 @@ def test_stored_quotes_are_shuffled_once_for_a_delivery(spark):
     with session_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         counts = shuffled_rows(quotes.changed_rows(index, days))
     assert [count for count in counts if count >= len(rows)] == [len(rows) + 4]
+
+
+@pytest.fixture
+def tables(monkeypatch):
+    """The rows that were last written under each table name."""
+    written, write = {}, Release.write
+
+    def noting(release, name, rows, *arguments, **totals):
+        written[name] = rows
+        return write(release, name, rows, *arguments, **totals)
+
+    monkeypatch.setattr(Release, "write", noting)
+    return written
+
+
+def test_cells_are_looked_up_among_the_rows_of_their_own_bucket(spark, tmp_path, tables):
+    assert refresh.us_refresh(spark, indexes_of(tmp_path, CODES)).count() == N_CELLS / 2
+    steps = executed_plan(tables["cells"]).splitlines()
+    (join,) = [step for step in steps if "Join" in step and "_ticker" in step]
+    assert "ShuffledHashJoin" in join
