@@ -20,7 +20,7 @@ from panelsmith.operators.skew import salted_join
 from panelsmith.scratch import materialize
 from panelsmith.sources.landing import empty_table
 from panelsmith.sources.releases import Output, Release, read_parts
-from panelsmith.vocabulary import CELL_SCHEMA, INDEX, SHEET, SHEET_SCHEMA
+from panelsmith.vocabulary import CELL_SCHEMA, INDEX, ROW, SHEET, SHEET_SCHEMA
 
 SHEETS_POINTER = "CURRENT_SHEETS"
 
@@ -103,7 +103,8 @@ class SourcedOutput(Output):
         number, no_cells = F.lit(release.number), empty_table(self.spark, CELL_SCHEMA)
         changed = self.changed_sheets(stored_cells).withColumn("release", number)
         if not self.releases():
-            whole = clean_cells(stored_cells).withColumn("release", number)
+            # With rows spread over all files, every task that lists them would hold them all.
+            whole = clean_cells(stored_cells, ROW).withColumn("release", number)
             source, _ = release.write_all(source=whole, source_versions=changed)
             return Intake(source.drop("release"), release.count("source"))
 

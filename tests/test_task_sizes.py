@@ -142,3 +142,14 @@ def test_cells_are_looked_up_among_the_rows_of_their_own_bucket(spark, tmp_path,
     steps = executed_plan(tables["cells"]).splitlines()
     (join,) = [step for step in steps if "Join" in step and "_ticker" in step]
     assert "ShuffledHashJoin" in join
+
+
+def rows_per_source_file(release: Release) -> list[int]:
+    parts = map(pq.read_table, Path(release.path("source")).glob("*.parquet"))
+    return [len(part.group_by(["index_id", "ticker"]).aggregate([])) for part in parts]
+
+
+def test_each_stored_row_is_copied_to_one_file(spark, tmp_path):
+    output = Output(spark, str(tmp_path / "out"))
+    refresh.kr_refresh(spark, indexes_of(tmp_path, CODES), output.root)
+    assert sum(rows_per_source_file(output.latest())) == 2 * len(CODES)
