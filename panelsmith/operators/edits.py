@@ -13,7 +13,7 @@ from panelsmith.functions.digests import content_digest
 from panelsmith.operators.bloom import KeyFilter
 from panelsmith.operators.cells import clean_cells, filled
 from panelsmith.operators.skew import salted_join
-from panelsmith.vocabulary import CELL, SHEET
+from panelsmith.vocabulary import CELL, ROW, SHEET
 
 EDIT_VALUES = ["stored_value", "published_value", "edited_value"]
 
@@ -28,7 +28,7 @@ def cells_of_sheets(stored_cells: DataFrame, sheets: DataFrame) -> DataFrame:
     """The clean cells of some sheets. Hardly any cell of another sheet leaves its scan."""
     likely = KeyFilter(sheets.select(*SHEET)).thin(stored_cells)
     any_cell = F.struct("cell_id", "ticker")
-    return clean_cells(salted_join(likely, sheets, SHEET, any_cell, "left_semi"))
+    return clean_cells(salted_join(likely, sheets, SHEET, any_cell, "left_semi"), ROW)
 
 
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:

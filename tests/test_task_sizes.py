@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from panelsmith.jobs import refresh
 from panelsmith.jobs.panels import panel_corrections
 from panelsmith.models.imputation import candidate_estimates
-from panelsmith.operators import quotes
+from panelsmith.operators import edits, quotes
 from panelsmith.operators.cells import clean_cells
 from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
@@ -153,3 +153,11 @@ def test_each_stored_row_is_copied_to_one_file(spark, tmp_path):
     output = Output(spark, str(tmp_path / "out"))
     refresh.kr_refresh(spark, indexes_of(tmp_path, CODES), output.root)
     assert sum(rows_per_source_file(output.latest())) == 2 * len(CODES)
+
+
+def test_each_row_of_a_changed_sheet_goes_to_one_task(spark, tmp_path, small_tasks):
+    stored = Landing(spark, indexes_of(tmp_path, CODES)).read("stored_cells")
+    changed = edits.sheet_versions(stored).where("market = 'KR'")
+    cells = edits.cells_of_sheets(stored, changed).withColumn("task", F.spark_partition_id())
+    assert cells.count() == N_CELLS / 2
+    assert len({(cell.ticker, cell.task) for cell in cells.collect()}) == len(CODES)
