@@ -18,6 +18,7 @@ from panelsmith.scratch import materialize
 from panelsmith.sources import buckets
 from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import Landing
+from panelsmith.sources.panel_store import PanelStore
 from panelsmith.sources.releases import Output, Release
 from panelsmith.vocabulary import RATIOS, SHEET_ROW
 from tests.landed import RUN_1, land, listing_page, sheet, symbol_page
@@ -161,3 +162,11 @@ def test_each_row_of_a_changed_sheet_goes_to_one_task(spark, tmp_path, small_tas
     cells = edits.cells_of_sheets(stored, changed).withColumn("task", F.spark_partition_id())
     assert cells.count() == N_CELLS / 2
     assert len({(cell.ticker, cell.task) for cell in cells.collect()}) == len(CODES)
+
+
+def test_cells_of_several_waves_meet_the_ledger_once(spark, tmp_path):
+    store = PanelStore(spark, str(tmp_path / "out"))
+    refresh.refresh_resume(spark, indexes_of(tmp_path, CODES), store.root)
+    cells = store.refreshed_cells()
+    assert cells.count() == N_CELLS
+    assert cells._jdf.queryExecution().analyzed().toString().count("Join LeftSemi") == 1
