@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelsmith.jobs import refresh
-from panelsmith.jobs.panels import panel_corrections
+from panelsmith.jobs.panels import panel_corrections, panel_wide_export
 from panelsmith.models.imputation import candidate_estimates
 from panelsmith.operators import edits, quotes
 from panelsmith.operators.cells import clean_cells
+from panelsmith.operators.matrices import Headers, sheet_rows
 from panelsmith.operators.point_in_time import known_cells
 from panelsmith.operators.skew import TASK_ROWS_SETTING, fan_out
 from panelsmith.plans.workings import merge_workings
@@ -20,6 +21,7 @@ from panelsmith.sources.buckets import Buckets
 from panelsmith.sources.landing import Landing
 from panelsmith.sources.panel_store import PanelStore
 from panelsmith.sources.releases import Output, Release
+from panelsmith.sources.sheet_store import SheetStore
 from panelsmith.vocabulary import RATIOS, SHEET_ROW
 from tests.landed import RUN_1, land, listing_page, sheet, symbol_page
 from tests.support import executed_plan, session_conf, shuffled_rows
@@ -170,3 +172,24 @@ def test_cells_of_several_waves_meet_the_ledger_once(spark, tmp_path):
     cells = store.refreshed_cells()
     assert cells.count() == N_CELLS
     assert cells._jdf.queryExecution().analyzed().toString().count("Join LeftSemi") == 1
+
+
+def test_small_sheets_are_laid_out_where_they_are_cleaned(spark, tmp_path, monkeypatch):
+    laid_out, save = [], SheetStore.save
+
+    def noting(store, release, rows, changed_only):
+        laid_out.append(rows)
+        return save(store, release, rows, changed_only)
+
+    monkeypatch.setattr(SheetStore, "save", noting)
+    assert panel_wide_export(spark, indexes_of(tmp_path, CODES)).count() == 2 * len(CODES)
+    assert sorted(shuffled_rows(*laid_out)) == [2, N_CELLS]
+
+
+def test_a_large_sheet_is_laid_out_by_many_tasks(spark, tmp_path, small_tasks, tiny_slices):
+    stored = Landing(spark, indexes_of(tmp_path, CODES)).read("stored_cells")
+    headers = Headers.of(stored)
+    cells = clean_cells(stored, headers.task_keys(), headers.n_cells)
+    assert max(n for _, n in cells.groupBy(F.spark_partition_id()).count().collect()) < N_CELLS / 4
+    rows = sheet_rows(cells, headers).select("period_labels", "cell_values").collect()
+    assert rows == [(list(HISTORY), list(HISTORY.values()))] * 2 * len(CODES)
