@@ -193,3 +193,15 @@ def test_a_large_sheet_is_laid_out_by_many_tasks(spark, tmp_path, small_tasks, t
     assert max(n for _, n in cells.groupBy(F.spark_partition_id()).count().collect()) < N_CELLS / 4
     rows = sheet_rows(cells, headers).select("period_labels", "cell_values").collect()
     assert rows == [(list(HISTORY), list(HISTORY.values()))] * 2 * len(CODES)
+
+
+def test_no_task_holds_a_whole_list_of_corrections(spark, tmp_path, small_tasks, tables):
+    data, out = indexes_of(tmp_path, CODES[:1]), str(tmp_path / "out")
+    targets = [("US", 1, "EPS", "Annual", code, year) for code in CODES for year in HISTORY]
+    listed = [(n, *target, 0.5, "approved", "restated") for n, target in enumerate(targets)]
+    land(tmp_path, cell_corrections=listed)
+    for stored_path in (None, out):
+        corrected = panel_corrections(spark, data, out, stored_path)
+        assert corrected.where("cell_value = 0.5").count() == len(HISTORY)
+        assert "Broadcast" not in executed_plan(tables["cells"])
+        assert tables["cells"].rdd.getNumPartitions() >= len(listed) / TASK_ROWS
