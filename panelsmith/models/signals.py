ratio_predictive_power: shuffle signals and KR closes once, not twice

Symptom: The report shuffled about seven times as many bytes as it read.
Evidence: At 0.10 GB it wrote and read 716 MB of shuffle: 113 MB to move each signal with its ticker's whole history, 184 MB to move a row per signal and month again, and 112 MB to group KR closes first by download and then by ticker.
Fix: Signals keep only their own months, are dealt once by index and year, and become monthly rows in the task that ranks them; a large index is still dealt by metric and month. KR closes of all downloads merge in one aggregation. The only new broadcast is the list of large indexes, at most hotKeys rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2443 -> 1901 s, shuffle 8.54 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.19 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 1246 -> 671 MB; at 6 GB of input CPU 11304 -> 8895 s, shuffle 55.03 -> 30.18 GB, spill 3.60 -> 4.83 GB, read 7.38 -> 7.12 GB, longest task 103 -> 53 s, peak JVM execution memory of a task 1683 -> 1778 MB; with hot keys, at 1 GB of input CPU 2180 -> 2348 s, shuffle 8.67 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.24 GB, longest task 22 -> 34 s, peak JVM execution memory of a task 1244 -> 705 MB.

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.labels import is_year
 from panelsmith.operators.cells import filled
-from panelsmith.operators.skew import deal_out, in_order, sharded_join
+from panelsmith.operators.skew import deal_out, hot_keys, in_order, sharded_join, slice_rows
 from panelsmith.operators.splits import shares_per_share
-from panelsmith.scratch import materialize
+from panelsmith.scratch import materialize_with_total
 from panelsmith.vocabulary import INDEX
 
 FEWEST_COMPANIES = 3
@@ -67,10 +67,15 @@ def rank_correlations(spans: DataFrame, growth: DataFrame) -> DataFrame:
     the middle, so ties need no further step and the sums are of whole numbers.
     """
     held = sharded_join(spans, growth, ["market", "ticker"], ["index_id", "metric"])
-    known = F.inline(F.filter("months", lambda month: _is_known(month["month_end"])))
-    pairs = deal_out(held, [*INDEX, "ticker"]).select(*INDEX, "metric", "ticker", "signal", known)
+    known = F.filter("months", lambda month: _is_known(month["month_end"])).alias("months")
+    signals, n_pairs = materialize_with_total(
+        held.select(*INDEX, "metric", "ticker", "signal", known), F.sum(F.size("months"))
+    )
+    # A signal becomes a row for each of its months only in the task that ranks them.
+    dealt = deal_out(_in_parts(signals, _large_indexes(spans, n_pairs)), [*INDEX, "part"], n_pairs)
     ranked = (
-        in_order(materialize(pairs), _MONTH, ["signal"], row_key=["ticker"])
+        in_order(_by_month(signals), _MONTH, ["signal"], row_key=["ticker"])
+        .dealt_as(_by_month(dealt), "part")
         .rank("signal_up")
         .reordered(["signal"], descending=True)
         .rank("signal_down")
@@ -78,15 +83,43 @@ def rank_correlations(spans: DataFrame, growth: DataFrame) -> DataFrame:
         .rank("growth_up")
         .reordered(["growth"], descending=True)
         .rank("growth_down")
-        .rows()
     )
     x, y = (F.expr(f"double({name}_up - {name}_down)") for name in ("signal", "growth"))
     correlation = F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y)))
-    months = ranked.groupBy(*_MONTH).agg(
+    months = ranked.rows().groupBy(*ranked.groups).agg(
         F.count("*").alias("n_companies"),
         F.when(F.abs(correlation) < _NOISE, 0.0).otherwise(correlation).alias("rank_correlation"),
     )
-    return months.where(F.col("n_companies") >= FEWEST_COMPANIES)
+    return months.where(F.col("n_companies") >= FEWEST_COMPANIES).drop("part")
+
+
+def _large_indexes(spans: DataFrame, n_pairs: int) -> DataFrame:
+    """The indexes of which a year is more than a task's share of the pairs; a bounded number."""
+    spark = spans.sparkSession
+    share = min(slice_rows(spark), n_pairs // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # Each ticker and metric has one span without an end, and at most one signal in any month.
+    sizes = spans.where(F.col("replaced_from").isNull()).groupBy(*INDEX).count()
+    large = sizes.where(12 * F.col("count") > share).orderBy(F.desc("count"), *INDEX)
+    return large.limit(hot_keys(spark)).select(*INDEX, F.lit(True).alias("is_large"))
+
+
+def _in_parts(signals: DataFrame, large: DataFrame) -> DataFrame:
+    """Cut each signal's ``months`` by ``part``: a year, or one metric's month in a large index."""
+
+    def part_of(month: Column) -> Column:
+        end = month["month_end"]
+        return F.when(F.col("is_large"), F.hash("metric", end)).otherwise(F.year(end))
+
+    return (
+        signals.join(F.broadcast(large), INDEX, "left")
+        .withColumn("part", F.explode(F.array_distinct(F.transform("months", part_of))))
+        .withColumn("months", F.filter("months", lambda month: part_of(month) == F.col("part")))
+        .drop("is_large")
+    )
+
+
+def _by_month(signals: DataFrame) -> DataFrame:
+    return signals.select("*", F.inline("months")).drop("months")
 
 
 def _is_known(month_end: Column) -> Column:

@@ -34,17 +34,22 @@ def chart_records(chart_pages: DataFrame) -> DataFrame:
     )
 
 
-def daily_closes(chart_pages: DataFrame) -> DataFrame:
-    """One close per download and day, from the day's last valid record."""
-    last_valid = F.max_by("close_px", F.when(is_valid_record(), F.col("position")))
-    days = chart_records(chart_pages).groupBy(*DOWNLOAD, "trade_date")
+def daily_closes(chart_pages: DataFrame, across_downloads: bool = False) -> DataFrame:
+    """One close per download and day, from the day's last valid record.
+
+    ``across_downloads``, a ticker's downloads count as one, in the order of their run dates.
+    """
+    keys, recency = DOWNLOAD, F.col("position")
+    if across_downloads:
+        keys, recency = ["ticker"], F.unix_date("run_date").cast("bigint") * 2**32 + recency
+    last_valid = F.max_by("close_px", F.when(is_valid_record(), recency))
+    days = chart_records(chart_pages).groupBy(*keys, "trade_date")
     return days.agg(last_valid.alias("close_px")).where(F.col("close_px").isNotNull())
 
 
 def close_history(chart_pages: DataFrame) -> DataFrame:
     """One close per ticker and day, from the latest download that has one."""
-    days = daily_closes(chart_pages).groupBy("ticker", "trade_date")
-    return days.agg(F.max_by("close_px", "run_date").alias("close_px"))
+    return daily_closes(chart_pages, across_downloads=True)
 
 
 def month_end_closes(chart_pages: DataFrame) -> DataFrame:

@@ -90,6 +90,13 @@ class OrderedGroups:
         """The same groups in another order."""
         return replace(self, order=order, descending=descending)
 
+    def dealt_as(self, dealt: DataFrame, key: str) -> "OrderedGroups":
+        """Go on with the same rows, already ``dealt`` to tasks, unless groups had to be sliced.
+
+        They are dealt by some of the group columns and a ``key`` that is the same within a group.
+        """
+        return replace(self, frame=dealt, groups=[*self.groups, key])
+
     def rows(self) -> DataFrame:
         """The rows with the added columns."""
         return self.frame
@@ -137,6 +144,9 @@ class _SlicedGroups(OrderedGroups):
         sliced = _slice(self.rows(), self.groups, order, self.row_key, self.rows_per_slice)
         return replace(self, frame=materialize(sliced), order=order, descending=descending)
 
+    def dealt_as(self, dealt: DataFrame, key: str) -> OrderedGroups:
+        return self
+
     def rows(self) -> DataFrame:
         return self.frame.drop("_slice", "_salt")
 

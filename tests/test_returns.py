@@ -4,13 +4,18 @@ import math
 
 import numpy as np
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from panelsmith.jobs.models import us_factor_exposures
 from panelsmith.models.factors import FACTORS
 from panelsmith.models.regression import least_squares
+from panelsmith.operators.charts import close_history
+from panelsmith.operators.skew import SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from panelsmith.plans.panels import ratio_predictive_power
-from tests.landed import action, bar, day, land, sheet
-from tests.support import SqlModel, assert_rows, rows_of
+from panelsmith.sources.landing import Landing
+from tests.landed import RUN_1, RUN_2, action, bar, chart_page, day, land, sheet
+from tests.support import SqlModel, assert_rows, rows_of, session_conf, shuffled_rows
 
 
 def assert_best_fit(regressors: np.ndarray, target: np.ndarray, coefficients: list[float]) -> None:
@@ -75,3 +80,59 @@ def test_ratios_rank_returns_only_once_they_are_recorded(spark, tmp_path):
             (day("2024-03-31"), 3, None),
         ],
     )
+
+
+@pytest.fixture
+def two_years(tmp_path) -> str:
+    """Six companies with two ratios and 23 returns each, among repeated and keyless rows."""
+    chance, tickers = np.random.default_rng(1), [*"ABCDEF", None]
+    cells = [
+        cell
+        for metric in ("EPS", "ROE")
+        for cell in sheet(1, {t: {"2021": float(chance.integers(4))} for t in tickers}, metric)
+    ]
+    bars = [
+        bar(ticker, f"{year}-{month:02d}-20", float(chance.integers(1, 5)))
+        for ticker in tickers
+        for year in (2023, 2024)
+        for month in range(1, 13)
+    ]
+    dates = [(cell[0], day("2022-03-01")) for cell in cells]
+    return land(tmp_path, stored_cells=2 * cells, cell_dates=2 * dates, price_bars=2 * bars)
+
+
+def test_a_signal_is_shuffled_once_a_year_and_not_once_a_month(spark, two_years):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+        correlations = ratio_predictive_power(spark, two_years)
+    assert max(shuffled_rows(correlations)) == 6 * 2 * 2
+    assert rows_of(correlations, "n_companies") == [(6,)] * 2 * 23
+
+
+@pytest.mark.parametrize("slice_rows", ["100", "2"])
+def test_a_large_index_is_spread_and_ranked_the_same(spark, two_years, slice_rows):
+    with session_conf(spark, {"spark.sql.shuffle.partitions": "1"}):
+        expected = rows_of(ratio_predictive_power(spark, two_years))
+    small_tasks = {SLICE_ROWS_SETTING: slice_rows, TASK_ROWS_SETTING: "20"}
+    with session_conf(spark, small_tasks | {"spark.sql.adaptive.enabled": "false"}):
+        correlations = ratio_predictive_power(spark, two_years)
+        found = rows_of(correlations.withColumn("task", F.spark_partition_id()))
+    assert [row[:-1] for row in found] == expected
+    assert len({row[-1] for row in found}) > 2
+
+
+def test_kr_closes_of_all_downloads_are_merged_in_one_shuffle(spark, tmp_path):
+    def page(ticker, run, *closes):
+        return chart_page(ticker, run, *[f"2024010{d}|1|1|1|{close}|1" for d, close in closes])
+
+    pages = [
+        page("A", RUN_1, (1, 10), (2, 20), (3, 30), (1, 11)),
+        page("A", RUN_2, (3, 31), (3, 32), (3, "x"), (2, "x"), (4, "x")),
+        page("A", None, (1, 99)),
+        page(None, RUN_1, (1, 5)),
+        page("B", RUN_1),
+    ]
+    landing = Landing(spark, land(tmp_path, chart_pages=2 * pages))
+    closes = close_history(landing.read("chart_pages"))
+    expected = [("A", 1, 11), ("A", 2, 20), ("A", 3, 32), (None, 1, 5)]
+    assert_rows(closes, [(ticker, day(f"2024-01-0{d}"), close) for ticker, d, close in expected])
+    assert len(shuffled_rows(closes)) == 1
