@@ -6,6 +6,7 @@ closer, or replace a bar or count by a later one. Versions of a row therefore me
 maximum, in any order and any number of times.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,28 @@ QUOTE_SCHEMA = (
 _KINDS = {"bar": BAR, "count": COUNT}
 
 
+@dataclass(frozen=True)
+class News:
+    """Some ``observed_days``, with what would otherwise take further passes over them.
+
+    Attributes:
+        starts: their ``first_days``.
+        n_tickers: the number of starts.
+        n_rows: at least the number of days and of index rows that they are to be merged with.
+    """
+
+    days: DataFrame
+    starts: DataFrame
+    n_tickers: int
+    n_rows: int
+
+    @classmethod
+    def counted(cls, index: DataFrame, days: DataFrame) -> "News":
+        """The news for an index, from days about which nothing is known yet."""
+        starts = first_days(days)
+        return cls(days, starts, starts.count(), index.count() + days.count())
+
+
 def best_known(versions: DataFrame) -> DataFrame:
     """One row per ticker and day from any number of its versions."""
     latest = [F.max(kind).alias(kind) for kind in _KINDS]
@@ -43,8 +66,9 @@ def observed_days(bars: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def first_days(days: DataFrame) -> DataFrame:
-    """The ``start`` of each ticker's ``observed_days``."""
-    return days.groupBy("ticker").agg(F.min("quote_date").alias("start"))
+    """The ``start`` of each ticker's ``observed_days``, and their number, ``n_days``."""
+    start, n_days = F.min("quote_date").alias("start"), F.count("*").alias("n_days")
+    return days.groupBy("ticker").agg(start, n_days)
 
 
 def reaches(day: Column | date) -> Column:
@@ -52,17 +76,19 @@ def reaches(day: Column | date) -> Column:
     return F.col("next_date").isNull() | (F.col("next_date") >= day)
 
 
-def changed_rows(index: DataFrame, days: DataFrame) -> DataFrame:
+def changed_rows(index: DataFrame, days: DataFrame | News) -> DataFrame:
     """The rows of an index that some ``observed_days`` add or change.
 
     Only the tickers with new observations are looked at, each from the row before its earliest new
     day on. A late or corrected observation changes all the later rows that carry it.
     """
+    news = days if isinstance(days, News) else News.counted(index, days)
     is_held, start = F.col("is_held").isNotNull(), F.col("start")
-    held = narrowed_to(index, days.select("ticker").distinct()).withColumn("is_held", F.lit(True))
+    held = narrowed_to(index, news.starts.select("ticker"), news.n_tickers)
+    held = held.withColumn("is_held", F.lit(True))
     # One shuffle serves the join too, and the former values are copied only after it.
-    dealt = deal_out(stack([held, days]), ["ticker"], index.count() + days.count())
-    dated = dealt.join(first_days(days), "ticker", "left")
+    dealt = deal_out(stack([held, news.days]), ["ticker"], news.n_rows)
+    dated = dealt.join(news.starts, "ticker", "left")
     former = {f"old_{name}": F.when(is_held, F.col(name)) for name in ("next_date", *_KINDS)}
     both = dated.where(~is_held | (start.isNotNull() & reaches(start))).withColumns(former)
     rows = both.groupBy("ticker", "quote_date").agg(

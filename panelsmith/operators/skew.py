@@ -331,13 +331,13 @@ def look_up(
     return rows.join(hot, keys).unionByName(cold)
 
 
-def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def narrowed_to(rows: DataFrame, keys: DataFrame, n_keys: int | None = None) -> DataFrame:
     """The rows with one of the keys if those are few enough to broadcast, else all rows.
 
     For sparing work on rows that a later step ignores anyway. With many keys that is not worth a
-    shuffle of the raw rows.
+    shuffle of the raw rows. ``n_keys``, if known, spares counting them.
     """
-    if keys.count() > _MAX_BROADCAST_KEYS:
+    if (keys.count() if n_keys is None else n_keys) > _MAX_BROADCAST_KEYS:
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 

@@ -5,10 +5,11 @@ are published together, so after a stop a file is either fully taken in or not a
 """
 
 import json
+import math
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelsmith import files
@@ -27,6 +28,8 @@ _FEEDS = ["price_bars", "share_counts"]
 _LEDGER = f"{files.LISTING_SCHEMA}, feed string"
 _QUOTES = UpsertTable("quotes", quotes.QUOTE_SCHEMA, quotes.best_known, order="next_date")
 _LATE_SHARE = 0.1
+# From this share of the stored rows on, a delivery gets tasks for all of them, without a count.
+_BULK_SHARE = 0.1
 _SCOPE = "_SCOPE"
 
 
@@ -48,7 +51,7 @@ class QuoteIndex:
         """One row per ticker and day on which something became known."""
         # A ticker's rows repeat much of each other, so they compress well if shuffled together.
         versions = _QUOTES.versions(self.spark, self.root)
-        by_ticker = deal_out(versions, ["ticker"], versions.count())
+        by_ticker = deal_out(versions, ["ticker"], _QUOTES.n_versions(self.spark, self.root))
         return quotes.plain_rows(quotes.best_known(by_ticker))
 
     def advance(
@@ -93,23 +96,40 @@ class QuoteIndex:
             feeds.local_counts(counts, scope.shares_start, scope.exchange_zone),
         )
         with materialized(observed) as days:
-            changed = quotes.changed_rows(self._within_reach(days), days)
-            _QUOTES.upsert(changed, self.root, files=batch)
-
-    def _within_reach(self, days: DataFrame) -> DataFrame:
-        """At least the stored rows that some observed days can change, and not many more.
+            self._merge(days, batch)
+
+    def _merge(self, days: DataFrame, batch: DataFrame) -> None:
+        """Publish what some observed days change. One pass over them plans the whole merge."""
+        seen, start = Observation(), F.unix_date("start")
+        summed_up = quotes.first_days(days).observe(
+            seen,
+            F.count("*").alias("n_tickers"),
+            F.zeroifnull(F.sum("n_days")).alias("n_days"),
+            F.zeroifnull(F.min(start)).alias("earliest"),
+            F.zeroifnull(F.percentile_approx(start, _LATE_SHARE)).alias("usual"),
+        )
+        with materialized(summed_up) as starts:
+            totals = seen.get
+            n_tickers, n_days = totals["n_tickers"], totals["n_days"]
+            held = self._within_reach(starts, n_tickers, [totals["earliest"], totals["usual"]])
+            n_stored = _QUOTES.n_versions(self.spark, self.root)
+            n_held = n_stored if n_days >= _BULK_SHARE * n_stored else held.count()
+            news = quotes.News(days, starts, n_tickers, n_held + n_days)
+            _QUOTES.upsert(quotes.changed_rows(held, news), self.root, files=batch)
+
+    def _within_reach(self, starts: DataFrame, n_tickers: int, bounds: list[int]) -> DataFrame:
+        """At least the stored rows that news from some starts on can change, and not many more.
 
         Most tickers' news are recent, and a bound on the day reaches the scan. Older rows are kept
         only for the few tickers with late observations, so one of those does not move all history.
         """
-        versions, start = _QUOTES.versions(self.spark, self.root), F.unix_date("start")
-        starts = quotes.first_days(days)
-        bounds = starts.agg(F.min(start), F.percentile_approx(start, _LATE_SHARE)).first()
-        earliest, usual = (F.date_from_unix_date(F.lit(bound or 0)) for bound in bounds)
+        versions = _QUOTES.versions(self.spark, self.root)
+        earliest, usual = (F.date_from_unix_date(F.lit(bound)) for bound in bounds)
         recent = versions.where(quotes.reaches(usual))
         if bounds[0] == bounds[1]:
             return recent
-        late = KeyFilter(starts.where(F.col("start") < usual).select("ticker"))
+        n_late = math.ceil(_LATE_SHARE * n_tickers)
+        late = KeyFilter(starts.where(F.col("start") < usual).select("ticker"), n_late)
         older = versions.where(quotes.reaches(earliest) & ~quotes.reaches(usual))
         return recent.unionByName(late.sift(older))
 

@@ -66,6 +66,20 @@ class UpsertTable:
             parts = [folder for folder in folders if files.exists(spark, folder)]
         return read_parts(spark, parts, self.schema)
 
+    def n_versions(self, spark: SparkSession, out_dir: str) -> int:
+        """The number of ``versions``, as the releases recorded it. No row is read."""
+        output = self.output(spark, out_dir)
+        snapshot, recent = _live_parts(output)
+        uncounted, n_rows = {*snapshot, *recent}, 0
+        for release in output.newest_first():
+            for name, totals in release.counts().items():
+                if release.path(name) in uncounted:
+                    uncounted.remove(release.path(name))
+                    n_rows += totals["n_rows"]
+            if not uncounted:
+                break
+        return n_rows
+
     def _write(self, release: Release, name: str, rows: DataFrame) -> DataFrame:
         merged = self.merge(rows)
         if self.order:

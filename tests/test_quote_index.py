@@ -2,6 +2,7 @@
 
 import os
 import random
+import uuid
 from dataclasses import replace
 from pathlib import Path
 
@@ -28,6 +29,21 @@ def spoil_feed_files(data: str) -> None:
             os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
 
 
+def rows_read(spark, action) -> int:
+    """Run an action, and tell how many rows its tasks read from files."""
+    context, group = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.setJobGroup(group, "rows read", False)
+    try:
+        action()
+    finally:
+        context.clearJobGroup()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def test_late_and_corrected_observations_change_the_rows_that_carry_them(spark, tmp_path):
     data, out = str(tmp_path / "data"), str(tmp_path / "index")
     bars = [bar("A", f"2025-01-0{d}", px) for d, px in [(1, 10.0), (3, 30.0), (8, 80.0), (9, 90.0)]]
@@ -81,6 +97,33 @@ def test_any_deliveries_and_a_stop_give_the_index_of_the_whole_feeds(spark, tmp_
     assert index.ledger().count() == 2
     assert index.advance(landing, DEFAULTS, files_per_release=1) == 4
     assert_same_table(index.rows(), SqlModel(tmp_path / "data").table("us_quote_index"))
+    table = quote_index._QUOTES
+    assert table.n_versions(spark, index.root) == table.versions(spark, index.root).count()
+
+
+def test_a_delivery_is_planned_in_one_pass_and_reads_the_index_once(spark, tmp_path):
+    def bars(first_day: int) -> list[tuple]:
+        days = [f"2025-{m:02d}-{d:02d}" for m in range(1, 11) for d in range(first_day, 21, 2)]
+        return [bar(ticker, on, 1.0) for ticker in "ABCDE" for on in days]
+
+    landing = Landing(spark, land(tmp_path / "data", price_bars=bars(2)))
+    index = QuoteIndex(spark, tmp_path / "index")
+    index.advance(landing, DEFAULTS)
+    land(tmp_path / "data", price_bars=bars(1))
+    # 500 rows each: the new file, its days twice, and the index. The rest are tickers and files.
+    assert 2000 <= rows_read(spark, lambda: index.advance(landing, DEFAULTS)) < 2100
+    assert rows_read(spark, index.rows) == 0
+
+
+def test_empty_repeated_and_keyless_rows_leave_other_tickers_alone(spark, tmp_path):
+    data, out = tmp_path / "data", str(tmp_path / "index")
+    bars = [bar("A", "2025-01-02", 2.0), bar(None, "2025-01-03", 3.0)]
+    for delivery in ([], 2 * bars, [], bars):
+        index = us.us_quote_index(spark, land(data, price_bars=delivery), out)
+    assert_rows(
+        index.select("ticker", "quote_date", "next_date", "close_px"),
+        [("A", day("2025-01-02"), None, 2), (None, day("2025-01-03"), None, 3)],
+    )
 
 
 def test_one_late_ticker_does_not_bring_in_the_history_of_the_others(spark, tmp_path, monkeypatch):
