@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelsmith.functions.dates import heading_day
 from panelsmith.functions.text import plain_number
+from panelsmith.scratch import materialize
 from panelsmith.settings import Settings
 from panelsmith.vocabulary import ANNUAL, DOWNLOAD, PERIOD, QUARTERLY
 
@@ -48,9 +49,12 @@ def measure_lines(lines: DataFrame) -> DataFrame:
 
 
 def period_ends(lines: DataFrame) -> DataFrame:
-    """Every ``period_end`` that a measure can have, with repeats. No amount is read."""
+    """Every ``period_end`` that a measure can have, with repeats. No amount is read.
+
+    The few distinct headings are stored now, so no user of the result goes through all cells again.
+    """
     headings = measure_lines(lines).select(F.explode("cells.heading").alias("heading")).distinct()
-    return headings.select(heading_day(F.col("heading")).alias("period_end"))
+    return materialize(headings).select(heading_day(F.col("heading")).alias("period_end"))
 
 
 def chosen_items(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """KR summary pages: finding the financial summary and reading ratios from it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelsmith.functions import grids
@@ -10,7 +10,8 @@ from panelsmith.functions.text import printed_number
 from panelsmith.operators.charts import with_month_end_close
 from panelsmith.operators.pages import answered, with_tables
 from panelsmith.operators.skew import KeyCounts, sharded_join
-from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY
+from panelsmith.scratch import materialize
+from panelsmith.vocabulary import ANNUAL, DOWNLOAD, QUARTERLY, RATIOS
 
 # The page's wording: section headings, the mark on estimates, and how each row label begins.
 ANNUAL_SECTION = "Annual"
@@ -106,6 +107,24 @@ def completed_roa() -> Column:
     return F.coalesce("roa", F.try_divide("net_income", "assets") * 100)
 
 
+def needs_close() -> Column:
+    """Whether a close can add to a row's ratios: it has an EPS but no PER."""
+    return F.col("per").isNull() & F.col("eps").isNotNull()
+
+
+def latest_annual_figures(figures: DataFrame) -> DataFrame:
+    """Each company's newest annual column that gives a ratio, the leftmost of its latest download.
+
+    No close is needed to tell, since a PER is only computed where there is an EPS. The annual
+    figures are stored first, so each is parsed once, in tasks that need not also sort them.
+    """
+    annual = materialize(figures.where(F.col("freq") == ANNUAL)).withColumn("roa", completed_roa())
+    by_company = Window.partitionBy("ticker")
+    newest = by_company.orderBy(F.desc("period_end"), F.desc("run_date"), "col_no")
+    ranked = annual.dropna(how="all", subset=RATIOS).withColumn("age", F.row_number().over(newest))
+    return ranked.where(F.col("age") == 1).drop("age")
+
+
 def with_completed_ratios(figures: DataFrame, closes: DataFrame) -> DataFrame:
     """Compute ROA and PER where the page gives none; ``record_no`` puts left columns first."""
     return with_month_end_close(figures, closes).withColumns(

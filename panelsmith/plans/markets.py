@@ -14,12 +14,12 @@ from panelsmith.operators.cells import fresh_rows
 from panelsmith.operators.frames import stack
 from panelsmith.operators.skew import KeyCounts, sharded_join
 from panelsmith.operators.universe import Universe
-from panelsmith.scratch import materialize
+from panelsmith.scratch import materialize, materialize_with_total
 from panelsmith.session import run_together
 from panelsmith.settings import DEFAULTS, Settings
 from panelsmith.sources.landing import Landing, readers_per_split, use_all_cores
 from panelsmith.sources.quote_index import QuoteIndex
-from panelsmith.vocabulary import DOWNLOAD, INDEX, KR, PERIOD, RATIOS, US
+from panelsmith.vocabulary import ANNUAL, DOWNLOAD, INDEX, KR, PERIOD, RATIOS, US
 
 
 class Market(ABC):
@@ -77,8 +77,12 @@ class Market(ABC):
         """The periods that get a ratio record."""
 
     @abstractmethod
-    def records(self) -> DataFrame:
-        """The ratio records of the downloads."""
+    def records(self, latest_annual: bool = False) -> DataFrame:
+        """The ratio records of the downloads.
+
+        With ``latest_annual``, those that cannot be a company's newest annual record with a value
+        may be left out before prices are looked up.
+        """
 
     @abstractmethod
     def failed_downloads(self) -> DataFrame:
@@ -158,8 +162,9 @@ class UsMarket(Market):
         periods = self.periods() if periods is None else periods
         return feeds.with_quotes_from(periods, *self._stored_series)
 
-    def records(self) -> DataFrame:
-        return feeds.with_computed_ratios(self.quoted())
+    def records(self, latest_annual: bool = False) -> DataFrame:
+        periods = self.stage().periods().where(F.col("freq") == ANNUAL) if latest_annual else None
+        return feeds.with_computed_ratios(self.quoted(periods))
 
     def failed_downloads(self) -> DataFrame:
         return statements.failed_downloads(self.downloads(), self.scan("vendor_errors"))
@@ -209,10 +214,11 @@ class KrMarket(Market):
     def stage_prices(self) -> None:
         self._stored_closes = materialize(self.closes())
 
-    def closes(self) -> DataFrame:
-        """Each download's last close of every month."""
+    def closes(self, needed: KeyFilter | None = None) -> DataFrame:
+        """The last close of every month, for each download or at least the ``needed`` ones."""
         if self._stored_closes is None:
-            return charts.month_end_closes(self.to_parse("chart_pages", on_all_cores=False))
+            pages = self.to_parse("chart_pages", on_all_cores=False)
+            return charts.month_end_closes(needed.thin(pages) if needed else pages)
         return self._stored_closes
 
     def periods(self) -> DataFrame:
@@ -220,8 +226,13 @@ class KrMarket(Market):
             return summaries.sound_figures(self.downloads(), self.scan("chart_pages"))
         return self._stored_periods
 
-    def records(self) -> DataFrame:
-        return summaries.with_completed_ratios(self.periods(), self.closes())
+    def records(self, latest_annual: bool = False) -> DataFrame:
+        figures, needed = self.periods(), None
+        if latest_annual:
+            latest = summaries.latest_annual_figures(figures)
+            figures, n_needed = materialize_with_total(latest, F.count_if(summaries.needs_close()))
+            needed = KeyFilter(figures.where(summaries.needs_close()).select(*DOWNLOAD), n_needed)
+        return summaries.with_completed_ratios(figures, self.closes(needed))
 
     def failed_downloads(self) -> DataFrame:
         return summaries.failed_downloads(self.downloads(), self.scan("chart_pages"))
@@ -286,9 +297,10 @@ class Markets:
         """One row per ratio record, without the ratios and so without reading any price."""
         return self._union(lambda market: market.periods().select(*PERIOD))
 
-    def records(self) -> DataFrame:
-        """The ratio records of the downloads; ``record_no`` orders a download's."""
-        return self._union(lambda market: market.records().select(*PERIOD, "record_no", *RATIOS))
+    def records(self, latest_annual: bool = False) -> DataFrame:
+        """The ``Market.records`` of the downloads; ``record_no`` orders a download's."""
+        columns = [*PERIOD, "record_no", *RATIOS]
+        return self._union(lambda market: market.records(latest_annual).select(*columns))
 
     def fresh(self) -> DataFrame:
         """The five ratios per download and period label."""

@@ -56,7 +56,8 @@ def cross_market_snapshot(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every company's latest annual ratios, with ROE and ROA in percent for both markets."""
-    return cells.latest_annual_records(Markets(Landing(spark, data_dir), settings).records())
+    records = Markets(Landing(spark, data_dir), settings).records(latest_annual=True)
+    return cells.latest_annual_records(records)
 
 
 def membership_changes(

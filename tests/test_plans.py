@@ -135,6 +135,12 @@ def test_index_levels_read_the_bars_once(spark, folder, plans_written):
     assert len(re.findall("ReadSchema: .*ts_utc", plans)) == 1
 
 
+def test_closes_and_share_counts_share_one_pass_over_the_headings(spark, folder, plans_written):
+    closes, counts = UsMarket(Landing(spark, folder)).quote_series()
+    (scan,) = re.findall("ReadSchema: .*cells.*", plans_written(closes.join(counts, "ticker")))
+    assert "heading" in scan and "raw_value" not in scan
+
+
 def test_input_with_enough_splits_is_not_shuffled(spark):
     rows = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
     assert use_all_cores(rows) is rows
